@@ -1,0 +1,32 @@
+"""Ranked retrieval from postings whose scores are already known."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shelfscan.functions.columns import digest
+from shelfscan.functions.relevance import best_first
+from shelfscan.functions.text import term_frequencies, tokens
+from shelfscan.operators.skew import broadcast_if_small, lookup_join, top_rows
+from shelfscan.operators.statistics import postings, term_counts, token_statistics, with_impact
+from shelfscan.sources.scratch import materialize
+
+
+def impact_postings(documents: DataFrame, field: str, key: Sequence[str]) -> DataFrame:
+    """Each token of each document with its BM25 ``impact`` within the document's collection."""
+    found = postings(documents, [field])
+    statistics = token_statistics(materialize(term_counts(found)))
+    return with_impact(found, statistics).select("index_name", "token", *key, "impact")
+
+
+def best_hits(impacts: DataFrame, searches: DataFrame, key: Sequence[str], count: int) -> DataFrame:
+    """The best hits of each ``search_text`` in its collection, from ``impact_postings``."""
+    worded = searches.withColumn("counts", term_frequencies(tokens("search_text")))
+    worded = worded.withColumn("query_key", digest("index_name", "counts"))
+    wanted = broadcast_if_small(worded.select("query_key", "index_name", F.inline("counts")).distinct())
+    scored = impacts.join(wanted, ["index_name", "token"]).groupBy("query_key", *key)
+    best = top_rows(scored.agg(F.sum(F.col("tf") * F.col("impact")).alias("score")), ["query_key"], best_first(*key), count)
+    return lookup_join(worded, best, ["query_key"])
