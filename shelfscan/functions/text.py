@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 
 from shelfscan.functions.columns import all_of, any_of, let, or_empty
 
-# Listing a-z first changes no result; it spares most characters the Unicode category lookups.
-WORD_CHARACTERS = r"a-z\p{L}\p{M}\p{N}_"
-TOKEN = f"[{WORD_CHARACTERS}]++"
+WORD_CHARACTERS = r"\p{L}\p{M}\p{N}_"
+TOKEN = f"[{WORD_CHARACTERS}]+"
 
 
 def tokens(text: Column | str) -> Column:

@@ -104,6 +104,6 @@ def query_string_full_grammar(spark: SparkSession, data_dir: str, output_dir: st
     read = with_any_queries(_queries(space, "query_string"), F.lit(None).cast("string"), resolved, DOCUMENTS)
     batch = SearchBatch(read.drop("skip", "size", "sort"))
     space.publish("refused", batch.refused.select(*REFUSED))
-    index = ShardedIndex(space.read("stored_docs"), batch)
-    ranked = rank(index, nested_hits(index, scored=True), best_first("index_type", "doc_id"))
+    index = ShardedIndex(space.read("stored_docs"), batch, scored=True)
+    ranked = rank(index, nested_hits(index), best_first("index_type", "doc_id"))
     return pages(batch, ranked).select("query_id", "hit_no", "index_type", "doc_id", "score", "total")

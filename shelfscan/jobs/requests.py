@@ -48,9 +48,9 @@ def resolve_request_clauses(spark: SparkSession, data_dir: str) -> DataFrame:
     return clauses.withColumnsRenamed({"occur": "clause", "value": "resolved_value"})
 
 
-def _flat_index(space: Workspace, requests: DataFrame, dialect: Dialect, *kept: str) -> ShardedIndex:
+def _flat_batch(requests: DataFrame, dialect: Dialect) -> SearchBatch:
     chosen = request_table.flat_requests(requests, dialect, DOCUMENTS)
-    return ShardedIndex(space.read("stored_docs"), SearchBatch(chosen.select(*SCOPE, "clauses", "fault", *kept)))
+    return SearchBatch(chosen.select(*SCOPE, "clauses", "fault", "highlight"))
 
 
 def request_hit_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,15 +58,16 @@ def request_hit_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     space = Workspace(spark, data_dir)
     dialect = dict.fromkeys(("prefix", "match", "match_phrase"), TEXT_FIELDS)
     dialect |= {"term": (*TEXT_FIELDS, "status", "tags"), "range": ("price",), "match_all": ()}
-    index = _flat_index(space, space.read_calls("search_requests"), dialect)
+    index = ShardedIndex(space.read("stored_docs"), _flat_batch(space.read_calls("search_requests"), dialect))
     return totals(index.batch, boolean_hits(index)).where(F.col("fault").isNull()).select("request_id", "total")
 
 
 def request_top_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best hits of each request made of match clauses, by the summed relevance of its clauses."""
     space = Workspace(spark, data_dir)
-    index = _flat_index(space, space.read_calls("search_requests"), {"match": TEXT_FIELDS})
-    ranked = rank(index, boolean_hits(index, scored=True), best_first(*ADDRESS))
+    batch = _flat_batch(space.read_calls("search_requests"), {"match": TEXT_FIELDS})
+    index = ShardedIndex(space.read("stored_docs"), batch, scored=True)
+    ranked = rank(index, boolean_hits(index), best_first(*ADDRESS))
     return pages(index.batch, ranked).select("request_id", "hit_no", *ADDRESS, "score")
 
 
@@ -74,7 +75,8 @@ def request_highlights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mark the matched words in the first ten hits, by address, of each word request that asks for it."""
     space = Workspace(spark, data_dir)
     requests = space.read_calls("search_requests", "highlight.enabled")
-    index = _flat_index(space, requests, dict.fromkeys(("term", "prefix", "match"), TEXT_FIELDS), "highlight")
+    batch = _flat_batch(requests, dict.fromkeys(("term", "prefix", "match"), TEXT_FIELDS))
+    index = ShardedIndex(space.read("stored_docs"), batch)
     first = pages(index.batch, rank(index, boolean_hits(index), ADDRESS))
     fetched = first.join(space.read_spread("stored_docs"), list(ADDRESS))
     return with_marked_text(fetched, TEXT_FIELDS).select("request_id", *ADDRESS, "marked")

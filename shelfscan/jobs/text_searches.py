@@ -35,15 +35,15 @@ def batch_match_search(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Give every search its relevance-ranked page of bodies and its total, published as ``pages``."""
     space = Workspace(spark, data_dir, output_dir, run="match")
     searches = _paged(space.read_calls("text_searches")).select(*SEARCH, "skip", "size")
-    index = ShardedIndex(space.read("stored_docs"), SearchBatch(typed_searches(searches, "body")))
-    return space.publish("pages", _ranked_pages(index, any_hits(index, scored=True)).select(*RANKED_HIT, "total"))
+    index = ShardedIndex(space.read("stored_docs"), SearchBatch(typed_searches(searches, "body")), scored=True)
+    return space.publish("pages", _ranked_pages(index, any_hits(index)).select(*RANKED_HIT, "total"))
 
 
 def batch_multi_match_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best hits of every search over title and body, each scored by its better field."""
     space = Workspace(spark, data_dir)
     searches = typed_searches(space.read_calls("text_searches").select(*SEARCH), "title", "body")
-    index = ShardedIndex(space.read("stored_docs"), SearchBatch(searches))
+    index = ShardedIndex(space.read("stored_docs"), SearchBatch(searches), scored=True)
     return _ranked_pages(index, best_clause_hits(index)).select(*RANKED_HIT)
 
 
@@ -55,8 +55,8 @@ def batch_phrase_search(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array("index_name").alias("index_names"),
         F.array(clause(phrase_conditions("body", tokens("search_text")))).alias("clauses"),
     )
-    index = ShardedIndex(space.read("stored_docs"), SearchBatch(searches))
-    return _ranked_pages(index, any_hits(index, scored=True)).select(*RANKED_HIT)
+    index = ShardedIndex(space.read("stored_docs"), SearchBatch(searches), scored=True)
+    return _ranked_pages(index, any_hits(index)).select(*RANKED_HIT)
 
 
 def batch_page_counts(spark: SparkSession, data_dir: str) -> DataFrame:

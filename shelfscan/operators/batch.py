@@ -11,7 +11,7 @@ from shelfscan.functions.columns import digest
 from shelfscan.functions.paging import UNPAGED_HITS
 from shelfscan.functions.patterns import anchor_shape
 from shelfscan.operators.skew import lookup_join
-from shelfscan.plans.conditions import PATTERN_TESTS
+from shelfscan.plans.conditions import PATTERN_TESTS, condition_id
 from shelfscan.sources.scratch import materialize
 
 QUERY_COLUMNS = ("index_names", "index_types", "clauses", "groups", "sort")
@@ -86,31 +86,28 @@ class SearchBatch:
 
 def _distinct_queries(requests: DataFrame, described: list[str]) -> DataFrame:
     def identified(member: Column) -> Column:
-        with_ids = F.transform(member.conditions, lambda condition: condition.withField("id", digest(condition)))
+        with_ids = F.transform(member.conditions, lambda condition: condition.withField("id", condition_id(condition)))
         return member.withField("conditions", with_ids)
 
     queries = requests.groupBy("query_key").agg(
-        F.max(F.col("skip") + F.col("size")).alias("depth"), *[F.first(name).alias(name) for name in described]
+        F.expr("greatest(max(skip + size), 1) AS depth"), *[F.expr(f"first({name}) AS {name}") for name in described]
     )
-    required = F.size(F.filter("clauses.occur", lambda occur: occur.isin("must", "filter")))
+    required = F.expr("size(filter(clauses.occur, occur -> occur IN ('must', 'filter')))")
     return queries.withColumns({"required": required, "clauses": F.transform("clauses", identified)})
 
 
 def _needs(queries: DataFrame) -> Needs:
-    def names(value: Column) -> Column:
-        return F.sort_array(F.collect_set(value))
-
-    source, test = F.col("source"), F.col("test")
-    everywhere, is_pattern = F.size("index_names") == 0, test.isin(*PATTERN_TESTS)
-    conditions = queries.select("index_names", "depth", F.inline(F.flatten("clauses.conditions")))
-    figures = conditions.withColumn("anchor", F.explode_outer(F.when(is_pattern, F.col("keys")))).agg(
-        F.zeroifnull(F.sum(F.greatest(F.size("index_names"), F.lit(1)))).alias("conditions"),
-        F.zeroifnull(F.max("depth")).alias("depth"),
-        F.zeroifnull(F.max(F.when(test == "phrase", F.col("slack")))).alias("phrase_slack"),
-        names(F.when(~everywhere, source)).alias("sources_by_name"),
-        names(F.when(everywhere, source)).alias("sources_everywhere"),
-        names(test).alias("tests"),
-        names(F.when(is_pattern, source)).alias("pattern_sources"),
-        names(anchor_shape(F.col("anchor"))).alias("anchor_shapes"),
+    conditions = queries.selectExpr("size(index_names) AS collections", "depth", "inline(flatten(clauses.conditions))")
+    anchors = F.when(F.col("test").isin(*PATTERN_TESTS), F.col("keys"))
+    anchored = conditions.withColumn("anchor", F.explode_outer(anchors)).withColumn("shape", anchor_shape(F.col("anchor")))
+    figures = anchored.selectExpr(
+        "coalesce(sum(greatest(collections, 1)), 0) AS conditions",
+        "coalesce(max(depth), 0) AS depth",
+        "coalesce(max(slack) FILTER (WHERE test = 'phrase'), 0) AS phrase_slack",
+        "sort_array(collect_set(source) FILTER (WHERE collections > 0)) AS sources_by_name",
+        "sort_array(collect_set(source) FILTER (WHERE collections = 0)) AS sources_everywhere",
+        "sort_array(collect_set(test)) AS tests",
+        "sort_array(collect_set(source) FILTER (WHERE anchor IS NOT NULL)) AS pattern_sources",
+        "sort_array(collect_set(shape)) AS anchor_shapes",
     )
-    return Needs(**figures.first().asDict())
+    return Needs(**figures.collect()[0].asDict())

@@ -11,174 +11,202 @@ from pyspark.sql import functions as F
 from shelfscan.functions.patterns import term_anchors
 from shelfscan.functions.relevance import idf, saturation
 from shelfscan.operators.batch import SearchBatch
-from shelfscan.operators.sharding import EVERYWHERE, distribute, join_in_shard
-from shelfscan.plans.conditions import PATTERN_TESTS, PRESENCE, TERMS, accepts, source_entries, within
+from shelfscan.operators.sharding import EVERYWHERE, Layout, join_in_shard
+from shelfscan.plans.conditions import PATTERN_TESTS, PRESENCE, TERMS, accepts, source_entries, term_id, within
 from shelfscan.schema import ADDRESS, DOCUMENTS, STRING_KINDS, Kind, Mapping
+from shelfscan.sources.scratch import materialize
 
-PLACE = ("shard", "scope")
-TERM = ("scope", "source", "key")
+# Within a shard, these columns name a key of the documents and a condition of the queries.
+KEY = ("scope", "source", "key")
+CONDITION = ("scope", "source", "condition_id")
 
 
 class ShardedIndex:
     """An inverted index that exists only for the conditions of one batch.
 
-    Each distinct condition is looked up once per shard, however many queries share it. Only word
-    statistics travel between shards. ``carried`` columns stay with the address from document to hit,
-    and tell apart several versions of one document.
+    Each distinct condition is looked up once per shard, however many queries share it.
+
+    If ``scored``, words and phrases score by BM25 and keywords by their idf, both within the document's
+    own collection; otherwise they score 1 like all other conditions. ``carried`` columns stay with the
+    address from document to hit, and tell apart several versions of one document.
     """
 
     def __init__(
-        self, documents: DataFrame, batch: SearchBatch, mapping: Mapping = DOCUMENTS, carried: Sequence[str] = ()
+        self,
+        documents: DataFrame,
+        batch: SearchBatch,
+        mapping: Mapping = DOCUMENTS,
+        scored: bool = False,
+        carried: Sequence[str] = (),
     ):
-        self.identity = (*ADDRESS, *carried)
-        self.hit_keys = ("query_key", *PLACE, *self.identity)
-        self.batch = batch
-        self.mapping = mapping
-        self.shards = distribute(documents, self.identity, batch)
+        self.batch, self.mapping, self.scored = batch, mapping, scored
+        self.layout = Layout(documents, batch)
         self._needs = batch.needs
+        self._identity = (*ADDRESS, *carried)
+        self.hit_keys = ("query_key", "shard", "scope", "depth", *self._identity)
+
+        # There is a row per token, so a source goes by its position in this list instead of its name.
+        self._source_names = sorted({*self._needs.sources_by_name, *self._needs.sources_everywhere, PRESENCE + "doc_id"})
+        self._documents = self.layout.place_documents(documents, self._identity)
+        self._queries = self.layout.place_queries(batch.queries)
 
-    def matches(self, scored: bool = False) -> DataFrame:
+    def matches(self) -> DataFrame:
         """One row per condition of a query and document that meets it.
 
-        Beside the keys it has the ``clause`` number, that clause's ``occur`` and ``parent``, the number
-        of ``required`` clauses and ``score``. Words and phrases score by BM25 and keywords by their idf,
-        both within the document's own collection; other conditions, and all unless ``scored``, score 1.
+        Beside ``hit_keys`` it has ``score``, the ``clause`` number, that clause's ``occur`` and ``parent``,
+        and the query's number of ``required`` clauses.
         """
-        postings = self._with_score(self._postings()) if scored else self._postings().withColumn("score", F.lit(1.0))
-        in_types = (F.size("index_types") == 0) | F.array_contains("index_types", F.col("index_type"))
-        found = join_in_shard(postings, self._uses, ["scope", "condition_id"]).where(in_types)
-        return found.withColumn("score", F.col("score") * F.col("boost"))
+        postings = self._with_score(self._postings()) if self.scored else self._postings().selectExpr("*", "1D AS score")
+        return self._with_uses(postings).withColumn("score", F.expr("score * boost"))
 
     def matched_queries(self) -> DataFrame:
         """The keys of the queries that meet a condition in some document, found without listing hits."""
-        met = self._postings().select(*PLACE, "index_type", "condition_id").distinct()
-        in_types = (F.size("index_types") == 0) | F.array_contains("index_types", F.col("index_type"))
-        return join_in_shard(met, self._uses, ["scope", "condition_id"]).where(in_types).select("query_key").distinct()
+        met = self._postings().select("shard", "index_type", *CONDITION).distinct()
+        return self._with_uses(met).select("query_key").distinct()
 
     def matched_terms(self) -> DataFrame:
         """Each ``query_key`` with the distinct terms (``key``) that its patterns accept."""
-        accepted = join_in_shard(self._expansions, self._uses, ["scope", "condition_id"])
-        return accepted.select("query_key", "key").distinct()
+        return join_in_shard(self._expansions, self._uses, CONDITION).select("query_key", "key").distinct()
 
     def with_query(self, hits: DataFrame, *columns: str) -> DataFrame:
         """Add columns of each hit's query."""
-        return join_in_shard(hits, self.shards.queries.select(*PLACE, "query_key", *columns), ["scope", "query_key"])
+        return join_in_shard(hits, self._queries.select("shard", "scope", "query_key", *columns), ["scope", "query_key"])
 
     def with_document(self, hits: DataFrame, *columns: Column | str) -> DataFrame:
         """Add narrow columns of each hit's document, such as values to sort by."""
-        return join_in_shard(hits, self.shards.documents.select("shard", *self.identity, *columns), self.identity)
+        return join_in_shard(hits, self._documents.select("shard", *self._identity, *columns), self._identity)
 
     @cached_property
     def _uses(self) -> DataFrame:
         """Where each condition stands in each query."""
-        query = (*PLACE, "query_key", "index_types", "required")
-        clauses = self.shards.queries.select(*query, F.posexplode("clauses").alias("clause", "member"))
-        uses = clauses.select(*query, "clause", "member.*").withColumn("condition", F.explode("conditions"))
-        return uses.withColumn("condition_id", F.col("condition.id"))
+        query = ("shard", "scope", "query_key", "index_types", "depth", "required")
+        clauses = self._queries.selectExpr(*query, "posexplode(clauses) AS (clause, member)")
+        uses = clauses.selectExpr(*query, "clause", "member.*", "explode(member.conditions) AS condition")
+        source = (F.array_position(F.lit(self._source_names), F.col("condition.source")) - 1).cast("int")
+        return uses.withColumns({"source": source, "condition_id": F.col("condition.id")})
+
+    def _with_uses(self, postings: DataFrame) -> DataFrame:
+        in_types = "size(index_types) = 0 OR array_contains(index_types, index_type)"
+        return join_in_shard(postings, self._uses, CONDITION).where(in_types)
 
     @cached_property
     def _conditions(self) -> DataFrame:
         """The distinct conditions of each shard and scope."""
-        distinct = self._uses.groupBy(*PLACE, "condition_id").agg(F.first("condition").alias("condition"))
-        return distinct.select("*", "condition.source", "condition.test", "condition.keys", "condition.slack")
+        distinct = self._uses.groupBy("shard", *CONDITION).agg(F.expr("first(condition) AS condition"))
+        return distinct.select("*", "condition.test", "condition.keys")
 
     @cached_property
     def _sources(self) -> DataFrame:
         """One row per document and source, with its ``keys`` and ``values``."""
-        scopes = [(source, F.col("scope")) for source in self._needs.sources_by_name]
-        scopes += [(source, F.when(F.col("replica") == 0, EVERYWHERE)) for source in self._needs.sources_everywhere]
+        scopes = [(name, F.col("scope")) for name in self._needs.sources_by_name]
+        scopes += [(name, F.when(F.col("replica") == 0, EVERYWHERE)) for name in self._needs.sources_everywhere]
         entries = []
-        for source, scope in scopes or [(PRESENCE + "doc_id", F.col("scope"))]:
-            keys, values = source_entries(source, self.mapping)
-            named = (scope.alias("scope"), F.lit(source).alias("source"), keys.alias("keys"), values.alias("values"))
+        for name, scope in scopes or [(PRESENCE + "doc_id", F.col("scope"))]:
+            keys, values = source_entries(name, self.mapping)
+            members = {"scope": scope, "source": F.lit(self._source_names.index(name)), "keys": keys, "values": values}
             # With the address inside the entry, all passes read the same columns and share one shuffle.
-            entries.append(F.struct(*self.identity, *named))
-        return self.shards.documents.select("shard", F.inline(F.array(*entries))).withColumn("length", F.size("keys"))
+            entries.append(F.struct(*self._identity, *[member.alias(label) for label, member in members.items()]))
+        listed = self._documents.select("shard", F.array(*entries).alias("entries"))
+        return listed.selectExpr("shard", "inline_outer(entries)").where("scope IS NOT NULL AND size(keys) > 0")
 
     @cached_property
     def _expansions(self) -> DataFrame:
         """The terms of the shard's vocabulary that each pattern accepts."""
-        searched = self._sources.where(F.col("source").isin(self._needs.pattern_sources))
-        vocabulary = searched.select(*PLACE, "source", F.explode("keys").alias("key")).distinct()
+        searched = self._sources.where(self._is_one_of(self._needs.pattern_sources))
+        vocabulary = searched.selectExpr("shard", "scope", "source", "explode(keys) AS key").distinct()
         anchored = vocabulary.withColumn("anchor", F.explode(term_anchors(F.col("key"), self._needs.anchor_shapes)))
-        wanted = self._conditions.where(F.col("test").isin(*PATTERN_TESTS)).withColumn("anchor", F.explode("keys"))
+        wanted = self._conditions.where(F.col("test").isin(*PATTERN_TESTS)).selectExpr("*", "explode(keys) AS anchor")
         candidates = join_in_shard(anchored, wanted, ["scope", "source", "anchor"])
-        accepted = candidates.where(accepts(F.col("condition"), F.col("key")))
-        return accepted.select("shard", *TERM, "condition_id").distinct()
+        return candidates.where(accepts(F.col("condition"), F.col("key"))).select("shard", *CONDITION, "key").distinct()
+
+    @cached_property
+    def _phrase_words(self) -> DataFrame:
+        """Each word of each phrase as a condition of its own, since a phrase's idf is the sum of theirs."""
+        words = self._conditions.where("test = 'phrase'").selectExpr(
+            "shard", "scope", "source", "condition_id AS phrase_id", "explode(keys) AS key"
+        )
+        return words.withColumn("condition_id", term_id(F.col("key")))
 
     def _lookups(self) -> DataFrame:
         """The keys to look for. A word of a phrase knows its ``offset`` and the number of ``words``."""
-        is_phrase = F.col("test") == "phrase"
         direct = self._conditions.where(~F.col("test").isin(*PATTERN_TESTS))
-        lookups = direct.select("*", F.posexplode("keys").alias("offset", "key")).select(
+        own = lookups = direct.selectExpr("*", "posexplode(keys) AS (place, key)").selectExpr(
             "shard",
-            *TERM,
-            "condition_id",
-            "slack",
-            F.when(is_phrase, F.col("offset")).alias("offset"),
-            F.when(is_phrase, F.size("keys")).alias("words"),
-            F.when(F.col("test") == "between", F.struct("condition.low", "condition.high")).alias("ends"),
+            *CONDITION,
+            "key",
+            "condition.slack",
+            "if(test = 'phrase', place, NULL) AS offset",
+            "if(test = 'phrase', size(keys), NULL) AS words",
+            "if(test = 'between', struct(condition.low, condition.high), NULL) AS ends",
         )
-        if not self._needs.pattern_sources:
-            return lookups
-        return self.shards.gather(lookups.unionByName(self._expansions, allowMissingColumns=True))
+        if self._needs.pattern_sources:
+            lookups = lookups.unionByName(self._expansions, allowMissingColumns=True)
+        if self.scored and "phrase" in self._needs.tests:
+            words = self._phrase_words.drop("phrase_id").distinct()
+            lookups = lookups.unionByName(join_in_shard(words, direct, CONDITION, "left_anti"), allowMissingColumns=True)
+        return lookups if lookups is own else self.layout.gather(lookups)
 
     def _postings(self) -> DataFrame:
-        """One row per condition and document that meets it, with ``tf`` and the field's ``length``."""
-        occurrences = self._sources.select("*", F.posexplode("keys").alias("position", "key"))
-        occurrences = occurrences.withColumn("value", F.get("values", "position")).drop("keys", "values")
-        found = join_in_shard(occurrences, self._lookups(), TERM)
+        """One row per condition and document that meets it, with ``tf`` and the field's ``length``.
+
+        For scoring, each filled field also has a row without condition, which stands for the whole field.
+        """
+        keys = "array_append(keys, string(NULL))" if self.scored else "keys"
+        occurrences = self._sources.selectExpr("*", f"posexplode({keys}) AS (position, key)").selectExpr(
+            "shard", *KEY, *self._identity, "position", "size(keys) AS length", "get(`values`, position) AS value"
+        )
+        found = join_in_shard(occurrences, self._lookups(), KEY, "left").where("condition_id IS NOT NULL OR key IS NULL")
         if "between" in self._needs.tests:
             found = found.where(within(F.col("ends"), F.col("value")))
-        posting = (*PLACE, *self.identity, "condition_id", "length")
+        posting = ("shard", *CONDITION, *self._identity, "length")
         if "phrase" not in self._needs.tests:
-            return found.groupBy(*posting).agg(F.count("*").alias("tf"))
-        return self._phrase_starts(found, posting).groupBy(*posting).agg(F.sum("tf").alias("tf"))
+            return found.groupBy(*posting).agg(F.expr("count(*) AS tf"))
+        return self._phrase_starts(found, posting).groupBy(*posting).agg(F.expr("sum(tf) AS tf"))
 
-    def _phrase_starts(self, found: DataFrame, posting: tuple[str, ...]) -> DataFrame:
+    def _phrase_starts(self, found: DataFrame, posting: Sequence[str]) -> DataFrame:
         """Each word found votes for where its phrase would start; a start counts if all words vote for it.
 
         Rows of other conditions have no start and are simply counted.
         """
-        start, votes = F.col("position") - F.col("offset"), F.count("*")
+        start, votes = "position - offset", "count(*)"
         if self._needs.phrase_slack:
-            found = found.withColumn("shift", F.explode(F.sequence(F.lit(0), F.zeroifnull("slack"))))
-            voters = [F.size(F.collect_set(name)) for name in ("offset", "position")]
-            start, votes = start - F.col("shift"), F.when(F.min("shift") == 0, F.least(*voters))
-        tf = F.when(F.col("words").isNull(), F.count("*")).when(votes == F.col("words"), 1)
-        return found.groupBy(*posting, "words", start).agg(tf.alias("tf")).dropna(subset="tf")
+            found = found.selectExpr("*", "explode(sequence(0, zeroifnull(slack))) AS shift")
+            start = "position - offset - shift"
+            votes = "if(min(shift) = 0, least(size(collect_set(offset)), size(collect_set(position))), 0)"
+        tf = F.expr(f"CASE WHEN words IS NULL THEN count(*) WHEN {votes} = words THEN 1 END AS tf")
+        return found.groupBy(*posting, "words", F.expr(start)).agg(tf).where("tf IS NOT NULL")
 
     def _with_score(self, postings: DataFrame) -> DataFrame:
-        weighted = self._conditions.where(F.col("test").isin("equal", "phrase") & self._reads(*STRING_KINDS))
-        words = weighted.select(*PLACE, "source", "condition_id", F.explode("keys").alias("key"))
-        weights = (
-            join_in_shard(self._word_statistics(words.select("shard", *TERM).distinct()), words, TERM)
-            .groupBy(*PLACE, "index_name", "condition_id")
-            .agg(F.sum("idf").alias("idf"), F.max(F.when(self._reads(Kind.TEXT), F.col("avg_length"))).alias("avg_length"))
-        )
+        """The postings are a small part of all tokens, so storing them beats reading the texts twice."""
+        postings = materialize(postings)
+        weighted = join_in_shard(self.layout.gather(postings), self._weights(postings), ["index_name", *CONDITION], "left")
         frequency = saturation(F.col("tf"), F.col("length"), F.col("avg_length"))
-        score = F.coalesce("idf", F.lit(1.0)) * F.coalesce(frequency, F.lit(1.0))
-        return join_in_shard(postings, weights, ["scope", "index_name", "condition_id"], "left").withColumn("score", score)
-
-    def _word_statistics(self, words: DataFrame) -> DataFrame:
-        """``idf`` and ``avg_length`` over the whole collection, for each of the words that a shard holds.
-
-        Every document also reports a null key. Its counts are those of the field as a whole.
-        """
-        filled = self._sources.where(self._reads(*STRING_KINDS) & (F.col("length") > 0))
-        held = filled.withColumn("key", F.explode(F.array_append(F.array_distinct("keys"), F.lit(None).cast("string"))))
-        wanted = join_in_shard(held, words.withColumn("wanted", F.lit(True)), TERM, "left")
-        in_shard = (
-            wanted.where(F.col("wanted") | F.col("key").isNull())
-            .groupBy("shard", "index_name", *TERM)
-            .agg(F.count("*").alias("df"), F.sum("length").alias("tokens"))
+        score = F.col("idf") * F.when(self._is_terms_of(Kind.TEXT), frequency).otherwise(1.0)
+        return weighted.withColumn("score", F.coalesce(score, F.lit(1.0)))
+
+    def _weights(self, postings: DataFrame) -> DataFrame:
+        """``idf`` and ``avg_length`` over the whole collection for each word and phrase, in all its shards."""
+        condition_id = F.col("condition_id")
+        is_word_or_field = condition_id.isNull() | condition_id.startswith(term_id(F.lit("")))
+        counted = postings.where(self._is_terms_of(*STRING_KINDS) & is_word_or_field).groupBy("index_name", *CONDITION)
+        counts = self.layout.place_statistics(counted.agg(F.expr("count(*) AS df"), F.expr("avg(length) AS mean")))
+
+        of_field = F.expr("max(if(condition_id IS NULL, struct(df, mean), NULL))")
+        whole = of_field.over(Window.partitionBy("index_name", "scope", "source", "shard"))
+        weight = ("shard", "index_name", *CONDITION)
+        words = counts.withColumn("field", whole).select(
+            *weight, idf(F.col("field.df"), F.col("df")).alias("idf"), F.expr("field.mean AS avg_length")
         )
-        all_shards = Window.partitionBy("index_name", *TERM)
-        overall = self.shards.gather(in_shard.withColumns({name: F.sum(name).over(all_shards) for name in ("df", "tokens")}))
-
-        field = Window.partitionBy("scope", "index_name", "source", "shard")
-        doc_count, tokens = (F.max(F.when(F.col("key").isNull(), F.col(name))).over(field) for name in ("df", "tokens"))
-        return overall.withColumns({"idf": idf(doc_count, F.col("df")), "avg_length": tokens / doc_count})
-
-    def _reads(self, *kinds: Kind) -> Column:
-        return F.col("source").isin([TERMS + name for name in self.mapping.names(*kinds)])
+        if "phrase" not in self._needs.tests:
+            return words
+        # A word counts for itself and for each of its places in a phrase.
+        phrases = self._phrase_words.groupBy("shard", *CONDITION).agg(F.expr("collect_list(phrase_id) AS phrase_ids"))
+        counted_for = F.expr("explode(array_append(coalesce(phrase_ids, array()), condition_id))")
+        parts = join_in_shard(words, phrases, CONDITION, "left").withColumn("condition_id", counted_for)
+        return parts.groupBy(*weight).agg(F.expr("sum(idf) AS idf"), F.expr("max(avg_length) AS avg_length"))
+
+    def _is_terms_of(self, *kinds: Kind) -> Column:
+        return self._is_one_of([TERMS + name for name in self.mapping.names(*kinds)])
+
+    def _is_one_of(self, sources: Sequence[str]) -> Column:
+        return F.col("source").isin([number for number, name in enumerate(self._source_names) if name in sources])

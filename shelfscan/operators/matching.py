@@ -14,20 +14,20 @@ from shelfscan.operators.index import ShardedIndex
 MEMBER = "struct<parent: int, occur: string, score: double>"
 
 
-def any_hits(index: ShardedIndex, scored: bool = False) -> DataFrame:
+def any_hits(index: ShardedIndex) -> DataFrame:
     """A hit meets any condition of the query, and their scores add up."""
-    return index.matches(scored).groupBy(*index.hit_keys).agg(F.sum("score").alias("score"))
+    return index.matches().groupBy(*index.hit_keys).agg(F.sum("score").alias("score"))
 
 
 def best_clause_hits(index: ShardedIndex) -> DataFrame:
     """A hit meets any clause and scores what its best clause scores."""
-    return _clauses_met(index, index.matches(scored=True)).groupBy(*index.hit_keys).agg(F.max("score").alias("score"))
+    return _clauses_met(index, index.matches()).groupBy(*index.hit_keys).agg(F.max("score").alias("score"))
 
 
-def boolean_hits(index: ShardedIndex, scored: bool = False) -> DataFrame:
+def boolean_hits(index: ShardedIndex) -> DataFrame:
     """A hit meets every must and filter clause, no must_not and, where none is required, some should."""
-    occur, matches = F.col("occur"), index.matches(scored)
-    if not scored:
+    occur, matches = F.col("occur"), index.matches()
+    if not index.scored:
         matches = matches.where((occur != "should") | (F.col("required") == 0))
     candidates = _clauses_met(index, matches, "occur", "required").groupBy(*index.hit_keys, "required").agg(
         F.count_if(occur.isin("must", "filter")).alias("met"),
@@ -37,13 +37,13 @@ def boolean_hits(index: ShardedIndex, scored: bool = False) -> DataFrame:
     return candidates.where((F.col("met") == F.col("required")) & ~F.col("excluded")).select(*index.hit_keys, "score")
 
 
-def nested_hits(index: ShardedIndex, scored: bool = False) -> DataFrame:
+def nested_hits(index: ShardedIndex) -> DataFrame:
     """A hit satisfies a tree of ``groups``, as ``plans.trees`` lays them out.
 
     The clauses that a document meets, at most as many as the query has, are gathered in a list. The
     groups are then decided from the innermost outwards, each adding itself to the list if it holds.
     """
-    met = _clauses_met(index, index.matches(scored), "parent", "occur")
+    met = _clauses_met(index, index.matches(), "parent", "occur")
     gathered = met.groupBy(*index.hit_keys).agg(F.collect_list(F.struct("parent", "occur", "score")).alias("members"))
     decided = F.aggregate(F.reverse("groups"), F.col("members").cast(f"array<{MEMBER}>"), _decide)
     root = F.explode(F.filter(decided, lambda member: member.parent.isNull()))

@@ -36,15 +36,13 @@ def rank(index: ShardedIndex, hits: DataFrame, order: Sequence[Column | str]) ->
     number of shards at a time or, if some page lies very deep, numbered by a distributed sort. No
     task ever sees all hits of a query.
     """
-    depth = F.greatest("depth", F.lit(1))
-    single = index.with_query(hits, "depth").withColumns({"depth": depth, "hit_no": F.lit(1), "total": F.lit(1)})
-    leading = _merge(single, [F.col("shard")], order)
+    leading = _merge(hits.drop("scope").selectExpr("*", "1 AS hit_no", "1 AS total"), [F.col("shard")], order)
     if index.batch.needs.depth > SHALLOW_DEPTH:
         numbered = number_rows(leading.withColumn("total", _counted_once()).drop("hit_no"), order, "hit_no", ["query_key"])
         counts = numbered.groupBy("query_key").agg(F.sum("total").alias("total"))
         return lookup_join(numbered.drop("total").where("hit_no <= depth"), counts, ["query_key"])
     merged_shards = MERGE_FAN_IN
-    while merged_shards < index.shards.count:
+    while merged_shards < index.layout.count:
         leading = _merge(leading, [F.floor(F.col("shard") / merged_shards)], order)
         merged_shards *= MERGE_FAN_IN
     return _merge(leading, [], order)

@@ -59,7 +59,8 @@ def find(documents: DataFrame, request: SearchRequest, mapping: Mapping = DOCUME
 def find_each(documents: DataFrame, requests: Sequence[SearchRequest], mapping: Mapping = DOCUMENTS) -> DataFrame:
     """The keys of the hits of several requests, found in one scan; ``search_no`` counts from 1."""
     numbers = [F.when(matches(request, mapping), number) for number, request in enumerate(requests, 1)]
-    return documents.select(F.explode(F.array(*numbers)).alias("search_no"), *mapping.key).dropna(subset="search_no")
+    numbered = documents.select(F.array(*numbers).alias("search_no"), *mapping.key)
+    return numbered.withColumn("search_no", F.explode_outer("search_no")).dropna(subset="search_no")
 
 
 def search(documents: DataFrame, request: SearchRequest, mapping: Mapping = DOCUMENTS) -> SearchResult:

@@ -38,8 +38,8 @@ def answer(documents: DataFrame, requests: DataFrame, mapping: Mapping = DOCUMEN
     prepared = with_page_and_sort(faulted, [*mapping.sortable, SCORE_FIELD])
     batch = SearchBatch(prepared.drop("must", "should", "must_not", "resolved", "sort_by", "verdict"))
 
-    index = ShardedIndex(documents, batch, mapping)
-    ranked = rank(index, *requested_order(index, nested_hits(index, scored=True)))
+    index = ShardedIndex(documents, batch, mapping, scored=True)
+    ranked = rank(index, *requested_order(index, nested_hits(index)))
     ranked = materialize(ranked.select("query_key", "hit_no", "total", *ADDRESS, "score"))
     return Answers(totals_of_ranked(batch, ranked), pages(batch, ranked))
 

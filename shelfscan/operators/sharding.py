@@ -1,8 +1,8 @@
 """Bringing documents and the queries that search them into the same partitions.
 
 Matching produces far more rows than it reads: one per token, and then one per query and hit. So
-documents and queries are shuffled once, while they are still whole rows, into numbered shards. Every
-later join, aggregation and window has ``shard`` among its keys and runs where the rows already lie.
+documents and queries are shuffled while they are still whole rows, into numbered shards. Every later
+join, aggregation and window has ``shard`` among its keys and runs where the rows already lie.
 
 A small collection lives in one shard. One with many documents is spread over several (its width), and
 each of its queries visits them all. One with many queries is also copied (its replicas), and each
@@ -13,87 +13,103 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscan.operators.batch import SearchBatch
+from shelfscan.sources.scratch import materialize
 
 ROWS_SETTING = "spark.shelfscan.rowsPerShard"
 ROWS_PER_SHARD = 50_000
 MAX_SHARDS = 100_000
 PIECES_PER_SHARD = 8
 
+# Up to this many large collections are written into the plan, which saves a join.
+MAX_INLINED = 64
+
 # The scope of queries that name no collection. All other scopes start with a replica number.
 EVERYWHERE = "*"
 
 
-@dataclass(frozen=True)
-class Shards:
-    """``documents`` and ``queries`` with ``shard`` and ``scope``, partitioned alike into ``count`` shards."""
-
-    count: int
-    documents: DataFrame
-    queries: DataFrame
-
-    def gather(self, rows: DataFrame) -> DataFrame:
-        """Send rows to the shard that they name."""
-        return rows.repartitionById(self.count, "shard")
-
-
 def join_in_shard(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join without a shuffle or a sort; the shard's part of ``lookup`` is held in a hash table."""
     return rows.join(lookup.hint("shuffle_hash"), ["shard", *keys], how)
 
 
-def distribute(documents: DataFrame, identity: Sequence[str], batch: SearchBatch) -> Shards:
-    """Lay out the documents and the batch's queries in shards of about ``spark.shelfscan.rowsPerShard``."""
-    spark = documents.sparkSession
-    rows = max(documents.count() + batch.needs.conditions, 1)
-    cores = spark.sparkContext.defaultParallelism
-    waves = math.ceil(rows / int(spark.conf.get(ROWS_SETTING, str(ROWS_PER_SHARD))) / cores)
-    count = min(waves * cores, MAX_SHARDS)
-
-    # A large collection holds more than one piece of all rows. So there are fewer of them than pieces,
-    # whose number MAX_SHARDS bounds at any scale.
-    pieces = count * PIECES_PER_SHARD
-    large = F.broadcast(_large_collections(documents, batch.queries, rows / pieces, count))
-    width, replicas = F.coalesce("width", F.lit(1)), F.coalesce("replicas", F.lit(1))
-    scope = F.concat(F.col("replica").cast("string"), F.lit("/"), "index_name")
-
-    def shard(part: Column) -> Column:
-        return F.pmod(F.hash("index_name").cast("bigint") + F.col("replica") * width + part, F.lit(count)).cast("int")
-
-    placed = (
-        documents.join(large, "index_name", "left")
-        .withColumn("replica", F.explode(F.sequence(F.lit(0), replicas - 1)))
-        .withColumns({"scope": scope, "shard": shard(F.pmod(F.hash(*identity), width))})
-    )
-    visited = F.when(F.size("index_names") == 0, count).otherwise(width)
-    routed = (
-        batch.queries.withColumn("index_name", F.explode_outer("index_names"))
-        .join(large, "index_name", "left")
-        .withColumn("replica", F.pmod(F.hash("query_key"), replicas))
-        .withColumn("part", F.explode(F.sequence(F.lit(0), visited - 1)))
-        .select(
-            *batch.queries.columns,
-            F.when(F.size("index_names") == 0, EVERYWHERE).otherwise(scope).alias("scope"),
-            shard(F.col("part")).alias("shard"),
+class Layout:
+    """Which of ``count`` shards, each of about ``spark.shelfscan.rowsPerShard`` rows, hold which collection."""
+
+    def __init__(self, documents: DataFrame, batch: SearchBatch):
+        spark = documents.sparkSession
+        rows = max(documents.count() + batch.needs.conditions, 1)
+        cores = spark.sparkContext.defaultParallelism
+        waves = math.ceil(rows / int(spark.conf.get(ROWS_SETTING, str(ROWS_PER_SHARD))) / cores)
+        self.count = min(waves * cores, MAX_SHARDS)
+
+        # A large collection holds more than one piece of all rows. So there are fewer of them than
+        # pieces, whose number MAX_SHARDS bounds at any scale.
+        piece = math.ceil(rows / (self.count * PIECES_PER_SHARD))
+        large = self._large_collections(documents, batch.queries, piece)
+        self._few_large = large.head(MAX_INLINED + 1)
+        self._many_large = F.broadcast(materialize(large)) if len(self._few_large) > MAX_INLINED else None
+
+    def _large_collections(self, documents: DataFrame, queries: DataFrame, piece: int) -> DataFrame:
+        stored = documents.selectExpr("index_name", "1 AS documents", "0 AS conditions")
+        asked = queries.selectExpr("explode(index_names)", "0", "size(flatten(clauses.conditions))")
+        load = stored.union(asked).groupBy("index_name").agg(
+            F.expr(f"ceil(sum(documents) / {piece}) AS document_pieces"),
+            F.expr(f"ceil(sum(conditions) / {piece}) AS query_pieces"),
+        )
+        return load.where("document_pieces > 1 OR query_pieces > 1").selectExpr(
+            "index_name",
+            f"greatest(1, least(document_pieces, {self.count})) AS width",
+            f"greatest(1, least(query_pieces, {self.count} div width)) AS replicas",
         )
-    )
-    return Shards(count, placed.repartitionById(count, "shard"), routed.repartitionById(count, "shard"))
-
-
-def _large_collections(documents: DataFrame, queries: DataFrame, piece: float, shards: int) -> DataFrame:
-    stored = documents.select("index_name", F.lit(1).alias("documents"), F.lit(0).alias("conditions"))
-    asked = queries.select(F.explode("index_names"), F.lit(0), F.size(F.flatten("clauses.conditions")))
-    load = stored.union(asked).groupBy("index_name").agg(
-        F.ceil(F.sum("documents") / piece).alias("document_pieces"),
-        F.ceil(F.sum("conditions") / piece).alias("query_pieces"),
-    )
-    width = F.greatest(F.lit(1), F.least("document_pieces", F.lit(shards)))
-    replicas = F.greatest(F.lit(1), F.least("query_pieces", F.floor(shards / width)))
-    return load.where(F.greatest("document_pieces", "query_pieces") > 1).select(
-        "index_name", width.cast("int").alias("width"), replicas.cast("int").alias("replicas")
-    )
+
+    def place_documents(self, documents: DataFrame, identity: Sequence[str]) -> DataFrame:
+        """Each document in one shard of every replica of its collection."""
+        copies = self._with_shape(documents).selectExpr("*", "explode(sequence(0, replicas - 1)) AS replica")
+        return self._send(copies.withColumn("part", F.pmod(F.hash(*identity), "width")), [*documents.columns, "replica"])
+
+    def place_queries(self, queries: DataFrame) -> DataFrame:
+        """Each query in all shards of one replica of each of its collections, or else in every shard."""
+        visits = self._with_shape(queries.selectExpr("*", "explode_outer(index_names) AS index_name")).selectExpr(
+            "*",
+            "pmod(hash(query_key), replicas) AS replica",
+            f"explode(sequence(0, if(size(index_names) = 0, {self.count}, width) - 1)) AS part",
+        )
+        return self._send(visits.where("index_name IS NOT NULL OR size(index_names) = 0"), queries.columns)
+
+    def place_statistics(self, rows: DataFrame) -> DataFrame:
+        """Each row in all shards that hold the documents of its ``index_name`` and ``scope``."""
+        visits = self._with_shape(rows).selectExpr(
+            "*",
+            "coalesce(try_cast(substring_index(scope, '/', 1) AS int), 0) AS replica",
+            "explode(sequence(0, width - 1)) AS part",
+        )
+        return self._send(visits, rows.columns)
+
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Send rows to the shard that they name."""
+        return rows.repartitionById(self.count, "shard")
+
+    def _with_shape(self, rows: DataFrame) -> DataFrame:
+        """Add the ``width`` and ``replicas`` of each row's collection."""
+        if self._many_large is not None:
+            return rows.join(self._many_large, "index_name", "left").fillna(1, ["width", "replicas"])
+        return rows.select("*", *self._inlined_shape)
+
+    @cached_property
+    def _inlined_shape(self) -> list[Column]:
+        names = F.lit([row.index_name for row in self._few_large]).cast("array<string>")
+        place = F.zeroifnull(F.array_position(names, F.col("index_name")))
+        listed = {name: ", ".join(["1", *(str(row[name]) for row in self._few_large)]) for name in ("width", "replicas")}
+        return [F.expr(f"array({values})")[place].alias(name) for name, values in listed.items()]
+
+    def _send(self, visits: DataFrame, columns: Sequence[str]) -> DataFrame:
+        added = [f"int(pmod(bigint(hash(index_name)) + replica * width + part, {self.count})) AS shard"]
+        if "scope" not in columns:
+            added.append(f"coalesce(concat(replica, '/', index_name), '{EVERYWHERE}') AS scope")
+        return self.gather(visits.select(*columns, *map(F.expr, added)))

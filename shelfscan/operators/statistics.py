@@ -30,7 +30,8 @@ def postings(documents: DataFrame, fields: Sequence[str]) -> DataFrame:
     row like any other gives the statistics of the field as a whole in the same pass.
     """
     texts = [F.struct(F.lit(field).alias("field_name"), tokens(field).alias("words")) for field in fields]
-    tokenized = documents.select("*", F.inline(F.array(*texts))).withColumn("length", F.size("words")).where("length > 0")
+    listed = documents.withColumn("_texts", F.array(*texts)).selectExpr("*", "inline_outer(_texts)").drop("_texts")
+    tokenized = listed.withColumn("length", F.size("words")).where("length > 0")
     whole_field = F.struct(F.lit(None).cast("string").alias("token"), F.col("length").alias("tf"))
     return tokenized.select("*", F.inline(F.array_append(term_frequencies("words"), whole_field))).drop("words")
 

@@ -21,7 +21,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shelfscan.functions import fields, patterns
-from shelfscan.functions.columns import first_case, let, switch
+from shelfscan.functions.columns import digest, first_case, let, switch
 from shelfscan.functions.text import tokens
 from shelfscan.functions.values import ORDINAL, as_term, band, ordinal, read_text, whole_number_end
 from shelfscan.schema import STRING_KINDS, WHOLE_KINDS, Kind, Mapping
@@ -116,6 +116,16 @@ def is_unsuited(clauses: Column | str) -> Column:
     return F.exists(clauses, lambda member: member.conditions.isNull())
 
 
+def term_id(term: Column) -> Column:
+    """The ``condition_id`` of looking up one term."""
+    return F.concat(F.lit("="), term)
+
+
+def condition_id(condition: Column) -> Column:
+    """A short name that tells the conditions on one source apart."""
+    return F.when(condition.test == "equal", term_id(condition["keys"][0])).otherwise(F.base64(digest(condition)))
+
+
 def source_entries(source: str, mapping: Mapping) -> tuple[Column, Column]:
     """What a document holds in a source: its keys and, for bands, the value behind each key."""
     view, _, name = source.partition(":")

@@ -9,6 +9,10 @@ SQL_DEFAULTS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Split a hot join key even where the next step then has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Requests and payloads cost much work per byte, so even a small shuffle should reach all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Lets equal stages of different jobs and batches share their compiled code.
+    "spark.sql.codegen.useIdInClassName": "false",
 }
 
 STARTUP_SETTINGS = {
@@ -17,6 +21,7 @@ STARTUP_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
