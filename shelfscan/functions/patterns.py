@@ -18,6 +18,7 @@ from shelfscan.functions.text import WORD_CHARACTERS
 
 START, END, SAMPLE = "<", ">", "~"
 ANCHOR_LENGTH = 3
+SAMPLE_LENGTH = 2
 MAX_EDITS = 2
 
 _LITERAL = f"[-{WORD_CHARACTERS}]"
@@ -94,10 +95,10 @@ def fuzzy_anchors(word: Column, edits: Column) -> Column:
 
 
 def _samples(word: Column, edits: int) -> list[Column]:
-    """The first letters that ``edits`` edits leave alone all lie within ``ANCHOR_LENGTH + edits``."""
-    head = F.rpad(word, ANCHOR_LENGTH + edits, " ")
-    letters = [F.substring(head, place + 1, 1) for place in range(ANCHOR_LENGTH + edits)]
-    return [F.concat(F.lit(SAMPLE), *chosen) for chosen in combinations(letters, ANCHOR_LENGTH)]
+    """The first letters that ``edits`` edits leave alone all lie within ``SAMPLE_LENGTH + edits``."""
+    head = F.rpad(word, SAMPLE_LENGTH + edits, " ")
+    letters = [F.substring(head, place + 1, 1) for place in range(SAMPLE_LENGTH + edits)]
+    return [F.concat(F.lit(SAMPLE), *chosen) for chosen in combinations(letters, SAMPLE_LENGTH)]
 
 
 def anchor_shape(anchor: Column) -> Column:

@@ -12,7 +12,7 @@ from shelfscan.functions.text import TOKEN
 from shelfscan.operators.batch import SearchBatch
 from shelfscan.operators.index import ShardedIndex
 from shelfscan.operators.matching import any_hits, boolean_hits, nested_hits
-from shelfscan.operators.results import pages, rank, result_lists, totals
+from shelfscan.operators.results import pages, rank, result_lists, totals, totals_and_variants
 from shelfscan.plans.conditions import clause, conditions_of, is_unsuited, leaf_columns
 from shelfscan.plans.request_table import resolved_clause, simple_search_strings
 from shelfscan.plans.trees import with_any_queries
@@ -79,11 +79,7 @@ def batch_fuzzy_search(spark: SparkSession, data_dir: str) -> DataFrame:
     queries = _queries(space, "query_string").where(F.col("field_name").isin(*TEXT_FIELDS) & (word != ""))
     leaf = leaf_columns("fuzzy", F.col("field_name"), word, edits.try_cast("int"))
     batch = SearchBatch(queries.withColumn("clauses", F.array(clause(conditions_of(leaf, ["fuzzy"], DOCUMENTS)))))
-    index = ShardedIndex(space.read("stored_docs"), batch)
-
-    found = any_hits(index).select("query_key", "doc_id").unionByName(index.matched_terms(), allowMissingColumns=True)
-    counts = found.groupBy("query_key").agg(F.count("doc_id").alias("total"), F.count("key").alias("variants"))
-    return batch.answer(counts, total=F.lit(0), variants=F.lit(0)).select("query_id", "total", "variants")
+    return totals_and_variants(ShardedIndex(space.read("stored_docs"), batch)).select("query_id", "total", "variants")
 
 
 def batch_query_string_search(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

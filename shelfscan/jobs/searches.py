@@ -41,7 +41,7 @@ def structured_search(
 
 def _ranked(spark: SparkSession, data_dir: str, wanted: Clause, count: int) -> DataFrame:
     request = SearchRequest(must=[wanted], page=Page(1, count))
-    return search(Workspace(spark, data_dir).read_spread("stored_docs"), request).hits.select("hit_no", *ADDRESS, "score")
+    return search(Workspace(spark, data_dir).read("stored_docs"), request).hits.select("hit_no", *ADDRESS, "score")
 
 
 def match_ranked(spark: SparkSession, data_dir: str, text: str = "Copper kettle, the KETTLE", count: int = 200) -> DataFrame:
@@ -73,7 +73,7 @@ def query_string_ranked(
 
 def phrase_ranked(spark: SparkSession, data_dir: str, phrases: Sequence[str] = ("Free shipping", "very very")) -> DataFrame:
     """Score every body that holds a phrase, and count the phrase's occurrences there."""
-    documents = Workspace(spark, data_dir).read_spread("stored_docs")
+    documents = Workspace(spark, data_dir).read("stored_docs")
 
     def hits(number: int, phrase: str) -> DataFrame:
         found = find(documents, SearchRequest(must=[Clause("body", phrase, "match_phrase")]), scored=True)

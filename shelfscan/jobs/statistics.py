@@ -53,9 +53,9 @@ def refresh_term_statistics(spark: SparkSession, data_dir: str, output_dir: str
     changes = statistics.count_changes(store.join(saved, list(ADDRESS), "left_semi"), saved, ["title"])
     after = space.publish("term_counts", statistics.merge_counts(before.unionByName(changes)), step=1)
 
-    term = ["index_name", "token"]
-    old, new = (rows.select(*term, F.col("df").alias(name)).dropna() for rows, name in ((before, "df_before"), (after, "df_after")))
-    return old.join(new, term, "full").fillna(0).where("df_before != df_after")
+    old, new = before.withColumnRenamed("df", "df_before"), after.withColumnRenamed("df", "df_after")
+    both = old.join(new, list(statistics.TERM), "full").where(F.col("token") != statistics.WHOLE_FIELD)
+    return both.select("index_name", "token", "df_before", "df_after").fillna(0).where("df_before != df_after")
 
 
 def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfscan.operators.retrieval import impact_postings
+from shelfscan.operators.statistics import WHOLE_FIELD
 from shelfscan.schema import ADDRESS
 from shelfscan.sources.workspace import Workspace
 from shelfscan.streaming.runner import BATCHES, catch_up
@@ -35,7 +36,7 @@ def stream_term_statistics(
     """Keep the word statistics of titles current while documents arrive and replace each other."""
     space = Workspace(spark, data_dir, output_dir)
     counts = catch_up(space, "bulk_docs", LiveTermCounts(spark, space.output_dir, ["title"]), batches)
-    return counts.dropna(subset="token").select("index_name", "token", "df", "total_tf")
+    return counts.where(counts.token != WHOLE_FIELD).select("index_name", "token", "df", "total_tf")
 
 
 def stream_text_search(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfscan.functions.paging import page_count, page_number, page_size, page_slice
 from shelfscan.functions.relevance import best_first
 from shelfscan.functions.text import tokens
-from shelfscan.operators import retrieval, text_search
+from shelfscan.operators import passages, text_search
 from shelfscan.operators.batch import SearchBatch
 from shelfscan.operators.index import ShardedIndex
 from shelfscan.operators.matching import any_hits, best_clause_hits
@@ -116,7 +116,5 @@ def relax_searches(spark: SparkSession, data_dir: str) -> DataFrame:
 def long_query_search(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """Use each passage of ``benchmark`` as a query against ``documents`` and keep its best hits."""
     space = Workspace(spark, data_dir)
-    one = F.lit("").alias("index_name")
-    impacts = retrieval.impact_postings(space.read_spread("documents").select(one, "doc_id", "text"), "text", ["doc_id"])
-    passages = space.read("benchmark").select(one, "item_id", F.col("text").alias("search_text"))
-    return retrieval.best_hits(impacts, passages, ["doc_id"], count).select("item_id", "hit_no", "doc_id", "score")
+    best = passages.best_documents(space.read_spread("documents"), space.read("benchmark"), count)
+    return best.select("item_id", "hit_no", "doc_id", "score")

@@ -103,7 +103,8 @@ def nearly_best_hits(documents: DataFrame, searches: DataFrame, field: str, coun
 def _weighted_queries(documents: DataFrame, worded: DataFrame, field: str) -> DataFrame:
     """Each distinct search with its ``terms`` that occur somewhere, weightiest first."""
     wanted = worded.select("query_key", F.inline("counts")).distinct()
-    statistics = statistics_of(documents.withColumn("index_name", F.lit("")), [field], wanted)
+    as_one = {"index_name": F.lit("")}
+    statistics = statistics_of(documents.withColumns(as_one), [field], wanted.withColumns(as_one))
     terms = F.collect_list(F.struct((F.col("tf") * F.col("idf")).alias("weight"), "token"))
     return wanted.join(statistics, "token").groupBy("query_key").agg(
         F.sort_array(terms, asc=False).alias("terms"), F.max("avg_length").alias("avg_length")

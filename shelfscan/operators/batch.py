@@ -21,16 +21,17 @@ QUERY_COLUMNS = ("index_names", "index_types", "clauses", "groups", "sort")
 class Needs:
     """What a batch asks of the documents, so that nothing else is read or computed.
 
+    ``conditions`` is a total; ``clauses``, ``depth`` and ``phrase_slack`` are the most that one query has.
     The lists hold names of sources, tests and anchor shapes, of which the mapping allows only a few.
     """
 
     conditions: int
+    clauses: int
     depth: int
     phrase_slack: int
     sources_by_name: list[str]
     sources_everywhere: list[str]
     tests: list[str]
-    pattern_sources: list[str]
     anchor_shapes: list[str]
 
 
@@ -97,17 +98,19 @@ def _distinct_queries(requests: DataFrame, described: list[str]) -> DataFrame:
 
 
 def _needs(queries: DataFrame) -> Needs:
-    conditions = queries.selectExpr("size(index_names) AS collections", "depth", "inline(flatten(clauses.conditions))")
+    conditions = queries.selectExpr(
+        "size(index_names) AS collections", "size(clauses) AS length", "depth", "inline(flatten(clauses.conditions))"
+    )
     anchors = F.when(F.col("test").isin(*PATTERN_TESTS), F.col("keys"))
     anchored = conditions.withColumn("anchor", F.explode_outer(anchors)).withColumn("shape", anchor_shape(F.col("anchor")))
     figures = anchored.selectExpr(
         "coalesce(sum(greatest(collections, 1)), 0) AS conditions",
+        "coalesce(max(length), 0) AS clauses",
         "coalesce(max(depth), 0) AS depth",
         "coalesce(max(slack) FILTER (WHERE test = 'phrase'), 0) AS phrase_slack",
         "sort_array(collect_set(source) FILTER (WHERE collections > 0)) AS sources_by_name",
         "sort_array(collect_set(source) FILTER (WHERE collections = 0)) AS sources_everywhere",
         "sort_array(collect_set(test)) AS tests",
-        "sort_array(collect_set(source) FILTER (WHERE anchor IS NOT NULL)) AS pattern_sources",
         "sort_array(collect_set(shape)) AS anchor_shapes",
     )
     return Needs(**figures.collect()[0].asDict())

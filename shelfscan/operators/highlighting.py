@@ -37,7 +37,7 @@ def with_marked_passages(hits: DataFrame, fields: Sequence[str], mapping: Mappin
 def _with_pieces(hits: DataFrame, fields: Sequence[str], mapping: Mapping) -> DataFrame:
     field = F.col("highlight.field_name")
     text = switch(field, {name: whole_text(mapping.fields[name]) for name in fields})
-    conditions = F.flatten(F.filter("clauses", lambda member: ~member.negated).conditions)
+    conditions = F.flatten(F.filter("clauses", lambda member: member.occur != "must_not").conditions)
     on_field = F.filter(conditions, lambda condition: condition.source == F.concat(F.lit(TERMS), field))
 
     def cut_by(wanted: Column) -> Column:

@@ -64,7 +64,7 @@ def _changes_per_version(changes: DataFrame, steps: DataFrame) -> DataFrame:
 def _purged(versions: DataFrame, purges: SearchBatch, mapping: Mapping) -> DataFrame:
     """The addresses of which some version is hit by a purge during its time."""
     hits = nested_hits(ShardedIndex(versions, purges, mapping, carried=["last_write_id", "until"]))
-    probes = hits.select("query_key", F.col("until").alias("moment"), *ADDRESS, "last_write_id")
+    probes = materialize(hits.select("query_key", F.col("until").alias("moment"), *ADDRESS, "last_write_id"))
     calls = purges.accepted.select("query_key", F.col("purge_id").alias("moment"), "purge_id")
     in_time = [F.asc_nulls_last("moment"), F.asc_nulls_first("purge_id"), *ADDRESS]
     timeline = probes.unionByName(calls, allowMissingColumns=True)

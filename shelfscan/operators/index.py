@@ -65,10 +65,11 @@ class ShardedIndex:
         return self._with_uses(met).select("query_key").distinct()
 
     def matched_terms(self) -> DataFrame:
-        """Each ``query_key`` with the distinct terms (``key``) that its patterns accept."""
-        return join_in_shard(self._expansions, self._uses, CONDITION).select("query_key", "key").distinct()
+        """Like ``matches`` without scores, but with a row for each ``key`` through which a condition is met."""
+        found = self._found().select("shard", *CONDITION, *self._identity, "key").distinct()
+        return self._with_uses(found)
 
-    def with_query(self, hits: DataFrame, *columns: str) -> DataFrame:
+    def with_query(self, hits: DataFrame, *columns: Column | str) -> DataFrame:
         """Add columns of each hit's query."""
         return join_in_shard(hits, self._queries.select("shard", "scope", "query_key", *columns), ["scope", "query_key"])
 
@@ -112,10 +113,11 @@ class ShardedIndex:
     @cached_property
     def _expansions(self) -> DataFrame:
         """The terms of the shard's vocabulary that each pattern accepts."""
-        searched = self._sources.where(self._is_one_of(self._needs.pattern_sources))
+        patterns = self._conditions.where(F.col("test").isin(*PATTERN_TESTS))
+        searched = join_in_shard(self._sources, patterns, ["scope", "source"], "left_semi")
         vocabulary = searched.selectExpr("shard", "scope", "source", "explode(keys) AS key").distinct()
         anchored = vocabulary.withColumn("anchor", F.explode(term_anchors(F.col("key"), self._needs.anchor_shapes)))
-        wanted = self._conditions.where(F.col("test").isin(*PATTERN_TESTS)).selectExpr("*", "explode(keys) AS anchor")
+        wanted = patterns.selectExpr("*", "explode(keys) AS anchor")
         candidates = join_in_shard(anchored, wanted, ["scope", "source", "anchor"])
         return candidates.where(accepts(F.col("condition"), F.col("key"))).select("shard", *CONDITION, "key").distinct()
 
@@ -139,25 +141,29 @@ class ShardedIndex:
             "if(test = 'phrase', size(keys), NULL) AS words",
             "if(test = 'between', struct(condition.low, condition.high), NULL) AS ends",
         )
-        if self._needs.pattern_sources:
+        if self._needs.anchor_shapes:
             lookups = lookups.unionByName(self._expansions, allowMissingColumns=True)
         if self.scored and "phrase" in self._needs.tests:
             words = self._phrase_words.drop("phrase_id").distinct()
             lookups = lookups.unionByName(join_in_shard(words, direct, CONDITION, "left_anti"), allowMissingColumns=True)
         return lookups if lookups is own else self.layout.gather(lookups)
 
-    def _postings(self) -> DataFrame:
-        """One row per condition and document that meets it, with ``tf`` and the field's ``length``.
+    def _found(self) -> DataFrame:
+        """The occurrences of the keys that are looked for.
 
-        For scoring, each filled field also has a row without condition, which stands for the whole field.
+        For scoring, each filled field also has a row without key, which stands for the whole field.
         """
         keys = "array_append(keys, string(NULL))" if self.scored else "keys"
         occurrences = self._sources.selectExpr("*", f"posexplode({keys}) AS (position, key)").selectExpr(
             "shard", *KEY, *self._identity, "position", "size(keys) AS length", "get(`values`, position) AS value"
         )
-        found = join_in_shard(occurrences, self._lookups(), KEY, "left").where("condition_id IS NOT NULL OR key IS NULL")
-        if "between" in self._needs.tests:
-            found = found.where(within(F.col("ends"), F.col("value")))
+        found = join_in_shard(occurrences, self._lookups(), KEY, "left" if self.scored else "inner")
+        is_wanted = F.expr("condition_id IS NOT NULL OR key IS NULL")
+        return found.where(is_wanted & within(F.col("ends"), F.col("value")) if "between" in self._needs.tests else is_wanted)
+
+    def _postings(self) -> DataFrame:
+        """One row per condition and document that meets it, with ``tf`` and the field's ``length``."""
+        found = self._found()
         posting = ("shard", *CONDITION, *self._identity, "length")
         if "phrase" not in self._needs.tests:
             return found.groupBy(*posting).agg(F.expr("count(*) AS tf"))

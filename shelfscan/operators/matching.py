@@ -1,76 +1,71 @@
 """From the conditions that documents meet to hits: one row per query and document, with its ``score``.
 
-All of it happens inside the shards.
+Each way of combining clauses is a single aggregation inside the shards.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfscan.functions.columns import let, switch
 from shelfscan.operators.index import ShardedIndex
 
-MEMBER = "struct<parent: int, occur: string, score: double>"
+# Up to this many clauses each get a sum of their own, which is faster than collecting a list.
+MAX_CLAUSE_COLUMNS = 40
+
+# Groups come after their members. Each appends its own score to the list, or null if it does not hold.
+SCORE_OF_ROOT = """
+    aggregate(groups, slice(scores, 1, clause_count), (known, g) -> array_append(known,
+        CASE WHEN forall(g.required, member -> known[member] IS NOT NULL)
+              AND forall(g.excluded, member -> known[member] IS NULL)
+              AND size(filter(g.optional, member -> known[member] IS NOT NULL)) >= g.optional_needed
+        THEN g.boost * CASE g.scoring
+            WHEN 'sum' THEN aggregate(g.scoring_members, 0D, (total, member) -> total + coalesce(known[member], 0))
+            WHEN 'best' THEN aggregate(g.scoring_members, 0D, (best, member) -> greatest(best, known[member]))
+            ELSE 1 END
+        END), known -> slice(known, -1, 1))"""
 
 
 def any_hits(index: ShardedIndex) -> DataFrame:
     """A hit meets any condition of the query, and their scores add up."""
-    return index.matches().groupBy(*index.hit_keys).agg(F.sum("score").alias("score"))
+    return index.matches().groupBy(*index.hit_keys).agg(F.expr("sum(score) AS score"))
 
 
 def best_clause_hits(index: ShardedIndex) -> DataFrame:
     """A hit meets any clause and scores what its best clause scores."""
-    return _clauses_met(index, index.matches()).groupBy(*index.hit_keys).agg(F.max("score").alias("score"))
+    return _clause_scores(index).selectExpr(*index.hit_keys, "array_max(scores) AS score")
 
 
 def boolean_hits(index: ShardedIndex) -> DataFrame:
-    """A hit meets every must and filter clause, no must_not and, where none is required, some should."""
-    occur, matches = F.col("occur"), index.matches()
-    if not index.scored:
-        matches = matches.where((occur != "should") | (F.col("required") == 0))
-    candidates = _clauses_met(index, matches, "occur", "required").groupBy(*index.hit_keys, "required").agg(
-        F.count_if(occur.isin("must", "filter")).alias("met"),
-        F.bool_or(occur == "must_not").alias("excluded"),
-        F.sum(F.when(occur.isin("must", "should"), F.col("score")).otherwise(0.0)).alias("score"),
+    """A hit meets every must and filter clause, no must_not and, where none is required, some should.
+
+    A document may meet a clause through several conditions, so required clauses are counted as bits.
+    """
+    matches = index.matches() if index.scored else index.matches().where("occur != 'should' OR required = 0")
+    met = " + ".join(
+        f"bit_count(bit_or(if(occur IN ('must', 'filter') AND clause div 64 = {word}, shiftleft(1L, clause % 64), 0)))"
+        for word in range(index.batch.needs.clauses // 64 + 1)
     )
-    return candidates.where((F.col("met") == F.col("required")) & ~F.col("excluded")).select(*index.hit_keys, "score")
+    candidates = matches.groupBy(*index.hit_keys).agg(
+        F.expr(f"{met} = max(required) AND NOT bool_or(occur = 'must_not') AS holds"),
+        F.expr("sum(if(occur IN ('must', 'should'), score, 0)) AS score"),
+    )
+    return candidates.where("holds").drop("holds")
 
 
 def nested_hits(index: ShardedIndex) -> DataFrame:
-    """A hit satisfies a tree of ``groups``, as ``plans.trees`` lays them out.
-
-    The clauses that a document meets, at most as many as the query has, are gathered in a list. The
-    groups are then decided from the innermost outwards, each adding itself to the list if it holds.
-    """
-    met = _clauses_met(index, index.matches(), "parent", "occur")
-    gathered = met.groupBy(*index.hit_keys).agg(F.collect_list(F.struct("parent", "occur", "score")).alias("members"))
-    decided = F.aggregate(F.reverse("groups"), F.col("members").cast(f"array<{MEMBER}>"), _decide)
-    root = F.explode(F.filter(decided, lambda member: member.parent.isNull()))
-    return index.with_query(gathered, "groups").select(*index.hit_keys, root.alias("root")).select(*index.hit_keys, "root.score")
-
-
-def _clauses_met(index: ShardedIndex, matches: DataFrame, *columns: str) -> DataFrame:
-    return matches.groupBy(*index.hit_keys, "clause", *columns).agg(F.sum("score").alias("score"))
-
-
-def _decide(holding: Column, group: Column) -> Column:
-    def with_group(members: Column) -> Column:
-        def listed_in(*occurs: str) -> Column:
-            return F.filter(members, lambda member: member.occur.isin(*occurs))
-
-        holds = (
-            (F.size(listed_in("must", "filter")) == group.required)
-            & (F.size(listed_in("should")) >= group.should_needed)
-            & (F.size(listed_in("must_not")) == 0)
-        )
-        scores = listed_in("must", "should").score
-        combined = {
-            "sum": F.aggregate(scores, F.lit(0.0), lambda total, score: total + score),
-            "best": F.coalesce(F.array_max(scores), F.lit(0.0)),
-            "constant": F.lit(1.0),
-        }
-        outcome = F.struct(group.parent, group.occur, switch(group.scoring, combined) * group.boost).cast(MEMBER)
-        return F.when(holds, F.array_append(holding, outcome)).otherwise(holding)
-
-    return let(F.filter(holding, lambda member: member.parent == group.number), with_group)
+    """A hit satisfies a tree of ``groups`` of any depth, as ``plans.trees`` lays them out."""
+    candidates = index.with_query(_clause_scores(index), "groups", F.expr("size(clauses) AS clause_count"))
+    return candidates.selectExpr(*index.hit_keys, f"explode({SCORE_OF_ROOT}) AS score").where("score IS NOT NULL")
+
+
+def _clause_scores(index: ShardedIndex) -> DataFrame:
+    """Each document that meets some clause, with ``scores`` by clause number; null where one is not met."""
+    matches, clauses = index.matches(), max(index.batch.needs.clauses, 1)
+    if clauses <= MAX_CLAUSE_COLUMNS:
+        sums = ", ".join(f"sum(score) FILTER (WHERE clause = {number})" for number in range(clauses))
+        return matches.groupBy(*index.hit_keys).agg(F.expr(f"array({sums}) AS scores"))
+    per_clause = matches.groupBy(*index.hit_keys, "clause").agg(F.expr("sum(score) AS score"))
+    met = per_clause.groupBy(*index.hit_keys).agg(F.expr("map_from_entries(collect_list((clause, score))) AS met"))
+    counted = index.with_query(met, F.expr("size(clauses) AS clause_count"))
+    return counted.selectExpr(*index.hit_keys, "transform(sequence(0, clause_count), at -> met[at]) AS scores")

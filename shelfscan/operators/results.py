@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfscan.functions.columns import first_case
 from shelfscan.functions.fields import sort_value
 from shelfscan.functions.paging import SHALLOW_DEPTH, in_hit_order
 from shelfscan.functions.relevance import comparable
@@ -29,6 +29,15 @@ def totals(batch: SearchBatch, hits: DataFrame) -> DataFrame:
     return batch.answer(hits.groupBy("query_key").agg(F.count("*").alias("total")), total=F.lit(0))
 
 
+def totals_and_variants(index: ShardedIndex) -> DataFrame:
+    """``totals`` of queries that any condition satisfies, with ``variants``, the distinct terms that match."""
+    document = F.struct("index_name", "index_type", "doc_id")
+    either = F.array(F.struct(document.alias("hit"), F.lit(None).alias("key")), F.struct(F.lit(None).alias("hit"), "key"))
+    in_shard = index.matched_terms().select("shard", "query_key", F.inline(either)).distinct()
+    counts = in_shard.groupBy("query_key").agg(F.count("hit").alias("total"), F.count_distinct("key").alias("variants"))
+    return index.batch.answer(counts, total=F.lit(0), variants=F.lit(0))
+
+
 def rank(index: ShardedIndex, hits: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Each query's leading hits, as many as its deepest page needs, with ``hit_no`` and ``total``.
 
@@ -90,29 +99,42 @@ def result_lists(batch: SearchBatch, ranked: DataFrame, label: Column) -> DataFr
 def requested_order(index: ShardedIndex, hits: DataFrame) -> tuple[DataFrame, list[Column]]:
     """Hits and an order for ``rank`` that follows each query's ``sort``, a list of ``<field, descending>``.
 
-    Each place in the list gets an ascending and a descending column, of which a query fills one.
-    Missing values come last either way, and the address breaks ties.
+    A document gets one key for each field and direction in use, and a hit picks those that its query
+    lists. Missing values come last either way, and the address breaks ties.
     """
-    entries = index.batch.queries.select(F.posexplode("sort").alias("place", "entry"))
-    places, used = entries.agg(F.max("place") + 1, F.sort_array(F.collect_set("entry"))).first()
-    stored = {
-        (name, descending): ordinal(sort_value(index.mapping.fields[name], descending), index.mapping.fields[name].kind)
-        for name, descending in used
-        if name != SCORE_FIELD
-    }
-    described = index.with_query(hits, "sort")
-    if stored:
-        described = index.with_document(described, F.array(*stored.values()).alias("sort_values"))
-
-    keys, order = {}, []
-    for place in range(places or 0):
-        entry = F.get("sort", place)
-        for descending in (False, True):
-            choices = [(entry.field == SCORE_FIELD, ordinal(comparable("score"), Kind.DOUBLE))]
-            choices += [
-                (entry.field == name, F.col("sort_values")[at]) for at, (name, down) in enumerate(stored) if down == descending
-            ]
-            name = f"sort_key_{len(keys)}"
-            keys[name] = F.when(entry.descending == descending, first_case(choices))
-            order.append(F.desc_nulls_last(name) if descending else F.asc_nulls_last(name))
-    return described.withColumns(keys).drop("sort", "sort_values"), [*order, *map(F.col, ADDRESS)]
+    entries = index.batch.queries.selectExpr("posexplode(sort) AS (place, entry)")
+    places, used = entries.selectExpr("max(place) + 1", "sort_array(collect_set(entry))").collect()[0]
+    if not used:
+        return hits, list(map(F.col, ADDRESS))
+
+    def stored_key(name: str, descending: bool) -> Column:
+        field = index.mapping.fields.get(name)
+        return _sort_key(sort_value(field, descending), field.kind, descending) if field else F.lit(None)
+
+    labels = F.lit([f"{int(descending)}{name}" for name, descending in used])
+    picks = F.transform("sort", lambda entry: F.array_position(labels, F.concat(entry.descending.cast("int"), entry.field)) - 1)
+    described = index.with_query(hits, picks.cast("array<int>").alias("picks"))
+    if any(name != SCORE_FIELD for name, _ in used):
+        described = index.with_document(described, F.array(*starmap(stored_key, used)).alias("stored_keys"))
+
+    keys, order = [], []
+    for place in range(places):
+        pick = F.get("picks", place)
+        key = F.get("stored_keys", pick) if "stored_keys" in described.columns else F.lit(None)
+        for at, (name, descending) in enumerate(used):
+            if name == SCORE_FIELD:
+                key = F.when(pick == at, _sort_key(comparable("score"), Kind.DOUBLE, descending)).otherwise(key)
+        for part in ("whole", "fraction", "rising", "falling"):
+            keys.append(key[part].alias(f"{part}_{place}"))
+            order.append((F.desc_nulls_last if part == "falling" else F.asc_nulls_last)(f"{part}_{place}"))
+    return described.select(*hits.columns, *keys), [*order, *map(F.col, ADDRESS)]
+
+
+def _sort_key(value: Column, kind: Kind, descending: bool) -> Column:
+    """A value with its direction built in: numbers are negated, and text goes into one of two members."""
+    place = ordinal(value, kind)
+    if descending:
+        members = F.bitwise_not(place.whole), -place.fraction, F.lit(None), place.text
+    else:
+        members = place.whole, place.fraction, place.text, F.lit(None)
+    return F.struct(*members).cast("struct<whole: bigint, fraction: double, rising: string, falling: string>")

@@ -16,6 +16,9 @@ from shelfscan.sources.scratch import materialize
 FIELD = ("index_name", "field_name")
 TERM = (*FIELD, "token")
 
+# No real token is empty.
+WHOLE_FIELD = ""
+
 
 def analyze(documents: DataFrame, fields: Sequence[str]) -> DataFrame:
     """For each field its ordered ``<field>_tokens`` and the count of each distinct one, ``<field>_counts``."""
@@ -26,14 +29,18 @@ def analyze(documents: DataFrame, fields: Sequence[str]) -> DataFrame:
 def postings(documents: DataFrame, fields: Sequence[str]) -> DataFrame:
     """The documents' rows, once per ``field_name`` and distinct ``token``, with ``tf`` and the field's ``length``.
 
-    A field that has tokens also gets a row with a null token and its length as ``tf``. Counting that
-    row like any other gives the statistics of the field as a whole in the same pass.
+    A field that has tokens also gets a row with the token ``WHOLE_FIELD`` and its length as ``tf``.
+    Counting that row like any other gives the statistics of the field in the same pass.
     """
+    whole_field = F.struct(F.lit(WHOLE_FIELD).alias("token"), F.col("length").alias("tf"))
+    counted = F.inline(F.array_append(term_frequencies("words"), whole_field))
+    return _filled_fields(documents, fields).select("*", counted).drop("words")
+
+
+def _filled_fields(documents: DataFrame, fields: Sequence[str]) -> DataFrame:
     texts = [F.struct(F.lit(field).alias("field_name"), tokens(field).alias("words")) for field in fields]
     listed = documents.withColumn("_texts", F.array(*texts)).selectExpr("*", "inline_outer(_texts)").drop("_texts")
-    tokenized = listed.withColumn("length", F.size("words")).where("length > 0")
-    whole_field = F.struct(F.lit(None).cast("string").alias("token"), F.col("length").alias("tf"))
-    return tokenized.select("*", F.inline(F.array_append(term_frequencies("words"), whole_field))).drop("words")
+    return listed.withColumn("length", F.size("words")).where("length > 0")
 
 
 def term_counts(found: DataFrame, sign: str | None = None) -> DataFrame:
@@ -55,21 +62,23 @@ def merge_counts(counts: DataFrame) -> DataFrame:
 
 def field_statistics(counts: DataFrame) -> DataFrame:
     """``doc_count`` and ``avg_length`` of each field, over the documents that have tokens in it."""
-    whole_fields = counts.where(F.col("token").isNull())
+    whole_fields = counts.where(F.col("token") == WHOLE_FIELD)
     return whole_fields.select(*FIELD, F.col("df").alias("doc_count"), (F.col("total_tf") / F.col("df")).alias("avg_length"))
 
 
 def token_statistics(counts: DataFrame) -> DataFrame:
     """Stored ``term_counts`` with the statistics of their field and ``idf``."""
-    joined = counts.where(F.col("token").isNotNull()).join(field_statistics(counts), list(FIELD))
+    joined = counts.where(F.col("token") != WHOLE_FIELD).join(field_statistics(counts), list(FIELD))
     return joined.withColumn("idf", idf(F.col("doc_count"), F.col("df")))
 
 
 def statistics_of(documents: DataFrame, fields: Sequence[str], wanted: DataFrame) -> DataFrame:
-    """``token_statistics`` of at least the tokens in ``wanted``; others are skipped where that is cheap."""
-    marked = postings(documents, fields).withColumn("wanted", F.coalesce("token", F.lit("")))
-    listed = wanted.select(F.explode(F.array("token", F.lit(""))).alias("wanted"))
-    return token_statistics(materialize(term_counts(prefilter(marked, listed))))
+    """``df``, ``idf`` and ``avg_length`` of at least the ``wanted`` pairs of ``index_name`` and ``token``."""
+    distinct = F.explode(F.array_append(F.array_distinct("words"), WHOLE_FIELD))
+    held = _filled_fields(documents, fields).select(*FIELD, "length", distinct.alias("token"))
+    listed = wanted.select("index_name", F.explode(F.array("token", F.lit(WHOLE_FIELD))).alias("token"))
+    counts = prefilter(held, listed).groupBy(*TERM).agg(F.count("*").alias("df"), F.sum("length").alias("total_tf"))
+    return token_statistics(materialize(counts)).select(*TERM, "df", "idf", "avg_length")
 
 
 def with_impact(found: DataFrame, statistics: DataFrame) -> DataFrame:

@@ -29,6 +29,7 @@ from shelfscan.schema import STRING_KINDS, WHOLE_KINDS, Kind, Mapping
 CONDITION = f"""struct<
     source: string, test: string, keys: array<string>, value: string, slack: int, low: {ORDINAL}, high: {ORDINAL}>"""
 PATTERN_TESTS = ("prefix", "regexp", "fuzzy", "span")
+_WORDED = ("match", "match_phrase")
 
 # A source is one of these views of a field, followed by the field's name.
 TERMS, BANDS, PRESENCE = "terms:", "bands:", "presence:"
@@ -55,14 +56,18 @@ def leaf_columns(kind: Column | str, field: Column | str, value: Column, slack:
 
 def conditions_of(leaf: LeafColumns, kinds: Sequence[str], mapping: Mapping) -> Column:
     """The conditions of a clause whose kind is one of ``kinds``."""
+    # Outside text fields, match and match_phrase are plain terms; that expression is needed only once.
+    is_term = leaf.kind.isin(*_WORDED) & ~leaf.field.isin(mapping.names(Kind.TEXT))
+    needed = dict.fromkeys([*kinds, *(["term"] if set(kinds) & set(_WORDED) else [])])
+    is_unknown = ~leaf.field.isin(list(mapping.fields))
 
     def of_kind(kind: str) -> Column:
         if kind == "match_all":
             return every_document()
         cases = [(leaf.field.isin(mapping.names(*suited)), found) for suited, found in _BUILDERS[kind](leaf, mapping)]
-        return first_case([*cases, (~leaf.field.isin(list(mapping.fields)), F.array())])
+        return first_case([*cases, (is_unknown, F.array())])
 
-    return switch(leaf.kind, {kind: of_kind(kind) for kind in kinds})
+    return switch(F.when(is_term, "term").otherwise(leaf.kind), {kind: of_kind(kind) for kind in needed})
 
 
 def every_document() -> Column:
@@ -86,19 +91,10 @@ def phrase_conditions(field: Column | str, words: Column, slack: Column | int =
     return let(words, of_words)
 
 
-def clause(
-    conditions: Column,
-    occur: Column | str = "should",
-    parent: Column | int = 0,
-    boost: Column | float = 1.0,
-    negated: Column | None = None,
-) -> Column:
-    """An element of a query's ``clauses``. ``negated`` tells whether it stands under some must_not."""
-    negated = F.lit(occur) == "must_not" if negated is None else negated
-    members = map(F.lit, (occur, parent, boost, negated, conditions))
-    return F.struct(*members).cast(
-        f"struct<occur: string, parent: int, boost: double, negated: boolean, conditions: array<{CONDITION}>>"
-    )
+def clause(conditions: Column, occur: Column | str = "should", boost: Column | float = 1.0) -> Column:
+    """An element of a query's ``clauses``."""
+    members = map(F.lit, (occur, boost, conditions))
+    return F.struct(*members).cast(f"struct<occur: string, boost: double, conditions: array<{CONDITION}>>")
 
 
 def with_candidates(clauses: Column) -> Column:
@@ -183,14 +179,12 @@ def _term(leaf: LeafColumns, mapping: Mapping) -> Cases:
         yield kinds, F.when(key.isNotNull(), F.array(_condition(_source(TERMS, leaf.field), "equal", F.array(key))))
 
 
-def _match(leaf: LeafColumns, mapping: Mapping) -> Cases:
+def _match(leaf: LeafColumns, _: Mapping) -> Cases:
     yield [Kind.TEXT], word_conditions(leaf.field, tokens(leaf.value))
-    yield from _term(leaf, mapping)
 
 
-def _match_phrase(leaf: LeafColumns, mapping: Mapping) -> Cases:
+def _match_phrase(leaf: LeafColumns, _: Mapping) -> Cases:
     yield [Kind.TEXT], phrase_conditions(leaf.field, tokens(leaf.value), leaf.slack)
-    yield from _term(leaf, mapping)
 
 
 def _exists(leaf: LeafColumns, _: Mapping) -> Cases:

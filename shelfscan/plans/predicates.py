@@ -16,7 +16,7 @@ from shelfscan.functions import fields
 from shelfscan.functions.columns import all_of, any_of, count_true
 from shelfscan.functions.highlight import Marker, in_phrase
 from shelfscan.functions.patterns import whole_match, wildcard_regexp
-from shelfscan.functions.text import phrase_count, tokenize
+from shelfscan.functions.text import TOKEN, WORD_CHARACTERS, phrase_count, tokenize
 from shelfscan.functions.values import SPELLINGS
 from shelfscan.plans.query import Leaf, Query, leaves
 from shelfscan.schema import STRING_KINDS, WHOLE_KINDS, Field, Kind, Mapping
@@ -24,6 +24,9 @@ from shelfscan.schema import STRING_KINDS, WHOLE_KINDS, Field, Kind, Mapping
 WORD_KINDS = ("term", "match", "match_phrase")
 WHOLE_LIMITS = {Kind.INTEGER: 2**31, Kind.LONG: 2**63}
 
+_TOKEN_START = rf"(?:\A|[^{WORD_CHARACTERS}])"
+_TOKEN_END = f"(?![{WORD_CHARACTERS}])"
+
 Test = Callable[[Column], Column]
 
 
@@ -70,21 +73,26 @@ def _leaf_condition(leaf: Leaf, mapping: Mapping) -> Column:
 
 
 def _text_condition(leaf: Leaf, field: Field) -> Column:
-    """A token can occur only where it is a substring, so most texts are never tokenized."""
-    text, tokens = F.lower(fields.whole_text(field)), fields.terms(field)
-    if leaf.kind not in WORD_KINDS:
-        literals = {"prefix": [leaf.value], "wildcard": [max(re.split("[*?]", leaf.value), key=len)]}
-        return all_of([*map(text.contains, literals.get(leaf.kind, ())), F.exists(tokens, _value_test(leaf, field))])
-    words = words_of(leaf, field)
-    distinct = list(dict.fromkeys(words))
-    if not words:
+    """Words, phrases and prefixes are found in the text itself, which stops at the first occurrence.
+
+    Where a substring is certain to occur, looking for it first rules out most texts more cheaply still.
+    """
+    text, words = F.lower(fields.whole_text(field)), words_of(leaf, field)
+    if leaf.kind in ("term", "prefix") and leaf.value and tokenize(leaf.value) != [leaf.value]:
+        return F.lit(False)
+    if leaf.kind in WORD_KINDS and not any(words):
         return F.lit(False)
-    if leaf.kind != "match_phrase":
-        return any_of(map(text.contains, distinct)) & F.arrays_overlap(tokens, F.lit(distinct))
-    if leaf.slack:
-        return all_of(map(text.contains, distinct)) & (phrase_count(tokens, words, leaf.slack) > 0)
-    spaced = F.concat(F.lit(" "), F.array_join(tokens, " "), F.lit(" "))
-    return all_of(map(text.contains, distinct)) & spaced.contains(f" {' '.join(words)} ")
+    if leaf.kind == "prefix":
+        return text.contains(leaf.value) & text.rlike(_TOKEN_START + (leaf.value or TOKEN))
+    if leaf.kind == "match" and len(set(words)) > 1:
+        return text.rlike(f"{_TOKEN_START}(?:{'|'.join(dict.fromkeys(words))}){_TOKEN_END}")
+    if leaf.kind == "match_phrase" and leaf.slack:
+        return text.contains(max(words, key=len)) & (phrase_count(fields.terms(field), words, leaf.slack) > 0)
+    if leaf.kind in WORD_KINDS:
+        in_a_row = f"[^{WORD_CHARACTERS}]+".join(words if leaf.kind == "match_phrase" else words[:1])
+        return text.contains(max(words, key=len)) & text.rlike(_TOKEN_START + in_a_row + _TOKEN_END)
+    some_token = F.exists(fields.terms(field), _value_test(leaf, field))
+    return text.contains(max(re.split("[*?]", leaf.value), key=len)) & some_token if leaf.kind == "wildcard" else some_token
 
 
 def _value_test(leaf: Leaf, field: Field) -> Test:

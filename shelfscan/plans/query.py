@@ -44,6 +44,10 @@ class Group:
     scoring: str = "sum"
     boost: float = 1.0
 
+    def __post_init__(self) -> None:
+        for occur in OCCURS:
+            object.__setattr__(self, occur, tuple(getattr(self, occur)))
+
     @property
     def required(self) -> Sequence[Query]:
         """The members that all have to hold."""

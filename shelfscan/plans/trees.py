@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shelfscan.errors import RequestError
 from shelfscan.functions.python_helpers import apply_helper
 from shelfscan.plans.conditions import LEAF_KINDS, LeafColumns, clause, conditions_of, is_unsuited
-from shelfscan.plans.query import EVERYTHING, Group, Leaf, Query, holds_unmatched
+from shelfscan.plans.query import EVERYTHING, Group, Leaf, Query, holds_unmatched, leaves
 from shelfscan.plans.raw_query import Dialect, RawRequest, read_raw_request
 from shelfscan.plans.request import CLAUSE_LISTS, clause_query
 from shelfscan.schema import Kind, Mapping
@@ -21,14 +21,12 @@ from shelfscan.schema import Kind, Mapping
 TREE = """struct<
     fault: string, skip: bigint, size: bigint, sort: array<struct<field: string, descending: boolean>>,
     groups: array<struct<
-        number: int, parent: int, occur: string, required: int, should_needed: int, scoring: string, boost: double>>,
+        required: array<int>, excluded: array<int>, optional: array<int>, optional_needed: int,
+        scoring: string, scoring_members: array<int>, boost: double>>,
     leaves: array<struct<
-        parent: int, occur: string, negated: boolean, boost: double, kind: string, field: string, value: string,
+        negated: boolean, boost: double, kind: string, field: string, value: string,
         low: string, high: string, include_low: boolean, include_high: boolean, slack: int>>>"""
 
-# The parent of a clause that belongs to no group and only makes documents candidates.
-NO_GROUP = -1
-
 
 def with_raw_queries(
     requests: DataFrame, mapping: Mapping, dialect: Dialect | None = None, query_only: bool = False
@@ -77,7 +75,7 @@ def _with_tree(
 
     def as_clause(leaf: Column) -> Column:
         found = conditions_of(LeafColumns(*(leaf[name] for name in LeafColumns._fields)), kinds, mapping)
-        return clause(found, leaf.occur, leaf.parent, leaf.boost, leaf.negated)
+        return clause(found, F.when(leaf.negated, "must_not").otherwise("should"), leaf.boost)
 
     trees = requests.withColumn("tree", apply_helper(laid_out, TREE, given)).select(*requests.columns, "tree.*")
     bound = trees.withColumn("clauses", F.transform("leaves", as_clause)).drop("leaves")
@@ -86,22 +84,32 @@ def _with_tree(
 
 
 def _lay_out(request: RawRequest) -> dict:
-    """Number the groups so that each comes before its members; the root is 0 and has no parent."""
-    groups, leaves = [], []
-
-    def visit(query: Query, parent: int | None, occur: str, negated: bool) -> None:
-        place = {"parent": parent, "occur": occur, "boost": query.boost}
+    """Number the conditions and then the groups, each group after its members and the root last."""
+    root = request.query if isinstance(request.query, Group) else Group(must=[request.query])
+    if holds_unmatched(root):
+        # Only documents that meet some condition are looked at, so one that all of them meet is added.
+        root = Group(must=[root], filter=[EVERYTHING])
+    conditions, groups, first_group = [], [], len(list(leaves(root)))
+
+    def number(query: Query, negated: bool) -> int:
         if isinstance(query, Leaf):
-            leaves.append(place | vars(query) | {"negated": negated})
-            return
-        number = len(groups)
-        rule = {"required": len(query.required), "should_needed": query.should_needed, "scoring": query.scoring}
-        groups.append(place | rule | {"number": number})
-        for member_occur, member in query.members():
-            visit(member, number, member_occur, negated or member_occur == "must_not")
-
-    visit(request.query if isinstance(request.query, Group) else Group(must=[request.query]), None, "must", False)
-    if holds_unmatched(request.query):
-        visit(EVERYTHING, NO_GROUP, "filter", False)
-    sort = [{"field": field, "descending": descending} for field, descending in request.sort]
-    return {"skip": request.skip, "size": request.size, "sort": sort, "groups": groups, "leaves": leaves}
+            conditions.append(vars(query) | {"negated": negated})
+            return len(conditions) - 1
+        must, filters, should = (
+            [number(member, negated) for member in members] for members in (query.must, query.filter, query.should)
+        )
+        groups.append(
+            {
+                "required": must + filters,
+                "excluded": [number(member, True) for member in query.must_not],
+                "optional": should,
+                "optional_needed": query.should_needed,
+                "scoring": query.scoring,
+                "scoring_members": must + should,
+                "boost": query.boost,
+            }
+        )
+        return first_group + len(groups) - 1
+
+    number(root, False)
+    return {"skip": request.skip, "size": request.size, "sort": list(request.sort), "groups": groups, "leaves": conditions}

@@ -6,6 +6,7 @@ import hashlib
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfscan.session import configure
 from shelfscan.sources import files
@@ -13,7 +14,7 @@ from shelfscan.sources.scratch import new_folder
 from shelfscan.sources.tables import read_table, table_path
 from shelfscan.sources.versions import VersionedTable
 
-SMALL_BYTES_PER_CORE = 32 * 2**20
+SMALLEST_SPLIT_BYTES = 4 * 2**20
 
 
 class Workspace:
@@ -51,11 +52,15 @@ class Workspace:
         return calls.dropDuplicates(calls.columns[:1])
 
     def read_spread(self, name: str) -> DataFrame:
-        """An input table for heavy work per row, dealt out to all cores if it is too small to split."""
-        cores = self.spark.sparkContext.defaultParallelism
+        """An input table for heavy work per row, dealt out to all cores if its files would keep few of them busy."""
+        rows, cores = self.read(name), self.spark.sparkContext.defaultParallelism
         size = files.summarize(self.spark, self.path_of(name))
-        is_small = size.files < cores and size.bytes < cores * SMALL_BYTES_PER_CORE
-        return self.read(name).repartition(cores) if is_small else self.read(name)
+        if size.files >= cores:
+            return rows
+        # A file splits only between row groups. Counting the splits that have rows reads just the footers.
+        may_split = size.bytes >= cores * SMALLEST_SPLIT_BYTES
+        splits = rows.select(F.spark_partition_id()).distinct().count() if may_split else 1
+        return rows if splits > cores / 2 else rows.repartition(cores)
 
     def publish(self, name: str, rows: DataFrame, step: int = 0, **options: object) -> DataFrame:
         """Write the rows as the newest version of an output table and read them back from there.

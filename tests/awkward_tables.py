@@ -272,12 +272,12 @@ class _Maker(random.Random):
         return rows
 
 
-def write_table(folder: Path, name: str, rows: list[dict]) -> None:
+def write_table(folder: Path, name: str, rows: list[dict], file_name: str | None = None) -> None:
     """Write rows as a table, with its declared schema if it has one; absent keys are null."""
     schema = SCHEMAS.get(name)
     if schema is not None:
         schema = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
-    pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet")
+    pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{file_name or name}.parquet")
 
 
 def write_awkward_tables(folder: Path, seed: int) -> None:

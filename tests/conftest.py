@@ -23,7 +23,8 @@ def pytest_addoption(parser):
 
 
 def pytest_generate_tests(metafunc):
-    if "dataset" in metafunc.fixturenames:
+    chosen_by_test = any(mark.args[0] == "dataset" for mark in metafunc.definition.iter_markers("parametrize"))
+    if "dataset" in metafunc.fixturenames and not chosen_by_test:
         metafunc.parametrize("dataset", metafunc.config.getoption("datasets").split(","))
 
 
@@ -55,6 +56,11 @@ def open_dataset(spark, tmp_path_factory):
     return opened
 
 
+@pytest.fixture(scope="session")
+def awkward(open_dataset):
+    return open_dataset("awkward-1")
+
+
 @pytest.fixture
 def tables(open_dataset, dataset):
     return open_dataset(dataset)

@@ -6,9 +6,11 @@ import math
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfscan.sources.tables import SCHEMAS
+from shelfscan.sources.versions import VersionedTable
 
 
 def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
@@ -59,3 +61,20 @@ def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+@contextmanager
+def stopped_at_write(table: str, after: int) -> Iterator[None]:
+    """Expect the block to be stopped as soon as it has written that many versions of the table."""
+    add, written = VersionedTable.add, []
+
+    def add_then_stop(self, *arguments, **options):
+        version = add(self, *arguments, **options)
+        written.append(self.root.rpartition("/")[2])
+        if written.count(table) == after:
+            raise InterruptedError("stopped by the test")
+        return version
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+        patch.setattr(VersionedTable, "add", add_then_stop)
+        yield
