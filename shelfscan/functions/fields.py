@@ -16,7 +16,12 @@ def stored_value(field: Field) -> Column:
     """The field as stored: a list if it is multi-valued, else a single value."""
     if field.undeclared:
         return F.transform(values_at(F.col(EXTRA), field.path), lambda value: json_scalar(value, field.kind))
-    return F.col(".".join(f"`{name}`" for name in field.path))
+    value = F.col(".".join(f"`{name}`" for name in field.path))
+    if field.single_precision:
+        # Widened through its digits, the float 19.99 equals the 19.99 that a caller searches for.
+        for step in ("string", "double"):
+            value = value.cast(f"array<{step}>" if field.multi_valued else step)
+    return value
 
 
 def values(field: Field) -> Column:

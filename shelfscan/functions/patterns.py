@@ -66,10 +66,16 @@ def wildcard_anchors(pattern: Column) -> Column:
 
 def regexp_anchors(regexp: Column) -> Column:
     """The literal starts of an expression's alternatives; the empty start where none is certain."""
-    leading_group = rf"\A\(((?:{_LITERAL}|\|)++)\){_NOT_OPTIONAL}[^|]*\z"
+    # With escapes, classes and two levels of groups each reduced to a dot, every bar left is an outer one.
+    outline = regexp
+    for construct in (r"\\.", r"\[\^?+[^\[\]]+\]", r"\([^()\[]*\)", r"\([^()\[]*\)"):
+        outline = F.regexp_replace(outline, construct, ".")
+    leading_words = rf"\A\((?:\?:)?((?:{_LITERAL}|\|)++)\){_NOT_OPTIONAL}"
+    is_opaque = regexp.rlike(r"\\[Qc]|\(\?[^:]") | outline.rlike(r"[(\[]")
     alternatives = (
-        F.when(~regexp.contains("|") | ~regexp.rlike(r"[(\[\\]"), regexp)
-        .otherwise(F.regexp_extract(regexp, leading_group, 1))
+        F.when(is_opaque, "")
+        .when(regexp.startswith("(") & ~outline.contains("|"), F.regexp_extract(regexp, leading_words, 1))
+        .otherwise(outline)
     )
     literal_start = rf"\A(?:{_LITERAL}{_NOT_OPTIONAL})*+"
     starts = F.transform(

@@ -89,6 +89,7 @@ class Field:
     kind: Kind
     path: tuple[str, ...]
     multi_valued: bool = False
+    single_precision: bool = False
     undeclared: bool = False
 
 
@@ -151,7 +152,7 @@ def _leaf_fields(data_type: T.DataType, path: tuple[str, ...], in_list: bool) ->
     elif isinstance(data_type, T.ArrayType) and not in_list:
         yield from _leaf_fields(data_type.elementType, path, True)
     elif kind := kind_of(data_type):
-        yield Field(".".join(path), kind, path, in_list)
+        yield Field(".".join(path), kind, path, in_list, isinstance(data_type, T.FloatType))
 
 
 DOCUMENTS = Mapping.from_schema(stored_schema(CONTENT), keywords=("code", "status", "tags", "seller.city", EXTRA))

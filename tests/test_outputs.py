@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from datetime import datetime
 
 import pytest
@@ -130,7 +131,8 @@ def test_schemas_grow_but_fields_keep_their_type(spark, tmp_path):
 
 
 def test_chosen_collections_are_read_from_their_own_folders(spark, awkward):
-    assert "PartitionFilters: [StartsWith(" in planned(lookups.scan_collections(spark, awkward.folder, index_names=["shop"]))
+    plan = planned(lookups.scan_collections(spark, awkward.folder, index_names=["shop"]))
+    assert re.search(r"PartitionFilters: \[[^\]]*StartsWith\([0-9a-f]{32}, shelf", plan)
     unrestricted = lookups.scan_collections(spark, awkward.folder, index_names=[], index_types=[])
     assert unrestricted.count() == len(awkward.store())
 
