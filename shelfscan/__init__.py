@@ -5,9 +5,11 @@ from shelfscan.operators.search import find, respond, search, search_all_pages,
 from shelfscan.plans.request import Clause, Highlight, Order, Page, SearchRequest
 from shelfscan.schema import Kind, Mapping
 from shelfscan.session import build_session, configure
+from shelfscan.store import DocumentStore
 
 __all__ = [
     "Clause",
+    "DocumentStore",
     "Highlight",
     "Kind",
     "Mapping",

@@ -26,7 +26,19 @@ from shelfscan.jobs import (
 from shelfscan.session import build_session
 from shelfscan.sources.versions import VersionedTable
 
-MODULES = (lookups, searches, text_searches, field_queries, requests, reads, writes, schemas, statistics, quality, streams)
+MODULES = (
+    lookups,
+    searches,
+    text_searches,
+    field_queries,
+    requests,
+    reads,
+    writes,
+    schemas,
+    statistics,
+    quality,
+    streams,
+)
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: member
     for module in MODULES
@@ -66,7 +78,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--output", required=True, help="folder for the published tables")
     parser.add_argument("--master", help="Spark master, unless started by spark-submit")
     parser.add_argument(
-        "--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job; JSON unless it is text"
+        "--set", action="append", default=[], metavar="NAME=VALUE", help="a job parameter; JSON unless it is text"
     )
     return parser
 

@@ -38,7 +38,7 @@ def whole_text(field: Field) -> Column:
 def terms(field: Field) -> Column:
     """The strings by which the field is found: its tokens if it is text, else its whole values."""
     if field.kind is Kind.TEXT:
-        return tokens(whole_text(field))
+        return or_empty(stored_value(field)) if field.analyzed else tokens(whole_text(field))
     return F.transform(values(field), lambda value: as_term(value, field.kind))
 
 

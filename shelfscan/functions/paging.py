@@ -22,7 +22,9 @@ def page_size(paging: Column) -> Column:
     return F.when(paging.page_size >= 1, paging.page_size).otherwise(DEFAULT_PAGE_SIZE)
 
 
-def page_slice(paging: Column, enabled: Column, skip: Column | None = None, size: Column | None = None) -> dict[str, Column]:
+def page_slice(
+    paging: Column, enabled: Column, skip: Column | None = None, size: Column | None = None
+) -> dict[str, Column]:
     """``skip`` and ``size`` of the page if paging is enabled, else the given ones, else the first hits."""
     length = page_size(paging).cast("bigint")
     return {

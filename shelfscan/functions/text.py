@@ -67,7 +67,9 @@ def term_frequencies(words: Column | str) -> Column:
 
     def of_sorted(ordered: Column) -> Column:
         def runs(ends: Column) -> Column:
-            return F.transform(ends, lambda end, at: F.struct(ordered[end - 1], end - F.zeroifnull(F.get(ends, at - 1))))
+            return F.transform(
+                ends, lambda end, at: F.struct(ordered[end - 1], end - F.zeroifnull(F.get(ends, at - 1)))
+            )
 
         last_of_run = F.transform(ordered, lambda word, at: F.when(~word.eqNullSafe(F.get(ordered, at + 1)), at + 1))
         return let(F.array_compact(last_of_run), runs)

@@ -15,7 +15,9 @@ from shelfscan.sources.workspace import Workspace
 
 
 def _graded_pairs(space: Workspace) -> DataFrame:
-    return evaluation.graded_pairs(space.read("judgments"), space.read_calls("text_searches"), space.read_spread("stored_docs"))
+    return evaluation.graded_pairs(
+        space.read("judgments"), space.read_calls("text_searches"), space.read_spread("stored_docs")
+    )
 
 
 def _body_evidence(space: Workspace) -> DataFrame:
@@ -40,7 +42,9 @@ def tune_scoring_parameters(
     return compared.withColumns({name: F.col(name).cast("decimal(3, 2)") for name in ("k1", "b")})
 
 
-def learn_to_rank(spark: SparkSession, data_dir: str, output_dir: str | None = None, split: str = "2025-03-22") -> DataFrame:
+def learn_to_rank(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, split: str = "2025-03-22"
+) -> DataFrame:
     """Learn a ``model`` from the searches before ``split`` and score the graded pairs of the later ones.
 
     ``report`` sets its agreement on those against simply counting the searched words in the title.

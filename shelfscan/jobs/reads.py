@@ -33,7 +33,9 @@ def multi_get_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def get_as_of_writes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell which save or delete each single read would have seen at its time."""
     space = Workspace(spark, data_dir)
-    return reads.get_as_of(space.read("stored_docs"), with_fault(space.read("doc_writes")), _single_reads(space), ["title"])
+    return reads.get_as_of(
+        space.read("stored_docs"), with_fault(space.read("doc_writes")), _single_reads(space), ["title"]
+    )
 
 
 def export_documents_json(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

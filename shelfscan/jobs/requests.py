@@ -19,10 +19,9 @@ from shelfscan.plans import request_table
 from shelfscan.plans.conditions import clause, every_document
 from shelfscan.plans.raw_query import Dialect
 from shelfscan.plans.trees import with_raw_queries
-from shelfscan.schema import ADDRESS, DOCUMENTS
+from shelfscan.schema import ADDRESS, DOCUMENTS, TEXT_FIELDS
 from shelfscan.sources.workspace import Workspace
 
-TEXT_FIELDS = ("title", "body")
 SCOPE = ("request_id", "index_names", "index_types")
 REFUSED = ("request_id", "raw_query", "fault")
 
@@ -35,7 +34,9 @@ def validate_search_requests(spark: SparkSession, data_dir: str, output_dir: str
     """Name each request's first fault, and publish the ``accepted`` and ``rejected`` ones apart."""
     space = Workspace(spark, data_dir, output_dir, run="validate")
     resolved = request_table.with_resolved_clauses(space.read_calls("search_requests"))
-    checked = resolved.withColumns({"verdict": request_table.verdict(), "clauses": F.size(request_table.given_clauses())})
+    checked = resolved.withColumns(
+        {"verdict": request_table.verdict(), "clauses": F.size(request_table.given_clauses())}
+    )
     accepted = space.publish("accepted", checked.where("verdict = 'ok'").drop("resolved"))
     rejected = space.publish("rejected", checked.where("verdict != 'ok'").drop("resolved"))
     return accepted.union(rejected).select("request_id", "verdict", "clauses")
@@ -144,7 +145,11 @@ def raw_query_full_language(spark: SparkSession, data_dir: str, output_dir: str
     answers = serving.answer(store, space.read_calls("search_requests", "raw_query IS NOT NULL"))
     lists = answers.hits.groupBy("request_id").agg(in_hit_order(F.concat_ws("/", *ADDRESS)).alias("result"))
     searches = answers.requests.join(lists, "request_id", "left").selectExpr(
-        "'search' AS call", "request_id AS call_id", "fault", "total", "if(fault IS NULL, coalesce(result, array()), NULL) AS result"
+        "'search' AS call",
+        "request_id AS call_id",
+        "fault",
+        "total",
+        "if(fault IS NULL, coalesce(result, array()), NULL) AS result",
     )
 
     batch = purge_batch(space.read_calls("purge_requests"))
@@ -178,5 +183,7 @@ def serve_search_requests(spark: SparkSession, data_dir: str, output_dir: str |
     space.publish("rejected", answers.requests.where(F.col("fault").isNotNull()).select(*REFUSED))
 
     total_page = F.when(F.col("paging.enabled"), page_count(F.col("total"), F.col("size")))
-    figures = answers.requests.select("request_id", "fault", F.col("total").alias("total_num"), total_page.alias("total_page"))
+    figures = answers.requests.select(
+        "request_id", "fault", F.col("total").alias("total_num"), total_page.alias("total_page")
+    )
     return figures.join(hits.drop("source"), "request_id", "left")

@@ -11,7 +11,7 @@ from shelfscan.operators import catalog, documents
 from shelfscan.operators.mappings import conform, declared_schema, extend_schema, infer_fields
 from shelfscan.operators.search import find
 from shelfscan.plans.request import Clause, SearchRequest
-from shelfscan.schema import ADDRESS, CONTENT, EXTRA, Kind, stored_schema, struct_of
+from shelfscan.schema import ADDRESS, CONTENT, EXTRA, Kind, stored_schema
 from shelfscan.sources.scratch import materialize
 from shelfscan.sources.workspace import Workspace
 
@@ -61,7 +61,9 @@ def create_index_and_load(
     rejected = lines.where(F.col("fault").isNotNull())
     space.publish("quarantine", rejected.select("line_id", "index_name", "index_type", "outcome", "payload"))
     space.publish("documents", documents.last_versions(lines, content=declared))
-    return lines.select("line_id", "outcome", F.when(F.col("fault").isNull(), F.col("doc_id")).alias("doc_id"), "converted.*")
+    return lines.select(
+        "line_id", "outcome", F.when(F.col("fault").isNull(), F.col("doc_id")).alias("doc_id"), "converted.*"
+    )
 
 
 def reindex_with_new_mapping(
@@ -72,9 +74,8 @@ def reindex_with_new_mapping(
     The schema narrows ``stock``, which an existing collection cannot do. So the job is refused if
     ``suffix`` is empty and the documents would stay where they are.
     """
-    kept = {field.name: field.dataType for field in CONTENT if field.name != "published_at"}
-    added = {"stock": T.IntegerType(), "published_on": T.DateType(), "weight": T.DoubleType(), "summary": T.StringType()}
-    content = struct_of(**(kept | added))
+    added = T.StructType.fromDDL("stock int, published_on date, weight double, summary string")
+    content = T.StructType([*(field for field in CONTENT if field.name not in ("stock", "published_at")), *added])
     if not suffix:
         content = extend_schema(CONTENT, content)
 
@@ -88,4 +89,4 @@ def reindex_with_new_mapping(
     copied = space.publish("reindexed_docs", hits.select(*conform(hits, stored_schema(content), sources)))
     if (written := copied.count()) != (found := hits.count()):
         raise RuntimeError(f"wrote {written} documents for {found} hits")
-    return copied.select(*ADDRESS, *added)
+    return copied.select(*ADDRESS, *added.names)

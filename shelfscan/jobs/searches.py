@@ -44,7 +44,9 @@ def _ranked(spark: SparkSession, data_dir: str, wanted: Clause, count: int) -> D
     return search(Workspace(spark, data_dir).read("stored_docs"), request).hits.select("hit_no", *ADDRESS, "score")
 
 
-def match_ranked(spark: SparkSession, data_dir: str, text: str = "Copper kettle, the KETTLE", count: int = 200) -> DataFrame:
+def match_ranked(
+    spark: SparkSession, data_dir: str, text: str = "Copper kettle, the KETTLE", count: int = 200
+) -> DataFrame:
     """Rank all bodies by BM25 relevance to a few words; a repeated word counts twice."""
     return _ranked(spark, data_dir, Clause("body", text, "match"), count)
 
@@ -71,7 +73,9 @@ def query_string_ranked(
     return _ranked(spark, data_dir, Clause(default_field, search_string, "query_string"), count)
 
 
-def phrase_ranked(spark: SparkSession, data_dir: str, phrases: Sequence[str] = ("Free shipping", "very very")) -> DataFrame:
+def phrase_ranked(
+    spark: SparkSession, data_dir: str, phrases: Sequence[str] = ("Free shipping", "very very")
+) -> DataFrame:
     """Score every body that holds a phrase, and count the phrase's occurrences there."""
     documents = Workspace(spark, data_dir).read("stored_docs")
 
@@ -85,7 +89,12 @@ def phrase_ranked(spark: SparkSession, data_dir: str, phrases: Sequence[str] = (
 
 def should_only_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score alternatives that mix word, keyword and constant scores, and count those that match."""
-    should = [Clause("title", "teapot"), Clause("status", "sold"), Clause("price", "100#200", "range"), Clause("stock", 1)]
+    should = [
+        Clause("title", "teapot"),
+        Clause("status", "sold"),
+        Clause("price", "100#200", "range"),
+        Clause("stock", 1),
+    ]
     hits = find(Workspace(spark, data_dir).read("stored_docs"), SearchRequest(should=should), scored=True)
     matched = count_true(matches(SearchRequest(must=[alternative])) for alternative in should)
     return hits.select(*ADDRESS, "score", matched.alias("matched"))
@@ -93,7 +102,11 @@ def should_only_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sort_multi_valued_page(spark: SparkSession, data_dir: str, page_num: int = 7) -> DataFrame:
     """A page of the store sorted by multi-valued and nested fields, with the values it was sorted by."""
-    keys = {"top_rating": Order("ratings", "desc"), "first_tag": Order("tags"), "fee": Order("seller.shipping.fee", "desc")}
+    keys = {
+        "top_rating": Order("ratings", "desc"),
+        "first_tag": Order("tags"),
+        "fee": Order("seller.shipping.fee", "desc"),
+    }
     request = SearchRequest(must=[Clause(query_type="match_all")], order=list(keys.values()), page=Page(page_num))
     shown = [sort_value(DOCUMENTS.fields[key.field], key.direction == "desc").alias(name) for name, key in keys.items()]
     return search(Workspace(spark, data_dir).read("stored_docs"), request).hits.select("hit_no", *ADDRESS, *shown)
@@ -117,7 +130,9 @@ def sql_filter_page(
     return page.select("hit_no", *dict.fromkeys([key, *dict(order)]), "total_num", "total_page")
 
 
-def export_all_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None, page_size: int = 20) -> DataFrame:
+def export_all_pages(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, page_size: int = 20
+) -> DataFrame:
     """Publish all ``pages`` of everything but drafts, dearest first, without gaps or repeats."""
     request = SearchRequest(
         must_not=[Clause("status", "draft")],
@@ -152,10 +167,14 @@ def search_list_highlighted(
     return search_list(Workspace(spark, data_dir).read("stored_docs"), request, addressed, sources=sources)
 
 
-def highlight_phrase(spark: SparkSession, data_dir: str, pre_tag: str = '<em class="$1">', post_tag: str = "</em>") -> DataFrame:
+def highlight_phrase(
+    spark: SparkSession, data_dir: str, pre_tag: str = '<em class="$1">', post_tag: str = "</em>"
+) -> DataFrame:
     """Mark a phrase and an optional word in the whole body of every hit."""
     request = SearchRequest(
-        must=[Clause("body", "free shipping", "match_phrase")], should=[Clause("body", "café")], highlight=Highlight("body")
+        must=[Clause("body", "free shipping", "match_phrase")],
+        should=[Clause("body", "café")],
+        highlight=Highlight("body"),
     )
     hits = find(Workspace(spark, data_dir).read_spread("stored_docs"), request)
     cut = F.col("pieces")

@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shelfscan.operators import approximate, documents, statistics
-from shelfscan.schema import ADDRESS, CONTENT, struct_of
+from shelfscan.schema import ADDRESS, CONTENT, TEXT_FIELDS
 from shelfscan.sources.scratch import materialize
 from shelfscan.sources.workspace import Workspace
 
-TEXT_FIELDS = ("title", "body")
-
 
 def analyze_documents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish every document's tokens and their counts as ``analyzed_docs``, and summarize each."""
@@ -48,7 +47,7 @@ def refresh_term_statistics(spark: SparkSession, data_dir: str, output_dir: str
     store, lines = space.read("stored_docs"), documents.identify(space.read_spread("bulk_docs"))
     before = space.publish("term_counts", statistics.term_counts(statistics.postings(store, ["title"])))
 
-    saved = documents.last_versions(lines, content=struct_of(title=CONTENT["title"].dataType))
+    saved = documents.last_versions(lines, content=T.StructType([CONTENT["title"]]))
     saved = materialize(saved.select(*ADDRESS, "title"))
     changes = statistics.count_changes(store.join(saved, list(ADDRESS), "left_semi"), saved, ["title"])
     after = space.publish("term_counts", statistics.merge_counts(before.unionByName(changes)), step=1)

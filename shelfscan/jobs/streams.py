@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfscan.operators.retrieval import impact_postings
 from shelfscan.operators.statistics import WHOLE_FIELD
-from shelfscan.schema import ADDRESS
+from shelfscan.schema import ADDRESS, TEXT_FIELDS
 from shelfscan.sources.workspace import Workspace
 from shelfscan.streaming.runner import BATCHES, catch_up
 from shelfscan.streaming.searches import DailyTraffic, SavedSearchAlerts, SearchAnswers
@@ -53,7 +53,7 @@ def stream_saved_search_alerts(
 ) -> DataFrame:
     """Tell which saved searches each arriving document matches."""
     space = Workspace(spark, data_dir, output_dir)
-    alerts = SavedSearchAlerts(space.read("saved_searches"), space.output_dir, ["title", "body"])
+    alerts = SavedSearchAlerts(space.read("saved_searches"), space.output_dir, TEXT_FIELDS)
     return catch_up(space, "bulk_docs", alerts, batches)
 
 

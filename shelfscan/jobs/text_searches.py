@@ -13,9 +13,10 @@ from shelfscan.operators.batch import SearchBatch
 from shelfscan.operators.index import ShardedIndex
 from shelfscan.operators.matching import any_hits, best_clause_hits
 from shelfscan.operators.results import pages, rank, totals, totals_of_ranked
+from shelfscan.operators.statistics import analyze, analyzed_mapping
 from shelfscan.plans.conditions import clause, phrase_conditions
 from shelfscan.plans.request_table import typed_searches
-from shelfscan.schema import ADDRESS
+from shelfscan.schema import ADDRESS, DOCUMENTS, TEXT_FIELDS, Mapping
 from shelfscan.sources.scratch import materialize
 from shelfscan.sources.workspace import Workspace
 
@@ -31,18 +32,33 @@ def _ranked_pages(index: ShardedIndex, hits: DataFrame) -> DataFrame:
     return pages(index.batch, rank(index, hits, best_first("index_type", "doc_id")))
 
 
+def _body_pages(space: Workspace, documents: DataFrame, mapping: Mapping) -> DataFrame:
+    searches = _paged(space.read_calls("text_searches")).select(*SEARCH, "skip", "size")
+    index = ShardedIndex(documents, SearchBatch(typed_searches(searches, "body")), mapping, scored=True)
+    return _ranked_pages(index, any_hits(index)).select(*RANKED_HIT, "total")
+
+
 def batch_match_search(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give every search its relevance-ranked page of bodies and its total, published as ``pages``."""
     space = Workspace(spark, data_dir, output_dir, run="match")
-    searches = _paged(space.read_calls("text_searches")).select(*SEARCH, "skip", "size")
-    index = ShardedIndex(space.read("stored_docs"), SearchBatch(typed_searches(searches, "body")), scored=True)
-    return space.publish("pages", _ranked_pages(index, any_hits(index)).select(*RANKED_HIT, "total"))
+    return space.publish("pages", _body_pages(space, space.read("stored_docs"), DOCUMENTS))
+
+
+def search_analyzed_documents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Answer like ``batch_match_search``, but from ``analyzed_docs`` in ``output_dir``.
+
+    That table is written only if it is missing or the store has changed, so that day after day of new
+    searches does not tokenize the store again.
+    """
+    space = Workspace(spark, data_dir, output_dir, run="analyze")
+    analyzed = space.publish("analyzed_docs", analyze(space.read_spread("stored_docs"), TEXT_FIELDS))
+    return space.publish("pages", _body_pages(space, analyzed, analyzed_mapping(TEXT_FIELDS)))
 
 
 def batch_multi_match_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best hits of every search over title and body, each scored by its better field."""
     space = Workspace(spark, data_dir)
-    searches = typed_searches(space.read_calls("text_searches").select(*SEARCH), "title", "body")
+    searches = typed_searches(space.read_calls("text_searches").select(*SEARCH), *TEXT_FIELDS)
     index = ShardedIndex(space.read("stored_docs"), SearchBatch(searches), scored=True)
     return _ranked_pages(index, best_clause_hits(index)).select(*RANKED_HIT)
 
@@ -64,7 +80,7 @@ def batch_page_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     space = Workspace(spark, data_dir)
     paging, total = F.col("paging"), F.col("total")
     searches = _paged(space.read_calls("text_searches", paging.isNotNull()).select(*SEARCH, "paging"))
-    batch = SearchBatch(typed_searches(searches, "title", "body"))
+    batch = SearchBatch(typed_searches(searches, *TEXT_FIELDS))
     return totals(batch, any_hits(ShardedIndex(space.read("stored_docs"), batch))).select(
         "search_id",
         page_number(paging).alias("page_num"),
@@ -100,9 +116,11 @@ def zero_hit_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     """What people search for and do not find, per collection."""
     space = Workspace(spark, data_dir)
     searches = space.read_calls("text_searches").select(*SEARCH, "sent_at")
-    failed = text_search.without_hits(space.read("stored_docs"), searches, ["title", "body"])
+    failed = text_search.without_hits(space.read("stored_docs"), searches, TEXT_FIELDS)
     worded = failed.withColumn("words", F.array_join(tokens("search_text"), " ")).where(F.col("words") != "")
-    return worded.groupBy("index_name", "words").agg(F.count("*").alias("searches"), F.max("sent_at").alias("last_sent_at"))
+    return worded.groupBy("index_name", "words").agg(
+        F.count("*").alias("searches"), F.max("sent_at").alias("last_sent_at")
+    )
 
 
 def relax_searches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,8 +52,10 @@ def save_documents(spark: SparkSession, data_dir: str, output_dir: str | None =
     saves = write_log.with_fault(space.read("doc_writes").where("op = 'save'"), generates_ids=True)
     space.publish("rejected", saves.where(F.col("fault").isNotNull()).distinct())
 
-    doc_id = F.coalesce("doc_id", documents.generated_id("write_id", "sent_at", "payload"))
-    addressed = saves.where(F.col("fault").isNull()).withColumns({"generated": F.col("doc_id").isNull(), "doc_id": doc_id})
+    doc_id = write_log.given_or_generated_id()
+    addressed = saves.where(F.col("fault").isNull()).withColumns(
+        {"generated": F.col("doc_id").isNull(), "doc_id": doc_id}
+    )
     winners = latest(addressed.select(*ADDRESS, "write_id", "generated", "payload"), ADDRESS, "write_id")
     saved = space.publish("stored_docs", documents.upsert(store, documents.decode(winners)))
     given_id = F.when(F.col("generated"), None).otherwise(F.col("doc_id"))
@@ -112,7 +114,9 @@ def replay_write_log(spark: SparkSession, data_dir: str, output_dir: str | None
     store, checked = space.read("stored_docs"), materialize(write_log.with_fault(space.read_calls("doc_writes")))
     space.publish("failed", write_log.failed_writes(store, checked))
     current = space.publish("stored_docs", write_log.replay(store, checked))
-    return current.select(*ADDRESS, "last_write_id", "title", "status", F.col("seller.city").alias("seller_city"), "price")
+    return current.select(
+        *ADDRESS, "last_write_id", "title", "status", F.col("seller.city").alias("seller_city"), "price"
+    )
 
 
 def search_after_writes(
@@ -141,13 +145,19 @@ def replay_all_changes(spark: SparkSession, data_dir: str, output_dir: str | Non
     space = Workspace(spark, data_dir, output_dir, run="replay all")
     store, commands = space.read("stored_docs"), space.read_calls("index_commands")
     write = ("write_id", *ADDRESS, "op", "payload", "fault")
-    lines = documents.identify(space.read_calls("bulk_docs")).withColumns({"write_id": F.col("line_id"), "op": F.lit("save")})
+    lines = documents.identify(space.read_calls("bulk_docs")).withColumns(
+        {"write_id": F.col("line_id"), "op": F.lit("save")}
+    )
     singles = write_log.with_fault(space.read_calls("doc_writes"), generates_ids=True)
-    singles = singles.withColumn("doc_id", F.coalesce("doc_id", documents.generated_id("write_id", "sent_at", "payload")))
-    writes = materialize(lines.select(F.lit("bulk_docs").alias("log"), *write).union(singles.select(F.lit("doc_writes"), *write)))
+    singles = singles.withColumn("doc_id", write_log.given_or_generated_id())
+    writes = materialize(
+        lines.select(F.lit("bulk_docs").alias("log"), *write).union(singles.select(F.lit("doc_writes"), *write))
+    )
 
     everything = F.lit('{"query": {"match_all": {}}}')
-    drops = commands.where("op = 'delete'").select(F.col("command_id").alias("purge_id"), "index_name", everything.alias("raw_query"))
+    drops = commands.where("op = 'delete'").select(
+        F.col("command_id").alias("purge_id"), "index_name", everything.alias("raw_query")
+    )
     purges = purge_batch(space.read_calls("purge_requests").unionByName(drops, allowMissingColumns=True))
 
     schemas = catalog.declare_fields(catalog.trace(commands))
@@ -159,4 +169,6 @@ def replay_all_changes(spark: SparkSession, data_dir: str, output_dir: str | Non
     )
     space.publish("set_aside", refused.dropna(subset="fault"))
     rebuilt = space.publish("stored_docs", history.rebuild(store, writes, purges))
-    return rebuilt.select(*ADDRESS, "last_write_id", "title", "status", F.col("seller.city").alias("seller_city"), "price")
+    return rebuilt.select(
+        *ADDRESS, "last_write_id", "title", "status", F.col("seller.city").alias("seller_city"), "price"
+    )

@@ -27,7 +27,9 @@ COMBINED_SPAN = 6
 
 def vocabulary_sizes(documents: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Exact ``documents`` and ``tokens`` and estimated ``vocabulary`` per collection and, under null, in all."""
-    words = documents.select("index_name", F.posexplode_outer(F.concat(*map(tokens, fields))).alias("position", "token"))
+    words = documents.select(
+        "index_name", F.posexplode_outer(F.concat(*map(tokens, fields))).alias("position", "token")
+    )
     collections = words.groupBy("index_name").agg(
         F.count_if(F.zeroifnull("position") == 0).alias("documents"),
         F.count("token").alias("tokens"),
@@ -61,7 +63,9 @@ def estimated_totals(documents: DataFrame, searches: DataFrame, field: str) -> D
     worded = materialize(worded.withColumn("query_key", digest("words")))
     wanted = worded.select("query_key", F.explode("words").alias("token")).distinct()
 
-    held = documents.select(F.xxhash64(*ADDRESS).alias("document"), F.explode(F.array_distinct(tokens(field))).alias("token"))
+    held = documents.select(
+        F.xxhash64(*ADDRESS).alias("document"), F.explode(F.array_distinct(tokens(field))).alias("token")
+    )
     per_word = prefilter(held, wanted.select("token")).groupBy("token").agg(
         F.count("*").alias("df"), F.hll_sketch_agg("document", SKETCH_BITS).alias("sketch")
     )
@@ -89,7 +93,9 @@ def nearly_best_hits(documents: DataFrame, searches: DataFrame, field: str, coun
     wanted = broadcast_if_small(lists.dropDuplicates(["list_key"]).drop("query_key"))
 
     texts = documents.select(*ADDRESS, F.explode(F.array(tokens(field))).alias("words"))
-    offered = texts.withColumn("distinct", F.array_distinct("words")).withColumn("held", F.explode(_combinations(F.col("distinct"))))
+    offered = texts.withColumn("distinct", F.array_distinct("words")).withColumn(
+        "held", F.explode(_combinations(F.col("distinct")))
+    )
     offered = offered.withColumn("combination", F.array_join(F.sort_array("held"), " "))
     rated = offered.join(wanted, "combination").select("list_key", *ADDRESS, "words", _score("part").alias("score"))
     champions = top_rows(rated, ["list_key"], [F.desc("score"), *ADDRESS], count).drop("score", "hit_no")

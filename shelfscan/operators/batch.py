@@ -56,7 +56,9 @@ class SearchBatch:
             "size": F.lit(UNPAGED_HITS),
             "fault": F.lit(None).cast("string"),
         }
-        requests = requests.withColumns({name: value for name, value in defaults.items() if name not in requests.columns})
+        requests = requests.withColumns(
+            {name: value for name, value in defaults.items() if name not in requests.columns}
+        )
         scope = {name: F.sort_array(F.array_distinct(name)) for name in ("index_names", "index_types")}
         described = [name for name in QUERY_COLUMNS if name in requests.columns]
         query_key = F.when(F.col("fault").isNull(), digest(*described))
@@ -102,7 +104,9 @@ def _needs(queries: DataFrame) -> Needs:
         "size(index_names) AS collections", "size(clauses) AS length", "depth", "inline(flatten(clauses.conditions))"
     )
     anchors = F.when(F.col("test").isin(*PATTERN_TESTS), F.col("keys"))
-    anchored = conditions.withColumn("anchor", F.explode_outer(anchors)).withColumn("shape", anchor_shape(F.col("anchor")))
+    anchored = conditions.withColumn("anchor", F.explode_outer(anchors)).withColumn(
+        "shape", anchor_shape(F.col("anchor"))
+    )
     figures = anchored.selectExpr(
         "coalesce(sum(greatest(collections, 1)), 0) AS conditions",
         "coalesce(max(length), 0) AS clauses",

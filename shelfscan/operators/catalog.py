@@ -57,7 +57,9 @@ def remaining_collections(traced: DataFrame) -> DataFrame:
     """The collections that exist at the end, with the command that made them and its settings."""
     op = F.col("op")
     turning_points = traced.where((op == "delete") | ((op == "create") & ~F.col("existed")))
-    last = turning_points.groupBy("index_name").agg(F.max(F.struct("command_id", "op", "life", "settings")).alias("last"))
+    last = turning_points.groupBy("index_name").agg(
+        F.max(F.struct("command_id", "op", "life", "settings")).alias("last")
+    )
     made = last.where(F.col("last.op") == "create")
     return made.select("index_name", "last.life", F.col("last.command_id").alias("created_by"), "last.settings")
 

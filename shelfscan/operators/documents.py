@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -17,7 +17,9 @@ from shelfscan.schema import ADDRESS, CONTENT
 def identify(lines: DataFrame, id_property: str = "id") -> DataFrame:
     """Parse each ``payload`` into ``entries`` and add its ``doc_id``, or the ``fault`` that it has none."""
     entries = F.col("entries")
-    parsed = lines.withColumn("entries", once(json_object("payload"))).withColumn("doc_id", json_id(entries[id_property]))
+    parsed = lines.withColumn("entries", once(json_object("payload"))).withColumn(
+        "doc_id", json_id(entries[id_property])
+    )
     return parsed.withColumn("fault", first_case([(entries.isNull(), "bad_json"), (F.col("doc_id").isNull(), "no_id")]))
 
 
@@ -48,11 +50,6 @@ def delete(store: DataFrame, addresses: DataFrame) -> DataFrame:
     return store.join(addresses.select(*ADDRESS).distinct(), list(ADDRESS), "left_anti")
 
 
-def generated_id(*identity: Column | str) -> Column:
-    """An id for a document saved without one. It derives from the call, so a retry makes no second copy."""
-    return F.concat(F.lit("auto-"), F.substring(F.sha2(F.to_json(F.struct(*identity)), 256), 1, 32))
-
-
 def convert_strictly(identified: DataFrame, declared: T.StructType) -> DataFrame:
     """Add the declared fields as the struct ``converted``; the first that does not fit becomes the ``fault``."""
     given = [(field, F.col("entries")[field.name]) for field in declared]

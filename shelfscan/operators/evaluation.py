@@ -83,8 +83,12 @@ def agreement(scored: DataFrame) -> DataFrame:
     levels = scored.select("search_id", "gain").distinct().withColumns(
         {"level": F.row_number().over(by_gain) - 1, "levels": F.count("*").over(Window.partitionBy("search_id"))}
     )
-    bits = levels.where("levels > 1").withColumn("bit", F.explode(F.sequence(F.lit(0), F.length(F.bin(F.col("levels") - 1)) - 1)))
-    sides = bits.withColumns({"above": F.expr("shiftright(level, bit + 1)"), "is_higher": F.getbit("level", "bit") == 1})
+    bits = levels.where("levels > 1").withColumn(
+        "bit", F.explode(F.sequence(F.lit(0), F.length(F.bin(F.col("levels") - 1)) - 1))
+    )
+    sides = bits.withColumns(
+        {"above": F.expr("shiftright(level, bit + 1)"), "is_higher": F.getbit("level", "bit") == 1}
+    )
 
     contest = ("ranker", "search_id", "bit", "above")
     entrants = scored.join(sides, ["search_id", "gain"]).select("*", F.posexplode("scores").alias("ranker", "score"))
@@ -104,7 +108,9 @@ def compare_parameters(evidence: DataFrame, grid: Sequence[tuple[float, float]])
     """The ``agreement`` of each ``(k1, b)``. ``best`` marks the highest, and of equals the first."""
     scores = F.array(*[F.sum(bm25(k1, b)) for k1, b in grid])
     scored = materialize(evidence.groupBy(*PAIR, "gain").agg(scores.alias("scores")))
-    listed = evidence.sparkSession.range(1).select(F.posexplode(F.lit([list(pair) for pair in grid])).alias("ranker", "pair"))
+    listed = evidence.sparkSession.range(1).select(
+        F.posexplode(F.lit([list(pair) for pair in grid])).alias("ranker", "pair")
+    )
     # The window spans only the grid.
     place = F.row_number().over(Window.orderBy(F.desc_nulls_last("agreement"), "ranker"))
     return listed.join(agreement(scored), "ranker", "left").select(

@@ -46,7 +46,9 @@ class ShardedIndex:
         self.hit_keys = ("query_key", "shard", "scope", "depth", *self._identity)
 
         # There is a row per token, so a source goes by its position in this list instead of its name.
-        self._source_names = sorted({*self._needs.sources_by_name, *self._needs.sources_everywhere, PRESENCE + "doc_id"})
+        self._source_names = sorted(
+            {*self._needs.sources_by_name, *self._needs.sources_everywhere, PRESENCE + "doc_id"}
+        )
         self._documents = self.layout.place_documents(documents, self._identity)
         self._queries = self.layout.place_queries(batch.queries)
 
@@ -56,8 +58,9 @@ class ShardedIndex:
         Beside ``hit_keys`` it has ``score``, the ``clause`` number, that clause's ``occur`` and ``parent``,
         and the query's number of ``required`` clauses.
         """
-        postings = self._with_score(self._postings()) if self.scored else self._postings().selectExpr("*", "1D AS score")
-        return self._with_uses(postings).withColumn("score", F.expr("score * boost"))
+        postings = self._postings()
+        weighted = self._with_score(postings) if self.scored else postings.selectExpr("*", "1D AS score")
+        return self._with_uses(weighted).withColumn("score", F.expr("score * boost"))
 
     def matched_queries(self) -> DataFrame:
         """The keys of the queries that meet a condition in some document, found without listing hits."""
@@ -71,7 +74,9 @@ class ShardedIndex:
 
     def with_query(self, hits: DataFrame, *columns: Column | str) -> DataFrame:
         """Add columns of each hit's query."""
-        return join_in_shard(hits, self._queries.select("shard", "scope", "query_key", *columns), ["scope", "query_key"])
+        return join_in_shard(
+            hits, self._queries.select("shard", "scope", "query_key", *columns), ["scope", "query_key"]
+        )
 
     def with_document(self, hits: DataFrame, *columns: Column | str) -> DataFrame:
         """Add narrow columns of each hit's document, such as values to sort by."""
@@ -145,7 +150,9 @@ class ShardedIndex:
             lookups = lookups.unionByName(self._expansions, allowMissingColumns=True)
         if self.scored and "phrase" in self._needs.tests:
             words = self._phrase_words.drop("phrase_id").distinct()
-            lookups = lookups.unionByName(join_in_shard(words, direct, CONDITION, "left_anti"), allowMissingColumns=True)
+            lookups = lookups.unionByName(
+                join_in_shard(words, direct, CONDITION, "left_anti"), allowMissingColumns=True
+            )
         return lookups if lookups is own else self.layout.gather(lookups)
 
     def _found(self) -> DataFrame:
@@ -159,7 +166,9 @@ class ShardedIndex:
         )
         found = join_in_shard(occurrences, self._lookups(), KEY, "left" if self.scored else "inner")
         is_wanted = F.expr("condition_id IS NOT NULL OR key IS NULL")
-        return found.where(is_wanted & within(F.col("ends"), F.col("value")) if "between" in self._needs.tests else is_wanted)
+        return found.where(
+            is_wanted & within(F.col("ends"), F.col("value")) if "between" in self._needs.tests else is_wanted
+        )
 
     def _postings(self) -> DataFrame:
         """One row per condition and document that meets it, with ``tf`` and the field's ``length``."""
@@ -185,7 +194,9 @@ class ShardedIndex:
     def _with_score(self, postings: DataFrame) -> DataFrame:
         """The postings are a small part of all tokens, so storing them beats reading the texts twice."""
         postings = materialize(postings)
-        weighted = join_in_shard(self.layout.gather(postings), self._weights(postings), ["index_name", *CONDITION], "left")
+        weighted = join_in_shard(
+            self.layout.gather(postings), self._weights(postings), ["index_name", *CONDITION], "left"
+        )
         frequency = saturation(F.col("tf"), F.col("length"), F.col("avg_length"))
         score = F.col("idf") * F.when(self._is_terms_of(Kind.TEXT), frequency).otherwise(1.0)
         return weighted.withColumn("score", F.coalesce(score, F.lit(1.0)))

@@ -10,8 +10,8 @@ from shelfscan.functions.columns import sum_of
 from shelfscan.functions.text import tokens
 from shelfscan.operators.evaluation import PAIR, bm25, word_evidence
 from shelfscan.operators.skew import lookup_join
+from shelfscan.schema import TEXT_FIELDS
 
-TEXT_FIELDS = ("title", "body")
 WORD_FEATURES = ("score", "words", "share", "length")
 DOCUMENT_FEATURES = ("phrase_in_title", "mean_rating", "is_rated", "is_live", "in_stock")
 FEATURES = (*(f"{field}_{name}" for field in TEXT_FIELDS for name in WORD_FEATURES), *DOCUMENT_FEATURES)
@@ -25,7 +25,9 @@ def features(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     of_document = [F.zeroifnull(value.cast("double")).alias(name) for name, value in _document_features().items()]
     evidence = word_evidence(pairs, documents, TEXT_FIELDS, "sent_at", *of_document)
     of_words = [
-        F.zeroifnull(value).alias(f"{field}_{name}") for field in TEXT_FIELDS for name, value in _word_features(field).items()
+        F.zeroifnull(value).alias(f"{field}_{name}")
+        for field in TEXT_FIELDS
+        for name, value in _word_features(field).items()
     ]
     return evidence.groupBy(*PAIR, "gain", "sent_at", *DOCUMENT_FEATURES).agg(*of_words)
 
@@ -42,11 +44,15 @@ def _word_features(field: str) -> dict[str, Column]:
 
 
 def _document_features() -> dict[str, Column]:
-    title, phrase = (F.concat(F.lit(" "), F.array_join(tokens(name), " "), F.lit(" ")) for name in ("title", "search_text"))
+    title, phrase = (
+        F.concat(F.lit(" "), F.array_join(tokens(name), " "), F.lit(" ")) for name in ("title", "search_text")
+    )
     ratings = F.array_compact("ratings")
     return {
         "phrase_in_title": title.contains(phrase),
-        "mean_rating": F.try_divide(F.aggregate(ratings, F.lit(0.0), lambda total, stars: total + stars), F.size(ratings)),
+        "mean_rating": F.try_divide(
+            F.aggregate(ratings, F.lit(0.0), lambda total, stars: total + stars), F.size(ratings)
+        ),
         "is_rated": F.size(ratings) > 0,
         "is_live": F.col("status") == "live",
         "in_stock": F.col("stock") > 0,
@@ -74,7 +80,9 @@ def train(examples: DataFrame) -> DataFrame:
     # Sums come out slightly different from run to run; the digits kept do not.
     listed = zip(FEATURES, np.around(weights, WEIGHT_DECIMALS).tolist())
     return examples.sparkSession.range(1).select(
-        F.inline(F.array(*[F.struct(F.lit(name).alias("feature"), F.lit(weight).alias("weight")) for name, weight in listed]))
+        F.inline(
+            F.array(*[F.struct(F.lit(name).alias("feature"), F.lit(weight).alias("weight")) for name, weight in listed])
+        )
     )
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import types as T
 
 from shelfscan.errors import MappingError
 from shelfscan.functions.json_tree import value_types
-from shelfscan.schema import struct_of
+from shelfscan.schema import KEYWORD, is_keyword
 
 # The type names of a JSON mapping.
 FIELD_TYPES = {
@@ -33,42 +34,58 @@ def declared_schema(mappings: str) -> T.StructType:
         parsed = json.loads(mappings)
     except ValueError as error:
         raise MappingError(f"mappings are not JSON: {error}") from None
-    schema = _declared_type(parsed, "the mapping")
+    schema = _declared_field("the mapping", parsed).dataType
     if not isinstance(schema, T.StructType):
         raise MappingError("the mapping needs properties")
     return schema
 
 
-def _declared_type(entry: object, name: str) -> T.DataType:
+def _declared_field(name: str, entry: object) -> T.StructField:
     match entry:
         case {"properties": dict(members)} if members:
-            return struct_of(**{member: _declared_type(nested, member) for member, nested in members.items()})
+            return T.StructField(name, T.StructType([_declared_field(*member) for member in members.items()]))
         case {"type": str(type_name)} if type_name in FIELD_TYPES:
-            return FIELD_TYPES[type_name]
+            return T.StructField(name, FIELD_TYPES[type_name], metadata=KEYWORD if type_name == "keyword" else None)
     raise MappingError(f"{name} needs properties or one of the types {', '.join(FIELD_TYPES)}")
 
 
 def extend_schema(existing: T.StructType, offered: T.StructType) -> T.StructType:
-    """The existing fields followed by the new ones. A known field cannot change its type."""
-    merged = {field.name: field.dataType for field in existing}
-    for field in offered:
-        known = merged.setdefault(field.name, field.dataType)
-        if isinstance(known, T.StructType) and isinstance(field.dataType, T.StructType):
-            merged[field.name] = extend_schema(known, field.dataType)
-        elif known.simpleString() != field.dataType.simpleString():
-            raise MappingError(f"{field.name} is {known.simpleString()} and cannot become {field.dataType.simpleString()}")
-    return struct_of(**merged)
+    """The existing fields followed by the new ones. A known field cannot change its type or become a keyword."""
+    merged = {field.name: field for field in existing}
+    for field in offered.toNullable():
+        known = merged.setdefault(field.name, field)
+        if isinstance(known.dataType, T.StructType) and isinstance(field.dataType, T.StructType):
+            merged[field.name] = T.StructField(field.name, extend_schema(known.dataType, field.dataType))
+        elif known.simpleString() != field.simpleString() or is_keyword(field) > is_keyword(known):
+            raise MappingError(f"the known field {field.name} cannot change its type")
+    return T.StructType(list(merged.values()))
 
 
 def conform(rows: DataFrame, schema: T.StructType | str, sources: dict[str, Column] | None = None) -> list[Column]:
     """The columns that give ``rows`` the schema.
 
-    A field comes from ``sources`` or else from the column of its name. It is null if there is neither
-    or where the value does not convert.
+    A field comes from ``sources`` or else, at any depth, from the field of its name. It is null if there
+    is neither or where the value does not convert.
     """
     schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    known = {name: F.col(f"`{name}`") for name in schema.names if name in rows.columns} | (sources or {})
-    return [F.lit(known.get(field.name)).try_cast(field.dataType).alias(field.name) for field in schema]
+    by_name = _members(lambda name: F.col(f"`{name}`"), rows.schema, schema)
+    given = {
+        name: value.try_cast(schema[name].dataType).alias(name)
+        for name, value in (sources or {}).items()
+        if name in by_name
+    }
+    return list((by_name | given).values())
+
+
+def _members(member: Callable[[str], Column], present: T.StructType, wanted: T.StructType) -> dict[str, Column]:
+    columns = {}
+    for field in wanted:
+        held = present[field.name].dataType if field.name in present.names else None
+        value = F.lit(None) if held is None else member(field.name)
+        if isinstance(held, T.StructType) and isinstance(field.dataType, T.StructType):
+            value = F.when(value.isNotNull(), F.struct(*_members(value.getField, held, field.dataType).values()))
+        columns[field.name] = value.try_cast(field.dataType).alias(field.name, metadata=field.metadata)
+    return columns
 
 
 def infer_fields(lines: DataFrame) -> DataFrame:

@@ -23,7 +23,9 @@ def delete_matching(store: DataFrame, request: SearchRequest, mapping: Mapping =
 
 def purge_batch(purges: DataFrame, mapping: Mapping = DOCUMENTS, dialect: Dialect | None = None) -> SearchBatch:
     """Purge requests as a batch. One without ``index_type`` covers all types of its collection."""
-    scoped = purges.withColumns({"index_names": F.array("index_name"), "index_types": F.array_compact(F.array("index_type"))})
+    scoped = purges.withColumns(
+        {"index_names": F.array("index_name"), "index_types": F.array_compact(F.array("index_type"))}
+    )
     return SearchBatch(with_raw_queries(scoped, mapping, dialect, query_only=True))
 
 

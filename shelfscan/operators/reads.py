@@ -60,4 +60,6 @@ def get_as_of(store: DataFrame, checked: DataFrame, requests: DataFrame, fields:
     stored = store.select(*ADDRESS, F.struct(*fields).alias("stored"))
     joined = lookup_join(reads.join(stored, list(ADDRESS), "left"), written, ["write_id"], "left")
     seen = F.when(F.col("write_id").isNull(), F.col("stored")).otherwise(F.col("saved"))
-    return joined.select("get_id", "write_id", seen.isNotNull().alias("found"), *[seen[name].alias(name) for name in fields])
+    return joined.select(
+        "get_id", "write_id", seen.isNotNull().alias("found"), *[seen[name].alias(name) for name in fields]
+    )

@@ -32,7 +32,9 @@ def totals(batch: SearchBatch, hits: DataFrame) -> DataFrame:
 def totals_and_variants(index: ShardedIndex) -> DataFrame:
     """``totals`` of queries that any condition satisfies, with ``variants``, the distinct terms that match."""
     document = F.struct("index_name", "index_type", "doc_id")
-    either = F.array(F.struct(document.alias("hit"), F.lit(None).alias("key")), F.struct(F.lit(None).alias("hit"), "key"))
+    either = F.array(
+        F.struct(document.alias("hit"), F.lit(None).alias("key")), F.struct(F.lit(None).alias("hit"), "key")
+    )
     in_shard = index.matched_terms().select("shard", "query_key", F.inline(either)).distinct()
     counts = in_shard.groupBy("query_key").agg(F.count("hit").alias("total"), F.count_distinct("key").alias("variants"))
     return index.batch.answer(counts, total=F.lit(0), variants=F.lit(0))
@@ -47,7 +49,9 @@ def rank(index: ShardedIndex, hits: DataFrame, order: Sequence[Column | str]) ->
     """
     leading = _merge(hits.drop("scope").selectExpr("*", "1 AS hit_no", "1 AS total"), [F.col("shard")], order)
     if index.batch.needs.depth > SHALLOW_DEPTH:
-        numbered = number_rows(leading.withColumn("total", _counted_once()).drop("hit_no"), order, "hit_no", ["query_key"])
+        numbered = number_rows(
+            leading.withColumn("total", _counted_once()).drop("hit_no"), order, "hit_no", ["query_key"]
+        )
         counts = numbered.groupBy("query_key").agg(F.sum("total").alias("total"))
         return lookup_join(numbered.drop("total").where("hit_no <= depth"), counts, ["query_key"])
     merged_shards = MERGE_FAN_IN
@@ -112,7 +116,9 @@ def requested_order(index: ShardedIndex, hits: DataFrame) -> tuple[DataFrame, li
         return _sort_key(sort_value(field, descending), field.kind, descending) if field else F.lit(None)
 
     labels = F.lit([f"{int(descending)}{name}" for name, descending in used])
-    picks = F.transform("sort", lambda entry: F.array_position(labels, F.concat(entry.descending.cast("int"), entry.field)) - 1)
+    picks = F.transform(
+        "sort", lambda entry: F.array_position(labels, F.concat(entry.descending.cast("int"), entry.field)) - 1
+    )
     described = index.with_query(hits, picks.cast("array<int>").alias("picks"))
     if any(name != SCORE_FIELD for name, _ in used):
         described = index.with_document(described, F.array(*starmap(stored_key, used)).alias("stored_keys"))

@@ -28,5 +28,7 @@ def best_hits(impacts: DataFrame, searches: DataFrame, key: Sequence[str], count
     worded = worded.withColumn("query_key", digest("index_name", "counts"))
     wanted = broadcast_if_small(worded.select("query_key", "index_name", F.inline("counts")).distinct())
     scored = impacts.join(wanted, ["index_name", "token"]).groupBy("query_key", *key)
-    best = top_rows(scored.agg(F.sum(F.col("tf") * F.col("impact")).alias("score")), ["query_key"], best_first(*key), count)
+    best = top_rows(
+        scored.agg(F.sum(F.col("tf") * F.col("impact")).alias("score")), ["query_key"], best_first(*key), count
+    )
     return lookup_join(worded, best, ["query_key"])

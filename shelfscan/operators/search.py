@@ -69,6 +69,7 @@ def search(documents: DataFrame, request: SearchRequest, mapping: Mapping = DOCU
     resolved = request.resolve(mapping)
     skip, size = resolved.skip, resolved.size
     if skip + size <= SHALLOW_DEPTH:
+        # The window comes after the limit and so spans only the page.
         hit_no = F.row_number().over(Window.orderBy(*order)).cast("bigint") + skip
         page = hits.orderBy(*order).offset(skip).limit(size).withColumn("hit_no", hit_no)
     else:

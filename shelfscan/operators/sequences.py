@@ -31,17 +31,23 @@ def number_rows(rows: DataFrame, order: Sequence[Column], name: str, keys: Seque
     return corrected.select(*rows.columns, (F.col(name) + F.coalesce("_earlier", F.lit(0))).alias(name))
 
 
-def with_previous_max(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **values: Column) -> DataFrame:
+def with_previous_max(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **values: Column
+) -> DataFrame:
     """Add the greatest of each value over the earlier rows of the group; null if there is none."""
     return _with_previous(rows, keys, order, values, F.max, F.greatest)
 
 
-def with_previous_min(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **values: Column) -> DataFrame:
+def with_previous_min(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **values: Column
+) -> DataFrame:
     """Add the least of each value over the earlier rows of the group; null if there is none."""
     return _with_previous(rows, keys, order, values, F.min, F.least)
 
 
-def with_previous_sum(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **values: Column) -> DataFrame:
+def with_previous_sum(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **values: Column
+) -> DataFrame:
     """Add the sum of each value over the earlier rows of the group; 0 if there is none."""
     return _with_previous(rows, keys, order, values, F.sum, lambda near, far: F.zeroifnull(near) + F.zeroifnull(far))
 

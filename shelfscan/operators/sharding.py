@@ -71,7 +71,9 @@ class Layout:
     def place_documents(self, documents: DataFrame, identity: Sequence[str]) -> DataFrame:
         """Each document in one shard of every replica of its collection."""
         copies = self._with_shape(documents).selectExpr("*", "explode(sequence(0, replicas - 1)) AS replica")
-        return self._send(copies.withColumn("part", F.pmod(F.hash(*identity), "width")), [*documents.columns, "replica"])
+        return self._send(
+            copies.withColumn("part", F.pmod(F.hash(*identity), "width")), [*documents.columns, "replica"]
+        )
 
     def place_queries(self, queries: DataFrame) -> DataFrame:
         """Each query in all shards of one replica of each of its collections, or else in every shard."""
@@ -105,11 +107,14 @@ class Layout:
     def _inlined_shape(self) -> list[Column]:
         names = F.lit([row.index_name for row in self._few_large]).cast("array<string>")
         place = F.zeroifnull(F.array_position(names, F.col("index_name")))
-        listed = {name: ", ".join(["1", *(str(row[name]) for row in self._few_large)]) for name in ("width", "replicas")}
+        listed = {
+            name: ", ".join(["1", *(str(row[name]) for row in self._few_large)]) for name in ("width", "replicas")
+        }
         return [F.expr(f"array({values})")[place].alias(name) for name, values in listed.items()]
 
     def _send(self, visits: DataFrame, columns: Sequence[str]) -> DataFrame:
-        added = [f"int(pmod(bigint(hash(index_name)) + replica * width + part, {self.count})) AS shard"]
+        # A shard that cannot be null attracts no null filters, which would keep passes from sharing a shuffle.
+        added = [f"int(coalesce(pmod(bigint(hash(index_name)) + replica * width + part, {self.count}), 0)) AS shard"]
         if "scope" not in columns:
             added.append(f"coalesce(concat(replica, '/', index_name), '{EVERYWHERE}') AS scope")
         return self.gather(visits.select(*columns, *map(F.expr, added)))

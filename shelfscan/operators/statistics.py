@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfscan.functions.relevance import idf, saturation
 from shelfscan.functions.text import term_frequencies, tokens
 from shelfscan.operators.skew import prefilter
-from shelfscan.schema import ADDRESS
+from shelfscan.schema import ADDRESS, DOCUMENTS, Field, Kind, Mapping
 from shelfscan.sources.scratch import materialize
 
 FIELD = ("index_name", "field_name")
@@ -26,6 +26,12 @@ def analyze(documents: DataFrame, fields: Sequence[str]) -> DataFrame:
     return tokenized.withColumns({f"{field}_counts": term_frequencies(f"{field}_tokens") for field in fields})
 
 
+def analyzed_mapping(fields: Sequence[str]) -> Mapping:
+    """The mapping under which the output of ``analyze`` is searched like the documents, without tokenizing."""
+    analyzed = {name: Field(name, Kind.TEXT, (f"{name}_tokens",), multi_valued=True, analyzed=True) for name in fields}
+    return Mapping(DOCUMENTS.only(*ADDRESS).fields | analyzed)
+
+
 def postings(documents: DataFrame, fields: Sequence[str]) -> DataFrame:
     """The documents' rows, once per ``field_name`` and distinct ``token``, with ``tf`` and the field's ``length``.
 
@@ -51,7 +57,9 @@ def term_counts(found: DataFrame, sign: str | None = None) -> DataFrame:
 
 def count_changes(removed: DataFrame, added: DataFrame, fields: Sequence[str]) -> DataFrame:
     """By how much ``term_counts`` change when some documents give way to others."""
-    signed = [rows.select("index_name", *fields, F.lit(sign).alias("sign")) for rows, sign in ((removed, -1), (added, 1))]
+    signed = [
+        rows.select("index_name", *fields, F.lit(sign).alias("sign")) for rows, sign in ((removed, -1), (added, 1))
+    ]
     return term_counts(postings(signed[0].union(signed[1]), fields), "sign").where("df != 0 OR total_tf != 0")
 
 
@@ -63,7 +71,9 @@ def merge_counts(counts: DataFrame) -> DataFrame:
 def field_statistics(counts: DataFrame) -> DataFrame:
     """``doc_count`` and ``avg_length`` of each field, over the documents that have tokens in it."""
     whole_fields = counts.where(F.col("token") == WHOLE_FIELD)
-    return whole_fields.select(*FIELD, F.col("df").alias("doc_count"), (F.col("total_tf") / F.col("df")).alias("avg_length"))
+    return whole_fields.select(
+        *FIELD, F.col("df").alias("doc_count"), (F.col("total_tf") / F.col("df")).alias("avg_length")
+    )
 
 
 def token_statistics(counts: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscan.functions import json_write
@@ -40,7 +40,7 @@ def relax(documents: DataFrame, searches: DataFrame, field: str) -> DataFrame:
 
     held = index.matches().groupBy(*index.hit_keys).agg(F.sort_array(F.collect_list("clause")).alias("held"))
     word_sets = materialize(held.groupBy("query_key", "held").agg(F.count("*").alias("documents")))
-    per_word = word_sets.select("query_key", "documents", F.explode("held").alias("word_no")).groupBy("query_key", "word_no")
+    per_word = word_sets.withColumn("word_no", F.explode("held")).groupBy("query_key", "word_no")
     commonest_first = F.sort_array(F.collect_list(F.struct(-F.col("df"), "word_no"))).word_no
     orders = per_word.agg(F.sum("documents").alias("df")).groupBy("query_key").agg(commonest_first.alias("order"))
 
@@ -75,4 +75,6 @@ def call_responses(documents: DataFrame, sections: DataFrame, hits: DataFrame) -
     entries = [F.max(F.when((section == "data") & paging.isNotNull(), page))]
     for name in ("data", "data_att"):
         entries.append(F.max(F.when(section == name, json_write.entry(name, json_write.list_of(F.col("sources"))))))
-    return sections.join(lists, "search_id", "left").groupBy("call_id").agg(json_write.object_of(*entries).alias("response"))
+    return sections.join(lists, "search_id", "left").groupBy("call_id").agg(
+        json_write.object_of(*entries).alias("response")
+    )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfscan.functions import json_write
-from shelfscan.functions.columns import first_case, once
+from shelfscan.functions.columns import all_of, digest, first_case, once
 from shelfscan.functions.json_read import OBJECT, json_object, other_entries, read_document
 from shelfscan.functions.json_tree import apply_edits, update_edits
 from shelfscan.operators.documents import delete
@@ -40,6 +40,11 @@ def with_fault(writes: DataFrame, generates_ids: bool = False) -> DataFrame:
     return writes.withColumn("fault", once(first_case(faults)))
 
 
+def given_or_generated_id() -> Column:
+    """A write's ``doc_id`` or else a new one, which derives from the call so that a retry makes no second copy."""
+    return F.coalesce("doc_id", F.concat(F.lit("auto-"), F.lower(F.hex(digest("write_id", "sent_at", "payload")))))
+
+
 def outcomes(store: DataFrame, checked: DataFrame) -> DataFrame:
     """What each write did, given ``with_fault`` of a log that holds every write once.
 
@@ -80,7 +85,9 @@ def as_changes(checked: DataFrame) -> DataFrame:
         F.when(op == "save", payload).alias("value"),
     )
     edits = update_edits(F.when((op == "update") & F.col("fault").isNull(), payload))
-    changes = checked.where(F.col("fault").isNull()).select(*ADDRESS, "write_id", F.inline(F.coalesce(edits, F.array(whole))))
+    changes = checked.where(F.col("fault").isNull()).select(
+        *ADDRESS, "write_id", F.inline(F.coalesce(edits, F.array(whole)))
+    )
     return changes.select(*ADDRESS, "path", "merges", "write_id", "value")
 
 
@@ -102,15 +109,15 @@ def changed_documents(
     With ``versions`` columns, each group of changes makes a document of its own.
     """
     whole, edits = F.col("_whole"), F.col("_edits")
+    as_edit = F.when(F.size("path") > 0, F.struct("write_id", "path", "merges", "value"))
     pending = changes.groupBy(*ADDRESS, *versions).agg(
         F.max(F.when(sets_whole_document(), F.struct("write_id", "value"))).alias("_whole"),
-        F.sort_array(F.collect_list(F.when(F.size("path") > 0, F.struct("write_id", "path", "merges", "value")))).alias("_edits"),
+        F.sort_array(F.collect_list(as_edit)).alias("_edits"),
         F.max("write_id").alias("last_write_id"),
     )
-    stored = store.select(*ADDRESS, *content.names, EXTRA, F.lit(True).alias("_stored"))
-    joined = pending.join(stored, list(ADDRESS), "left").withColumns(
+    joined = pending.join(store.alias("stored"), list(ADDRESS), "left").withColumns(
         {
-            "exists": F.when(whole.isNull(), F.col("_stored").isNotNull()).otherwise(whole.value.isNotNull()),
+            "exists": F.when(whole.isNull(), F.col("stored.doc_id").isNotNull()).otherwise(whole.value.isNotNull()),
             "_edits": F.filter(edits, lambda edit: whole.isNull() | (edit.write_id > whole.write_id)),
         }
     )
@@ -143,6 +150,8 @@ def overlay(store: DataFrame, changed: DataFrame) -> DataFrame:
 
 def replay(store: DataFrame, checked: DataFrame, content: T.StructType = CONTENT) -> DataFrame:
     """The store after all sound writes of ``with_fault``, with each document's ``last_write_id``."""
+    # The join with the changes implies this filter. Stating it lets both joins share one shuffle of the store.
+    store = store.where(all_of(F.col(name).isNotNull() for name in ADDRESS))
     changed = changed_documents(store, last_changes(as_changes(checked)), content)
     untouched = delete(store, checked.where(F.col("fault").isNull()))
     return untouched.unionByName(changed.where("exists").drop("exists"), allowMissingColumns=True)

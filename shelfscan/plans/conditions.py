@@ -215,7 +215,10 @@ def _fuzzy(leaf: LeafColumns, _: Mapping) -> Cases:
 
 
 def _range(leaf: LeafColumns, mapping: Mapping) -> Cases:
-    ends = [(leaf.low, F.when(leaf.include_low, 0).otherwise(1)), (leaf.high, F.when(leaf.include_high, 0).otherwise(-1))]
+    ends = [
+        (leaf.low, F.when(leaf.include_low, 0).otherwise(1)),
+        (leaf.high, F.when(leaf.include_high, 0).otherwise(-1)),
+    ]
     if mapping.names(*STRING_KINDS):
         low, high = (ordinal(text, Kind.KEYWORD, nudge) for text, nudge in ends)
         yield STRING_KINDS, _pattern(leaf, "span", patterns.span_anchors(leaf.low, leaf.high), low=low, high=high)

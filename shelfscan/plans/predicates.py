@@ -16,7 +16,7 @@ from shelfscan.functions import fields
 from shelfscan.functions.columns import all_of, any_of, count_true
 from shelfscan.functions.highlight import Marker, in_phrase
 from shelfscan.functions.patterns import whole_match, wildcard_regexp
-from shelfscan.functions.text import TOKEN, WORD_CHARACTERS, phrase_count, tokenize
+from shelfscan.functions.text import WORD_CHARACTERS, phrase_count, tokenize
 from shelfscan.functions.values import SPELLINGS
 from shelfscan.plans.query import Leaf, Query, leaves
 from shelfscan.schema import STRING_KINDS, WHOLE_KINDS, Field, Kind, Mapping
@@ -67,32 +67,36 @@ def _leaf_condition(leaf: Leaf, mapping: Mapping) -> Column:
     if (field := mapping.fields.get(leaf.field)) is None:
         return F.lit(False)
     if field.kind is Kind.TEXT and leaf.kind != "exists":
-        return _text_condition(leaf, field)
+        return _word_condition(leaf, field) if leaf.kind in WORD_KINDS else _token_condition(leaf, field)
     value, test = fields.stored_value(field), _value_test(leaf, field)
     return F.exists(value, test) if field.multi_valued else test(value)
 
 
-def _text_condition(leaf: Leaf, field: Field) -> Column:
-    """Words, phrases and prefixes are found in the text itself, which stops at the first occurrence.
+def _word_condition(leaf: Leaf, field: Field) -> Column:
+    """Words and phrases are looked for in the text itself, which stops at the first occurrence.
 
-    Where a substring is certain to occur, looking for it first rules out most texts more cheaply still.
+    Where a substring is certain to occur, checking that first rules out most texts more cheaply still.
     """
     text, words = F.lower(fields.whole_text(field)), words_of(leaf, field)
-    if leaf.kind in ("term", "prefix") and leaf.value and tokenize(leaf.value) != [leaf.value]:
+    if not words or words != tokenize(leaf.value):
         return F.lit(False)
-    if leaf.kind in WORD_KINDS and not any(words):
-        return F.lit(False)
-    if leaf.kind == "prefix":
-        return text.contains(leaf.value) & text.rlike(_TOKEN_START + (leaf.value or TOKEN))
-    if leaf.kind == "match" and len(set(words)) > 1:
+    if leaf.kind == "match" and len(words) > 1:
         return text.rlike(f"{_TOKEN_START}(?:{'|'.join(dict.fromkeys(words))}){_TOKEN_END}")
-    if leaf.kind == "match_phrase" and leaf.slack:
-        return text.contains(max(words, key=len)) & (phrase_count(fields.terms(field), words, leaf.slack) > 0)
-    if leaf.kind in WORD_KINDS:
-        in_a_row = f"[^{WORD_CHARACTERS}]+".join(words if leaf.kind == "match_phrase" else words[:1])
-        return text.contains(max(words, key=len)) & text.rlike(_TOKEN_START + in_a_row + _TOKEN_END)
+    may_occur = text.contains(max(words, key=len))
+    if leaf.slack:
+        return may_occur & (phrase_count(fields.terms(field), words, leaf.slack) > 0)
+    return may_occur & text.rlike(_TOKEN_START + f"[^{WORD_CHARACTERS}]+".join(words) + _TOKEN_END)
+
+
+def _token_condition(leaf: Leaf, field: Field) -> Column:
+    """Whether some token of a text passes a pattern or lies in a range."""
+    text = F.lower(fields.whole_text(field))
+    if leaf.kind == "prefix" and tokenize(leaf.value) == [leaf.value]:
+        return text.contains(leaf.value) & text.rlike(_TOKEN_START + leaf.value)
     some_token = F.exists(fields.terms(field), _value_test(leaf, field))
-    return text.contains(max(re.split("[*?]", leaf.value), key=len)) & some_token if leaf.kind == "wildcard" else some_token
+    if leaf.kind == "wildcard":
+        return text.contains(max(re.split("[*?]", leaf.value), key=len)) & some_token
+    return some_token
 
 
 def _value_test(leaf: Leaf, field: Field) -> Test:

@@ -119,6 +119,8 @@ class SearchRequest:
             skip, size = (self.page.number - 1) * self.page.size, self.page.size
         else:
             skip, size = base.skip or 0, UNPAGED_HITS if base.size is None else base.size
+        if min(skip, size) < 0:
+            raise RequestError("from and size must be counts")
         return RawRequest(base.query, skip, size, sort or base.sort or [(SCORE_FIELD, True)])
 
     def _clause_query(self) -> Query:

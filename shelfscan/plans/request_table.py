@@ -27,7 +27,9 @@ RESOLVED = "struct<occur: string, clause_no: int, field_name: string, query_type
 SORT_ENTRY = "struct<field: string, descending: boolean>"
 
 
-def resolved_clause(occur: str, number: Column | int, field: Column | None, query_type: Column | str, value: Column | None) -> Column:
+def resolved_clause(
+    occur: str, number: Column | int, field: Column | None, query_type: Column | str, value: Column | None
+) -> Column:
     """One element of the list that ``with_resolved_clauses`` adds."""
     return F.struct(*map(F.lit, (occur, number, field, query_type, value))).cast(RESOLVED)
 
@@ -112,12 +114,14 @@ def with_page_and_sort(requests: DataFrame, sortable: Sequence[str]) -> DataFram
 
     Sorting by a field outside ``sortable`` is a fault. If the score is in it, it is the default order.
     """
-    default = F.array(F.struct(F.lit(SCORE_FIELD), F.lit(True)).cast(SORT_ENTRY)) if SCORE_FIELD in sortable else F.array()
+    by_score = F.struct(F.lit(SCORE_FIELD), F.lit(True)).cast(SORT_ENTRY)
+    default = F.array(by_score) if SCORE_FIELD in sortable else F.array()
     choices = (named_sort(), F.array_distinct("sort"))
     sort = first_case((F.size(choice) > 0, choice) for choice in choices).otherwise(default)
     page = page_slice(F.col("paging"), F.col("paging.enabled"), F.col("skip"), F.col("size"))
     unsortable = F.get(F.filter("sort.field", lambda name: ~name.isin(*sortable)), 0)
-    fault = F.coalesce("fault", F.concat(F.lit("cannot sort by "), unsortable))
+    uncounted = F.when(F.least("skip", "size") < 0, "from and size must be counts")
+    fault = F.coalesce("fault", F.concat(F.lit("cannot sort by '"), unsortable, F.lit("'")), uncounted)
     return requests.withColumns({"sort": sort} | page).withColumn("fault", fault)
 
 

@@ -50,7 +50,7 @@ class _Scorer:
             return (self._word_score(query, field) if field else F.lit(1.0)) * query.boost
         if query.scoring == "constant":
             return F.lit(query.boost)
-        scores = [F.lit(0.0), *map(self._score_or_zero, (*query.must, *query.should))]
+        scores = [F.lit(0.0), *map(self.score_of_hit, query.must), *map(self._score_or_zero, query.should)]
         return (F.array_max(F.array(*scores)) if query.scoring == "best" else sum_of(scores)) * query.boost
 
     def _score_or_zero(self, query: Query) -> Column:

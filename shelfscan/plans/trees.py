@@ -21,7 +21,7 @@ from shelfscan.schema import Kind, Mapping
 TREE = """struct<
     fault: string, skip: bigint, size: bigint, sort: array<struct<field: string, descending: boolean>>,
     groups: array<struct<
-        required: array<int>, excluded: array<int>, optional: array<int>, optional_needed: int,
+        required: array<int>, excluded: array<int>, optional: array<int>, optional_needed: bigint,
         scoring: string, scoring_members: array<int>, boost: double>>,
     leaves: array<struct<
         negated: boolean, boost: double, kind: string, field: string, value: string,
@@ -41,7 +41,7 @@ def with_raw_queries(
         mapping = mapping.only(*(name for names in dialect.values() for name in names))
 
     def read(request: dict) -> RawRequest:
-        return read_raw_request(request["raw_query"] or "", text_fields, dialect, query_only)
+        return read_raw_request(request["raw_query"] or "", text_fields, dialect)
 
     trees = _with_tree(requests, read, F.struct("raw_query"), kinds, mapping)
     return trees.drop("skip", "size", "sort") if query_only else trees
@@ -59,7 +59,9 @@ def with_any_queries(requests: DataFrame, raw_query: Column, resolved: Column, m
             lists[given["occur"]].append(clause_query(given["query_type"], given["field_name"], given["value"]))
         return RawRequest(Group(**lists), None, None, ())
 
-    return _with_tree(requests, read, F.struct(raw_query.alias("raw_query"), resolved.alias("resolved")), LEAF_KINDS, mapping)
+    return _with_tree(
+        requests, read, F.struct(raw_query.alias("raw_query"), resolved.alias("resolved")), LEAF_KINDS, mapping
+    )
 
 
 def _with_tree(
@@ -112,4 +114,10 @@ def _lay_out(request: RawRequest) -> dict:
         return first_group + len(groups) - 1
 
     number(root, False)
-    return {"skip": request.skip, "size": request.size, "sort": list(request.sort), "groups": groups, "leaves": conditions}
+    return {
+        "skip": request.skip,
+        "size": request.size,
+        "sort": list(request.sort),
+        "groups": groups,
+        "leaves": conditions,
+    }

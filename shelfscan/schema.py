@@ -13,35 +13,42 @@ from shelfscan.errors import MappingError
 ADDRESS = ("index_name", "index_type", "doc_id")
 EXTRA = "extra"
 
+# The metadata that marks a string column as a keyword. Parquet keeps it, so a table carries its mapping.
+KEYWORD = {"kind": "keyword"}
 
-def struct_of(**fields: T.DataType) -> T.StructType:
-    """A struct type of nullable fields, in the order given."""
-    return T.StructType([T.StructField(name, data_type) for name, data_type in fields.items()])
+
+def is_keyword(column: T.StructField) -> bool:
+    """Whether the column is marked with ``KEYWORD``."""
+    return KEYWORD.items() <= column.metadata.items()
 
 
 def stored_schema(content: T.StructType) -> T.StructType:
     """A store's columns: the address, the declared fields, and all other fields as one JSON object."""
     address = [T.StructField(name, T.StringType()) for name in ADDRESS]
-    return T.StructType([*address, *content, T.StructField(EXTRA, T.StringType())])
-
-
-CONTENT = struct_of(
-    title=T.StringType(),
-    body=T.StringType(),
-    code=T.StringType(),
-    status=T.StringType(),
-    tags=T.ArrayType(T.StringType()),
-    price=T.DoubleType(),
-    stock=T.LongType(),
-    ratings=T.ArrayType(T.IntegerType()),
-    active=T.BooleanType(),
-    published_at=T.TimestampNTZType(),
-    seller=struct_of(
-        name=T.StringType(),
-        city=T.StringType(),
-        shipping=struct_of(days=T.IntegerType(), fee=T.DoubleType()),
-    ),
+    return T.StructType([*address, *content, T.StructField(EXTRA, T.StringType(), metadata=KEYWORD)])
+
+
+_SELLER = (
+    T.StructType()
+    .add("name", T.StringType())
+    .add("city", T.StringType(), metadata=KEYWORD)
+    .add("shipping", T.StructType().add("days", T.IntegerType()).add("fee", T.DoubleType()))
+)
+CONTENT = (
+    T.StructType()
+    .add("title", T.StringType())
+    .add("body", T.StringType())
+    .add("code", T.StringType(), metadata=KEYWORD)
+    .add("status", T.StringType(), metadata=KEYWORD)
+    .add("tags", T.ArrayType(T.StringType()), metadata=KEYWORD)
+    .add("price", T.DoubleType())
+    .add("stock", T.LongType())
+    .add("ratings", T.ArrayType(T.IntegerType()))
+    .add("active", T.BooleanType())
+    .add("published_at", T.TimestampNTZType())
+    .add("seller", _SELLER)
 )
+TEXT_FIELDS = ("title", "body")
 
 
 class Kind(StrEnum):
@@ -83,6 +90,7 @@ class Field:
     """A searchable field.
 
     ``path`` leads through struct columns or, for an undeclared field, through the JSON in ``extra``.
+    A text field that is ``analyzed`` is stored as its list of tokens.
     """
 
     name: str
@@ -91,6 +99,7 @@ class Field:
     multi_valued: bool = False
     single_precision: bool = False
     undeclared: bool = False
+    analyzed: bool = False
 
 
 @dataclass(frozen=True)
@@ -106,11 +115,11 @@ class Mapping:
     ) -> Mapping:
         """Map every column and nested field by its type.
 
-        Strings are text unless they are named in ``keywords`` or ``key``. The whole value of a text
-        field can be searched as ``<name>.keyword``.
+        Strings are text unless they are marked with ``KEYWORD`` or named in ``keywords`` or ``key``. The
+        whole value of a text field can be searched as ``<name>.keyword``.
         """
         fields = {}
-        for field in _leaf_fields(schema, (), False):
+        for field in _leaf_fields(schema):
             if field.kind is Kind.TEXT and field.name in (*keywords, *key):
                 field = replace(field, kind=Kind.KEYWORD)
             fields[field.name] = field
@@ -145,14 +154,15 @@ class Mapping:
         return [name for name, field in self.fields.items() if field.kind is not Kind.TEXT]
 
 
-def _leaf_fields(data_type: T.DataType, path: tuple[str, ...], in_list: bool) -> Iterator[Field]:
-    if isinstance(data_type, T.StructType):
-        for member in data_type:
-            yield from _leaf_fields(member.dataType, (*path, member.name), in_list)
-    elif isinstance(data_type, T.ArrayType) and not in_list:
-        yield from _leaf_fields(data_type.elementType, path, True)
-    elif kind := kind_of(data_type):
-        yield Field(".".join(path), kind, path, in_list, isinstance(data_type, T.FloatType))
+def _leaf_fields(schema: T.StructType, parents: tuple[str, ...] = (), in_list: bool = False) -> Iterator[Field]:
+    for column in schema:
+        path, data_type, multi_valued = (*parents, column.name), column.dataType, in_list
+        if isinstance(data_type, T.ArrayType) and not in_list:
+            data_type, multi_valued = data_type.elementType, True
+        if isinstance(data_type, T.StructType):
+            yield from _leaf_fields(data_type, path, multi_valued)
+        elif kind := Kind.KEYWORD if is_keyword(column) else kind_of(data_type):
+            yield Field(".".join(path), kind, path, multi_valued, isinstance(data_type, T.FloatType))
 
 
-DOCUMENTS = Mapping.from_schema(stored_schema(CONTENT), keywords=("code", "status", "tags", "seller.city", EXTRA))
+DOCUMENTS = Mapping.from_schema(stored_schema(CONTENT))

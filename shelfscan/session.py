@@ -29,9 +29,18 @@ STARTUP_SETTINGS = {
 }
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Apply ``SQL_DEFAULTS`` wherever the session has not made its own choice."""
-    for key, value in SQL_DEFAULTS.items():
+    defaults = dict(SQL_DEFAULTS)
+    if is_local(spark):
+        # Streams keep state per shuffle partition; Spark's 200 would mostly hold next to nothing here.
+        defaults["spark.sql.shuffle.partitions"] = str(2 * spark.sparkContext.defaultParallelism)
+    for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

@@ -112,10 +112,10 @@ class IncrementalTable:
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add a batch's rows. A batch that is delivered again after a restart is ignored."""
-        current = self._since_compaction()
-        if current and current[0].number >= batch_id:
+        latest = self._versions.latest()
+        if latest and latest.number >= batch_id:
             return
-        if self._merge and len(current) >= self._compact_every:
+        if self._merge and len(self._since_compaction()) >= self._compact_every:
             self._versions.add(self._merge(self.unmerged().unionByName(rows)), batch_id, "whole")
         else:
             self._versions.add(rows, batch_id, "batch")

@@ -56,7 +56,9 @@ class SavedSearchAlerts(Sink):
 
     def add_batch(self, rows: DataFrame, batch_id: int) -> None:
         hits = boolean_hits(ShardedIndex(rows, self._searches, carried=["line_id"]))
-        self._alerts.append(hits.join(self._searches.accepted, "query_key").select("saved_id", "line_id", *ADDRESS), batch_id)
+        self._alerts.append(
+            hits.join(self._searches.accepted, "query_key").select("saved_id", "line_id", *ADDRESS), batch_id
+        )
 
     def read(self) -> DataFrame:
         return self._alerts.read()
@@ -70,7 +72,9 @@ class DailyTraffic(Sink):
 
     def __init__(self, spark: SparkSession, root: str):
         schema = "index_name string, sent_on date, searches bigint, paged bigint, total_ms bigint, max_ms int"
-        self._days = IncrementalTable(spark, f"{root}/traffic", schema, lambda rows: latest(rows, self._DAY, "searches"))
+        self._days = IncrementalTable(
+            spark, f"{root}/traffic", schema, lambda rows: latest(rows, self._DAY, "searches")
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         dated = stream.dropDuplicates(["search_id"]).withColumn("sent_on", F.col("sent_at").cast("date"))

@@ -32,8 +32,12 @@ class LiveStore(Sink):
         spark, self._base = base.sparkSession, base
         changed = stored_schema(CONTENT).add("last_write_id", "long").add("exists", "boolean").add("batch_id", "long")
         self._changes = IncrementalTable(spark, f"{root}/changes", write_log.CHANGES, write_log.last_changes)
-        self._changed = IncrementalTable(spark, f"{root}/changed", changed, lambda rows: latest(rows, ADDRESS, "batch_id"))
-        self.set_aside = IncrementalTable(spark, f"{root}/set_aside", "write_id bigint, fault string", lambda rows: rows.distinct())
+        self._changed = IncrementalTable(
+            spark, f"{root}/changed", changed, lambda rows: latest(rows, ADDRESS, "batch_id")
+        )
+        self.set_aside = IncrementalTable(
+            spark, f"{root}/set_aside", "write_id bigint, fault string", lambda rows: rows.distinct()
+        )
 
     def add_batch(self, rows: DataFrame, batch_id: int) -> None:
         checked = write_log.with_fault(rows)
@@ -75,7 +79,8 @@ class BulkIngest(Sink):
     def read(self) -> DataFrame:
         """Per collection and type: ``documents`` held, lines ``accepted`` and ``rejected``, and ``live`` documents."""
         group = ("index_name", "index_type")
-        held, refused = self.documents.read().select(*group, "saves", "status"), self.quarantine.read().select(*group, "fault")
+        held = self.documents.read().select(*group, "saves", "status")
+        refused = self.quarantine.read().select(*group, "fault")
         return held.unionByName(refused, allowMissingColumns=True).groupBy(*group).agg(
             F.count("saves").alias("documents"),
             F.zeroifnull(F.sum("saves")).alias("accepted"),
@@ -99,11 +104,15 @@ class LiveTermCounts(Sink):
 
     def add_batch(self, rows: DataFrame, batch_id: int) -> None:
         texts = [json_string(F.col("entries")[field]).alias(field) for field in self._fields]
-        arrived = latest(identify(rows).where(F.col("fault").isNull()).select(*ADDRESS, "line_id", *texts), ADDRESS, "line_id")
+        arrived = latest(
+            identify(rows).where(F.col("fault").isNull()).select(*ADDRESS, "line_id", *texts), ADDRESS, "line_id"
+        )
         arrived = materialize(arrived)
 
         # Reading the texts as they were before this batch makes a second attempt at it count the same.
-        known = latest(self._texts.unmerged(before=batch_id).join(arrived, list(ADDRESS), "left_semi"), ADDRESS, "line_id")
+        known = latest(
+            self._texts.unmerged(before=batch_id).join(arrived, list(ADDRESS), "left_semi"), ADDRESS, "line_id"
+        )
         paired = arrived.join(known.select(*ADDRESS, F.struct("*").alias("known")), list(ADDRESS), "left")
         winners = paired.where(F.col("known").isNull() | (F.col("line_id") > F.col("known.line_id")))
         self._counts.append(count_changes(winners.select("known.*"), winners, self._fields), batch_id)

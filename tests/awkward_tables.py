@@ -47,7 +47,18 @@ VALUES = {
     "term": ("Kettle", "copper", "live", "sale", "", "20", "-0.0", "1", "9007199254740993", "2147483648", "TRUE"),
     "prefix": ("", "k", "La", "kett", "KX-1", "𝐚", "50%", "a\\", "CAF", "i"),
     "wildcard": ("*", "", "k?t*", "*ERN", "*e*l*", "?z-?????", "a\\*", "k.?", "50%_*", "k?tze", "**a", "?", "*\n"),
-    "regexp": ("lamp|kettles?", "(oak|lan).*", "(oak|lan)?the", "Lamp", "[a-", "a)(b", ".*", "k.tze", "ab?", "kx-[0-9]+."),
+    "regexp": (
+        "lamp|kettles?",
+        "(oak|lan).*",
+        "(oak|lan)?the",
+        "Lamp",
+        "[a-",
+        "a)(b",
+        ".*",
+        "k.tze",
+        "ab?",
+        "kx-[0-9]+.",
+    ),
     "range": (
         *("5#20", "-2#0.5", "19.5#20.5#1", "20#5", "2#4", "5#", "#5", "a#b", "1e1#99", "-3.5#-2.5"),
         *("9007199254740992#9007199254740993.5", "-99999999999999999999#99999999999999999999"),
@@ -90,7 +101,11 @@ class _Maker(random.Random):
 
     def content(self) -> dict:
         shipping = {"days": self.maybe(self.randint(1, 11)), "fee": self.choice(PRICES)}
-        seller = {"name": self.text(2), "city": self.choice(("velmora", "Velmora", None)), "shipping": self.maybe(shipping)}
+        seller = {
+            "name": self.text(2),
+            "city": self.choice(("velmora", "Velmora", None)),
+            "shipping": self.maybe(shipping),
+        }
         return {
             "title": self.text(5),
             "body": self.text(self.choice((8, 20, 20, 150))),
@@ -146,7 +161,9 @@ class _Maker(random.Random):
         if depth and self.random() < 0.6:
             lists = self.sample(("must", "filter", "should", "must_not"), self.randint(0, 2))
             return {"bool": {name: self.some(lambda: self.raw_form(depth - 1), 2) for name in lists}}
-        bounds = {name: self.choice((0, 5, 19.5, 20, 2**53, 1e19)) for name in self.sample(("gt", "gte", "lt", "lte"), 2)}
+        bounds = {
+            name: self.choice((0, 5, 19.5, 20, 2**53, 1e19)) for name in self.sample(("gt", "gte", "lt", "lte"), 2)
+        }
         plain = (
             {"term": {self.choice(("status", "code", "tags")): self.choice(("live", "LIVE", "sale", "", "AB-7"))}},
             {"range": {self.choice(("price", "stock")): bounds}},
@@ -204,7 +221,9 @@ class _Maker(random.Random):
 
     def paging(self) -> dict | None:
         number, size = self.choice((None, -1, 0, 1, 1, 2, 3, 40)), self.choice((None, -5, 0, 1, 3, 3, 50))
-        return self.maybe({"enabled": self.choice((True, True, False, None)), "page_num": number, "page_size": size}, 0.3)
+        return self.maybe(
+            {"enabled": self.choice((True, True, False, None)), "page_num": number, "page_size": size}, 0.3
+        )
 
     def search_request(self) -> dict:
         words = ("title", "body")
@@ -213,8 +232,14 @@ class _Maker(random.Random):
         )
         sortable = ("price", "stock", "published_at") * 2 + ("status", "code", "ratings", "title", None)
         directions = ("asc", "desc", "desc", "DESC", None)
-        options = {"from": self.randint(0, 4), "size": self.randint(0, 6), "sort": [{self.choice(sortable[:7]): "desc"}]}
-        raw = {"query": self.raw_form(self.choice((0, 4)))} | dict(self.sample(sorted(options.items()), self.randint(0, 3)))
+        options = {
+            "from": self.randint(0, 4),
+            "size": self.randint(0, 6),
+            "sort": [{self.choice(sortable[:7]): "desc"}],
+        }
+        raw = {"query": self.raw_form(self.choice((0, 4)))} | dict(
+            self.sample(sorted(options.items()), self.randint(0, 3))
+        )
         highlight = {
             "enabled": self.choice((True, True, True, False, None)),
             "field_name": self.choice(("title", "body", "body", "code", None)),
@@ -231,7 +256,9 @@ class _Maker(random.Random):
                 for name in ("must", "should", "must_not")
             },
             "sort_by": self.maybe(
-                self.some(lambda: self.maybe({"field_name": self.choice(sortable), "direction": self.choice(directions)}), 3),
+                self.some(
+                    lambda: self.maybe({"field_name": self.choice(sortable), "direction": self.choice(directions)}), 3
+                ),
                 0.5,
             ),
             "paging": self.paging(),
@@ -264,7 +291,10 @@ class _Maker(random.Random):
     def log(self, id_name: str, make, calls: int) -> list[dict]:
         """Calls in shuffled order, some delivered twice, with clocks that tie and disagree with the ids."""
         rows = [
-            make() | {id_name: call_id, "sent_at": datetime(2025, 3, 1) + timedelta(hours=call_id // 1500 - self.randint(0, 30))}
+            make() | {
+                id_name: call_id,
+                "sent_at": datetime(2025, 3, 1) + timedelta(hours=call_id // 1500 - self.randint(0, 30)),
+            }
             for call_id in self.sample(range(1_000_000), calls)
         ]
         rows += self.sample(rows, calls // 10)
@@ -283,7 +313,9 @@ def write_table(folder: Path, name: str, rows: list[dict], file_name: str | None
 def write_awkward_tables(folder: Path, seed: int) -> None:
     """Write every table that some job reads."""
     make = _Maker(seed)
-    stored = {(row["index_name"], row["index_type"], row["doc_id"]): row for row in (make.stored_doc() for _ in range(700))}
+    stored = {
+        (row["index_name"], row["index_type"], row["doc_id"]): row for row in (make.stored_doc() for _ in range(700))
+    }
     searches = make.log("search_id", make.text_search, 150)
     graded = [searches[0]] * 30 + searches[:60]
     tables = {
@@ -298,13 +330,21 @@ def write_awkward_tables(folder: Path, seed: int) -> None:
         "field_queries": make.log("query_id", make.field_query, 900),
         "saved_searches": [make.saved_search() | {"saved_id": number} for number in range(60)],
         "judgments": [
-            make.address() | {"judgment_id": number, "search_id": make.choice(graded)["search_id"], "grade": make.maybe(make.randint(0, 3))}
+            make.address() | {
+                "judgment_id": number,
+                "search_id": make.choice(graded)["search_id"],
+                "grade": make.maybe(make.randint(0, 3)),
+            }
             for number in range(1200)
         ],
         "documents": [{"doc_id": number, "text": make.text(30), "lang": make.maybe("de")} for number in range(200)],
         "benchmark": [{"item_id": number, "text": make.text(15)} for number in range(20)],
-        "pages": [{"page_id": number, "url": make.choice(("https://a.example/DE", "dev", None))} for number in range(9)],
-        "conversations": [{"conv_id": 1, "turn": make.maybe(2, 0.3), "role": "user", "text": make.text(30)} for _ in range(30)],
+        "pages": [
+            {"page_id": number, "url": make.choice(("https://a.example/DE", "dev", None))} for number in range(9)
+        ],
+        "conversations": [
+            {"conv_id": 1, "turn": make.maybe(2, 0.3), "role": "user", "text": make.text(30)} for _ in range(30)
+        ],
         "orders": [
             {
                 "o_orderkey": number,

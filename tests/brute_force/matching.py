@@ -90,7 +90,11 @@ def _unit_test(leaf):
 def phrase_starts(words, phrase, slack=0):
     def fits(start):
         places = [
-            {place for place in range(max(start + at, 0), start + at + slack + 1) if words[place : place + 1] == (word,)}
+            {
+                place
+                for place in range(max(start + at, 0), start + at + slack + 1)
+                if words[place : place + 1] == (word,)
+            }
             for at, word in enumerate(phrase)
         ]
         in_place = any(start + at in found for at, found in enumerate(places))
@@ -109,14 +113,18 @@ class Corpus:
     @staticmethod
     def _statistics(documents, field):
         filled = [found for document in documents if (found := units(document, field))]
-        return len(filled), sum(map(len, filled)) / len(filled), Counter(unit for found in filled for unit in set(found))
+        return len(filled), sum(map(len, filled)) / len(filled), Counter(
+            unit for found in filled for unit in set(found)
+        )
 
     def hits(self, query, index_names=(), index_types=()):
         """The matching documents in scope, by address, each with its ``score``."""
         for leaf in leaves(query):
             unit_test(leaf)
         chosen = [documents for name, documents in self.collections.items() if not index_names or name in index_names]
-        in_scope = (one for documents in chosen for one in documents if not index_types or one["index_type"] in index_types)
+        in_scope = (
+            one for documents in chosen for one in documents if not index_types or one["index_type"] in index_types
+        )
         return [one | {"score": score} for one in in_scope if (score := self.score(query, one)) is not None]
 
     def score(self, query, document):

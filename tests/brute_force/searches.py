@@ -59,7 +59,9 @@ def _first_hits(tables, query_type, fields):
             value, answer = query["field_value"], (None, None)
             with suppress(RequestError):
                 if query["field_name"] in fields:
-                    leaf = clause_query(query_type, query["field_name"], value if query_type == "regexp" else (value or "").lower())
+                    leaf = clause_query(
+                        query_type, query["field_name"], value if query_type == "regexp" else (value or "").lower()
+                    )
                     hits = corpus.hits(leaf, [query["index_name"]])
                     answer = len(hits), ["/".join(address(hit)[1:]) for hit in hits[:10]]
             yield query["query_id"], *answer
@@ -135,7 +137,10 @@ def _clauses(request):
 def _clause_group(request):
     clauses = _clauses(request)
     return Group(
-        **{name: [clause_query(kind, field, value) for occur, _, field, kind, value in clauses if occur == name] for name in LISTS}
+        **{
+            name: [clause_query(kind, field, value) for occur, _, field, kind, value in clauses if occur == name]
+            for name in LISTS
+        }
     )
 
 
@@ -210,7 +215,9 @@ def request_top_hits(tables):
 
 
 def request_highlights(tables):
-    for request, hits in _structured(tables, lambda kind, field: kind in ("term", "prefix", "match") and field in WORDS):
+    for request, hits in _structured(
+        tables, lambda kind, field: kind in ("term", "prefix", "match") and field in WORDS
+    ):
         field = dig(request, "highlight.field_name")
         for hit in hits[:10] if dig(request, "highlight.enabled") else ():
             text = hit[field] if field in WORDS else None
@@ -220,7 +227,11 @@ def request_highlights(tables):
 
 def request_sorted_pages(tables):
     for request, hits in _structured(tables, lambda kind, _: kind == "match_all"):
-        sort = [entry for entry in _sort(request) if entry[0] in ("price", "stock", "published_at", "status", "code", "ratings")]
+        sort = [
+            entry
+            for entry in _sort(request)
+            if entry[0] in ("price", "stock", "published_at", "status", "code", "ratings")
+        ]
         for hit_no, hit in _page(request, in_order(hits, sort)):
             yield request["request_id"], hit_no, *address(hit), len(hits)
 
@@ -231,10 +242,16 @@ def _plain_form(form, kinds):
         case [("match_all", body)] if body == {}:
             return EVERYTHING
         case [("bool", dict(lists))]:
-            return Group(**{name: [_plain_form(member, kinds) for member in members] for name, members in lists.items()})
+            return Group(
+                **{name: [_plain_form(member, kinds) for member in members] for name, members in lists.items()}
+            )
         case [(kind, dict(body))] if len(body) == 1:
             match kind, *next(iter(body.items())):
-                case ("term", "status" | "code" | "tags" as field, str(value)) | ("match", "title" | "body" as field, str(value)):
+                case ("term", "status" | "code" | "tags" as field, str(value)) | (
+                    "match",
+                    "title" | "body" as field,
+                    str(value),
+                ):
                     return Leaf(kind, field, value)
                 case "range", "price" | "stock" as field, dict(bounds):
                     return Group(must=[_bound(field, name, value) for name, value in bounds.items()])
@@ -251,7 +268,9 @@ def _plain_raw(tables, kinds):
     for request in tables.calls("search_requests"):
         with suppress(RequestError):
             raw = json_object(request["raw_query"])
-            yield request, raw, corpus.hits(_plain_form(dig(raw, "query"), kinds), request["index_names"], request["index_types"])
+            yield request, raw, corpus.hits(
+                _plain_form(dig(raw, "query"), kinds), request["index_names"], request["index_types"]
+            )
 
 
 def raw_bool_query_totals(tables):
@@ -261,7 +280,9 @@ def raw_bool_query_totals(tables):
 
 def raw_query_search(tables):
     for request, raw, hits in _plain_raw(tables, ("match_all", "term", "range")):
-        sort = _sort(request) or [(field, way == "desc") for entry in raw.get("sort", ()) for field, way in entry.items()]
+        sort = _sort(request) or [
+            (field, way == "desc") for entry in raw.get("sort", ()) for field, way in entry.items()
+        ]
         if all(field in ("price", "stock", "published_at") for field, _ in sort):
             for hit_no, hit in _page(request, in_order(hits, sort), raw.get("from"), raw.get("size")):
                 yield request["request_id"], hit_no, *address(hit), len(hits)
@@ -317,7 +338,8 @@ def _passages(request, query, hit):
 def highlight_fragments(tables):
     for request, query, _, page in _served(tables, _is_highlighted):
         for hit_no, hit in page or ():
-            yield request["request_id"], hit_no, *address(hit), request["highlight"]["field_name"], *_passages(request, query, hit)
+            field = request["highlight"]["field_name"]
+            yield request["request_id"], hit_no, *address(hit), field, *_passages(request, query, hit)
 
 
 def serve_search_requests(tables):
@@ -333,7 +355,9 @@ def serve_search_requests(tables):
 
 def raw_query_full_language(tables):
     for request, query, total, page in _served(tables, lambda request: request["raw_query"] is not None):
-        yield "search", request["request_id"], query is None, total, query and ["/".join(address(hit)) for _, hit in page]
+        yield "search", request["request_id"], query is None, total, query and [
+            "/".join(address(hit)) for _, hit in page
+        ]
     corpus, deleted = Corpus(tables.rows("stored_docs")), set()
     for purge in tables.calls("purge_requests"):
         total = None

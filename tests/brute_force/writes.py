@@ -151,7 +151,11 @@ def write_outcomes(tables):
 
 def search_after_writes(tables):
     def hits(store):
-        live = {at: tokens(string(document.get("title"))) for at, document in store.items() if document.get("status") == "live"}
+        live = {
+            at: tokens(string(document.get("title")))
+            for at, document in store.items()
+            if document.get("status") == "live"
+        }
         return {at for at, words in live.items() if "kettle" in words or "lantern" in words}
 
     final = _replayed(tables)
@@ -178,7 +182,9 @@ def create_index_and_load(tables):
     for line in read_lines(tables):
         given = {name: dig(line["document"], name) for name in readers}
         faults = ["bad_json"] * (line["document"] is None) + ["no_id"] * (line["doc_id"] is None)
-        faults += [f"bad_{name}" for name, read in readers.items() if given[name] is not None and read(given[name]) is None]
+        faults += [
+            f"bad_{name}" for name, read in readers.items() if given[name] is not None and read(given[name]) is None
+        ]
         if faults:
             yield line["line_id"], faults[0], None, None, None, None, None
         else:
@@ -228,7 +234,9 @@ def put_mappings(tables):
             for path in () if clashes else offered:
                 known.setdefault(path, [offered[path], command["command_id"], 0])
     for name, types in collections.items():
-        yield from ((name, index_type, path, *facts) for index_type, known in types.items() for path, facts in known.items())
+        yield from (
+            (name, index_type, path, *facts) for index_type, known in types.items() for path, facts in known.items()
+        )
 
 
 def scalars(value, path=()):
@@ -249,7 +257,9 @@ def infer_mappings(tables):
     ]
     for field, values in grouped(seen, lambda value: value[:2]).items():
         first = values[0][3]
-        yield *field, first, len({value[2] for value in values}), len({value[2] for value in values if value[3] != first})
+        yield *field, first, len({value[2] for value in values}), len(
+            {value[2] for value in values if value[3] != first}
+        )
 
 
 def _title_tokens(store):

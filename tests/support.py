@@ -33,7 +33,9 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
 
 def frame(spark: SparkSession, table: str, rows: Iterable[dict]) -> DataFrame:
     """Rows with the schema of a table. Unless they say otherwise they belong to the products of one shop."""
-    return spark.createDataFrame([{"index_name": "shop", "index_type": "product"} | row for row in rows], SCHEMAS[table])
+    return spark.createDataFrame(
+        [{"index_name": "shop", "index_type": "product"} | row for row in rows], SCHEMAS[table]
+    )
 
 
 def final_plan(rows: DataFrame) -> str:
@@ -42,6 +44,12 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().rpartition("== Initial Plan ==")[0] or planned(rows)
 
 
+def scans_of(table: str, rows: DataFrame) -> int:
+    """How often running the DataFrame reads the table."""
+    with settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": 1000}):
+        return final_plan(rows).count(f"/{table}.parquet")
+
+
 def planned(rows: DataFrame) -> str:
     """The physical plan before anything runs."""
     return rows._jdf.queryExecution().executedPlan().toString()

@@ -45,7 +45,9 @@ def test_search_values_and_documents_are_tokenized_alike(spark):
 
 def test_wildcards_match_whole_terms_and_their_anchors_lose_none(spark):
     def passes(pattern, term):
-        return shares_anchor(patterns.wildcard_anchors(pattern), term) & F.regexp_like(term, patterns.wildcard_regexp(pattern))
+        return shares_anchor(patterns.wildcard_anchors(pattern), term) & F.regexp_like(
+            term, patterns.wildcard_regexp(pattern)
+        )
 
     terms = strings("a.\n", 4)
     for pattern, found in terms_where(spark, strings("a.*?", 5), terms, passes).items():
@@ -62,7 +64,9 @@ def test_regexp_anchors_lose_no_match(spark):
     chance, terms = random.Random(2), strings("ab|", 4)
     parts = ("a", "b", "ab", "a?", "b*", "a+", "b{0}", "|", "(a|bb)", "(ab|)", "(a|b)?", "(?:b|a)", "[a|]", r"\|", ".")
     searched = {"".join(chance.choices(parts, k=chance.randint(0, 4))) for _ in range(900)}
-    found = terms_where(spark, searched, terms, lambda regexp, term: shares_anchor(patterns.regexp_anchors(regexp), term))
+    found = terms_where(
+        spark, searched, terms, lambda regexp, term: shares_anchor(patterns.regexp_anchors(regexp), term)
+    )
     for regexp, candidates in found.items():
         assert {term for term in terms if re.fullmatch(regexp, term)} <= set(candidates), regexp
     assert sum(len(candidates) < len(terms) for candidates in found.values()) > len(found) / 5
@@ -71,7 +75,9 @@ def test_regexp_anchors_lose_no_match(spark):
 @pytest.mark.parametrize("edits", [0, 1, 2])
 def test_fuzzy_anchors_lose_no_term_within_reach(spark, edits):
     terms = strings("ab𝐚", 4)
-    found = terms_where(spark, terms, terms, lambda word, term: shares_anchor(patterns.fuzzy_anchors(word, F.lit(edits)), term))
+    found = terms_where(
+        spark, terms, terms, lambda word, term: shares_anchor(patterns.fuzzy_anchors(word, F.lit(edits)), term)
+    )
     for word, candidates in found.items():
         assert {term for term in terms if distance(word, term) <= edits} <= set(candidates), word
 

@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 from shelfscan import MappingError, cli
 from shelfscan.jobs import lookups, quality, requests, schemas, statistics, text_searches, writes
 from shelfscan.operators.mappings import declared_schema, extend_schema
+from shelfscan.schema import KEYWORD
 from shelfscan.sources.tables import read_table
 from shelfscan.sources.versions import IncrementalTable, VersionedTable
 from tests.awkward_tables import write_table
@@ -73,21 +74,34 @@ def test_a_bulk_save_keeps_all_fields_and_its_output_is_the_next_input(spark, gi
     (saved,) = read_table(spark, output, "stored_docs").collect()
     assert (saved.title, saved.tags, saved.stock, saved.published_at) == (None, ["lone"], 12, datetime(1970, 1, 1))
     assert (saved.seller, saved.extra) == ((None, "x", None), '{"box":{"a":[1]}}')
-    assert sorted(read_table(spark, output, "skipped").select("line_id", "fault").collect()) == [(2, "no_id"), (3, "bad_json")]
+    assert sorted(read_table(spark, output, "skipped").select("line_id", "fault").collect()) == [
+        (2, "no_id"),
+        (3, "bad_json"),
+    ]
     assert lookups.term_keyword_search(spark, output, [("tags", "lone")]).count() == 1
 
 
 def test_updates_merge_undeclared_fields_at_any_depth(spark, given, output):
-    stored = {"doc_id": "1", "published_at": datetime(2024, 1, 1, 0, 0, 0, 5), "extra": '{"a": {"b": {"c": 1, "d": 2}}, "e": {"f": 1}}'}
+    stored = {
+        "doc_id": "1",
+        "published_at": datetime(2024, 1, 1, 0, 0, 0, 5),
+        "extra": '{"a": {"b": {"c": 1, "d": 2}}, "e": {"f": 1}}',
+    }
     changes = [{"a": {"b": {"c": 3}}}, {"e": None}, {"e": {"g": [1]}}, {"a": {"b": {"h": {}}}, "seller": {}}]
-    log = [{"write_id": at, "doc_id": "1", "op": "update", "payload": json.dumps({"doc": doc})} for at, doc in enumerate(changes)]
+    log = [
+        {"write_id": at, "doc_id": "1", "op": "update", "payload": json.dumps({"doc": doc})}
+        for at, doc in enumerate(changes)
+    ]
     log += [log[0] | {"write_id": 8, "doc_id": "2"}, log[0] | {"write_id": 9, "payload": "{}"}]
     writes.replay_write_log(spark, given(stored_docs=[stored], doc_writes=log[::-1]), output)
 
     (updated,) = read_table(spark, output, "stored_docs").collect()
     assert json.loads(updated.extra) == {"a": {"b": {"c": 3, "d": 2, "h": {}}}, "e": {"g": [1]}}
     assert (updated.published_at, updated.seller) == (stored["published_at"], (None, None, None))
-    assert sorted(read_table(spark, output, "failed").select("write_id", "fault").collect()) == [(8, "missing"), (9, "no_doc")]
+    assert sorted(read_table(spark, output, "failed").select("write_id", "fault").collect()) == [
+        (8, "missing"),
+        (9, "no_doc"),
+    ]
 
 
 def test_generated_ids_are_the_same_in_every_run(spark, given):
@@ -97,11 +111,24 @@ def test_generated_ids_are_the_same_in_every_run(spark, given):
 
 
 def test_a_rejected_mapping_does_not_block_later_ones(spark, given, output):
-    offers = [{"a": "text"}, {"a": "long", "b": "text"}, {"b": "long", "c": "text"}, {"c": "long", "d": "text"}, {"d": "long"}]
+    offers = [
+        {"a": "text"},
+        {"a": "long", "b": "text"},
+        {"b": "long", "c": "text"},
+        {"c": "long", "d": "text"},
+        {"d": "long"},
+    ]
     texts = [json.dumps({"properties": {name: {"type": kind} for name, kind in offer.items()}}) for offer in offers]
-    commands = [{"command_id": at, "op": "put_mapping" if at else "create", "mappings": text} for at, text in enumerate(texts)]
+    commands = [
+        {"command_id": at, "op": "put_mapping" if at else "create", "mappings": text} for at, text in enumerate(texts)
+    ]
     fields = schemas.put_mappings(spark, given(index_commands=commands), output)
-    assert sorted(row[2:] for row in fields.collect()) == [("a", "text", 0, 1), ("b", "long", 2, 0), ("c", "text", 2, 1), ("d", "long", 4, 0)]
+    assert sorted(row[2:] for row in fields.collect()) == [
+        ("a", "text", 0, 1),
+        ("b", "long", 2, 0),
+        ("c", "text", 2, 1),
+        ("d", "long", 4, 0),
+    ]
     refused = read_table(spark, output, "refused").select("command_id", "fault")
     assert sorted(refused.collect()) == [(1, "type_conflict: a"), (3, "type_conflict: c")]
 
@@ -114,18 +141,28 @@ def test_a_malformed_schema_is_refused_before_anything_is_written(spark, tmp_pat
 
 
 def test_a_declared_schema_may_nest(spark, given, output):
-    payloads = ['{"id": 1, "box": {"width": 3}, "note": "x"}', '{"id": 1, "box": {"width": 300}}', '{"id": 1, "box": 3}']
+    payloads = [
+        '{"id": 1, "box": {"width": 3}, "note": "x"}',
+        '{"id": 1, "box": {"width": 300}}',
+        '{"id": 1, "box": 3}',
+    ]
     mappings = '{"properties": {"box": {"properties": {"width": {"type": "byte"}}}}}'
     folder = given(bulk_docs=[{"line_id": at, "payload": payload} for at, payload in enumerate(payloads)])
     schemas.create_index_and_load(spark, folder, output, mappings)
     assert read_table(spark, output, "documents").select("box.width", "extra").collect() == [(3, '{"note":"x"}')]
-    assert sorted(read_table(spark, output, "quarantine").select("line_id", "outcome").collect()) == [(1, "bad_box"), (2, "bad_box")]
+    assert sorted(read_table(spark, output, "quarantine").select("line_id", "outcome").collect()) == [
+        (1, "bad_box"),
+        (2, "bad_box"),
+    ]
 
 
 def test_schemas_grow_but_fields_keep_their_type(spark, tmp_path):
     existing = T.StructType.fromDDL("a string, box struct<width: int>")
-    offered = declared_schema('{"properties": {"box": {"properties": {"unit": {"type": "keyword"}}}, "n": {"type": "long"}}}')
-    assert extend_schema(existing, offered) == T.StructType.fromDDL("a string, box struct<width: int, unit: string>, n bigint")
+    offered = declared_schema(
+        '{"properties": {"box": {"properties": {"unit": {"type": "keyword"}}}, "n": {"type": "long"}}}'
+    )
+    box = T.StructType().add("width", "integer").add("unit", "string", metadata=KEYWORD)
+    assert extend_schema(existing, offered) == T.StructType().add("a", "string").add("box", box).add("n", "long")
     with pytest.raises(MappingError, match="stock"):
         schemas.reindex_with_new_mapping(spark, str(tmp_path), suffix="")
 
@@ -139,8 +176,12 @@ def test_chosen_collections_are_read_from_their_own_folders(spark, awkward):
 
 def test_every_call_gets_a_response_even_an_empty_one(spark, given, output):
     calls = [(1, "lamp", {"page_num": 9, "page_size": 1}), (1, "nothing", None), (1, "LAMP", None), (4, None, None)]
-    log = [dict(zip(("search_id", "call_id", "search_text", "paging"), (at, *call))) for at, call in enumerate(calls, 1)]
-    text_searches.composite_search(spark, given(stored_docs=[{"doc_id": "1", "title": "lamp"}], text_searches=log), output)
+    log = [
+        dict(zip(("search_id", "call_id", "search_text", "paging"), (at, *call))) for at, call in enumerate(calls, 1)
+    ]
+    text_searches.composite_search(
+        spark, given(stored_docs=[{"doc_id": "1", "title": "lamp"}], text_searches=log), output
+    )
     page = {"page_num": 9, "page_size": 1, "total_num": 1, "total_page": 1}
     responses = {call_id: json.loads(text) for call_id, text in read_table(spark, output, "responses").collect()}
     assert responses == {1: {"page": page, "data": [], "data_att": [{"title": "lamp"}]}, 4: {"data": []}}
@@ -152,15 +193,23 @@ def test_served_responses_hold_marked_documents(spark, given, output):
     log = [request | {"request_id": 1, "must": [clause]}, request | {"request_id": 2}]
     stored = [{"doc_id": "1", "price": 2.0, "seller": {"name": "Oak & Co"}}]
     requests.serve_search_requests(spark, given(stored_docs=stored, search_requests=log), output)
-    assert read_table(spark, output, "responses").collect() == [(1, '{"data":[{"price":2,"seller":{"name":"<b>Oak</b> & Co"}}]}')]
+    assert read_table(spark, output, "responses").collect() == [
+        (1, '{"data":[{"price":2,"seller":{"name":"<b>Oak</b> & Co"}}]}')
+    ]
     assert read_table(spark, output, "rejected").collect() == [(2, None, "no_fields")]
 
 
 def test_later_grades_do_not_influence_learned_scores(spark, awkward, given):
-    later = {search["search_id"] for search in awkward.rows("text_searches") if search["sent_at"] >= datetime(2025, 3, 22)}
-    regraded = [one | {"grade": one["grade"] and 3} if one["search_id"] in later else one for one in awkward.rows("judgments")]
+    later = {
+        search["search_id"] for search in awkward.rows("text_searches") if search["sent_at"] >= datetime(2025, 3, 22)
+    }
+    regraded = [
+        one | {"grade": one["grade"] and 3} if one["search_id"] in later else one for one in awkward.rows("judgments")
+    ]
     folder = given(judgments=regraded, **{name: awkward.rows(name) for name in ("stored_docs", "text_searches")})
-    before, after = (sorted(quality.learn_to_rank(spark, data).drop("gain").collect()) for data in (awkward.folder, folder))
+    before, after = (
+        sorted(quality.learn_to_rank(spark, data).drop("gain").collect()) for data in (awkward.folder, folder)
+    )
     assert before == after and len({row.score for row in before}) > 1
 
 

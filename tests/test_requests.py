@@ -76,6 +76,13 @@ def test_page_and_order_are_laid_over_a_raw_query():
     assert (laid.skip, laid.size, laid.sort) == (40, 20, [("price", False)])
 
 
+def test_an_unreadable_slice_matters_only_without_a_page():
+    text = '{"query": {"match_all": {}}, "from": "x"}'
+    assert SearchRequest(raw_query=text, page=Page()).resolve(DOCUMENTS).skip == 0
+    with pytest.raises(RequestError):
+        query_of(raw_query=text)
+
+
 def test_requests_are_read_from_json():
     given = {"must": [{"field": "title", "value": "x"}], "page": {"number": 0}, "order": [{"field": "price"}]}
     request = SearchRequest.from_dict(given)
@@ -135,7 +142,12 @@ def test_raw_forms(form, expected):
 
 def test_raw_sort_entries():
     entries = ["_score", "price", {"stock": {"order": "desc"}}, {"code": "DESC"}]
-    assert raw({"match_all": {}}, sort=entries).sort == [("_score", True), ("price", False), ("stock", True), ("code", False)]
+    assert raw({"match_all": {}}, sort=entries).sort == [
+        ("_score", True),
+        ("price", False),
+        ("stock", True),
+        ("code", False),
+    ]
 
 
 @pytest.mark.parametrize(

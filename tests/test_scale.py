@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfscan.functions.relevance import best_first
-from shelfscan.operators import history, matching, results, sharding
+from shelfscan.jobs import field_queries
+from shelfscan.operators import history, matching, results, sharding, write_log
 from shelfscan.operators.batch import SearchBatch
 from shelfscan.operators.index import ShardedIndex
 from shelfscan.operators.passages import best_documents
@@ -18,8 +19,8 @@ from shelfscan.operators.sequences import number_rows, with_previous_max, with_p
 from shelfscan.operators.skew import BROADCAST_SETTING, lookup_join, top_rows
 from shelfscan.plans.request_table import standing_searches, typed_searches
 from shelfscan.sources.tables import read_table
-from tests import test_job_results as expectations
-from tests.support import assert_same_rows, final_plan, frame, planned, settings
+from tests.expectations import assert_right_result
+from tests.support import assert_same_rows, final_plan, frame, planned, scans_of, settings
 
 LARGE_DATA = {
     "spark.sql.autoBroadcastJoinThreshold": -1,
@@ -41,20 +42,22 @@ def like_large_data(spark):
 
 
 @pytest.mark.parametrize("dataset", ["awkward-2"])
-class TestSameResults:
-    @pytest.mark.parametrize(
-        "job", ["batch_multi_match_search", "batch_phrase_search", "export_all_pages", "tune_scoring_parameters"]
-    )
-    def test_statements(self, job, rows, tables):
-        expectations.test_job_equals_its_statement(job, rows, tables)
-
-    @pytest.mark.parametrize("job", ["serve_search_requests", "get_as_of_writes", "write_outcomes", "put_mappings"])
-    def test_models(self, job, rows, tables):
-        expectations.test_job_equals_its_model(job, rows, tables)
-
-    @pytest.mark.parametrize("job", ["replay_all_changes"])
-    def test_all_logs(self, rows, tables):
-        expectations.test_all_logs_replayed_together_equal_one_call_after_the_other(rows, tables)
+@pytest.mark.parametrize(
+    "job",
+    [
+        "serve_search_requests",
+        "replay_all_changes",
+        "batch_multi_match_search",
+        "batch_phrase_search",
+        "export_all_pages",
+        "get_as_of_writes",
+        "write_outcomes",
+        "put_mappings",
+        "tune_scoring_parameters",
+    ],
+)
+def test_job_returns_the_same_rows(job, rows, tables):
+    assert_right_result(job, rows, tables)
 
 
 def skewed_store(spark, size):
@@ -68,7 +71,9 @@ def skewed_store(spark, size):
 
 
 def test_hot_collections_are_spread_whether_by_documents_or_by_queries(spark):
-    searches = spark.range(900).selectExpr("concat('c', if(id % 3 = 0, 1, id % 500)) AS index_name", "concat('w', id) AS search_text")
+    searches = spark.range(900).selectExpr(
+        "concat('c', if(id % 3 = 0, 1, id % 500)) AS index_name", "concat('w', id) AS search_text"
+    )
     store, batch = skewed_store(spark, 1500), SearchBatch(typed_searches(searches, "title"))
     layout = sharding.Layout(store, batch)
     for placed, size in ((layout.place_documents(store, ["doc_id"]), 1500), (layout.place_queries(batch.queries), 900)):
@@ -84,6 +89,15 @@ def test_neither_tokens_nor_hits_are_shuffled(spark):
     assert set(exchanges) == {"shufflepartitionidpassthrough"}
 
 
+def test_vocabulary_and_postings_share_one_shuffle_of_the_documents(spark, awkward):
+    assert scans_of("stored_docs", field_queries.batch_prefix_search(spark, awkward.folder)) == 1
+
+
+def test_a_replay_shuffles_the_store_once(spark, awkward):
+    store, writes = (read_table(spark, awkward.folder, name) for name in ("stored_docs", "doc_writes"))
+    assert scans_of("stored_docs", write_log.replay(store, write_log.with_fault(writes))) == 1
+
+
 def test_a_page_beyond_what_one_task_should_merge_is_exact(spark):
     searches = spark.sql(
         """SELECT explode(array(0, 10998, 11000, 9000000000)) AS skip, 5 AS size,
@@ -99,7 +113,10 @@ def test_a_page_beyond_what_one_task_should_merge_is_exact(spark):
 
 def test_a_query_may_have_any_number_of_clauses(spark):
     words = [f"w{number}" for number in range(130)]
-    titles = {"all": words, **{word: [other for other in words if other != word] for word in ("w0", "w63", "w64", "w129")}}
+    titles = {
+        "all": words,
+        **{word: [other for other in words if other != word] for word in ("w0", "w63", "w64", "w129")},
+    }
     store = frame(spark, "stored_docs", ({"doc_id": key, "title": " ".join(held)} for key, held in titles.items()))
     saved = frame(spark, "saved_searches", [{"saved_id": 1, "index_types": [], "field_name": "title", "must": words}])
     hits = matching.boolean_hits(ShardedIndex(store, SearchBatch(standing_searches(saved, ["title"]))))
@@ -108,14 +125,18 @@ def test_a_query_may_have_any_number_of_clauses(spark):
 
 def test_passage_hits_do_not_depend_on_blocks_and_groups(spark, awkward):
     documents, passages = (read_table(spark, awkward.folder, name) for name in ("documents", "benchmark"))
-    hits = best_documents(documents, passages, 5, block_size=15, group_size=7).select("item_id", "hit_no", "doc_id", "score")
-    expectations.test_job_equals_its_statement("long_query_search", hits.toArrow().to_pylist(), awkward)
+    hits = best_documents(documents, passages, 5, block_size=15, group_size=7).select(
+        "item_id", "hit_no", "doc_id", "score"
+    )
+    assert_right_result("long_query_search", hits.toArrow().to_pylist(), awkward)
 
 
 def test_running_values_carry_across_the_parts_of_a_hot_group(spark):
     rows = spark.range(600).selectExpr("id", "if(id % 2 = 0, 5, id % 11) AS key", "pmod(hash(id), 1000) AS value")
     traced = with_previous_max(rows, ["key"], ["id"], highest=F.col("value"))
-    traced = number_rows(with_previous_sum(traced, ["key"], ["id"], total=F.col("value")), [F.col("id")], "place", ["key"])
+    traced = number_rows(
+        with_previous_sum(traced, ["key"], ["id"], total=F.col("value")), [F.col("id")], "place", ["key"]
+    )
     found = sorted(traced.collect())
     for key in range(11):
         group = [row for row in found if row.key == key]
@@ -126,7 +147,9 @@ def test_running_values_carry_across_the_parts_of_a_hot_group(spark):
 
 
 def test_a_lookup_join_lets_adaptive_execution_split_a_hot_key(spark):
-    rows = spark.range(0, 60_000, numPartitions=8).selectExpr("if(id % 2 = 0, 0, id % 1000) AS key", "md5(string(id)) AS load")
+    rows = spark.range(0, 60_000, numPartitions=8).selectExpr(
+        "if(id % 2 = 0, 0, id % 1000) AS key", "md5(string(id)) AS load"
+    )
     thresholds = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",

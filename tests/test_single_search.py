@@ -8,10 +8,9 @@ from contextlib import suppress
 import pytest
 
 from shelfscan import Clause, Highlight, Mapping, Order, Page, RequestError, SearchRequest
-from shelfscan import find, respond, search, search_all_pages, search_list, search_map
 from shelfscan.operators.purging import delete_matching
 from shelfscan.operators.reads import get_by_ids
-from shelfscan.operators.search import find_each
+from shelfscan.operators.search import find, find_each, respond, search, search_all_pages, search_list, search_map
 from shelfscan.schema import ADDRESS, DOCUMENTS
 from shelfscan.sources.tables import read_table
 from tests.awkward_tables import FIELDS, VALUES
@@ -35,7 +34,9 @@ def corpus(awkward):
 @pytest.fixture(scope="module")
 def shop(spark):
     titles = {"1": "Copper Kettle", "2": "kettle, kettles & KETTLE", "3": None}
-    return frame(spark, "stored_docs", ({"doc_id": key, "title": title, "price": float(key)} for key, title in titles.items()))
+    return frame(
+        spark, "stored_docs", ({"doc_id": key, "title": title, "price": float(key)} for key, title in titles.items())
+    )
 
 
 @pytest.mark.parametrize("query_type", VALUES)
@@ -81,7 +82,9 @@ def test_pages_in_turn_give_the_unpaged_order(store):
         return SearchRequest(must=EVERYTHING, order=[Order("ratings", "desc"), Order("code")], page=page)
 
     whole = sorted(search_all_pages(store, request(None)).select("hit_no", *ADDRESS).collect())
-    paged = [search(store, request(Page(number, 200))).hits.select("hit_no", *ADDRESS).collect() for number in (1, 2, 3, 4)]
+    paged = [
+        search(store, request(Page(number, 200))).hits.select("hit_no", *ADDRESS).collect() for number in (1, 2, 3, 4)
+    ]
     assert [hit for page in paged for hit in page] == whole
     assert [hit.hit_no for hit in whole] == list(range(1, store.count() + 1))
 
@@ -151,7 +154,8 @@ def test_ids_are_fetched_in_the_order_asked_for(shop):
 def test_any_table_can_be_searched_by_its_own_types(spark):
     rows = spark.sql(
         """SELECT 1 AS id, DATE '2024-06-01' AS day, 19.99F AS fee, 1.10BD AS rate,
-                  array(named_struct('label', 'Dark red', 'left', 2), named_struct('label', 'blue', 'left', 0)) AS kinds"""
+                  array(named_struct('label', 'Dark red', 'left', 2),
+                        named_struct('label', 'blue', 'left', 0)) AS kinds"""
     )
     clauses = [Clause("day", "2024-06-01"), Clause("fee", "19.99"), Clause("rate", "1.1")]
     clauses += [Clause("kinds.label", "RED"), Clause("kinds.left", 0), Clause("kinds.label.keyword", "blue")]

@@ -8,8 +8,8 @@ import pytest
 
 from shelfscan.cli import JOBS
 from shelfscan.jobs import streams
-from tests import test_job_results as expectations
 from tests.awkward_tables import write_table
+from tests.expectations import assert_right_result
 from tests.support import stopped_at_write
 
 
@@ -29,14 +29,20 @@ def test_a_stream_resumes_without_losing_or_repeating_anything(spark, awkward, t
     with stopped_at_write(last_table, after=2):
         JOBS[job](spark, awkward.folder, str(tmp_path))
     rows = JOBS[job](spark, awkward.folder, str(tmp_path)).toArrow().to_pylist()
-    check = expectations.test_job_equals_its_model if job in expectations.MODELS else expectations.test_job_equals_its_statement
-    check(job, rows, awkward)
+    assert_right_result(job, rows, awkward)
 
 
 def test_late_writes_fall_into_their_place(spark, tmp_path):
     def deliver(name, *writes):
         rows = [
-            {"index_name": "shop", "index_type": "t", "write_id": at, "doc_id": doc_id, "op": op, "payload": json.dumps(payload)}
+            {
+                "index_name": "shop",
+                "index_type": "t",
+                "write_id": at,
+                "doc_id": doc_id,
+                "op": op,
+                "payload": json.dumps(payload),
+            }
             for at, doc_id, op, payload in writes
         ]
         write_table(tmp_path / "doc_writes.parquet", "doc_writes", rows, file_name=name)
