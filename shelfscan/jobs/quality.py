@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from shelfscan.operators import evaluation, learning
 from shelfscan.operators.evaluation import PAIR
 from shelfscan.sources.scratch import materialize
+from shelfscan.sources.tables import read_table
 from shelfscan.sources.workspace import Workspace
 
 
@@ -43,16 +44,18 @@ def tune_scoring_parameters(
 
 
 def learn_to_rank(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, split: str = "2025-03-22"
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, split: str = "2025-03-22", model_dir: str = ""
 ) -> DataFrame:
     """Learn a ``model`` from the searches before ``split`` and score the graded pairs of the later ones.
 
     ``report`` sets its agreement on those against simply counting the searched words in the title.
+    With ``model_dir``, the output folder of an earlier run, that run's model scores and none is trained.
     """
-    space = Workspace(spark, data_dir, output_dir, run=("learn", split))
+    space = Workspace(spark, data_dir, output_dir, run=("learn", split, model_dir))
     examples = materialize(learning.features(_graded_pairs(space), space.read_spread("stored_docs")))
     is_earlier = F.col("sent_at") < F.lit(split).cast("timestamp_ntz")
-    model = space.publish("model", learning.train(examples.where(is_earlier)))
+    learned = read_table(spark, model_dir, "model") if model_dir else learning.train(examples.where(is_earlier))
+    model = space.publish("model", learned)
 
     scored = learning.with_learned_score(examples.where(~is_earlier), model)
     report = evaluation.agreement(scored.select("search_id", "gain", F.array("score", "title_words").alias("scores")))

@@ -35,11 +35,9 @@ def vocabulary_sizes(documents: DataFrame, fields: Sequence[str]) -> DataFrame:
         F.count("token").alias("tokens"),
         F.hll_sketch_agg("token", SKETCH_BITS).alias("sketch"),
     )
-    return collections.rollup("index_name").agg(
-        F.sum("documents").alias("documents"),
-        F.sum("tokens").alias("tokens"),
-        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("vocabulary"),
-    )
+    whole_store = collections.selectExpr("NULL", "sum(documents)", "sum(tokens)", "hll_union_agg(sketch)")
+    sized = collections.union(whole_store).withColumn("vocabulary", F.hll_sketch_estimate("sketch"))
+    return sized.drop("sketch").fillna(0)
 
 
 def latency_percentiles(searches: DataFrame, percents: Sequence[int] = (50, 95, 99)) -> DataFrame:
