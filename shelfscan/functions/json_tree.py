@@ -54,7 +54,7 @@ def _value_types(payload: str) -> list[tuple[str, list[str]]]:
             types.setdefault(path, {})[VALUE_TYPES[type(value)]] = True
 
     visit("", _parse_object(payload))
-    return [(_encodable(path[1:]), list(found)) for path, found in types.items()]
+    return [(path[1:], list(found)) for path, found in types.items()]
 
 
 def _declared_fields(mappings: str) -> list[tuple[str, str]]:
@@ -67,7 +67,7 @@ def _declared_fields(mappings: str) -> list[tuple[str, str]]:
             if isinstance(entry.get("properties"), dict):
                 visit(f"{prefix}{name}.", entry["properties"])
             elif isinstance(entry.get("type"), str):
-                fields.setdefault(_encodable(prefix + name), _encodable(entry["type"]))
+                fields.setdefault(prefix + name, entry["type"])
 
     visit("", _parse_object(mappings)["properties"])
     return list(fields.items())
@@ -78,7 +78,7 @@ def _update_edits(payload: str) -> list[tuple]:
         if isinstance(value, dict):
             yield path, True, None
             for name, member in value.items():
-                yield from edits([*path, _encodable(name)], member)
+                yield from edits([*path, name], member)
         else:
             yield path, False, json.dumps(value)
 
@@ -109,8 +109,3 @@ def _parse_object(text: str) -> dict:
 
 def _finite(number: str) -> float | None:
     return value if math.isfinite(value := float(number)) else None
-
-
-def _encodable(text: str) -> str:
-    """JSON escapes can spell half a surrogate pair, which UTF-8 cannot hold; Spark reads it as '?' too."""
-    return text if text.isascii() else text.encode(errors="replace").decode()

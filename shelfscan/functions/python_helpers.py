@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
+# Spark accepts JSON nested 1,000 deep, and a level may take a few Python frames.
+RECURSION_LIMIT = 5000
+
 # Helpers travel with their tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__.partition(".")[0]])
 
@@ -22,7 +25,21 @@ def apply_helper(helper: Callable[..., object], return_type: str, *arguments: Co
     arrow_type = to_arrow_type(spark_type)
 
     def on_batch(*columns: pa.Array) -> pa.Array:
+        sys.setrecursionlimit(max(sys.getrecursionlimit(), RECURSION_LIMIT))
         rows = zip(*(column.to_pylist() for column in columns))
-        return pa.array([None if row[0] is None else helper(*row) for row in rows], arrow_type)
+        results = [None if row[0] is None else helper(*row) for row in rows]
+        try:
+            return pa.array(results, arrow_type)
+        except UnicodeEncodeError:
+            return pa.array(_encodable(results), arrow_type)
 
     return F.arrow_udf(on_batch, spark_type)(*arguments)
+
+
+def _encodable(value: object) -> object:
+    """JSON escapes can spell half a surrogate pair, which UTF-8 cannot hold; Spark reads it as '?' too."""
+    if isinstance(value, dict):
+        return {name: _encodable(member) for name, member in value.items()}
+    if isinstance(value, list | tuple):
+        return type(value)(map(_encodable, value))
+    return value.encode(errors="replace").decode() if isinstance(value, str) else value

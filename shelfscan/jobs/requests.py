@@ -14,7 +14,8 @@ from shelfscan.operators.highlighting import with_marked_text
 from shelfscan.operators.index import ShardedIndex
 from shelfscan.operators.matching import any_hits, boolean_hits, nested_hits
 from shelfscan.operators.purging import first_purges, purge_batch
-from shelfscan.operators.results import pages, rank, requested_order, result_lists, totals
+from shelfscan.operators.results import pages, rank, result_lists, totals
+from shelfscan.operators.sorting import requested_order
 from shelfscan.plans import request_table
 from shelfscan.plans.conditions import clause, every_document
 from shelfscan.plans.raw_query import Dialect

@@ -16,6 +16,7 @@ from shelfscan.sources.scratch import materialize
 from shelfscan.sources.workspace import Workspace
 
 SKIPPED_LINE = ("line_id", "batch_id", "index_name", "index_type", "fault", "payload")
+REPLAYED = (*ADDRESS, "last_write_id", "title", "status", "seller.city AS seller_city", "price")
 WATCHED_REQUEST = SearchRequest(must=(Clause("title", "kettle lantern", "match"), Clause("status", "live")))
 
 
@@ -113,10 +114,7 @@ def replay_write_log(spark: SparkSession, data_dir: str, output_dir: str | None
     space = Workspace(spark, data_dir, output_dir, run="replay")
     store, checked = space.read("stored_docs"), materialize(write_log.with_fault(space.read_calls("doc_writes")))
     space.publish("failed", write_log.failed_writes(store, checked))
-    current = space.publish("stored_docs", write_log.replay(store, checked))
-    return current.select(
-        *ADDRESS, "last_write_id", "title", "status", F.col("seller.city").alias("seller_city"), "price"
-    )
+    return space.publish("stored_docs", write_log.replay(store, checked)).selectExpr(*REPLAYED)
 
 
 def search_after_writes(
@@ -144,21 +142,8 @@ def replay_all_changes(spark: SparkSession, data_dir: str, output_dir: str | Non
     """
     space = Workspace(spark, data_dir, output_dir, run="replay all")
     store, commands = space.read("stored_docs"), space.read_calls("index_commands")
-    write = ("write_id", *ADDRESS, "op", "payload", "fault")
-    lines = documents.identify(space.read_calls("bulk_docs")).withColumns(
-        {"write_id": F.col("line_id"), "op": F.lit("save")}
-    )
-    singles = write_log.with_fault(space.read_calls("doc_writes"), generates_ids=True)
-    singles = singles.withColumn("doc_id", write_log.given_or_generated_id())
-    writes = materialize(
-        lines.select(F.lit("bulk_docs").alias("log"), *write).union(singles.select(F.lit("doc_writes"), *write))
-    )
-
-    everything = F.lit('{"query": {"match_all": {}}}')
-    drops = commands.where("op = 'delete'").select(
-        F.col("command_id").alias("purge_id"), "index_name", everything.alias("raw_query")
-    )
-    purges = purge_batch(space.read_calls("purge_requests").unionByName(drops, allowMissingColumns=True))
+    writes = materialize(history.all_writes(space.read_calls("bulk_docs"), space.read_calls("doc_writes")))
+    purges = purge_batch(history.all_purges(space.read_calls("purge_requests"), commands))
 
     schemas = catalog.declare_fields(catalog.trace(commands))
     space.publish("schemas", schemas.fields)
@@ -168,7 +153,4 @@ def replay_all_changes(spark: SparkSession, data_dir: str, output_dir: str | Non
         .union(schemas.refused.select(F.lit("index_commands"), "command_id", "fault"))
     )
     space.publish("set_aside", refused.dropna(subset="fault"))
-    rebuilt = space.publish("stored_docs", history.rebuild(store, writes, purges))
-    return rebuilt.select(
-        *ADDRESS, "last_write_id", "title", "status", F.col("seller.city").alias("seller_city"), "price"
-    )
+    return space.publish("stored_docs", history.rebuild(store, writes, purges)).selectExpr(*REPLAYED)

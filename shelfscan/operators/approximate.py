@@ -20,8 +20,7 @@ from shelfscan.sources.scratch import materialize
 SKETCH_BITS = 13
 PERCENTILE_ACCURACY = 2000
 
-# Words are combined up to three at a time with their five successors.
-COMBINED_WORDS = 3
+# Words are combined with up to five successors, so searches and texts of up to six words come out exact.
 COMBINED_SPAN = 6
 
 
@@ -118,7 +117,7 @@ def _weighted_queries(documents: DataFrame, worded: DataFrame, field: str) -> Da
 def _combinations(items: Column) -> Column:
     """Each item alone and with some of its successors, which keeps long texts linear."""
     later = range(1, COMBINED_SPAN)
-    shapes = F.lit([[0, *steps] for size in range(COMBINED_WORDS) for steps in combinations(later, size)])
+    shapes = F.lit([[0, *steps] for size in range(COMBINED_SPAN) for steps in combinations(later, size)])
 
     def starting_at(_: Column, start: Column) -> Column:
         fitting = F.filter(shapes, lambda shape: start + F.element_at(shape, -1) < F.size(items))

@@ -42,7 +42,7 @@ class SearchBatch:
 
     - ``index_names``, ``index_types``: where to search; empty or absent means everywhere.
     - ``skip``, ``size``: the hits to return, by default the first 10.
-    - ``groups``, ``sort``: see ``matching.nested_hits`` and ``results.requested_order``.
+    - ``groups``, ``sort``: see ``matching.nested_hits`` and ``sorting.requested_order``.
     - ``fault``: why the request is refused, null if it is to run.
 
     Other columns are kept and come back with the answers.

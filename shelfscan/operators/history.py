@@ -12,18 +12,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscan.operators.batch import SearchBatch
-from shelfscan.operators.documents import delete
+from shelfscan.operators.documents import delete, identify
 from shelfscan.operators.index import ShardedIndex
 from shelfscan.operators.matching import nested_hits
 from shelfscan.operators.sequences import number_rows, with_previous_max, with_previous_min
 from shelfscan.operators.skew import lookup_join
-from shelfscan.operators.write_log import as_changes, changed_documents, sets_whole_document
+from shelfscan.operators.write_log import (
+    as_changes,
+    changed_documents,
+    given_or_generated_id,
+    sets_whole_document,
+    with_fault,
+)
 from shelfscan.schema import ADDRESS, DOCUMENTS, Mapping
 from shelfscan.sources.scratch import materialize
 
 VERSIONS_PER_BLOCK = 1024
 
 
+def all_writes(lines: DataFrame, singles: DataFrame) -> DataFrame:
+    """Bulk lines and single writes as one log, with each call's ``fault`` and the ``log`` it came from."""
+    write = (*ADDRESS, "payload", "fault")
+    saves = identify(lines).selectExpr("'bulk_docs' AS log", "line_id AS write_id", "'save' AS op", *write)
+    addressed = with_fault(singles, generates_ids=True).withColumn("doc_id", given_or_generated_id())
+    return saves.union(addressed.selectExpr("'doc_writes'", "write_id", "op", *write))
+
+
+def all_purges(purges: DataFrame, commands: DataFrame) -> DataFrame:
+    """The purge requests, and each delete of a collection as a purge of everything in it."""
+    everything = F.lit('{"query": {"match_all": {}}}').alias("raw_query")
+    drops = commands.where("op = 'delete'").select(F.col("command_id").alias("purge_id"), "index_name", everything)
+    return purges.unionByName(drops, allowMissingColumns=True)
+
+
 def rebuild(store: DataFrame, checked: DataFrame, purges: SearchBatch, mapping: Mapping = DOCUMENTS) -> DataFrame:
     """The store after the writes of ``write_log.with_fault`` and the purges, whose ids share one order."""
     versions = materialize(_versions(store, materialize(as_changes(checked))))

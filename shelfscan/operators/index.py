@@ -1,24 +1,30 @@
-"""Joining the conditions of a whole batch with the documents' terms, shard by shard."""
+"""Joining the conditions of a whole batch with the documents' terms, shard by shard.
+
+1. Each document is opened into *sources*, such as the tokens of its title, each a list of keys.
+2. Each distinct condition becomes *lookups* of keys. A pattern gets its keys from the shard's vocabulary.
+3. The two are joined and counted into *postings*: one row per condition and document that meets it.
+4. Postings are joined with the *uses* of their condition in queries, which gives the *matches*.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfscan.functions.key_mask import mask_of, may_hold
 from shelfscan.functions.patterns import term_anchors
-from shelfscan.functions.relevance import idf, saturation
+from shelfscan.functions.relevance import saturation
 from shelfscan.operators.batch import SearchBatch
 from shelfscan.operators.sharding import EVERYWHERE, Layout, join_in_shard
-from shelfscan.plans.conditions import PATTERN_TESTS, PRESENCE, TERMS, accepts, source_entries, term_id, within
+from shelfscan.operators.weights import CONDITION, WEIGHTED, with_phrase_weights, word_weights
+from shelfscan.plans.conditions import ANY_DOCUMENT, PATTERN_TESTS, TERMS, accepts, source_entries, term_id, within
 from shelfscan.schema import ADDRESS, DOCUMENTS, STRING_KINDS, Kind, Mapping
 from shelfscan.sources.scratch import materialize
 
-# Within a shard, these columns name a key of the documents and a condition of the queries.
 KEY = ("scope", "source", "key")
-CONDITION = ("scope", "source", "condition_id")
 
 
 class ShardedIndex:
@@ -46,17 +52,15 @@ class ShardedIndex:
         self.hit_keys = ("query_key", "shard", "scope", "depth", *self._identity)
 
         # There is a row per token, so a source goes by its position in this list instead of its name.
-        self._source_names = sorted(
-            {*self._needs.sources_by_name, *self._needs.sources_everywhere, PRESENCE + "doc_id"}
-        )
+        self._source_names = sorted({*batch.needs.sources_by_name, *batch.needs.sources_everywhere, ANY_DOCUMENT})
         self._documents = self.layout.place_documents(documents, self._identity)
         self._queries = self.layout.place_queries(batch.queries)
 
     def matches(self) -> DataFrame:
         """One row per condition of a query and document that meets it.
 
-        Beside ``hit_keys`` it has ``score``, the ``clause`` number, that clause's ``occur`` and ``parent``,
-        and the query's number of ``required`` clauses.
+        Beside ``hit_keys`` it has ``score``, the ``clause`` number, that clause's ``occur``, and the
+        query's number of ``required`` clauses.
         """
         postings = self._postings()
         weighted = self._with_score(postings) if self.scored else postings.selectExpr("*", "1D AS score")
@@ -74,9 +78,8 @@ class ShardedIndex:
 
     def with_query(self, hits: DataFrame, *columns: Column | str) -> DataFrame:
         """Add columns of each hit's query."""
-        return join_in_shard(
-            hits, self._queries.select("shard", "scope", "query_key", *columns), ["scope", "query_key"]
-        )
+        queries = self._queries.select("shard", "scope", "query_key", *columns)
+        return join_in_shard(hits, queries, ["scope", "query_key"])
 
     def with_document(self, hits: DataFrame, *columns: Column | str) -> DataFrame:
         """Add narrow columns of each hit's document, such as values to sort by."""
@@ -107,19 +110,34 @@ class ShardedIndex:
         scopes = [(name, F.col("scope")) for name in self._needs.sources_by_name]
         scopes += [(name, F.when(F.col("replica") == 0, EVERYWHERE)) for name in self._needs.sources_everywhere]
         entries = []
-        for name, scope in scopes or [(PRESENCE + "doc_id", F.col("scope"))]:
+        for name, scope in scopes or [(ANY_DOCUMENT, F.col("scope"))]:
             keys, values = source_entries(name, self.mapping)
-            members = {"scope": scope, "source": F.lit(self._source_names.index(name)), "keys": keys, "values": values}
             # With the address inside the entry, all passes read the same columns and share one shuffle.
-            entries.append(F.struct(*self._identity, *[member.alias(label) for label, member in members.items()]))
+            members = {
+                "document": F.struct(*self._identity),
+                "scope": scope,
+                "source": F.lit(self._source_names.index(name)),
+                "keys": keys,
+                "values": values,
+            }
+            entries.append(F.struct(*[member.alias(label) for label, member in members.items()]))
         listed = self._documents.select("shard", F.array(*entries).alias("entries"))
         return listed.selectExpr("shard", "inline_outer(entries)").where("scope IS NOT NULL AND size(keys) > 0")
 
+    @cached_property
+    def _searched_sources(self) -> DataFrame:
+        """The ``_sources`` on which some condition stands, with ``has_patterns`` and a ``mask`` of their keys."""
+        keys = self._conditions.selectExpr("shard", "scope", "source", "test", "explode(keys) AS key")
+        summaries = keys.groupBy("shard", "scope", "source").agg(
+            F.bool_or(F.col("test").isin(*PATTERN_TESTS)).alias("has_patterns"), mask_of("key").alias("mask")
+        )
+        return join_in_shard(self._sources, summaries, ["scope", "source"])
+
     @cached_property
     def _expansions(self) -> DataFrame:
         """The terms of the shard's vocabulary that each pattern accepts."""
         patterns = self._conditions.where(F.col("test").isin(*PATTERN_TESTS))
-        searched = join_in_shard(self._sources, patterns, ["scope", "source"], "left_semi")
+        searched = self._searched_sources.where("has_patterns")
         vocabulary = searched.selectExpr("shard", "scope", "source", "explode(keys) AS key").distinct()
         anchored = vocabulary.withColumn("anchor", F.explode(term_anchors(F.col("key"), self._needs.anchor_shapes)))
         wanted = patterns.selectExpr("*", "explode(keys) AS anchor")
@@ -137,7 +155,7 @@ class ShardedIndex:
     def _lookups(self) -> DataFrame:
         """The keys to look for. A word of a phrase knows its ``offset`` and the number of ``words``."""
         direct = self._conditions.where(~F.col("test").isin(*PATTERN_TESTS))
-        own = lookups = direct.selectExpr("*", "posexplode(keys) AS (place, key)").selectExpr(
+        lookups = direct.selectExpr("*", "posexplode(keys) AS (place, key)").selectExpr(
             "shard",
             *CONDITION,
             "key",
@@ -146,29 +164,30 @@ class ShardedIndex:
             "if(test = 'phrase', size(keys), NULL) AS words",
             "if(test = 'between', struct(condition.low, condition.high), NULL) AS ends",
         )
-        if self._needs.anchor_shapes:
-            lookups = lookups.unionByName(self._expansions, allowMissingColumns=True)
+        derived = [self._expansions] if self._needs.anchor_shapes else []
         if self.scored and "phrase" in self._needs.tests:
             words = self._phrase_words.drop("phrase_id").distinct()
-            lookups = lookups.unionByName(
-                join_in_shard(words, direct, CONDITION, "left_anti"), allowMissingColumns=True
-            )
-        return lookups if lookups is own else self.layout.gather(lookups)
+            derived.append(join_in_shard(words, direct, CONDITION, "left_anti"))
+        for more in derived:
+            lookups = lookups.unionByName(more, allowMissingColumns=True)
+        # A union forgets how its parts were partitioned.
+        return self.layout.gather(lookups) if derived else lookups
 
     def _found(self) -> DataFrame:
-        """The occurrences of the keys that are looked for.
+        """The occurrences of the keys that are looked for; the mask drops most others before the join.
 
         For scoring, each filled field also has a row without key, which stands for the whole field.
         """
         keys = "array_append(keys, string(NULL))" if self.scored else "keys"
-        occurrences = self._sources.selectExpr("*", f"posexplode({keys}) AS (position, key)").selectExpr(
-            "shard", *KEY, *self._identity, "position", "size(keys) AS length", "get(`values`, position) AS value"
-        )
-        found = join_in_shard(occurrences, self._lookups(), KEY, "left" if self.scored else "inner")
-        is_wanted = F.expr("condition_id IS NOT NULL OR key IS NULL")
-        return found.where(
-            is_wanted & within(F.col("ends"), F.col("value")) if "between" in self._needs.tests else is_wanted
+        sized = self._searched_sources.selectExpr("*", "size(keys) AS length")
+        occurrences = sized.selectExpr("*", f"posexplode({keys}) AS (position, key)")
+        candidates = occurrences.where(F.expr("has_patterns OR key IS NULL") | may_hold("mask", "key")).selectExpr(
+            "shard", *KEY, "document", "position", "length", "get(`values`, position) AS value"
         )
+        found = join_in_shard(candidates, self._lookups(), KEY, "left" if self.scored else "inner")
+        if "between" in self._needs.tests:
+            found = found.where(within(F.col("ends"), F.col("value")))
+        return found.where("condition_id IS NOT NULL OR key IS NULL").select("*", "document.*")
 
     def _postings(self) -> DataFrame:
         """One row per condition and document that meets it, with ``tf`` and the field's ``length``."""
@@ -194,36 +213,15 @@ class ShardedIndex:
     def _with_score(self, postings: DataFrame) -> DataFrame:
         """The postings are a small part of all tokens, so storing them beats reading the texts twice."""
         postings = materialize(postings)
-        weighted = join_in_shard(
-            self.layout.gather(postings), self._weights(postings), ["index_name", *CONDITION], "left"
-        )
+        is_word_or_field = F.col("condition_id").isNull() | F.col("condition_id").startswith(term_id(F.lit("")))
+        weights = word_weights(postings.where(self._is_terms_of(*STRING_KINDS) & is_word_or_field), self.layout)
+        if "phrase" in self._needs.tests:
+            weights = with_phrase_weights(weights, self._phrase_words)
+        weighted = join_in_shard(self.layout.gather(postings), weights, WEIGHTED, "left")
         frequency = saturation(F.col("tf"), F.col("length"), F.col("avg_length"))
         score = F.col("idf") * F.when(self._is_terms_of(Kind.TEXT), frequency).otherwise(1.0)
         return weighted.withColumn("score", F.coalesce(score, F.lit(1.0)))
 
-    def _weights(self, postings: DataFrame) -> DataFrame:
-        """``idf`` and ``avg_length`` over the whole collection for each word and phrase, in all its shards."""
-        condition_id = F.col("condition_id")
-        is_word_or_field = condition_id.isNull() | condition_id.startswith(term_id(F.lit("")))
-        counted = postings.where(self._is_terms_of(*STRING_KINDS) & is_word_or_field).groupBy("index_name", *CONDITION)
-        counts = self.layout.place_statistics(counted.agg(F.expr("count(*) AS df"), F.expr("avg(length) AS mean")))
-
-        of_field = F.expr("max(if(condition_id IS NULL, struct(df, mean), NULL))")
-        whole = of_field.over(Window.partitionBy("index_name", "scope", "source", "shard"))
-        weight = ("shard", "index_name", *CONDITION)
-        words = counts.withColumn("field", whole).select(
-            *weight, idf(F.col("field.df"), F.col("df")).alias("idf"), F.expr("field.mean AS avg_length")
-        )
-        if "phrase" not in self._needs.tests:
-            return words
-        # A word counts for itself and for each of its places in a phrase.
-        phrases = self._phrase_words.groupBy("shard", *CONDITION).agg(F.expr("collect_list(phrase_id) AS phrase_ids"))
-        counted_for = F.expr("explode(array_append(coalesce(phrase_ids, array()), condition_id))")
-        parts = join_in_shard(words, phrases, CONDITION, "left").withColumn("condition_id", counted_for)
-        return parts.groupBy(*weight).agg(F.expr("sum(idf) AS idf"), F.expr("max(avg_length) AS avg_length"))
-
     def _is_terms_of(self, *kinds: Kind) -> Column:
-        return self._is_one_of([TERMS + name for name in self.mapping.names(*kinds)])
-
-    def _is_one_of(self, sources: Sequence[str]) -> Column:
+        sources = {TERMS + name for name in self.mapping.names(*kinds)}
         return F.col("source").isin([number for number, name in enumerate(self._source_names) if name in sources])

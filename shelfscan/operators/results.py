@@ -3,24 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import starmap
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfscan.functions.fields import sort_value
 from shelfscan.functions.paging import SHALLOW_DEPTH, in_hit_order
-from shelfscan.functions.relevance import comparable
-from shelfscan.functions.values import ordinal
 from shelfscan.operators.batch import SearchBatch
 from shelfscan.operators.index import ShardedIndex
 from shelfscan.operators.sequences import number_rows
 from shelfscan.operators.skew import lookup_join
-from shelfscan.plans.request import SCORE_FIELD
-from shelfscan.schema import ADDRESS, Kind
+from shelfscan.schema import ADDRESS
+from shelfscan.sources.scratch import materialize
 
 # How many lists of leading hits one task merges.
 MERGE_FAN_IN = 256
+
+# How many positions the first block of ``pages`` covers.
 FIRST_BLOCK = 32
 
 
@@ -31,11 +29,9 @@ def totals(batch: SearchBatch, hits: DataFrame) -> DataFrame:
 
 def totals_and_variants(index: ShardedIndex) -> DataFrame:
     """``totals`` of queries that any condition satisfies, with ``variants``, the distinct terms that match."""
-    document = F.struct("index_name", "index_type", "doc_id")
-    either = F.array(
-        F.struct(document.alias("hit"), F.lit(None).alias("key")), F.struct(F.lit(None).alias("hit"), "key")
-    )
-    in_shard = index.matched_terms().select("shard", "query_key", F.inline(either)).distinct()
+    # Each match is split into its hit and its term, so that the shard can drop the repeats of both.
+    split = f"stack(2, struct({', '.join(ADDRESS)}), NULL, NULL, key) AS (hit, key)"
+    in_shard = index.matched_terms().selectExpr("shard", "query_key", split).distinct()
     counts = in_shard.groupBy("query_key").agg(F.count("hit").alias("total"), F.count_distinct("key").alias("variants"))
     return index.batch.answer(counts, total=F.lit(0), variants=F.lit(0))
 
@@ -49,9 +45,8 @@ def rank(index: ShardedIndex, hits: DataFrame, order: Sequence[Column | str]) ->
     """
     leading = _merge(hits.drop("scope").selectExpr("*", "1 AS hit_no", "1 AS total"), [F.col("shard")], order)
     if index.batch.needs.depth > SHALLOW_DEPTH:
-        numbered = number_rows(
-            leading.withColumn("total", _counted_once()).drop("hit_no"), order, "hit_no", ["query_key"]
-        )
+        unnumbered = materialize(leading.withColumn("total", _counted_once()).drop("hit_no"))
+        numbered = number_rows(unnumbered, order, "hit_no", ["query_key"])
         counts = numbered.groupBy("query_key").agg(F.sum("total").alias("total"))
         return lookup_join(numbered.drop("total").where("hit_no <= depth"), counts, ["query_key"])
     merged_shards = MERGE_FAN_IN
@@ -98,49 +93,3 @@ def result_lists(batch: SearchBatch, ranked: DataFrame, label: Column) -> DataFr
     """Every unpaged request with ``total`` and ``result``, the labels of its leading hits in order."""
     lists = ranked.groupBy("query_key").agg(F.max("total").alias("total"), in_hit_order(label).alias("result"))
     return batch.answer(lists, total=F.lit(0), result=F.array())
-
-
-def requested_order(index: ShardedIndex, hits: DataFrame) -> tuple[DataFrame, list[Column]]:
-    """Hits and an order for ``rank`` that follows each query's ``sort``, a list of ``<field, descending>``.
-
-    A document gets one key for each field and direction in use, and a hit picks those that its query
-    lists. Missing values come last either way, and the address breaks ties.
-    """
-    entries = index.batch.queries.selectExpr("posexplode(sort) AS (place, entry)")
-    places, used = entries.selectExpr("max(place) + 1", "sort_array(collect_set(entry))").collect()[0]
-    if not used:
-        return hits, list(map(F.col, ADDRESS))
-
-    def stored_key(name: str, descending: bool) -> Column:
-        field = index.mapping.fields.get(name)
-        return _sort_key(sort_value(field, descending), field.kind, descending) if field else F.lit(None)
-
-    labels = F.lit([f"{int(descending)}{name}" for name, descending in used])
-    picks = F.transform(
-        "sort", lambda entry: F.array_position(labels, F.concat(entry.descending.cast("int"), entry.field)) - 1
-    )
-    described = index.with_query(hits, picks.cast("array<int>").alias("picks"))
-    if any(name != SCORE_FIELD for name, _ in used):
-        described = index.with_document(described, F.array(*starmap(stored_key, used)).alias("stored_keys"))
-
-    keys, order = [], []
-    for place in range(places):
-        pick = F.get("picks", place)
-        key = F.get("stored_keys", pick) if "stored_keys" in described.columns else F.lit(None)
-        for at, (name, descending) in enumerate(used):
-            if name == SCORE_FIELD:
-                key = F.when(pick == at, _sort_key(comparable("score"), Kind.DOUBLE, descending)).otherwise(key)
-        for part in ("whole", "fraction", "rising", "falling"):
-            keys.append(key[part].alias(f"{part}_{place}"))
-            order.append((F.desc_nulls_last if part == "falling" else F.asc_nulls_last)(f"{part}_{place}"))
-    return described.select(*hits.columns, *keys), [*order, *map(F.col, ADDRESS)]
-
-
-def _sort_key(value: Column, kind: Kind, descending: bool) -> Column:
-    """A value with its direction built in: numbers are negated, and text goes into one of two members."""
-    place = ordinal(value, kind)
-    if descending:
-        members = F.bitwise_not(place.whole), -place.fraction, F.lit(None), place.text
-    else:
-        members = place.whole, place.fraction, place.text, F.lit(None)
-    return F.struct(*members).cast("struct<whole: bigint, fraction: double, rising: string, falling: string>")

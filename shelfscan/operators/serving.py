@@ -14,7 +14,8 @@ from shelfscan.operators.batch import SearchBatch
 from shelfscan.operators.highlighting import with_marked_passages
 from shelfscan.operators.index import ShardedIndex
 from shelfscan.operators.matching import nested_hits
-from shelfscan.operators.results import pages, rank, requested_order, totals_of_ranked
+from shelfscan.operators.results import pages, rank, totals_of_ranked
+from shelfscan.operators.sorting import requested_order
 from shelfscan.plans.request import SCORE_FIELD
 from shelfscan.plans.request_table import verdict, with_page_and_sort, with_resolved_clauses
 from shelfscan.plans.trees import with_any_queries

@@ -33,6 +33,7 @@ _WORDED = ("match", "match_phrase")
 
 # A source is one of these views of a field, followed by the field's name.
 TERMS, BANDS, PRESENCE = "terms:", "bands:", "presence:"
+ANY_DOCUMENT = PRESENCE + "doc_id"
 
 
 class LeafColumns(NamedTuple):
@@ -72,7 +73,7 @@ def conditions_of(leaf: LeafColumns, kinds: Sequence[str], mapping: Mapping) ->
 
 def every_document() -> Column:
     """The conditions of match_all."""
-    return F.array(_condition(F.lit(PRESENCE + "doc_id"), "equal", F.array(F.lit(""))))
+    return F.array(_condition(F.lit(ANY_DOCUMENT), "equal", F.array(F.lit(""))))
 
 
 def word_conditions(field: Column | str, words: Column | str) -> Column:

@@ -121,6 +121,11 @@ def test_malformed_search_strings_are_refused(text):
     ("form", "expected"),
     [
         ({"term": {"code": {"value": "KX", "boost": 2}}}, Leaf("term", "code", "KX", boost=2)),
+        (
+            {"range": {"n": {"from": "5", "to": None, "include_lower": False, "include_upper": True, "boost": 1.0}}},
+            Leaf("range", "n", low="5"),
+        ),
+        ({"bool": {"disable_coord": False, "adjust_pure_negative": True}}, Group()),
         ({"term": {"active": True}}, Leaf("term", "active", "true")),
         ({"range": {"n": {"gte": 1e-7, "lt": 2**70}}}, Leaf("range", "n", "", "0.0000001", str(2**70), True)),
         ({"match": {"code": {"query": "A b", "operator": "AND"}}}, word("A b", "code")),
@@ -163,6 +168,7 @@ def test_raw_sort_entries():
         {"range": {"price": 5}},
         {"bool": {"must_nto": [{"match_all": {}}]}},
         {"bool": {"must": [7]}},
+        {"bool": {"adjust_pure_negative": False}},
         {"constant_score": {}},
     ],
 )
