@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfscan.functions.columns import digest
+from shelfscan.functions.columns import digest, once
 from shelfscan.functions.relevance import saturation
 from shelfscan.functions.text import term_count, term_frequencies, tokens
 from shelfscan.operators.skew import broadcast_if_small, lookup_join, prefilter, top_rows
@@ -18,6 +18,7 @@ from shelfscan.sources.scratch import materialize
 
 # 2**13 registers give a HyperLogLog sketch a standard error of about 1.2%.
 SKETCH_BITS = 13
+CLOSE_ENOUGH = 0.03
 PERCENTILE_ACCURACY = 2000
 
 # Words are combined with up to five successors, so searches and texts of up to six words come out exact.
@@ -26,9 +27,8 @@ COMBINED_SPAN = 6
 
 def vocabulary_sizes(documents: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Exact ``documents`` and ``tokens`` and estimated ``vocabulary`` per collection and, under null, in all."""
-    words = documents.select(
-        "index_name", F.posexplode_outer(F.concat(*map(tokens, fields))).alias("position", "token")
-    )
+    all_tokens = F.concat(*map(tokens, fields))
+    words = documents.select("index_name", F.posexplode_outer(all_tokens).alias("position", "token"))
     collections = words.groupBy("index_name").agg(
         F.count_if(F.zeroifnull("position") == 0).alias("documents"),
         F.count("token").alias("tokens"),
@@ -53,22 +53,26 @@ def latency_percentiles(searches: DataFrame, percents: Sequence[int] = (50, 95,
 def estimated_totals(documents: DataFrame, searches: DataFrame, field: str) -> DataFrame:
     """Each search with ``estimated_total``, the documents in all collections that hold one of its words.
 
-    Each searched word gets a sketch of its documents, and a search the union of its words' sketches.
-    The exact counts per word bound the result, so searches for one word are exact.
+    The total lies between the largest and the sum of the words' exact counts. Only where those are far
+    apart is it taken from the union of the words' sketches, which are much heavier to move than counts.
     """
     worded = searches.withColumn("words", F.sort_array(F.array_distinct(tokens("search_text"))))
     worded = materialize(worded.withColumn("query_key", digest("words")))
-    wanted = worded.select("query_key", F.explode("words").alias("token")).distinct()
-
-    held = documents.select(
-        F.xxhash64(*ADDRESS).alias("document"), F.explode(F.array_distinct(tokens(field))).alias("token")
-    )
-    per_word = prefilter(held, wanted.select("token")).groupBy("token").agg(
-        F.count("*").alias("df"), F.hll_sketch_agg("document", SKETCH_BITS).alias("sketch")
-    )
-    united = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
-    estimates = lookup_join(wanted, per_word, ["token"]).groupBy("query_key").agg(
-        F.greatest(F.max("df"), F.least(F.sum("df"), united)).alias("estimated_total")
+    wanted = worded.selectExpr("query_key", "explode(words) AS token").distinct()
+
+    hashed = documents.withColumn("document", F.xxhash64(*ADDRESS))
+    held = hashed.select("document", F.explode(F.array_distinct(tokens(field))).alias("token"))
+    figures = F.count("*").alias("df"), F.hll_sketch_agg("document", SKETCH_BITS).alias("sketch")
+    per_word = materialize(prefilter(held, wanted.select("token")).groupBy("token").agg(*figures))
+
+    counted = wanted.join(per_word, "token").groupBy("query_key")
+    bounds = counted.agg(F.max("df").alias("low"), F.sum("df").alias("high"), F.collect_list("token").alias("found"))
+    bounds = materialize(bounds)
+    uncertain = bounds.where(F.col("high") > F.col("low") * (1 + CLOSE_ENOUGH))
+    sketches = uncertain.selectExpr("query_key", "explode(found) AS token").join(per_word, "token")
+    united = sketches.groupBy("query_key").agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("united"))
+    estimates = bounds.join(united, "query_key", "left").selectExpr(
+        "query_key", "greatest(low, least(high, united)) AS estimated_total"
     )
     return lookup_join(worded, estimates, ["query_key"], "left").fillna({"estimated_total": 0})
 
@@ -84,25 +88,30 @@ def nearly_best_hits(documents: DataFrame, searches: DataFrame, field: str, coun
     worded = materialize(worded.withColumn("query_key", digest("counts")))
     queries = materialize(_weighted_queries(documents, worded, field))
 
-    asked = queries.select("query_key", "avg_length", F.explode(_combinations(F.col("terms"))).alias("part"))
-    asked = asked.withColumn("combination", F.array_join(F.sort_array("part.token"), " "))
-    lists = asked.withColumn("list_key", digest("part"))
-    wanted = broadcast_if_small(lists.dropDuplicates(["list_key"]).drop("query_key"))
+    parts = queries.select("query_key", "avg_length", F.explode(_combinations(F.col("terms"))).alias("part"))
+    lists = parts.withColumn("list_key", digest("part"))
+    champions = _champions(documents, field, lists.drop("query_key").dropDuplicates(["list_key"]), count)
+    texts = champions.join(documents, list(ADDRESS)).select("list_key", *ADDRESS, tokens(field).alias("words"))
 
-    texts = documents.select(*ADDRESS, F.explode(F.array(tokens(field))).alias("words"))
-    offered = texts.withColumn("distinct", F.array_distinct("words")).withColumn(
-        "held", F.explode(_combinations(F.col("distinct")))
-    )
-    offered = offered.withColumn("combination", F.array_join(F.sort_array("held"), " "))
-    rated = offered.join(wanted, "combination").select("list_key", *ADDRESS, "words", _score("part").alias("score"))
-    champions = top_rows(rated, ["list_key"], [F.desc("score"), *ADDRESS], count).drop("score", "hit_no")
-
-    candidates = lookup_join(lists.select("query_key", "list_key"), champions, ["list_key"]).drop("list_key").distinct()
-    scored = candidates.join(queries, "query_key").select("query_key", *ADDRESS, _score("terms").alias("score"))
+    candidates = lists.select("query_key", "list_key").join(texts, "list_key").drop("list_key").distinct()
+    score = _score("terms", lambda token: term_count(F.col("words"), token), F.size("words"))
+    scored = candidates.join(queries, "query_key").select("query_key", *ADDRESS, score.alias("score"))
     best = top_rows(scored, ["query_key"], [F.desc("score"), *ADDRESS], count)
     return lookup_join(worded.select("search_id", "query_key"), best, ["query_key"])
 
 
+def _champions(documents: DataFrame, field: str, lists: DataFrame, count: int) -> DataFrame:
+    """For each list, the documents that hold all words of its ``part`` and score highest by those alone."""
+    wanted = broadcast_if_small(lists.withColumn("combination", F.array_join(F.sort_array("part.token"), " ")))
+    tokenized = documents.select(*ADDRESS, once(tokens(field)).alias("words"))
+    counted = tokenized.withColumns({"counts": term_frequencies("words"), "length": F.size("words")})
+    offered = counted.select(*ADDRESS, "length", F.explode(_combinations(F.col("counts"))).alias("held"))
+    matched = offered.withColumn("combination", F.array_join("held.token", " ")).join(wanted, "combination")
+    score = _score("part", lambda token: F.map_from_entries("held")[token], F.col("length"))
+    rated = matched.select("list_key", *ADDRESS, score.alias("score"))
+    return top_rows(rated, ["list_key"], [F.desc("score"), *ADDRESS], count)
+
+
 def _weighted_queries(documents: DataFrame, worded: DataFrame, field: str) -> DataFrame:
     """Each distinct search with its ``terms`` that occur somewhere, weightiest first."""
     wanted = worded.select("query_key", F.inline("counts")).distinct()
@@ -126,10 +135,8 @@ def _combinations(items: Column) -> Column:
     return F.flatten(F.transform(items, starting_at))
 
 
-def _score(terms: str) -> Column:
-    words = F.col("words")
-
+def _score(terms: str, tf: Callable[[Column], Column], length: Column) -> Column:
     def add(score: Column, term: Column) -> Column:
-        return score + term.weight * saturation(term_count(words, term.token), F.size(words), F.col("avg_length"))
+        return score + term.weight * saturation(tf(term.token), length, F.col("avg_length"))
 
     return F.aggregate(terms, F.lit(0.0), add)

@@ -21,11 +21,12 @@ QUERY_COLUMNS = ("index_names", "index_types", "clauses", "groups", "sort")
 class Needs:
     """What a batch asks of the documents, so that nothing else is read or computed.
 
-    ``conditions`` is a total; ``clauses``, ``depth`` and ``phrase_slack`` are the most that one query has.
+    The first two are totals; ``clauses``, ``depth`` and ``phrase_slack`` are the most that one query has.
     The lists hold names of sources, tests and anchor shapes, of which the mapping allows only a few.
     """
 
     conditions: int
+    conditions_everywhere: int
     clauses: int
     depth: int
     phrase_slack: int
@@ -109,6 +110,7 @@ def _needs(queries: DataFrame) -> Needs:
     )
     figures = anchored.selectExpr(
         "coalesce(sum(greatest(collections, 1)), 0) AS conditions",
+        "count_if(collections = 0) AS conditions_everywhere",
         "coalesce(max(length), 0) AS clauses",
         "coalesce(max(depth), 0) AS depth",
         "coalesce(max(slack) FILTER (WHERE test = 'phrase'), 0) AS phrase_slack",

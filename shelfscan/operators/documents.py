@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfscan.functions.columns import first_case, once
-from shelfscan.functions.json_read import json_id, json_object, misfits, read_document, read_value
+from shelfscan.functions.json_read import json_id, json_object, json_string, misfits, read_document, read_value
 from shelfscan.operators.skew import latest
 from shelfscan.schema import ADDRESS, CONTENT
 
@@ -23,6 +23,12 @@ def identify(lines: DataFrame, id_property: str = "id") -> DataFrame:
     return parsed.withColumn("fault", first_case([(entries.isNull(), "bad_json"), (F.col("doc_id").isNull(), "no_id")]))
 
 
+def line_texts(lines: DataFrame, fields: Collection[str]) -> DataFrame:
+    """The bulk lines that have an id, reduced to their address and some text fields."""
+    texts = [json_string(F.col("entries")[field]).alias(field) for field in fields]
+    return identify(lines).where(F.col("fault").isNull()).select("line_id", *ADDRESS, *texts)
+
+
 def decode(rows: DataFrame, content: T.StructType = CONTENT, ignored: Collection[str] = ()) -> DataFrame:
     """Replace ``payload`` by the stored columns. Values of the wrong type become null."""
     parsed = rows.withColumn("_entries", once(json_object("payload"))).drop("payload")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -63,9 +64,8 @@ def ndcg(scored: DataFrame, depth: int = 10) -> DataFrame:
         return leading.groupBy("search_id").agg(F.sum(F.col("gain") / F.log2(F.col("hit_no") + 1)).alias(name))
 
     counts = scored.groupBy("search_id").agg(F.count("*").alias("judged"))
-    joined = counts.join(discounted(best_first(*ADDRESS), "reached"), "search_id").join(
-        discounted([F.desc("gain")], "ideal"), "search_id"
-    )
+    reached, ideal = discounted(best_first(*ADDRESS), "reached"), discounted([F.desc("gain")], "ideal")
+    joined = counts.join(reached, "search_id").join(ideal, "search_id")
     return joined.select("search_id", "judged", F.try_divide("reached", "ideal").alias("ndcg"))
 
 
@@ -79,16 +79,14 @@ def agreement(scored: DataFrame) -> DataFrame:
     counted at the highest bit in which its two numbers differ. There the pairs fall into a higher and
     a lower side, and a running sum by score tells how many of one side stand below each of the other.
     """
-    by_gain = Window.partitionBy("search_id").orderBy("gain")
-    levels = scored.select("search_id", "gain").distinct().withColumns(
-        {"level": F.row_number().over(by_gain) - 1, "levels": F.count("*").over(Window.partitionBy("search_id"))}
-    )
-    bits = levels.where("levels > 1").withColumn(
-        "bit", F.explode(F.sequence(F.lit(0), F.length(F.bin(F.col("levels") - 1)) - 1))
-    )
-    sides = bits.withColumns(
-        {"above": F.expr("shiftright(level, bit + 1)"), "is_higher": F.getbit("level", "bit") == 1}
+    gains = scored.select("search_id", "gain").distinct()
+    levels = gains.selectExpr(
+        "*",
+        "row_number() OVER (PARTITION BY search_id ORDER BY gain) - 1 AS level",
+        "count(*) OVER (PARTITION BY search_id) AS levels",
     )
+    bits = levels.where("levels > 1").selectExpr("*", "explode(sequence(0, length(bin(levels - 1)) - 1)) AS bit")
+    sides = bits.selectExpr("*", "shiftright(level, bit + 1) AS above", "getbit(level, bit) = 1 AS is_higher")
 
     contest = ("ranker", "search_id", "bit", "above")
     entrants = scored.join(sides, ["search_id", "gain"]).select("*", F.posexplode("scores").alias("ranker", "score"))
@@ -108,15 +106,9 @@ def compare_parameters(evidence: DataFrame, grid: Sequence[tuple[float, float]])
     """The ``agreement`` of each ``(k1, b)``. ``best`` marks the highest, and of equals the first."""
     scores = F.array(*[F.sum(bm25(k1, b)) for k1, b in grid])
     scored = materialize(evidence.groupBy(*PAIR, "gain").agg(scores.alias("scores")))
-    listed = evidence.sparkSession.range(1).select(
-        F.posexplode(F.lit([list(pair) for pair in grid])).alias("ranker", "pair")
-    )
+    choices = [{"ranker": ranker, "k1": k1, "b": b} for ranker, (k1, b) in enumerate(grid)]
+    listed = evidence.sparkSession.createDataFrame(pa.Table.from_pylist(choices))
     # The window spans only the grid.
     place = F.row_number().over(Window.orderBy(F.desc_nulls_last("agreement"), "ranker"))
-    return listed.join(agreement(scored), "ranker", "left").select(
-        F.col("pair")[0].alias("k1"),
-        F.col("pair")[1].alias("b"),
-        F.zeroifnull("comparisons").alias("comparisons"),
-        "agreement",
-        (place == 1).alias("best"),
-    )
+    compared = listed.join(agreement(scored), "ranker", "left").fillna({"comparisons": 0})
+    return compared.select("k1", "b", "comparisons", "agreement", (place == 1).alias("best"))

@@ -58,9 +58,8 @@ def _versions(store: DataFrame, changes: DataFrame) -> DataFrame:
     in_last_life = F.col("restart").isNull() | (F.col("write_id") >= F.col("restart"))
     current = lookup_join(changes, restarts, ADDRESS, "left").where(in_last_life).drop("restart")
 
-    steps = materialize(
-        number_rows(current.select(*ADDRESS, "write_id").distinct(), [F.col("write_id")], "version", ADDRESS)
-    )
+    writes = current.select(*ADDRESS, "write_id").distinct()
+    steps = materialize(number_rows(writes, [F.col("write_id")], "version", ADDRESS))
     written = changed_documents(store, _changes_per_version(current, steps), versions=["version"]).where("exists")
     original = delete(store, restarts).withColumn("version", F.lit(0))
     ends = steps.select(*ADDRESS, (F.col("version") - 1).alias("version"), F.col("write_id").alias("until"))
@@ -78,12 +77,10 @@ def _changes_per_version(changes: DataFrame, steps: DataFrame) -> DataFrame:
     counts = steps.groupBy(*ADDRESS).agg(F.max(version).alias("versions"))
     numbered = lookup_join(changes.join(steps, [*ADDRESS, "write_id"]), counts, ADDRESS)
     spans = with_previous_min(numbered, [*ADDRESS, "path", "merges"], [version.desc()], replaced_in=version)
-    last = F.coalesce(F.col("replaced_in") - 1, "versions")
-    blocks = spans.withColumn(
-        "first", F.explode(F.sequence(version, F.greatest(version, last), F.lit(VERSIONS_PER_BLOCK)))
-    )
+    last = F.greatest(version, F.coalesce(F.col("replaced_in") - 1, "versions"))
+    blocks = spans.withColumn("first", F.explode(F.sequence(version, last, F.lit(VERSIONS_PER_BLOCK))))
     covered = F.sequence("first", F.least(last, F.col("first") + VERSIONS_PER_BLOCK - 1))
-    return blocks.where(version <= last).hint("rebalance").withColumn("version", F.explode(covered))
+    return blocks.hint("rebalance").withColumn("version", F.explode(covered))
 
 
 def _purged(versions: DataFrame, purges: SearchBatch, mapping: Mapping) -> DataFrame:

@@ -18,7 +18,7 @@ from shelfscan.functions.key_mask import mask_of, may_hold
 from shelfscan.functions.patterns import term_anchors
 from shelfscan.functions.relevance import saturation
 from shelfscan.operators.batch import SearchBatch
-from shelfscan.operators.sharding import EVERYWHERE, Layout, join_in_shard
+from shelfscan.operators.sharding import EVERYWHERE, Layout
 from shelfscan.operators.weights import CONDITION, WEIGHTED, with_phrase_weights, word_weights
 from shelfscan.plans.conditions import ANY_DOCUMENT, PATTERN_TESTS, TERMS, accepts, source_entries, term_id, within
 from shelfscan.schema import ADDRESS, DOCUMENTS, STRING_KINDS, Kind, Mapping
@@ -54,7 +54,7 @@ class ShardedIndex:
         # There is a row per token, so a source goes by its position in this list instead of its name.
         self._source_names = sorted({*batch.needs.sources_by_name, *batch.needs.sources_everywhere, ANY_DOCUMENT})
         self._documents = self.layout.place_documents(documents, self._identity)
-        self._queries = self.layout.place_queries(batch.queries)
+        self.queries = self._queries_by_key() if self.layout.crowded else self.layout.place_queries(batch.queries)
 
     def matches(self) -> DataFrame:
         """One row per condition of a query and document that meets it.
@@ -78,25 +78,42 @@ class ShardedIndex:
 
     def with_query(self, hits: DataFrame, *columns: Column | str) -> DataFrame:
         """Add columns of each hit's query."""
-        queries = self._queries.select("shard", "scope", "query_key", *columns)
-        return join_in_shard(hits, queries, ["scope", "query_key"])
+        queries = self.queries.select("shard", "scope", "query_key", *columns)
+        return self.layout.join(hits, queries, ["scope", "query_key"])
 
     def with_document(self, hits: DataFrame, *columns: Column | str) -> DataFrame:
         """Add narrow columns of each hit's document, such as values to sort by."""
-        return join_in_shard(hits, self._documents.select("shard", *self._identity, *columns), self._identity)
+        return self.layout.join(hits, self._documents.select("shard", *self._identity, *columns), self._identity)
+
+    def _queries_by_key(self) -> DataFrame:
+        """Each query in only those shards that hold one of its keys, so it is copied no more often than it matches.
+
+        That takes one more pass over the documents and a shuffle of the shards' vocabularies.
+        """
+        held = self._sources.selectExpr("shard", "scope", "source", "explode(keys) AS key").distinct()
+        if shapes := self._needs.anchor_shapes:
+            key = F.col("key")
+            held = held.withColumn("key", F.explode(F.array_append(term_anchors(key, shapes), key))).distinct()
+        scoped = self.layout.scope_queries(self.batch.queries).select("scope", *self.batch.queries.columns)
+        conditions = scoped.selectExpr("scope", "query_key", "explode(flatten(clauses.conditions)) AS condition")
+        asked = conditions.select("scope", "query_key", self._source_number(), F.expr("explode(condition.keys) AS key"))
+        visits = asked.join(held, list(KEY)).select("scope", "query_key", "shard").distinct()
+        return self.layout.gather(materialize(scoped.join(visits, ["scope", "query_key"])))
+
+    def _source_number(self) -> Column:
+        return (F.array_position(F.lit(self._source_names), F.col("condition.source")) - 1).cast("int").alias("source")
 
     @cached_property
     def _uses(self) -> DataFrame:
         """Where each condition stands in each query."""
         query = ("shard", "scope", "query_key", "index_types", "depth", "required")
-        clauses = self._queries.selectExpr(*query, "posexplode(clauses) AS (clause, member)")
+        clauses = self.queries.selectExpr(*query, "posexplode(clauses) AS (clause, member)")
         uses = clauses.selectExpr(*query, "clause", "member.*", "explode(member.conditions) AS condition")
-        source = (F.array_position(F.lit(self._source_names), F.col("condition.source")) - 1).cast("int")
-        return uses.withColumns({"source": source, "condition_id": F.col("condition.id")})
+        return uses.select("*", self._source_number(), F.expr("condition.id AS condition_id"))
 
     def _with_uses(self, postings: DataFrame) -> DataFrame:
         in_types = "size(index_types) = 0 OR array_contains(index_types, index_type)"
-        return join_in_shard(postings, self._uses, CONDITION).where(in_types)
+        return self.layout.join(postings, self._uses, CONDITION).where(in_types)
 
     @cached_property
     def _conditions(self) -> DataFrame:
@@ -131,7 +148,9 @@ class ShardedIndex:
         summaries = keys.groupBy("shard", "scope", "source").agg(
             F.bool_or(F.col("test").isin(*PATTERN_TESTS)).alias("has_patterns"), mask_of("key").alias("mask")
         )
-        return join_in_shard(self._sources, summaries, ["scope", "source"])
+        # A shard that no query visits still counts for the statistics of its collection.
+        how = "left" if self.scored and self.layout.crowded else "inner"
+        return self.layout.join(self._sources, summaries, ["scope", "source"], how)
 
     @cached_property
     def _expansions(self) -> DataFrame:
@@ -141,7 +160,7 @@ class ShardedIndex:
         vocabulary = searched.selectExpr("shard", "scope", "source", "explode(keys) AS key").distinct()
         anchored = vocabulary.withColumn("anchor", F.explode(term_anchors(F.col("key"), self._needs.anchor_shapes)))
         wanted = patterns.selectExpr("*", "explode(keys) AS anchor")
-        candidates = join_in_shard(anchored, wanted, ["scope", "source", "anchor"])
+        candidates = self.layout.join(anchored, wanted, ["scope", "source", "anchor"])
         return candidates.where(accepts(F.col("condition"), F.col("key"))).select("shard", *CONDITION, "key").distinct()
 
     @cached_property
@@ -167,7 +186,7 @@ class ShardedIndex:
         derived = [self._expansions] if self._needs.anchor_shapes else []
         if self.scored and "phrase" in self._needs.tests:
             words = self._phrase_words.drop("phrase_id").distinct()
-            derived.append(join_in_shard(words, direct, CONDITION, "left_anti"))
+            derived.append(self.layout.join(words, direct, CONDITION, "left_anti"))
         for more in derived:
             lookups = lookups.unionByName(more, allowMissingColumns=True)
         # A union forgets how its parts were partitioned.
@@ -184,7 +203,7 @@ class ShardedIndex:
         candidates = occurrences.where(F.expr("has_patterns OR key IS NULL") | may_hold("mask", "key")).selectExpr(
             "shard", *KEY, "document", "position", "length", "get(`values`, position) AS value"
         )
-        found = join_in_shard(candidates, self._lookups(), KEY, "left" if self.scored else "inner")
+        found = self.layout.join(candidates, self._lookups(), KEY, "left" if self.scored else "inner")
         if "between" in self._needs.tests:
             found = found.where(within(F.col("ends"), F.col("value")))
         return found.where("condition_id IS NOT NULL OR key IS NULL").select("*", "document.*")
@@ -216,8 +235,8 @@ class ShardedIndex:
         is_word_or_field = F.col("condition_id").isNull() | F.col("condition_id").startswith(term_id(F.lit("")))
         weights = word_weights(postings.where(self._is_terms_of(*STRING_KINDS) & is_word_or_field), self.layout)
         if "phrase" in self._needs.tests:
-            weights = with_phrase_weights(weights, self._phrase_words)
-        weighted = join_in_shard(self.layout.gather(postings), weights, WEIGHTED, "left")
+            weights = with_phrase_weights(weights, self._phrase_words, self.layout)
+        weighted = self.layout.join(self.layout.gather(postings), weights, WEIGHTED, "left")
         frequency = saturation(F.col("tf"), F.col("length"), F.col("avg_length"))
         score = F.col("idf") * F.when(self._is_terms_of(Kind.TEXT), frequency).otherwise(1.0)
         return weighted.withColumn("score", F.coalesce(score, F.lit(1.0)))

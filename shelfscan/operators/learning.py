@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,15 +45,14 @@ def _word_features(field: str) -> dict[str, Column]:
 
 
 def _document_features() -> dict[str, Column]:
-    title, phrase = (
-        F.concat(F.lit(" "), F.array_join(tokens(name), " "), F.lit(" ")) for name in ("title", "search_text")
-    )
+    def spaced(text: str) -> Column:
+        return F.concat(F.lit(" "), F.array_join(tokens(text), " "), F.lit(" "))
+
     ratings = F.array_compact("ratings")
+    stars = F.aggregate(ratings, F.lit(0.0), lambda total, rating: total + rating)
     return {
-        "phrase_in_title": title.contains(phrase),
-        "mean_rating": F.try_divide(
-            F.aggregate(ratings, F.lit(0.0), lambda total, stars: total + stars), F.size(ratings)
-        ),
+        "phrase_in_title": spaced("title").contains(spaced("search_text")),
+        "mean_rating": F.try_divide(stars, F.size(ratings)),
         "is_rated": F.size(ratings) > 0,
         "is_live": F.col("status") == "live",
         "in_stock": F.col("stock") > 0,
@@ -78,12 +78,8 @@ def train(examples: DataFrame) -> DataFrame:
     gram, target = matrix[:-1, :-1], matrix[:-1, -1]
     weights = np.linalg.solve(gram + RIDGE * np.diag(np.diag(gram) + 1), target)
     # Sums come out slightly different from run to run; the digits kept do not.
-    listed = zip(FEATURES, np.around(weights, WEIGHT_DECIMALS).tolist())
-    return examples.sparkSession.range(1).select(
-        F.inline(
-            F.array(*[F.struct(F.lit(name).alias("feature"), F.lit(weight).alias("weight")) for name, weight in listed])
-        )
-    )
+    model = pa.table({"feature": FEATURES, "weight": np.around(weights, WEIGHT_DECIMALS)})
+    return examples.sparkSession.createDataFrame(model).coalesce(1)
 
 
 def with_learned_score(examples: DataFrame, model: DataFrame) -> DataFrame:

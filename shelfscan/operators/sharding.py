@@ -15,7 +15,7 @@ import math
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscan.operators.batch import SearchBatch
@@ -26,76 +26,80 @@ ROWS_PER_SHARD = 50_000
 MAX_SHARDS = 100_000
 PIECES_PER_SHARD = 8
 
+CROWDING_SETTING = "spark.shelfscan.conditionsPerShard"
+CONDITIONS_PER_SHARD = 500_000
+
 # Up to this many large collections are written into the plan, which saves a join.
 MAX_INLINED = 64
 
 # The scope of queries that name no collection. All other scopes start with a replica number.
 EVERYWHERE = "*"
-
-
-def join_in_shard(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join without a shuffle or a sort; the shard's part of ``lookup`` is held in a hash table."""
-    return rows.join(lookup.hint("shuffle_hash"), ["shard", *keys], how)
+_SCOPE = f"coalesce(concat(replica, '/', index_name), '{EVERYWHERE}') AS scope"
 
 
 class Layout:
-    """Which of ``count`` shards, each of about ``spark.shelfscan.rowsPerShard`` rows, hold which collection."""
+    """Which of ``count`` shards, each of about ``spark.shelfscan.rowsPerShard`` rows, hold which collection.
+
+    The layout is ``crowded`` if sending each query to all shards of its collections would give a shard
+    more than ``spark.shelfscan.conditionsPerShard`` conditions. That happens where a collection has a
+    large share of both the documents and the distinct queries.
+    """
 
     def __init__(self, documents: DataFrame, batch: SearchBatch):
-        spark = documents.sparkSession
-        rows = max(documents.count() + batch.needs.conditions, 1)
+        spark, needs = documents.sparkSession, batch.needs
+        rows = max(documents.count() + needs.conditions, 1)
         cores = spark.sparkContext.defaultParallelism
         waves = math.ceil(rows / int(spark.conf.get(ROWS_SETTING, str(ROWS_PER_SHARD))) / cores)
         self.count = min(waves * cores, MAX_SHARDS)
 
         # A large collection holds more than one piece of all rows. So there are fewer of them than
         # pieces, whose number MAX_SHARDS bounds at any scale.
-        piece = math.ceil(rows / (self.count * PIECES_PER_SHARD))
-        large = self._large_collections(documents, batch.queries, piece)
-        self._few_large = large.head(MAX_INLINED + 1)
-        self._many_large = F.broadcast(materialize(large)) if len(self._few_large) > MAX_INLINED else None
+        large = self._large_collections(documents, batch.queries, math.ceil(rows / (self.count * PIECES_PER_SHARD)))
+        self._few_large, self._many_large = large.head(MAX_INLINED + 1), None
+        copies = sum(row.copies for row in self._few_large)
+        if len(self._few_large) > MAX_INLINED:
+            large = materialize(large)
+            self._many_large, copies = F.broadcast(large.drop("copies")), large.agg(F.sum("copies")).first()[0]
 
-    def _large_collections(self, documents: DataFrame, queries: DataFrame, piece: int) -> DataFrame:
-        stored = documents.selectExpr("index_name", "1 AS documents", "0 AS conditions")
-        asked = queries.selectExpr("explode(index_names)", "0", "size(flatten(clauses.conditions))")
-        load = stored.union(asked).groupBy("index_name").agg(
-            F.expr(f"ceil(sum(documents) / {piece}) AS document_pieces"),
-            F.expr(f"ceil(sum(conditions) / {piece}) AS query_pieces"),
-        )
-        return load.where("document_pieces > 1 OR query_pieces > 1").selectExpr(
-            "index_name",
-            f"greatest(1, least(document_pieces, {self.count})) AS width",
-            f"greatest(1, least(query_pieces, {self.count} div width)) AS replicas",
-        )
+        per_shard = (needs.conditions + copies) / self.count + needs.conditions_everywhere
+        self.crowded = per_shard > int(spark.conf.get(CROWDING_SETTING, str(CONDITIONS_PER_SHARD)))
+
+    def join(self, rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+        """Join inside the shards: by a hash table of ``lookup`` or, if crowded, by sorts that can spill."""
+        return rows.join(lookup.hint("merge" if self.crowded else "shuffle_hash"), ["shard", *keys], how)
+
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Send rows to the shard that they name."""
+        return rows.repartitionById(self.count, "shard")
 
     def place_documents(self, documents: DataFrame, identity: Sequence[str]) -> DataFrame:
         """Each document in one shard of every replica of its collection."""
         copies = self._with_shape(documents).selectExpr("*", "explode(sequence(0, replicas - 1)) AS replica")
-        return self._send(
-            copies.withColumn("part", F.pmod(F.hash(*identity), "width")), [*documents.columns, "replica"]
-        )
+        parted = copies.withColumn("part", F.pmod(F.hash(*identity), "width"))
+        return self._send(parted, *documents.columns, "replica", F.expr(_SCOPE))
+
+    def scope_queries(self, queries: DataFrame) -> DataFrame:
+        """Each query once for every ``scope`` that it searches."""
+        named = queries.selectExpr("*", "explode_outer(index_names) AS index_name")
+        shaped = self._with_shape(named.where("index_name IS NOT NULL OR size(index_names) = 0"))
+        return shaped.selectExpr("*", "pmod(hash(query_key), replicas) AS replica", _SCOPE)
 
     def place_queries(self, queries: DataFrame) -> DataFrame:
-        """Each query in all shards of one replica of each of its collections, or else in every shard."""
-        visits = self._with_shape(queries.selectExpr("*", "explode_outer(index_names) AS index_name")).selectExpr(
-            "*",
-            "pmod(hash(query_key), replicas) AS replica",
-            f"explode(sequence(0, if(size(index_names) = 0, {self.count}, width) - 1)) AS part",
-        )
-        return self._send(visits.where("index_name IS NOT NULL OR size(index_names) = 0"), queries.columns)
-
-    def place_statistics(self, rows: DataFrame) -> DataFrame:
-        """Each row in all shards that hold the documents of its ``index_name`` and ``scope``."""
-        visits = self._with_shape(rows).selectExpr(
-            "*",
-            "coalesce(try_cast(substring_index(scope, '/', 1) AS int), 0) AS replica",
-            "explode(sequence(0, width - 1)) AS part",
-        )
-        return self._send(visits, rows.columns)
+        """Each query in all shards of its scopes."""
+        parts = f"explode(sequence(0, if(index_name IS NULL, {self.count}, width) - 1)) AS part"
+        return self._send(self.scope_queries(queries).selectExpr("*", parts), *queries.columns, "scope")
 
-    def gather(self, rows: DataFrame) -> DataFrame:
-        """Send rows to the shard that they name."""
-        return rows.repartitionById(self.count, "shard")
+    def _large_collections(self, documents: DataFrame, queries: DataFrame, piece: int) -> DataFrame:
+        stored = documents.selectExpr("index_name", "1 AS documents", "0 AS conditions")
+        asked = queries.selectExpr("explode(index_names)", "0", "size(flatten(clauses.conditions))")
+        sums = F.expr("sum(documents) AS documents"), F.expr("sum(conditions) AS conditions")
+        load = stored.union(asked).groupBy("index_name").agg(*sums)
+        return load.where(f"greatest(documents, conditions) > {piece}").selectExpr(
+            "index_name",
+            f"greatest(1, least(ceil(documents / {piece}), {self.count})) AS width",
+            f"greatest(1, least(ceil(conditions / {piece}), {self.count} div width)) AS replicas",
+            "conditions * (width - 1) AS copies",
+        )
 
     def _with_shape(self, rows: DataFrame) -> DataFrame:
         """Add the ``width`` and ``replicas`` of each row's collection."""
@@ -107,14 +111,14 @@ class Layout:
     def _inlined_shape(self) -> list[Column]:
         names = F.lit([row.index_name for row in self._few_large]).cast("array<string>")
         place = F.zeroifnull(F.array_position(names, F.col("index_name")))
-        listed = {
-            name: ", ".join(["1", *(str(row[name]) for row in self._few_large)]) for name in ("width", "replicas")
-        }
-        return [F.expr(f"array({values})")[place].alias(name) for name, values in listed.items()]
 
-    def _send(self, visits: DataFrame, columns: Sequence[str]) -> DataFrame:
+        def listed(name: str) -> Column:
+            figures = [1, *(row[name] for row in self._few_large)]
+            return F.expr(f"array({', '.join(map(str, figures))})")[place].alias(name)
+
+        return [listed("width"), listed("replicas")]
+
+    def _send(self, visits: DataFrame, *columns: Column | str) -> DataFrame:
         # A shard that cannot be null attracts no null filters, which would keep passes from sharing a shuffle.
-        added = [f"int(coalesce(pmod(bigint(hash(index_name)) + replica * width + part, {self.count}), 0)) AS shard"]
-        if "scope" not in columns:
-            added.append(f"coalesce(concat(replica, '/', index_name), '{EVERYWHERE}') AS scope")
-        return self.gather(visits.select(*columns, *map(F.expr, added)))
+        shard = f"int(coalesce(pmod(bigint(hash(index_name)) + replica * width + part, {self.count}), 0))"
+        return self.gather(visits.select(*columns, F.expr(shard).alias("shard")))

@@ -6,24 +6,33 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscan.functions.relevance import idf
-from shelfscan.operators.sharding import Layout, join_in_shard
+from shelfscan.operators.sharding import Layout
 
 CONDITION = ("scope", "source", "condition_id")
 WEIGHTED = ("index_name", *CONDITION)
 
 
 def word_weights(postings: DataFrame, layout: Layout) -> DataFrame:
-    """``idf`` and ``avg_length`` of each word, from postings in which a null condition stands for the field."""
-    counts = postings.groupBy(*WEIGHTED).agg(F.expr("count(*) AS df"), F.expr("avg(length) AS avg_length"))
+    """``idf`` and ``avg_length`` of each word in each shard that holds it.
+
+    In ``postings`` a null condition stands for the field as a whole. The first window has one row per
+    shard, and the second stays inside a shard.
+    """
+    in_shard = postings.groupBy("shard", *WEIGHTED).agg(F.expr("count(*) AS df"), F.expr("sum(length) AS tokens"))
+    all_shards = Window.partitionBy(*WEIGHTED)
+    overall = layout.gather(in_shard.withColumns({name: F.sum(name).over(all_shards) for name in ("df", "tokens")}))
+
     same_field = Window.partitionBy("index_name", "scope", "source", "shard")
-    of_field = F.expr("max(if(condition_id IS NULL, struct(df, avg_length), NULL))").over(same_field)
-    placed = layout.place_statistics(counts).withColumn("field", of_field)
-    return placed.select("shard", *WEIGHTED, idf(F.col("field.df"), F.col("df")).alias("idf"), "field.avg_length")
+    of_field = F.expr("max(if(condition_id IS NULL, struct(df, tokens / df AS avg_length), NULL))").over(same_field)
+    rarity = idf(F.col("field.df"), F.col("df"))
+    return overall.withColumn("field", of_field).select("shard", *WEIGHTED, rarity.alias("idf"), "field.avg_length")
 
 
-def with_phrase_weights(weights: DataFrame, phrase_words: DataFrame) -> DataFrame:
+def with_phrase_weights(weights: DataFrame, phrase_words: DataFrame, layout: Layout) -> DataFrame:
     """Add a row for each phrase, whose idf is the sum over its words, repeats included."""
-    phrases = phrase_words.groupBy("shard", *CONDITION).agg(F.expr("collect_list(phrase_id) AS phrase_ids"))
-    itself_and_phrases = F.expr("explode(array_append(coalesce(phrase_ids, array()), condition_id))")
-    shares = join_in_shard(weights, phrases, CONDITION, "left").withColumn("condition_id", itself_and_phrases)
-    return shares.groupBy("shard", *WEIGHTED).agg(F.expr("sum(idf) AS idf"), F.expr("max(avg_length) AS avg_length"))
+    shares = layout.join(weights, phrase_words.drop("key"), CONDITION, "left").selectExpr(
+        "*", "explode(array_compact(array(condition_id, phrase_id))) AS counted_for"
+    )
+    total = F.expr("if(bool_or(counted_for = condition_id), max(idf), sum(idf)) AS idf")
+    summed = shares.groupBy("shard", *WEIGHTED[:-1], "counted_for").agg(total, F.expr("max(avg_length) AS avg_length"))
+    return summed.withColumnRenamed("counted_for", "condition_id")

@@ -85,10 +85,8 @@ def as_changes(checked: DataFrame) -> DataFrame:
         F.when(op == "save", payload).alias("value"),
     )
     edits = update_edits(F.when((op == "update") & F.col("fault").isNull(), payload))
-    changes = checked.where(F.col("fault").isNull()).select(
-        *ADDRESS, "write_id", F.inline(F.coalesce(edits, F.array(whole)))
-    )
-    return changes.select(*ADDRESS, "path", "merges", "write_id", "value")
+    sound = checked.where(F.col("fault").isNull())
+    return sound.select(*ADDRESS, "write_id", F.inline(F.coalesce(edits, F.array(whole))))
 
 
 def last_changes(changes: DataFrame) -> DataFrame:

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscan.functions.json_read import json_string
 from shelfscan.functions.paging import UNPAGED_HITS
 from shelfscan.operators.batch import SearchBatch
-from shelfscan.operators.documents import identify
+from shelfscan.operators.documents import line_texts
 from shelfscan.operators.index import ShardedIndex
 from shelfscan.operators.matching import boolean_hits
 from shelfscan.operators.retrieval import best_hits
@@ -50,15 +50,12 @@ class SavedSearchAlerts(Sink):
         self._alerts = IncrementalTable(saved.sparkSession, f"{root}/alerts", schema)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        texts = [json_string(F.col("entries")[field]).alias(field) for field in self._fields]
-        lines = identify(stream.dropDuplicates(["line_id"])).where(F.col("fault").isNull())
-        return lines.select("line_id", *ADDRESS, *texts)
+        return line_texts(stream.dropDuplicates(["line_id"]), self._fields)
 
     def add_batch(self, rows: DataFrame, batch_id: int) -> None:
         hits = boolean_hits(ShardedIndex(rows, self._searches, carried=["line_id"]))
-        self._alerts.append(
-            hits.join(self._searches.accepted, "query_key").select("saved_id", "line_id", *ADDRESS), batch_id
-        )
+        alerts = hits.join(self._searches.accepted, "query_key")
+        self._alerts.append(alerts.select("saved_id", "line_id", *ADDRESS), batch_id)
 
     def read(self) -> DataFrame:
         return self._alerts.read()
@@ -72,9 +69,8 @@ class DailyTraffic(Sink):
 
     def __init__(self, spark: SparkSession, root: str):
         schema = "index_name string, sent_on date, searches bigint, paged bigint, total_ms bigint, max_ms int"
-        self._days = IncrementalTable(
-            spark, f"{root}/traffic", schema, lambda rows: latest(rows, self._DAY, "searches")
-        )
+        newest = partial(latest, keys=self._DAY, order="searches")
+        self._days = IncrementalTable(spark, f"{root}/traffic", schema, newest)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         dated = stream.dropDuplicates(["search_id"]).withColumn("sent_on", F.col("sent_at").cast("date"))

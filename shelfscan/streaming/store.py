@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscan.functions.json_read import json_string
 from shelfscan.operators import write_log
-from shelfscan.operators.documents import identify, last_versions
+from shelfscan.operators.documents import identify, last_versions, line_texts
 from shelfscan.operators.skew import latest, prefilter
 from shelfscan.operators.statistics import count_changes, merge_counts
 from shelfscan.schema import ADDRESS, CONTENT, stored_schema
@@ -20,6 +20,10 @@ from shelfscan.streaming.runner import Sink
 _ADDRESS = "index_name string, index_type string, doc_id string"
 
 
+def _last_lines(lines: DataFrame) -> DataFrame:
+    return latest(lines, ADDRESS, "line_id")
+
+
 class LiveStore(Sink):
     """A store that follows a stream of saves, updates and deletes.
 
@@ -32,12 +36,10 @@ class LiveStore(Sink):
         spark, self._base = base.sparkSession, base
         changed = stored_schema(CONTENT).add("last_write_id", "long").add("exists", "boolean").add("batch_id", "long")
         self._changes = IncrementalTable(spark, f"{root}/changes", write_log.CHANGES, write_log.last_changes)
-        self._changed = IncrementalTable(
-            spark, f"{root}/changed", changed, lambda rows: latest(rows, ADDRESS, "batch_id")
-        )
-        self.set_aside = IncrementalTable(
-            spark, f"{root}/set_aside", "write_id bigint, fault string", lambda rows: rows.distinct()
-        )
+        newest = partial(latest, keys=ADDRESS, order="batch_id")
+        self._changed = IncrementalTable(spark, f"{root}/changed", changed, newest)
+        faults = "write_id bigint, fault string"
+        self.set_aside = IncrementalTable(spark, f"{root}/set_aside", faults, lambda rows: rows.distinct())
 
     def add_batch(self, rows: DataFrame, batch_id: int) -> None:
         checked = write_log.with_fault(rows)
@@ -99,20 +101,13 @@ class LiveTermCounts(Sink):
         self._fields = fields
         texts = f"{_ADDRESS}, line_id bigint, {', '.join(f'`{field}` string' for field in fields)}"
         counts = "index_name string, field_name string, token string, df bigint, total_tf bigint"
-        self._texts = IncrementalTable(spark, f"{root}/texts", texts, lambda rows: latest(rows, ADDRESS, "line_id"))
+        self._texts = IncrementalTable(spark, f"{root}/texts", texts, _last_lines)
         self._counts = IncrementalTable(spark, f"{root}/term_counts", counts, merge_counts)
 
     def add_batch(self, rows: DataFrame, batch_id: int) -> None:
-        texts = [json_string(F.col("entries")[field]).alias(field) for field in self._fields]
-        arrived = latest(
-            identify(rows).where(F.col("fault").isNull()).select(*ADDRESS, "line_id", *texts), ADDRESS, "line_id"
-        )
-        arrived = materialize(arrived)
-
+        arrived = materialize(_last_lines(line_texts(rows, self._fields)))
         # Reading the texts as they were before this batch makes a second attempt at it count the same.
-        known = latest(
-            self._texts.unmerged(before=batch_id).join(arrived, list(ADDRESS), "left_semi"), ADDRESS, "line_id"
-        )
+        known = _last_lines(self._texts.unmerged(before=batch_id).join(arrived, list(ADDRESS), "left_semi"))
         paired = arrived.join(known.select(*ADDRESS, F.struct("*").alias("known")), list(ADDRESS), "left")
         winners = paired.where(F.col("known").isNull() | (F.col("line_id") > F.col("known.line_id")))
         self._counts.append(count_changes(winners.select("known.*"), winners, self._fields), batch_id)
