@@ -50,7 +50,10 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def once(value: Column) -> Column:
-    """``value`` as a column of a ``select`` that later filters read instead of computing it again."""
+    """``value`` as a column of a ``select`` that later filters read instead of computing it again.
+
+    It must not read several fields of one struct column: Spark 4.1 then prunes the wrong columns.
+    """
     return F.explode(F.array(value))
 
 

@@ -129,4 +129,5 @@ def values_at(text: Column, path: Sequence[str]) -> Column:
     values = F.array(F.to_variant_object(json_object(text)))
     for name in path:
         values = step(values, name)
-    return values
+    # Unless it is written with escapes, the last key has to stand in the text; other texts need no parsing.
+    return F.when(text.contains(path[-1]) | text.contains("\\"), values)

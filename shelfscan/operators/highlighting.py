@@ -41,9 +41,9 @@ def _with_pieces(hits: DataFrame, fields: Sequence[str], mapping: Mapping) -> Da
     on_field = F.filter(conditions, lambda condition: condition.source == F.concat(F.lit(TERMS), field))
 
     def cut_by(wanted: Column) -> Column:
-        return pieces(text, lambda *token: F.exists(wanted, lambda condition: _meets(condition, *token)))
+        return pieces(F.col("_text"), lambda *token: F.exists(wanted, lambda condition: _meets(condition, *token)))
 
-    return hits.withColumn("_pieces", once(let(on_field, cut_by)))
+    return hits.withColumn("_text", text).withColumn("_pieces", once(let(on_field, cut_by))).drop("_text")
 
 
 def _meets(condition: Column, words: Column, word: Column, at: Column) -> Column:

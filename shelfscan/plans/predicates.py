@@ -8,7 +8,8 @@ from collections.abc import Callable
 from datetime import datetime
 from decimal import Decimal
 
-from pyspark.sql import Column
+from pyspark.errors import IllegalArgumentException
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscan.errors import RequestError
@@ -114,10 +115,19 @@ def _value_test(leaf: Leaf, field: Field) -> Test:
         return lambda value: value.startswith(leaf.value)
     if leaf.kind == "fuzzy":
         return lambda value: F.levenshtein(value, F.lit(leaf.value), leaf.slack) >= 0
-    regexp = (wildcard_regexp if leaf.kind == "wildcard" else whole_match)(F.lit(leaf.value))
+    regexp = wildcard_regexp(F.lit(leaf.value)) if leaf.kind == "wildcard" else _checked_regexp(leaf.value)
     return lambda value: F.regexp_like(value, regexp)
 
 
+def _checked_regexp(text: str) -> Column:
+    """Spark's expressions are Java's, so Java has to say whether one is well formed."""
+    try:
+        SparkSession.active()._jvm.java.util.regex.Pattern.compile(text)
+    except IllegalArgumentException:
+        raise RequestError(f"malformed regular expression: {text!r}") from None
+    return whole_match(F.lit(text))
+
+
 def _range_test(leaf: Leaf, field: Field) -> Test:
     if field.kind in WHOLE_KINDS:
         first, last = _whole_ends(leaf, field)

@@ -7,6 +7,7 @@ from collections import Counter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfscan.errors import RequestError
 from shelfscan.functions import fields
 from shelfscan.functions.columns import sum_of
 from shelfscan.functions.relevance import idf, saturation
@@ -23,6 +24,8 @@ def with_score(hits: DataFrame, corpus: DataFrame, query: Query, mapping: Mappin
     statistics are a single row, computed in one pass and attached as a scalar subquery, so the
     documents are not shuffled.
     """
+    if "score" in hits.columns:
+        raise RequestError("a table that has a column named score cannot be ranked; rename that column")
     scorer = _Scorer(query, mapping)
     if not scorer.term_columns:
         return hits.withColumn("score", scorer.score_of_hit(query))

@@ -67,6 +67,7 @@ def test_nested_scores_equal_brute_force(store, corpus, text):
     [
         *({"must": [Clause(field, "x")]} for field in ("price", "stock", "active", "published_at")),
         *({"must": [Clause(field, "1", "prefix")]} for field in ("price", "active", "published_at")),
+        *({"must": [Clause("code", pattern, "regexp")]} for pattern in ("[a-", "a)|(.*")),
         {"must": [Clause("ratings", 2**31)]},
         {"must": [Clause("published_at", "2023-02-30#2024-01-01", "range")]},
         {"must": EVERYTHING, "order": [Order("title")]},
