@@ -13,7 +13,7 @@ from shelfscan.operators.batch import SearchBatch
 from shelfscan.operators.index import ShardedIndex
 from shelfscan.operators.matching import any_hits, boolean_hits, nested_hits
 from shelfscan.operators.results import pages, rank, result_lists, totals, totals_and_variants
-from shelfscan.plans.conditions import clause, conditions_of, is_unsuited, leaf_columns
+from shelfscan.plans.conditions import clause, conditions_of, leaf_columns, unsuited_fault
 from shelfscan.plans.request_table import resolved_clause, simple_search_strings
 from shelfscan.plans.trees import with_any_queries
 from shelfscan.schema import DOCUMENTS, TEXT_FIELDS
@@ -27,9 +27,7 @@ REFUSED = ("query_id", "field_name", "field_value", "fault")
 
 def _queries(space: Workspace, query_type: str) -> DataFrame:
     chosen = space.read_calls("field_queries", F.col("query_type") == query_type)
-    return chosen.select(
-        "query_id", "index_name", F.array("index_name").alias("index_names"), "field_name", "field_value"
-    )
+    return chosen.selectExpr("query_id", "array(index_name) AS index_names", "field_name", "field_value")
 
 
 def _lower_cased() -> Column:
@@ -40,10 +38,9 @@ def _first_hits(space: Workspace, query_type: str, fields: Sequence[str], value:
     """Each query of a type with its total and first ten addresses; only ``fields`` may be searched."""
     field = F.col("field_name")
     conditions = conditions_of(leaf_columns(query_type, field, value), [query_type], DOCUMENTS.only(*fields))
-    queries = _queries(space, query_type).withColumn(
-        "clauses", F.array(clause(F.when(field.isin(*fields), conditions)))
-    )
-    batch = SearchBatch(queries.withColumn("fault", F.when(is_unsuited("clauses"), "field or value does not suit")))
+    only_clause = clause(F.when(field.isin(*fields), conditions))
+    queries = _queries(space, query_type).withColumn("clauses", F.array(only_clause))
+    batch = SearchBatch(queries.withColumn("fault", unsuited_fault("clauses")))
     index = ShardedIndex(space.read("stored_docs"), batch)
     ranked = rank(index, any_hits(index), ["index_type", "doc_id"])
     return result_lists(batch, ranked, F.concat_ws("/", "index_type", "doc_id")).select("query_id", "total", "result")
@@ -72,9 +69,8 @@ def batch_regexp_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_range_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer all searches for numbers or whole dates strictly between ``low#high``."""
     has_time_of_day = F.substring_index("field_value", "#", 2).contains(":")
-    return _first_hits(
-        Workspace(spark, data_dir), "range", RANGE_FIELDS, F.when(~has_time_of_day, F.col("field_value"))
-    )
+    value = F.when(~has_time_of_day, F.col("field_value"))
+    return _first_hits(Workspace(spark, data_dir), "range", RANGE_FIELDS, value)
 
 
 def batch_fuzzy_search(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 1. Each document is opened into *sources*, such as the tokens of its title, each a list of keys.
 2. Each distinct condition becomes *lookups* of keys. A pattern gets its keys from the shard's vocabulary.
-3. The two are joined and counted into *postings*: one row per condition and document that meets it.
+3. The two are joined into *postings*: the documents that meet each condition.
 4. Postings are joined with the *uses* of their condition in queries, which gives the *matches*.
 """
 
@@ -57,7 +57,7 @@ class ShardedIndex:
         self.queries = self._queries_by_key() if self.layout.crowded else self.layout.place_queries(batch.queries)
 
     def matches(self) -> DataFrame:
-        """One row per condition of a query and document that meets it.
+        """A row for each condition of a query and document that meets it; unless scored, rows may repeat.
 
         Beside ``hit_keys`` it has ``score``, the ``clause`` number, that clause's ``occur``, and the
         query's number of ``required`` clauses.
@@ -209,12 +209,13 @@ class ShardedIndex:
         return found.where("condition_id IS NOT NULL OR key IS NULL").select("*", "document.*")
 
     def _postings(self) -> DataFrame:
-        """One row per condition and document that meets it, with ``tf`` and the field's ``length``."""
-        found = self._found()
-        posting = ("shard", *CONDITION, *self._identity, "length")
-        if "phrase" not in self._needs.tests:
-            return found.groupBy(*posting).agg(F.expr("count(*) AS tf"))
-        return self._phrase_starts(found, posting).groupBy(*posting).agg(F.expr("sum(tf) AS tf"))
+        """The documents that meet each condition; if scored once each, with ``tf`` and the field's ``length``."""
+        found, posting = self._found(), ("shard", *CONDITION, *self._identity, "length")
+        if "phrase" in self._needs.tests:
+            counted = self._phrase_starts(found, posting)
+        else:
+            counted = found.selectExpr(*posting, "1 AS tf")
+        return counted.groupBy(*posting).agg(F.expr("sum(tf) AS tf")) if self.scored else counted.select(*posting)
 
     def _phrase_starts(self, found: DataFrame, posting: Sequence[str]) -> DataFrame:
         """Each word found votes for where its phrase would start; a start counts if all words vote for it.

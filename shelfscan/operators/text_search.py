@@ -38,7 +38,7 @@ def relax(documents: DataFrame, searches: DataFrame, field: str) -> DataFrame:
     batch = SearchBatch(worded.withColumns({"index_names": F.array("index_name"), "clauses": clauses}))
     index = ShardedIndex(documents, batch)
 
-    held = index.matches().groupBy(*index.hit_keys).agg(F.sort_array(F.collect_list("clause")).alias("held"))
+    held = index.matches().groupBy(*index.hit_keys).agg(F.sort_array(F.collect_set("clause")).alias("held"))
     word_sets = materialize(held.groupBy("query_key", "held").agg(F.count("*").alias("documents")))
     per_word = word_sets.withColumn("word_no", F.explode("held")).groupBy("query_key", "word_no")
     commonest_first = F.sort_array(F.collect_list(F.struct(-F.col("df"), "word_no"))).word_no

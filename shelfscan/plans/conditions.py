@@ -108,9 +108,9 @@ def with_candidates(clauses: Column) -> Column:
     return let(clauses, completed)
 
 
-def is_unsuited(clauses: Column | str) -> Column:
-    """Whether some clause has a type or value that does not suit its field."""
-    return F.exists(clauses, lambda member: member.conditions.isNull())
+def unsuited_fault(clauses: Column | str) -> Column:
+    """A request's fault if some clause has a type or value that does not suit its field, else null."""
+    return F.when(F.exists(clauses, lambda member: member.conditions.isNull()), "a clause does not suit its field")
 
 
 def term_id(term: Column) -> Column:

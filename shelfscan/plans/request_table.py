@@ -14,8 +14,8 @@ from shelfscan.functions.text import WORD_CHARACTERS, tokens
 from shelfscan.plans.conditions import (
     clause,
     conditions_of,
-    is_unsuited,
     leaf_columns,
+    unsuited_fault,
     with_candidates,
     word_conditions,
 )
@@ -99,7 +99,7 @@ def flat_requests(requests: DataFrame, dialect: Dialect, mapping: Mapping) -> Da
     structured = with_resolved_clauses(requests.where(F.col("raw_query").isNull()))
     chosen = structured.where((F.size("resolved") > 0) & F.forall("resolved", is_listed))
     bound = chosen.withColumn("clauses", with_candidates(F.transform("resolved", as_clause)))
-    return bound.withColumn("fault", F.when(is_unsuited("clauses"), "a clause does not suit its field"))
+    return bound.withColumn("fault", unsuited_fault("clauses"))
 
 
 def named_sort() -> Column:
@@ -169,10 +169,5 @@ def simple_search_strings(queries: DataFrame, text_fields: Sequence[str], mappin
         (~F.coalesce(F.col("field_name").isin(*text_fields), F.lit(False)), "unsupported default field"),
         (~text.rlike(rf"\A *+(?:{item}(?: ++|\z))*+\z"), "unsupported syntax"),
     ]
-    return queries.withColumns(
-        {
-            "index_names": F.array("index_name"),
-            "clauses": F.when(F.trim(text) != "", with_candidates(clauses)).otherwise(F.array()),
-            "fault": first_case(faults),
-        }
-    )
+    unless_blank = F.when(F.trim(text) != "", with_candidates(clauses)).otherwise(F.array())
+    return queries.withColumns({"clauses": unless_blank, "fault": first_case(faults)})

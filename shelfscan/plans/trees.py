@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfscan.errors import RequestError
 from shelfscan.functions.python_helpers import apply_helper
-from shelfscan.plans.conditions import LEAF_KINDS, LeafColumns, clause, conditions_of, is_unsuited
+from shelfscan.plans.conditions import LEAF_KINDS, LeafColumns, clause, conditions_of, unsuited_fault
 from shelfscan.plans.query import EVERYTHING, Group, Leaf, Query, holds_unmatched, leaves
 from shelfscan.plans.raw_query import Dialect, RawRequest, read_raw_request
 from shelfscan.plans.request import CLAUSE_LISTS, clause_query
@@ -55,13 +55,12 @@ def with_any_queries(requests: DataFrame, raw_query: Column, resolved: Column, m
         if request["raw_query"] is not None:
             return read_raw_request(request["raw_query"], text_fields)
         lists = {occur: [] for occur in CLAUSE_LISTS}
-        for given in request["resolved"]:
-            lists[given["occur"]].append(clause_query(given["query_type"], given["field_name"], given["value"]))
+        for one in request["resolved"]:
+            lists[one["occur"]].append(clause_query(one["query_type"], one["field_name"], one["value"]))
         return RawRequest(Group(**lists), None, None, ())
 
-    return _with_tree(
-        requests, read, F.struct(raw_query.alias("raw_query"), resolved.alias("resolved")), LEAF_KINDS, mapping
-    )
+    given = F.struct(raw_query.alias("raw_query"), resolved.alias("resolved"))
+    return _with_tree(requests, read, given, LEAF_KINDS, mapping)
 
 
 def _with_tree(
@@ -81,8 +80,7 @@ def _with_tree(
 
     trees = requests.withColumn("tree", apply_helper(laid_out, TREE, given)).select(*requests.columns, "tree.*")
     bound = trees.withColumn("clauses", F.transform("leaves", as_clause)).drop("leaves")
-    unsuited = F.when(is_unsuited("clauses"), "a clause does not suit its field")
-    return bound.withColumn("fault", F.coalesce("fault", unsuited))
+    return bound.withColumn("fault", F.coalesce("fault", unsuited_fault("clauses")))
 
 
 def _lay_out(request: RawRequest) -> dict:

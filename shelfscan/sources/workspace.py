@@ -60,7 +60,7 @@ class Workspace:
         # A file splits only between row groups. Counting the splits that have rows reads just the footers.
         may_split = size.bytes >= cores * SMALLEST_SPLIT_BYTES
         splits = rows.select(F.spark_partition_id()).distinct().count() if may_split else 1
-        return rows if splits > cores / 2 else rows.repartition(cores)
+        return rows if splits >= 0.75 * cores else rows.repartition(cores)
 
     def publish(self, name: str, rows: DataFrame, step: int = 0, **options: object) -> DataFrame:
         """Write the rows as the newest version of an output table and read them back from there.

@@ -177,6 +177,12 @@ def test_raw_forms_that_are_not_fully_understood_are_refused(form):
         raw(form)
 
 
+def test_other_parts_of_a_raw_request_are_ignored_only_if_they_leave_the_hits_alone():
+    assert raw({"match_all": {}}, aggs={}, timeout="1s").query == EVERYTHING
+    with pytest.raises(RequestError, match="min_score"):
+        raw({"match_all": {}}, min_score=2)
+
+
 def test_only_queries_without_positive_conditions_hold_unmatched():
     without = Group(must_not=[word("a")])
     assert holds_unmatched(Group()) and holds_unmatched(without) and holds_unmatched(Group(should=[word("b"), without]))
