@@ -53,8 +53,8 @@ class ShardedIndex:
 
         # There is a row per token, so a source goes by its position in this list instead of its name.
         self._source_names = sorted({*batch.needs.sources_by_name, *batch.needs.sources_everywhere, ANY_DOCUMENT})
-        self._documents = self.layout.place_documents(documents, self._identity)
-        self.queries = self._queries_by_key() if self.layout.crowded else self.layout.place_queries(batch.queries)
+        self._documents = self.layout.placed_documents(self._identity)
+        self.queries = self._queries_by_key() if self.layout.crowded else self.layout.placed_queries()
 
     def matches(self) -> DataFrame:
         """A row for each condition of a query and document that meets it; unless scored, rows may repeat.
@@ -94,7 +94,7 @@ class ShardedIndex:
         if shapes := self._needs.anchor_shapes:
             key = F.col("key")
             held = held.withColumn("key", F.explode(F.array_append(term_anchors(key, shapes), key))).distinct()
-        scoped = self.layout.scope_queries(self.batch.queries).select("scope", *self.batch.queries.columns)
+        scoped = self.layout.scoped_queries().select("scope", *self.batch.queries.columns)
         conditions = scoped.selectExpr("scope", "query_key", "explode(flatten(clauses.conditions)) AS condition")
         asked = conditions.select("scope", "query_key", self._source_number(), F.expr("explode(condition.keys) AS key"))
         visits = asked.join(held, list(KEY)).select("scope", "query_key", "shard").distinct()

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscan.operators.batch import SearchBatch
+from shelfscan.operators.skew import prefilter
 from shelfscan.sources.scratch import materialize
 
 ROWS_SETTING = "spark.shelfscan.rowsPerShard"
@@ -29,6 +30,9 @@ PIECES_PER_SHARD = 8
 CROWDING_SETTING = "spark.shelfscan.conditionsPerShard"
 CONDITIONS_PER_SHARD = 500_000
 
+# With more documents per condition than this, it pays to drop unsearched collections before the shuffle.
+SPARSE_RATIO = 100
+
 # Up to this many large collections are written into the plan, which saves a join.
 MAX_INLINED = 64
 
@@ -47,14 +51,20 @@ class Layout:
 
     def __init__(self, documents: DataFrame, batch: SearchBatch):
         spark, needs = documents.sparkSession, batch.needs
-        rows = max(documents.count() + needs.conditions, 1)
+        stored = documents.count()
+        if not needs.conditions_everywhere and stored > needs.conditions * SPARSE_RATIO:
+            documents = prefilter(documents, batch.queries.selectExpr("explode(index_names) AS index_name"))
+            stored = documents.count()
+        self._documents, self._queries, self._needs = documents, batch.queries, needs
+
+        rows = max(stored + needs.conditions, 1)
         cores = spark.sparkContext.defaultParallelism
         waves = math.ceil(rows / int(spark.conf.get(ROWS_SETTING, str(ROWS_PER_SHARD))) / cores)
         self.count = min(waves * cores, MAX_SHARDS)
 
         # A large collection holds more than one piece of all rows. So there are fewer of them than
         # pieces, whose number MAX_SHARDS bounds at any scale.
-        large = self._large_collections(documents, batch.queries, math.ceil(rows / (self.count * PIECES_PER_SHARD)))
+        large = self._large_collections(math.ceil(rows / (self.count * PIECES_PER_SHARD)))
         self._few_large, self._many_large = large.head(MAX_INLINED + 1), None
         copies = sum(row.copies for row in self._few_large)
         if len(self._few_large) > MAX_INLINED:
@@ -72,32 +82,35 @@ class Layout:
         """Send rows to the shard that they name."""
         return rows.repartitionById(self.count, "shard")
 
-    def place_documents(self, documents: DataFrame, identity: Sequence[str]) -> DataFrame:
+    def placed_documents(self, identity: Sequence[str]) -> DataFrame:
         """Each document in one shard of every replica of its collection."""
-        copies = self._with_shape(documents).selectExpr("*", "explode(sequence(0, replicas - 1)) AS replica")
+        searched = self._with_shape(self._documents).where("replicas > 0")
+        copies = searched.selectExpr("*", "explode(sequence(0, replicas - 1)) AS replica")
         parted = copies.withColumn("part", F.pmod(F.hash(*identity), "width"))
-        return self._send(parted, *documents.columns, "replica", F.expr(_SCOPE))
+        return self._send(parted, *self._documents.columns, "replica", F.expr(_SCOPE))
 
-    def scope_queries(self, queries: DataFrame) -> DataFrame:
+    def scoped_queries(self) -> DataFrame:
         """Each query once for every ``scope`` that it searches."""
-        named = queries.selectExpr("*", "explode_outer(index_names) AS index_name")
+        named = self._queries.selectExpr("*", "explode_outer(index_names) AS index_name")
         shaped = self._with_shape(named.where("index_name IS NOT NULL OR size(index_names) = 0"))
-        return shaped.selectExpr("*", "pmod(hash(query_key), replicas) AS replica", _SCOPE)
+        return shaped.selectExpr("*", "pmod(hash(query_key), greatest(replicas, 1)) AS replica", _SCOPE)
 
-    def place_queries(self, queries: DataFrame) -> DataFrame:
+    def placed_queries(self) -> DataFrame:
         """Each query in all shards of its scopes."""
         parts = f"explode(sequence(0, if(index_name IS NULL, {self.count}, width) - 1)) AS part"
-        return self._send(self.scope_queries(queries).selectExpr("*", parts), *queries.columns, "scope")
+        return self._send(self.scoped_queries().selectExpr("*", parts), *self._queries.columns, "scope")
 
-    def _large_collections(self, documents: DataFrame, queries: DataFrame, piece: int) -> DataFrame:
-        stored = documents.selectExpr("index_name", "1 AS documents", "0 AS conditions")
-        asked = queries.selectExpr("explode(index_names)", "0", "size(flatten(clauses.conditions))")
+    def _large_collections(self, piece: int) -> DataFrame:
+        """A large collection that nothing searches gets no replica at all."""
+        stored = self._documents.selectExpr("index_name", "1 AS documents", "0 AS conditions")
+        asked = self._queries.selectExpr("explode(index_names)", "0", "size(flatten(clauses.conditions))")
         sums = F.expr("sum(documents) AS documents"), F.expr("sum(conditions) AS conditions")
         load = stored.union(asked).groupBy("index_name").agg(*sums)
+        fewest = min(self._needs.conditions_everywhere, 1)
         return load.where(f"greatest(documents, conditions) > {piece}").selectExpr(
             "index_name",
             f"greatest(1, least(ceil(documents / {piece}), {self.count})) AS width",
-            f"greatest(1, least(ceil(conditions / {piece}), {self.count} div width)) AS replicas",
+            f"greatest({fewest}, least(ceil(conditions / {piece}), {self.count} div width)) AS replicas",
             "conditions * (width - 1) AS copies",
         )
 

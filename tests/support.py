@@ -38,6 +38,16 @@ def frame(spark: SparkSession, table: str, rows: Iterable[dict]) -> DataFrame:
     )
 
 
+def skewed_store(spark: SparkSession, size: int) -> DataFrame:
+    """A third of the documents are in the collection ``hot``; all hold the word ``common``."""
+    return spark.range(size).selectExpr(
+        "if(id % 3 = 0, 'hot', concat('c', id % 500)) AS index_name",
+        "'t' AS index_type",
+        "lpad(id, 6, '0') AS doc_id",
+        "concat('common w', id % 7) AS title",
+    )
+
+
 def final_plan(rows: DataFrame) -> str:
     """Run the DataFrame and return the physical plan that adaptive execution ended up with."""
     rows.collect()

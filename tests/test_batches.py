@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import json
 
+import pytest
+
 from shelfscan import Kind
 from shelfscan.functions.json_tree import value_types
-from shelfscan.operators import serving
+from shelfscan.operators import serving, sharding
+from shelfscan.operators.batch import SearchBatch
+from shelfscan.plans.request_table import typed_searches
 from shelfscan.schema import DOCUMENTS
-from tests.support import frame
+from tests.support import frame, skewed_store
 
 
 def test_unusual_requests_neither_fail_nor_disturb_each_other(spark):
@@ -51,3 +55,13 @@ def test_unusual_requests_neither_fail_nor_disturb_each_other(spark):
 def test_types_are_found_at_any_depth(spark):
     payloads = spark.createDataFrame([('{"a":' * 990 + "[1, 2.0]" + "}" * 990,)], "payload string")
     assert payloads.select(value_types("payload")).first()[0] == [(".".join("a" * 990), ["long", "double"])]
+
+
+@pytest.mark.parametrize(("words", "shuffled"), [(1, 2), (100, 1000)])
+def test_unsearched_collections_stay_out_of_the_shuffle(spark, words, shuffled):
+    """A sparse batch leaves out all of them, any other batch at least the large ones."""
+    searches = spark.range(words).selectExpr("'c1' AS index_name", "concat('w', id) AS search_text")
+    wordless = spark.sql("SELECT 'hot' AS index_name, '?' AS search_text").limit(int(words > 1))
+    layout = sharding.Layout(skewed_store(spark, 1500), SearchBatch(typed_searches(searches.union(wordless), "title")))
+    assert layout.placed_documents(["doc_id"]).select("doc_id").distinct().count() == shuffled
+    assert len(layout.placed_queries().collect()) >= words

@@ -20,7 +20,7 @@ from shelfscan.operators.skew import BROADCAST_SETTING, lookup_join, top_rows
 from shelfscan.plans.request_table import standing_searches, typed_searches
 from shelfscan.sources.tables import read_table
 from tests.expectations import assert_right_result
-from tests.support import assert_same_rows, final_plan, frame, planned, scans_of, settings
+from tests.support import assert_same_rows, final_plan, frame, planned, scans_of, settings, skewed_store
 
 LARGE_DATA = {
     "spark.sql.autoBroadcastJoinThreshold": -1,
@@ -60,26 +60,16 @@ def test_job_returns_the_same_rows(job, rows, tables):
     assert_right_result(job, rows, tables)
 
 
-def skewed_store(spark, size):
-    """A third of the documents are in the collection ``hot``; all hold the word ``common``."""
-    return spark.range(size).selectExpr(
-        "if(id % 3 = 0, 'hot', concat('c', id % 500)) AS index_name",
-        "'t' AS index_type",
-        "lpad(id, 6, '0') AS doc_id",
-        "concat('common w', id % 7) AS title",
-    )
-
-
 def test_hot_collections_are_spread_whether_by_documents_or_by_queries(spark):
+    """The collection ``hot`` has a third of the documents and ``c1`` a third of the searches."""
     searches = spark.range(900).selectExpr(
-        "concat('c', if(id % 3 = 0, 1, id % 500)) AS index_name", "concat('w', id) AS search_text"
+        "if(id = 1, 'hot', concat('c', if(id % 3 = 0, 1, id % 500))) AS index_name", "concat('w', id) AS search_text"
     )
-    store, batch = skewed_store(spark, 1500), SearchBatch(typed_searches(searches, "title"))
-    layout = sharding.Layout(store, batch)
-    for placed, size in ((layout.place_documents(store, ["doc_id"]), 1500), (layout.place_queries(batch.queries), 900)):
+    layout = sharding.Layout(skewed_store(spark, 1500), SearchBatch(typed_searches(searches, "title")))
+    for placed, size in ((layout.placed_documents(["doc_id"]), 1500), (layout.placed_queries(), 900)):
         per_task = Counter(task for (task,) in placed.select(F.spark_partition_id()).collect())
         assert max(per_task.values()) < 2 * size / layout.count
-        assert per_task.total() < 1.1 * size
+        assert size <= per_task.total() < 1.1 * size
 
 
 def test_neither_tokens_nor_hits_are_shuffled(spark):
