@@ -12,17 +12,23 @@ from pyspark.sql import functions as F
 
 def all_of(conditions: Iterable[Column]) -> Column:
     """True if every condition holds, and so also if there is none."""
-    return reduce(and_, list(conditions) or [F.lit(True)])
+    return _balanced(and_, list(conditions) or [F.lit(True)])
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
     """True if some condition holds."""
-    return reduce(or_, list(conditions) or [F.lit(False)])
+    return _balanced(or_, list(conditions) or [F.lit(False)])
 
 
 def sum_of(values: Iterable[Column]) -> Column:
     """The sum of the columns, 0 if there is none."""
-    return reduce(add, list(values) or [F.lit(0)])
+    return _balanced(add, list(values) or [F.lit(0)])
+
+
+def _balanced(combine: Callable[[Column, Column], Column], columns: list[Column]) -> Column:
+    """Combine in halves, since a chain of thousands of operators overflows the planner's stack."""
+    half = len(columns) // 2
+    return combine(_balanced(combine, columns[:half]), _balanced(combine, columns[half:])) if half else columns[0]
 
 
 def count_true(conditions: Iterable[Column]) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscan.functions.columns import or_empty
@@ -24,6 +24,13 @@ def stored_value(field: Field) -> Column:
     return value
 
 
+def with_value(documents: DataFrame, field: Field, value: Column) -> DataFrame:
+    """The documents with another value in a declared, single-valued field."""
+    column, *inner = field.path
+    nested = ".".join(f"`{name}`" for name in inner)
+    return documents.withColumn(column, F.col(f"`{column}`").withField(nested, value) if inner else value)
+
+
 def values(field: Field) -> Column:
     """The field's non-null values as a list."""
     value = stored_value(field)

@@ -19,7 +19,7 @@ from shelfscan.operators.sequences import number_rows
 from shelfscan.plans.predicates import condition, marker
 from shelfscan.plans.request import SCORE_FIELD, Page, SearchRequest
 from shelfscan.plans.scoring import with_score
-from shelfscan.schema import DOCUMENTS, Kind, Mapping
+from shelfscan.schema import DOCUMENTS, EXTRA, Kind, Mapping, content_of
 from shelfscan.sources.collections import in_scope, restrict
 from shelfscan.sources.scratch import materialize
 
@@ -98,11 +98,10 @@ def search_list(
     Each field of ``record`` is read from the column of its name, or from ``sources``, and is null
     where the value does not convert.
     """
-    sources = dict(sources or {})
-    if highlight := request.highlight:
-        cut = marked_pieces(request, mapping)
-        sources[highlight.field] = marked_text(cut, F.lit(highlight.pre_tag), F.lit(highlight.post_tag))
     hits = search(documents, request, mapping).hits
+    if highlight := request.highlight:
+        marked = marked_text(marked_pieces(request, mapping), F.lit(highlight.pre_tag), F.lit(highlight.post_tag))
+        hits = fields.with_value(hits, mapping.fields[highlight.field], marked)
     return hits.select("hit_no", *conform(hits, record, sources))
 
 
@@ -115,31 +114,32 @@ def search_map(
     return listed.withColumn("total", found.total.scalar())
 
 
-def respond(results: Sequence[SearchResult], source: Column | None = None) -> DataFrame:
+def respond(results: Sequence[SearchResult]) -> DataFrame:
     """One row with the JSON ``response`` to a single or composite call.
 
-    The first result fills ``data`` and, if paged, ``page``; of any further ones the last fills
-    ``data_att``. ``source`` renders a hit and defaults to the whole stored document.
+    The first result fills ``data`` and, if paged, ``page``; of any further ones the last fills ``data_att``.
     """
     if not results:
         raise RequestError("a call needs at least one request")
     main, *others = results
-    source = json_write.document_json() if source is None else source
     sections = {"data": main} | {"data_att": result for result in others}
-    entries = [
-        json_write.entry(name, json_write.list_of(result.hits.agg(in_hit_order(source)).scalar()))
-        for name, result in sections.items()
-    ]
+    entries = [json_write.entry(name, _json_list(result.hits)) for name, result in sections.items()]
     if main.page:
         entries.insert(0, json_write.page_entry(F.lit(main.page.number), F.lit(main.page.size), F.col("total_num")))
     return main.total.select(json_write.object_of(*entries).alias("response"))
 
 
+def _json_list(hits: DataFrame) -> Column:
+    content = content_of(hits.drop("hit_no", "score").schema)
+    source = json_write.document_json(content, EXTRA if EXTRA in hits.columns else None)
+    return json_write.list_of(hits.agg(in_hit_order(source)).scalar())
+
+
 def marked_pieces(request: SearchRequest, mapping: Mapping = DOCUMENTS) -> Column:
     """The request's highlight field cut into words, each flagged if the request matched it."""
     field = mapping.fields.get(request.highlight.field)
-    if field is None or field.kind is not Kind.TEXT:
-        raise RequestError(f"only text fields can be highlighted, not {request.highlight.field}")
+    if field is None or field.kind is not Kind.TEXT or field.multi_valued:
+        raise RequestError(f"only single-valued text fields can be highlighted, not {request.highlight.field}")
     return pieces(fields.whole_text(field), marker(request.resolve(mapping).query, field))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscan.functions import json_write
-from shelfscan.functions.fields import stored_value
+from shelfscan.functions.fields import stored_value, with_value
 from shelfscan.functions.paging import in_hit_order, page_number, page_size
 from shelfscan.operators.batch import SearchBatch
 from shelfscan.operators.highlighting import with_marked_passages
@@ -56,9 +56,8 @@ def with_source(hits: DataFrame, mapping: Mapping = DOCUMENTS) -> DataFrame:
     """Add each ``highlighted`` hit's document as the JSON ``source``, marked text in place of its field."""
     for field in mapping.fields.values():
         if field.kind is Kind.TEXT and not field.multi_valued:
-            column, *inner = field.path
             shown = F.when(F.col("highlight.field_name") == field.name, F.col("marked")).otherwise(stored_value(field))
-            hits = hits.withColumn(column, F.col(column).withField(".".join(inner), shown) if inner else shown)
+            hits = with_value(hits, field, shown)
     return hits.withColumn("source", json_write.document_json())
 
 

@@ -28,6 +28,11 @@ def stored_schema(content: T.StructType) -> T.StructType:
     return T.StructType([*address, *content, T.StructField(EXTRA, T.StringType(), metadata=KEYWORD)])
 
 
+def content_of(stored: T.StructType) -> T.StructType:
+    """The declared fields among a store's columns."""
+    return T.StructType([field for field in stored if field.name not in (*ADDRESS, EXTRA)])
+
+
 _SELLER = (
     T.StructType()
     .add("name", T.StringType())

@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 class Summary:
     """What lies at a path; it changes whenever files are added or replaced."""
 
+    path: str
     is_folder: bool
     files: int
     bytes: int
@@ -40,7 +41,8 @@ def summarize(spark: SparkSession, path: str) -> Summary:
     """Count the files and bytes at or below a path."""
     file_system, location = _locate(spark, path)
     status, content = file_system.getFileStatus(location), file_system.getContentSummary(location)
-    return Summary(status.isDirectory(), content.getFileCount(), content.getLength(), status.getModificationTime())
+    modified = status.getModificationTime()
+    return Summary(path, status.isDirectory(), content.getFileCount(), content.getLength(), modified)
 
 
 def touch(spark: SparkSession, path: str) -> None:

@@ -50,7 +50,11 @@ def table_path(spark: SparkSession, folder: str, name: str) -> str:
     raise FileNotFoundError(f"no table {name} in {folder}")
 
 
+def read_files(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """The files of a table, with its declared schema or with their own if none is declared."""
+    return (spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read).parquet(path)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A table with its declared schema, or with that of its files if none is declared."""
-    reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
-    return reader.parquet(table_path(spark, folder, name))
+    """A table of an input or output folder."""
+    return read_files(spark, table_path(spark, folder, name), name)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfscan.session import configure
 from shelfscan.sources import files
 from shelfscan.sources.scratch import new_folder
-from shelfscan.sources.tables import read_table, table_path
+from shelfscan.sources.tables import read_files, table_path
 from shelfscan.sources.versions import VersionedTable
 
 SMALLEST_SPLIT_BYTES = 4 * 2**20
@@ -30,21 +30,22 @@ class Workspace:
         self.data_dir = data_dir
         self._output_dir = output_dir
         self._run = run
-        self._inputs: set[str] = set()
+        self._inputs: dict[str, files.Summary] = {}
 
     @cached_property
     def output_dir(self) -> str:
         """The folder that holds the published tables."""
         return self._output_dir or new_folder(self.spark, "output")
 
-    def path_of(self, name: str) -> str:
-        """Where the files of an input table are."""
-        return table_path(self.spark, self.data_dir, name)
+    def locate(self, name: str) -> files.Summary:
+        """The files of an input table as this run first found them, whatever is published or added later."""
+        if name not in self._inputs:
+            self._inputs[name] = files.summarize(self.spark, table_path(self.spark, self.data_dir, name))
+        return self._inputs[name]
 
     def read(self, name: str) -> DataFrame:
         """An input table."""
-        self._inputs.add(name)
-        return read_table(self.spark, self.data_dir, name)
+        return read_files(self.spark, self.locate(name).path, name)
 
     def read_calls(self, name: str, where: Column | str = "true") -> DataFrame:
         """The chosen calls of a log, each once, however often it was delivered."""
@@ -54,7 +55,7 @@ class Workspace:
     def read_spread(self, name: str) -> DataFrame:
         """An input table for heavy work per row, dealt out to all cores if its files would keep few of them busy."""
         rows, cores = self.read(name), self.spark.sparkContext.defaultParallelism
-        size = files.summarize(self.spark, self.path_of(name))
+        size = self.locate(name)
         if size.files >= cores:
             return rows
         # A file splits only between row groups. Counting the splits that have rows reads just the footers.
@@ -72,7 +73,5 @@ class Workspace:
         return self.spark.read.load(version.path, options.get("format", "parquet"), rows.schema)
 
     def _fingerprint(self) -> str:
-        paths = [self.path_of(name) for name in sorted(self._inputs)]
-        inputs = [(path, files.summarize(self.spark, path)) for path in paths]
-        described = repr((inputs, self._run))
+        described = repr((sorted(self._inputs.items()), self._run))
         return hashlib.sha256(described.encode()).hexdigest()[:16]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from shelfscan.operators.reads import get_by_ids
 from shelfscan.operators.search import SearchResult, search
 from shelfscan.operators.skew import latest
 from shelfscan.plans.request import SearchRequest
-from shelfscan.schema import ADDRESS, EXTRA, Mapping, stored_schema
+from shelfscan.schema import ADDRESS, Mapping, content_of, stored_schema
 from shelfscan.session import configure
 from shelfscan.sources.collections import restrict
 from shelfscan.sources.versions import VersionedTable
@@ -62,7 +62,7 @@ class DocumentStore:
 
         Of several rows with one id the one with the greatest ``order_column`` wins, without it any one.
         """
-        stored = self._extended_by(_content(rows.schema))
+        stored = self._extended_by(content_of(rows.schema))
         address = {
             "index_name": F.lit(index_name),
             "index_type": F.lit(index_type),
@@ -79,7 +79,7 @@ class DocumentStore:
         )
         addressed = checked.withColumn("doc_id", write_log.given_or_generated_id())
         self._table.add_next(
-            write_log.replay(stored, addressed, _content(stored.schema)).drop("last_write_id"), "writes"
+            write_log.replay(stored, addressed, content_of(stored.schema)).drop("last_write_id"), "writes"
         )
         return write_log.failed_writes(stored, checked)
 
@@ -98,8 +98,4 @@ class DocumentStore:
 
     def _extended_by(self, offered: T.StructType) -> DataFrame:
         stored = self.documents()
-        return stored.select(*conform(stored, stored_schema(extend_schema(_content(stored.schema), offered))))
-
-
-def _content(schema: T.StructType, reserved: Collection[str] = (*ADDRESS, EXTRA)) -> T.StructType:
-    return T.StructType([field for field in schema if field.name not in reserved])
+        return stored.select(*conform(stored, stored_schema(extend_schema(content_of(stored.schema), offered))))

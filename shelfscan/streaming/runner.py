@@ -8,7 +8,6 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfscan.sources import files
 from shelfscan.sources.scratch import new_folder
 from shelfscan.sources.tables import SCHEMAS, table_path
 from shelfscan.sources.workspace import Workspace
@@ -57,8 +56,8 @@ def log_stream(space: Workspace, name: str, batches: int = BATCHES) -> DataFrame
 
     A log that is one single file is first cut into deliveries, in the order in which its rows arrived.
     """
-    spark, path = space.spark, space.path_of(name)
-    if not files.summarize(spark, path).is_folder:
+    spark, path = space.spark, space.locate(name).path
+    if not space.locate(name).is_folder:
         log = space.read(name)
         space.publish("deliveries", log, maxRecordsPerFile=math.ceil(log.count() / batches))
         path = table_path(spark, space.output_dir, "deliveries")

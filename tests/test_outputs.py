@@ -16,6 +16,7 @@ from shelfscan.operators.mappings import declared_schema, extend_schema
 from shelfscan.schema import KEYWORD
 from shelfscan.sources.tables import read_table
 from shelfscan.sources.versions import IncrementalTable, VersionedTable
+from shelfscan.sources.workspace import Workspace
 from tests.awkward_tables import write_table
 from tests.support import assert_same_rows, planned, stopped_at_write
 
@@ -66,6 +67,16 @@ def test_a_restart_applies_no_change_twice_and_keeps_finished_tables(spark, awkw
     assert len(list(VersionedTable(spark, f"{output}/term_counts").newest_first())) == 2
 
 
+def test_files_that_arrive_during_a_run_are_not_taken_for_done(spark, tmp_path, output):
+    spark.range(1).write.parquet(f"{tmp_path}/numbers.parquet")
+    early = Workspace(spark, str(tmp_path), output)
+    numbers = early.read("numbers")
+    spark.range(1).write.mode("append").parquet(f"{tmp_path}/numbers.parquet")
+    assert early.publish("copy", numbers).count() == 1
+    late = Workspace(spark, str(tmp_path), output)
+    assert late.publish("copy", late.read("numbers")).count() == 2
+
+
 def test_a_bulk_save_keeps_all_fields_and_its_output_is_the_next_input(spark, given, output):
     payload = {"id": 7, "tags": "lone", "stock": "12", "published_at": 0, "seller": {"city": "x"}, "box": {"a": [1]}}
     lines = [{"line_id": 1, "payload": json.dumps(payload)}, *[{"line_id": 2, "payload": "{}"}] * 2, {"line_id": 3}]

@@ -152,6 +152,20 @@ def test_ids_are_fetched_in_the_order_asked_for(shop):
     assert sorted(found.collect()) == [(1, 1, "3"), (2, 3, "1"), (3, 4, "3")]
 
 
+def test_a_nested_field_is_highlighted_and_any_table_gets_a_response(spark):
+    rows = spark.sql("SELECT 1 AS id, named_struct('name', 'Oak & Co', 'fee', 2D) AS maker")
+    mapping = Mapping.from_schema(rows.schema, key=["id"])
+    request = SearchRequest(must=[Clause("maker.name", "oak")], highlight=Highlight("maker.name"))
+    assert search_list(rows, request, "maker struct<name: string>", mapping).first().maker.name == "<b>Oak</b> & Co"
+    response = respond([search(rows, request, mapping)]).first().response
+    assert response == '{"data":[{"id":1,"maker":{"name":"Oak & Co","fee":2}}]}'
+
+
+def test_a_long_list_of_terms_is_searched(shop):
+    request = SearchRequest(raw_query=json.dumps({"query": {"ids": {"values": list(range(2, 2000))}}}))
+    assert sorted(hit.doc_id for hit in find(shop, request).collect()) == ["2", "3"]
+
+
 def test_any_table_can_be_searched_by_its_own_types(spark):
     rows = spark.sql(
         """SELECT 1 AS id, DATE '2024-06-01' AS day, 19.99F AS fee, 1.10BD AS rate,
