@@ -56,13 +56,14 @@ class VersionedTable:
             raise FileNotFoundError(f"no complete version in {self.root}")
         return self.spark.read.load(version.path, file_format)
 
+    def published(self, run: str, step: int = 0) -> Version | None:
+        """The version of this ``step``, if the same ``run`` was the last to write and got it done."""
+        of_run = takewhile(lambda newer: newer.label.startswith(f"{run}_"), self.newest_first())
+        return next((version for version in of_run if version.label == f"{run}_{step}"), None)
+
     def publish(self, rows: DataFrame, run: str, step: int = 0, **options: object) -> Version:
-        """Write the next version, unless the same ``run`` was the last to write and got this ``step`` done."""
-        label = f"{run}_{step}"
-        for version in takewhile(lambda newer: newer.label.startswith(f"{run}_"), self.newest_first()):
-            if version.label == label:
-                return version
-        return self.add_next(rows, label, **options)
+        """Write the next version, unless it is already ``published``."""
+        return self.published(run, step) or self.add_next(rows, f"{run}_{step}", **options)
 
     def add_next(self, rows: DataFrame, label: str, **options: object) -> Version:
         """Write a version that follows the newest."""

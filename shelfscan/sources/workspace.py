@@ -72,6 +72,11 @@ class Workspace:
         version = table.publish(rows, self._fingerprint(), step, **options)
         return self.spark.read.load(version.path, options.get("format", "parquet"), rows.schema)
 
+    def published(self, name: str, step: int = 0) -> DataFrame | None:
+        """The table as an earlier start of this run left it, for steps that work before they have rows to publish."""
+        version = VersionedTable(self.spark, f"{self.output_dir}/{name}").published(self._fingerprint(), step)
+        return self.spark.read.parquet(version.path) if version else None
+
     def _fingerprint(self) -> str:
         described = repr((sorted(self._inputs.items()), self._run))
         return hashlib.sha256(described.encode()).hexdigest()[:16]
