@@ -120,15 +120,24 @@ def _with_bytes(segments: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _cut_segments(batch: pa.RecordBatch, window: int, slack: int) -> Iterator[Columns]:
-    """The segments of each row, with the row's first column. Anchors are ``slack`` bytes shorter than the window."""
+    """The segments of each row, with the row's first column. Anchors are ``slack`` bytes shorter than the window.
+
+    A segment starts where the anchor changes, and where its substring first comes again. So a run of windows that
+    overlaps a copy of itself makes two segments, and its anchor counts as shared.
+    """
     texts, anchors_of = Texts.of(batch["bytes"]), _anchor_function(window, slack)
     for first, last in portions(texts.bounds, BLOCK_BYTES):
         block = Texts.of(batch["bytes"][first:last])
         if len(block.data) < window:
             continue
-        changes, anchors = anchors_of(block.data)
+        events, anchors = anchors_of(block.data)
         past_windows = np.maximum(block.bounds[1:] - window + 1, block.bounds[:-1])
-        cuts = np.union1d(changes, np.concatenate([block.bounds, past_windows]))
+        borders = np.concatenate([block.bounds, past_windows])
+        cuts = np.union1d(events, borders)
+        anchors = anchors[np.searchsorted(events, cuts, "right") - 1]
+        opens = run_starts(anchors) | np.isin(cuts, borders)
+        first_two = opens | np.roll(opens, 1)
+        cuts, anchors = cuts[first_two], anchors[first_two]
         owners = np.searchsorted(block.bounds, cuts[:-1], "right") - 1
         # Periodic text keeps one anchor for any length, so runs are cut to the longest that other text can have.
         parts = np.where(cuts[:-1] < past_windows[owners], -(-np.diff(cuts) // (slack + 1)), 0)
@@ -137,7 +146,7 @@ def _cut_segments(batch: pa.RecordBatch, window: int, slack: int) -> Iterator[Co
         lengths = np.minimum(cuts[runs + 1] - starts, slack + 1) + window - 1
         yield (
             batch[0].take(first + owners[runs]),
-            anchors[np.searchsorted(changes, starts, "right") - 1].view(np.int64),
+            anchors[runs].view(np.int64),
             _fingerprints(block.data, starts, lengths),
             starts - block.bounds[owners[runs]],
             lengths,
@@ -145,25 +154,26 @@ def _cut_segments(batch: pa.RecordBatch, window: int, slack: int) -> Iterator[Co
 
 
 def _anchor_function(window: int, slack: int) -> Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]:
-    """A function from bytes to the windows at which the anchor changes, and the anchors from there on."""
+    """A function from bytes to the windows at which the anchor changes or comes again, and the anchors there."""
     size, width, byte_codes = HASHED_AT_ONCE + window, window - slack, mix(np.arange(256))
     powers = np.cumprod(np.full(size, GOLDEN))
     inverse_powers = np.cumprod(np.full(size, pow(int(GOLDEN), -1, 2**64), np.uint64))
 
     def anchors_of(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        found = []
+        found, previous = [], None
         for first in range(0, len(data) - window + 1, HASHED_AT_ONCE):
             part = data[first : first + size - 1]
             prefixes = np.zeros(len(part) + 1, np.uint64)
             np.cumsum(byte_codes.take(part) * powers[: len(part)], out=prefixes[1:])
-            least = (prefixes[width:] - prefixes[:-width]) * inverse_powers[: len(prefixes) - width]
-            covered = 1
+            hashes = (prefixes[width:] - prefixes[:-width]) * inverse_powers[: len(prefixes) - width]
+            least, covered = hashes, 1
             while step := min(covered, slack + 1 - covered):
                 least, covered = np.minimum(least[:-step], least[step:]), covered + step
-            changes = np.flatnonzero(run_starts(least))
-            found.append((first + changes, least[changes]))
-        changes, anchors = map(np.concatenate, zip(*found))
-        return changes[run_starts(anchors)], anchors[run_starts(anchors)]
+            changed = run_starts(least)
+            changed[0], previous = least[0] != previous, least[-1]
+            events = np.flatnonzero(changed | (hashes[slack:] == least))
+            found.append((first + events, least[events]))
+        return tuple(map(np.concatenate, zip(*found)))
 
     return anchors_of
 
