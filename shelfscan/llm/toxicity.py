@@ -47,6 +47,7 @@ class Training:
     batch: int = 32
     rate: float = 0.04
     embedding_rate: float = 0.05
+    word_dropout: float = 0.3
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -180,6 +181,7 @@ def fit(clean: list[str], toxic: list[str], toxic_share: float, training: Traini
             words, padding = fold.windows.ids(worst[turn][chosen]), len(fold.windows.words.vocabulary)
             used = np.unique(words[words < padding])
             spellings = Spellings.of(fold.windows.words.vocabulary.take(used))
+            spellings = spellings.with_words_hidden(training.word_dropout, random)
             inputs = spellings.inputs(views[turn].evidence, embeddings)
             gradients, d_inputs = network.gradients(inputs, np.searchsorted(used, words), fold.labels[chosen])
             optimizer.step(gradients, training.rate / (1 + number))

@@ -7,7 +7,7 @@ words that matter, and the characters carry that over to spellings never seen.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -71,6 +71,11 @@ class Spellings:
         words = (hash_each(vocabulary) >> shift).view(np.int64) + BUCKETS // 2
         return cls(words, (grams >> shift).view(np.int64), texts.bounds)
 
+    def with_words_hidden(self, share: float, random: np.random.Generator) -> Spellings:
+        """Make some words look new, so that training also learns to judge by their characters alone."""
+        strangers = random.integers(BUCKETS // 2, BUCKETS, len(self.words))
+        return replace(self, words=np.where(random.random(len(self.words)) < share, strangers, self.words))
+
     def inputs(self, evidence: np.ndarray, embeddings: np.ndarray) -> np.ndarray:
         """One row of ``FEATURES`` per word, and a last row of zeros for padding."""
         starts, lengths = self.bounds[:-1], np.diff(self.bounds)
