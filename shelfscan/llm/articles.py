@@ -4,88 +4,114 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from itertools import islice
+from itertools import chain, islice
 
 from shelfscan.llm.markup import HEADINGS, OPEN, tag_of
 from shelfscan.llm.templates import MIN_TEXT_PAGES, Role, Slot, Template
 
 # Elements that are part of a running text rather than containers of one.
 RUNNING_TEXT = HEADINGS | frozenset("p pre blockquote ul ol li dl dt dd figure figcaption".split())
-# What a text counts for its container if it is template text or furniture, and for each container farther up.
-FURNITURE_WEIGHT, PARENT_WEIGHT, RECORD_WEIGHT = 1e-4, 0.5, 0.1
+# Repeated structures that are part of an article, and furniture that never holds one.
+ARTICLE_RECORDS = frozenset("section figure table tr blockquote".split())
+NEVER_ARTICLES = frozenset("nav aside header footer".split())
+# What a text counts in furniture and in a stale slot, and for the container above a plain one and above a record.
+FURNITURE_WEIGHT, STALE_WEIGHT, PARENT_WEIGHT, RECORD_WEIGHT = 1e-4, 1e-2, 0.5, 0.1
+WRAPPER_SHARE = 0.5
 CONTAINERS_UP = 4
 # A slot is furniture if more than this share of its text lies in links, or has been seen in it before.
 LINK_SHARE, STALE_SHARE = 0.5, 0.6
 
+Filling = tuple[Slot, Role]
+
 
 class Articles:
     """The main text of each page of a template.
 
     The article is in the container whose slots hold the most prose per occurrence, over all pages, so a short
-    article is found even below long comments. All its slots are taken but those of furniture, links, records and
+    article is found even above long comments. All its slots are taken but those of furniture, links, records and
     texts that rotate from page to page.
     """
 
     def __init__(self, template: Template):
         self._template = template
-        self._texts = [list(template.slots(page)) for page in template.pages]
-        self._in_furniture = {template.root: False}
-        for role in (role for page in template.pages for role in page if role.kind == OPEN):
-            self._in_furniture[role] = bool(role.mark) or self._in_furniture[role.element]
-
-        fillings = defaultdict(list)
-        for slot, text in (filling for page in self._texts for filling in page):
-            fillings[slot, text.element].append(text)
-        self._links = {key for key, texts in fillings.items() if _link_share(texts) > LINK_SHARE}
-        self._stale = {key for key, texts in fillings.items() if _stale_share(texts) > STALE_SHARE}
+        self._fillings = [list(template.slots(page)) for page in template.pages]
+        by_place = defaultdict(list)
+        for filling in chain.from_iterable(self._fillings):
+            by_place[_place(filling)].append(filling[1])
+        self._links = {place for place, texts in by_place.items() if _link_share(texts) > LINK_SHARE}
+        self._stale = {place for place, texts in by_place.items() if _stale_share(texts) > STALE_SHARE}
+        self._records = {found.roles[0] for found in template.classes if found.is_record()}
+
+        own_prose: Counter[Role] = Counter()
+        for place, texts in by_place.items():
+            weight = STALE_WEIGHT if place in self._stale else 1
+            own_prose[place[1]] += weight * sum(len(text.value) - text.mark for text in texts)
+        self._furniture, self._in_furniture = self._find_furniture(own_prose)
         self._prose: Counter[Role] = Counter()
-        for key, texts in fillings.items():
-            chars = sum(len(text.value) - text.mark for text in texts)
-            self._credit(key[1], chars * FURNITURE_WEIGHT ** (self._in_furniture[key[1]] + (key in self._stale) / 2))
+        for element, prose in own_prose.items():
+            self._credit(element, prose * (FURNITURE_WEIGHT if element in self._in_furniture else 1))
 
     def text(self, number: int) -> str:
         """The blocks of a page's article, one per line."""
-        elements = [self._template.root, *(role for role in self._template.pages[number] if role.kind == OPEN)]
-        core = max(elements, key=self._prose.__getitem__)
-        if core.mark and tag_of(core.value) in ("nav", "aside", "header", "footer"):
-            return ""
-        container, path = self._widen(core), set(_upwards(core))
-        wanted = {None: False}
+        fillings, wanted = self._fillings[number], self._article_elements(self._template.pages[number])
+        inside = [filling for filling in fillings if filling[1].element in wanted]
+        inside = [filling for filling in inside if _place(filling) not in self._links or _is_title(filling[1].element)]
+        # Where nothing in the container varies, the pages are copies of each other and its text is no template.
+        are_copies = self._stale.issuperset(map(_place, inside))
+        if inside and not any(_is_title(text.element) for _, text in inside):
+            inside = list(filter(self._is_headline, fillings[: fillings.index(inside[0])]))[-1:] + inside
+        return "\n".join(text.value for slot, text in inside if are_copies or not self._is_boilerplate((slot, text)))
+
+    def _find_furniture(self, own_prose: Counter[Role]) -> tuple[set[Role], set[Role]]:
+        """The elements that are furniture, and all that lie in one.
+
+        An element with a headline and most of the prose is no furniture, whatever it is called.
+        """
+        elements = list(dict.fromkeys(role for page in self._template.pages for role in page if role.kind == OPEN))
+        prose, titled = own_prose.copy(), set(filter(_is_title, elements))
+        for element in reversed(elements):
+            prose[element.element] += prose[element]
+            if element in titled:
+                titled.add(element.element)
+        per_page = prose[self._template.root] / len(self._template.pages)
+        wrappers = {role for role in titled if prose[role] > WRAPPER_SHARE * per_page * len(role.occurrences)}
+        furniture, in_furniture = {element for element in elements if element.mark} - wrappers, set()
         for element in elements:
-            is_aside = element.mark or (_opens_record(element) and tag_of(element.value) not in ("tr", "table", "section", "figure"))
-            wanted[element] = element is container or (wanted[element.element] and (element in path or not is_aside))
-
-        texts = [(slot, text) for slot, text in self._texts[number] if (slot, text.element) not in self._links or _is_title(text)]
-        inside = [at for at, (_, text) in enumerate(texts) if wanted[text.element]]
-        fresh = [at for at in inside if not self._is_boilerplate(*texts[at])]
-        # Where even the container's prose is the same everywhere, the pages are copies and not a template.
-        chosen = fresh if any(key not in self._stale for key in self._slots_in(texts, inside)) else inside
-        if chosen and not any(_is_title(texts[at][1]) for at in chosen):
-            titles = [at for at, (slot, text) in enumerate(texts[: chosen[0]]) if self._is_headline(slot, text)]
-            chosen = titles[-1:] + chosen
-        return "\n".join(texts[at][1].value for at in chosen)
-
-    @staticmethod
-    def _slots_in(texts: list[tuple[Slot, Role]], places: list[int]) -> set[tuple[Slot, Role]]:
-        return {(texts[at][0], texts[at][1].element) for at in places}
-
-    def _is_boilerplate(self, slot: Slot, text: Role) -> bool:
-        rotates = (slot, text.element) in self._stale and text.element.value not in RUNNING_TEXT
-        return bool(text.member_of) or rotates
-
-    def _is_headline(self, slot: Slot, text: Role) -> bool:
-        is_link = (slot, text.element) in self._links
-        return _is_title(text) and not (is_link or text.member_of or self._in_furniture[text.element])
-
-    def _credit(self, element: Role, weight: float) -> None:
-        containers = (role for role in _upwards(element) if tag_of(role.value) not in RUNNING_TEXT or _opens_record(role))
+            if element in furniture or element.element in in_furniture:
+                in_furniture.add(element)
+        return furniture, in_furniture
+
+    def _credit(self, element: Role, prose: float) -> None:
+        above = _upwards(element)
+        containers = (role for role in above if tag_of(role.value) not in RUNNING_TEXT or role in self._records)
         for container in islice(containers, CONTAINERS_UP):
-            self._prose[container] += weight / container.occurrences.total()
-            weight *= RECORD_WEIGHT if _opens_record(container) else PARENT_WEIGHT
+            self._prose[container] += prose / container.occurrences.total()
+            prose *= RECORD_WEIGHT if container in self._records else PARENT_WEIGHT
+
+    def _article_elements(self, page: list[Role]) -> set[Role]:
+        elements = [self._template.root, *(role for role in page if role.kind == OPEN)]
+        path = list(_upwards(max(elements, key=self._prose.__getitem__)))
+        if any(role in self._furniture and tag_of(role.value) in NEVER_ARTICLES for role in path):
+            return set()
+        wanted, on_path = {next((role for role in path if tag_of(role.value) == "article"), path[0])}, set(path)
+        for element in elements:
+            is_list_entry = element in self._records and tag_of(element.value) not in ARTICLE_RECORDS
+            if element.element in wanted and (element in on_path or not (element in self._furniture or is_list_entry)):
+                wanted.add(element)
+        return wanted
+
+    def _is_boilerplate(self, filling: Filling) -> bool:
+        text = filling[1]
+        return bool(text.member_of) or (_place(filling) in self._stale and text.element.value not in RUNNING_TEXT)
 
-    def _widen(self, core: Role) -> Role:
-        """The ``article`` element around the core, if there is one."""
-        return next((role for role in _upwards(core) if tag_of(role.value) == "article"), core)
+    def _is_headline(self, filling: Filling) -> bool:
+        element = filling[1].element
+        return _is_title(element) and element not in self._in_furniture and _place(filling) not in self._links
+
+
+def _place(filling: Filling) -> tuple[Slot, Role]:
+    """A text's slot and element; a slot may hold elements that are too rare to be part of the template."""
+    return filling[0], filling[1].element
 
 
 def _upwards(element: Role | None) -> Iterator[Role]:
@@ -94,12 +120,8 @@ def _upwards(element: Role | None) -> Iterator[Role]:
         element = element.element
 
 
-def _opens_record(element: Role) -> bool:
-    return bool(element.member_of) and element.place == 0 and element.member_of.is_record()
-
-
-def _is_title(text: Role) -> bool:
-    return tag_of(text.element.value) == "h1"
+def _is_title(element: Role) -> bool:
+    return tag_of(element.value) == "h1"
 
 
 def _link_share(texts: list[Role]) -> float:

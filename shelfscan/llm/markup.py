@@ -81,8 +81,8 @@ class _Reader:
         self._depths: dict[str, list[int]] = {}
         self._parts: list[str] = []
         self._link_chars, self._in_link = 0, False
-        # While text is not shown: the tag that hides it, how many of those are open, and the depth around it.
-        self._hiding_tag, self._hiding, self._hiding_depth = "", 0, 0
+        # While text is not shown: the tag that hides it, and how many of those are open.
+        self._hiding_tag, self._hiding = "", 0
 
     def add_text(self, text: str) -> None:
         if not self._hiding:
@@ -102,8 +102,8 @@ class _Reader:
         self._hiding = 0
         if is_block:
             self._close_implied(tag)
-        if hidden or tag in UNSEEN or (furniture and not is_block and self._depth_of({"pre", "code"}) < 0):
-            self._hiding_tag, self._hiding, self._hiding_depth = tag, 1, len(self._open)
+        if hidden or tag in UNSEEN or (furniture and not is_block and self._depth_of({"pre"}) < 0):
+            self._hiding_tag, self._hiding = tag, 1
         elif is_block:
             page_header = "header" in (tag, name) and self._depth_of({"article", "main"}) < 0
             self.tokens.append((OPEN, f"{tag} {name}".strip(), int(furniture or page_header or tag in FURNITURE_TAGS)))
@@ -119,7 +119,7 @@ class _Reader:
             self._in_link = False
         elif (depth := self._depth_of(HEADINGS if tag in HEADINGS else (tag,))) >= 0:
             # An element that hides its content and has an end tag of its own is not ended by the tags in it.
-            if not self._hiding or self._hiding_tag in INLINE or self._hiding_tag == "p":
+            if not self._hiding or self._hiding_tag in ("p", *_ENDED_BY, *INLINE):
                 self._hiding, self._in_link = 0, False
                 self.close_to(depth)
 

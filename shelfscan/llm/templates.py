@@ -54,9 +54,9 @@ class Template:
 
     def __init__(self, pages: list[list[Token]]):
         self.root = Role(OPEN, "body", 0, None, Counter(range(len(pages))))
-        self.pages = self._assign_roles(pages, self._positions(pages))
+        self.pages = self._assign_roles(pages)
         self.classes = self._find_classes()
-        while invalid := {found for page in self.pages for found in self._violations(page)}:
+        while invalid := set(map(self._first_invalid, self.pages)) - {None}:
             self.classes = [part for old in self.classes for part in (_by_element(old) if old in invalid else [old])]
             for known in self.classes:
                 known.nested_in = None
@@ -70,44 +70,19 @@ class Template:
             if role.member_of:
                 _advance(open_gaps, role)
 
-    def _assign_roles(self, pages: list[list[Token]], positions: list[dict[int, object]]) -> list[list[Role]]:
-        roles: dict[tuple, Role] = {}
+    def _assign_roles(self, pages: list[list[Token]]) -> list[list[Role]]:
+        roles, distinctions = {}, _distinctions(pages)
         assigned = [[] for _ in pages]
         for number, page in enumerate(pages):
             element = self.root
             for at, (kind, value, mark) in enumerate(page):
-                key = element, kind, value, mark, positions[number].get(at)
+                key = element, kind, value, mark, distinctions.get((number, at))
                 role = roles.get(key) or roles.setdefault(key, Role(kind, value, mark, element))
                 role.occurrences[number] += 1
                 assigned[number].append(role)
                 element = role if kind == OPEN else element.element if kind == CLOSE else element
         return assigned
 
-    @staticmethod
-    def _positions(pages: list[list[Token]]) -> list[dict[int, object]]:
-        """What tells start tags of one path apart, by page and token: their ordinal, or a text that all pages have."""
-        paths, siblings, ordinals, fixed_texts = {}, defaultdict(Counter), defaultdict(list), defaultdict(list)
-        for number, page in enumerate(pages):
-            parents = [(-1, -1)]
-            for at, (kind, value, _) in enumerate(page):
-                parent_path, parent = parents[-1]
-                if kind == OPEN:
-                    parents.append((path := paths.setdefault((parent_path, value), len(paths)), at))
-                    if value in LAYOUT_LABELS:
-                        siblings[path][number, parent] += 1
-                        ordinals[path].append((number, at, siblings[path][number, parent]))
-                elif kind == CLOSE:
-                    parents.pop()
-                elif 0 <= parent == at - 1 and page[at + 1][0] == CLOSE:
-                    fixed_texts[parent_path, value].append((number, parent, value))
-        every_page = list(range(len(pages))) if len(pages) >= MIN_TEXT_PAGES else None
-        telling = [ordinals[path] for path, counts in siblings.items() if len(counts) > len(set(counts.values())) == 1]
-        telling += [places for places in fixed_texts.values() if [place[0] for place in places] == every_page]
-        positions = [{} for _ in pages]
-        for number, at, position in (place for places in telling for place in places):
-            positions[number][at] = position
-        return positions
-
     def _find_classes(self) -> list[EquivalenceClass]:
         by_vector = defaultdict(list)
         for role in dict.fromkeys(role for page in self.pages for role in page):
@@ -117,19 +92,50 @@ class Template:
                     by_vector[tuple(role.occurrences.items())].append(role)
         return [_form_class(roles) for roles in by_vector.values()]
 
-    def _violations(self, page: list[Role]) -> Iterator[EquivalenceClass]:
-        """The classes to blame for the first breach of order or nesting on the page."""
+    def _first_invalid(self, page: list[Role]) -> EquivalenceClass | None:
+        """The class to blame for the page's first breach of order or nesting: the smallest that can be split."""
         open_gaps: list[Slot] = [(None, 0)]
         for role in (role for role in page if role.member_of):
             own, (enclosing, _) = role.member_of, open_gaps[-1]
             own.nested_in = own.nested_in or open_gaps[-1]
             if open_gaps[-1] != ((own, role.place - 1) if role.place else own.nested_in):
-                suspects = [own, enclosing, own.nested_in[0]] if role.place else [own]
-                blamed = [suspect for suspect in suspects if suspect and len(_elements(suspect)) > 1]
-                if blamed or role.place:
-                    yield from sorted(blamed, key=lambda suspect: len(suspect.roles))[:1]
-                    return
+                suspects = [own, enclosing] if role.place else [own]
+                if blamed := [suspect for suspect in suspects if suspect and len(_elements(suspect)) > 1]:
+                    return min(blamed, key=lambda suspect: len(suspect.roles))
             _advance(open_gaps, role)
+        return None
+
+
+def _distinctions(pages: list[list[Token]]) -> dict[tuple[int, int], object]:
+    """What tells start tags of one path apart, by page and token.
+
+    That is their ordinal if every parent has equally many, or their text if every page with that path has it once.
+    """
+    paths, pages_of = {}, defaultdict(set)
+    siblings, holders = defaultdict(lambda: defaultdict(list)), defaultdict(list)
+    for number, page in enumerate(pages):
+        parents = [(-1, -1)]
+        for at, (kind, value, _) in enumerate(page):
+            parent_path, parent = parents[-1]
+            if kind == OPEN:
+                path = paths.setdefault((parent_path, value), len(paths))
+                parents.append((path, at))
+                pages_of[path].add(number)
+                if value in LAYOUT_LABELS:
+                    siblings[path][number, parent].append((number, at))
+            elif kind == CLOSE:
+                parents.pop()
+            elif 0 <= parent == at - 1 and page[at + 1][0] == CLOSE:
+                holders[parent_path, value].append((number, parent))
+
+    distinctions = {}
+    for families in siblings.values():
+        if len(families) > 1 and len(set(map(len, families.values()))) == 1:
+            distinctions.update((tag, ordinal) for family in families.values() for ordinal, tag in enumerate(family))
+    for (path, text), tags in holders.items():
+        if len(tags) >= MIN_TEXT_PAGES and [number for number, _ in tags] == sorted(pages_of[path]):
+            distinctions.update(dict.fromkeys(tags, text))
+    return distinctions
 
 
 def _advance(open_gaps: list[Slot], role: Role) -> None:
