@@ -64,7 +64,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply all stages to the folder's documents. Without ``output_dir`` their tables go to ``spark.checkpoint.dir``."""
+    """Apply all stages to the folder's documents. Without ``output_dir`` tables go to ``spark.checkpoint.dir``."""
     workspace = Workspace(spark, sf_dir, output_dir, run=[name for name, _ in STAGES])
     workspace.locate("labels")
     docs = workspace.read_spread("documents")

@@ -133,4 +133,5 @@ def _stale_share(texts: list[Role]) -> float:
     distinct = set(texts)
     if max(len(text.occurrences) for text in distinct) < MIN_TEXT_PAGES:
         return 0
-    return 1 - sum(len(text.value) for text in distinct) / sum(len(text.value) * len(text.occurrences) for text in distinct)
+    on_all_pages = sum(len(text.value) * len(text.occurrences) for text in distinct)
+    return 1 - sum(len(text.value) for text in distinct) / on_all_pages

@@ -24,7 +24,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         known = lookup_join(lookup_join(edges, parents, ["node"]), parents.toDF("root", "above"), ["root"], "left")
         near = F.when(F.col("root") == F.col("parent"), F.col("node")).otherwise(F.col("parent"))
         far = F.coalesce("above", "root")
-        stepped = known.where(near != far).groupBy(F.greatest(near, far).alias("node"), F.least(near, far).alias("root"))
+        stepped = known.where(near != far).groupBy(
+            F.greatest(near, far).alias("node"), F.least(near, far).alias("root")
+        )
         edges = materialize(stepped.agg(F.bool_or((near != F.col("node")) | (far != F.col("root"))).alias("moved")))
         if not edges.where("moved").count():
             return edges.drop("moved")

@@ -142,7 +142,8 @@ def _neighbourhoods(described: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _stray_tiles(crowds: DataFrame, roots: DataFrame, similarity: Similarity) -> DataFrame:
     """Pairs of blocks in which every stray meets every member. Crowds with the same largest group are merged."""
-    placed = crowds.join(roots.toDF("doc_id", "root"), "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
+    placed = crowds.join(roots.toDF("doc_id", "root"), "doc_id", "left")
+    placed = placed.withColumn("root", F.coalesce("root", "doc_id"))
     groups = placed.groupBy("pivot", "root").agg(F.sum("seats").alias("seats"))
     largest = groups.groupBy("pivot").agg(F.max_by("root", F.struct("seats", "root")).alias("crowd"))
     stray = F.col("root") != F.col("crowd")
@@ -157,7 +158,9 @@ def _stray_tiles(crowds: DataFrame, roots: DataFrame, similarity: Similarity) ->
     others = _numbers_below(F.when(stray, strays + settled).otherwise(strays))
     paired = lookup_join(members, blocks.where(strays > 0), ["crowd"])
     paired = paired.select("doc_id", "crowd", own.alias("own"), F.explode(others).alias("other")).where("own != other")
-    return paired.select("doc_id", "crowd", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+    return paired.select(
+        "doc_id", "crowd", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")
+    )
 
 
 def _numbers_below(count: Column) -> Column:

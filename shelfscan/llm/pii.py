@@ -37,16 +37,23 @@ class Detector:
         """The personal data of a text by position, longer spans first: ``kind``, ``start``, ``end`` and ``base``."""
 
         def judged(candidate: Column) -> Column:
-            match = candidate["match"]
-            order = match["start"].alias("start"), (-match["end"]).alias("shortness"), (~is_base(candidate)).alias("added")
-            span = F.struct(*order, candidate["kind"].alias("kind"), match["end"].alias("end"))
+            # Spans sort by their members in this order.
+            span = F.struct(
+                candidate["match"]["start"].alias("start"),
+                (-candidate["match"]["end"]).alias("shortness"),
+                (~is_base(candidate)).alias("added"),
+                candidate["kind"].alias("kind"),
+                candidate["match"]["end"].alias("end"),
+            )
             return let(span, lambda found: F.when(~found["added"] | self._accepts(candidate), found))
 
         def outermost(spans: Column, reached: Column) -> Column:
             return F.filter(spans, lambda span, place: ~span["added"] | (span["end"] > reached[place]))
 
         def reported(span: Column) -> Column:
-            return F.struct(*(span[name].alias(name) for name in ("kind", "start", "end")), (~span["added"]).alias("base"))
+            return F.struct(
+                *(span[name].alias(name) for name in ("kind", "start", "end")), (~span["added"]).alias("base")
+            )
 
         accepted = F.sort_array(F.filter(F.transform(candidates(text), judged), lambda span: span.isNotNull()))
         return F.transform(with_reach(accepted, outermost), reported)
@@ -80,7 +87,12 @@ def starter_detector(spark: SparkSession) -> Detector:
 
 
 def train_detector(
-    labelled: DataFrame, sample: int = 20_000, trees: int = 24, depth: int = 5, rate: float = 0.5, miss_cost: float = 2.0
+    labelled: DataFrame,
+    sample: int = 20_000,
+    trees: int = 24,
+    depth: int = 5,
+    rate: float = 0.5,
+    miss_cost: float = 2.0,
 ) -> Detector:
     """Fit a detector to rows of ``text`` and ``spans`` (``kind``, ``start``, ``end``); null spans are none.
 
@@ -88,7 +100,9 @@ def train_detector(
     a labelled span. A quarter of the texts is held out to calibrate the probabilities and to choose each kind's
     threshold, for which a miss costs ``miss_cost`` false alarms.
     """
-    proposed = labelled.select(F.xxhash64("text").alias("lot"), "spans", F.explode(candidates(F.col("text"))).alias("it"))
+    proposed = labelled.select(
+        F.xxhash64("text").alias("lot"), "spans", F.explode(candidates(F.col("text"))).alias("it")
+    )
     candidate, match = F.col("it"), F.col("it.match")
 
     def is_same(span: Column) -> Column:

@@ -38,7 +38,9 @@ GENERATORS = (
     # Addresses that are spelled out, IPv6, card numbers within longer runs of digits, and national phone numbers.
     Generator("email", rf"(?<!{_LOCAL}){_LOCAL}++{_AT}{_LABEL}(?:{_DOT}{_LABEL})++"),
     Generator("ip", r"\p{XDigit}(?<![\w:].)\p{XDigit}{0,3}+(?:::?\p{XDigit}{1,4}+){2,7}+"),
-    Generator("card", r"[0-9](?<![0-9]{2})[0-9]{3}([ .-]?)(?:[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{6}\1[0-9]{5})(?![0-9])"),
+    Generator(
+        "card", r"[0-9](?<![0-9]{2})[0-9]{3}([ .-]?)(?:[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{6}\1[0-9]{5})(?![0-9])"
+    ),
     Generator("phone", r"[+(0-9](?<![0-9].)[0-9](?:[ ()./-]{0,2}+[0-9]){5,14}(?![0-9])"),
 )
 
@@ -67,7 +69,9 @@ def candidates(text: Column) -> Column:
 
     def proposals(number: int, generator: Generator) -> Column:
         source = F.lit(number).alias("generator"), F.lit(generator.kind).alias("kind")
-        return F.transform(matches(text, F.lit(generator.pattern)), lambda match: F.struct(*source, match.alias("match")))
+        return F.transform(
+            matches(text, F.lit(generator.pattern)), lambda match: F.struct(*source, match.alias("match"))
+        )
 
     proposed = F.concat(*(proposals(number, generator) for number, generator in enumerate(GENERATORS)))
     return F.when(text.rlike(TRIGGERS), proposed).otherwise(F.array())

@@ -65,7 +65,10 @@ def judge_quality(documents: DataFrame, rules: QualityRules = QualityRules(), te
             (repetitive, "repeat_words"),
             (F.col("n_dup_lines") > rules.dup_lines_share * F.col("n_lines"), "dup_lines"),
             (F.col("dup_line_chars") > rules.dup_line_chars_share * chars, "dup_line_chars"),
-            *[(F.col(f"dup_{n}gram_chars") > rules.dup_ngram_chars_shares[n] * chars, f"dup_{n}grams") for n in lengths],
+            *[
+                (F.col(f"dup_{n}gram_chars") > rules.dup_ngram_chars_shares[n] * chars, f"dup_{n}grams")
+                for n in lengths
+            ],
         ]
     )
     return measured.withColumns(

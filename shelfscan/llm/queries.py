@@ -75,7 +75,7 @@ def repeated_passages(spark: SparkSession, data_dir: str, min_bytes: int = 400)
 
 
 def shuffled_shards(spark: SparkSession, data_dir: str, shards: int = 40, seed: int = 0) -> DataFrame:
-    """Each document's shard and slot. Shards are balanced by rows, so none is promised to stay when shards are added."""
+    """Each document's shard and slot. Shards are balanced by rows, so any row may move when one is added."""
     text = F.coalesce("text", F.lit("")).cast("binary")
     size = (F.octet_length(text).cast("long") + RECORD_OVERHEAD_BYTES).alias("size")
     records = Workspace(spark, data_dir).read("documents").select("doc_id", size, F.crc32(text).alias("text_crc32"))
@@ -89,7 +89,10 @@ def toxicity_scores(spark: SparkSession, data_dir: str, threshold: float = TOXIC
     workspace = Workspace(spark, data_dir)
     model = toxicity_model(workspace.read("documents"), workspace.read("labels"))
     return score_toxicity(workspace.read_spread("documents"), model).select(
-        "doc_id", _is_held_out().alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted")
+        "doc_id",
+        _is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= threshold).cast("int").alias("predicted"),
     )
 
 
@@ -111,7 +114,8 @@ def source_mix(
     max_copies: int = MAX_COPIES,
 ) -> DataFrame:
     """How many words the mix takes of each document, beside its source's size and target."""
-    sizes = Workspace(spark, data_dir).read_spread("documents").select("doc_id", "source", word_count("text").alias("size"))
+    documents = Workspace(spark, data_dir).read_spread("documents")
+    sizes = documents.select("doc_id", "source", word_count("text").alias("size"))
     planned = plan_mix(materialize(sizes), weights, volume, max_copies)
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return planned.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
@@ -138,4 +142,6 @@ def _of_kind(spans: Column, kind: str) -> Column:
 def _listed(spans: Column) -> Column:
     """``kind:start:end`` of each span, by kind and then by start."""
     by_kind = F.concat(*(_of_kind(spans, kind) for kind in KINDS))
-    return F.array_join(F.transform(by_kind, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    return F.array_join(
+        F.transform(by_kind, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ","
+    )

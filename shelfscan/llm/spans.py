@@ -52,7 +52,9 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
             partial, lambda value, place: F.when(place < reach, value).otherwise(combine(value, partial[place - reach]))
         )
 
-    return let(values, lambda given: F.aggregate(F.sequence(F.lit(0), F.log2(F.size(given) + 1).cast("int")), given, widen))
+    return let(
+        values, lambda given: F.aggregate(F.sequence(F.lit(0), F.log2(F.size(given) + 1).cast("int")), given, widen)
+    )
 
 
 def with_reach(spans: Column, use: Callable[[Column, Column], Column]) -> Column:
@@ -70,10 +72,14 @@ def replace_spans(text: Column, spans: Column, label: Callable[[Column], Column]
     # In UTF-32 a code point is found without reading all that come before it.
     def rebuild(wide: Column, given: Column, reached: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
-            return F.decode(F.concat(F.lit(_BYTE_ORDER_MARK), F.substring(wide, 4 * start + 1, 4 * (end - start))), "UTF-32")
+            return F.decode(
+                F.concat(F.lit(_BYTE_ORDER_MARK), F.substring(wide, 4 * start + 1, 4 * (end - start))), "UTF-32"
+            )
 
         def up_to(span: Column, place: Column) -> Column:
-            return F.when(span["start"] >= reached[place], F.concat(between(reached[place], span["start"]), label(span)))
+            return F.when(
+                span["start"] >= reached[place], F.concat(between(reached[place], span["start"]), label(span))
+            )
 
         return F.concat(F.array_join(F.transform(given, up_to), ""), between(reached[F.size(given)], F.length(text)))
 

@@ -54,7 +54,7 @@ class Texts:
 
 @dataclass(frozen=True)
 class Words:
-    """The words of some texts: those of text ``i`` are ``ids[bounds[i]:bounds[i + 1]]``, as places in ``vocabulary``."""
+    """The words of some texts as places in ``vocabulary``; text ``i`` has ``ids[bounds[i]:bounds[i + 1]]``."""
 
     ids: np.ndarray
     vocabulary: pa.Array

@@ -76,12 +76,14 @@ class Windows:
     def ids(self, chosen: np.ndarray) -> np.ndarray:
         """The word ids ``[step, window]`` of the chosen windows, padded with the size of the vocabulary."""
         places = self.starts[chosen] + np.arange(self.length)[:, None]
-        return np.where(places < self.ends[chosen], self.words.ids.take(places, mode="clip"), len(self.words.vocabulary))
+        return np.where(
+            places < self.ends[chosen], self.words.ids.take(places, mode="clip"), len(self.words.vocabulary)
+        )
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A network, what it is told about words, and ``prior``, the log odds that it adds for the rarity of toxic texts."""
+    """A network, what it is told about words, and ``prior``, the log odds of a toxic text that it adds."""
 
     network: AttentiveGru
     evidence: np.ndarray

@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 DOCUMENTS = pa.schema(
-    [("doc_id", pa.int64()), ("text", pa.string()), ("lang", pa.string()), ("source", pa.string()), ("n_chars", pa.int64())]
+    [
+        ("doc_id", pa.int64()),
+        ("text", pa.string()),
+        ("lang", pa.string()),
+        ("source", pa.string()),
+        ("n_chars", pa.int64()),
+    ]
 )
 ODD_TEXTS = [None, "", " \t\r\n\v\f", "x", "Émile à Zürich 😀 e\u0301", "a\x00b", "\n\n", "one two", "\ufeffbom"]
 # Names that the operators use for their own columns.

@@ -20,6 +20,7 @@ from tests.llm.corpus import prose, rows_of
 
 PAGES = "page_id long, url string, html string"
 NOTICE = prose(-1, 120)
+SOUP = "<div> </div> <p> </p> <ul> <li> <td> <nav> <h1> a b < &".split()
 
 LAYOUTS = {
     "semantic": (
@@ -28,7 +29,8 @@ LAYOUTS = {
     ),
     "named": (
         "<div class='page has-sidebar'><div id=menu>{links}</div><div class=post-7>{title}<div class=entry>{body}"
-        "<div class=ad-slot>{blurb}</div></div></div><div id=comments>{comments}</div><div class=cookieBar>{notice}</div></div>"
+        "<div class=ad-slot>{blurb}</div></div></div><div id=comments>{comments}</div>"
+        "<div class=cookieBar>{notice}</div></div>"
     ),
     "obscure": (
         "<div class=q>{links}</div><div class=w><div class=e>{title}<div class=r>{advert}</div>{body}<p>{notice}</p>"
@@ -51,12 +53,15 @@ def page(layout: str, seed: int) -> tuple[str, str]:
         "title": f"<h1>{title}</h1>",
         "body": "".join(f"<p>{paragraph}</p>" for paragraph in paragraphs),
         "links": "<ul>" + "".join(f"<li><a href=/x>{words(4)}</a>" for _ in range(draw.randint(2, 6))) + "</ul>",
-        "comments": "".join(f"<div class=c><h4>{words(3)}</h4><p>{words(150)}</div>" for _ in range(draw.randint(0, 9))),
+        "comments": "".join(
+            f"<div class=c><h4>{words(3)}</h4><p>{words(150)}</div>" for _ in range(draw.randint(0, 9))
+        ),
         "advert": prose(seed % 3, 12),
         "blurb": words(15),
         "notice": NOTICE,
     }
-    return f"<html><head><title>{title}</title></head><body>{LAYOUTS[layout].format(**parts)}", "\n".join([title, *paragraphs])
+    source = f"<html><head><title>{title}</title></head><body>{LAYOUTS[layout].format(**parts)}"
+    return source, "\n".join([title, *paragraphs])
 
 
 def extracted(pages: list[str]) -> list[str]:
@@ -71,7 +76,9 @@ def test_articles_come_out_of_every_layout(layout):
 
 
 def test_a_host_may_use_several_layouts():
-    pages, articles = zip(*(page(layout, seed) for seed in range(45) for layout in [("semantic", "named", "obscure")[seed // 15]]))
+    pages, articles = zip(
+        *(page(layout, seed) for seed in range(45) for layout in [("semantic", "named", "obscure")[seed // 15]])
+    )
     assert extracted(pages) == list(articles)
 
 
@@ -94,8 +101,9 @@ def test_the_template_holds_fixed_text_and_nests_repeated_classes():
 def test_markup_is_read_as_a_browser_shows_it():
     source = (
         "<!DOCTYPE html><article><H1 title='a>b'>Fish &amp; chips</h1><script>var a = '</p><p>no';</script>"
-        "<p>one<b>two\n\t three<!-- <p>no --><br>1 < 2&nbsp;&#233;&lt;b&gt;<p hidden>no<p>fo<span style='display: none'>no"
-        "</span>ur <a href=x>link</a> and more<ul><li>a<li>b</ul><svg><text>no</text></svg></i>tail</article><script>open"
+        "<p>one<b>two\n\t three<!-- <p>no --><br>1 < 2&nbsp;&#233;&lt;b&gt;<p hidden>no"
+        "<p>fo<span style='display: none'>no</span>ur <a href=x>link</a> and more"
+        "<ul><li>a<li>b</ul><svg><text>no</text></svg></i>tail</article><script>open"
     )
     assert extracted([source]) == ["Fish & chips\nonetwo three\n1 < 2 é<b>\nfour link and more\na\nb\ntail"]
 
@@ -108,7 +116,7 @@ def test_long_and_deep_pages():
 
 
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.lists(st.sampled_from("<div> </div> <p> </p> <ul> <li> <td> <nav> <h1> a b < &".split())), min_size=1, max_size=6))
+@given(st.lists(st.lists(st.sampled_from(SOUP)), min_size=1, max_size=6))
 def test_any_tag_soup_has_a_template(pages):
     assert len(extracted(["".join(parts) for parts in pages] * 2)) == 2 * len(pages)
 
@@ -116,7 +124,9 @@ def test_any_tag_soup_has_a_template(pages):
 def test_the_shared_pages_give_their_article_element(spark):
     expected = []
     for row in corpus.shared_table("sf0.1", "pages"):
-        blocks = re.split("</?(?:p|h1|br)>", re.sub("</?b>", "", re.search("(?s)<article>(.*)</article>", row["html"])[1]))
+        blocks = re.split(
+            "</?(?:p|h1|br)>", re.sub("</?b>", "", re.search("(?s)<article>(.*)</article>", row["html"])[1])
+        )
         text = "\n".join(" ".join(html.unescape(block).split()) for block in blocks if block.strip())
         expected.append({"page_id": row["page_id"], "url": row["url"], "text": text, "n_chars": len(text)})
     assert rows_of(page_texts(spark, corpus.shared_folder("sf0.1")).orderBy("page_id")) == expected
@@ -127,5 +137,7 @@ def test_a_large_host_in_cohorts_and_odd_rows(spark):
     rows += [(None, None, None, ""), (200, "", "", ""), *[(201, "no url", "<p>twice", "twice")] * 2]
     pages = corpus.with_clashing_columns(spark.createDataFrame([row[:3] for row in rows], PAGES))
     found = extract_main_text(pages, cohort_pages=40).collect()
-    assert sorted(map(tuple, found), key=repr) == sorted(((number, url, text) for number, url, _, text in rows), key=repr)
+    assert sorted(map(tuple, found), key=repr) == sorted(
+        ((number, url, text) for number, url, _, text in rows), key=repr
+    )
     assert extract_main_text(spark.createDataFrame([], PAGES)).count() == 0

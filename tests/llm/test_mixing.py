@@ -15,7 +15,9 @@ from tests.llm.corpus import ODD_TEXTS, WORD, documents, rows_of
 
 
 def targets_by_hand(sizes: dict) -> dict:
-    weights = {source: (3, 1, 2)[at % 3] for at, source in enumerate(sorted(sizes, key=lambda name: (name is None, name)))}
+    weights = {
+        source: (3, 1, 2)[at % 3] for at, source in enumerate(sorted(sizes, key=lambda name: (name is None, name)))
+    }
     targets, left = {}, 1.5 * sum(sizes.values())
     while full := [name for name in weights if left * weights[name] / sum(weights.values()) > 2 * sizes[name]]:
         for name in full:
@@ -27,7 +29,9 @@ def targets_by_hand(sizes: dict) -> dict:
 def test_sources_come_within_half_a_document_of_their_targets(spark, tmp_path):
     draw = random.Random(2)
     texts = ODD_TEXTS + ["w " * draw.randint(1, 80) for _ in range(900)] + ["w " * 5000, ""]
-    sources = draw.choices(["hot", "b", "Z", "é", "😀", "\uffff", None], [30, 9, 9, 9, 1, 5, 9], k=len(texts) - 1) + ["void"]
+    sources = draw.choices(
+        ["hot", "b", "Z", "é", "😀", "\uffff", None], [30, 9, 9, 9, 1, 5, 9], k=len(texts) - 1
+    ) + ["void"]
     folder = corpus.write_table(tmp_path, "documents", corpus.records(texts, source=sources))
     found = sorted(rows_of(source_mix(spark, folder)), key=lambda row: row["doc_id"])
     assert [row["size"] for row in found] == [len(WORD.findall(text or "")) for text in texts]
@@ -53,7 +57,10 @@ def test_a_deep_tree_does_not_depend_on_the_partitioning(spark):
     rows = spark.range(200).selectExpr("id AS doc_id", "'s' AS source", "10L AS size")
 
     def copies(partitions: int) -> dict:
-        return {row["doc_id"]: row["copies"] for row in rows_of(plan_mix(rows.repartition(partitions), [1], 0.37, 2, fan_in=6))}
+        return {
+            row["doc_id"]: row["copies"]
+            for row in rows_of(plan_mix(rows.repartition(partitions), [1], 0.37, 2, fan_in=6))
+        }
 
     once = copies(1)
     assert once == copies(5) and Counter(once.values()) == {1: 74, 0: 126}

@@ -24,7 +24,9 @@ def recall(found: list[dict], vectors: np.ndarray, queries: range, k: int) -> fl
     for query in queries:
         scores = vectors @ vectors[query]
         scores[query] = -np.inf
-        rows = sorted((row for row in found if row["query_id"] == query), key=lambda row: (-row["score"], row["vec_id"]))
+        rows = sorted(
+            (row for row in found if row["query_id"] == query), key=lambda row: (-row["score"], row["vec_id"])
+        )
         assert [row["rank"] for row in rows] == list(range(1, k + 1)) and len({row["vec_id"] for row in rows}) == k
         assert [row["score"] for row in rows] == pytest.approx([scores[row["vec_id"]] for row in rows], rel=1e-12)
         hits += len({row["vec_id"] for row in rows} & set(np.argsort(-scores)[:k]))
@@ -62,8 +64,12 @@ def test_the_stopping_test_spares_most_of_a_clustered_shard():
 
 
 def test_unusable_vectors_ties_and_few_candidates(spark):
-    unusable = [(10, None), (11, []), (12, [0, 0]), (13, [1, None]), (14, [np.nan, 1]), (15, [np.inf, 1]), (None, [9, 9])]
-    rows = embeddings(spark, [(0, [1, 0]), (3, [2, 5]), (2, [2, 5]), (2, [2, 5]), (4, [-1, 0]), (5, [1, 1, 1]), *unusable])
+    unusable = [
+        (10, None), (11, []), (12, [0, 0]), (13, [1, None]), (14, [np.nan, 1]), (15, [np.inf, 1]), (None, [9, 9])
+    ]
+    rows = embeddings(
+        spark, [(0, [1, 0]), (3, [2, 5]), (2, [2, 5]), (2, [2, 5]), (4, [-1, 0]), (5, [1, 1, 1]), *unusable]
+    )
     rows = corpus.with_clashing_columns(rows)
     found = nearest_neighbours(rows, rows.where("vec_id IN (0, 5, 12, 14)"), 20).orderBy("rank").collect()
     assert list(map(tuple, found)) == [(0, 1, 2, 2.0), (0, 2, 3, 2.0), (0, 3, 4, -1.0)]

@@ -22,7 +22,9 @@ from shelfscan.llm.tokens import Encoder
 from tests.llm import corpus
 from tests.llm.corpus import ODD_TEXTS, documents, prose, rows_of
 
-TRICKY = [" ", "  ", "\n", "\t", "\x1c", "\x85", "\xa0", "\u3000", "'", "s", "ll", "a", "É", "1", ".", "😀", "<|endoftext|>"]
+TRICKY = [
+    " ", "  ", "\n", "\t", "\x1c", "\x85", "\xa0", "\u3000", "'", "s", "ll", "a", "É", "1", ".", "😀", "<|endoftext|>"
+]
 
 
 def plain_tokenizer(path: str) -> Tokenizer:
@@ -66,7 +68,9 @@ def test_every_id_lies_in_one_piece_and_sequences_are_nearly_full(spark, tmp_pat
     texts = [row["text"] for row in corpus.shared_table("sf0.01", "documents")] + ODD_TEXTS
     texts += [prose(1, 50_000), " a" * 2047, " a" * 2048] + [prose(2, 100)] * 300
     found = rows_of(packed_pieces(spark, corpus.write_table(tmp_path, "documents", corpus.records(texts))))
-    encodings = plain_tokenizer(default_tokenizer()).encode_batch([text or "" for text in texts], add_special_tokens=False)
+    encodings = plain_tokenizer(default_tokenizer()).encode_batch(
+        [text or "" for text in texts], add_special_tokens=False
+    )
     ids = [np.array([*encoding.ids, 1], "<u4") for encoding in encodings]
     taken, filled = defaultdict(int), defaultdict(int)
     for row in sorted(found, key=lambda row: row["start"]):

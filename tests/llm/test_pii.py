@@ -49,7 +49,25 @@ def redacted(spark, detector, texts: list[str | None]) -> list[str | None]:
 
 def test_base_spans_equal_the_plain_patterns(spark, tmp_path):
     draw = random.Random(1)
-    parts = ["a", "_", "@", "b.c", ".", ".", "1", "0025", "256", "1.2.3", "-", " ", "+", "+49 30", "(", "😀", "4111111111111111"]
+    parts = [
+        "a",
+        "_",
+        "@",
+        "b.c",
+        ".",
+        ".",
+        "1",
+        "0025",
+        "256",
+        "1.2.3",
+        "-",
+        " ",
+        "+",
+        "+49 30",
+        "(",
+        "😀",
+        "4111111111111111",
+    ]
     texts = [row["text"] for row in corpus.shared_table("sf0.01", "documents")] + ODD_TEXTS + ["a@b.c_d@e.f"]
     texts += ["".join(draw.choices(parts, k=25)) for _ in range(1500)]
     result = personal_data(spark, corpus.write_table(tmp_path, "documents", corpus.records(texts)))
@@ -76,13 +94,21 @@ def test_format_and_context_decide_about_other_spans(spark, detector):
         "\ufeffa@example.org\ufeff via 192.0.2.1": "\ufeff[EMAIL]\ufeff via [IP]",
         "192.0.2.1@example.org and +1 (415) 555-0132!": "[EMAIL] and [PHONE]!",
     }
-    clean = ["Order 4155550132 has shipped.", "On 2024-03-15 at 12:30:45.", "It costs 1 250 000 EUR.", "ISBN 978-3-16-148410-0"]
+    clean = [
+        "Order 4155550132 has shipped.",
+        "On 2024-03-15 at 12:30:45.",
+        "It costs 1 250 000 EUR.",
+        "ISBN 978-3-16-148410-0",
+    ]
     assert redacted(spark, detector, [*cases, *clean, *ODD_TEXTS]) == [*cases.values(), *clean, *ODD_TEXTS]
 
 
 def test_accuracy_on_examples_that_training_has_not_seen(spark, detector):
     rows = rows_of(find_pii(made_up_examples(spark, 1500, seed=99), detector, "found"))
-    wanted, found = ({(at, *list(span.values())[:3]) for at, row in enumerate(rows) for span in row[name]} for name in ("spans", "found"))
+    wanted, found = (
+        {(at, *list(span.values())[:3]) for at, row in enumerate(rows) for span in row[name]}
+        for name in ("spans", "found")
+    )
     assert len(wanted & found) > 0.97 * len(wanted) and len(wanted & found) > 0.95 * len(found)
 
 
@@ -94,7 +120,9 @@ def test_long_runs_and_many_spans(spark, detector):
 def test_odd_tables(spark, detector):
     rows = corpus.with_clashing_columns(documents(spark, ["a@b.c", "a@b.c", None], doc_id=[1, 1, None]))
     span = {"kind": "email", "start": 0, "end": 5, "base": True}
-    assert [(row["spans"], row["start"]) for row in rows_of(find_pii(rows, detector))] == [*[([span], "extra")] * 2, ([], "extra")]
+    assert [(row["spans"], row["start"]) for row in rows_of(find_pii(rows, detector))] == [
+        *[([span], "extra")] * 2, ([], "extra")
+    ]
     assert find_pii(documents(spark, []), detector).count() == 0
 
 

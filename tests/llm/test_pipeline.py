@@ -26,10 +26,14 @@ def test_every_stage_takes_effect_and_a_second_start_repeats_nothing(spark, tmp_
     rows += [rows[5], {"doc_id": None, "text": prose(301, 60), "source": "a"}]
     schema = pa.schema([*DOCUMENTS, *((name, pa.string()) for name in corpus.CLASHING)])
     folder, output = corpus.write_table(tmp_path, "documents", rows, schema), str(tmp_path / "output")
-    corpus.write_table(tmp_path, "labels", [{"doc_id": number, "toxic": int(number >= 150)} for number in range(210)], LABELS)
+    corpus.write_table(
+        tmp_path, "labels", [{"doc_id": number, "toxic": int(number >= 150)} for number in range(210)], LABELS
+    )
 
     pieces = rows_of(corpus_pipeline.run(spark, folder, output))
-    clean, distinct, redacted, mixed = (rows_of(read_table(spark, output, name)) for name, _ in corpus_pipeline.STAGES[:4])
+    clean, distinct, redacted, mixed = (
+        rows_of(read_table(spark, output, name)) for name, _ in corpus_pipeline.STAGES[:4]
+    )
     assert all(list(table[0]) == schema.names for table in (clean, distinct, redacted, mixed))
     assert Counter(row["doc_id"] for row in clean) == Counter([*range(150), 5, 220, 221, 222, 223, None])
     assert Counter(row["doc_id"] for row in distinct) == Counter([*range(150), 221, 222, 223, None])

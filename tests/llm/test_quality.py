@@ -66,7 +66,8 @@ def test_each_rule_rejects_its_own_kind_of_text(spark):
 
 def test_odd_tables(spark):
     rows = corpus.with_clashing_columns(documents(spark, [prose(1, 60)] * 3, doc_id=[None, 1, 1]))
-    assert [(row["kept"], row["n_words"], row["row"]) for row in rows_of(judge_quality(rows))] == [(True, 60, "extra")] * 3
+    found = rows_of(judge_quality(rows))
+    assert [(row["kept"], row["n_words"], row["row"]) for row in found] == [(True, 60, "extra")] * 3
     assert judge_quality(documents(spark, [])).count() == 0
 
 

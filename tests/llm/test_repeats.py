@@ -46,7 +46,9 @@ def test_the_scan_finds_exactly_the_maximal_repeats(entries):
             places[text[start:end]].add((number, start))
             lefts[text[start:end]].add(text[start - 1 : start] or (number, copy))
             rights[text[start:end]].add(text[end : end + 1] or (number, copy))
-    expected = [(len(part), sorted(found)) for part, found in places.items() if len(lefts[part]) > 1 < len(rights[part])]
+    expected = [
+        (len(part), sorted(found)) for part, found in places.items() if len(lefts[part]) > 1 < len(rights[part])
+    ]
     index = EnhancedSuffixArray(Texts.of(pa.array(texts)), 3)
     found = [
         (length, sorted(zip(index.owners[first:last], index.offsets[first:last])))
@@ -59,12 +61,20 @@ def test_removed_bytes_equal_a_listing_of_all_windows(spark, tmp_path):
     passage = prose(1, 90).replace("é", "e")
     texts = [row["text"] for row in corpus.shared_table("sf0.001", "documents")] + ODD_TEXTS
     texts += [f"1{passage[:399]}2", f"3{passage[:399]}4", f"5{passage[100:500]}", f"{passage[100:500]}6"]
-    texts += ["z" * 400, "y" * 401, "ab" * 40_000, f"é{prose(2, 80)}à ©{prose(2, 80)}è", prose(3, 30_000) + prose(2, 80)]
+    texts += [
+        "z" * 400, "y" * 401, "ab" * 40_000, f"é{prose(2, 80)}à ©{prose(2, 80)}è", prose(3, 30_000) + prose(2, 80)
+    ]
     # These two together spell a repeat, which must not be found across their border.
     texts += [prose(4, 70), prose(4, 70)[:200], prose(4, 70)[200:]]
     found = rows_of(repeated_passages(spark, corpus.write_table(tmp_path, "documents", corpus.records(texts))))
     expected = [
-        (number, size := len((texts[number] or "").encode()), size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        (
+            number,
+            size := len((texts[number] or "").encode()),
+            size - len(kept),
+            len(spans),
+            hashlib.sha256(kept).hexdigest(),
+        )
         for number, (spans, kept) in enumerate(removed_by_hand(texts, 400))
     ]
     assert sorted(tuple(row.values()) for row in found) == expected
@@ -73,25 +83,35 @@ def test_removed_bytes_equal_a_listing_of_all_windows(spark, tmp_path):
 @pytest.mark.parametrize("window", [1, 40])
 def test_crowded_anchors_are_cut_finer_without_loss(spark, window):
     draw, shared = random.Random(3), prose(5, 30)
-    texts = [prose(seed, 6) + shared[draw.randrange(9) : draw.randrange(30, 70)] + prose(-seed, 7) for seed in range(10, 130)]
+    texts = [
+        prose(seed, 6) + shared[draw.randrange(9) : draw.randrange(30, 70)] + prose(-seed, 7) for seed in range(10, 130)
+    ]
     texts += ["".join(draw.choices("ab", [9, 1], k=200)) for _ in range(20)]
     found = rows_of(remove_repeats(documents(spark, texts), window, segments_per_anchor=3).orderBy("doc_id"))
-    assert [([tuple(span.values()) for span in row["spans"]], row["kept"]) for row in found] == removed_by_hand(texts, window)
+    removed = [([tuple(span.values()) for span in row["spans"]], row["kept"]) for row in found]
+    assert removed == removed_by_hand(texts, window)
 
 
 def test_a_group_lists_every_occurrence(spark):
     passage = prose(6, 20).replace("é", "e")
-    texts = [f"{number}{passage[number % 3 : 100 - number]}{number}" for number in range(9)] + [f"{passage}|{passage}"] * 2
+    texts = [f"{number}{passage[number % 3 : 100 - number]}{number}" for number in range(9)]
+    texts += [f"{passage}|{passage}"] * 2
     groups = defaultdict(set)
     for row in rows_of(repeat_groups(documents(spark, texts), 30)):
-        groups[row["repeat_id"], texts[row["doc_id"]][row["start"] :][: row["length"]]].add((row["doc_id"], row["start"]))
+        groups[row["repeat_id"], texts[row["doc_id"]][row["start"] :][: row["length"]]].add(
+            (row["doc_id"], row["start"])
+        )
     assert len({name for name, _ in groups}) == len(groups) and max(map(len, groups.values())) == 13
     for (_, part), places in groups.items():
-        assert places == {(number, found.start()) for number, text in enumerate(texts) for found in re.finditer(re.escape(part), text)}
+        assert places == {
+            (number, found.start()) for number, text in enumerate(texts) for found in re.finditer(re.escape(part), text)
+        }
 
 
 def test_odd_tables(spark):
     rows = documents(spark, ["repeated row", "repeated row", "other text", "no id here"], doc_id=[1, 1, 1, None])
     found = rows_of(remove_repeats(corpus.with_clashing_columns(rows), 5))
-    assert Counter((row["doc_id"], row["kept"]) for row in found) == {(1, b""): 2, (1, b"other text"): 1, (None, b"no id here"): 1}
+    assert Counter((row["doc_id"], row["kept"]) for row in found) == {
+        (1, b""): 2, (1, b"other text"): 1, (None, b"no id here"): 1
+    }
     assert remove_repeats(documents(spark, []), 5).count() == 0

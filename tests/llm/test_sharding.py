@@ -19,7 +19,9 @@ from tests.support import planned
 
 def test_every_count_is_permuted(spark):
     counts = [1, 2, 3, 5, 10, 17, 101, 4097, 10_001]
-    parts = [spark.range(count).select(F.lit(count).alias("n"), permute(F.col("id"), count).alias("to")) for count in counts]
+    parts = [
+        spark.range(count).select(F.lit(count).alias("n"), permute(F.col("id"), count).alias("to")) for count in counts
+    ]
     found = rows_of(reduce(DataFrame.union, parts))
     for count in counts:
         assert sorted(row["to"] for row in found if row["n"] == count) == list(range(count))
@@ -30,7 +32,9 @@ def test_every_count_is_permuted(spark):
 
 def test_numbers_beyond_32_bits_stay_distinct(spark):
     count = 10**13 + 7
-    found = [row.to for row in spark.range(count - 1000, count).select(permute(F.col("id"), count).alias("to")).collect()]
+    found = [
+        row.to for row in spark.range(count - 1000, count).select(permute(F.col("id"), count).alias("to")).collect()
+    ]
     assert len(set(found)) == 1000 and 0 <= min(found) and max(found) < count
 
 

@@ -44,7 +44,9 @@ def test_gradients_equal_finite_differences():
         return np.mean(np.logaddexp(0, logits) - labels * logits)
 
     gradients, d_inputs = network.gradients(inputs, windows, labels)
-    for values, gradient in [(inputs, d_inputs), *((network.weights[name], gradients[name]) for name in network.weights)]:
+    for values, gradient in [
+        (inputs, d_inputs), *((network.weights[name], gradients[name]) for name in network.weights)
+    ]:
         for place in np.ndindex(values.shape):
             before = loss()
             values[place] += 1e-7
@@ -60,22 +62,29 @@ def test_accuracy_on_held_out_labels(spark):
         assert row["held_out"] == (zlib.crc32(str(row["doc_id"]).encode()) % 4 == 2)
         assert 0 <= row["score"] <= 1 and row["predicted"] == (row["score"] >= 0.3)
     clean, toxic = (
-        [row["predicted"] for row in found if row["held_out"] and labels.get(row["doc_id"]) == label] for label in (0, 1)
+        [
+            row["predicted"] for row in found if row["held_out"] and labels.get(row["doc_id"]) == label
+        ] for label in (0, 1)
     )
     assert np.mean(toxic) > 0.9 and np.mean(clean) < 0.02
 
 
 def test_an_insult_is_found_anywhere_in_a_long_text_and_in_new_spellings(spark, model):
     long = prose(1000, 150_000)
-    texts = [prose(1001, 150), f"{long} {insulting(1002)}", insulting(1003).upper(), "so «zqwxjolo», zqwxjaba and zqwxjen"]
-    assert [row["score"] >= 0.3 for row in rows_of(score_toxicity(documents(spark, texts), model))] == [False, True, True, True]
+    texts = [
+        prose(1001, 150), f"{long} {insulting(1002)}", insulting(1003).upper(), "so «zqwxjolo», zqwxjaba and zqwxjen"
+    ]
+    found = rows_of(score_toxicity(documents(spark, texts), model))
+    assert [row["score"] >= 0.3 for row in found] == [False, True, True, True]
 
 
 def test_odd_tables(spark, model):
     scores = [row["score"] for row in rows_of(score_toxicity(documents(spark, ODD_TEXTS), model))]
     assert scores[:3] == [0, 0, 0] and max(scores) < 0.3
     assert score_toxicity(documents(spark, [None]), model).first().score == 0
-    rows = corpus.with_clashing_columns(documents(spark, ["fine", "fine", insulting(1004), None], doc_id=[1, 1, 2, None]))
+    rows = corpus.with_clashing_columns(
+        documents(spark, ["fine", "fine", insulting(1004), None], doc_id=[1, 1, 2, None])
+    )
     assert rows_of(drop_toxic(rows, model, 0.3)) == [row for row in rows_of(rows) if row["doc_id"] != 2]
     assert score_toxicity(documents(spark, []), model).count() == 0
 
