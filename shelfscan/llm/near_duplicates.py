@@ -4,9 +4,10 @@ Documents with equal shingle sets are merged first. The others meet in band buck
 the same smallest member form its neighbourhood. A neighbourhood is verified in blocks of bounded size, each with
 that member, and a block reports a spanning forest of its links, never their pairs.
 
-If a neighbourhood took several blocks and is still not connected, its strays, the documents outside its largest
-group, are compared with all its members, two blocks per task. So no candidate goes untested unless both its
-documents are already in one group, and a crowd of copies costs only its size.
+If a neighbourhood took several blocks and is still not connected, it has strays, the documents outside its largest
+group. Shingles that no other member has prove most strays too far from all others, or at least from each other.
+The rest are compared with the members, two blocks per task. So no candidate goes untested unless it cannot be a
+link or both its documents are already in one group, and a crowd of copies costs only its size.
 """
 
 from __future__ import annotations
@@ -20,10 +21,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfscan.llm.arrays import portions
+from shelfscan.functions.columns import switch
+from shelfscan.llm.arrays import owners_of, portions, run_starts
 from shelfscan.llm.components import connected_components
-from shelfscan.llm.groups import Columns, map_groups
-from shelfscan.llm.sketches import ShingleSets, band_keys
+from shelfscan.llm.groups import Columns, map_batches, map_groups
+from shelfscan.llm.sketches import ShingleSets, band_keys, sole_owners
 from shelfscan.llm.texts import BLOCK_BYTES, Texts, map_blocks, struct_of
 from shelfscan.operators.skew import lookup_join
 from shelfscan.sources.scratch import materialize
@@ -31,6 +33,8 @@ from shelfscan.sources.scratch import materialize
 SKETCHED_AT_ONCE = 128
 # A document takes one seat in a block per so many shingles, which bounds a block's rows and its bytes.
 SHINGLES_PER_SEAT = 1000
+SEATS_PER_SLICE = 2000
+KINDS = ("near", "far", "settled")
 
 
 @dataclass(frozen=True)
@@ -123,8 +127,9 @@ def _roots(documents: DataFrame, described: DataFrame, similarity: Similarity) -
     links = links_in(members.select("doc_id", "pivot", F.explode(blocks).alias("block")))
     roots = connected_components(links.union(copies.select("doc_id", "root")))
 
-    crowds = members.where("blocks > 1")
-    if crowds.count() and (tiles := materialize(_stray_tiles(crowds, roots, similarity))).count():
+    split = members.where("blocks > 1")
+    if split.count() and (crowds := _crowds_with_strays(split, roots)).count():
+        tiles = _stray_tiles(crowds.join(_private_ratios(crowds, texts, similarity), "doc_id"), similarity)
         roots = connected_components(roots.union(links_in(tiles)))
     return roots.toDF("doc_id", "root")
 
@@ -140,28 +145,71 @@ def _neighbourhoods(described: DataFrame, similarity: Similarity) -> DataFrame:
     return materialize(lookup_join(members, blocks, ["pivot"]))
 
 
-def _stray_tiles(crowds: DataFrame, roots: DataFrame, similarity: Similarity) -> DataFrame:
-    """Pairs of blocks in which every stray meets every member. Crowds with the same largest group are merged."""
-    placed = crowds.join(roots.toDF("doc_id", "root"), "doc_id", "left")
+def _crowds_with_strays(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """``crowd``, ``doc_id``, ``seats``, ``stray``. Neighbourhoods with the same largest group are one crowd."""
+    placed = members.join(roots.toDF("doc_id", "root"), "doc_id", "left")
     placed = placed.withColumn("root", F.coalesce("root", "doc_id"))
-    groups = placed.groupBy("pivot", "root").agg(F.sum("seats").alias("seats"))
-    largest = groups.groupBy("pivot").agg(F.max_by("root", F.struct("seats", "root")).alias("crowd"))
-    stray = F.col("root") != F.col("crowd")
-    members = materialize(lookup_join(placed, largest, ["pivot"]).select("crowd", "doc_id", "root", "seats").distinct())
-    blocks = members.groupBy("crowd").agg(
-        F.ceil(F.sum(F.when(stray, F.col("seats"))) / similarity.block_seats).alias("strays"),
-        F.ceil(F.sum(F.when(~stray, F.col("seats"))) / similarity.block_seats).alias("settled"),
-    )
-    # The blocks of the strays come first in the numbering.
-    strays, settled, lot = F.col("strays"), F.col("settled"), F.xxhash64("doc_id")
-    own = F.when(stray, F.pmod(lot, strays)).otherwise(strays + F.pmod(lot, settled))
-    others = _numbers_below(F.when(stray, strays + settled).otherwise(strays))
-    paired = lookup_join(members, blocks.where(strays > 0), ["crowd"])
-    paired = paired.select("doc_id", "crowd", own.alias("own"), F.explode(others).alias("other")).where("own != other")
-    return paired.select(
-        "doc_id", "crowd", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")
+    groups = placed.groupBy("pivot", "root").agg(F.sum("seats").alias("seats")).groupBy("pivot")
+    largest = groups.agg(F.max_by("root", F.struct("seats", "root")).alias("crowd"), F.count("*").alias("groups"))
+    divided = lookup_join(placed, largest.where("groups > 1"), ["pivot"])
+    return materialize(divided.selectExpr("crowd", "doc_id", "seats", "root != crowd AS stray").distinct())
+
+
+def _private_ratios(crowds: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each member's ``ratio`` of shingles that no other member of any crowd has to those that some other has.
+
+    Shingles are counted in slices of the hash range, after each task has merged the equal ones that it read.
+    """
+    slices = -(-crowds.agg(F.sum("seats")).first()[0] // SEATS_PER_SLICE)
+
+    def deal(batch: pa.RecordBatch) -> Iterator[Columns]:
+        for first, last in portions(Texts.of(batch["text"]).bounds, BLOCK_BYTES):
+            sets = ShingleSets.of(batch["text"][first:last], similarity.shingle_words)
+            owners = owners_of(sets.bounds)
+            hashes, holders, weights = sole_owners(sets.hashes, first + owners, 1 / np.diff(sets.bounds)[owners])
+            numbers = (hashes >> np.uint64(32)) * np.uint64(slices) >> np.uint64(32)
+            starts = np.flatnonzero(run_starts(numbers))
+            entries = struct_of(hash=hashes.view(np.int64), doc_id=batch["doc_id"].take(holders), share=weights)
+            yield numbers[starts].view(np.int64), pa.ListArray.from_arrays(np.append(starts, len(hashes)), entries)
+
+    def count(batch: pa.RecordBatch, bounds: np.ndarray) -> Iterator[Columns]:
+        for first, last in zip(bounds, bounds[1:]):
+            _, holders, weights = sole_owners(*map(np.asarray, batch["entries"][first:last].flatten().flatten()))
+            ids, places = np.unique(holders, return_inverse=True)
+            yield ids, np.bincount(places, weights)
+
+    entries = "array<struct<hash long, doc_id long, share double>>"
+    dealt = map_batches(texts.join(crowds, "doc_id", "left_semi"), deal, f"slice long, entries {entries}")
+    shares = map_groups(dealt, ["slice"], [], count, "doc_id long, share double").union(
+        crowds.select("doc_id", F.lit(0))
     )
+    ratios = shares.groupBy("doc_id").agg(F.expr("sum(share) / greatest(1 - sum(share), 1e-9) AS ratio"))
+    # The shares of an id with several texts are mixed up, so nothing is concluded from them.
+    single = texts.groupBy("doc_id").agg((F.count("*") == 1).alias("single"))
+    return ratios.join(single, "doc_id").selectExpr("doc_id", "if(single, ratio, 0) AS ratio")
+
+
+def _stray_tiles(crowds: DataFrame, similarity: Similarity) -> DataFrame:
+    """Pairs of blocks in which every stray meets every member that it could be linked to.
+
+    The private ratios of two linked documents add up to at most ``1 / threshold - 1``. So a document beyond that
+    has no link, and two that are beyond half of it, the far ones, have none with each other.
+    """
+    limit = 1 / similarity.threshold - 1 + 1e-9
+    kind = F.when(~F.col("stray"), "settled").when(F.col("ratio") > limit / 2, "far").otherwise("near")
+    members = materialize(crowds.where(F.col("ratio") <= limit).withColumn("kind", kind))
+    seats = {name: F.sum(F.when(F.col("kind") == name, F.col("seats")).otherwise(0)) for name in KINDS}
+    blocks = members.groupBy("crowd").agg(*(F.ceil(seats[name] / similarity.block_seats).alias(name) for name in KINDS))
+
+    def blocks_of(name: str) -> Column:
+        met = F.when((F.col("kind") != name) | F.lit(name == "near"), F.col(name)).otherwise(0)
+        return F.transform(_numbers_below(met), lambda number: F.concat(F.lit(name), number))
+
+    own = F.concat("kind", F.pmod(F.xxhash64("doc_id"), switch(F.col("kind"), {name: F.col(name) for name in KINDS})))
+    other = F.explode(F.concat(*map(blocks_of, KINDS)))
+    paired = lookup_join(members, blocks, ["crowd"]).select("doc_id", "crowd", own.alias("own"), other.alias("other"))
+    return paired.selectExpr("doc_id", "crowd", "least(own, other) AS low", "greatest(own, other) AS high")
 
 
 def _numbers_below(count: Column) -> Column:
-    return F.sequence(F.lit(0), count - 1)
+    return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array())

@@ -97,6 +97,12 @@ def band_keys(sketches: np.ndarray, bands: int) -> np.ndarray:
     return salted.reshape(len(sketches), bands, -1).sum(axis=2).view(np.int64)
 
 
+def sole_owners(hashes: np.ndarray, owners: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each distinct hash in order with one of its owners, and with its weight or, if it occurs again, with 0."""
+    distinct, firsts, counts = np.unique(hashes, return_index=True, return_counts=True)
+    return distinct, owners[firsts], weights[firsts] * (counts == 1)
+
+
 def _intersections(rows: np.ndarray, columns: np.ndarray, count: int) -> np.ndarray:
     """The product of a 0/1 matrix, given by its ones in column order, with its transpose."""
     common = np.zeros((count, count), np.int64)

@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from shelfscan.llm import near_duplicates
 from shelfscan.llm.components import connected_components
 from shelfscan.llm.near_duplicates import Similarity, drop_near_duplicates, find_near_duplicates
 from shelfscan.llm.queries import near_duplicate_groups
@@ -68,6 +69,17 @@ def test_a_crowd_in_small_blocks_loses_no_link(spark):
     assert sorted(tuple(row.values()) for row in found) == groups_by_hand(texts, 2)
 
 
+def test_texts_that_share_only_a_template_are_not_all_compared(spark, monkeypatch):
+    texts = [f"{prose(8, 100)} {prose(seed, 14 + seed % 20)}" for seed in range(1000, 1200)]
+    texts.append(f"{texts[50]} more")
+    tiles, stray_tiles = [], near_duplicates._stray_tiles
+    monkeypatch.setattr(near_duplicates, "SEATS_PER_SLICE", 100)
+    monkeypatch.setattr(near_duplicates, "_stray_tiles", lambda *given: tiles.append(stray_tiles(*given)) or tiles[0])
+    found = rows_of(find_near_duplicates(documents(spark, texts), Similarity(band_bins=1, bands=1, block_seats=8)))
+    assert sorted(tuple(row.values()) for row in found) == groups_by_hand(texts, 5)
+    assert tiles[0].count() < 2 * len(texts)
+
+
 def test_components_of_a_shuffled_path_and_a_star(spark):
     path = random.Random(5).sample(range(40), 40)
     links = [*zip(path, path[1:]), *((200, leaf) for leaf in range(100, 150)), (300, 300)]
