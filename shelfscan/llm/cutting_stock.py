@@ -6,6 +6,9 @@ pattern so that all pieces are placed in the fewest sequences. Its size depends
 
 from __future__ import annotations
 
+from collections import Counter
+from dataclasses import dataclass
+
 import numpy as np
 
 # The program stops once it is provably within this share of the best possible number of sequences.
@@ -15,6 +18,48 @@ SMOOTHING = 0.9
 TOLERANCE = 1e-9
 
 
+@dataclass(frozen=True)
+class Plan:
+    """``patterns`` over classes of pieces, longest first; each class has ``counts`` pieces of up to ``lengths``."""
+
+    lengths: np.ndarray
+    counts: np.ndarray
+    patterns: list[tuple[np.ndarray, int]]
+
+
+def plan_with_cuts(
+    histogram: dict[int, int], capacity: int, classes: int, max_padding: float
+) -> tuple[Plan, dict[int, list[int]]]:
+    """A plan that takes at most ``max_padding`` more sequences than the pieces fill, and how to cut them for it.
+
+    Usually nothing is cut. Otherwise the longest piece of each wasteful pattern has a power of two cut off, and the
+    program runs again. Powers of two leave no gaps, so this ends.
+    """
+    parts = {length: [length] for length in histogram}
+    fewest = -(-sum(length * count for length, count in histogram.items()) // capacity)
+    while True:
+        pieces = cut_histogram(histogram, parts)
+        lengths, counts = length_classes(*np.array(sorted(pieces.items(), reverse=True)).T, classes)
+        patterns = choose_patterns(lengths, counts, capacity)
+        wasteful = [pattern for pattern, _ in patterns if pattern @ lengths < (1 - max_padding / 2) * capacity]
+        awkward = {lengths[(pattern > 0) & (lengths & (lengths - 1) > 0)].max(initial=0) for pattern in wasteful} - {0}
+        if not awkward or sum(uses for _, uses in patterns) <= (1 + max_padding) * fewest:
+            return Plan(lengths, counts, patterns), {length: cut for length, cut in parts.items() if len(cut) > 1}
+        for cut in parts.values():
+            if cut[-1] in awkward:
+                head = 1 << cut[-1].bit_length() - 1
+                cut[-1:] = head, cut[-1] - head
+
+
+def cut_histogram(histogram: dict[int, int], cuts: dict[int, list[int]]) -> Counter[int]:
+    """The histogram after pieces of some lengths are cut into the listed parts."""
+    pieces: Counter[int] = Counter()
+    for length, count in histogram.items():
+        for part in cuts.get(length, [length]):
+            pieces[part] += count
+    return pieces
+
+
 def length_classes(lengths: np.ndarray, counts: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
     """Shrink a histogram, longest first, to ``limit`` lengths by rounding up those for which that wastes least."""
     counts = counts.copy()

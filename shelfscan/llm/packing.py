@@ -1,13 +1,14 @@
 """Packing tokenized documents into training sequences with little padding.
 
-A document is cut only where it is longer than a sequence. The pieces' lengths are counted, ``cutting_stock``
-turns that histogram into patterns, and each place in a pattern takes a run of the pieces, ranked by length. So
-a piece's sequence follows from its rank, and only the histogram is ever collected.
+A document is cut where it is longer than a sequence, and otherwise only if whole pieces would leave much padding.
+The pieces' lengths are counted, ``cutting_stock`` turns that histogram into patterns, and each place in a pattern
+takes a run of the pieces, ranked by length. So a piece's sequence follows from its rank, and only the histogram is
+ever collected.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscan.llm.arrays import bounds_of, portions, ranges
-from shelfscan.llm.cutting_stock import choose_patterns, length_classes
+from shelfscan.llm.cutting_stock import Plan, cut_histogram, plan_with_cuts
 from shelfscan.llm.groups import Columns, map_batches
 from shelfscan.llm.texts import BLOCK_BYTES, Texts
 from shelfscan.llm.tokens import Encoder
@@ -24,6 +25,7 @@ from shelfscan.operators.sequences import number_rows
 from shelfscan.sources.scratch import materialize
 
 LENGTH_CLASSES = 384
+MAX_PADDING = 0.02
 RUN_COLUMNS = ("length", "first_rank", "last_rank", "per_sequence", "first_sequence")
 
 
@@ -53,24 +55,33 @@ def tokenize(documents: DataFrame, tokenizer_file: str, capacity: int, end_id: i
     return map_batches(texts, cut_into_pieces, "doc_id long, start long, length long, doc_tokens long, ids binary")
 
 
-def pack(pieces: DataFrame, capacity: int, classes: int = LENGTH_CLASSES) -> DataFrame:
-    """Place pieces (``doc_id``, ``start``, ``length`` from 1 to ``capacity``) into sequences of that capacity.
-
-    Adds or replaces ``sequence_id`` and ``offset``, both gapless from 0, and keeps all other columns. Pieces of
-    equal length are ranked by ``doc_id``, nulls first, and ``start``; repeated pieces are all placed. ``classes``
-    bounds the rows of the linear program: beyond it, near lengths reserve the same room. No rows give no rows.
+def pack(
+    pieces: DataFrame,
+    capacity: int,
+    carry: Callable[[DataFrame], DataFrame] = lambda pieces: pieces,
+    max_padding: float = MAX_PADDING,
+    classes: int = LENGTH_CLASSES,
+) -> DataFrame:
+    """Place the pieces of ``tokenize`` into sequences: adds or replaces ``sequence_id`` and ``offset``, gapless from 0.
+
+    All other columns are kept, as ``carry`` leaves them once the cuts are final; it may reduce ``ids`` to what the
+    caller needs. If whole pieces would take more than ``max_padding`` extra sequences, those of the awkward lengths
+    are cut, for which ``pieces`` is computed a second time. Pieces of equal length are ranked by ``doc_id``, nulls
+    first, and ``start``; repeated pieces are all placed. ``classes`` bounds the rows of the linear program: beyond
+    it, near lengths reserve the same room. No rows give no rows.
     """
-    identified = [F.monotonically_increasing_id().alias("piece_id"), F.struct("*").alias("piece")]
-    stored = materialize(pieces.select(*identified))
-    light = materialize(stored.select("piece_id", "piece.doc_id", "piece.start", "piece.length"))
+    stored, light = _store(carry(pieces))
     histogram = dict(light.groupBy("length").count().limit(capacity + 1).collect())
     if not all(length and 0 < length <= capacity for length in histogram):
         raise ValueError(f"every piece needs a length from 1 to {capacity}")
+    runs = []
+    if histogram:
+        plan, cuts = plan_with_cuts(histogram, capacity, classes, max_padding)
+        runs = list(_runs(cut_histogram(histogram, cuts), plan))
+        stored, light = _store(carry(_cut(pieces, cuts))) if cuts else (stored, light)
 
     ranked = number_rows(light, [F.desc("length"), F.col("doc_id"), F.col("start"), F.col("piece_id")], "rank")
-    # There are at most a few patterns per class and one row per length and pattern, whatever the input.
-    runs = F.broadcast(pieces.sparkSession.createDataFrame(_runs(histogram, capacity, classes)))
-    assigned = ranked.join(runs, "length").where("rank BETWEEN first_rank AND last_rank")
+    assigned = _with_plan_rows(ranked, runs, RUN_COLUMNS, "inner").where("rank BETWEEN first_rank AND last_rank")
     assigned = assigned.withColumn("sequence_id", F.expr("first_sequence + (rank - first_rank) div per_sequence"))
     offset = F.sum("length").over(Window.partitionBy("sequence_id").orderBy("rank")) - F.col("length")
     places = assigned.select("piece_id", "sequence_id", offset.alias("offset"))
@@ -96,19 +107,36 @@ def assemble(packed: DataFrame, capacity: int, pad_id: int = 0, id_bytes: int =
     )
 
 
-def _runs(histogram: dict[int, int], capacity: int, classes: int) -> pa.Table:
+def _store(pieces: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The pieces under a ``piece_id``, and the few columns that planning reads again and again."""
+    stored = materialize(pieces.select(F.monotonically_increasing_id().alias("piece_id"), F.struct("*").alias("piece")))
+    return stored, materialize(stored.select("piece_id", "piece.doc_id", "piece.start", "piece.length"))
+
+
+def _cut(pieces: DataFrame, cuts: dict[int, list[int]]) -> DataFrame:
+    parts = [(length, skip, part) for length, cut in cuts.items() for skip, part in zip(bounds_of(cut), cut)]
+    wrapped = pieces.select("length", F.struct("*").alias("piece"))
+    skip, length, width = F.zeroifnull("skip"), F.coalesce("part", "length"), F.expr("length(piece.ids) div length")
+    ids = F.substring("piece.ids", (skip * width + 1).cast("int"), (length * width).cast("int"))
+    piece = F.col("piece").withField("start", F.col("piece.start") + skip).withField("length", length)
+    parted = _with_plan_rows(wrapped, parts, ("length", "skip", "part"), "left")
+    return parted.select(piece.withField("ids", ids).alias("piece")).select("piece.*")
+
+
+def _with_plan_rows(pieces: DataFrame, rows: list[tuple], names: tuple[str, ...], how: str) -> DataFrame:
+    """A plan has a few rows per length and pattern, and a few patterns per class, whatever the input."""
+    table = pa.table(list(np.array(rows, np.int64).reshape(-1, len(names)).T), names)
+    return pieces.join(F.broadcast(pieces.sparkSession.createDataFrame(table)), "length", how)
+
+
+def _runs(histogram: dict[int, int], plan: Plan) -> Iterator[tuple]:
     """Which ranks of each length go to which sequences, ``per_sequence`` to each."""
-    runs = []
-    if histogram:
-        lengths, counts = np.array(sorted(histogram.items(), reverse=True)).T
-        class_lengths, class_counts = length_classes(lengths, counts, classes)
-        length_ranks, next_ranks, sequence = bounds_of(counts) + 1, bounds_of(class_counts) + 1, 0
-        for pattern, uses in choose_patterns(class_lengths, class_counts, capacity):
-            for member in np.flatnonzero(pattern):
-                first = next_ranks[member]
-                next_ranks[member] += uses * pattern[member]
-                last = next_ranks[member] - 1
-                longest, shortest = np.searchsorted(length_ranks, [first, last], "right") - 1
-                runs += [(length, first, last, pattern[member], sequence) for length in lengths[longest : shortest + 1]]
-            sequence += uses
-    return pa.table(list(np.array(runs, np.int64).reshape(-1, len(RUN_COLUMNS)).T), RUN_COLUMNS)
+    lengths, counts = np.array(sorted(histogram.items(), reverse=True)).T
+    length_ranks, next_ranks, sequence = bounds_of(counts) + 1, bounds_of(plan.counts) + 1, 0
+    for pattern, uses in plan.patterns:
+        for member in np.flatnonzero(pattern):
+            first, last = next_ranks[member], next_ranks[member] + uses * pattern[member] - 1
+            longest, shortest = np.searchsorted(length_ranks, [first, last], "right") - 1
+            yield from ((length, first, last, pattern[member], sequence) for length in lengths[longest : shortest + 1])
+            next_ranks[member] = last + 1
+        sequence += uses

@@ -34,7 +34,8 @@ def packed_pieces(
     """Where each piece of each document lies in the training sequences, with the checksum of its ids."""
     documents = Workspace(spark, data_dir).read_spread("documents")
     pieces = tokenize(documents, tokenizer_file or default_tokenizer(), capacity, END_ID)
-    return pack(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"), capacity)
+    columns = "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"
+    return pack(pieces, capacity, carry=lambda final: final.select(*columns))
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: str, every: int = 20, k: int = 20) -> DataFrame:

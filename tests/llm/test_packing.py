@@ -64,9 +64,13 @@ def test_generated_columns_beat_longest_first():
     assert sum(pattern * uses for pattern, uses in chosen).tolist() == counts.tolist()
 
 
-def test_every_id_lies_in_one_piece_and_sequences_are_nearly_full(spark, tmp_path):
-    texts = [row["text"] for row in corpus.shared_table("sf0.01", "documents")] + ODD_TEXTS
-    texts += [prose(1, 50_000), " a" * 2047, " a" * 2048] + [prose(2, 100)] * 300
+@pytest.mark.parametrize("varied", [True, False])
+def test_every_id_lies_in_one_piece_and_sequences_are_nearly_full(spark, tmp_path, varied):
+    """Varied texts are cut only at the length of a sequence; those that each fill just over half of one need more."""
+    texts = [prose(seed, 370) for seed in range(400)]
+    if varied:
+        texts = [row["text"] for row in corpus.shared_table("sf0.01", "documents")] + ODD_TEXTS
+        texts += [prose(1, 50_000), " a" * 2047, " a" * 2048] + [prose(2, 100)] * 300
     found = rows_of(packed_pieces(spark, corpus.write_table(tmp_path, "documents", corpus.records(texts))))
     encodings = plain_tokenizer(default_tokenizer()).encode_batch(
         [text or "" for text in texts], add_special_tokens=False
@@ -83,7 +87,8 @@ def test_every_id_lies_in_one_piece_and_sequences_are_nearly_full(spark, tmp_pat
         filled[row["sequence_id"]] += row["length"]
     assert taken == dict(enumerate(map(len, ids)))
     assert sorted(filled) == list(range(len(filled))) and max(filled.values()) <= 2048
-    assert sum(filled.values()) > 0.99 * 2048 * len(filled)
+    assert sum(filled.values()) > (0.99 if varied else 0.975) * 2048 * len(filled)
+    assert all(row["start"] % 2048 == 0 for row in found) == varied
 
 
 def test_sequences_decode_to_their_documents(spark):
@@ -91,7 +96,7 @@ def test_sequences_decode_to_their_documents(spark):
     rows = corpus.with_clashing_columns(documents(spark, texts, doc_id=[None, 1, 1] * 10))
     pieces = corpus.with_clashing_columns(tokenize(rows, default_tokenizer(), 50, end_id=1, id_bytes=2))
     tokenizer, decoded = plain_tokenizer(default_tokenizer()), []
-    for row in rows_of(assemble(pack(pieces, 50, classes=4), 50, pad_id=300, id_bytes=2)):
+    for row in rows_of(assemble(pack(pieces, 50, max_padding=1, classes=4), 50, pad_id=300, id_bytes=2)):
         *parts, padding = np.split(np.frombuffer(row["ids"], "<u2"), np.cumsum(row["lengths"]))
         used = sum(row["lengths"])
         assert padding.tolist() == [300] * (0 if used.bit_count() == 1 else 50 - used)
