@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -15,7 +16,7 @@ class Summary:
     is_folder: bool
     files: int
     bytes: int
-    modified: int
+    listing_hash: str
 
 
 def _locate(spark: SparkSession, path: str):
@@ -38,11 +39,17 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
 
 
 def summarize(spark: SparkSession, path: str) -> Summary:
-    """Count the files and bytes at or below a path."""
+    """Count the files and bytes at or below a path, and hash each file's name, length and time."""
     file_system, location = _locate(spark, path)
-    status, content = file_system.getFileStatus(location), file_system.getContentSummary(location)
-    modified = status.getModificationTime()
-    return Summary(path, status.isDirectory(), content.getFileCount(), content.getLength(), modified)
+    top = file_system.getFileStatus(location)
+    pending, listing = [top], []
+    while pending:
+        if (status := pending.pop()).isDirectory():
+            pending += file_system.listStatus(status.getPath())
+        else:
+            listing.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    listing_hash = hashlib.sha256(repr(sorted(listing)).encode()).hexdigest()
+    return Summary(path, top.isDirectory(), len(listing), sum(length for _, length, _ in listing), listing_hash)
 
 
 def touch(spark: SparkSession, path: str) -> None:
