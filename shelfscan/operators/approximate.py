@@ -8,7 +8,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfscan.functions.columns import digest, once
+from shelfscan.functions.columns import digest, once, or_empty
 from shelfscan.functions.relevance import saturation
 from shelfscan.functions.text import term_count, term_frequencies, tokens
 from shelfscan.operators.skew import broadcast_if_small, lookup_join, prefilter, top_rows
@@ -21,9 +21,6 @@ SKETCH_BITS = 13
 CLOSE_ENOUGH = 0.03
 PERCENTILE_ACCURACY = 2000
 
-# Words are combined with up to five successors, so searches and texts of up to six words come out exact.
-COMBINED_SPAN = 6
-
 
 def vocabulary_sizes(documents: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Exact ``documents`` and ``tokens`` and estimated ``vocabulary`` per collection and, under null, in all."""
@@ -77,19 +74,23 @@ def estimated_totals(documents: DataFrame, searches: DataFrame, field: str) -> D
     return lookup_join(worded, estimates, ["query_key"], "left").fillna({"estimated_total": 0})
 
 
-def nearly_best_hits(documents: DataFrame, searches: DataFrame, field: str, count: int = 10) -> DataFrame:
-    """Nearly the best hits of each search over all collections, with their true scores. Meant for short fields.
+def nearly_best_hits(
+    documents: DataFrame, searches: DataFrame, field: str, count: int = 10, combined_words: int = 6
+) -> DataFrame:
+    """Nearly the best hits of each search over all collections, with their true scores.
 
     The best documents for single words are not enough, since the best hits hold several. So a list of
-    the best ``count`` documents is kept for every searched combination of a few words. A search scores
-    only the documents on its lists. Work grows with documents plus searches, not with their product.
+    the best ``count`` documents is kept for every searched combination of words, from all texts that hold
+    it, however long. A search scores only the documents on its lists, so work grows with documents plus
+    searches and not with their product. A search of up to ``combined_words`` words comes out exact. A longer
+    one has lists for each run of that many words, taken by weight, which is where the choice is approximate.
     """
     worded = searches.withColumn("counts", term_frequencies(tokens("search_text")))
     worded = materialize(worded.withColumn("query_key", digest("counts")))
     queries = materialize(_weighted_queries(documents, worded, field))
 
-    parts = queries.select("query_key", "avg_length", F.explode(_combinations(F.col("terms"))).alias("part"))
-    lists = parts.withColumn("list_key", digest("part"))
+    part = F.explode(_combinations(F.col("terms"), combined_words)).alias("part")
+    lists = materialize(queries.select("query_key", "avg_length", part).withColumn("list_key", digest("part")))
     champions = _champions(documents, field, lists.drop("query_key").dropDuplicates(["list_key"]), count)
     texts = champions.join(documents, list(ADDRESS)).select("list_key", *ADDRESS, tokens(field).alias("words"))
 
@@ -101,12 +102,24 @@ def nearly_best_hits(documents: DataFrame, searches: DataFrame, field: str, coun
 
 
 def _champions(documents: DataFrame, field: str, lists: DataFrame, count: int) -> DataFrame:
-    """For each list, the documents that hold all words of its ``part`` and score highest by those alone."""
-    wanted = broadcast_if_small(lists.withColumn("combination", F.array_join(F.sort_array("part.token"), " ")))
+    """For each list, the documents that hold all words of its ``part`` and score highest by those alone.
+
+    A document's combinations grow by one of its words at a time, and only while some search has them. That
+    loses none, since every part of a searched combination is searched too.
+    """
+    lists = lists.withColumn("combination", F.array_join(F.sort_array("part.token"), " "))
+    wanted, searched = broadcast_if_small(lists), broadcast_if_small(lists.select("combination").distinct())
     tokenized = documents.select(*ADDRESS, once(tokens(field)).alias("words"))
-    counted = tokenized.withColumns({"counts": term_frequencies("words"), "length": F.size("words")})
-    offered = counted.select(*ADDRESS, "length", F.explode(_combinations(F.col("counts"))).alias("held"))
-    matched = offered.withColumn("combination", F.array_join("held.token", " ")).join(wanted, "combination")
+    counted = tokenized.select(
+        *ADDRESS, F.size("words").alias("length"), once(term_frequencies("words")).alias("counts")
+    )
+    offered = counted.withColumn("held", F.slice("counts", 1, 0))
+    for size in range(wanted.agg(F.max(F.size("part"))).first()[0] or 1):
+        grown = offered.withColumn("held", F.explode_outer(_grown(size)))
+        offered = grown.withColumn("combination", F.array_join("held.token", " ")).join(
+            searched, "combination", "left_semi"
+        )
+    matched = offered.join(wanted, "combination")
     score = _score("part", lambda token: F.map_from_entries("held")[token], F.col("length"))
     rated = matched.select("list_key", *ADDRESS, score.alias("score"))
     return top_rows(rated, ["list_key"], [F.desc("score"), *ADDRESS], count)
@@ -123,10 +136,17 @@ def _weighted_queries(documents: DataFrame, worded: DataFrame, field: str) -> Da
     )
 
 
-def _combinations(items: Column) -> Column:
-    """Each item alone and with some of its successors, which keeps long texts linear."""
-    later = range(1, COMBINED_SPAN)
-    shapes = F.lit([[0, *steps] for size in range(COMBINED_SPAN) for steps in combinations(later, size)])
+def _grown(size: int) -> Column:
+    """The ``held`` words as they are and, if they are ``size`` many, with each of the document's later words."""
+    held = F.col("held")
+    later = F.filter("counts", lambda word: word.token > held[size - 1].token) if size else F.col("counts")
+    longer = F.when(F.size(held) == size, F.transform(later, lambda word: F.array_append(held, word)))
+    return F.array_prepend(or_empty(longer), held)
+
+
+def _combinations(items: Column, span: int) -> Column:
+    """Each item with every choice of its next ``span - 1`` successors, which keeps long searches linear."""
+    shapes = F.lit([[0, *steps] for size in range(span) for steps in combinations(range(1, span), size)])
 
     def starting_at(_: Column, start: Column) -> Column:
         fitting = F.filter(shapes, lambda shape: start + F.element_at(shape, -1) < F.size(items))
