@@ -1,10 +1,10 @@
 """The best documents for whole passages used as queries.
 
-A passage shares common words with most of a collection, and its fifth-best hit is often decided by
-them, so little can be pruned. Listing a row per passage, document and word would swamp the cluster.
-Instead Spark brings the postings of a block of documents together with the words of a group of
-passages, each only where the other side has the same word. The task adds the scores up in one array
-and returns nothing but each passage's best hits.
+A passage shares common words with most of a collection, so listing a row per passage, document and word
+would swamp the cluster. Instead Spark brings the postings of a block of documents together with the words
+of a group of passages, each only where the other side has the same word. The task takes a threshold from
+the rare words, leaves out the postings of the common ones that cannot reach it, and scores the surviving
+documents exactly (MaxScore; Turtle and Flood 1995).
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from shelfscan.sources.scratch import materialize
 
 DOCUMENTS_PER_BLOCK = 10_000
 PASSAGES_PER_GROUP = 20_000
+UNREAD_SHARE = 0.5
 
 
 def best_documents(
@@ -68,32 +69,54 @@ def best_documents(
 
 def _best_in_block(asked: pa.Table, offered: pa.Table, count: int) -> pa.Table:
     vocabulary = pc.unique(offered["token"])
-    token_of = pc.index_in(offered["token"], vocabulary).to_numpy()
-    by_token = np.argsort(token_of)
-    starts = np.searchsorted(token_of[by_token], np.arange(len(vocabulary) + 1))
-    doc_ids, document_of = np.unique(offered["doc_id"].to_numpy()[by_token], return_inverse=True)
-    weights = offered["weight"].to_numpy()[by_token]
-
+    doc_ids, document_of = np.unique(offered["doc_id"].to_numpy(), return_inverse=True)
+    block = _Postings(pc.index_in(offered["token"], vocabulary).to_numpy(), document_of, offered["weight"].to_numpy())
     numbered = asked.append_column("word", pc.index_in(asked["token"], vocabulary))
     listed = numbered.group_by("item_id", use_threads=False).aggregate([("word", "list"), ("weight", "list")])
     hits = []
     for passage in listed.to_pylist():
-        scores = np.zeros(len(doc_ids))
-        for word, weight in zip(passage["word_list"], passage["weight_list"]):
-            holders = slice(starts[word], starts[word + 1])
-            scores[document_of[holders]] += weight * weights[holders]
+        documents, scores = block.best(np.array(passage["word_list"]), np.array(passage["weight_list"]), count)
         hits += [
-            {"item_id": passage["item_id"], "doc_id": doc_ids[place], "score": scores[place]}
-            for place in _leading_places(scores, count)
+            {"item_id": passage["item_id"], "doc_id": doc_ids[at], "score": score}
+            for at, score in zip(documents, scores)
         ]
     return pa.Table.from_pylist(hits, pa.schema({"item_id": pa.int64(), "doc_id": pa.int64(), "score": pa.float64()}))
 
 
-def _leading_places(scores: np.ndarray, count: int) -> np.ndarray:
-    """The places of the highest positive scores, compared as ``best_first`` does; of equals the first."""
-    places = np.flatnonzero(scores)
-    rank_keys = -np.rint(scores[places] * 10.0**SCORE_DECIMALS)
-    if len(places) > count:
-        contending = rank_keys <= np.partition(rank_keys, count - 1)[count - 1]
-        places, rank_keys = places[contending], rank_keys[contending]
-    return places[np.argsort(rank_keys, kind="stable")[:count]]
+class _Postings:
+    """The weights of a block, sorted by word and document."""
+
+    def __init__(self, words: np.ndarray, documents: np.ndarray, weights: np.ndarray):
+        keys = words.astype(np.int64) << 32 | documents
+        order = np.argsort(keys)
+        self._keys, self._documents, self._weights = keys[order], documents[order], weights[order]
+        self._sizes = np.bincount(words)
+        self._starts = np.cumsum(self._sizes) - self._sizes
+        self._heaviest = np.maximum.reduceat(self._weights, self._starts)
+
+    def best(self, words: np.ndarray, weights: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+        """The documents with the highest scores, compared as ``best_first`` does; of equals the first."""
+        order = np.argsort(self._sizes[words], kind="stable")
+        words, weights, rare = words[order], weights[order], len(words) // 2 + 1
+        guesses = np.argsort(-self._partial_scores(words[:rare], weights[:rare]))[: 4 * count]
+        known = np.sort(self._scores(words, weights, guesses))
+        threshold = known[-count] - 10.0**-SCORE_DECIMALS if len(known) >= count else 0.0
+
+        # The commonest words are left out while all they can add is a modest share of the threshold.
+        can_add = np.append(np.cumsum((weights * self._heaviest[words])[::-1])[::-1], 0)
+        read = np.count_nonzero(can_add > UNREAD_SHARE * max(threshold, 0))
+        partial = self._partial_scores(words[:read], weights[:read])
+        survivors = np.flatnonzero((partial > 0) & (partial + can_add[read] >= threshold))
+        scores = self._scores(words, weights, survivors)
+        leading = np.argsort(-np.rint(scores * 10.0**SCORE_DECIMALS), kind="stable")[:count]
+        return survivors[leading], scores[leading]
+
+    def _partial_scores(self, words: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        sizes = self._sizes[words]
+        places = np.arange(sizes.sum()) + np.repeat(self._starts[words] + sizes - np.cumsum(sizes), sizes)
+        return np.bincount(self._documents[places], np.repeat(weights, sizes) * self._weights[places])
+
+    def _scores(self, words: np.ndarray, weights: np.ndarray, documents: np.ndarray) -> np.ndarray:
+        wanted = words[:, None] << 32 | documents
+        places = np.minimum(np.searchsorted(self._keys, wanted), len(self._keys) - 1)
+        return weights @ np.where(self._keys[places] == wanted, self._weights[places], 0)
