@@ -51,10 +51,10 @@ class Layout:
 
     def __init__(self, documents: DataFrame, batch: SearchBatch):
         spark, needs = documents.sparkSession, batch.needs
-        stored = documents.count()
+        stored, heaviest = _survey(documents, batch.queries)
         if not needs.conditions_everywhere and stored > needs.conditions * SPARSE_RATIO:
             documents = prefilter(documents, batch.queries.selectExpr("explode(index_names) AS index_name"))
-            stored = documents.count()
+            stored, heaviest = _survey(documents, batch.queries)
         self._documents, self._queries, self._needs = documents, batch.queries, needs
 
         rows = max(stored + needs.conditions, 1)
@@ -64,11 +64,11 @@ class Layout:
 
         # A large collection holds more than one piece of all rows. So there are fewer of them than
         # pieces, whose number MAX_SHARDS bounds at any scale.
-        large = self._large_collections(math.ceil(rows / (self.count * PIECES_PER_SHARD)))
-        self._few_large, self._many_large = large.head(MAX_INLINED + 1), None
+        piece = math.ceil(rows / (self.count * PIECES_PER_SHARD))
+        self._few_large, self._many_large = self._large_collections(heaviest, piece).collect(), None
         copies = sum(row.copies for row in self._few_large)
         if len(self._few_large) > MAX_INLINED:
-            large = materialize(large)
+            large = materialize(self._large_collections(_loads(documents, batch.queries), piece))
             self._many_large, copies = F.broadcast(large.drop("copies")), large.agg(F.sum("copies")).first()[0]
 
         per_shard = (needs.conditions + copies) / self.count + needs.conditions_everywhere
@@ -100,14 +100,10 @@ class Layout:
         parts = f"explode(sequence(0, if(index_name IS NULL, {self.count}, width) - 1)) AS part"
         return self._send(self.scoped_queries().selectExpr("*", parts), *self._queries.columns, "scope")
 
-    def _large_collections(self, piece: int) -> DataFrame:
+    def _large_collections(self, loads: DataFrame, piece: int) -> DataFrame:
         """A large collection that nothing searches gets no replica at all."""
-        stored = self._documents.selectExpr("index_name", "1 AS documents", "0 AS conditions")
-        asked = self._queries.selectExpr("explode(index_names)", "0", "size(flatten(clauses.conditions))")
-        sums = F.expr("sum(documents) AS documents"), F.expr("sum(conditions) AS conditions")
-        load = stored.union(asked).groupBy("index_name").agg(*sums)
         fewest = min(self._needs.conditions_everywhere, 1)
-        return load.where(f"greatest(documents, conditions) > {piece}").selectExpr(
+        return loads.where(f"NOT is_total AND greatest(documents, conditions) > {piece}").selectExpr(
             "index_name",
             f"greatest(1, least(ceil(documents / {piece}), {self.count})) AS width",
             f"greatest({fewest}, least(ceil(conditions / {piece}), {self.count} div width)) AS replicas",
@@ -135,3 +131,18 @@ class Layout:
         # A shard that cannot be null attracts no null filters, which would keep passes from sharing a shuffle.
         shard = f"int(coalesce(pmod(bigint(hash(index_name)) + replica * width + part, {self.count}), 0))"
         return self.gather(visits.select(*columns, F.expr(shard).alias("shard")))
+
+
+def _loads(documents: DataFrame, queries: DataFrame) -> DataFrame:
+    """The ``documents`` and ``conditions`` of each collection, and a row that ``is_total``."""
+    stored = documents.selectExpr("index_name", "1 AS documents", "0 AS conditions")
+    asked = queries.selectExpr("explode(index_names)", "0", "size(flatten(clauses.conditions))")
+    figures = "grouping_id() = 1 AS is_total", "sum(documents) AS documents", "sum(conditions) AS conditions"
+    return stored.union(asked).rollup("index_name").agg(*map(F.expr, figures))
+
+
+def _survey(documents: DataFrame, queries: DataFrame) -> tuple[int, DataFrame]:
+    """In one pass, the number of documents and the ``_loads`` of one more collection than can be inlined."""
+    by_load = _loads(documents, queries).orderBy(F.desc("is_total"), F.greatest("documents", "conditions").desc())
+    heaviest = by_load.limit(MAX_INLINED + 2).toArrow()
+    return max(heaviest["documents"].to_pylist(), default=0), documents.sparkSession.createDataFrame(heaviest)
