@@ -14,6 +14,7 @@ from shelfscan.jobs import (
     field_queries,
     lookups,
     quality,
+    raw_requests,
     reads,
     requests,
     schemas,
@@ -32,6 +33,7 @@ MODULES = (
     text_searches,
     field_queries,
     requests,
+    raw_requests,
     reads,
     writes,
     schemas,

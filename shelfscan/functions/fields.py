@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 
 from shelfscan.functions.columns import or_empty
 from shelfscan.functions.json_read import json_scalar, values_at
+from shelfscan.functions.json_tree import values_by_path
 from shelfscan.functions.text import tokens
 from shelfscan.functions.values import as_term
-from shelfscan.schema import EXTRA, Field, Kind
+from shelfscan.schema import ALL_FIELDS, EXTRA, Field, Kind
 
 
 def stored_value(field: Field) -> Column:
     """The field as stored: a list if it is multi-valued, else a single value."""
+    if field.undeclared and field.path == (ALL_FIELDS,):
+        return F.get(values_by_path(EXTRA), 0)[field.kind.value]
     if field.undeclared:
         return F.transform(values_at(F.col(EXTRA), field.path), lambda value: json_scalar(value, field.kind))
     value = F.col(".".join(f"`{name}`" for name in field.path))
@@ -46,7 +49,14 @@ def terms(field: Field) -> Column:
     """The strings by which the field is found: its tokens if it is text, else its whole values."""
     if field.kind is Kind.TEXT:
         return or_empty(stored_value(field)) if field.analyzed else tokens(whole_text(field))
-    return F.transform(values(field), lambda value: as_term(value, field.kind))
+    return terms_of(values(field), field.kind)
+
+
+def terms_of(listed: Column, kind: Kind) -> Column:
+    """The ``terms`` of a list of values."""
+    return tokens(F.array_join(listed, " ")) if kind is Kind.TEXT else F.transform(
+        listed, lambda one: as_term(one, kind)
+    )
 
 
 def sort_value(field: Field, descending: bool) -> Column:

@@ -12,8 +12,6 @@ from shelfscan.functions.text import TOKEN, tokens
 
 PRE_TAG = "<b>"
 POST_TAG = "</b>"
-PASSAGE_WORDS = 16
-PASSAGES = 5
 
 # Given all tokens of a text, one of them and its position from 0: is that token to be marked?
 Marker = Callable[[Column, Column, Column], Column]
@@ -53,7 +51,7 @@ def marked_text(cut: Column, pre_tag: Column, post_tag: Column) -> Column:
     return F.array_join(F.transform(cut, written), "")
 
 
-def best_passages(cut: Column, words: int = PASSAGE_WORDS, passages: int = PASSAGES) -> Column:
+def best_passages(cut: Column, words: int, passages: int) -> Column:
     """The best marked passages of ``words`` words each, as lists of pieces in the order of the text.
 
     A passage is better the more different words it marks, then the more marks it has, then the

@@ -36,10 +36,16 @@ def json_object(text: Column | str) -> Column:
     """The entries of a JSON object as a map of variants; null for any other text.
 
     The parser stops after the first complete value, so the text is read as the first element of a
-    two-element list: whatever trails the object then breaks the list.
+    two-element list: whatever trails the object then breaks the list. The second element holds a hash
+    of the text, so that the text cannot close the list with an element of its own.
     """
-    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",{}]"))).try_cast(f"array<{OBJECT}>")
-    return let(listed, lambda elements: F.when(F.size(elements) == 2, elements[0]))
+
+    def parse(given: Column) -> Column:
+        listed = F.try_parse_json(F.concat(F.lit("["), given.text, F.lit(',{"'), given.seal, F.lit('":0}]')))
+        return F.struct(listed.try_cast(f"array<{OBJECT}>").alias("elements"), given.seal.alias("seal"))
+
+    parsed = let(F.named_struct(F.lit("text"), text, F.lit("seal"), F.md5(text)), parse)
+    return let(parsed, lambda read: F.when(F.map_contains_key(F.get(read.elements, 1), read.seal), read.elements[0]))
 
 
 def is_given(value: Column) -> Column:
@@ -61,11 +67,14 @@ def json_scalar(value: Column, kind: Kind) -> Column:
     return F.when(F.schema_of_variant(value).rlike(f"^(?:{NATIVE_TYPES[kind]})"), value.try_cast(SQL_TYPES[kind]))
 
 
-def json_id(value: Column) -> Column:
-    """A document id: a non-empty string as it is or an integer's digits, else null."""
-    # Integers beyond 64 bits are held as decimals of at least 19 digits.
-    is_id = F.schema_of_variant(value).rlike(r"^(?:STRING|BIGINT|DECIMAL\((?:19|[23][0-9]),0\))")
-    return F.when(is_id, F.nullif(value.cast("string"), F.lit("")))
+def json_id(text: Column, entries: Column, name: str) -> Column:
+    """The id in a property of a ``json_object``: a non-empty string as it is or an integer's digits, else null."""
+    value = entries[name]
+    # Integers beyond 64 bits are held as decimals of at least 19 digits, and beyond 38 digits only as doubles.
+    is_exact = F.schema_of_variant(value).rlike(r"^(?:STRING|BIGINT|DECIMAL\((?:19|[23][0-9]),0\))")
+    written = F.from_json(text, T.StructType().add(name, T.StringType()))[name]
+    digits = F.when(F.schema_of_variant(value) == "DOUBLE", F.regexp_substr(written, F.lit(r"\A-?[0-9]+\z")))
+    return F.when(is_exact, F.nullif(value.cast("string"), F.lit(""))).otherwise(digits)
 
 
 def read_value(value: Column, data_type: T.DataType) -> Column:

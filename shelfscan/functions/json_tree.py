@@ -2,17 +2,51 @@
 
 from __future__ import annotations
 
+import fnmatch
 import json
 import math
-from collections.abc import Iterator
+import re
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
 
 from pyspark.sql import Column
 
+from shelfscan.functions.nesting import Call, each, parse_object, unwind
 from shelfscan.functions.python_helpers import apply_helper
+from shelfscan.schema import ALL_FIELDS, JSON_KINDS
 
 VALUE_TYPES = {str: "text", bool: "boolean", int: "long", float: "double"}
 
 
+def is_object(text: Column | str) -> Column:
+    """Whether the text is a JSON object, however deep; null for null."""
+    return apply_helper(lambda given: parse_object(given) is not None, "boolean", text)
+
+
+def values_by_path(text: Column | str) -> Column:
+    """Each dotted ``path`` of a JSON object with a value at or beneath it, and its own values by kind.
+
+    The first path is ``_all``, with every string. Any other text, and an object without values, gives nothing.
+    """
+    values = "text: array<string>, double: array<double>, boolean: array<boolean>"
+    return apply_helper(_values_by_path, f"array<struct<path: string, {values}>>", text)
+
+
+def chosen_fields(shown: Column | str, document: Column) -> Column:
+    """What the patterns ``shown`` (``includes``, ``excludes``) leave of a JSON document; null if ``shown`` is.
+
+    A value stays if some include covers its path, or there is none, and no exclude does. The result has the
+    remaining ``paths``, their ``value_count`` and the ``source`` that holds them.
+    """
+    return apply_helper(_chosen_fields, "paths array<string>, value_count int, source string", shown, document)
+
+
+def path_matcher(patterns: Iterable[str]) -> Callable[[str], bool]:
+    """Whether some pattern, in which ``*`` is any run, matches all of a dotted path or of an ancestor."""
+    globs = [re.sub(r"[?\[]", r"[\g<0>]", pattern) + below for pattern in patterns for below in ("", ".*")]
+    return lambda path: any(fnmatch.fnmatchcase(path, glob) for glob in globs)
+
+
 def value_types(payload: Column | str) -> Column:
     """For each dotted path with values in a JSON object, the distinct types there in order of appearance.
 
@@ -40,49 +74,77 @@ def apply_edits(edits: Column, document: Column) -> Column:
     return apply_helper(_apply_edits, "string", edits, document)
 
 
-def _value_types(payload: str) -> list[tuple[str, list[str]]]:
-    types = {}
-
-    def visit(path: str, value: object) -> None:
+def _scalars(document: dict | None) -> Iterator[tuple[str, object]]:
+    """Each string, number and truth value with its dotted path, in the order of the text."""
+    pending = list(reversed((document or {}).items()))
+    while pending:
+        path, value = pending.pop()
         if isinstance(value, dict):
-            for name, member in value.items():
-                visit(f"{path}.{name}", member)
+            pending += [(f"{path}.{name}", member) for name, member in reversed(value.items())]
         elif isinstance(value, list):
-            for element in value:
-                visit(path, element)
+            pending += [(path, element) for element in reversed(value)]
         elif value is not None:
-            types.setdefault(path, {})[VALUE_TYPES[type(value)]] = True
+            yield path, value
 
-    visit("", _parse_object(payload))
-    return [(path[1:], list(found)) for path, found in types.items()]
+
+def _values_by_path(text: str) -> list[tuple]:
+    found = defaultdict(lambda: {kind: [] for kind in JSON_KINDS})
+    for path, value in _scalars(parse_object(text)):
+        found[ALL_FIELDS]["text"] += [value] if isinstance(value, str) else []
+        value = float(str(value)) if type(value) is int else value
+        found[path][VALUE_TYPES[type(value)]].append(value)
+        while (path := path.rpartition(".")[0]) and path not in found:
+            found[path] = found.default_factory()
+    return [(path, *values.values()) for path, values in found.items()]
+
+
+def _chosen_fields(shown: dict, document: str) -> tuple:
+    included, excluded = path_matcher(shown["includes"] or ["*"]), path_matcher(shown["excludes"])
+
+    def kept(path: str, value: object) -> Call:
+        if isinstance(value, dict):
+            members = yield each(kept(f"{path}.{name}", member) for name, member in value.items())
+            return {name: member for name, member in zip(value, members) if member is not None} or None
+        if isinstance(value, list):
+            elements = yield each(kept(path, element) for element in value)
+            return [element for element in elements if element is not None] or None
+        return value if included(path[1:]) and not excluded(path[1:]) else None
+
+    remaining = unwind(kept("", parse_object(document, _finite))) or {}
+    paths = [path for path, _ in _scalars(remaining)]
+    return sorted(set(paths)), len(paths), json.dumps(remaining, ensure_ascii=False, separators=(",", ":"))
+
+
+def _value_types(payload: str) -> list[tuple[str, list[str]]]:
+    types = defaultdict(dict)
+    for path, value in _scalars(parse_object(payload)):
+        types[path][VALUE_TYPES[type(value)]] = True
+    return [(path, list(found)) for path, found in types.items()]
 
 
 def _declared_fields(mappings: str) -> list[tuple[str, str]]:
     fields = {}
 
-    def visit(prefix: str, properties: dict) -> None:
+    def visit(prefix: str, properties: dict) -> Call:
         for name, entry in properties.items():
-            if not isinstance(entry, dict):
-                continue
-            if isinstance(entry.get("properties"), dict):
-                visit(f"{prefix}{name}.", entry["properties"])
-            elif isinstance(entry.get("type"), str):
-                fields.setdefault(prefix + name, entry["type"])
-
-    visit("", _parse_object(mappings)["properties"])
+            match entry:
+                case {"properties": dict(members)}:
+                    yield visit(f"{prefix}{name}.", members)
+                case {"type": str(field_type)}:
+                    fields.setdefault(prefix + name, field_type)
+
+    unwind(visit("", parse_object(mappings)["properties"]))
     return list(fields.items())
 
 
 def _update_edits(payload: str) -> list[tuple]:
-    def edits(path: list[str], value: object) -> Iterator[tuple]:
-        if isinstance(value, dict):
-            yield path, True, None
-            for name, member in value.items():
-                yield from edits([*path, name], member)
-        else:
-            yield path, False, json.dumps(value)
-
-    return list(edits([], json.loads(payload, parse_float=_finite)["doc"]))
+    edits, pending = [], [([], parse_object(payload, _finite)["doc"])]
+    while pending:
+        path, value = pending.pop()
+        if merges := isinstance(value, dict):
+            pending += [([*path, name], member) for name, member in value.items()]
+        edits.append((path, merges, None if merges else json.dumps(value)))
+    return edits
 
 
 def _apply_edits(edits: list[dict], document: str) -> str:
@@ -98,14 +160,5 @@ def _apply_edits(edits: list[dict], document: str) -> str:
     return json.dumps(root)
 
 
-def _parse_object(text: str) -> dict:
-    try:
-        # int() refuses NaN and Infinity, which Python would accept although they are not JSON.
-        parsed = json.loads(text, parse_constant=int)
-    except (ValueError, RecursionError):
-        return {}
-    return parsed if isinstance(parsed, dict) else {}
-
-
 def _finite(number: str) -> float | None:
     return value if math.isfinite(value := float(number)) else None

@@ -1,22 +1,28 @@
 """Patterns over terms, and anchors that turn a pattern search into an equality join.
 
 An anchor is a short string that a pattern shares with every term it can match. Its first character
-names its family, the rest is taken from the start of the term, from its end, or is a sample of its
-first letters that survives typos. Patterns are tested only against terms that share an anchor.
+names its family, the rest is taken from the start of the term, its end or its inside, or is its length and a
+sample of its first letters that survives typos. Patterns are tested only against terms that share an anchor.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import re
+from collections.abc import Callable, Iterable
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shelfscan.errors import RequestError
 from shelfscan.functions.columns import first_case
+from shelfscan.functions.python_helpers import apply_helper
 from shelfscan.functions.text import WORD_CHARACTERS
 
-START, END, SAMPLE = "<", ">", "~"
+START, END, INSIDE, SAMPLE = "<", ">", "+", "~"
 ANCHOR_LENGTH = 3
 SAMPLE_LENGTH = 2
 MAX_EDITS = 2
@@ -24,6 +30,10 @@ MAX_EDITS = 2
 _LITERAL = f"[-{WORD_CHARACTERS}]"
 _NOT_OPTIONAL = "(?![?*{])"
 
+# Java backtracks, so one expression could overflow the stack or run for years. That takes a repeated group, three
+# open repeats or nine choices. Expressions that may have those are matched by Arrow's automaton, in linear time.
+MAY_BACKTRACK = r"\)[*+{]|\A(?:[^*+,]*+[*+,]){3}|\A(?:[^?|]*+[?|]){9}"
+
 
 def whole_match(regexp: Column) -> Column:
     """The expression made to cover a whole term, with a dot that also takes line breaks."""
@@ -47,6 +57,71 @@ def compiles(regexp: Column) -> Column:
     return F.try_reflect(*compiler, regexp).isNotNull() & F.try_reflect(*compiler, whole_match(regexp)).isNotNull()
 
 
+def check_linear(regexp: str) -> None:
+    """Refuse an expression that ``MAY_BACKTRACK`` but has parts that no automaton can match, such as lookahead."""
+    if re.search(MAY_BACKTRACK, regexp) and not _has_automaton(regexp):
+        raise RequestError(f"regular expression cannot be matched in linear time: {regexp!r}")
+
+
+def is_linear(regexp: Column) -> Column:
+    """Whether ``check_linear`` would accept the expression."""
+    return F.coalesce(apply_helper(_has_automaton, "boolean", F.when(regexp.rlike(MAY_BACKTRACK), regexp)), F.lit(True))
+
+
+def matches_linearly(regexp: Column, term: Column) -> Column:
+    """Whether the automaton of a ``whole_match`` expression accepts the term; false where the expression is null."""
+
+    def on_batch(regexps: pa.Array, terms: pa.Array) -> pa.Array:
+        accepted = np.zeros(len(terms), bool)
+        numbered = pa.table({"regexp": regexps, "row": np.arange(len(terms))}).drop_null()
+        for group in numbered.group_by("regexp", use_threads=False).aggregate([("row", "list")]).to_pylist():
+            accepted[group["row_list"]] = pc.match_substring_regex(terms.take(group["row_list"]), group["regexp"])
+        return pa.array(accepted)
+
+    return F.arrow_udf(on_batch, "boolean")(regexp, term)
+
+
+def linear_matches(regexps: Column, terms: Column) -> Column:
+    """Those of a list of terms that any of a list of such expressions accepts; null if there is no expression."""
+
+    def accepted(given: list[str], candidates: list[str]) -> list[str]:
+        found = pc.match_substring_regex(pa.array(candidates, pa.string()), "|".join(f"(?:{one})" for one in given))
+        return [term for term, passes in zip(candidates, found.to_pylist()) if passes]
+
+    return apply_helper(accepted, "array<string>", *(F.when(F.size(regexps) > 0, one) for one in (regexps, terms)))
+
+
+def _has_automaton(regexp: str) -> bool:
+    try:
+        pc.match_substring_regex(pa.array([""]), rf"(?s)\A(?:{regexp})\z")
+    except (pa.ArrowInvalid, UnicodeEncodeError):
+        return False
+    return True
+
+
+def within_swapping_edits(word: Column, term: Column, edits: Column) -> Column:
+    """Whether ``edits`` edits, two at most, turn the word into the term, if swapping two neighbours is one edit."""
+
+    def pair(text: Column, at: Column) -> Column:
+        return F.substring(text, at, 2)
+
+    def at_any_pair(text: Column, holds: Callable[[Column], Column]) -> Column:
+        return (F.length(text) > 1) & F.exists(F.sequence(F.lit(1), F.length(text) - 1), holds)
+
+    def by_swap(at: Column, there: Column) -> Column:
+        rest, other_rest = F.substr(word, at + 2), F.substr(term, there + 2)
+        left = edits - 1 - F.levenshtein(F.left(word, at - 1), F.left(term, there - 1))
+        swapped_again = at_any_pair(
+            rest, lambda later: F.overlay(rest, F.reverse(pair(rest, later)), later) == other_rest
+        )
+        rest_fits = (F.levenshtein(rest, other_rest) <= left) | ((left > 0) & swapped_again)
+        return (there > 0) & (pair(term, there) == F.reverse(pair(word, at))) & rest_fits
+
+    with_swap = at_any_pair(word, lambda at: F.exists(F.sequence(at - 1, at + 1), lambda there: by_swap(at, there)))
+    distance = F.levenshtein(term, word, 2 * MAX_EDITS)
+    return distance.between(0, 2 * edits) & ((distance <= edits) | with_swap)
+
+
 def start_anchor(text: Column, length: int = ANCHOR_LENGTH) -> Column:
     """The anchor of all terms that start with ``text``."""
     return F.concat(F.lit(START), F.substring(text, 1, length))
@@ -58,14 +133,20 @@ def end_anchor(text: Column, length: int = ANCHOR_LENGTH) -> Column:
 
 
 def wildcard_anchors(pattern: Column) -> Column:
-    """The literal start or the literal end of a wildcard pattern, whichever is longer."""
+    """The literal start or the literal end of a wildcard pattern, whichever is longer, else a part inside."""
     start = start_anchor(F.regexp_extract(pattern, r"\A[^*?]*", 0))
     end = end_anchor(F.regexp_extract(pattern, r"[^*?]*+\z", 0))
-    return F.array(F.when(F.length(end) > F.length(start), end).otherwise(start))
+    return F.array(F.when(F.length(end) > F.length(start), end).otherwise(_or_inside(start, pattern, "[^*?]")))
+
+
+def _or_inside(start: Column, pattern: Column, literal: str) -> Column:
+    """The start anchor or, if it is empty, the first literal characters in a row. A single one rules out too little."""
+    inside = F.coalesce(*(F.regexp_substr(pattern, F.lit(f"(?:{literal}){{{size}}}")) for size in (ANCHOR_LENGTH, 2)))
+    return F.coalesce(F.when(start == START, F.concat(F.lit(INSIDE), inside)), start)
 
 
 def regexp_anchors(regexp: Column) -> Column:
-    """The literal starts of an expression's alternatives; the empty start where none is certain."""
+    """A literal start or inner part of each of an expression's alternatives; the empty start if none is certain."""
     # With escapes, classes and two levels of groups each reduced to a dot, every bar left is an outer one.
     outline = regexp
     for construct in (r"\\.", r"\[\^?+[^\[\]]+\]", r"\([^()\[]*\)", r"\([^()\[]*\)"):
@@ -78,10 +159,13 @@ def regexp_anchors(regexp: Column) -> Column:
         .otherwise(outline)
     )
     literal_start = rf"\A(?:{_LITERAL}{_NOT_OPTIONAL})*+"
-    starts = F.transform(
-        F.split(alternatives, r"\|"), lambda branch: start_anchor(F.regexp_extract(branch, literal_start, 0))
-    )
-    return F.array_distinct(starts)
+
+    def anchor(branch: Column) -> Column:
+        # An escape may go on beyond its first character, and the digits of a count are no literals.
+        plain = F.when(~regexp.contains("\\"), F.regexp_replace(branch, r"\{[^}]*\}", "*"))
+        return _or_inside(start_anchor(F.regexp_extract(branch, literal_start, 0)), plain, _LITERAL + _NOT_OPTIONAL)
+
+    return F.array_distinct(F.transform(F.split(alternatives, r"\|"), anchor))
 
 
 def span_anchors(low: Column, high: Column) -> Column:
@@ -95,9 +179,15 @@ def span_anchors(low: Column, high: Column) -> Column:
 
 def fuzzy_anchors(word: Column, edits: Column) -> Column:
     """Samples of which the word shares one with every term at most ``edits`` away."""
-    return F.array_distinct(
-        first_case((edits == allowed, F.array(*_samples(word, allowed))) for allowed in range(MAX_EDITS + 1))
-    )
+    samples = first_case((edits == allowed, F.array(*_samples(word, allowed))) for allowed in range(MAX_EDITS + 1))
+    lengths = F.sequence(F.length(word) - edits, F.length(word) + edits)
+    anchors = F.transform(samples, lambda sample: F.transform(lengths, lambda length: _with_length(sample, length)))
+    return F.array_distinct(F.flatten(anchors))
+
+
+def _with_length(sample: Column, length: Column) -> Column:
+    """One character stands for the length, so that all these anchors have one shape."""
+    return F.concat(sample, F.char(ord("0") + F.pmod(length, F.lit(64))))
 
 
 def _samples(word: Column, edits: int) -> list[Column]:
@@ -114,10 +204,13 @@ def anchor_shape(anchor: Column) -> Column:
 
 def term_anchors(term: Column, shapes: Iterable[str]) -> Column:
     """A term's anchors of the given shapes."""
-    anchors = []
+    anchors, inside = [], []
     for family, length in sorted(shapes):
         if family == SAMPLE:
-            anchors += _samples(term, MAX_EDITS)
+            anchors += [_with_length(sample, F.length(term)) for sample in _samples(term, MAX_EDITS)]
+        elif family == INSIDE:
+            marked = F.regexp_replace(term, f"(?s)(?=(.{{{length}}})).", f"{INSIDE}$1")
+            inside.append(F.array_distinct(F.regexp_extract_all(marked, F.lit(f"(?s).{{{int(length) + 1}}}"), 0)))
         else:
             anchors.append((start_anchor if family == START else end_anchor)(term, int(length)))
-    return F.array(*anchors)
+    return F.concat(F.array(*anchors), *inside)

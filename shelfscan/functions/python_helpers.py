@@ -1,4 +1,4 @@
-"""Running a small Python function on Arrow batches, for the few steps that need recursion."""
+"""Running a small Python function on Arrow batches, for the few steps that columns cannot express."""
 
 from __future__ import annotations
 
@@ -12,22 +12,25 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-# Spark accepts JSON nested 1,000 deep, and a level may take a few Python frames.
-RECURSION_LIMIT = 5000
-
 # Helpers travel with their tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__.partition(".")[0]])
 
 
-def apply_helper(helper: Callable[..., object], return_type: str, *arguments: Column | str) -> Column:
-    """``helper`` applied to each row's arguments; null where the first argument is null."""
+def apply_helper(
+    helper: Callable[..., object], return_type: str, *arguments: Column | str, often_equal: bool = False
+) -> Column:
+    """``helper`` applied to each row's arguments; null where the first argument is null.
+
+    If rows are ``often_equal``, it is called once for all equal rows of a batch.
+    """
     spark_type = T.DataType.fromDDL(return_type)
     arrow_type = to_arrow_type(spark_type)
 
     def on_batch(*columns: pa.Array) -> pa.Array:
-        sys.setrecursionlimit(max(sys.getrecursionlimit(), RECURSION_LIMIT))
-        rows = zip(*(column.to_pylist() for column in columns))
-        results = [None if row[0] is None else helper(*row) for row in rows]
+        rows = list(zip(*(column.to_pylist() for column in columns)))
+        keys = list(map(repr, rows)) if often_equal else range(len(rows))
+        found = {key: None if row[0] is None else helper(*row) for key, row in dict(zip(keys, rows)).items()}
+        results = [found[key] for key in keys]
         try:
             return pa.array(results, arrow_type)
         except UnicodeEncodeError:

@@ -27,6 +27,11 @@ def comparable(score: Column | str) -> Column:
     return F.rint(F.try_multiply(score, F.lit(10.0**SCORE_DECIMALS)))
 
 
+def reaches(score: Column | str, floor: Column) -> Column:
+    """Whether the score, rounded as for ordering, is not below the floor; true if the floor is null."""
+    return floor.isNull() | (comparable(score) / 10.0**SCORE_DECIMALS >= floor)
+
+
 def best_first(*tie_breakers: str) -> list[Column]:
     """The order of hits by descending ``score``."""
     return [comparable("score").desc(), *map(F.col, tie_breakers)]

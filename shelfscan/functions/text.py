@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import groupby
 
 from pyspark.sql import Column
@@ -31,35 +31,39 @@ def term_count(words: Column, word: Column | str) -> Column:
     return F.size(words) - F.size(F.array_remove(words, word))
 
 
-def phrase_count(words: Column, phrase: Sequence[str], slack: int = 0) -> Column:
+def phrase_count(words: Column, phrase: Sequence[str], slack: int = 0, open_end: bool = False) -> Column:
     """At how many positions the phrase starts, overlaps included.
 
     With ``slack`` each of its words may stand up to that many positions after its own place, as
-    long as one of them stands exactly there.
+    long as one of them stands exactly there. With an ``open_end`` its last word is the start of one.
     """
 
+    def fits(word: Column, at: int) -> Column:
+        return word.startswith(phrase[at]) if open_end and at == len(phrase) - 1 else word == phrase[at]
+
     def exact(bound: Column) -> Column:
-        return F.filter(
-            bound, lambda _, start: all_of(F.get(bound, start + at) == word for at, word in enumerate(phrase))
-        )
+        return F.filter(bound, lambda _, start: all_of(fits(F.get(bound, start + at), at) for at in range(len(phrase))))
 
     def loose(bound: Column) -> Column:
         starts = F.sequence(F.lit(-len(phrase)), F.size(bound))
-        return F.filter(starts, lambda start: _starts_loosely(bound, start, phrase, slack))
+        return F.filter(starts, lambda start: _starts_loosely(bound, start, fits, len(phrase), slack))
 
     return F.size(let(words, loose if slack else exact))
 
 
-def _starts_loosely(words: Column, start: Column, phrase: Sequence[str], slack: int) -> Column:
-    def places(at: int, word: str) -> Column:
-        return F.filter(F.sequence(start + at, start + at + slack), lambda place: F.get(words, place) == word)
+def _starts_loosely(
+    words: Column, start: Column, fits: Callable[[Column, int], Column], length: int, slack: int
+) -> Column:
+    def places(at: int) -> Column:
+        reach = F.sequence(start + at, start + at + F.least(F.lit(slack), F.size(words) + length))
+        return F.filter(reach, lambda place: fits(F.get(words, place), at))
 
     def complete(found: Column) -> Column:
-        enough_places = F.size(F.array_distinct(F.flatten(found))) >= len(phrase)
+        enough_places = F.size(F.array_distinct(F.flatten(found))) >= length
         return F.forall(found, lambda word_places: F.size(word_places) > 0) & enough_places
 
-    anchored = any_of(F.get(words, start + at) == word for at, word in enumerate(phrase))
-    return anchored & let(F.array(*[places(at, word) for at, word in enumerate(phrase)]), complete)
+    anchored = any_of(fits(F.get(words, start + at), at) for at in range(length))
+    return anchored & let(F.array(*map(places, range(length))), complete)
 
 
 def term_frequencies(words: Column | str) -> Column:

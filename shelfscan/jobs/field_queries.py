@@ -7,15 +7,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfscan.functions.paging import UNPAGED_HITS, in_hit_order
+from shelfscan.functions.patterns import is_linear
 from shelfscan.functions.relevance import best_first
 from shelfscan.functions.text import TOKEN
 from shelfscan.operators.batch import SearchBatch
 from shelfscan.operators.index import ShardedIndex
 from shelfscan.operators.matching import any_hits, boolean_hits, nested_hits
-from shelfscan.operators.results import pages, rank, result_lists, totals, totals_and_variants
+from shelfscan.operators.ranges import answer_ranges
+from shelfscan.operators.results import rank, result_lists, totals, totals_and_variants
 from shelfscan.plans.conditions import clause, conditions_of, leaf_columns, unsuited_fault
 from shelfscan.plans.request_table import resolved_clause, simple_search_strings
-from shelfscan.plans.trees import with_any_queries
+from shelfscan.plans.trees import PAGE_COLUMNS, with_any_queries
 from shelfscan.schema import DOCUMENTS, TEXT_FIELDS
 from shelfscan.sources.workspace import Workspace
 
@@ -34,12 +37,18 @@ def _lower_cased() -> Column:
     return F.lower(F.coalesce("field_value", F.lit("")))
 
 
-def _first_hits(space: Workspace, query_type: str, fields: Sequence[str], value: Column) -> DataFrame:
-    """Each query of a type with its total and first ten addresses; only ``fields`` may be searched."""
+def _with_conditions(space: Workspace, query_type: str, fields: Sequence[str], value: Column) -> DataFrame:
+    """The queries of a type with the ``conditions`` of their clause, which are null outside ``fields``."""
     field = F.col("field_name")
-    conditions = conditions_of(leaf_columns(query_type, field, value), [query_type], DOCUMENTS.only(*fields))
-    only_clause = clause(F.when(field.isin(*fields), conditions))
-    queries = _queries(space, query_type).withColumn("clauses", F.array(only_clause))
+    conditions = conditions_of(leaf_columns(query_type, field, F.col("value")), [query_type], DOCUMENTS.only(*fields))
+    valued = _queries(space, query_type).withColumn("value", value)
+    return valued.withColumn("conditions", F.when(field.isin(*fields), conditions)).drop("value")
+
+
+def _first_hits(space: Workspace, query_type: str, fields: Sequence[str], value: Column) -> DataFrame:
+    """Each query of a type with its total and first ten addresses."""
+    clauses = F.array(clause(F.col("conditions"))).alias("clauses")
+    queries = _with_conditions(space, query_type, fields, value).select("query_id", "index_names", clauses)
     batch = SearchBatch(queries.withColumn("fault", unsuited_fault("clauses")))
     index = ShardedIndex(space.read("stored_docs"), batch)
     ranked = rank(index, any_hits(index), ["index_type", "doc_id"])
@@ -63,14 +72,18 @@ def batch_wildcard_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_regexp_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer all regular-expression searches, whose patterns keep their case."""
-    return _first_hits(Workspace(spark, data_dir), "regexp", PATTERN_FIELDS, F.col("field_value"))
+    regexp = F.when(is_linear(F.col("field_value")), F.col("field_value"))
+    return _first_hits(Workspace(spark, data_dir), "regexp", PATTERN_FIELDS, regexp)
 
 
 def batch_range_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer all searches for numbers or whole dates strictly between ``low#high``."""
+    space = Workspace(spark, data_dir)
     has_time_of_day = F.substring_index("field_value", "#", 2).contains(":")
-    value = F.when(~has_time_of_day, F.col("field_value"))
-    return _first_hits(Workspace(spark, data_dir), "range", RANGE_FIELDS, value)
+    queries = _with_conditions(space, "range", RANGE_FIELDS, F.when(~has_time_of_day, F.col("field_value")))
+    ranges = queries.selectExpr("query_id", "index_names[0] AS index_name", "inline_outer(conditions)").drop("keys")
+    answers = answer_ranges(space.read("stored_docs"), ranges, RANGE_FIELDS, UNPAGED_HITS)
+    return answers.select("query_id", "total", "result")
 
 
 def batch_fuzzy_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,16 +104,27 @@ def batch_query_string_search(spark: SparkSession, data_dir: str, output_dir: st
     return totals(batch, boolean_hits(ShardedIndex(space.read("stored_docs"), batch))).select("query_id", "total")
 
 
-def query_string_full_grammar(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The ten best hits and the total of every search string, with all that ``plans.search_string`` reads.
-
-    Like any clause value a string is lower-cased first. Malformed ones go to ``refused``.
-    """
-    space = Workspace(spark, data_dir, output_dir, run="search strings")
+def _ranked_strings(space: Workspace, strings: DataFrame) -> DataFrame:
+    """Like any clause value a string is lower-cased first."""
     resolved = F.array(resolved_clause("must", 1, F.col("field_name"), "query_string", _lower_cased()))
-    read = with_any_queries(_queries(space, "query_string"), F.lit(None).cast("string"), resolved, DOCUMENTS)
-    batch = SearchBatch(read.drop("skip", "size", "sort"))
-    space.publish("refused", batch.refused.select(*REFUSED))
-    index = ShardedIndex(space.read("stored_docs"), batch, scored=True)
-    ranked = rank(index, nested_hits(index), best_first("index_type", "doc_id"))
-    return pages(batch, ranked).select("query_id", "hit_no", "index_type", "doc_id", "score", "total")
+    read = with_any_queries(strings, F.lit(None).cast("string"), resolved, DOCUMENTS)
+    index = ShardedIndex(space.read("stored_docs"), SearchBatch(read.drop(*PAGE_COLUMNS)), scored=True)
+    lists = rank(index, nested_hits(index), best_first("index_type", "doc_id")).groupBy("query_key").agg(
+        F.max("total").alias("total"),
+        in_hit_order(F.concat_ws("/", "index_type", "doc_id")).alias("result"),
+        in_hit_order(F.col("score")).alias("scores"),
+    )
+    answered = index.batch.answer(lists, total=F.lit(0), result=F.array(), scores=F.array())
+    return answered.select("query_id", "fault", "total", "result", "scores")
+
+
+def query_string_full_grammar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every string that ``plans.search_string`` reads its total and ten best hits, and any other its fault."""
+    space = Workspace(spark, data_dir)
+    return _ranked_strings(space, _queries(space, "query_string"))
+
+
+def rank_expert_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer like ``query_string_full_grammar`` the log of strings that expert users write."""
+    space = Workspace(spark, data_dir)
+    return _ranked_strings(space, space.read_calls("search_strings").withColumn("index_names", F.array("index_name")))

@@ -10,17 +10,18 @@ from shelfscan.functions.relevance import best_first
 from shelfscan.operators import serving
 from shelfscan.operators.batch import SearchBatch
 from shelfscan.operators.documents import delete
-from shelfscan.operators.highlighting import with_marked_text
+from shelfscan.operators.highlighting import with_marked_passages, with_marked_text
 from shelfscan.operators.index import ShardedIndex
 from shelfscan.operators.matching import any_hits, boolean_hits, nested_hits
-from shelfscan.operators.purging import first_purges, purge_batch
-from shelfscan.operators.results import pages, rank, result_lists, totals
+from shelfscan.operators.purging import deleted_counts, first_purges, purge_batch
+from shelfscan.operators.responses import response_parts
+from shelfscan.operators.results import leading, pages, rank, result_lists, totals
 from shelfscan.operators.sorting import requested_order
 from shelfscan.plans import request_table
 from shelfscan.plans.conditions import clause, every_document
-from shelfscan.plans.raw_query import Dialect
-from shelfscan.plans.trees import with_raw_queries
-from shelfscan.schema import ADDRESS, DOCUMENTS, TEXT_FIELDS
+from shelfscan.plans.languages import Dialect, plain_forms
+from shelfscan.plans.trees import PAGE_COLUMNS, with_raw_queries
+from shelfscan.schema import ADDRESS, DOCUMENTS, TEXT_FIELDS, Kind
 from shelfscan.sources.workspace import Workspace
 
 SCOPE = ("request_id", "index_names", "index_types")
@@ -69,7 +70,7 @@ def request_top_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     space = Workspace(spark, data_dir)
     batch = _flat_batch(space.read_calls("search_requests"), {"match": TEXT_FIELDS})
     index = ShardedIndex(space.read("stored_docs"), batch, scored=True)
-    ranked = rank(index, boolean_hits(index), best_first(*ADDRESS))
+    ranked = leading(index, boolean_hits(index), best_first(*ADDRESS))
     return pages(index.batch, ranked).select("request_id", "hit_no", *ADDRESS, "score")
 
 
@@ -79,7 +80,7 @@ def request_highlights(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = space.read_calls("search_requests", "highlight.enabled")
     batch = _flat_batch(requests, dict.fromkeys(("term", "prefix", "match"), TEXT_FIELDS))
     index = ShardedIndex(space.read("stored_docs"), batch)
-    first = pages(index.batch, rank(index, boolean_hits(index), ADDRESS))
+    first = pages(index.batch, leading(index, boolean_hits(index), ADDRESS))
     fetched = first.join(space.read_spread("stored_docs"), list(ADDRESS))
     return with_marked_text(fetched, TEXT_FIELDS).select("request_id", *ADDRESS, "marked")
 
@@ -117,7 +118,7 @@ def raw_query_search(spark: SparkSession, data_dir: str, output_dir: str | None
     """Run raw queries that filter by value under each request's page and sort; publishes ``pages`` and ``refused``."""
     space = Workspace(spark, data_dir, output_dir, run="raw value queries")
     raw = space.read_calls("search_requests", "raw_query IS NOT NULL").select(*SCOPE, "raw_query", "sort_by", "paging")
-    read = with_raw_queries(raw, DOCUMENTS, VALUE_FORMS)
+    read = with_raw_queries(raw, DOCUMENTS, plain_forms(VALUE_FORMS))
     batch = SearchBatch(request_table.with_page_and_sort(read, ("price", "stock", "published_at")))
     space.publish("refused", batch.refused.select(*REFUSED))
     index = ShardedIndex(space.read("stored_docs"), batch)
@@ -129,7 +130,7 @@ def raw_bool_query_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the hits of raw queries whose plain conditions are nested in bool to any depth."""
     space = Workspace(spark, data_dir)
     raw = space.read_calls("search_requests", "raw_query IS NOT NULL").select(*SCOPE, "raw_query")
-    batch = SearchBatch(with_raw_queries(raw, DOCUMENTS, PLAIN_FORMS | {"bool": ()}, query_only=True))
+    batch = SearchBatch(with_raw_queries(raw, DOCUMENTS, plain_forms(PLAIN_FORMS, nested=True)).drop(*PAGE_COLUMNS))
     counted = totals(batch, nested_hits(ShardedIndex(space.read("stored_docs"), batch)))
     return counted.where(F.col("fault").isNull()).select("request_id", "total")
 
@@ -156,18 +157,19 @@ def raw_query_full_language(spark: SparkSession, data_dir: str, output_dir: str
     batch = purge_batch(space.read_calls("purge_requests"))
     purged = space.publish("purged", first_purges(store, batch))
     space.publish("stored_docs", delete(store, purged))
-    purges = batch.requests.join(purged.groupBy("purge_id").count(), "purge_id", "left").selectExpr(
-        "'purge' AS call", "purge_id AS call_id", "fault", "if(fault IS NULL, coalesce(count, 0), NULL) AS total"
+    purges = deleted_counts(batch, purged).selectExpr(
+        "'purge' AS call", "purge_id AS call_id", "fault", "deleted AS total"
     )
     return searches.unionByName(purges, allowMissingColumns=True)
 
 
-def highlight_fragments(spark: SparkSession, data_dir: str) -> DataFrame:
+def highlight_fragments(spark: SparkSession, data_dir: str, passages: int = 5, passage_words: int = 16) -> DataFrame:
     """For each hit on the page of a highlighted request: the field cut down to its best marked passages."""
     space = Workspace(spark, data_dir)
     requests = space.read_calls("search_requests", "highlight.enabled AND raw_query IS NULL")
     hits = serving.answer(space.read("stored_docs"), requests).hits
-    marked = serving.highlighted(space.read_spread("stored_docs"), hits)
+    fetched = hits.join(space.read_spread("stored_docs"), list(ADDRESS))
+    marked = with_marked_passages(fetched, DOCUMENTS.names(Kind.TEXT), passages, passage_words)
     return marked.select("request_id", "hit_no", *ADDRESS, "highlight.field_name", "fragments", "marked")
 
 
@@ -188,3 +190,18 @@ def serve_search_requests(spark: SparkSession, data_dir: str, output_dir: str |
         "request_id", "fault", F.col("total").alias("total_num"), total_page.alias("total_page")
     )
     return figures.join(hits.drop("source"), "request_id", "left")
+
+
+def serve_composite_calls(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Answer calls of several full requests: the first fills ``data`` and ``page``, the last further one ``data_att``.
+
+    Publishes and returns the JSON ``responses`` by ``part_no``. A call with any faulty request has only its
+    ``fault``.
+    """
+    space = Workspace(spark, data_dir, output_dir, run="composite calls")
+    sections = serving.call_sections(serving.prepare(space.read_calls("composite_requests")))
+    answers = serving.run(space.read("stored_docs"), sections)
+    sourced = serving.with_source(serving.highlighted(space.read_spread("stored_docs"), answers.hits))
+    answered = response_parts(answers.requests.where(F.isnull("fault")), sourced, "call_id", "request_id")
+    failed = sections.select("call_id", "fault").dropna()
+    return space.publish("responses", failed.unionByName(answered, allowMissingColumns=True))

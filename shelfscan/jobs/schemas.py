@@ -7,9 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfscan.functions.json_read import json_object, json_scalar
-from shelfscan.operators import catalog, documents
+from shelfscan.operators import catalog, documents, governed
+from shelfscan.operators.batch import SearchBatch
+from shelfscan.operators.index import ShardedIndex
 from shelfscan.operators.mappings import conform, declared_schema, extend_schema, infer_fields
+from shelfscan.operators.matching import any_hits
+from shelfscan.operators.results import rank, result_lists
 from shelfscan.operators.search import find
+from shelfscan.operators.skew import latest
+from shelfscan.plans.conditions import clause, conditions_of, leaf_columns
 from shelfscan.plans.request import Clause, SearchRequest
 from shelfscan.schema import ADDRESS, CONTENT, EXTRA, Kind, stored_schema
 from shelfscan.sources.scratch import materialize
@@ -20,6 +26,11 @@ SHOP_MAPPINGS = """{"properties": {
     "stock": {"type": "long"},
     "active": {"type": "boolean"},
     "published_at": {"type": "date"}}}"""
+STRING_FIELDS = ("title", "body", "code", "status", "tags", "seller.name", "seller.city")
+
+
+def _schemas(space: Workspace) -> catalog.Schemas:
+    return catalog.declare_fields(catalog.trace(space.read_calls("index_commands", "op != 'exists'")))
 
 
 def manage_indexes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -33,7 +44,7 @@ def manage_indexes(spark: SparkSession, data_dir: str, output_dir: str | None =
 def put_mappings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build each collection's ``schemas`` from the offered mappings; unusable ones go to ``refused``."""
     space = Workspace(spark, data_dir, output_dir, run="mappings")
-    schemas = catalog.declare_fields(catalog.trace(space.read_calls("index_commands", "op != 'exists'")))
+    schemas = _schemas(space)
     space.publish("refused", schemas.refused)
     return space.publish("schemas", schemas.fields)
 
@@ -66,6 +77,55 @@ def create_index_and_load(
     )
 
 
+def load_under_mappings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load the bulk lines, each checked against the mapping that its own collection and type had at that moment.
+
+    Publishes the final ``schemas``, the rejected lines in ``quarantine``, and the ``documents`` of the collections
+    that were not dropped since. Collections may type one field differently, so a document is its converted JSON.
+    """
+    space = Workspace(spark, data_dir, output_dir, run="load under mappings")
+    commands, lines = space.read_calls("index_commands"), documents.identify(space.read_calls("bulk_docs"))
+    schemas = _schemas(space)
+    space.publish("schemas", schemas.fields)
+
+    dated = governed.with_life(lines.drop("entries"), commands, "line_id")
+    checked = governed.converted(dated, schemas.history, "line_id", F.when(F.isnull("fault"), F.col("payload")))
+    outcome = F.coalesce("fault", F.when(F.isnull("bad_field"), "loaded").otherwise("bad_field"))
+    checked = materialize(checked.withColumn("outcome", outcome))
+    rejected = checked.where("outcome != 'loaded'")
+    space.publish(
+        "quarantine", rejected.select("line_id", "index_name", "index_type", "outcome", "bad_field", "payload")
+    )
+    loaded = governed.in_last_life(checked.where("outcome = 'loaded'"), commands)
+    space.publish("documents", latest(loaded.select(*ADDRESS, "line_id", "source"), ADDRESS, "line_id"))
+    return checked.select("line_id", "outcome", "bad_field")
+
+
+def search_under_mappings(spark: SparkSession, data_dir: str, schemas_dir: str = "") -> DataFrame:
+    """Answer term and prefix searches by word or by whole value, as each document's own mapping says.
+
+    The mappings are the table ``schemas`` in ``schemas_dir``, as ``put_mappings`` publishes it, or else are
+    replayed from the commands.
+    """
+    space = Workspace(spark, data_dir)
+    schemas = Workspace(spark, schemas_dir).read("schemas") if schemas_dir else _schemas(space).fields
+    views, mapping = governed.typed_views(space.read("stored_docs"), schemas, STRING_FIELDS)
+
+    kinds, field, value = ("term", "prefix"), F.col("field_name"), F.lower(F.coalesce("field_value", F.lit("")))
+    either_view = (
+        leaf_columns(F.col("query_type"), F.concat(field, F.lit(end)), value) for end in ("", governed.WHOLE_VALUE)
+    )
+    queries = space.read_calls("field_queries", F.col("query_type").isin(*kinds) & field.isin(*STRING_FIELDS)).select(
+        "query_id",
+        F.array("index_name").alias("index_names"),
+        F.array(*(clause(conditions_of(leaf, kinds, mapping)) for leaf in either_view)).alias("clauses"),
+    )
+    index = ShardedIndex(views, SearchBatch(queries), mapping)
+    ranked = rank(index, any_hits(index), ["index_type", "doc_id"])
+    lists = result_lists(index.batch, ranked, F.concat_ws("/", "index_type", "doc_id"))
+    return lists.select("query_id", "total", "result")
+
+
 def reindex_with_new_mapping(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, suffix: str = "_v2"
 ) -> DataFrame:

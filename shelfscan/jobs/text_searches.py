@@ -12,7 +12,7 @@ from shelfscan.operators import passages, text_search
 from shelfscan.operators.batch import SearchBatch
 from shelfscan.operators.index import ShardedIndex
 from shelfscan.operators.matching import any_hits, best_clause_hits
-from shelfscan.operators.results import pages, rank, totals, totals_of_ranked
+from shelfscan.operators.results import leading, pages, rank, totals, totals_of_ranked
 from shelfscan.operators.statistics import analyze, analyzed_mapping
 from shelfscan.plans.conditions import clause, phrase_conditions
 from shelfscan.plans.request_table import typed_searches
@@ -28,14 +28,15 @@ def _paged(searches: DataFrame) -> DataFrame:
     return searches.withColumns(page_slice(F.col("paging"), F.col("paging").isNotNull()))
 
 
-def _ranked_pages(index: ShardedIndex, hits: DataFrame) -> DataFrame:
-    return pages(index.batch, rank(index, hits, best_first("index_type", "doc_id")))
+def _best_hits(index: ShardedIndex, hits: DataFrame) -> DataFrame:
+    return pages(index.batch, leading(index, hits, best_first("index_type", "doc_id"))).select(*RANKED_HIT)
 
 
 def _body_pages(space: Workspace, documents: DataFrame, mapping: Mapping) -> DataFrame:
     searches = _paged(space.read_calls("text_searches")).select(*SEARCH, "skip", "size")
     index = ShardedIndex(documents, SearchBatch(typed_searches(searches, "body")), mapping, scored=True)
-    return _ranked_pages(index, any_hits(index)).select(*RANKED_HIT, "total")
+    ranked = rank(index, any_hits(index), best_first("index_type", "doc_id"))
+    return pages(index.batch, ranked).select(*RANKED_HIT, "total")
 
 
 def batch_match_search(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -60,7 +61,7 @@ def batch_multi_match_search(spark: SparkSession, data_dir: str) -> DataFrame:
     space = Workspace(spark, data_dir)
     searches = typed_searches(space.read_calls("text_searches").select(*SEARCH), *TEXT_FIELDS)
     index = ShardedIndex(space.read("stored_docs"), SearchBatch(searches), scored=True)
-    return _ranked_pages(index, best_clause_hits(index)).select(*RANKED_HIT)
+    return _best_hits(index, best_clause_hits(index))
 
 
 def batch_phrase_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +73,7 @@ def batch_phrase_search(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array(clause(phrase_conditions("body", tokens("search_text")))).alias("clauses"),
     )
     index = ShardedIndex(space.read("stored_docs"), SearchBatch(searches), scored=True)
-    return _ranked_pages(index, any_hits(index)).select(*RANKED_HIT)
+    return _best_hits(index, any_hits(index))
 
 
 def batch_page_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +93,7 @@ def batch_page_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def composite_search(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Answer calls of several searches, newest titles first, and publish one of ``responses`` per call.
+    """Answer calls of several searches, newest titles first, and publish their ``responses``.
 
     The first search of a call is the main one and gets page figures; of the others the last wins.
     """

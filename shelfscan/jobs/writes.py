@@ -5,19 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfscan.functions.columns import or_empty
 from shelfscan.jobs.requests import PLAIN_FORMS
-from shelfscan.operators import catalog, documents, history, write_log
+from shelfscan.operators import catalog, documents, history, upserts, write_log
+from shelfscan.operators.mappings import conform
 from shelfscan.operators.purging import first_purges, purge_batch
 from shelfscan.operators.search import find
 from shelfscan.operators.skew import latest
+from shelfscan.plans.languages import plain_forms
 from shelfscan.plans.request import Clause, SearchRequest
-from shelfscan.schema import ADDRESS
+from shelfscan.schema import ADDRESS, Mapping
 from shelfscan.sources.scratch import materialize
 from shelfscan.sources.workspace import Workspace
 
 SKIPPED_LINE = ("line_id", "batch_id", "index_name", "index_type", "fault", "payload")
-REPLAYED = (*ADDRESS, "last_write_id", "title", "status", "seller.city AS seller_city", "price")
+SUMMARY = ("title", "status", "seller.city AS seller_city", "price")
+REPLAYED = (*ADDRESS, "last_write_id", *SUMMARY)
 WATCHED_REQUEST = SearchRequest(must=(Clause("title", "kettle lantern", "match"), Clause("status", "live")))
+ORDER_SUMMARY = """doc_id string, o_totalprice double,
+    customer struct<c_name string>, lines array<struct<l_partkey bigint>>"""
+LARGE_RETURNS = SearchRequest(
+    must=(Clause("lines.l_returnflag", "r"), Clause("lines.l_quantity", "40#50", "range")),
+    must_not=(Clause("customer.c_mktsegment", "machinery"),),
+)
 
 
 def bulk_save_documents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -63,6 +73,39 @@ def save_documents(spark: SparkSession, data_dir: str, output_dir: str | None =
     return saved.select(*ADDRESS, given_id.alias("given_id"), "write_id", "title")
 
 
+def save_nested_records(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    record: str = "",
+    id_property: str = "o_orderkey",
+    request: SearchRequest | dict = LARGE_RETURNS,
+) -> DataFrame:
+    """Save each order with its customer and lines as one of ``order_docs``, and search those by nested fields.
+
+    ``record`` is the documents' schema in DDL; without it they keep every column. A clause on ``lines`` needs one
+    matching line, and different lines may serve different clauses.
+    """
+    request = SearchRequest.from_dict(request) if isinstance(request, dict) else request
+    space = Workspace(spark, data_dir, output_dir, run=("nested records", record, id_property))
+    customers = space.read("customer").select(F.col("c_custkey").alias("o_custkey"), F.struct("*").alias("customer"))
+    by_order = space.read("lineitem").groupBy(F.col("l_orderkey").alias("o_orderkey"))
+    lines = by_order.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("lines"))
+    nested = space.read("orders").join(customers, "o_custkey", "left").join(lines, "o_orderkey", "left")
+    nested = nested.withColumn("lines", or_empty("lines"))
+    records = nested.select(*conform(nested, record)) if record else nested
+
+    saved = space.publish("order_docs", documents.addressed(records, "orders", "order", id_property))
+    hits = find(saved, request, Mapping.from_schema(saved.schema))
+    return hits.select(*conform(hits, ORDER_SUMMARY)).select(
+        "doc_id",
+        "o_totalprice",
+        F.col("customer.c_name").alias("customer_name"),
+        F.size("lines").alias("line_count"),
+        F.sort_array(F.array_compact("lines.l_partkey")).alias("part_keys"),
+    )
+
+
 def update_documents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the partial updates in order; those that are broken or find no document go to ``failed``."""
     space = Workspace(spark, data_dir, output_dir, run="update")
@@ -84,6 +127,21 @@ def update_documents(spark: SparkSession, data_dir: str, output_dir: str | None
     )
 
 
+def upsert_documents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply in order the partial updates that may create their document; those without effect go to ``failed``."""
+    space = Workspace(spark, data_dir, output_dir, run="upsert")
+    store = space.read("stored_docs")
+    writes = materialize(upserts.as_writes(store, space.read_calls("doc_upserts")))
+    failed = writes.where(F.isnotnull("fault"))
+    space.publish("failed", failed.select(F.col("write_id").alias("upsert_id"), *ADDRESS, "payload", "fault"))
+
+    applied = writes.where(F.isnull("fault")).groupBy(*ADDRESS).agg(
+        F.expr("min(write_id) FILTER (WHERE op = 'save') AS created_by"), F.expr("count_if(op = 'update') AS updates")
+    )
+    saved = space.publish("stored_docs", write_log.replay(store, writes)).join(applied, list(ADDRESS), "left")
+    return saved.selectExpr(*ADDRESS, "created_by", "zeroifnull(updates) AS updates", *SUMMARY)
+
+
 def delete_documents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the deletes by id; an unknown id is no error."""
     space = Workspace(spark, data_dir, output_dir, run="delete")
@@ -94,7 +152,8 @@ def delete_documents(spark: SparkSession, data_dir: str, output_dir: str | None
 def delete_by_query(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the deletes that have a plain query and tell each document's fate; other queries go to ``refused``."""
     space = Workspace(spark, data_dir, output_dir, run="purge")
-    store, batch = space.read("stored_docs"), purge_batch(space.read_calls("purge_requests"), dialect=PLAIN_FORMS)
+    store = space.read("stored_docs")
+    batch = purge_batch(space.read_calls("purge_requests"), language=plain_forms(PLAIN_FORMS))
     space.publish("refused", batch.refused.select("purge_id", "raw_query", "fault"))
     purged = space.publish("purged", first_purges(store, batch))
     space.publish("stored_docs", documents.delete(store, purged))
@@ -136,17 +195,19 @@ def search_after_writes(
 def replay_all_changes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild the store from all logs, merged in the order of their ids, in which the service took the calls.
 
-    Bulk lines count as saves. A purge removes what matches at its moment, and deleting a collection
-    removes what it holds then; a later save brings the collection back. Beside the store this
-    publishes the declared ``schemas`` and, in ``set_aside``, the calls of any log that were refused.
+    Bulk lines count as saves. A write must fit the mapping that its collection and type have at its moment.
+    A purge removes what matches at its moment, and deleting a collection removes what it holds then; a
+    later save brings the collection back. Beside the store this publishes the declared ``schemas`` and,
+    in ``set_aside``, the calls of any log that were refused.
     """
     space = Workspace(spark, data_dir, output_dir, run="replay all")
     store, commands = space.read("stored_docs"), space.read_calls("index_commands")
-    writes = materialize(history.all_writes(space.read_calls("bulk_docs"), space.read_calls("doc_writes")))
+    writes = history.all_writes(space.read_calls("bulk_docs"), space.read_calls("doc_writes"))
     purges = purge_batch(history.all_purges(space.read_calls("purge_requests"), commands))
 
     schemas = catalog.declare_fields(catalog.trace(commands))
     space.publish("schemas", schemas.fields)
+    writes = materialize(history.under_mappings(writes, commands, schemas.history))
     refused = (
         writes.select("log", F.col("write_id").alias("call_id"), "fault")
         .union(purges.refused.select(F.lit("purge_requests"), "purge_id", "fault"))

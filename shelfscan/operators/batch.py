@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +12,7 @@ from shelfscan.functions.columns import digest
 from shelfscan.functions.paging import UNPAGED_HITS
 from shelfscan.functions.patterns import anchor_shape
 from shelfscan.operators.skew import lookup_join
-from shelfscan.plans.conditions import PATTERN_TESTS, condition_id
+from shelfscan.plans.conditions import PHRASE_TESTS, anchors_of, condition_id, source_family
 from shelfscan.sources.scratch import materialize
 
 QUERY_COLUMNS = ("index_names", "index_types", "clauses", "groups", "sort")
@@ -22,7 +23,7 @@ class Needs:
     """What a batch asks of the documents, so that nothing else is read or computed.
 
     The first two are totals; ``clauses``, ``depth`` and ``phrase_slack`` are the most that one query has.
-    The lists hold names of sources, tests and anchor shapes, of which the mapping allows only a few.
+    The lists hold families of sources, tests and anchor shapes, of which the mapping allows only a few.
     """
 
     conditions: int
@@ -46,10 +47,11 @@ class SearchBatch:
     - ``groups``, ``sort``: see ``matching.nested_hits`` and ``sorting.requested_order``.
     - ``fault``: why the request is refused, null if it is to run.
 
-    Other columns are kept and come back with the answers.
+    Other columns are kept and come back with the answers. ``summaries`` are aggregates over the requests
+    of a query, which become columns of that query.
     """
 
-    def __init__(self, requests: DataFrame):
+    def __init__(self, requests: DataFrame, summaries: Sequence[Column] = ()):
         defaults = {
             "index_names": F.array().cast("array<string>"),
             "index_types": F.array().cast("array<string>"),
@@ -65,7 +67,7 @@ class SearchBatch:
         query_key = F.when(F.col("fault").isNull(), digest(*described))
 
         self.requests = materialize(requests.withColumns(scope).withColumn("query_key", query_key))
-        self.queries = materialize(_distinct_queries(self.accepted, described))
+        self.queries = materialize(_distinct_queries(self.accepted, described, summaries))
         self.needs = _needs(self.queries)
 
     @property
@@ -88,13 +90,15 @@ class SearchBatch:
         return answered.withColumns({name: F.when(runs, F.coalesce(name, value)) for name, value in otherwise.items()})
 
 
-def _distinct_queries(requests: DataFrame, described: list[str]) -> DataFrame:
+def _distinct_queries(requests: DataFrame, described: list[str], summaries: Sequence[Column]) -> DataFrame:
     def identified(member: Column) -> Column:
         with_ids = F.transform(member.conditions, lambda condition: condition.withField("id", condition_id(condition)))
         return member.withField("conditions", with_ids)
 
     queries = requests.groupBy("query_key").agg(
-        F.expr("greatest(max(skip + size), 1) AS depth"), *[F.expr(f"first({name}) AS {name}") for name in described]
+        F.expr("greatest(max(skip + size), 1) AS depth"),
+        *[F.expr(f"first({name}) AS {name}") for name in described],
+        *summaries,
     )
     required = F.expr("size(filter(clauses.occur, occur -> occur IN ('must', 'filter')))")
     return queries.withColumns({"required": required, "clauses": F.transform("clauses", identified)})
@@ -102,18 +106,17 @@ def _distinct_queries(requests: DataFrame, described: list[str]) -> DataFrame:
 
 def _needs(queries: DataFrame) -> Needs:
     conditions = queries.selectExpr(
-        "size(index_names) AS collections", "size(clauses) AS length", "depth", "inline(flatten(clauses.conditions))"
+        "size(index_names) AS collections", "size(clauses) AS length", "depth", "explode(flatten(clauses.conditions))"
     )
-    anchors = F.when(F.col("test").isin(*PATTERN_TESTS), F.col("keys"))
-    anchored = conditions.withColumn("anchor", F.explode_outer(anchors)).withColumn(
-        "shape", anchor_shape(F.col("anchor"))
+    anchored = conditions.select("*", "col.*", F.explode_outer(anchors_of(F.col("col"))).alias("anchor")).withColumns(
+        {"shape": anchor_shape(F.col("anchor")), "source": source_family(F.col("source"))}
     )
     figures = anchored.selectExpr(
         "coalesce(sum(greatest(collections, 1)), 0) AS conditions",
         "count_if(collections = 0) AS conditions_everywhere",
         "coalesce(max(length), 0) AS clauses",
         "coalesce(max(depth), 0) AS depth",
-        "coalesce(max(slack) FILTER (WHERE test = 'phrase'), 0) AS phrase_slack",
+        f"coalesce(max(slack) FILTER (WHERE test IN {PHRASE_TESTS}), 0) AS phrase_slack",
         "sort_array(collect_set(source) FILTER (WHERE collections > 0)) AS sources_by_name",
         "sort_array(collect_set(source) FILTER (WHERE collections = 0)) AS sources_everywhere",
         "sort_array(collect_set(test)) AS tests",

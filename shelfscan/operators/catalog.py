@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from shelfscan.functions.columns import first_case, switch
 from shelfscan.functions.json_read import OBJECT, json_object
 from shelfscan.functions.json_tree import declared_fields
 from shelfscan.operators.sequences import with_previous_max
-from shelfscan.operators.skew import lookup_join, top_rows
+from shelfscan.operators.skew import lookup_join
 from shelfscan.sources.scratch import materialize
 
 # A field belongs to one type in one life of a collection, which lasts from a create to the next delete.
@@ -66,10 +68,14 @@ def remaining_collections(traced: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Schemas:
-    """The declared ``fields`` at the end, and the commands whose mappings were ``refused``, with a ``fault``."""
+    """The declared ``fields`` at the end, and the commands whose mappings were ``refused``, with a ``fault``.
+
+    ``history`` has the fields of every ``life`` of the collections, each with the command that it was ``added_by``.
+    """
 
     fields: DataFrame
     refused: DataFrame
+    history: DataFrame
 
 
 def declare_fields(traced: DataFrame) -> Schemas:
@@ -86,8 +92,8 @@ def declare_fields(traced: DataFrame) -> Schemas:
     usable = F.when(F.col("fault").isNull(), F.col("mappings"))
     offered = materialize(offers.select("command_id", *FIELD[:-1], F.inline(declared_fields(usable))))
 
-    accepted = _accepted(offered)
-    known = accepted.groupBy(*FIELD, "field_type").agg(F.min("command_id").alias("added_by"))
+    accepted = offered.join(_rejected(offered), "command_id", "left_anti")
+    known = materialize(accepted.groupBy(*FIELD, "field_type").agg(F.min("command_id").alias("added_by")))
     against_known = lookup_join(offered.withColumnRenamed("field_type", "offered_type"), known, FIELD)
     conflicts = (F.col("offered_type") != F.col("field_type")) & (F.col("command_id") > F.col("added_by"))
     counted = against_known.groupBy(*known.columns).agg(F.count_if(conflicts).alias("conflicts"))
@@ -96,28 +102,32 @@ def declare_fields(traced: DataFrame) -> Schemas:
     command = ("command_id", "index_name", "index_type")
     reason = F.concat(F.lit("type_conflict: "), F.min("field_path"))
     rejected = against_known.where(conflicts).groupBy(*command).agg(reason.alias("fault"))
-    return Schemas(fields, offers.where(F.col("fault").isNotNull()).select(*command, "fault").unionByName(rejected))
+    refused = offers.where(F.col("fault").isNotNull()).select(*command, "fault").unionByName(rejected)
+    return Schemas(fields, refused, known)
 
 
-def _accepted(offered: DataFrame) -> DataFrame:
-    """The fields of the offers that are not rejected, settled for all collections at once.
+def _rejected(offered: DataFrame) -> DataFrame:
+    """The commands whose offer gives a field another type than an accepted offer before it.
 
-    An offer is certain to be accepted if no earlier offer still standing disagrees with it, and every
-    offer that disagrees with a certain one is rejected. Removing those can make further offers certain,
-    so this repeats until no two offers disagree. The number of passes is the longest such chain, not
-    the number of commands.
+    Only fields that are offered with two types can decide that, and offers that say the same about those share
+    the fate of the first. So few offers are left to go through in order, however long the log is.
     """
-    standing = offered
-    while True:
-        # Per field: the first offer's type, and from which command on it is disputed.
-        per_type = standing.groupBy(*FIELD, "field_type").agg(F.min("command_id").alias("since"))
-        rivals = top_rows(per_type, FIELD, [F.col("since")], 2).where("hit_no = 2")
-        disputes = materialize(rivals.select(*FIELD, F.col("since").alias("disputed_from")))
-        if disputes.isEmpty():
-            return standing
-        contested = standing.join(disputes, list(FIELD))
-        uncertain = contested.where("command_id >= disputed_from").select("command_id")
-        certain = contested.join(uncertain, "command_id", "left_anti")
-        settled = certain.select(*FIELD, F.col("field_type").alias("settled_type")).distinct()
-        rejected = standing.join(settled, list(FIELD)).where("field_type != settled_type").select("command_id")
-        standing = materialize(standing.join(rejected, "command_id", "left_anti"))
+    types = offered.groupBy(*FIELD).agg((F.min("field_type") != F.max("field_type")).alias("disputed"))
+    disputed = lookup_join(offered, types.where("disputed"), FIELD).groupBy("command_id", *FIELD[:-1])
+    claims = disputed.agg(F.sort_array(F.collect_list(F.array("field_path", "field_type"))).alias("claims"))
+    claims = claims.select("command_id", F.array(*FIELD[:-1]).alias("owner"), "claims")
+    firsts = claims.groupBy("owner", "claims").agg(F.min("command_id").alias("command_id"))
+    in_order = firsts.repartition("owner").sortWithinPartitions("owner", "command_id").drop("command_id")
+    return claims.join(in_order.mapInArrow(_overruled, in_order.schema), ["owner", "claims"], "left_semi")
+
+
+def _overruled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    owner, settled = None, {}
+    for batch in batches:
+        overruled = []
+        for offer in batch.to_pylist():
+            if offer["owner"] != owner:
+                owner, settled = offer["owner"], {}
+            overruled.append(any(settled.get(path, kind) != kind for path, kind in offer["claims"]))
+            settled.update(() if overruled[-1] else offer["claims"])
+        yield batch.filter(pa.array(overruled, pa.bool_()))

@@ -18,7 +18,7 @@ def identify(lines: DataFrame, id_property: str = "id") -> DataFrame:
     """Parse each ``payload`` into ``entries`` and add its ``doc_id``, or the ``fault`` that it has none."""
     entries = F.col("entries")
     parsed = lines.withColumn("entries", once(json_object("payload"))).withColumn(
-        "doc_id", json_id(entries[id_property])
+        "doc_id", json_id(F.col("payload"), entries, id_property)
     )
     return parsed.withColumn("fault", first_case([(entries.isNull(), "bad_json"), (F.col("doc_id").isNull(), "no_id")]))
 
@@ -46,6 +46,18 @@ def last_versions(
     return decode(latest(saves, ADDRESS, "line_id", F.count("*").alias("saves")), content, [id_property])
 
 
+def addressed(
+    rows: DataFrame, index_name: str, index_type: str, id_column: str, order_column: str | None = None
+) -> DataFrame:
+    """Typed records as documents of one collection and type, one per id; rows without id are skipped.
+
+    Of several rows with one id the one with the greatest ``order_column`` wins, without it any one.
+    """
+    address = map(F.lit, (index_name, index_type, F.col(id_column).cast("string")))
+    identified = rows.withColumns(dict(zip(ADDRESS, address))).where(F.col("doc_id") != "")
+    return latest(identified, ADDRESS, order_column or "doc_id")
+
+
 def upsert(store: DataFrame, documents: DataFrame) -> DataFrame:
     """The store with the documents added or wholly replaced; they must be one per address."""
     return delete(store, documents).unionByName(documents, allowMissingColumns=True)

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from shelfscan.functions.columns import let, once, switch
 from shelfscan.functions.fields import whole_text
 from shelfscan.functions.highlight import POST_TAG, PRE_TAG, best_passages, in_phrase, marked_text, pieces
+from shelfscan.functions.patterns import linear_matches
+from shelfscan.functions.text import tokens
 from shelfscan.plans.conditions import PATTERN_TESTS, TERMS, accepts
 from shelfscan.schema import DOCUMENTS, Mapping
 
@@ -23,15 +25,17 @@ def with_marked_text(hits: DataFrame, fields: Sequence[str], mapping: Mapping =
     return _with_pieces(hits, fields, mapping).withColumn("marked", _marked(F.col("_pieces"))).drop("_pieces")
 
 
-def with_marked_passages(hits: DataFrame, fields: Sequence[str], mapping: Mapping = DOCUMENTS) -> DataFrame:
-    """Like ``with_marked_text``, but ``marked`` has only the best passages, of which there are ``fragments``.
+def with_marked_passages(
+    hits: DataFrame, fields: Sequence[str], passages: int, words: int, mapping: Mapping = DOCUMENTS
+) -> DataFrame:
+    """Like ``with_marked_text``, but ``marked`` has only the best ``passages`` of ``words`` words each.
 
-    They are put together without a separator. A text without matches stays whole.
+    They are counted in ``fragments`` and put together without a separator. A text without matches stays whole.
     """
-    cut, passages = F.col("_pieces"), F.col("_passages")
-    chosen = _with_pieces(hits, fields, mapping).withColumn("_passages", once(best_passages(cut)))
-    shown = F.when(F.size(passages) > 0, F.flatten(passages)).otherwise(cut)
-    return chosen.withColumns({"marked": _marked(shown), "fragments": F.size(passages)}).drop("_pieces", "_passages")
+    cut, best = F.col("_pieces"), F.col("_passages")
+    chosen = _with_pieces(hits, fields, mapping).withColumn("_passages", once(best_passages(cut, words, passages)))
+    shown = F.when(F.size(best) > 0, F.flatten(best)).otherwise(cut)
+    return chosen.withColumns({"marked": _marked(shown), "fragments": F.size(best)}).drop("_pieces", "_passages")
 
 
 def _with_pieces(hits: DataFrame, fields: Sequence[str], mapping: Mapping) -> DataFrame:
@@ -43,14 +47,18 @@ def _with_pieces(hits: DataFrame, fields: Sequence[str], mapping: Mapping) -> Da
     def cut_by(wanted: Column) -> Column:
         return pieces(F.col("_text"), lambda *token: F.exists(wanted, lambda condition: _meets(condition, *token)))
 
-    return hits.withColumn("_text", text).withColumn("_pieces", once(let(on_field, cut_by))).drop("_text")
+    automata = F.filter(on_field, lambda condition: condition.test == "automaton").value
+    prepared = hits.withColumn("_text", text).withColumn("_accepted", linear_matches(automata, tokens("_text")))
+    return prepared.withColumn("_pieces", once(let(on_field, cut_by))).drop("_text", "_accepted")
 
 
 def _meets(condition: Column, words: Column, word: Column, at: Column) -> Column:
+    is_key = F.array_contains(condition["keys"], word)
     return (
-        F.when(condition.test.isin(*PATTERN_TESTS), accepts(condition, word))
+        F.when(condition.test == "automaton", F.array_contains("_accepted", word))
+        .when(condition.test.isin(*PATTERN_TESTS), is_key | accepts(condition, word, PATTERN_TESTS))
         .when((condition.test == "phrase") & (condition.slack == 0), in_phrase(words, word, at, condition["keys"]))
-        .otherwise(F.array_contains(condition["keys"], word))
+        .otherwise(is_key)
     )
 
 

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfscan.functions.json_read import json_object
+from shelfscan.operators import governed
 from shelfscan.operators.batch import SearchBatch
 from shelfscan.operators.documents import delete, identify
 from shelfscan.operators.index import ShardedIndex
@@ -38,6 +40,17 @@ def all_writes(lines: DataFrame, singles: DataFrame) -> DataFrame:
     return saves.union(addressed.selectExpr("'doc_writes'", "write_id", "op", *write))
 
 
+def under_mappings(writes: DataFrame, commands: DataFrame, declared: DataFrame) -> DataFrame:
+    """Give a fault to each of ``all_writes`` with a value that does not fit its collection's mapping of that moment."""
+    given = F.when(F.col("op") == "save", F.col("payload"))
+    given = given.when(F.col("op") == "update", F.to_json(json_object("payload")["doc"]))
+    dated = governed.with_life(writes.withColumn("given", F.when(F.isnull("fault"), given)), commands, "write_id")
+    checked = governed.converted(dated, declared, "write_id", F.col("given"))
+    return checked.withColumn(
+        "fault", F.coalesce("fault", F.concat(F.lit("bad_field: "), "bad_field"))
+    ).select(*writes.columns)
+
+
 def all_purges(purges: DataFrame, commands: DataFrame) -> DataFrame:
     """The purge requests, and each delete of a collection as a purge of everything in it."""
     everything = F.lit('{"query": {"match_all": {}}}').alias("raw_query")
@@ -84,11 +97,21 @@ def _changes_per_version(changes: DataFrame, steps: DataFrame) -> DataFrame:
 
 
 def _purged(versions: DataFrame, purges: SearchBatch, mapping: Mapping) -> DataFrame:
-    """The addresses of which some version is hit by a purge during its time."""
-    hits = nested_hits(ShardedIndex(versions, purges, mapping, carried=["last_write_id", "until"]))
-    probes = materialize(hits.select("query_key", F.col("until").alias("moment"), *ADDRESS, "last_write_id"))
+    """The addresses of which some version is hit by a purge during its time.
+
+    A hit is only traced through the calls of its query if its time lies between the first and the last of them.
+    """
+    index = ShardedIndex(versions, purges, mapping, carried=["last_write_id", "until"])
+    hits = index.with_query(nested_hits(index), "first_purge", "last_purge").where(
+        "coalesce(last_purge >= last_write_id, true) AND coalesce(first_purge < until, true)"
+    )
+    is_certain = F.expr("coalesce(first_purge >= last_write_id, true) OR coalesce(last_purge < until, true)")
+    probe = F.when(~is_certain, F.struct("query_key", F.col("until").alias("moment"), "last_write_id"))
+    found = materialize(hits.select("shard", *ADDRESS, probe.alias("probe")).distinct())
+    probes = found.where(F.isnotnull("probe")).select("probe.*", *ADDRESS)
     calls = purges.accepted.select("query_key", F.col("purge_id").alias("moment"), "purge_id")
     in_time = [F.asc_nulls_last("moment"), F.asc_nulls_first("purge_id"), *ADDRESS]
     timeline = probes.unionByName(calls, allowMissingColumns=True)
     traced = with_previous_max(timeline, ["query_key"], in_time, last_purge=F.col("purge_id"))
-    return traced.where(F.col("purge_id").isNull() & (F.col("last_purge") >= F.coalesce("last_write_id", "last_purge")))
+    in_its_time = traced.where("purge_id IS NULL AND last_purge >= last_write_id")
+    return found.where(F.isnull("probe")).select(*ADDRESS).union(in_its_time.select(*ADDRESS))

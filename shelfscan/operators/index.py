@@ -14,18 +14,41 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfscan.functions.columns import or_empty
+from shelfscan.functions.json_tree import values_by_path
 from shelfscan.functions.key_mask import mask_of, may_hold
-from shelfscan.functions.patterns import term_anchors
+from shelfscan.functions.patterns import matches_linearly, term_anchors
 from shelfscan.functions.relevance import saturation
 from shelfscan.operators.batch import SearchBatch
 from shelfscan.operators.sharding import EVERYWHERE, Layout
 from shelfscan.operators.weights import CONDITION, WEIGHTED, with_phrase_weights, word_weights
-from shelfscan.plans.conditions import ANY_DOCUMENT, PATTERN_TESTS, TERMS, accepts, source_entries, term_id, within
-from shelfscan.schema import ADDRESS, DOCUMENTS, STRING_KINDS, Kind, Mapping
+from shelfscan.plans.conditions import (
+    ANY_DOCUMENT,
+    PATTERN_TESTS,
+    PHRASE_TESTS,
+    TERMS,
+    accepts,
+    anchors_of,
+    is_undeclared,
+    source_entries,
+    source_family,
+    term_id,
+    within,
+)
+from shelfscan.schema import ADDRESS, DOCUMENTS, EXTRA, STRING_KINDS, Kind, Mapping, undeclared_name
 from shelfscan.sources.scratch import materialize
 
 KEY = ("scope", "source", "key")
 
+# How often a phrase with slack starts in a document, given the sorted ``votes`` of its words there. The votes from
+# a start to ``slack`` after it must come from every word of the phrase, and from as many positions.
+LOOSE_STARTS = """
+    size(filter(votes, (vote, at) -> NOT vote.start <=> get(votes, at - 1).start AND exists(
+        array(filter(
+            transform(sequence(at, int(least(size(votes) - 1, at + (slack + 1L) * words))), later -> votes[later]),
+            later -> later.start - vote.start <= slack)),
+        near -> least(size(array_distinct(near.offset)), size(array_distinct(near.position))) = words)))"""
+
 
 class ShardedIndex:
     """An inverted index that exists only for the conditions of one batch.
@@ -46,13 +69,18 @@ class ShardedIndex:
         carried: Sequence[str] = (),
     ):
         self.batch, self.mapping, self.scored = batch, mapping, scored
-        self.layout = Layout(documents, batch)
         self._needs = batch.needs
         self._identity = (*ADDRESS, *carried)
         self.hit_keys = ("query_key", "shard", "scope", "depth", *self._identity)
 
-        # There is a row per token, so a source goes by its position in this list instead of its name.
-        self._source_names = sorted({*batch.needs.sources_by_name, *batch.needs.sources_everywhere, ANY_DOCUMENT})
+        # There is a row per token, so a source goes by its family's position in this list instead of its name.
+        self._families = sorted({*batch.needs.sources_by_name, *batch.needs.sources_everywhere, ANY_DOCUMENT})
+        self._has_undeclared = any(map(is_undeclared, self._families))
+        self._has_phrases = not set(PHRASE_TESTS).isdisjoint(batch.needs.tests)
+        if self._has_undeclared:
+            # A Python step forgets how rows are partitioned, so it has to come before they go to their shards.
+            documents = documents.withColumn("_paths", or_empty(values_by_path(EXTRA)))
+        self.layout = Layout(documents, batch)
         self._documents = self.layout.placed_documents(self._identity)
         self.queries = self._queries_by_key() if self.layout.crowded else self.layout.placed_queries()
 
@@ -101,7 +129,17 @@ class ShardedIndex:
         return self.layout.gather(materialize(scoped.join(visits, ["scope", "query_key"])))
 
     def _source_number(self) -> Column:
-        return (F.array_position(F.lit(self._source_names), F.col("condition.source")) - 1).cast("int").alias("source")
+        source = F.col("condition.source")
+        family = source_family(source) if self._has_undeclared else source
+        number = F.array_position(F.lit(self._families), family) - 1
+        if self._has_undeclared:
+            by_path = number + self._path_number(F.substr(source, F.length(family) + 1))
+            number = F.when(family.isin(list(filter(is_undeclared, self._families))), by_path).otherwise(number)
+        return number.alias("source")
+
+    def _path_number(self, path: Column) -> Column:
+        """An undeclared path is hashed into the bits above those of its family."""
+        return F.shiftleft(F.xxhash64(path), len(self._families).bit_length())
 
     @cached_property
     def _uses(self) -> DataFrame:
@@ -126,20 +164,27 @@ class ShardedIndex:
         """One row per document and source, with its ``keys`` and ``values``."""
         scopes = [(name, F.col("scope")) for name in self._needs.sources_by_name]
         scopes += [(name, F.when(F.col("replica") == 0, EVERYWHERE)) for name in self._needs.sources_everywhere]
-        entries = []
-        for name, scope in scopes or [(ANY_DOCUMENT, F.col("scope"))]:
-            keys, values = source_entries(name, self.mapping)
+        entries = [self._entries(family, scope) for family, scope in scopes or [(ANY_DOCUMENT, F.col("scope"))]]
+        listed = self._documents.select("shard", F.concat(*entries).alias("entries"))
+        return listed.selectExpr("shard", "inline_outer(entries)").where("scope IS NOT NULL AND size(keys) > 0")
+
+    def _entries(self, family: str, scope: Column) -> Column:
+        def entry(number: Column, at_path: Column | None = None) -> Column:
+            keys, values = source_entries(family, self.mapping, at_path)
             # With the address inside the entry, all passes read the same columns and share one shuffle.
             members = {
                 "document": F.struct(*self._identity),
                 "scope": scope,
-                "source": F.lit(self._source_names.index(name)),
+                "source": number,
                 "keys": keys,
                 "values": values,
             }
-            entries.append(F.struct(*[member.alias(label) for label, member in members.items()]))
-        listed = self._documents.select("shard", F.array(*entries).alias("entries"))
-        return listed.selectExpr("shard", "inline_outer(entries)").where("scope IS NOT NULL AND size(keys) > 0")
+            return F.struct(*[member.alias(label) for label, member in members.items()])
+
+        position = F.lit(self._families.index(family)).cast("bigint")
+        if is_undeclared(family):
+            return F.transform("_paths", lambda at: entry(position + self._path_number(at.path), at))
+        return F.array(entry(position))
 
     @cached_property
     def _searched_sources(self) -> DataFrame:
@@ -159,32 +204,34 @@ class ShardedIndex:
         searched = self._searched_sources.where("has_patterns")
         vocabulary = searched.selectExpr("shard", "scope", "source", "explode(keys) AS key").distinct()
         anchored = vocabulary.withColumn("anchor", F.explode(term_anchors(F.col("key"), self._needs.anchor_shapes)))
-        wanted = patterns.selectExpr("*", "explode(keys) AS anchor")
-        candidates = self.layout.join(anchored, wanted, ["scope", "source", "anchor"])
-        return candidates.where(accepts(F.col("condition"), F.col("key"))).select("shard", *CONDITION, "key").distinct()
+        condition, term = F.col("condition"), F.col("key")
+        wanted = patterns.withColumn("anchor", F.explode(anchors_of(condition)))
+        passes = accepts(condition, term, self._needs.tests)
+        if "automaton" in self._needs.tests:
+            passes |= matches_linearly(F.when(condition.test == "automaton", condition.value), term)
+        accepted = self.layout.join(anchored, wanted, ["scope", "source", "anchor"]).where(passes)
+        return accepted.selectExpr("shard", *CONDITION, "key", *_place_in_phrase("size(keys) - 1")).distinct()
 
     @cached_property
     def _phrase_words(self) -> DataFrame:
         """Each word of each phrase as a condition of its own, since a phrase's idf is the sum of theirs."""
-        words = self._conditions.where("test = 'phrase'").selectExpr(
+        words = self._conditions.where(f"test IN {PHRASE_TESTS}").selectExpr(
             "shard", "scope", "source", "condition_id AS phrase_id", "explode(keys) AS key"
         )
         return words.withColumn("condition_id", term_id(F.col("key")))
 
     def _lookups(self) -> DataFrame:
         """The keys to look for. A word of a phrase knows its ``offset`` and the number of ``words``."""
-        direct = self._conditions.where(~F.col("test").isin(*PATTERN_TESTS))
+        direct = self._conditions.where(f"test IN {PHRASE_TESTS} OR test NOT IN {PATTERN_TESTS}")
         lookups = direct.selectExpr("*", "posexplode(keys) AS (place, key)").selectExpr(
             "shard",
             *CONDITION,
             "key",
-            "condition.slack",
-            "if(test = 'phrase', place, NULL) AS offset",
-            "if(test = 'phrase', size(keys), NULL) AS words",
+            *_place_in_phrase("place"),
             "if(test = 'between', struct(condition.low, condition.high), NULL) AS ends",
         )
         derived = [self._expansions] if self._needs.anchor_shapes else []
-        if self.scored and "phrase" in self._needs.tests:
+        if self.scored and self._has_phrases:
             words = self._phrase_words.drop("phrase_id").distinct()
             derived.append(self.layout.join(words, direct, CONDITION, "left_anti"))
         for more in derived:
@@ -211,7 +258,7 @@ class ShardedIndex:
     def _postings(self) -> DataFrame:
         """The documents that meet each condition; if scored once each, with ``tf`` and the field's ``length``."""
         found, posting = self._found(), ("shard", *CONDITION, *self._identity, "length")
-        if "phrase" in self._needs.tests:
+        if self._has_phrases:
             counted = self._phrase_starts(found, posting)
         else:
             counted = found.selectExpr(*posting, "1 AS tf")
@@ -220,22 +267,23 @@ class ShardedIndex:
     def _phrase_starts(self, found: DataFrame, posting: Sequence[str]) -> DataFrame:
         """Each word found votes for where its phrase would start; a start counts if all words vote for it.
 
-        Rows of other conditions have no start and are simply counted.
+        Rows of other conditions have no start and are simply counted. The votes for a phrase with slack are
+        compared document by document.
         """
-        start, votes = "position - offset", "count(*)"
-        if self._needs.phrase_slack:
-            found = found.selectExpr("*", "explode(sequence(0, zeroifnull(slack))) AS shift")
-            start = "position - offset - shift"
-            votes = "if(min(shift) = 0, least(size(collect_set(offset)), size(collect_set(position))), 0)"
-        tf = F.expr(f"CASE WHEN words IS NULL THEN count(*) WHEN {votes} = words THEN 1 END AS tf")
-        return found.groupBy(*posting, "words", F.expr(start)).agg(tf).where("tf IS NOT NULL")
+        start, loose = "position - offset", self._needs.phrase_slack > 0
+        votes = F.expr(f"sort_array(collect_list(if(slack > 0, struct({start} AS start, offset, position), NULL)))")
+        grouped = found.groupBy(*posting, "words", "slack", F.expr(f"if(slack = 0, {start}, NULL) AS exact_start"))
+        counted = grouped.agg(F.expr("count(*) AS found"), *([votes.alias("votes")] if loose else []))
+        with_slack = f"WHEN slack > 0 THEN {LOOSE_STARTS}" if loose else ""
+        tf = f"CASE WHEN words IS NULL THEN found {with_slack} WHEN found = words THEN 1 END AS tf"
+        return counted.selectExpr(*posting, tf).where("tf > 0")
 
     def _with_score(self, postings: DataFrame) -> DataFrame:
         """The postings are a small part of all tokens, so storing them beats reading the texts twice."""
         postings = materialize(postings)
         is_word_or_field = F.col("condition_id").isNull() | F.col("condition_id").startswith(term_id(F.lit("")))
         weights = word_weights(postings.where(self._is_terms_of(*STRING_KINDS) & is_word_or_field), self.layout)
-        if "phrase" in self._needs.tests:
+        if self._has_phrases:
             weights = with_phrase_weights(weights, self._phrase_words, self.layout)
         weighted = self.layout.join(self.layout.gather(postings), weights, WEIGHTED, "left")
         frequency = saturation(F.col("tf"), F.col("length"), F.col("avg_length"))
@@ -243,5 +291,12 @@ class ShardedIndex:
         return weighted.withColumn("score", F.coalesce(score, F.lit(1.0)))
 
     def _is_terms_of(self, *kinds: Kind) -> Column:
-        sources = {TERMS + name for name in self.mapping.names(*kinds)}
-        return F.col("source").isin([number for number, name in enumerate(self._source_names) if name in sources])
+        names = [*self.mapping.names(*kinds), *(undeclared_name("", kind) for kind in kinds)]
+        numbers = [self._families.index(TERMS + name) for name in names if TERMS + name in self._families]
+        return F.col("source").bitwiseAND(2 ** len(self._families).bit_length() - 1).isin(numbers)
+
+
+def _place_in_phrase(offset: str) -> list[str]:
+    """A key's ``offset`` in its phrase, and the phrase's ``words`` and ``slack``; all null for other conditions."""
+    values = {"offset": offset, "words": "size(keys)", "slack": "condition.slack"}
+    return [f"if(test IN {PHRASE_TESTS}, {value}, NULL) AS {name}" for name, value in values.items()]

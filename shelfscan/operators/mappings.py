@@ -82,12 +82,20 @@ def _members(member: Callable[[str], Column], present: T.StructType, wanted: T.S
     for field in wanted:
         held = present[field.name].dataType if field.name in present.names else None
         value = F.lit(None) if held is None else member(field.name)
-        if isinstance(held, T.StructType) and isinstance(field.dataType, T.StructType):
-            value = F.when(value.isNotNull(), F.struct(*_members(value.getField, held, field.dataType).values()))
-        columns[field.name] = value.try_cast(field.dataType).alias(field.name, metadata=field.metadata)
+        converted = _by_name(value, held, field.dataType).try_cast(field.dataType)
+        columns[field.name] = converted.alias(field.name, metadata=field.metadata)
     return columns
 
 
+def _by_name(value: Column, held: T.DataType | None, wanted: T.DataType) -> Column:
+    """A cast pairs the members of structs by position, so they are first put in the wanted order."""
+    if isinstance(held, T.StructType) and isinstance(wanted, T.StructType):
+        return F.when(value.isNotNull(), F.struct(*_members(value.getField, held, wanted).values()))
+    if isinstance(held, T.ArrayType) and isinstance(wanted, T.ArrayType) and held != wanted:
+        return F.transform(value, lambda element: _by_name(element, held.elementType, wanted.elementType))
+    return value
+
+
 def infer_fields(lines: DataFrame) -> DataFrame:
     """Per collection and path: the type first seen, the lines with a value, and those with another type.
 

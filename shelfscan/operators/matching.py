@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfscan.functions.relevance import reaches
 from shelfscan.operators.index import ShardedIndex
 
 # Up to this many clauses each get a sum of their own, which is faster than collecting a list.
@@ -21,7 +22,9 @@ SCORE_OF_ROOT = """
               AND size(filter(g.optional, member -> known[member] IS NOT NULL)) >= g.optional_needed
         THEN g.boost * CASE g.scoring
             WHEN 'sum' THEN aggregate(g.scoring_members, 0D, (total, member) -> total + coalesce(known[member], 0))
-            WHEN 'best' THEN aggregate(g.scoring_members, 0D, (best, member) -> greatest(best, known[member]))
+            WHEN 'best' THEN aggregate(g.scoring_members,
+                aggregate(g.scoring_members, 0D, (best, member) -> greatest(best, known[member])) * (1 - g.tie_breaker),
+                (total, member) -> total + g.tie_breaker * coalesce(known[member], 0))
             ELSE 1 END
         END), known -> slice(known, -1, 1))"""
 
@@ -56,7 +59,10 @@ def boolean_hits(index: ShardedIndex) -> DataFrame:
 def nested_hits(index: ShardedIndex) -> DataFrame:
     """A hit satisfies a tree of ``groups`` of any depth, as ``plans.trees`` lays them out."""
     candidates = index.with_query(_clause_scores(index), "groups", F.expr("size(clauses) AS clause_count"))
-    return candidates.selectExpr(*index.hit_keys, f"explode({SCORE_OF_ROOT}) AS score").where("score IS NOT NULL")
+    scored = candidates.selectExpr(
+        *index.hit_keys, "element_at(groups, -1).min_score AS min_score", f"explode({SCORE_OF_ROOT}) AS score"
+    )
+    return scored.where(F.isnotnull("score") & reaches("score", F.col("min_score"))).drop("min_score")
 
 
 def _clause_scores(index: ShardedIndex) -> DataFrame:

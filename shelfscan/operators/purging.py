@@ -9,28 +9,36 @@ from shelfscan.operators.batch import SearchBatch
 from shelfscan.operators.index import ShardedIndex
 from shelfscan.operators.matching import nested_hits
 from shelfscan.operators.search import matches
-from shelfscan.operators.skew import lookup_join
-from shelfscan.plans.raw_query import Dialect
+from shelfscan.plans.raw_query import FULL_LANGUAGE, Language
 from shelfscan.plans.request import SearchRequest
-from shelfscan.plans.trees import with_raw_queries
+from shelfscan.plans.request_table import in_own_collection
+from shelfscan.plans.trees import PAGE_COLUMNS, with_raw_queries
 from shelfscan.schema import ADDRESS, DOCUMENTS, Mapping
 
 
 def delete_matching(store: DataFrame, request: SearchRequest, mapping: Mapping = DOCUMENTS) -> DataFrame:
     """The store without the hits of one request."""
-    return store.where(~F.coalesce(matches(request, mapping), F.lit(False)))
+    return store.where(~F.coalesce(matches(request, mapping, deletes=True), F.lit(False)))
 
 
-def purge_batch(purges: DataFrame, mapping: Mapping = DOCUMENTS, dialect: Dialect | None = None) -> SearchBatch:
-    """Purge requests as a batch. One without ``index_type`` covers all types of its collection."""
-    scoped = purges.withColumns(
-        {"index_names": F.array("index_name"), "index_types": F.array_compact(F.array("index_type"))}
-    )
-    return SearchBatch(with_raw_queries(scoped, mapping, dialect, query_only=True))
+def purge_batch(purges: DataFrame, mapping: Mapping = DOCUMENTS, language: Language = FULL_LANGUAGE) -> SearchBatch:
+    """Purge requests as a batch, in which each query knows its ``first_purge`` and ``last_purge``."""
+    read = with_raw_queries(in_own_collection(purges), mapping, language, deletes=True).drop(*PAGE_COLUMNS)
+    return SearchBatch(read, [F.min("purge_id").alias("first_purge"), F.max("purge_id").alias("last_purge")])
 
 
 def first_purges(store: DataFrame, batch: SearchBatch, mapping: Mapping = DOCUMENTS) -> DataFrame:
-    """The address of each document that is purged, with the lowest ``purge_id`` that matches it."""
-    hits = nested_hits(ShardedIndex(store, batch, mapping))
-    earliest = batch.accepted.groupBy("query_key").agg(F.min("purge_id").alias("purge_id"))
-    return lookup_join(hits, earliest, ["query_key"]).groupBy(*ADDRESS).agg(F.min("purge_id").alias("purge_id"))
+    """The address of each document that is purged, with the lowest ``purge_id`` that matches it.
+
+    Hits are reduced inside their shard, so only one row per document and replica is shuffled.
+    """
+    index = ShardedIndex(store, batch, mapping)
+    hits = index.with_query(nested_hits(index), "first_purge")
+    in_shard = hits.groupBy("shard", *ADDRESS).agg(F.min("first_purge").alias("purge_id"))
+    return in_shard.groupBy(*ADDRESS).agg(F.min("purge_id").alias("purge_id"))
+
+
+def deleted_counts(batch: SearchBatch, purged: DataFrame) -> DataFrame:
+    """Every purge with ``deleted``, how many of the ``first_purges`` are its own; null if it was refused."""
+    counted = batch.requests.join(purged.groupBy("purge_id").count(), "purge_id", "left")
+    return counted.selectExpr("purge_id", "fault", "if(fault IS NULL, coalesce(count, 0), NULL) AS deleted")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from shelfscan.functions.paging import SHALLOW_DEPTH, in_hit_order
 from shelfscan.operators.batch import SearchBatch
 from shelfscan.operators.index import ShardedIndex
 from shelfscan.operators.sequences import number_rows
-from shelfscan.operators.skew import lookup_join
+from shelfscan.operators.skew import lookup_join, top_rows
 from shelfscan.schema import ADDRESS
 from shelfscan.sources.scratch import materialize
 
@@ -39,21 +39,41 @@ def totals_and_variants(index: ShardedIndex) -> DataFrame:
 def rank(index: ShardedIndex, hits: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Each query's leading hits, as many as its deepest page needs, with ``hit_no`` and ``total``.
 
-    Every shard sorts its own hits and passes on only the leading ones. These are merged a bounded
-    number of shards at a time or, if some page lies very deep, numbered by a distributed sort. No
-    task ever sees all hits of a query.
+    Every shard sorts and counts its own hits in one pass and passes on only the leading ones. These are
+    merged a bounded number of shards at a time or, for a query with a very deep page, numbered by a
+    distributed sort. No task ever sees all hits of a query.
     """
-    leading = _merge(hits.drop("scope").selectExpr("*", "1 AS hit_no", "1 AS total"), [F.col("shard")], order)
-    if index.batch.needs.depth > SHALLOW_DEPTH:
-        unnumbered = materialize(leading.withColumn("total", _counted_once()).drop("hit_no"))
-        numbered = number_rows(unnumbered, order, "hit_no", ["query_key"])
-        counts = numbered.groupBy("query_key").agg(F.sum("total").alias("total"))
-        return lookup_join(numbered.drop("total").where("hit_no <= depth"), counts, ["query_key"])
+    lists = _merge(hits.drop("scope").selectExpr("*", "1 AS hit_no", "1 AS total"), [F.col("shard")], order)
+    if index.batch.needs.depth <= SHALLOW_DEPTH:
+        return _across_shards(index, lists, order, _merge)
+    lists, is_deep = materialize(lists), F.col("depth") > SHALLOW_DEPTH
+    deep = lists.where(is_deep)
+    numbered = number_rows(deep.drop("hit_no", "total"), order, "hit_no", ["query_key"]).where("hit_no <= depth")
+    counts = deep.groupBy("query_key").agg(F.sum(_counted_once()).alias("total"))
+    shallow = _across_shards(index, lists.where(~is_deep), order, _merge)
+    return shallow.unionByName(lookup_join(numbered, counts, ["query_key"]))
+
+
+def leading(index: ShardedIndex, hits: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """``rank`` without totals. The limit is then a literal, so Spark drops all other hits before any window."""
+    depth = index.batch.needs.depth
+    if depth > SHALLOW_DEPTH:
+        return rank(index, hits, order).drop("total")
+
+    def first_of(lists: DataFrame, group: Sequence[Column], order: Sequence[Column | str]) -> DataFrame:
+        return top_rows(lists, ["query_key", *group], order, depth).where("hit_no <= depth")
+
+    return _across_shards(index, first_of(hits.drop("scope"), [F.col("shard")], order), order, first_of)
+
+
+def _across_shards(
+    index: ShardedIndex, lists: DataFrame, order: Sequence[Column | str], merge: Callable[..., DataFrame]
+) -> DataFrame:
     merged_shards = MERGE_FAN_IN
     while merged_shards < index.layout.count:
-        leading = _merge(leading, [F.floor(F.col("shard") / merged_shards)], order)
+        lists = merge(lists, [F.floor(F.col("shard") / merged_shards)], order)
         merged_shards *= MERGE_FAN_IN
-    return _merge(leading, [], order)
+    return merge(lists, [], order)
 
 
 def _merge(lists: DataFrame, group: Sequence[Column], order: Sequence[Column | str]) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,12 +11,14 @@ from pyspark.sql import types as T
 
 from shelfscan.errors import RequestError
 from shelfscan.functions import fields, json_write
-from shelfscan.functions.highlight import marked_text, pieces
+from shelfscan.functions.columns import any_of
+from shelfscan.functions.highlight import marked_text
+from shelfscan.functions.json_tree import chosen_fields
 from shelfscan.functions.paging import SHALLOW_DEPTH, in_hit_order, page_count
-from shelfscan.functions.relevance import comparable
+from shelfscan.functions.relevance import comparable, reaches
 from shelfscan.operators.mappings import conform
 from shelfscan.operators.sequences import number_rows
-from shelfscan.plans.predicates import condition, marker
+from shelfscan.plans import predicates
 from shelfscan.plans.request import SCORE_FIELD, Page, SearchRequest
 from shelfscan.plans.scoring import with_score
 from shelfscan.schema import DOCUMENTS, EXTRA, Kind, Mapping, content_of
@@ -26,15 +28,19 @@ from shelfscan.sources.scratch import materialize
 
 @dataclass(frozen=True)
 class SearchResult:
-    """The returned ``hits`` with their ``hit_no``, and ``total``, one row with ``total_num``. Both are lazy."""
+    """The returned ``hits`` with their ``hit_no``, and ``total``, one row with ``total_num``. Both are lazy.
+
+    The hits are whole rows; ``shown`` has the request's patterns for the fields of a JSON response.
+    """
 
     hits: DataFrame
     total: DataFrame
     page: Page | None
+    shown: tuple[list[str], list[str]] | None = None
 
     def computed(self) -> SearchResult:
         """The same result, run now so that it can be read several times."""
-        return SearchResult(materialize(self.hits), materialize(self.total), self.page)
+        return replace(self, hits=materialize(self.hits), total=materialize(self.total))
 
     def with_totals(self) -> DataFrame:
         """The hits with ``total_num`` and, for a paged request, ``total_page``."""
@@ -43,23 +49,28 @@ class SearchResult:
         return counted.withColumn("total_page", page_count(F.col("total_num"), size))
 
 
-def matches(request: SearchRequest, mapping: Mapping = DOCUMENTS) -> Column:
-    """True for the rows that the request finds."""
-    found = in_scope(request.index_names, request.index_types) & condition(request.resolve(mapping).query, mapping)
+def matches(request: SearchRequest, mapping: Mapping = DOCUMENTS, deletes: bool = False) -> Column:
+    """True for the rows that the request finds, whatever they score."""
+    query = request.resolve(mapping, deletes).query
+    found = in_scope(request.index_names, request.index_types) & predicates.condition(query, mapping)
     return found if request.where is None else F.expr(request.where) & found
 
 
 def find(documents: DataFrame, request: SearchRequest, mapping: Mapping = DOCUMENTS, scored: bool = False) -> DataFrame:
     """All hits in no order. Scores rest on the statistics of the searched collections, of every type."""
-    corpus = restrict(documents, request.index_names)
+    corpus, resolved = restrict(documents, request.index_names), request.resolve(mapping)
     hits = corpus.where(matches(request, mapping))
-    return with_score(hits, corpus, request.resolve(mapping).query, mapping) if scored else hits
+    if resolved.min_score is None:
+        return with_score(hits, corpus, resolved.query, mapping) if scored else hits
+    hits = with_score(hits, corpus, resolved.query, mapping).where(reaches("score", F.lit(resolved.min_score)))
+    return hits if scored else hits.drop("score")
 
 
 def find_each(documents: DataFrame, requests: Sequence[SearchRequest], mapping: Mapping = DOCUMENTS) -> DataFrame:
-    """The keys of the hits of several requests, found in one scan; ``search_no`` counts from 1."""
-    numbers = [F.when(matches(request, mapping), number) for number, request in enumerate(requests, 1)]
-    numbered = documents.select(F.array(*numbers).alias("search_no"), *mapping.key)
+    """The keys of the ``matches`` of several requests, found in one scan; ``search_no`` counts from 1."""
+    conditions = [matches(request, mapping) for request in requests]
+    numbers = [F.when(condition, number) for number, condition in enumerate(conditions, 1)]
+    numbered = documents.where(any_of(conditions)).select(F.array(*numbers).alias("search_no"), *mapping.key)
     return numbered.withColumn("search_no", F.explode_outer("search_no")).dropna(subset="search_no")
 
 
@@ -75,7 +86,7 @@ def search(documents: DataFrame, request: SearchRequest, mapping: Mapping = DOCU
     else:
         page = number_rows(hits, order, "hit_no").where(F.col("hit_no").between(skip + 1, skip + size))
     total = find(documents, request, mapping).agg(F.count("*").alias("total_num"))
-    return SearchResult(page, total, request.page)
+    return SearchResult(page, total, request.page, resolved.shown)
 
 
 def search_all_pages(documents: DataFrame, request: SearchRequest, mapping: Mapping = DOCUMENTS) -> DataFrame:
@@ -118,21 +129,26 @@ def respond(results: Sequence[SearchResult]) -> DataFrame:
     """One row with the JSON ``response`` to a single or composite call.
 
     The first result fills ``data`` and, if paged, ``page``; of any further ones the last fills ``data_att``.
+    For pages too large for one row, use the hits themselves or ``responses.response_parts``.
     """
     if not results:
         raise RequestError("a call needs at least one request")
     main, *others = results
     sections = {"data": main} | {"data_att": result for result in others}
-    entries = [json_write.entry(name, _json_list(result.hits)) for name, result in sections.items()]
+    entries = [json_write.entry(name, _json_list(result)) for name, result in sections.items()]
     if main.page:
         entries.insert(0, json_write.page_entry(F.lit(main.page.number), F.lit(main.page.size), F.col("total_num")))
     return main.total.select(json_write.object_of(*entries).alias("response"))
 
 
-def _json_list(hits: DataFrame) -> Column:
+def _json_list(result: SearchResult) -> Column:
+    hits = result.hits
     content = content_of(hits.drop("hit_no", "score").schema)
     source = json_write.document_json(content, EXTRA if EXTRA in hits.columns else None)
-    return json_write.list_of(hits.agg(in_hit_order(source)).scalar())
+    if result.shown:
+        patterns = F.struct(*map(F.lit, result.shown)).cast("struct<includes: array<string>, excludes: array<string>>")
+        source = chosen_fields(patterns, source).source
+    return json_write.list_of(hits.select("hit_no", source.alias("source")).agg(in_hit_order(F.col("source"))).scalar())
 
 
 def marked_pieces(request: SearchRequest, mapping: Mapping = DOCUMENTS) -> Column:
@@ -140,7 +156,7 @@ def marked_pieces(request: SearchRequest, mapping: Mapping = DOCUMENTS) -> Colum
     field = mapping.fields.get(request.highlight.field)
     if field is None or field.kind is not Kind.TEXT or field.multi_valued:
         raise RequestError(f"only single-valued text fields can be highlighted, not {request.highlight.field}")
-    return pieces(fields.whole_text(field), marker(request.resolve(mapping).query, field))
+    return predicates.marked_pieces(request.resolve(mapping).query, field)
 
 
 def _hits_and_order(documents: DataFrame, request: SearchRequest, mapping: Mapping) -> tuple[DataFrame, list[Column]]:

@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from shelfscan.functions import json_write
 from shelfscan.functions.fields import stored_value, with_value
-from shelfscan.functions.paging import in_hit_order, page_number, page_size
+from shelfscan.functions.json_tree import chosen_fields
 from shelfscan.operators.batch import SearchBatch
-from shelfscan.operators.highlighting import with_marked_passages
+from shelfscan.operators.highlighting import with_marked_text
 from shelfscan.operators.index import ShardedIndex
 from shelfscan.operators.matching import nested_hits
+from shelfscan.operators.responses import response_parts
 from shelfscan.operators.results import pages, rank, totals_of_ranked
+from shelfscan.operators.skew import lookup_join
 from shelfscan.operators.sorting import requested_order
 from shelfscan.plans.request import SCORE_FIELD
 from shelfscan.plans.request_table import verdict, with_page_and_sort, with_resolved_clauses
@@ -33,39 +35,65 @@ class Answers:
 
 def answer(documents: DataFrame, requests: DataFrame, mapping: Mapping = DOCUMENTS) -> Answers:
     """Run distinct rows of the ``search_requests`` log, whatever their clauses or raw queries."""
+    return run(documents, prepare(requests, mapping), mapping)
+
+
+def prepare(requests: DataFrame, mapping: Mapping = DOCUMENTS) -> DataFrame:
+    """Read and check full requests, which gives the rows of a ``SearchBatch``."""
     checked = with_resolved_clauses(requests).withColumn("verdict", verdict())
     read = with_any_queries(checked, F.col("raw_query"), F.col("resolved"), mapping)
     faulted = read.withColumn("fault", F.coalesce(F.nullif("verdict", F.lit("ok")), "fault"))
     prepared = with_page_and_sort(faulted, [*mapping.sortable, SCORE_FIELD])
-    batch = SearchBatch(prepared.drop("must", "should", "must_not", "resolved", "sort_by", "verdict"))
+    # Only a request made of clauses is highlighted.
+    enabled = {"paging": F.col("paging.enabled"), "highlight": F.col("highlight.enabled") & F.isnull("raw_query")}
+    prepared = prepared.withColumns({name: F.when(is_on, F.col(name)) for name, is_on in enabled.items()})
+    return prepared.drop("must", "should", "must_not", "resolved", "sort_by", "verdict")
 
+
+def run(documents: DataFrame, prepared: DataFrame, mapping: Mapping = DOCUMENTS) -> Answers:
+    """Match, order, page and count requests that have been read."""
+    batch = SearchBatch(prepared)
     index = ShardedIndex(documents, batch, mapping, scored=True)
     ranked = rank(index, *requested_order(index, nested_hits(index)))
     ranked = materialize(ranked.select("query_key", "hit_no", "total", *ADDRESS, "score"))
     return Answers(totals_of_ranked(batch, ranked), pages(batch, ranked))
 
 
-def highlighted(documents: DataFrame, hits: DataFrame, mapping: Mapping = DOCUMENTS) -> DataFrame:
-    """Hits with their documents and, where a request made of clauses asks for it, ``marked`` passages."""
-    asked = F.when(F.col("highlight.enabled") & F.col("raw_query").isNull(), F.col("highlight"))
-    fetched = hits.withColumn("highlight", asked).join(documents, list(ADDRESS))
-    return with_marked_passages(fetched, mapping.names(Kind.TEXT), mapping)
+def call_sections(prepared: DataFrame) -> DataFrame:
+    """The requests that fill the response of each ``call_id``: its first as ``section`` data, its last as data_att.
 
+    If any request of the call has a fault, only the first is left, with the earliest of those faults.
+    """
+    prepared = materialize(prepared)
+    fault = F.when(F.isnotnull("fault"), F.struct("request_id", "fault"))
+    calls = prepared.groupBy("call_id").agg(
+        F.min("request_id").alias("first"), F.max("request_id").alias("last"), F.min(fault).fault.alias("fault")
+    )
+    section = F.expr(
+        "CASE WHEN request_id = first THEN 'data' WHEN request_id = last AND fault IS NULL THEN 'data_att' END"
+    )
+    sections = lookup_join(prepared.drop("fault"), calls, ["call_id"]).withColumn("section", section)
+    return sections.dropna(subset="section").drop("first", "last")
 
-def with_source(hits: DataFrame, mapping: Mapping = DOCUMENTS) -> DataFrame:
-    """Add each ``highlighted`` hit's document as the JSON ``source``, marked text in place of its field."""
+
+def highlighted(documents: DataFrame, hits: DataFrame, mapping: Mapping = DOCUMENTS) -> DataFrame:
+    """Hits with their documents. A field to highlight is whole, with its matches marked, also as ``marked``."""
+    hits = with_marked_text(hits.join(documents, list(ADDRESS)), mapping.names(Kind.TEXT), mapping)
     for field in mapping.fields.values():
         if field.kind is Kind.TEXT and not field.multi_valued:
             shown = F.when(F.col("highlight.field_name") == field.name, F.col("marked")).otherwise(stored_value(field))
             hits = with_value(hits, field, shown)
-    return hits.withColumn("source", json_write.document_json())
+    return hits
+
+
+def with_source(hits: DataFrame) -> DataFrame:
+    """Add each hit's document as the JSON ``source``, with the fields that its request wants ``shown``."""
+    whole = hits.withColumn("source", json_write.document_json())
+    chosen = chosen_fields("shown", F.when(F.isnotnull("shown"), F.col("source")))
+    return whole.withColumn("source", F.coalesce(chosen.source, "source"))
 
 
 def responses(requests: DataFrame, sourced: DataFrame) -> DataFrame:
-    """The JSON ``response`` of each accepted request: ``page`` if it is paged, and ``data``."""
-    lists = sourced.groupBy("request_id").agg(in_hit_order(F.col("source")).alias("sources"))
-    paging = F.col("paging")
-    page = F.when(paging.enabled, json_write.page_entry(page_number(paging), page_size(paging), F.col("total")))
-    response = json_write.object_of(page, json_write.entry("data", json_write.list_of(F.col("sources"))))
-    accepted = requests.where(F.col("fault").isNull())
-    return accepted.join(lists, "request_id", "left").select("request_id", response.alias("response"))
+    """The ``response_parts`` of each accepted request: ``page`` if it is paged, and ``data``."""
+    accepted = requests.where(F.col("fault").isNull()).withColumn("section", F.lit("data"))
+    return response_parts(accepted, sourced, "request_id", "request_id")

@@ -23,7 +23,7 @@ def latest(rows: DataFrame, keys: Sequence[str], order: str, *aggregates: Column
     return reduced.select(*keys, "_latest.*", *reduced.columns[len(keys) + 1 :])
 
 
-def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int) -> DataFrame:
+def top_rows(rows: DataFrame, keys: Sequence[Column | str], order: Sequence[Column | str], count: int) -> DataFrame:
     """The first ``count`` rows per key, numbered in ``hit_no``.
 
     Spark applies a small constant limit in every task before the shuffle, so a hot key sends at most

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from shelfscan.functions import json_write
 from shelfscan.functions.columns import or_empty
-from shelfscan.functions.paging import in_hit_order, page_number, page_size
 from shelfscan.functions.text import tokens
 from shelfscan.operators.batch import SearchBatch
 from shelfscan.operators.index import ShardedIndex
+from shelfscan.operators.responses import response_parts
 from shelfscan.operators.skew import lookup_join
 from shelfscan.plans.conditions import clause, word_conditions
 from shelfscan.plans.request_table import typed_searches
@@ -67,14 +67,6 @@ def call_sections(searches: DataFrame) -> DataFrame:
 
 
 def call_responses(documents: DataFrame, sections: DataFrame, hits: DataFrame) -> DataFrame:
-    """One JSON ``response`` per call, from its ``sections`` with their ``total`` and the ``hits`` on their pages."""
-    sourced = hits.select("search_id", "hit_no", *ADDRESS).join(documents, list(ADDRESS))
-    lists = sourced.groupBy("search_id").agg(in_hit_order(json_write.document_json()).alias("sources"))
-    section, paging = F.col("section"), F.col("paging")
-    page = json_write.page_entry(page_number(paging), page_size(paging), F.col("total"))
-    entries = [F.max(F.when((section == "data") & paging.isNotNull(), page))]
-    for name in ("data", "data_att"):
-        entries.append(F.max(F.when(section == name, json_write.entry(name, json_write.list_of(F.col("sources"))))))
-    return sections.join(lists, "search_id", "left").groupBy("call_id").agg(
-        json_write.object_of(*entries).alias("response")
-    )
+    """Each call's ``response_parts``, from its ``sections`` with their ``total`` and the ``hits`` on their pages."""
+    fetched = hits.select("search_id", "hit_no", *ADDRESS).join(documents, list(ADDRESS))
+    return response_parts(sections, fetched.withColumn("source", json_write.document_json()), "call_id", "search_id")

@@ -8,32 +8,47 @@ A condition reads one ``source`` of a document and has one of these tests:
 - ``equal``: the source holds the one key.
 - ``phrase``: it holds all ``keys`` in a row, give or take ``slack`` positions.
 - ``between``: it holds a value from ``low`` to ``high``; the keys are the bands in between.
-- ``prefix``, ``regexp``, ``fuzzy``, ``span``: it holds a term that ``accepts`` admits; the keys
-  are anchors that narrow the vocabulary down first.
+- ``prefix``, ``regexp``, ``fuzzy``, ``swapping``, ``span``: it holds a term that ``accepts`` admits;
+  the keys are anchors that narrow the vocabulary down first.
+- ``automaton``: like ``regexp``, for expressions that must not be matched by backtracking.
+- ``open_phrase``: a phrase whose last key is the anchor of a prefix.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+import re
+from collections.abc import Callable, Collection, Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shelfscan.functions import fields, patterns
-from shelfscan.functions.columns import digest, first_case, let, switch
+from shelfscan.functions.columns import any_of, digest, first_case, let, switch
 from shelfscan.functions.text import tokens
 from shelfscan.functions.values import ORDINAL, as_term, band, ordinal, read_text, whole_number_end
-from shelfscan.schema import STRING_KINDS, WHOLE_KINDS, Kind, Mapping
+from shelfscan.schema import (
+    EXTRA,
+    JSON_KINDS,
+    STRING_KINDS,
+    UNDECLARED_PREFIX,
+    WHOLE_KINDS,
+    Kind,
+    Mapping,
+    undeclared_name,
+)
 
 CONDITION = f"""struct<
-    source: string, test: string, keys: array<string>, value: string, slack: int, low: {ORDINAL}, high: {ORDINAL}>"""
-PATTERN_TESTS = ("prefix", "regexp", "fuzzy", "span")
+    source: string, test: string, keys: array<string>, value: string, slack: int, start: string,
+    low: {ORDINAL}, high: {ORDINAL}>"""
+PATTERN_TESTS = ("prefix", "regexp", "automaton", "fuzzy", "swapping", "span", "open_phrase")
+PHRASE_TESTS = ("phrase", "open_phrase")
 _WORDED = ("match", "match_phrase")
 
 # A source is one of these views of a field, followed by the field's name.
 TERMS, BANDS, PRESENCE = "terms:", "bands:", "presence:"
 ANY_DOCUMENT = PRESENCE + "doc_id"
+_UNDECLARED_SOURCE = rf"(?s)\A(\w+:{UNDECLARED_PREFIX})(.*)"
 
 
 class LeafColumns(NamedTuple):
@@ -47,25 +62,32 @@ class LeafColumns(NamedTuple):
     include_low: Column
     include_high: Column
     slack: Column
+    swaps: Column
+    fixed: Column
 
 
 def leaf_columns(kind: Column | str, field: Column | str, value: Column, slack: Column | int = 0) -> LeafColumns:
     """A clause given by one value, which for a range is ``low#high``. Strings are literals."""
     low, high = (F.coalesce(F.split_part(value, F.lit("#"), F.lit(piece)), F.lit("")) for piece in (1, 2))
-    return LeafColumns(F.lit(kind), F.lit(field), value, low, high, F.lit(False), F.lit(False), F.lit(slack))
+    return LeafColumns(*map(F.lit, (kind, field, value, low, high, False, False, slack, False, 0)))
 
 
 def conditions_of(leaf: LeafColumns, kinds: Sequence[str], mapping: Mapping) -> Column:
     """The conditions of a clause whose kind is one of ``kinds``."""
+
+    def is_of(*suited: Kind) -> Column:
+        undeclared = [undeclared_name("", kind) for kind in suited if kind in JSON_KINDS and EXTRA in mapping.fields]
+        return any_of([leaf.field.isin(mapping.names(*suited)), *map(leaf.field.startswith, undeclared)])
+
     # Outside text fields, match and match_phrase are plain terms; that expression is needed only once.
-    is_term = leaf.kind.isin(*_WORDED) & ~leaf.field.isin(mapping.names(Kind.TEXT))
+    is_term = leaf.kind.isin(*_WORDED) & ~is_of(Kind.TEXT)
     needed = dict.fromkeys([*kinds, *(["term"] if set(kinds) & set(_WORDED) else [])])
     is_unknown = ~leaf.field.isin(list(mapping.fields))
 
     def of_kind(kind: str) -> Column:
         if kind == "match_all":
             return every_document()
-        cases = [(leaf.field.isin(mapping.names(*suited)), found) for suited, found in _BUILDERS[kind](leaf, mapping)]
+        cases = [(is_of(*suited), found) for suited, found in _BUILDERS[kind](leaf, mapping)]
         return first_case([*cases, (is_unknown, F.array())])
 
     return switch(F.when(is_term, "term").otherwise(leaf.kind), {kind: of_kind(kind) for kind in needed})
@@ -123,34 +145,61 @@ def condition_id(condition: Column) -> Column:
     return F.when(condition.test == "equal", term_id(condition["keys"][0])).otherwise(F.base64(digest(condition)))
 
 
-def source_entries(source: str, mapping: Mapping) -> tuple[Column, Column]:
-    """What a document holds in a source: its keys and, for bands, the value behind each key."""
-    view, _, name = source.partition(":")
-    field, no_values = mapping.fields[name], F.lit(None).cast(f"array<{ORDINAL}>")
+def source_family(source: Column) -> Column:
+    """The source without the path of an undeclared field. There are few families, but any number of such paths."""
+    return F.regexp_replace(source, _UNDECLARED_SOURCE, "$1")
+
+
+def is_undeclared(family: str) -> bool:
+    """Whether the family stands for undeclared fields."""
+    return bool(re.match(_UNDECLARED_SOURCE, family))
+
+
+def source_entries(family: str, mapping: Mapping, at_path: Column | None = None) -> tuple[Column, Column]:
+    """What a document holds in a source: its keys and, for bands, the value behind each key.
+
+    For an undeclared family, ``at_path`` is one element of ``json_tree.values_by_path``.
+    """
+    view, _, name = family.partition(":")
+    field, no_values = mapping.field(name), F.lit(None).cast(f"array<{ORDINAL}>")
+    values = fields.values(field) if at_path is None else at_path[field.kind.value]
     if f"{view}:" == TERMS:
-        return fields.terms(field), no_values
-    values = fields.values(field)
+        return fields.terms(field) if at_path is None else fields.terms_of(values, field.kind), no_values
     if f"{view}:" == PRESENCE:
-        return F.array_repeat(F.lit(""), F.least(F.size(values), F.lit(1))), no_values
+        return F.array_repeat(F.lit(""), F.least(F.size(values), F.lit(1)) if at_path is None else 1), no_values
     bands = F.transform(values, lambda value: band(value, field.kind).cast("string"))
     return bands, F.transform(values, lambda value: ordinal(value, field.kind))
 
 
+def anchors_of(condition: Column) -> Column:
+    """The keys that are anchors; null unless the condition has one of the ``PATTERN_TESTS``."""
+    last_key = F.slice(condition["keys"], -1, 1)
+    return F.when(condition.test == "open_phrase", last_key).when(
+        condition.test.isin(*PATTERN_TESTS), condition["keys"]
+    )
+
+
 def within(condition: Column, place: Column) -> Column:
     """Whether an ordinal lies between the condition's ends; true if it has none."""
     return (condition.low.isNull() | (place >= condition.low)) & (condition.high.isNull() | (place <= condition.high))
 
 
-def accepts(condition: Column, term: Column) -> Column:
-    """Whether a term passes a condition that has one of the ``PATTERN_TESTS``."""
+def accepts(condition: Column, term: Column, occurring: Collection[str]) -> Column:
+    """Whether a term passes a condition with one of the ``occurring`` pattern tests; null for an automaton."""
+    starts_alike = term.startswith(condition.start)
     tests = {
-        "prefix": term.startswith(condition.value),
+        "prefix": lambda: term.startswith(condition.value),
+        "open_phrase": lambda: term.startswith(condition.value),
         # Unlike rlike, regexp_instr does not compile its pattern again while it stays the same.
-        "regexp": F.regexp_instr(term, condition.value) > 0,
-        "fuzzy": F.levenshtein(term, condition.value, patterns.MAX_EDITS).between(0, condition.slack),
-        "span": within(condition, ordinal(term, Kind.KEYWORD)),
+        "regexp": lambda: F.regexp_instr(term, condition.value) > 0,
+        "fuzzy": lambda: (
+            starts_alike & F.levenshtein(term, condition.value, patterns.MAX_EDITS).between(0, condition.slack)
+        ),
+        "swapping": lambda: starts_alike & patterns.within_swapping_edits(condition.value, term, condition.slack),
+        "span": lambda: within(condition, ordinal(term, Kind.KEYWORD)),
     }
-    return switch(condition.test, tests)
+    needed = {name: test() for name, test in tests.items() if name in occurring}
+    return switch(condition.test, needed) if needed else F.lit(None).cast("boolean")
 
 
 def _source(view: str, field: Column | str) -> Column:
@@ -163,10 +212,11 @@ def _condition(
     keys: Column,
     value: Column | None = None,
     slack: Column | int = 0,
+    start: Column | None = None,
     low: Column | None = None,
     high: Column | None = None,
 ) -> Column:
-    return F.struct(*map(F.lit, (source, test, keys, value, slack, low, high))).cast(CONDITION)
+    return F.struct(*map(F.lit, (source, test, keys, value, slack, start, low, high))).cast(CONDITION)
 
 
 # A builder yields the kinds of field that a clause suits, each with the clause's conditions there.
@@ -188,11 +238,22 @@ def _match_phrase(leaf: LeafColumns, _: Mapping) -> Cases:
     yield [Kind.TEXT], phrase_conditions(leaf.field, tokens(leaf.value), leaf.slack)
 
 
+def _match_phrase_prefix(leaf: LeafColumns, mapping: Mapping) -> Cases:
+    def of_words(words: Column) -> Column:
+        last, is_phrase = F.element_at(words, -1), F.size(words) > 1
+        keys = F.array_append(F.slice(words, 1, F.size(words) - 1), patterns.start_anchor(last))
+        test, slack = F.when(is_phrase, "open_phrase").otherwise("prefix"), F.when(is_phrase, leaf.slack).otherwise(0)
+        return F.when(F.size(words) > 0, _pattern(leaf, test, keys, value=last, slack=slack)).otherwise(F.array())
+
+    yield [Kind.TEXT], let(tokens(leaf.value), of_words)
+    yield from _prefix(leaf, mapping)
+
+
 def _exists(leaf: LeafColumns, _: Mapping) -> Cases:
     yield list(Kind), F.array(_condition(_source(PRESENCE, leaf.field), "equal", F.array(F.lit(""))))
 
 
-def _pattern(leaf: LeafColumns, test: str, anchors: Column, **details: Column) -> Column:
+def _pattern(leaf: LeafColumns, test: Column | str, anchors: Column, **details: Column) -> Column:
     return F.array(_condition(_source(TERMS, leaf.field), test, anchors, **details))
 
 
@@ -206,13 +267,15 @@ def _wildcard(leaf: LeafColumns, _: Mapping) -> Cases:
 
 
 def _regexp(leaf: LeafColumns, _: Mapping) -> Cases:
-    found = _pattern(leaf, "regexp", patterns.regexp_anchors(leaf.value), value=patterns.whole_match(leaf.value))
+    test = F.when(leaf.value.rlike(patterns.MAY_BACKTRACK), "automaton").otherwise("regexp")
+    found = _pattern(leaf, test, patterns.regexp_anchors(leaf.value), value=patterns.whole_match(leaf.value))
     yield STRING_KINDS, F.when(patterns.compiles(leaf.value), found)
 
 
 def _fuzzy(leaf: LeafColumns, _: Mapping) -> Cases:
     anchors = patterns.fuzzy_anchors(leaf.value, leaf.slack)
-    yield STRING_KINDS, _pattern(leaf, "fuzzy", anchors, value=leaf.value, slack=leaf.slack)
+    test, start = F.when(leaf.swaps, "swapping").otherwise("fuzzy"), F.left(leaf.value, leaf.fixed)
+    yield STRING_KINDS, _pattern(leaf, test, anchors, value=leaf.value, slack=leaf.slack, start=start)
 
 
 def _range(leaf: LeafColumns, mapping: Mapping) -> Cases:
@@ -248,6 +311,7 @@ _BUILDERS: dict[str, Callable[[LeafColumns, Mapping], Cases]] = {
     "term": _term,
     "match": _match,
     "match_phrase": _match_phrase,
+    "match_phrase_prefix": _match_phrase_prefix,
     "exists": _exists,
     "prefix": _prefix,
     "wildcard": _wildcard,

@@ -14,15 +14,22 @@ from pyspark.sql import functions as F
 
 from shelfscan.errors import RequestError
 from shelfscan.functions import fields
-from shelfscan.functions.columns import all_of, any_of, count_true
-from shelfscan.functions.highlight import Marker, in_phrase
-from shelfscan.functions.patterns import whole_match, wildcard_regexp
+from shelfscan.functions.columns import all_of, any_of, count_true, let
+from shelfscan.functions.highlight import in_phrase, pieces
+from shelfscan.functions.json_tree import values_by_path
+from shelfscan.functions.patterns import (
+    MAY_BACKTRACK,
+    check_linear,
+    linear_matches,
+    whole_match,
+    wildcard_regexp,
+    within_swapping_edits,
+)
 from shelfscan.functions.text import WORD_CHARACTERS, phrase_count, tokenize
 from shelfscan.functions.values import SPELLINGS
-from shelfscan.plans.query import Leaf, Query, leaves
-from shelfscan.schema import STRING_KINDS, WHOLE_KINDS, Field, Kind, Mapping
+from shelfscan.plans.query import WORD_KINDS, Leaf, Query, leaves
+from shelfscan.schema import EXTRA, STRING_KINDS, WHOLE_KINDS, Field, Kind, Mapping
 
-WORD_KINDS = ("term", "match", "match_phrase")
 WHOLE_LIMITS = {Kind.INTEGER: 2**31, Kind.LONG: 2**63}
 
 _TOKEN_START = rf"(?:\A|[^{WORD_CHARACTERS}])"
@@ -50,23 +57,46 @@ def words_of(leaf: Leaf, field: Field) -> list[str]:
     return tokenize(leaf.value) if field.kind is Kind.TEXT and leaf.kind != "term" else [leaf.value]
 
 
-def marker(query: Query, field: Field) -> Marker:
-    """Picks the tokens of a text field that meet one of the query's conditions, exclusions aside."""
+def marked_pieces(query: Query, field: Field) -> Column:
+    """The ``pieces`` of a text field, marked where a token meets one of the query's conditions, exclusions aside."""
     wanted = [leaf for leaf in leaves(query, ("must", "filter", "should")) if leaf.field == field.name]
+    direct = [leaf for leaf in wanted if leaf.kind != "exists" and not _needs_automaton(leaf)]
 
     def meets(leaf: Leaf, words: Column, word: Column, at: Column) -> Column:
         if leaf.kind == "match_phrase" and not leaf.slack:
             return in_phrase(words, word, at, F.lit(words_of(leaf, field)).cast("array<string>"))
+        if leaf.kind == "match_phrase_prefix":
+            return word.isin(words_of(leaf, field)) | any_of(map(word.startswith, words_of(leaf, field)[-1:]))
         return word.isin(words_of(leaf, field)) if leaf.kind in WORD_KINDS else _value_test(leaf, field)(word)
 
-    return lambda words, word, at: any_of(meets(leaf, words, word, at) for leaf in wanted if leaf.kind != "exists")
+    def cut(accepted: Column) -> Column:
+        def is_marked(words: Column, word: Column, at: Column) -> Column:
+            return any_of([F.array_contains(accepted, word), *(meets(leaf, words, word, at) for leaf in direct)])
+
+        return pieces(fields.whole_text(field), is_marked)
+
+    return let(_automaton_matches(list(filter(_needs_automaton, wanted)), field), cut)
+
+
+def _needs_automaton(leaf: Leaf) -> bool:
+    return leaf.kind == "regexp" and bool(re.search(MAY_BACKTRACK, leaf.value))
+
+
+def _automaton_matches(regexps: list[Leaf], field: Field) -> Column:
+    if not regexps:
+        return F.array().cast("array<string>")
+    return linear_matches(F.array(*(_checked_regexp(leaf.value) for leaf in regexps)), fields.terms(field))
 
 
 def _leaf_condition(leaf: Leaf, mapping: Mapping) -> Column:
     if leaf.kind == "match_all":
         return F.lit(True)
-    if (field := mapping.fields.get(leaf.field)) is None:
+    if (field := mapping.field(leaf.field)) is None:
         return F.lit(False)
+    if leaf.kind == "exists" and field.name not in mapping.fields:
+        return F.array_contains(values_by_path(EXTRA).path, ".".join(field.path))
+    if field.kind in STRING_KINDS and _needs_automaton(leaf):
+        return F.size(_automaton_matches([leaf], field)) > 0
     if field.kind is Kind.TEXT and leaf.kind != "exists":
         return _word_condition(leaf, field) if leaf.kind in WORD_KINDS else _token_condition(leaf, field)
     value, test = fields.stored_value(field), _value_test(leaf, field)
@@ -92,6 +122,9 @@ def _word_condition(leaf: Leaf, field: Field) -> Column:
 def _token_condition(leaf: Leaf, field: Field) -> Column:
     """Whether some token of a text passes a pattern or lies in a range."""
     text = F.lower(fields.whole_text(field))
+    if leaf.kind == "match_phrase_prefix":
+        words = words_of(leaf, field)
+        return phrase_count(fields.terms(field), words, leaf.slack, open_end=True) > 0 if words else F.lit(False)
     if leaf.kind == "prefix" and tokenize(leaf.value) == [leaf.value]:
         return text.contains(leaf.value) & text.rlike(_TOKEN_START + leaf.value)
     some_token = F.exists(fields.terms(field), _value_test(leaf, field))
@@ -111,20 +144,27 @@ def _value_test(leaf: Leaf, field: Field) -> Test:
         return _range_test(leaf, field)
     if field.kind not in STRING_KINDS:
         raise RequestError(f"{leaf.kind} needs a text or keyword field, but {field.name} is of type {field.kind}")
-    if leaf.kind == "prefix":
+    if leaf.kind in ("prefix", "match_phrase_prefix"):
         return lambda value: value.startswith(leaf.value)
     if leaf.kind == "fuzzy":
-        return lambda value: F.levenshtein(value, F.lit(leaf.value), leaf.slack) >= 0
+        return lambda value: value.startswith(leaf.value[: leaf.fixed]) & _is_near(value, leaf)
     regexp = wildcard_regexp(F.lit(leaf.value)) if leaf.kind == "wildcard" else _checked_regexp(leaf.value)
     return lambda value: F.regexp_like(value, regexp)
 
 
+def _is_near(value: Column, leaf: Leaf) -> Column:
+    if leaf.swaps:
+        return within_swapping_edits(F.lit(leaf.value), value, F.lit(leaf.slack))
+    return F.levenshtein(value, F.lit(leaf.value), leaf.slack) >= 0
+
+
 def _checked_regexp(text: str) -> Column:
     """Spark's expressions are Java's, so Java has to say whether one is well formed."""
     try:
         SparkSession.active()._jvm.java.util.regex.Pattern.compile(text)
     except IllegalArgumentException:
         raise RequestError(f"malformed regular expression: {text!r}") from None
+    check_linear(text)
     return whole_match(F.lit(text))
 
 

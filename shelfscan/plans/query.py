@@ -5,16 +5,21 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 
+from shelfscan.functions.nesting import Call, each, unwind
+from shelfscan.schema import Kind
+
 OCCURS = ("must", "filter", "should", "must_not")
+WORD_KINDS = ("term", "match", "match_phrase")
 
 
 @dataclass(frozen=True)
 class Leaf:
     """One condition.
 
-    ``kind`` is match_all, exists, term, match, match_phrase, prefix, wildcard, regexp, fuzzy or
-    range. ``slack`` is the number of edits for fuzzy and of positions for match_phrase. A range end
-    that is None is open.
+    ``kind`` is match_all, exists, term, match, match_phrase, match_phrase_prefix, prefix, wildcard,
+    regexp, fuzzy or range. ``slack`` is the number of edits for fuzzy and of positions for a phrase.
+    Edits leave the first ``fixed`` characters alone, and with ``swaps`` exchanging two neighbours is
+    one edit. A range end that is None is open. With ``json_type`` only values of that type match.
     """
 
     kind: str
@@ -26,6 +31,9 @@ class Leaf:
     include_high: bool = False
     slack: int = 0
     boost: float = 1.0
+    swaps: bool = False
+    fixed: int = 0
+    json_type: Kind | None = None
 
 
 @dataclass(frozen=True)
@@ -33,7 +41,7 @@ class Group:
     """Holds if every must and filter does, no must_not, and enough of should.
 
     Its score is, by ``scoring``, the ``sum`` or the ``best`` of its must and should members that
-    hold, or the ``constant`` 1.
+    hold, or the ``constant`` 1. Beside the best, the others add ``tie_breaker`` times their scores.
     """
 
     must: Sequence[Query] = ()
@@ -43,6 +51,7 @@ class Group:
     min_should: int = 0
     scoring: str = "sum"
     boost: float = 1.0
+    tie_breaker: float = 0.0
 
     def __post_init__(self) -> None:
         for occur in OCCURS:
@@ -77,19 +86,22 @@ def on_best_field(leaf: Leaf, fields: Sequence[str]) -> Query:
 
 def leaves(query: Query, occurs: Sequence[str] = OCCURS) -> Iterator[Leaf]:
     """The conditions that are reached through the given lists only."""
-    if isinstance(query, Leaf):
-        yield query
-        return
-    for occur, member in query.members():
-        if occur in occurs:
-            yield from leaves(member, occurs)
+    pending = [query]
+    while pending:
+        if isinstance(member := pending.pop(), Leaf):
+            yield member
+        else:
+            pending += reversed([inner for occur, inner in member.members() if occur in occurs])
 
 
 def holds_unmatched(query: Query) -> bool:
     """Whether the query holds for a document that meets none of its conditions."""
-    return (
-        isinstance(query, Group)
-        and all(map(holds_unmatched, query.required))
-        and not any(map(holds_unmatched, query.must_not))
-        and sum(map(holds_unmatched, query.should)) >= query.should_needed
-    )
+
+    def holds(member: Query) -> Call:
+        if isinstance(member, Leaf):
+            return False
+        lists = member.required, member.must_not, member.should
+        required, excluded, optional = yield each(each(map(holds, members)) for members in lists)
+        return all(required) and not any(excluded) and sum(optional) >= member.should_needed
+
+    return unwind(holds(query))

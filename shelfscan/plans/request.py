@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from decimal import Decimal
 
 from shelfscan.errors import RequestError
 from shelfscan.functions.highlight import POST_TAG, PRE_TAG
 from shelfscan.functions.paging import DEFAULT_PAGE_SIZE, UNPAGED_HITS
+from shelfscan.plans.field_names import bind_fields, refuse_open_names
 from shelfscan.plans.query import EVERYTHING, Group, Leaf, Query, on_best_field
 from shelfscan.plans.raw_query import RawRequest, read_raw_request
 from shelfscan.plans.search_string import read_search_string
-from shelfscan.schema import Kind, Mapping
+from shelfscan.schema import Mapping
 
 QUERY_TYPES = (
     "term",
@@ -108,12 +109,15 @@ class SearchRequest:
         except TypeError as error:
             raise RequestError(str(error)) from None
 
-    def resolve(self, mapping: Mapping) -> RawRequest:
+    def resolve(self, mapping: Mapping, deletes: bool = False) -> RawRequest:
         """The query, sort and slice that really run; ``order`` and ``page`` override a raw query's own."""
         if self.raw_query is not None:
-            base = read_raw_request(self.raw_query, mapping.names(Kind.TEXT))
+            base = read_raw_request(self.raw_query, mapping, deletes=deletes)
         else:
-            base = RawRequest(self._clause_query(), None, None, ())
+            query = self._clause_query()
+            if deletes:
+                refuse_open_names(query)
+            base = RawRequest(bind_fields(query, mapping))
         sort = [(entry.field, entry.direction == "desc") for entry in self.order if entry.field is not None]
         if self.page:
             skip, size = (self.page.number - 1) * self.page.size, self.page.size
@@ -121,7 +125,7 @@ class SearchRequest:
             skip, size = base.skip or 0, UNPAGED_HITS if base.size is None else base.size
         if min(skip, size) < 0:
             raise RequestError("from and size must be counts")
-        return RawRequest(base.query, skip, size, sort or base.sort or [(SCORE_FIELD, True)])
+        return replace(base, skip=skip, size=size, sort=sort or base.sort or [(SCORE_FIELD, True)])
 
     def _clause_query(self) -> Query:
         clauses = [*self.must, *self.should, *self.must_not]

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscan.functions.columns import any_of, first_case, once, or_empty
-from shelfscan.functions.json_read import json_object
-from shelfscan.functions.paging import page_slice
+from shelfscan.functions.json_tree import is_object
+from shelfscan.functions.paging import UNPAGED_HITS, page_slice
 from shelfscan.functions.text import WORD_CHARACTERS, tokens
 from shelfscan.plans.conditions import (
     clause,
@@ -19,7 +19,7 @@ from shelfscan.plans.conditions import (
     with_candidates,
     word_conditions,
 )
-from shelfscan.plans.raw_query import Dialect
+from shelfscan.plans.languages import Dialect
 from shelfscan.plans.request import CLAUSE_LISTS, QUERY_TYPES, SCORE_FIELD
 from shelfscan.schema import Mapping
 
@@ -74,7 +74,7 @@ def verdict() -> Column:
         "null_regexp": lambda given: (given.query_type == "regexp") & given.value.isNull(),
     }
     cases = [
-        (F.col("raw_query").isNotNull(), F.when(json_object("raw_query").isNull(), "bad_json").otherwise("ok")),
+        (F.col("raw_query").isNotNull(), F.when(is_object("raw_query"), "ok").otherwise("bad_json")),
         (F.size("resolved") == 0, "no_fields"),
         *((F.exists("resolved", has_fault), name) for name, has_fault in faults.items()),
     ]
@@ -109,20 +109,37 @@ def named_sort() -> Column:
     return F.array_distinct(entries.cast(f"array<{SORT_ENTRY}>"))
 
 
+def in_own_collection(calls: DataFrame) -> DataFrame:
+    """Scope each call to its ``index_name`` and ``index_type``; a null type means all."""
+    return calls.withColumns(
+        {"index_names": F.array("index_name"), "index_types": F.array_compact(F.array("index_type"))}
+    )
+
+
 def with_page_and_sort(requests: DataFrame, sortable: Sequence[str]) -> DataFrame:
-    """Lay a request's ``paging`` and ``sort_by`` over the ``skip``, ``size`` and ``sort`` of its query.
+    """Lay a request's ``paging`` and ``sort_by`` over the ``skip``, ``size`` and ``sort`` of its query."""
+    sort = F.when(F.size(named_sort()) > 0, named_sort()).otherwise(F.col("sort"))
+    page = page_slice(F.col("paging"), F.col("paging.enabled"), F.col("skip"), F.col("size"))
+    return with_own_page_and_sort(requests.withColumns({"sort": sort} | page), sortable)
+
+
+def with_own_page_and_sort(requests: DataFrame, sortable: Sequence[str]) -> DataFrame:
+    """Check the ``skip``, ``size`` and ``sort`` of each query, and fill in those that it leaves out.
 
     Sorting by a field outside ``sortable`` is a fault. If the score is in it, it is the default order.
     """
     by_score = F.struct(F.lit(SCORE_FIELD), F.lit(True)).cast(SORT_ENTRY)
     default = F.array(by_score) if SCORE_FIELD in sortable else F.array()
-    choices = (named_sort(), F.array_distinct("sort"))
-    sort = first_case((F.size(choice) > 0, choice) for choice in choices).otherwise(default)
-    page = page_slice(F.col("paging"), F.col("paging.enabled"), F.col("skip"), F.col("size"))
     unsortable = F.get(F.filter("sort.field", lambda name: ~name.isin(*sortable)), 0)
     uncounted = F.when(F.least("skip", "size") < 0, "from and size must be counts")
-    fault = F.coalesce("fault", F.concat(F.lit("cannot sort by '"), unsortable, F.lit("'")), uncounted)
-    return requests.withColumns({"sort": sort} | page).withColumn("fault", fault)
+    return requests.withColumns(
+        {
+            "sort": F.when(F.size("sort") > 0, F.array_distinct("sort")).otherwise(default),
+            "skip": F.zeroifnull("skip"),
+            "size": F.coalesce("size", F.lit(UNPAGED_HITS)),
+            "fault": F.coalesce("fault", F.concat(F.lit("cannot sort by '"), unsortable, F.lit("'")), uncounted),
+        }
+    )
 
 
 def typed_searches(searches: DataFrame, *text_fields: str) -> DataFrame:

@@ -12,8 +12,8 @@ from shelfscan.functions import fields
 from shelfscan.functions.columns import sum_of
 from shelfscan.functions.relevance import idf, saturation
 from shelfscan.functions.text import phrase_count, term_count
-from shelfscan.plans.predicates import WORD_KINDS, condition, words_of
-from shelfscan.plans.query import Group, Leaf, Query, leaves
+from shelfscan.plans.predicates import condition, words_of
+from shelfscan.plans.query import WORD_KINDS, Group, Leaf, Query, leaves
 from shelfscan.schema import STRING_KINDS, Field, Kind, Mapping
 
 
@@ -54,7 +54,10 @@ class _Scorer:
         if query.scoring == "constant":
             return F.lit(query.boost)
         scores = [F.lit(0.0), *map(self.score_of_hit, query.must), *map(self._score_or_zero, query.should)]
-        return (F.array_max(F.array(*scores)) if query.scoring == "best" else sum_of(scores)) * query.boost
+        if query.scoring == "sum":
+            return sum_of(scores) * query.boost
+        best = F.array_max(F.array(*scores))
+        return (best + (sum_of(scores) - best) * query.tie_breaker if query.tie_breaker else best) * query.boost
 
     def _score_or_zero(self, query: Query) -> Column:
         if isinstance(query, Group) or not self._weighted_field(query):
@@ -62,7 +65,9 @@ class _Scorer:
         return self.score_of_hit(query)
 
     def _weighted_field(self, leaf: Leaf) -> Field | None:
-        field = self._mapping.fields.get(leaf.field)
+        field = self._mapping.field(leaf.field)
+        if field and leaf.kind == "match_phrase_prefix":
+            return field if len(words_of(leaf, field)) > 1 else None
         return field if field and field.kind in STRING_KINDS and leaf.kind in WORD_KINDS else None
 
     def _register(self, field: Field, words: list[str]) -> None:
@@ -84,8 +89,9 @@ class _Scorer:
                 return F.signum(tf)
             return saturation(tf, F.size(terms), self._statistic(field, None))
 
-        if leaf.kind == "match_phrase" and len(words) > 1:
-            rarity = sum_of(self._statistic(field, word) for word in words)
-            return rarity * weight(phrase_count(terms, words, leaf.slack))
+        if leaf.kind != "match" and len(words) > 1:
+            open_end = leaf.kind == "match_phrase_prefix"
+            rarity = sum_of(self._statistic(field, word) for word in (words[:-1] if open_end else words))
+            return rarity * weight(phrase_count(terms, words, leaf.slack, open_end))
         repeats = Counter(words).items()
         return sum_of(self._statistic(field, word) * weight(term_count(terms, word)) * times for word, times in repeats)

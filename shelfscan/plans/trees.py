@@ -1,6 +1,6 @@
 """Requests whose queries nest, read row by row into the ``clauses`` and ``groups`` of a batch.
 
-Reading needs recursion, so a Python helper does it. It sees the requests only, never a document.
+Columns cannot read nested text, so a Python helper does it. It sees the requests only, never a document.
 """
 
 from __future__ import annotations
@@ -11,53 +11,51 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscan.errors import RequestError
+from shelfscan.functions.nesting import Call, each, unwind
+from shelfscan.functions.patterns import check_linear
 from shelfscan.functions.python_helpers import apply_helper
 from shelfscan.plans.conditions import LEAF_KINDS, LeafColumns, clause, conditions_of, unsuited_fault
-from shelfscan.plans.query import EVERYTHING, Group, Leaf, Query, holds_unmatched, leaves
-from shelfscan.plans.raw_query import Dialect, RawRequest, read_raw_request
+from shelfscan.plans.field_names import bind_fields
+from shelfscan.plans.query import EVERYTHING, OCCURS, Group, Leaf, Query, holds_unmatched, leaves
+from shelfscan.plans.raw_query import FULL_LANGUAGE, Language, RawRequest, read_raw_request
 from shelfscan.plans.request import CLAUSE_LISTS, clause_query
-from shelfscan.schema import Kind, Mapping
+from shelfscan.schema import Mapping
 
 TREE = """struct<
     fault: string, skip: bigint, size: bigint, sort: array<struct<field: string, descending: boolean>>,
+    shown: struct<includes: array<string>, excludes: array<string>>,
     groups: array<struct<
         required: array<int>, excluded: array<int>, optional: array<int>, optional_needed: bigint,
-        scoring: string, scoring_members: array<int>, boost: double>>,
+        scoring: string, scoring_members: array<int>, boost: double, tie_breaker: double, min_score: double>>,
     leaves: array<struct<
-        negated: boolean, boost: double, kind: string, field: string, value: string,
-        low: string, high: string, include_low: boolean, include_high: boolean, slack: int>>>"""
+        negated: boolean, boost: double, kind: string, field: string, value: string, low: string, high: string,
+        include_low: boolean, include_high: boolean, slack: int, swaps: boolean, fixed: int>>>"""
+PAGE_COLUMNS = ("skip", "size", "sort", "shown")
 
 
 def with_raw_queries(
-    requests: DataFrame, mapping: Mapping, dialect: Dialect | None = None, query_only: bool = False
+    requests: DataFrame, mapping: Mapping, language: Language = FULL_LANGUAGE, deletes: Column | bool = False
 ) -> DataFrame:
-    """Read the column ``raw_query`` into ``clauses``, ``groups`` and ``fault``.
-
-    Unless ``query_only`` is set, its own ``skip``, ``size`` and ``sort`` are added too.
-    """
-    text_fields = mapping.names(Kind.TEXT)
-    kinds = [kind for kind in LEAF_KINDS if dialect is None or kind in dialect]
-    if dialect is not None:
-        mapping = mapping.only(*(name for names in dialect.values() for name in names))
+    """Read the column ``raw_query`` into ``clauses``, ``groups``, ``fault`` and the ``PAGE_COLUMNS``."""
+    mapping = mapping if language.fields is None else mapping.only(*language.fields)
 
     def read(request: dict) -> RawRequest:
-        return read_raw_request(request["raw_query"] or "", text_fields, dialect)
+        return read_raw_request(request["raw_query"] or "", mapping, language, request["deletes"])
 
-    trees = _with_tree(requests, read, F.struct("raw_query"), kinds, mapping)
-    return trees.drop("skip", "size", "sort") if query_only else trees
+    given = F.struct("raw_query", F.lit(deletes).alias("deletes"))
+    return _with_tree(requests, read, given, language.kinds or LEAF_KINDS, mapping)
 
 
 def with_any_queries(requests: DataFrame, raw_query: Column, resolved: Column, mapping: Mapping) -> DataFrame:
     """Like ``with_raw_queries``, but where ``raw_query`` is null the ``resolved`` clauses run, of any type."""
-    text_fields = mapping.names(Kind.TEXT)
 
     def read(request: dict) -> RawRequest:
         if request["raw_query"] is not None:
-            return read_raw_request(request["raw_query"], text_fields)
+            return read_raw_request(request["raw_query"], mapping)
         lists = {occur: [] for occur in CLAUSE_LISTS}
         for one in request["resolved"]:
             lists[one["occur"]].append(clause_query(one["query_type"], one["field_name"], one["value"]))
-        return RawRequest(Group(**lists), None, None, ())
+        return RawRequest(bind_fields(Group(**lists), mapping))
 
     given = F.struct(raw_query.alias("raw_query"), resolved.alias("resolved"))
     return _with_tree(requests, read, given, LEAF_KINDS, mapping)
@@ -71,14 +69,13 @@ def _with_tree(
             return _lay_out(read(request))
         except RequestError as error:
             return {"fault": str(error)}
-        except RecursionError:
-            return {"fault": "nested too deeply"}
 
     def as_clause(leaf: Column) -> Column:
         found = conditions_of(LeafColumns(*(leaf[name] for name in LeafColumns._fields)), kinds, mapping)
         return clause(found, F.when(leaf.negated, "must_not").otherwise("should"), leaf.boost)
 
-    trees = requests.withColumn("tree", apply_helper(laid_out, TREE, given)).select(*requests.columns, "tree.*")
+    tree = apply_helper(laid_out, TREE, given, often_equal=True)
+    trees = requests.withColumn("tree", tree).select(*requests.columns, "tree.*")
     bound = trees.withColumn("clauses", F.transform("leaves", as_clause)).drop("leaves")
     return bound.withColumn("fault", F.coalesce("fault", unsuited_fault("clauses")))
 
@@ -91,31 +88,36 @@ def _lay_out(request: RawRequest) -> dict:
         root = Group(must=[root], filter=[EVERYTHING])
     conditions, groups, first_group = [], [], len(list(leaves(root)))
 
-    def number(query: Query, negated: bool) -> int:
+    def number(query: Query, negated: bool) -> Call:
         if isinstance(query, Leaf):
+            if query.kind == "regexp":
+                check_linear(query.value)
             conditions.append(vars(query) | {"negated": negated})
             return len(conditions) - 1
-        must, filters, should = (
-            [number(member, negated) for member in members] for members in (query.must, query.filter, query.should)
+        must, filters, should, must_not = yield each(
+            each(number(member, negated or occur == "must_not") for member in getattr(query, occur)) for occur in OCCURS
         )
         groups.append(
             {
                 "required": must + filters,
-                "excluded": [number(member, True) for member in query.must_not],
+                "excluded": must_not,
                 "optional": should,
                 "optional_needed": query.should_needed,
                 "scoring": query.scoring,
                 "scoring_members": must + should,
                 "boost": query.boost,
+                "tie_breaker": query.tie_breaker,
+                "min_score": request.min_score if query is root else None,
             }
         )
         return first_group + len(groups) - 1
 
-    number(root, False)
+    unwind(number(root, False))
     return {
         "skip": request.skip,
         "size": request.size,
         "sort": list(request.sort),
+        "shown": request.shown,
         "groups": groups,
         "leaves": conditions,
     }

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass, replace
 from enum import StrEnum
@@ -12,6 +13,7 @@ from shelfscan.errors import MappingError
 
 ADDRESS = ("index_name", "index_type", "doc_id")
 EXTRA = "extra"
+ALL_FIELDS = "_all"
 
 # The metadata that marks a string column as a keyword. Parquet keeps it, so a table carries its mapping.
 KEYWORD = {"kind": "keyword"}
@@ -70,6 +72,13 @@ class Kind(StrEnum):
 
 STRING_KINDS = (Kind.TEXT, Kind.KEYWORD)
 WHOLE_KINDS = (Kind.INTEGER, Kind.LONG)
+JSON_KINDS = (Kind.TEXT, Kind.DOUBLE, Kind.BOOLEAN)
+UNDECLARED_PREFIX = f"{EXTRA}/({'|'.join(JSON_KINDS)})/"
+
+
+def undeclared_name(path: str, kind: Kind) -> str:
+    """The field name of the JSON values of one kind at a dotted path of ``extra``."""
+    return f"{EXTRA}/{kind}/{path}"
 
 
 def kind_of(data_type: T.DataType) -> Kind | None:
@@ -145,6 +154,13 @@ class Mapping:
         }
         return replace(self, fields=self.fields | added)
 
+    def field(self, name: str | None) -> Field | None:
+        """The mapped field of that name or, if there is ``extra``, the one that an ``undeclared_name`` describes."""
+        if name and EXTRA in self.fields and (prefix := re.match(UNDECLARED_PREFIX, name)):
+            path = tuple(name[prefix.end() :].split("."))
+            return Field(name, Kind(prefix[1]), path, multi_valued=True, undeclared=True)
+        return self.fields.get(name)
+
     def only(self, *names: str) -> Mapping:
         """The mapping reduced to these fields."""
         return replace(self, fields={name: self.fields[name] for name in names})
@@ -153,6 +169,12 @@ class Mapping:
         """The names of the fields of these kinds."""
         return [name for name, field in self.fields.items() if field.kind in kinds]
 
+    @property
+    def content(self) -> list[Field]:
+        """The fields that documents were saved with, each once."""
+        own = (field for field in self.fields.values() if field.name == ".".join(field.path))
+        return [field for field in own if field.name not in (*self.key, EXTRA)]
+
     @property
     def sortable(self) -> list[str]:
         """The names of the fields that have a whole value to sort by."""

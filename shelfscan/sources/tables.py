@@ -14,6 +14,12 @@ from shelfscan.sources.versions import VersionedTable
 
 _CALL = "sent_at timestamp_ntz, index_name string"
 _CLAUSES = "array<struct<field_name string, field_value string, query_type string>>"
+_REQUEST = f"""
+    index_names array<string>, index_types array<string>,
+    raw_query string, search_value string, must {_CLAUSES}, should {_CLAUSES}, must_not {_CLAUSES},
+    sort_by array<struct<field_name string, direction string>>,
+    paging struct<enabled boolean, page_num int, page_size int>,
+    highlight struct<enabled boolean, field_name string, pre_tag string, post_tag string>"""
 
 SCHEMAS = {
     "stored_docs": stored_schema(CONTENT),
@@ -26,12 +32,11 @@ SCHEMAS = {
     "text_searches": f"""
         search_id bigint, {_CALL}, call_id bigint, search_text string,
         paging struct<page_num int, page_size int>, took_ms int""",
-    "search_requests": f"""
-        request_id bigint, sent_at timestamp_ntz, index_names array<string>, index_types array<string>,
-        raw_query string, search_value string, must {_CLAUSES}, should {_CLAUSES}, must_not {_CLAUSES},
-        sort_by array<struct<field_name string, direction string>>,
-        paging struct<enabled boolean, page_num int, page_size int>,
-        highlight struct<enabled boolean, field_name string, pre_tag string, post_tag string>""",
+    "search_requests": f"request_id bigint, sent_at timestamp_ntz, {_REQUEST}",
+    "composite_requests": f"request_id bigint, sent_at timestamp_ntz, call_id bigint, {_REQUEST}",
+    "raw_requests": f"raw_id bigint, {_CALL}, index_type string, op string, raw_query string",
+    "search_strings": f"query_id bigint, {_CALL}, field_name string, field_value string",
+    "doc_upserts": f"upsert_id bigint, {_CALL}, index_type string, doc_id string, payload string",
     "saved_searches": """
         saved_id bigint, index_types array<string>, field_name string,
         must array<string>, should array<string>, must_not array<string>""",

@@ -13,9 +13,8 @@ from shelfscan.operators.mappings import conform, declared_schema, extend_schema
 from shelfscan.operators.purging import delete_matching
 from shelfscan.operators.reads import get_by_ids
 from shelfscan.operators.search import SearchResult, search
-from shelfscan.operators.skew import latest
 from shelfscan.plans.request import SearchRequest
-from shelfscan.schema import ADDRESS, Mapping, content_of, stored_schema
+from shelfscan.schema import Mapping, content_of, stored_schema
 from shelfscan.session import configure
 from shelfscan.sources.collections import restrict
 from shelfscan.sources.versions import VersionedTable
@@ -63,13 +62,7 @@ class DocumentStore:
         Of several rows with one id the one with the greatest ``order_column`` wins, without it any one.
         """
         stored = self._extended_by(content_of(rows.schema))
-        address = {
-            "index_name": F.lit(index_name),
-            "index_type": F.lit(index_type),
-            "doc_id": F.col(id_column).cast("string"),
-        }
-        addressed = rows.withColumns(address).where(F.col("doc_id") != "")
-        winners = latest(addressed, ADDRESS, order_column or "doc_id")
+        winners = documents.addressed(rows, index_name, index_type, id_column, order_column)
         self._table.add_next(documents.upsert(stored, winners.select(*conform(winners, stored.schema))), "save")
 
     def apply(self, writes: DataFrame) -> DataFrame:
