@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfscan.operators.retrieval import impact_postings
-from shelfscan.operators.statistics import WHOLE_FIELD
+from shelfscan.operators.statistics import WHOLE_FIELD, analyze
 from shelfscan.schema import ADDRESS, TEXT_FIELDS
+from shelfscan.sources.buckets import bucketed
 from shelfscan.sources.workspace import Workspace
 from shelfscan.streaming.runner import BATCHES, catch_up
 from shelfscan.streaming.searches import DailyTraffic, SavedSearchAlerts, SearchAnswers
@@ -16,9 +16,13 @@ from shelfscan.streaming.store import BulkIngest, LiveStore, LiveTermCounts
 def stream_apply_writes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
-    """Keep the store current from saves, updates and deletes that arrive late or twice."""
+    """Keep the store current from saves, updates and deletes that arrive late or twice.
+
+    The store is copied once, as ``base_docs``, into a layout from which a batch reads only the parts it touches.
+    """
     space = Workspace(spark, data_dir, output_dir)
-    store = catch_up(space, "doc_writes", LiveStore(space.read("stored_docs"), space.output_dir), batches)
+    base = space.publish("base_docs", bucketed(space.read("stored_docs"), ADDRESS))
+    store = catch_up(space, "doc_writes", LiveStore(base, space.output_dir), batches)
     return store.select(*ADDRESS, "last_write_id", "title", "status")
 
 
@@ -42,10 +46,11 @@ def stream_term_statistics(
 def stream_text_search(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
-    """Answer arriving searches with their ten best titles. Titles are analysed once, into ``postings``."""
+    """Answer arriving searches with their ten best titles. Titles are analysed once, into ``titles``."""
     space = Workspace(spark, data_dir, output_dir)
-    impacts = space.publish("postings", impact_postings(space.read("stored_docs"), "title", ["index_type", "doc_id"]))
-    return catch_up(space, "text_searches", SearchAnswers(impacts, space.output_dir), batches)
+    analyzed = analyze(space.read("stored_docs"), ["title"]).drop("title_counts")
+    titles = space.publish("titles", bucketed(analyzed, ["index_name"]))
+    return catch_up(space, "text_searches", SearchAnswers(titles, space.output_dir, "title"), batches)
 
 
 def stream_saved_search_alerts(

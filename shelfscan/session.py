@@ -13,14 +13,14 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Lets equal stages of different jobs and batches share their compiled code.
     "spark.sql.codegen.useIdInClassName": "false",
-}
-
-STARTUP_SETTINGS = {
     # Streams remember every id they have seen, which must not sit on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+STARTUP_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -8,8 +8,10 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfscan.session import configure
+from shelfscan.sources import files
 from shelfscan.sources.scratch import new_folder
-from shelfscan.sources.tables import SCHEMAS, table_path
+from shelfscan.sources.tables import SCHEMAS, read_files
 from shelfscan.sources.workspace import Workspace
 
 BATCHES = 3
@@ -36,7 +38,7 @@ class Sink(ABC):
 
 def start(stream: DataFrame, sink: Sink, checkpoint: str, **trigger: object) -> StreamingQuery:
     """Feed the stream to the sink; ``trigger`` is that of ``DataStreamWriter``."""
-    spark, prepared = stream.sparkSession, sink.prepare(stream)
+    spark, prepared = configure(stream.sparkSession), sink.prepare(stream)
 
     def deliver(rows: DataFrame, batch_id: int) -> None:
         if prepared is not stream:
@@ -54,18 +56,25 @@ def start(stream: DataFrame, sink: Sink, checkpoint: str, **trigger: object) ->
 def log_stream(space: Workspace, name: str, batches: int = BATCHES) -> DataFrame:
     """A log as a stream of its files, of which the present ones come in about ``batches`` batches.
 
-    A log that is one single file is first cut into deliveries, in the order in which its rows arrived.
+    A stream can only follow one folder to which files are added. A log that grows in another way, as one
+    single file or by new versions, has its new calls copied to such a folder first.
     """
-    spark, path = space.spark, space.locate(name).path
-    if not space.locate(name).is_folder:
-        log = space.read(name)
-        space.publish("deliveries", log, maxRecordsPerFile=math.ceil(log.count() / batches))
-        path = table_path(spark, space.output_dir, "deliveries")
+    spark, log = space.spark, space.locate(name)
+    path = log.path if log.is_folder and log.path.endswith(f"{name}.parquet") else _deliver(space, name, batches)
     data_files = len(spark.read.schema(SCHEMAS[name]).parquet(path).inputFiles())
     per_batch = min(max(data_files // batches, 1), MAX_FILES_PER_BATCH)
     return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", per_batch).parquet(path)
 
 
+def _deliver(space: Workspace, name: str, batches: int) -> str:
+    folder, calls = f"{space.output_dir}/deliveries", space.read(name)
+    if files.exists(space.spark, folder):
+        calls = calls.join(read_files(space.spark, folder, name), calls.columns[0], "left_anti")
+    if (count := calls.count()) or not files.exists(space.spark, folder):
+        calls.write.mode("append").option("maxRecordsPerFile", math.ceil(count / batches)).parquet(folder)
+    return folder
+
+
 def catch_up(space: Workspace, name: str, sink: Sink, batches: int = BATCHES) -> DataFrame:
     """Feed the sink whatever of the log it has not seen yet, then stop and return its result."""
     query = start(log_stream(space, name, batches), sink, f"{space.output_dir}/checkpoint", availableNow=True)

@@ -8,32 +8,37 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscan.functions.paging import UNPAGED_HITS
+from shelfscan.functions.relevance import best_first
 from shelfscan.operators.batch import SearchBatch
 from shelfscan.operators.documents import line_texts
 from shelfscan.operators.index import ShardedIndex
-from shelfscan.operators.matching import boolean_hits
-from shelfscan.operators.retrieval import best_hits
+from shelfscan.operators.matching import any_hits, boolean_hits
+from shelfscan.operators.results import leading, pages
 from shelfscan.operators.skew import latest
-from shelfscan.plans.request_table import standing_searches
+from shelfscan.operators.statistics import analyzed_mapping
+from shelfscan.plans.request_table import standing_searches, typed_searches
 from shelfscan.schema import ADDRESS
+from shelfscan.sources.buckets import buckets_of
 from shelfscan.sources.versions import IncrementalTable
 from shelfscan.streaming.runner import Sink
 
 
 class SearchAnswers(Sink):
-    """The best hits of each arriving search, from a stored table of ``retrieval.impact_postings``."""
+    """The best hits of each arriving search in one field of ``analyzed`` documents, ``bucketed`` by collection."""
 
-    def __init__(self, impacts: DataFrame, root: str):
-        self._impacts = impacts
+    def __init__(self, analyzed: DataFrame, root: str, field: str):
+        self._analyzed, self._field = analyzed, field
         schema = "search_id bigint, hit_no bigint, index_type string, doc_id string, score double"
-        self._answers = IncrementalTable(impacts.sparkSession, f"{root}/answers", schema)
+        self._answers = IncrementalTable(analyzed.sparkSession, f"{root}/answers", schema)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select("search_id", "index_name", "search_text").dropDuplicates(["search_id"])
 
     def add_batch(self, rows: DataFrame, batch_id: int) -> None:
-        hits = best_hits(self._impacts, rows, ["index_type", "doc_id"], UNPAGED_HITS)
+        searched = self._analyzed.where(buckets_of(rows, ["index_name"]))
+        batch = SearchBatch(typed_searches(rows, self._field))
+        index = ShardedIndex(searched, batch, analyzed_mapping([self._field]), scored=True)
+        hits = pages(batch, leading(index, any_hits(index), best_first("index_type", "doc_id")))
         self._answers.append(hits.select("search_id", "hit_no", "index_type", "doc_id", "score"), batch_id)
 
     def read(self) -> DataFrame:

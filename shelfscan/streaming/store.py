@@ -13,6 +13,7 @@ from shelfscan.operators.documents import identify, last_versions, line_texts
 from shelfscan.operators.skew import latest, prefilter
 from shelfscan.operators.statistics import count_changes, merge_counts
 from shelfscan.schema import ADDRESS, CONTENT, stored_schema
+from shelfscan.sources.buckets import BUCKET, bucketed, buckets_of
 from shelfscan.sources.scratch import materialize
 from shelfscan.sources.versions import IncrementalTable
 from shelfscan.streaming.runner import Sink
@@ -24,18 +25,28 @@ def _last_lines(lines: DataFrame) -> DataFrame:
     return latest(lines, ADDRESS, "line_id")
 
 
+def _stored_lines(lines: DataFrame) -> DataFrame:
+    return bucketed(_last_lines(lines), ADDRESS)
+
+
+def _stored_changes(changes: DataFrame) -> DataFrame:
+    return bucketed(write_log.last_changes(changes), ADDRESS)
+
+
 class LiveStore(Sink):
     """A store that follows a stream of saves, updates and deletes.
 
     The last change of every path is kept, deletes included. A late write therefore falls into its
     place: the documents that a batch touches are simply derived again from ``base`` and their changes.
-    Only those documents are written; ``read`` lays them over the base.
+    Only those documents are written; ``read`` lays them over the base. Of the changes, and of a base that
+    is ``bucketed`` by address, a batch reads only the buckets that it touches.
     """
 
     def __init__(self, base: DataFrame, root: str):
         spark, self._base = base.sparkSession, base
         changed = stored_schema(CONTENT).add("last_write_id", "long").add("exists", "boolean").add("batch_id", "long")
-        self._changes = IncrementalTable(spark, f"{root}/changes", write_log.CHANGES, write_log.last_changes)
+        changes = f"{write_log.CHANGES}, {BUCKET} int"
+        self._changes = IncrementalTable(spark, f"{root}/changes", changes, _stored_changes)
         newest = partial(latest, keys=ADDRESS, order="batch_id")
         self._changed = IncrementalTable(spark, f"{root}/changed", changed, newest)
         faults = "write_id bigint, fault string"
@@ -44,15 +55,17 @@ class LiveStore(Sink):
     def add_batch(self, rows: DataFrame, batch_id: int) -> None:
         checked = write_log.with_fault(rows)
         self.set_aside.append(checked.select("write_id", "fault").dropna(), batch_id)
-        self._changes.append(write_log.last_changes(write_log.as_changes(checked)), batch_id)
+        self._changes.append(_stored_changes(write_log.as_changes(checked)), batch_id)
 
         touched = rows.select(*ADDRESS).distinct()
-        changes = write_log.last_changes(self._changes.unmerged().join(touched, list(ADDRESS), "left_semi"))
-        changed = write_log.changed_documents(prefilter(self._base, touched), changes)
+        nearby = buckets_of(touched, ADDRESS)
+        changes = self._changes.unmerged().where(nearby).join(touched, list(ADDRESS), "left_semi")
+        base = self._base.where(nearby) if BUCKET in self._base.columns else self._base
+        changed = write_log.changed_documents(prefilter(base, touched), write_log.last_changes(changes))
         self._changed.append(changed.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
 
     def read(self) -> DataFrame:
-        return write_log.overlay(self._base, self._changed.read().drop("batch_id"))
+        return write_log.overlay(self._base.drop(BUCKET), self._changed.read().drop("batch_id"))
 
 
 class BulkIngest(Sink):
@@ -99,19 +112,20 @@ class LiveTermCounts(Sink):
 
     def __init__(self, spark: SparkSession, root: str, fields: Sequence[str]):
         self._fields = fields
-        texts = f"{_ADDRESS}, line_id bigint, {', '.join(f'`{field}` string' for field in fields)}"
+        texts = f"{_ADDRESS}, {BUCKET} int, line_id bigint, {', '.join(f'`{field}` string' for field in fields)}"
         counts = "index_name string, field_name string, token string, df bigint, total_tf bigint"
-        self._texts = IncrementalTable(spark, f"{root}/texts", texts, _last_lines)
+        self._texts = IncrementalTable(spark, f"{root}/texts", texts, _stored_lines)
         self._counts = IncrementalTable(spark, f"{root}/term_counts", counts, merge_counts)
 
     def add_batch(self, rows: DataFrame, batch_id: int) -> None:
         arrived = materialize(_last_lines(line_texts(rows, self._fields)))
         # Reading the texts as they were before this batch makes a second attempt at it count the same.
-        known = _last_lines(self._texts.unmerged(before=batch_id).join(arrived, list(ADDRESS), "left_semi"))
+        nearby = self._texts.unmerged(before=batch_id).where(buckets_of(arrived, ADDRESS))
+        known = _last_lines(nearby.join(arrived, list(ADDRESS), "left_semi"))
         paired = arrived.join(known.select(*ADDRESS, F.struct("*").alias("known")), list(ADDRESS), "left")
         winners = paired.where(F.col("known").isNull() | (F.col("line_id") > F.col("known.line_id")))
         self._counts.append(count_changes(winners.select("known.*"), winners, self._fields), batch_id)
-        self._texts.append(arrived, batch_id)
+        self._texts.append(bucketed(arrived, ADDRESS), batch_id)
 
     def read(self) -> DataFrame:
         return self._counts.read()
