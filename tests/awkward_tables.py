@@ -79,6 +79,23 @@ FIELDS = {
     "multi_match": ("title,body", "title, seller.name,", "title", ",body"),
     **dict.fromkeys(("prefix", "wildcard", "regexp"), ("title", "title", "body", "body", "code", "tags", "price")),
 }
+ANY_FIELDS = {
+    "_id": ("7", 7),
+    "_type": ("Review",),
+    "title": ("kettle", "Kettle", "copper kettle", 3),
+    "tags": ("Sale", "limited"),
+    "stock": (1, 1.0, "1", True),
+    "active": (True, "true", 1),
+    "seller": ("oak",),
+    "seller.shipping": (1,),
+    "seller.shipping.fee": (20, 0),
+    "color": ("red", "blue", "RED"),
+    "weight": (5, "5", 10, 9.5),
+    "box.inner": (True,),
+    "box.inner.padded": (True, "true"),
+    "variants.left": (0, "0", 2),
+    "last": ("x",),
+}
 
 
 class _Maker(random.Random):
@@ -193,8 +210,8 @@ class _Maker(random.Random):
         return self.address() | {"raw_query": self.json({"query": self.raw_form(self.choice((0, 0, 0, 1)))})}
 
     def properties(self, depth: int) -> dict:
-        entries = ({"type": "text"}, {"type": "text"}, {"type": "long"}, {"type": 5}, "text")
-        names = self.sample("abcde", self.randint(0, 3))
+        entries = ({"type": "text"}, {"type": "keyword"}, {"type": "long"}, {"type": 5}, "text")
+        names = self.sample(("title", "tags", "stock", "box", "a"), self.randint(0, 3))
         nested = [self.properties(depth - 1)] if depth else []
         return {"properties": {name: self.choice((*entries, *nested)) for name in names}}
 
@@ -288,6 +305,50 @@ class _Maker(random.Random):
             },
         }
 
+    def any_field_form(self, depth: int) -> dict:
+        if depth and self.random() < 0.5:
+            lists = self.sample(("must", "must_not"), self.randint(0, 2))
+            return {"bool": {name: self.some(lambda: self.any_field_form(depth - 1), 2) for name in lists}}
+        field, values = self.choice(list(ANY_FIELDS.items()))
+        bounds = {self.choice(names): self.choice((0, 2, 5, 9.5, 20)) for names in (("gt", "gte"), ("lt", "lte"))}
+        terms = [{"term": {field: value}} for value in values]
+        return self.choice((*terms, {"range": {field: bounds}}, {"exists": {"field": field}}))
+
+    def options(self, **choices: tuple) -> dict:
+        return {name: self.choice(values) for name, values in choices.items() if self.random() < 0.4}
+
+    def raw_request(self) -> dict:
+        field = self.choice(("title", "body"))
+        text = self.choice((*VALUES["match"], "ketlte cpoepr lamp", "ba", "ekttel the", "lmap lmap oak"))
+        match = self.options(
+            operator=("AND", "or"),
+            minimum_should_match=(2, "2", "67%", 0),
+            fuzziness=(1, "2", "AUTO"),
+            fuzzy_transpositions=(True, False),
+        )
+        fields = self.sample(("title^2", "body", "seller.name^0.5"), 2)
+        parts = self.options(
+            min_score=(0.5, 2), post_filter=({"term": {"tags": "sale"}},), size=(0, 3), **{"from": (2,)}
+        )
+        shown = (True, False, [], "box", ["*.fee", "s*s", "color"], {"includes": ["*e*"], "excludes": ["seller.ship*"]})
+        searches = (
+            {"query": {"match": {field: {"query": text} | match}}},
+            {"query": {"match_phrase_prefix": {field: {"query": self.choice(("free s", "very very v", "ke", "?"))}}}},
+            {"query": {"multi_match": {"query": text, "fields": fields} | self.options(tie_breaker=(0.3, 1))}} | parts,
+            {"query": {"multi_match": {"query": "red oak", "fields": self.sample(("sel*", "color^2", "_all"), 2)}}},
+            {"query": {"query_string": {"query": "the lamp OR color:red"} | self.options(default_operator=("and",))}},
+            {"_source": self.choice(shown)} | self.options(size=(0, 30), query=({"match_all": {}},)),
+        )
+        op = self.choice(("purge", *["search"] * 5))
+        body = {"query": self.any_field_form(3)} if op == "purge" or self.random() < 0.3 else self.choice(searches)
+        address = self.address()
+        return address | {"index_type": self.maybe(address["index_type"], 0.5), "op": op, "raw_query": self.json(body)}
+
+    def doc_upsert(self) -> dict:
+        changed = {name: value for name, value in self.payload().items() if self.random() < 0.3}
+        options = self.options(doc_as_upsert=(True, False, "true"), upsert=(self.payload(), {}, None, [{}]))
+        return self.doc_write() | {"payload": self.json({"doc": self.maybe(changed)} | options)}
+
     def log(self, id_name: str, make, calls: int) -> list[dict]:
         """Calls in shuffled order, some delivered twice, with clocks that tie and disagree with the ids."""
         rows = [
@@ -355,5 +416,27 @@ def write_awkward_tables(folder: Path, seed: int) -> None:
             for number in range(220)
         ],
     }
+    tables |= {
+        "raw_requests": make.log("raw_id", make.raw_request, 500),
+        "search_strings": make.log("query_id", lambda: make.field_query() | make.clause(("query_string",)), 80),
+        "doc_upserts": make.log("upsert_id", make.doc_upsert, 600),
+        "composite_requests": make.log(
+            "request_id", lambda: make.search_request() | {"call_id": make.randint(1, 150)}, 300
+        ),
+        "orders": [order | {"o_custkey": make.maybe(make.randint(0, 12))} for order in tables["orders"]],
+        "customer": [
+            {"c_custkey": key, "c_name": make.text(2), "c_mktsegment": make.choice(("MACHINERY", "machinery_2", None))}
+            for key in range(10)
+        ],
+        "lineitem": [
+            {
+                "l_orderkey": make.randint(0, 200),
+                "l_partkey": make.maybe(make.randint(1, 4)),
+                "l_quantity": make.choice((40.0, 45.0, 50.0, None)),
+                "l_returnflag": make.choice(("R", "A", "RR", None)),
+            }
+            for _ in range(500)
+        ],
+    }
     for name, rows in tables.items():
         write_table(folder, name, rows)

@@ -12,35 +12,53 @@ import regex
 
 from shelfscan.errors import RequestError
 from shelfscan.plans.query import Leaf, leaves
-from tests.brute_force.common import DECIMAL, INTEGER, TOKEN, address, dig, grouped, tokens
+from tests.brute_force.common import DECIMAL, INTEGER, TOKEN, address, dig, grouped, json_object, scalars, tokens
 
 TEXTS = ("title", "body", "seller.name")
-KEYWORDS = ("code", "status", "tags", "seller.city", "doc_id", "index_type")
-TYPED = ("price", "stock", "ratings", "active", "published_at")
+KEYWORDS = ("code", "status", "tags", "seller.city", "doc_id", "index_type", "index_name")
+TYPED = ("price", "stock", "ratings", "active", "published_at", "seller.shipping.days", "seller.shipping.fee")
 WORD_KINDS = ("term", "match", "match_phrase")
+JSON_TYPES = {"string": (str,), "number": (int, float), "truth": (bool,)}
+
+
+@cache
+def _undeclared(extra, field):
+    kind, _, wanted = field.partition(":")
+    found = [(".".join(path), value) for path, value in scalars(json_object(extra))]
+    if kind == "any":
+        return [value for path, value in found if wanted == "_all" or f"{path}.".startswith(f"{wanted}.")]
+    return [value for path, value in found if wanted in (path, "_all") and type(value) in JSON_TYPES[kind]]
+
+
+def is_text(field):
+    return field in TEXTS or field.startswith("string:")
+
+
+def is_typed(field):
+    return field in TYPED or field.startswith(("number:", "truth:"))
 
 
 def values(document, field):
-    value = dig(document, field)
+    value = _undeclared(document["extra"], field) if ":" in field else dig(document, field)
     return [one for one in (value if isinstance(value, list) else [value]) if one is not None]
 
 
 def units(document, field):
-    return tokens(dig(document, field)) if field in TEXTS else values(document, field)
+    return tokens(" ".join(values(document, field))) if is_text(field) else values(document, field)
 
 
 def words_of(leaf):
-    return tokens(leaf.value) if leaf.field in TEXTS and leaf.kind != "term" else (leaf.value,)
+    return tokens(leaf.value) if is_text(leaf.field) and leaf.kind != "term" else (leaf.value,)
 
 
 def _typed(text, field, as_end=False):
-    if field == "price" and DECIMAL.fullmatch(text):
+    if field.startswith(("price", "seller.shipping.fee", "number:")) and DECIMAL.fullmatch(text):
         return float(text)
-    if field in ("stock", "ratings"):
+    if field in ("stock", "ratings", "seller.shipping.days"):
         limit = 2**63 if field == "stock" else 2**31
         if DECIMAL.fullmatch(text) if as_end else INTEGER.fullmatch(text) and -limit <= int(text) < limit:
             return Decimal(text)
-    if field == "active" and text in ("true", "false"):
+    if field.startswith(("active", "truth:")) and text in ("true", "false"):
         return text == "true"
     if field == "published_at" and regex.fullmatch(r"\d{4}-\d\d-\d\d([tT]\d\d:\d\d:\d\d)?", text):
         return datetime.fromisoformat(text)
@@ -49,13 +67,17 @@ def _typed(text, field, as_end=False):
     return text
 
 
-def distance(left, right):
-    row = list(range(len(right) + 1))
-    for done, letter in enumerate(left, 1):
-        above, row = row, [done]
+@cache
+def distance(left, right, swaps=False):
+    rows = [list(range(len(right) + 1))]
+    for done, letter in enumerate(left):
+        above, row = rows[-1], [done + 1]
         for at, other in enumerate(right):
             row.append(min(row[at] + 1, above[at + 1] + 1, above[at] + (letter != other)))
-    return row[-1]
+            if swaps and done and at and (letter, left[done - 1]) == (right[at - 1], other):
+                row[-1] = min(row[-1], rows[-2][at - 1] + 1)
+        rows.append(row)
+    return rows[-1][-1]
 
 
 @cache
@@ -68,8 +90,10 @@ def unit_test(leaf):
 
 
 def _unit_test(leaf):
-    if leaf.field not in (*TEXTS, *KEYWORDS, *TYPED) or leaf.kind == "exists":
+    if leaf.kind in ("match_all", "exists"):
         return lambda unit: False
+    if leaf.kind == "match_phrase_prefix":
+        return lambda unit: unit.startswith(words_of(leaf)[-1:])
     if leaf.kind in WORD_KINDS:
         return [_typed(word, leaf.field) for word in words_of(leaf)].__contains__
     if leaf.kind == "range":
@@ -82,7 +106,11 @@ def _unit_test(leaf):
     if leaf.kind == "prefix":
         return lambda unit: unit.startswith(leaf.value)
     if leaf.kind == "fuzzy":
-        return lambda unit: distance(unit, leaf.value) <= leaf.slack
+        return lambda unit: (
+            abs(len(unit) - len(leaf.value)) <= leaf.slack
+            and unit.startswith(leaf.value[: leaf.fixed])
+            and distance(unit, leaf.value, leaf.swaps) <= leaf.slack
+        )
     wildcard = "".join({"*": ".*", "?": "."}.get(letter, regex.escape(letter)) for letter in leaf.value)
     return regex.compile(wildcard if leaf.kind == "wildcard" else leaf.value, regex.DOTALL).fullmatch
 
@@ -92,7 +120,7 @@ def phrase_starts(words, phrase, slack=0):
         places = [
             {
                 place
-                for place in range(max(start + at, 0), start + at + slack + 1)
+                for place in range(max(start + at, 0), min(start + at + slack + 1, len(words)))
                 if words[place : place + 1] == (word,)
             }
             for at, word in enumerate(phrase)
@@ -141,7 +169,8 @@ class Corpus:
             return None
         if group.should and not (should or must or filters):
             return None
-        return {"sum": sum(must + should), "best": max([0.0, *must, *should]), "constant": 1.0}[group.scoring]
+        total, best = sum(must + should), max([0.0, *must, *should])
+        return {"sum": total, "best": best + group.tie_breaker * (total - best), "constant": 1.0}[group.scoring]
 
     def _leaf_score(self, leaf, document):
         if leaf.kind in ("match_all", "exists"):
@@ -149,7 +178,8 @@ class Corpus:
         found = units(document, leaf.field)
         if not any(map(unit_test(leaf), found)):
             return None
-        if leaf.kind not in WORD_KINDS or leaf.field in TYPED:
+        is_open_phrase = leaf.kind == "match_phrase_prefix" and len(words_of(leaf)) > 1
+        if not (leaf.kind in WORD_KINDS or is_open_phrase) or is_typed(leaf.field):
             return 1.0
         count, mean_length, holders = self.peers(document["index_name"], leaf.field)
 
@@ -157,9 +187,12 @@ class Corpus:
             return math.log(1 + (count - holders[word] + 0.5) / (holders[word] + 0.5))
 
         def weight(tf):
-            return 2.2 * tf / (tf + 1.2 * (0.25 + 0.75 * len(found) / mean_length)) if leaf.field in TEXTS else 1
+            return 2.2 * tf / (tf + 1.2 * (0.25 + 0.75 * len(found) / mean_length)) if is_text(leaf.field) else 1
 
-        if leaf.kind == "match_phrase" and leaf.field in TEXTS:
+        if is_open_phrase:
+            tf = len(regex.findall(f" {' '.join(words_of(leaf))}", f" {' '.join(found)}", overlapped=True))
+            return sum(map(rarity, words_of(leaf)[:-1])) * weight(tf) if tf else None
+        if leaf.kind == "match_phrase" and is_text(leaf.field):
             tf = len(phrase_starts(found, words_of(leaf), leaf.slack))
             return sum(map(rarity, words_of(leaf))) * weight(tf) if tf else None
         return sum(rarity(word) * weight(found.count(word)) for word in words_of(leaf))

@@ -8,11 +8,9 @@ import regex
 
 from shelfscan.errors import RequestError
 from shelfscan.plans.query import EVERYTHING, NOTHING, Group, Leaf
-from shelfscan.plans.raw_query import read_raw_request
-from shelfscan.plans.request import clause_query
-from tests.brute_force.common import TOKEN, address, dig, json_object, tokens
+from tests.brute_force.common import TOKEN, address, dig, grouped, json_object, scalars, tokens
 from tests.brute_force.matching import KEYWORDS, TEXTS, TYPED, Corpus, in_order, marked_places, unit_test, wrapped
-from tests.brute_force.writes import scalars
+from tests.brute_force.reading import bound, clause_query, on_field, raw_query
 
 LISTS = ("must", "should", "must_not")
 WORDS = ("title", "body")
@@ -113,13 +111,25 @@ def batch_query_string_search(tables):
         yield query["query_id"], group and len(corpus.hits(group, [query["index_name"]]))
 
 
-def query_string_full_grammar(tables):
+def _ranked_strings(tables, queries):
     corpus = Corpus(tables.rows("stored_docs"))
-    for query, text in _search_strings(tables):
+    for query in queries:
+        answer = True, None, None, None
         with suppress(RequestError):
-            hits = corpus.hits(clause_query("query_string", query["field_name"], text), [query["index_name"]])
-            for hit_no, hit in enumerate(in_order(hits, BY_SCORE)[:10], 1):
-                yield query["query_id"], hit_no, *address(hit)[1:], hit["score"], len(hits)
+            read = clause_query("query_string", query["field_name"], (query["field_value"] or "").lower())
+            hits = in_order(corpus.hits(read, [query["index_name"]]), BY_SCORE)
+            answer = False, len(hits), ["/".join(address(hit)[1:]) for hit in hits[:10]], [
+                hit["score"] for hit in hits[:10]
+            ]
+        yield query["query_id"], *answer
+
+
+def query_string_full_grammar(tables):
+    return _ranked_strings(tables, [query for query, _ in _search_strings(tables)])
+
+
+def rank_expert_strings(tables):
+    return _ranked_strings(tables, tables.calls("search_strings"))
 
 
 def _clauses(request):
@@ -254,15 +264,10 @@ def _plain_form(form, kinds):
                 ):
                     return Leaf(kind, field, value)
                 case "range", "price" | "stock" as field, dict(bounds):
-                    return Group(must=[_bound(field, name, value) for name, value in bounds.items()])
+                    return Group(must=[on_field(bound(name, value), field) for name, value in bounds.items()])
     raise RequestError(form)
 
 
-def _bound(field, name, value):
-    side, written = "low" if name.startswith("g") else "high", f"{value:f}" if isinstance(value, float) else str(value)
-    return Leaf("range", field, **{side: written, f"include_{side}": name.endswith("e")})
-
-
 def _plain_raw(tables, kinds):
     corpus = Corpus(tables.rows("stored_docs"))
     for request in tables.calls("search_requests"):
@@ -298,18 +303,37 @@ def delete_by_query(tables):
     return ((*at, at in first, first.get(at)) for at in tables.store())
 
 
-def _served(tables, chosen):
+def raw_hits(corpus, body, index_names, index_types):
+    """All hits of a parsed raw body, by address."""
+    if body is None:
+        raise RequestError("not a JSON object")
+    query, passing = (raw_query(body.get(part, {"match_all": {}})) for part in ("query", "post_filter"))
+    hits = corpus.hits(Group(must=[query], filter=[passing]), index_names, index_types)
+    return [hit for hit in hits if round(hit["score"], 6) >= float(body.get("min_score", 0))]
+
+
+def raw_page(body, hits, request=None):
+    """The page of a raw body's hits, under the request's sort and paging if it has any."""
+    own = [
+        (field, "desc" in (way, dig(way, "order"))) for entry in body.get("sort", ()) for field, way in entry.items()
+    ]
+    sort = (request and _sort(request)) or own or BY_SCORE
+    if not all(field in (*KEYWORDS, *TYPED, "_score") for field, _ in sort):
+        raise RequestError(sort)
+    return _page(request, in_order(hits, sort), body.get("from"), body.get("size"))
+
+
+def _served(tables, chosen, log="search_requests"):
     """Each chosen request with its query, total and page; all three are None if it is refused."""
     corpus = Corpus(tables.rows("stored_docs"))
-    for request in filter(chosen, tables.calls("search_requests")):
-        answer = None, None, None
+    for request in filter(chosen, tables.calls(log)):
+        answer, scope = (None, None, None), (request["index_names"], request["index_types"])
         with suppress(RequestError):
-            raw = None if request["raw_query"] is None else read_raw_request(request["raw_query"], TEXTS)
-            query = raw.query if raw else _clause_group(request)
-            sort = _sort(request) or (raw and raw.sort) or BY_SCORE
-            if _verdict(request) == "ok" and all(field in (*KEYWORDS, *TYPED, "_score") for field, _ in sort):
-                hits = in_order(corpus.hits(query, request["index_names"], request["index_types"]), sort)
-                answer = query, len(hits), _page(request, hits, raw and raw.skip, raw and raw.size)
+            is_raw = request["raw_query"] is not None
+            body, query = (json_object(request["raw_query"]), EVERYTHING) if is_raw else ({}, _clause_group(request))
+            if _verdict(request) == "ok":
+                hits = raw_hits(corpus, body, *scope) if is_raw else corpus.hits(query, *scope)
+                answer = query, len(hits), raw_page(body, hits, request)
         yield request, *answer
 
 
@@ -342,13 +366,40 @@ def highlight_fragments(tables):
             yield request["request_id"], hit_no, *address(hit), field, *_passages(request, query, hit)
 
 
+def _marked(request, query, hit):
+    field = dig(request, "highlight.field_name")
+    text = dig(hit, field) if _is_highlighted(request) and field in TEXTS else None
+    return text and wrapped(text, marked_places(text, query, field), *_tags(request))
+
+
+def _page_count(request, total):
+    size = max(dig(request, "paging.page_size") or 0, 0) or 20
+    return -(-total // size) if total is not None and dig(request, "paging.enabled") else None
+
+
+def composite_responses(tables):
+    """Per call None if it fails, else its page figures and the title and body of each hit in its sections."""
+
+    def texts(request, query, _, page):
+        shown = (
+            hit | {dig(request, "highlight.field_name"): text} if (text := _marked(request, query, hit)) else hit
+            for _, hit in page
+        )
+        return [(hit["title"], hit["body"]) for hit in shown]
+
+    for call_id, served in grouped(_served(tables, bool, "composite_requests"), lambda one: one[0]["call_id"]).items():
+        (request, _, total, _), response = served[0], None
+        if all(query for _, query, _, _ in served):
+            response = {"data": texts(*served[0])} | {"data_att": texts(*last) for last in served[1:][-1:]}
+            response |= {"page": (total, _page_count(request, total))} if dig(request, "paging.enabled") else {}
+        yield call_id, response
+
+
 def serve_search_requests(tables):
     for request, query, total, page in _served(tables, lambda _: True):
-        size = max(dig(request, "paging.page_size") or 0, 0) or 20
-        total_page = -(-total // size) if query and dig(request, "paging.enabled") else None
-        figures = request["request_id"], query is None, total, total_page
+        figures = request["request_id"], query is None, total, _page_count(request, total)
         for hit_no, hit in page or ():
-            yield *figures, hit_no, *address(hit), hit["score"], _passages(request, query, hit)[1]
+            yield *figures, hit_no, *address(hit), hit["score"], _marked(request, query, hit)
         if not page:
             yield *figures, *[None] * 6
 
@@ -362,7 +413,7 @@ def raw_query_full_language(tables):
     for purge in tables.calls("purge_requests"):
         total = None
         with suppress(RequestError):
-            query = read_raw_request(purge["raw_query"] or "", TEXTS).query
+            query = raw_query(dig(json_object(purge["raw_query"]), "query"))
             found = set(map(address, corpus.hits(query, [purge["index_name"]], [purge["index_type"]])))
             total = len(found - deleted)
             deleted |= found

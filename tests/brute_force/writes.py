@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections import Counter
+from copy import deepcopy
 from datetime import datetime, timedelta
 
 import regex
 
-from tests.brute_force.common import DECIMAL, INTEGER, address, dig, grouped, json_object, string, tokens
+from tests.brute_force.common import DECIMAL, INTEGER, address, dig, grouped, json_object, scalars, string, tokens
 
 
 def read_price(value):
@@ -89,6 +90,7 @@ def as_stored(at, document):
         "stock": _stock(document.get("stock")),
         "published_at": published_at if isinstance(published_at, datetime) else _published_at(published_at),
         "seller": {"name": string(dig(document, "seller.name"))},
+        "extra": document.get("extra"),
     }
 
 
@@ -209,7 +211,9 @@ def manage_indexes(tables):
             yield command["command_id"], name, op, succeeded, name in existing
 
 
-def put_mappings(tables):
+def _mapping_history(tables):
+    """After each command, its id and each collection's fields by type, with their type, origin and conflicts."""
+
     def declared(entry, path):
         if isinstance(dig(entry, "properties"), dict):
             for name, member in entry["properties"].items():
@@ -233,19 +237,100 @@ def put_mappings(tables):
                 known[path][2] += 1
             for path in () if clashes else offered:
                 known.setdefault(path, [offered[path], command["command_id"], 0])
-    for name, types in collections.items():
+        yield command["command_id"], name, deepcopy(collections.get(name, {}))
+
+
+def put_mappings(tables):
+    for name, types in {name: types for _, name, types in _mapping_history(tables)}.items():
         yield from (
             (name, index_type, path, *facts) for index_type, known in types.items() for path, facts in known.items()
         )
 
 
-def scalars(value, path=()):
-    """Every string, number and truth value in parsed JSON, with the keys that lead to it."""
-    if isinstance(value, dict):
-        return [found for name, member in value.items() for found in scalars(member, (*path, name))]
-    if isinstance(value, list):
-        return [found for element in value for found in scalars(element, path)]
-    return [] if value is None else [(path, value)]
+FITS = {
+    **dict.fromkeys(("text", "keyword"), lambda value: not isinstance(value, dict)),
+    "double": lambda value: read_price(value) is not None,
+    "long": lambda value: _stock(value) is not None,
+    "integer": lambda value: _stock(value) is not None and -(2**31) <= _stock(value) < 2**31,
+    "boolean": lambda value: _active(value) is not None,
+    "date": lambda value: type(value) is int or _published_at(value) is not None,
+}
+
+
+def misfit_finder(tables):
+    """A function from a call, its id and its document to the least path that does not fit the mapping then."""
+    history = grouped(_mapping_history(tables), lambda entry: entry[1])
+
+    def at_path(value, path):
+        if isinstance(value, list):
+            return [found for element in value for found in at_path(element, path)]
+        return [] if value is None else at_path(dig(value, path[0]), path[1:]) if path else [value]
+
+    def least_misfit(call, call_id, document):
+        types = [{}, *(types for command_id, _, types in history[call["index_name"]] if command_id <= call_id)][-1]
+        known = [(path, FITS[kind]) for path, (kind, *_) in types.get(call["index_type"], {}).items() if kind in FITS]
+        return min(
+            (path for path, fits in known if not all(map(fits, at_path(document, path.split("."))))), default=None
+        )
+
+    return least_misfit
+
+
+def load_under_mappings(tables):
+    least_misfit = misfit_finder(tables)
+    for line in read_lines(tables):
+        if line["doc_id"] is None:
+            yield line["line_id"], "bad_json" if line["document"] is None else "no_id", None
+        else:
+            path = least_misfit(line, line["line_id"], line["document"])
+            yield line["line_id"], "bad_field" if path else "loaded", path
+
+
+def search_under_mappings(tables):
+    kinds = {row[:3]: row[3] for row in put_mappings(tables)}
+    collections = grouped(sorted(tables.rows("stored_docs"), key=address), lambda document: document["index_name"])
+
+    def units(document, field):
+        held = [value for _, value in scalars(dig(document, field))]
+        return {"text": tokens(" ".join(held)), "keyword": held}.get(
+            kinds.get((*address(document)[:2], field), "text"), ()
+        )
+
+    for query in tables.calls("field_queries"):
+        field, value = query["field_name"], (query["field_value"] or "").lower()
+        passes = {"term": str.__eq__, "prefix": str.startswith}.get(query["query_type"])
+        if passes and field in ("title", "body", "code", "status", "tags", "seller.name", "seller.city"):
+            hits = [
+                one
+                for one in collections[query["index_name"]]
+                if any(passes(unit, value) for unit in units(one, field))
+            ]
+            yield query["query_id"], len(hits), ["/".join(address(hit)[1:]) for hit in hits[:10]]
+
+
+def upsert_documents(tables):
+    store, created, updates = tables.store(), {}, Counter()
+    for call in tables.calls("doc_upserts"):
+        at, payload = address(call), json_object(call["payload"])
+        if call["doc_id"] is not None and isinstance(dig(payload, "doc"), dict):
+            new = payload["doc"] if payload.get("doc_as_upsert") is True else payload.get("upsert")
+            if at in store:
+                store[at], updates[at] = merged(store[at], payload["doc"]), updates[at] + 1
+            elif isinstance(new, dict):
+                store[at], created[at] = new, call["upsert_id"]
+    return ((*at, created.get(at), updates[at], *summary(at, document)[4:]) for at, document in store.items())
+
+
+def save_nested_records(tables):
+    customers = {customer["c_custkey"]: customer for customer in tables.rows("customer")}
+    lines_by_order = grouped(tables.rows("lineitem"), lambda line: line["l_orderkey"])
+    for order in tables.rows("orders"):
+        customer, lines = customers.get(order["o_custkey"]), lines_by_order[order["o_orderkey"]]
+        is_returned = any("r" in tokens(line["l_returnflag"]) for line in lines)
+        is_large = any(40 < (line["l_quantity"] or 0) < 50 for line in lines)
+        if is_returned and is_large and "machinery" not in tokens(dig(customer, "c_mktsegment")):
+            parts = sorted(line["l_partkey"] for line in lines if line["l_partkey"] is not None)
+            yield str(order["o_orderkey"]), order["o_totalprice"], dig(customer, "c_name"), len(lines), parts
 
 
 def infer_mappings(tables):

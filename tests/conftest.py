@@ -10,9 +10,11 @@ import pytest
 
 from shelfscan import build_session
 from shelfscan.cli import JOBS
-from tests.awkward_tables import write_awkward_tables
+from tests.awkward_tables import write_awkward_tables, write_table
 from tests.brute_force.common import Tables
 
+SHOP = {"index_name": "shop", "index_type": "product"}
+
 
 def pytest_addoption(parser):
     parser.addoption(
@@ -66,6 +68,23 @@ def tables(open_dataset, dataset):
     return open_dataset(dataset)
 
 
+@pytest.fixture
+def given(spark, tmp_path):
+    """Write input tables, whose rows default to the products of one shop, and return their folder."""
+
+    def write(**tables):
+        for name, rows in tables.items():
+            write_table(tmp_path, name, [SHOP | row for row in rows])
+        return str(tmp_path)
+
+    return write
+
+
+@pytest.fixture
+def output(tmp_path):
+    return str(tmp_path / "output")
+
+
 @pytest.fixture(scope="module")
 def job_runs(request, spark, open_dataset):
     """Start the jobs of all selected tests of a module. Small jobs leave most cores idle, so several run at once."""

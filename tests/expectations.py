@@ -16,15 +16,17 @@ from shelfscan.cli import JOBS
 from shelfscan.errors import RequestError
 from shelfscan.jobs import statements
 from shelfscan.plans.query import EVERYTHING, Leaf
-from shelfscan.plans.raw_query import read_raw_request
 from shelfscan.schema import CONTENT
-from tests.brute_force import searches, writes
-from tests.brute_force.common import address, dig, grouped, json_object, string, tokens
-from tests.brute_force.matching import TEXTS, Corpus
+from tests.brute_force import raw_requests, searches, writes
+from tests.brute_force.common import address, dig, grouped, json_object, scalars, string, tokens
+from tests.brute_force.matching import Corpus
+from tests.brute_force.reading import raw_query
 from tests.support import assert_same_rows
 
 STATEMENTS = statements()
-MODELS = {name: model for module in (searches, writes) for name, model in vars(module).items() if name in JOBS}
+MODELS = {
+    name: model for module in (searches, raw_requests, writes) for name, model in vars(module).items() if name in JOBS
+}
 
 
 def _equals_its_statement(job, rows, tables):
@@ -80,12 +82,32 @@ def _exported_json_reads_back_as_the_document(rows, tables):
     )
 
 
+def _filtered_sources_hold_just_the_chosen_values(rows, tables):
+    expected = {tuple(row[:3]): row[3] for row in raw_requests.listed_sources(tables)}
+    assert sorted(tuple(row.values())[:3] for row in rows) == sorted(expected)
+    for *key, paths, value_count, source in (row.values() for row in rows):
+        left = expected[tuple(key)]
+        assert (paths, value_count) == (sorted({path for path, _ in left}), len(left))
+        assert Counter((".".join(path), value) for path, value in scalars(json.loads(source))) == Counter(left)
+
+
+def _each_call_has_its_sections_or_a_fault(rows, tables):
+    def summary(response):
+        page = response.pop("page", None)
+        sections = {name: [(hit.get("title"), hit.get("body")) for hit in hits] for name, hits in response.items()}
+        return sections | ({"page": (page["total_num"], page["total_page"])} if page else {})
+
+    found = [(row["call_id"], None if row["fault"] else summary(json.loads(row["response"]))) for row in rows]
+    assert sorted(found) == sorted(searches.composite_responses(tables))
+
+
 def _all_logs_replayed_together_equal_one_call_after_the_other(rows, tables):
-    store = tables.store()
+    store, least_misfit = tables.store(), writes.misfit_finder(tables)
 
     def write(call):
-        generated = f"auto-{call['write_id']}" if call["op"] == "save" else None
-        writes.apply_write(store, call | {"doc_id": generated if call["doc_id"] is None else call["doc_id"]})
+        generated, payload = f"auto-{call['write_id']}" if call["op"] == "save" else None, json_object(call["payload"])
+        if not least_misfit(call, call["write_id"], {"save": payload, "update": dig(payload, "doc")}.get(call["op"])):
+            writes.apply_write(store, call | {"doc_id": generated if call["doc_id"] is None else call["doc_id"]})
 
     def remove(query, call, index_types=()):
         held = [writes.as_stored(at, document) for at, document in store.items() if at[0] == call["index_name"]]
@@ -94,7 +116,7 @@ def _all_logs_replayed_together_equal_one_call_after_the_other(rows, tables):
 
     def purge(call):
         with suppress(RequestError):
-            remove(read_raw_request(call["raw_query"] or "", TEXTS).query, call, [call["index_type"]])
+            remove(raw_query(dig(json_object(call["raw_query"]), "query")), call, [call["index_type"]])
 
     lines = [line | {"write_id": line["line_id"], "op": "save"} for line in writes.read_lines(tables) if line["doc_id"]]
     calls = [(call["write_id"], write, call) for call in lines + tables.calls("doc_writes")]
@@ -175,7 +197,8 @@ def _nearly_best_hits_have_true_scores_close_to_the_best(rows, tables):
     assert sum(verdicts) >= 0.9 * len(verdicts)
 
 
-def _learned_scores_beat_counting_words_on_later_searches(rows, tables):
+def learned_agreement(rows, tables):
+    """Check the rows, and count the graded ``couples`` and the points of the ``model`` and of counting ``words``."""
     store, asked = tables.store(), {search["search_id"]: search for search in tables.calls("text_searches")}
     later = {search_id for search_id, search in asked.items() if search["sent_at"].isoformat() >= "2025-03-22"}
     graded = [
@@ -198,7 +221,7 @@ def _learned_scores_beat_counting_words_on_later_searches(rows, tables):
                 points["couples"] += 1
                 for name, score in (("model", lambda row: row["score"]), ("words", words_in_title)):
                     points[name] += (score(higher) > score(lower)) + (score(higher) >= score(lower))
-    assert points["couples"] < 1000 or points["model"] > points["words"]
+    return points
 
 
 OWN_CHECKS = {
@@ -210,7 +233,9 @@ OWN_CHECKS = {
     "approx_vocabulary_size": _estimated_vocabularies_are_close,
     "approx_search_latency": _percentiles_are_logged_values_near_their_place,
     "approx_top_hits": _nearly_best_hits_have_true_scores_close_to_the_best,
-    "learn_to_rank": _learned_scores_beat_counting_words_on_later_searches,
+    "learn_to_rank": learned_agreement,
+    "raw_source_filtering": _filtered_sources_hold_just_the_chosen_values,
+    "serve_composite_calls": _each_call_has_its_sections_or_a_fault,
 }
 
 

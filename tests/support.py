@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+import uuid
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
 import pytest
@@ -21,6 +22,8 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
         return repr(exact), [value for value in row if isinstance(value, float)]
 
     def same(left: object, right: object) -> bool:
+        if isinstance(left, list) and isinstance(right, list):
+            return len(left) == len(right) and all(map(same, left, right))
         both_floats = isinstance(left, float) and isinstance(right, float)
         return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-12) if both_floats else left == right
 
@@ -81,6 +84,17 @@ def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def counted_jobs(spark: SparkSession) -> Iterator[Callable[[], int]]:
+    """Give a function that tells how many Spark jobs the block has started."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield lambda: len(context.statusTracker().getJobIdsForGroup(group))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+
+
 @contextmanager
 def stopped_at_write(table: str, after: int) -> Iterator[None]:
     """Expect the block to be stopped as soon as it has written that many versions of the table."""

@@ -6,12 +6,10 @@ import json
 
 import pytest
 
-from shelfscan import Kind
 from shelfscan.functions.json_tree import value_types
 from shelfscan.operators import serving, sharding
 from shelfscan.operators.batch import SearchBatch
 from shelfscan.plans.request_table import typed_searches
-from shelfscan.schema import DOCUMENTS
 from tests.support import frame, skewed_store
 
 
@@ -35,7 +33,8 @@ def test_unusual_requests_neither_fail_nor_disturb_each_other(spark):
         # Half a surrogate pair, made up for the test.
         ({"term": {"code": "\ud83d"}}, 0),
         ({"regexp": {"code": "(x"}}, None),
-        ({"prefix": {"box.width": "1"}}, None),
+        ({"prefix": {"box.width": "1"}}, 0),
+        ({"prefix": {"price": "1"}}, None),
     ]
     stored = [
         {"doc_id": "1", "status": "live", "extra": '{"color": ["dark red"], "box": [{"width": 1}, {"width": 3}]}'},
@@ -46,8 +45,7 @@ def test_unusual_requests_neither_fail_nor_disturb_each_other(spark):
         {"request_id": at, "index_names": [], "index_types": [], "raw_query": json.dumps({"query": form})}
         for at, (form, _) in enumerate(forms)
     )
-    mapping = DOCUMENTS.with_undeclared({"color": Kind.TEXT, "box.width": Kind.DOUBLE})
-    answers = serving.answer(frame(spark, "stored_docs", stored), frame(spark, "search_requests", requests), mapping)
+    answers = serving.answer(frame(spark, "stored_docs", stored), frame(spark, "search_requests", requests))
     totals = dict(answers.requests.select("request_id", "total").collect())
     assert totals == {at: total for at, (_, total) in enumerate(forms)}
 

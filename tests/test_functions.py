@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from shelfscan.functions import patterns
 from shelfscan.functions.json_read import json_id, json_object, json_string
 from shelfscan.functions.json_write import document_json
+from shelfscan.functions.nesting import parse_object
 from shelfscan.functions.text import term_frequencies, tokenize, tokens
 from tests.awkward_tables import GAPS, WORDS
 from tests.brute_force.matching import distance
 
-SHAPES = ["<0", "<1", "<2", "<3", ">1", ">2", ">3", f"~{patterns.SAMPLE_LENGTH}"]
+SHAPES = ["<0", "<1", "<2", "<3", ">1", ">2", ">3", "+2", "+3", f"~{patterns.SAMPLE_LENGTH}"]
 
 
 def strings(alphabet, longest):
@@ -79,12 +80,35 @@ def test_fuzzy_anchors_lose_no_term_within_reach(spark, edits):
         spark, terms, terms, lambda word, term: shares_anchor(patterns.fuzzy_anchors(word, F.lit(edits)), term)
     )
     for word, candidates in found.items():
-        assert {term for term in terms if distance(word, term) <= edits} <= set(candidates), word
+        assert {term for term in terms if distance(word, term, swaps=True) <= edits} <= set(candidates), word
+
+
+@pytest.mark.parametrize("edits", [1, 2])
+def test_swapping_neighbours_is_one_edit_and_nothing_is_edited_twice(spark, edits):
+    terms = strings("ab𝐚", 4) + ["abcdef", "badcef", "bacdfe", "badcfe", "xbacdef", "abdcf", "cabdef"]
+    found = terms_where(
+        spark, terms, terms, lambda word, term: patterns.within_swapping_edits(word, term, F.lit(edits))
+    )
+    assert found == {word: [term for term in terms if distance(word, term, swaps=True) <= edits] for word in terms}
+
+
+def test_patterns_that_are_open_at_both_ends_are_anchored_inside(spark):
+    anchors = patterns.wildcard_anchors(F.lit("*abc*")), patterns.regexp_anchors(F.lit(".*abc|.{12}xyz?"))
+    assert spark.range(1).select(*anchors).first() == (["+abc"], ["+abc", "+xy"])
+
+
+@pytest.mark.parametrize("core", ['{"a": "]\\"[", "b": [1.5, {}]}', "NaN", "[1}", "[] []", '{[]: 1}', "-[]", '"open'])
+def test_json_is_judged_alike_at_any_depth(core):
+    shallow, deep = parse_object('{"a":' + core + "}"), parse_object('{"a":' * 30_000 + core + "}" * 30_000)
+    for _ in range(29_999):
+        deep = deep and deep["a"]
+    assert deep == shallow
 
 
 def test_a_repeated_key_keeps_its_last_value(spark):
-    entries = json_object(F.lit('{"id": 1, "title": "old", "id": 2, "title": "new"}'))
-    assert spark.range(1).select(json_id(entries["id"]), json_string(entries["title"])).first() == ("2", "new")
+    text = F.lit('{"id": 1, "title": "old", "id": 2, "title": "new"}')
+    entries = json_object(text)
+    assert spark.range(1).select(json_id(text, entries, "id"), json_string(entries["title"])).first() == ("2", "new")
 
 
 def test_whole_numbers_are_written_as_integers_in_any_schema(spark):

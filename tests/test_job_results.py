@@ -5,9 +5,16 @@ from __future__ import annotations
 import pytest
 
 from shelfscan.cli import JOBS
-from tests.expectations import assert_right_result
+from tests.expectations import assert_right_result, learned_agreement
 
 
 @pytest.mark.parametrize("job", JOBS)
 def test_job_returns_the_right_rows(job, rows, tables):
     assert_right_result(job, rows, tables)
+
+
+@pytest.mark.parametrize("dataset", ["sf0.1"])
+@pytest.mark.parametrize("job", ["learn_to_rank"])
+def test_learned_scores_beat_counting_words_on_later_searches(job, rows, tables):
+    points = learned_agreement(rows, tables)
+    assert points["couples"] >= 1000 and points["model"] > points["words"]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 import re
 from datetime import datetime
 
@@ -12,32 +13,14 @@ from pyspark.sql import types as T
 
 from shelfscan import MappingError, cli
 from shelfscan.jobs import lookups, quality, requests, schemas, statistics, text_searches, writes
+from shelfscan.operators import responses
 from shelfscan.operators.mappings import declared_schema, extend_schema
 from shelfscan.schema import KEYWORD
 from shelfscan.sources.tables import read_table
 from shelfscan.sources.versions import IncrementalTable, VersionedTable
 from shelfscan.sources.workspace import Workspace
 from tests.awkward_tables import write_table
-from tests.support import assert_same_rows, planned, stopped_at_write
-
-SHOP = {"index_name": "shop", "index_type": "product"}
-
-
-@pytest.fixture
-def given(spark, tmp_path):
-    """Write input tables, whose rows default to the products of one shop, and return their folder."""
-
-    def write(**tables):
-        for name, rows in tables.items():
-            write_table(tmp_path, name, [SHOP | row for row in rows])
-        return str(tmp_path)
-
-    return write
-
-
-@pytest.fixture
-def output(tmp_path):
-    return str(tmp_path / "output")
+from tests.support import assert_same_rows, counted_jobs, planned, stopped_at_write
 
 
 def test_a_failed_write_leaves_the_last_version_readable(spark, output):
@@ -77,6 +60,23 @@ def test_files_that_arrive_during_a_run_are_not_taken_for_done(spark, tmp_path,
     assert late.publish("copy", late.read("numbers")).count() == 2
 
 
+def test_a_file_that_is_overwritten_at_the_same_size_is_read_again(spark, tmp_path, given, output):
+    folder, part = given(doc_writes=[]), tmp_path / "stored_docs.parquet"
+    part.mkdir()
+    for second, title in enumerate(("old", "new")):
+        write_table(part, "stored_docs", [{"doc_id": "1", "title": title}], file_name="part")
+        os.utime(part / "part.parquet", (second, second))
+        assert writes.delete_documents(spark, folder, output).first().title == title
+
+
+def test_analyzed_documents_are_reused_for_new_searches(spark, given, output):
+    given(stored_docs=[{"doc_id": "1", "body": "oak"}, {"doc_id": "2", "body": "lamp"}])
+    for word, doc_id in (("oak", "1"), ("lamp", "2")):
+        folder = given(text_searches=[{"search_id": 1, "search_text": word}])
+        assert text_searches.search_analyzed_documents(spark, folder, output).first().doc_id == doc_id
+    assert len(list(VersionedTable(spark, f"{output}/analyzed_docs").newest_first())) == 1
+
+
 def test_a_bulk_save_keeps_all_fields_and_its_output_is_the_next_input(spark, given, output):
     payload = {"id": 7, "tags": "lone", "stock": "12", "published_at": 0, "seller": {"city": "x"}, "box": {"a": [1]}}
     lines = [{"line_id": 1, "payload": json.dumps(payload)}, *[{"line_id": 2, "payload": "{}"}] * 2, {"line_id": 3}]
@@ -144,6 +144,20 @@ def test_a_rejected_mapping_does_not_block_later_ones(spark, given, output):
     assert sorted(refused.collect()) == [(1, "type_conflict: a"), (3, "type_conflict: c")]
 
 
+def test_a_longer_chain_of_conflicts_takes_no_more_jobs(spark, given):
+    def jobs_for(length):
+        offers = [{f"f{at}": {"type": "long"}, f"f{at + 1}": {"type": "text"}} for at in range(length)]
+        commands = [
+            {"command_id": at, "op": "put_mapping" if at else "create", "mappings": json.dumps({"properties": offer})}
+            for at, offer in enumerate(offers)
+        ]
+        with counted_jobs(spark) as count:
+            assert schemas.put_mappings(spark, given(index_commands=commands)).count() == length
+        return count()
+
+    assert jobs_for(40) <= jobs_for(2) + 3
+
+
 @pytest.mark.parametrize("mappings", ["{", "{}", '{"type": "text"}', '{"properties": {"a": {"type": "money"}}}'])
 def test_a_malformed_schema_is_refused_before_anything_is_written(spark, tmp_path, output, mappings):
     with pytest.raises(MappingError):
@@ -194,8 +208,8 @@ def test_every_call_gets_a_response_even_an_empty_one(spark, given, output):
         spark, given(stored_docs=[{"doc_id": "1", "title": "lamp"}], text_searches=log), output
     )
     page = {"page_num": 9, "page_size": 1, "total_num": 1, "total_page": 1}
-    responses = {call_id: json.loads(text) for call_id, text in read_table(spark, output, "responses").collect()}
-    assert responses == {1: {"page": page, "data": [], "data_att": [{"title": "lamp"}]}, 4: {"data": []}}
+    answered = {call_id: json.loads(text) for call_id, _, text in read_table(spark, output, "responses").collect()}
+    assert answered == {1: {"page": page, "data": [], "data_att": [{"title": "lamp"}]}, 4: {"data": []}}
 
 
 def test_served_responses_hold_marked_documents(spark, given, output):
@@ -205,11 +219,40 @@ def test_served_responses_hold_marked_documents(spark, given, output):
     stored = [{"doc_id": "1", "price": 2.0, "seller": {"name": "Oak & Co"}}]
     requests.serve_search_requests(spark, given(stored_docs=stored, search_requests=log), output)
     assert read_table(spark, output, "responses").collect() == [
-        (1, '{"data":[{"price":2,"seller":{"name":"<b>Oak</b> & Co"}}]}')
+        (1, 0, '{"data":[{"price":2,"seller":{"name":"<b>Oak</b> & Co"}}]}')
     ]
     assert read_table(spark, output, "rejected").collect() == [(2, None, "no_fields")]
 
 
+def test_a_large_response_is_written_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(responses, "HITS_PER_PART", 3)
+    sections = spark.sql(
+        """SELECT 7 AS call_id, *, if(request_id = 1, named_struct('page_num', 2, 'page_size', 5), NULL) AS paging
+           FROM VALUES (1, 'data', 9L, 5L, 5L), (2, 'data_att', 3L, 0L, 10L)
+           AS (request_id, section, total, skip, size)"""
+    )
+    hits = sections.selectExpr("request_id", "explode(sequence(skip + 1, total)) AS hit_no")
+    parts = responses.response_parts(
+        sections, hits.withColumn("source", F.expr("string(hit_no)")), "call_id", "request_id"
+    )
+    numbers, texts = zip(*sorted(parts.select("part_no", "response").collect()))
+    page = {"page_num": 2, "page_size": 5, "total_num": 9, "total_page": 2}
+    assert numbers == (0, 1, 2, 3) and json.loads("".join(texts)) == {
+        "page": page, "data": [6, 7, 8, 9], "data_att": [1, 2, 3]
+    }
+
+
+def test_nested_records_are_saved_with_the_schema_and_id_asked_for(spark, awkward, output):
+    record = "o_orderkey bigint, lines array<struct<l_quantity: double>>"
+    request = {"must": [{"field": "lines.l_quantity", "value": 45}]}
+    hits = writes.save_nested_records(spark, awkward.folder, output, record, "o_orderkey", request)
+    expected = {str(line["l_orderkey"]) for line in awkward.rows("lineitem") if line["l_quantity"] == 45}
+    assert sorted(row.doc_id for row in hits.collect()) == sorted(expected)
+    assert read_table(spark, output, "order_docs").dtypes[3:] == [
+        ("o_orderkey", "bigint"), ("lines", "array<struct<l_quantity:double>>")
+    ]
+
+
 def test_later_grades_do_not_influence_learned_scores(spark, awkward, given):
     later = {
         search["search_id"] for search in awkward.rows("text_searches") if search["sent_at"] >= datetime(2025, 3, 22)

@@ -23,11 +23,13 @@ def word(value, field="body", **details):
 
 
 def raw(form, **options):
-    return read_raw_request(json.dumps({"query": form} | options), ["title", "body"])
+    return read_raw_request(json.dumps({"query": form} | options), DOCUMENTS)
 
 
 def test_a_value_passes_down_its_own_list_only():
-    query = query_of(value="Start", must=[Clause("a"), Clause("b", "Own"), Clause("c")], should=[Clause("d")])
+    query = query_of(
+        value="Start", must=[Clause("title"), Clause("body", "Own"), Clause("code")], should=[Clause("tags")]
+    )
     assert [leaf.value for leaf in (*query.must, *query.should)] == ["start", "own", "own", "start"]
 
 
@@ -38,7 +40,7 @@ def test_values_are_lower_cased_except_patterns_or_on_request():
 
 
 def test_python_values_are_written_as_plain_text():
-    clauses = [Clause("x", value) for value in (None, False, 0, 1e-7, date(2024, 6, 1))]
+    clauses = [Clause("code", value) for value in (None, False, 0, 1e-7, date(2024, 6, 1))]
     assert [leaf.value for leaf in query_of(must=clauses).must] == ["", "false", "0", "0.0000001", "2024-06-01"]
 
 
@@ -47,9 +49,9 @@ def test_match_all_overrides_everything_even_from_must_not():
 
 
 def test_field_lists_are_trimmed_and_extra_range_pieces_ignored():
-    listed, ranged = query_of(must=[Clause("title, body,", "x", "multi_match"), Clause("n", "1#2#3", "range")]).must
+    listed, ranged = query_of(must=[Clause("title, body,", "x", "multi_match"), Clause("stock", "1#2#3", "range")]).must
     assert [leaf.field for leaf in listed.should] == ["title", "body"]
-    assert ranged == Leaf("range", "n", low="1", high="2")
+    assert ranged == Leaf("range", "stock", low="1", high="2")
 
 
 @pytest.mark.parametrize(
@@ -100,6 +102,8 @@ def test_requests_are_read_from_json():
         ("a AND b OR c NOT d", Group(must=[word("a"), word("b")], should=[word("c")], must_not=[word("d")])),
         ("title:(a b)^2.5", Group(should=[Group(should=[word("a", "title"), word("b", "title")], boost=2.5)])),
         ('"a b"~2', Group(should=[Leaf("match_phrase", "body", "a b", slack=2)])),
+        ('"a b"~999', Group(should=[Leaf("match_phrase", "body", "a b", slack=999)])),
+        ("*:* -_exists_:code", Group(should=[EVERYTHING], must_not=[Leaf("exists", "code")])),
         ("Ab~ c~1", Group(should=[Leaf("fuzzy", "body", "ab", slack=2), Leaf("fuzzy", "body", "c", slack=1)])),
         (r"a?* b\* wi-fi", Group(should=[Leaf("wildcard", "body", "a?*"), word("b*"), word("wi-fi")])),
         ("/a b|c/ code:*", Group(should=[Leaf("regexp", "body", "a b|c"), Leaf("exists", "code")])),
@@ -111,7 +115,7 @@ def test_search_strings(text, expected):
     assert read_search_string(text, ["body"]) == expected
 
 
-@pytest.mark.parametrize("text", ['"a', "(a", "a)", "+", "a^", "a~3", "--a", "a:", "[1 TO", '"a"~999', "a:b:c"])
+@pytest.mark.parametrize("text", ['"a', "(a", "a)", "+", "a^", "a~3", "--a", "a:", "[1 TO", "a:b:c"])
 def test_malformed_search_strings_are_refused(text):
     with pytest.raises(RequestError):
         read_search_string(text, ["body"])
@@ -122,12 +126,12 @@ def test_malformed_search_strings_are_refused(text):
     [
         ({"term": {"code": {"value": "KX", "boost": 2}}}, Leaf("term", "code", "KX", boost=2)),
         (
-            {"range": {"n": {"from": "5", "to": None, "include_lower": False, "include_upper": True, "boost": 1.0}}},
-            Leaf("range", "n", low="5"),
+            {"range": {"price": {"from": "5", "to": None, "include_lower": False, "include_upper": True, "boost": 1}}},
+            Leaf("range", "price", low="5"),
         ),
         ({"bool": {"disable_coord": False, "adjust_pure_negative": True}}, Group()),
         ({"term": {"active": True}}, Leaf("term", "active", "true")),
-        ({"range": {"n": {"gte": 1e-7, "lt": 2**70}}}, Leaf("range", "n", "", "0.0000001", str(2**70), True)),
+        ({"range": {"price": {"gte": 1e-7, "lt": 2**70}}}, Leaf("range", "price", "", "0.0000001", str(2**70), True)),
         ({"match": {"code": {"query": "A b", "operator": "AND"}}}, word("A b", "code")),
         (
             {"match": {"body": {"query": "A b", "operator": "and"}}},
@@ -179,8 +183,8 @@ def test_raw_forms_that_are_not_fully_understood_are_refused(form):
 
 def test_other_parts_of_a_raw_request_are_ignored_only_if_they_leave_the_hits_alone():
     assert raw({"match_all": {}}, aggs={}, timeout="1s").query == EVERYTHING
-    with pytest.raises(RequestError, match="min_score"):
-        raw({"match_all": {}}, min_score=2)
+    with pytest.raises(RequestError, match="collapse"):
+        raw({"match_all": {}}, collapse={"field": "code"})
 
 
 def test_only_queries_without_positive_conditions_hold_unmatched():

@@ -10,8 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfscan.functions.relevance import best_first
-from shelfscan.jobs import field_queries
-from shelfscan.operators import history, matching, results, sharding, write_log
+from shelfscan.jobs import field_queries, lookups, requests
+from shelfscan.operators import history, matching, purging, results, sharding, write_log
 from shelfscan.operators.batch import SearchBatch
 from shelfscan.operators.index import ShardedIndex
 from shelfscan.operators.passages import best_documents
@@ -53,6 +53,8 @@ def like_large_data(spark):
         "get_as_of_writes",
         "write_outcomes",
         "put_mappings",
+        "load_under_mappings",
+        "batch_range_search",
         "tune_scoring_parameters",
     ],
 )
@@ -79,6 +81,36 @@ def test_neither_tokens_nor_hits_are_shuffled(spark):
     assert set(exchanges) == {"shufflepartitionidpassthrough"}
 
 
+def test_without_totals_each_query_has_a_literal_limit(spark, awkward):
+    assert re.search(
+        r"WindowGroupLimit \[query_key#\d+, shard#[^\n]*, 10,",
+        planned(requests.request_top_hits(spark, awkward.folder)),
+    )
+
+
+def test_purge_hits_are_reduced_before_any_shuffle(spark, awkward):
+    store, purges = (read_table(spark, awkward.folder, name) for name in ("stored_docs", "purge_requests"))
+    plan = planned(purging.first_purges(store, purging.purge_batch(purges.distinct())))
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", plan) == ["index_name"]
+
+
+def test_range_totals_need_no_row_per_pair(spark, given):
+    """Listing these pairs would take fifty million rows."""
+    stored = [{"doc_id": f"{at:05d}", "price": float(at % 5000)} for at in range(15_000)]
+    ranges = [
+        {"query_id": at, "query_type": "range", "field_name": "price", "field_value": f"{at / 4}#5000"}
+        for at in range(4000)
+    ]
+    answers = field_queries.batch_range_search(spark, given(stored_docs=stored, field_queries=ranges)).collect()
+    assert sorted(answers) == [
+        (at, 3 * (4999 - at // 4), [f"product/{at // 4 + step:05d}" for step in range(1, 11)]) for at in range(4000)
+    ]
+
+
+def test_a_lone_range_reaches_the_scan(spark, awkward):
+    assert "GreaterThan(price" in planned(lookups.range_search(spark, awkward.folder, [("price", "5#20")]))
+
+
 def test_vocabulary_and_postings_share_one_shuffle_of_the_documents(spark, awkward):
     assert scans_of("stored_docs", field_queries.batch_prefix_search(spark, awkward.folder)) == 1
 

@@ -11,11 +11,13 @@ from shelfscan import Clause, Highlight, Mapping, Order, Page, RequestError, Sea
 from shelfscan.operators.purging import delete_matching
 from shelfscan.operators.reads import get_by_ids
 from shelfscan.operators.search import find, find_each, respond, search, search_all_pages, search_list, search_map
-from shelfscan.schema import ADDRESS, DOCUMENTS
+from shelfscan.schema import ADDRESS
 from shelfscan.sources.tables import read_table
 from tests.awkward_tables import FIELDS, VALUES
 from tests.brute_force.common import address
 from tests.brute_force.matching import Corpus
+from tests.brute_force.reading import clause_query, search_string
+from tests.brute_force.searches import raw_hits
 from tests.support import assert_same_rows, frame, planned
 
 EVERYTHING = [Clause(query_type="match_all")]
@@ -46,7 +48,7 @@ def test_every_clause_finds_what_brute_force_finds(store, corpus, query_type):
         for value in VALUES[query_type]:
             request = SearchRequest(must=[Clause(field, value, query_type)])
             with suppress(RequestError):
-                hits = corpus.hits(request.resolve(DOCUMENTS).query)
+                hits = corpus.hits(clause_query(query_type, field, value if query_type == "regexp" else value.lower()))
                 requests.append(request)
                 expected += [(len(requests), *address(hit)) for hit in hits]
     assert expected
@@ -58,10 +60,34 @@ def test_every_clause_finds_what_brute_force_finds(store, corpus, query_type):
 )
 def test_nested_scores_equal_brute_force(store, corpus, text):
     request = SearchRequest(must=[Clause("body", text, "query_string")])
-    expected = [(*address(hit), hit["score"]) for hit in corpus.hits(request.resolve(DOCUMENTS).query)]
+    expected = [(*address(hit), hit["score"]) for hit in corpus.hits(search_string(text, ["body"]))]
     assert_same_rows(find(store, request, scored=True).select(*ADDRESS, "score").collect(), expected)
 
 
+@pytest.mark.parametrize(
+    "body",
+    [
+        {"query": {"query_string": {"query": "color:red weight:5 weight:[9 TO 10] _exists_:box.inner _all:blue"}}},
+        {"query": {"multi_match": {"query": "oak", "fields": ["title^2", "sel*"], "tie_breaker": 0.3}}, "min_score": 4},
+        {
+            "query": {"match": {"title": {"query": "ketlte lmap", "fuzziness": 1}}},
+            "post_filter": {"term": {"_type": "review"}},
+        },
+        {"query": {"bool": {"should": [{"match_phrase_prefix": {"body": "free s"}}, {"regexp": {"title": "(a|b)+"}}]}}},
+    ],
+)
+def test_raw_requests_find_and_score_as_brute_force_does(store, corpus, body):
+    expected = [(*address(hit), hit["score"]) for hit in raw_hits(corpus, body, (), ())]
+    found = find(store, SearchRequest(raw_query=json.dumps(body)), scored=True)
+    assert expected
+    assert_same_rows(found.select(*ADDRESS, "score").collect(), expected)
+
+
+def test_a_response_holds_only_the_fields_asked_for(shop):
+    result = search(shop, SearchRequest(raw_query='{"_source": "pr*", "size": 1}'))
+    assert respond([result]).first().response == '{"data":[{"price":1}]}'
+
+
 @pytest.mark.parametrize(
     "parts",
     [

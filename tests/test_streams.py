@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from shelfscan.cli import JOBS
 from shelfscan.jobs import streams
+from shelfscan.sources.tables import read_table
+from shelfscan.sources.versions import VersionedTable
 from tests.awkward_tables import write_table
 from tests.expectations import assert_right_result
-from tests.support import stopped_at_write
+from tests.support import settings, stopped_at_write
 
 
 @pytest.mark.parametrize(
@@ -32,6 +35,42 @@ def test_a_stream_resumes_without_losing_or_repeating_anything(spark, awkward, t
     assert_right_result(job, rows, awkward)
 
 
+@pytest.mark.parametrize(
+    ("job", "log"),
+    [
+        ("stream_apply_writes", "doc_writes"),
+        ("stream_bulk_ingest", "bulk_docs"),
+        ("stream_term_statistics", "bulk_docs"),
+        ("stream_text_search", "text_searches"),
+        ("stream_saved_search_alerts", "bulk_docs"),
+        ("stream_search_traffic", "text_searches"),
+    ],
+)
+def test_a_stream_takes_in_what_its_log_has_grown_by(spark, awkward, tmp_path, job, log):
+    def run_twice(layout):
+        folder, calls = tmp_path / layout, awkward.rows(log)
+        (folder / "draft").mkdir(parents=True)
+        for name in ("stored_docs", "saved_searches"):
+            write_table(folder, name, awkward.rows(name))
+        for arrived in (calls[: len(calls) // 2], calls):
+            write_table(folder if layout == "one file" else folder / "draft", log, arrived)
+            if layout == "versions":
+                VersionedTable(spark, f"{folder}/{log}").add_next(read_table(spark, f"{folder}/draft", log), "log")
+            result = JOBS[job](spark, str(folder), f"{folder}/output", batches=1)
+        assert_right_result(job, result.toArrow().to_pylist(), awkward)
+
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(run_twice, ["one file", "versions"]))
+
+
+def test_state_is_kept_off_the_heap_on_any_session(spark, given, tmp_path, output):
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    with settings(spark, {provider: ""}):
+        spark.conf.unset(provider)
+        streams.stream_search_traffic(spark, given(text_searches=[{"search_id": 1}]), output)
+    assert "RocksDB" in (tmp_path / "output/checkpoint/offsets/0").read_text()
+
+
 def test_late_writes_fall_into_their_place(spark, tmp_path):
     def deliver(name, *writes):
         rows = [
