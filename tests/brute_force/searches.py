@@ -314,9 +314,8 @@ def raw_hits(corpus, body, index_names, index_types):
 
 def raw_page(body, hits, request=None):
     """The page of a raw body's hits, under the request's sort and paging if it has any."""
-    own = [
-        (field, "desc" in (way, dig(way, "order"))) for entry in body.get("sort", ()) for field, way in entry.items()
-    ]
+    entries = [one if isinstance(one, dict) else {one: "desc" * (one == "_score")} for one in body.get("sort", ())]
+    own = [(field, "desc" in (way, dig(way, "order"))) for entry in entries for field, way in entry.items()]
     sort = (request and _sort(request)) or own or BY_SCORE
     if not all(field in (*KEYWORDS, *TYPED, "_score") for field, _ in sort):
         raise RequestError(sort)
