@@ -118,7 +118,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, name: str = "scor
 
     Only the text is looked at, so repeated rows score alike. A null or wordless text scores 0.
     """
-    return documents.withColumn(name, map_blocks(model.score, "double", text))
+    return documents.withColumn(name, map_blocks(model.score, "double", F.make_valid_utf8(text)))
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float) -> DataFrame:
