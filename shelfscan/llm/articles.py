@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator
 from itertools import chain, islice
 
-from shelfscan.llm.markup import HEADINGS, OPEN, tag_of
+from shelfscan.llm.markup import HEADINGS, MAIN_TAGS, OPEN, tag_of
 from shelfscan.llm.templates import MIN_TEXT_PAGES, Role, Slot, Template
 
 # Elements that are part of a running text rather than containers of one.
@@ -16,6 +16,7 @@ ARTICLE_RECORDS = frozenset("section figure table tr blockquote".split())
 NEVER_ARTICLES = frozenset("nav aside header footer".split())
 # What a text counts in furniture and in a stale slot, and for the container above a plain one and above a record.
 FURNITURE_WEIGHT, STALE_WEIGHT, PARENT_WEIGHT, RECORD_WEIGHT = 1e-4, 1e-2, 0.5, 0.1
+HEADLINE_WEIGHT = 1.9
 WRAPPER_SHARE = 0.5
 CONTAINERS_UP = 4
 # A slot is furniture if more than this share of its text lies in links, or has been seen in it before.
@@ -50,6 +51,9 @@ class Articles:
         self._prose: Counter[Role] = Counter()
         for element, prose in own_prose.items():
             self._credit(element, prose * (FURNITURE_WEIGHT if element in self._in_furniture else 1))
+        headlines = {place[1] for place in by_place.keys() - self._stale - self._links if _is_title(place[1])}
+        for container in {headline.element for headline in headlines} - {template.root}:
+            self._prose[container] *= HEADLINE_WEIGHT
 
     def text(self, number: int) -> str:
         """The blocks of a page's article, one per line."""
@@ -91,7 +95,9 @@ class Articles:
     def _article_elements(self, page: list[Role]) -> set[Role]:
         elements = [self._template.root, *(role for role in page if role.kind == OPEN)]
         path = list(_upwards(max(elements, key=self._prose.__getitem__)))
-        if any(role in self._furniture and tag_of(role.value) in NEVER_ARTICLES for role in path):
+        # Furniture is taken for the article only as a last resort, as when a form wraps a whole page.
+        has_main = any(tag_of(role.value) in MAIN_TAGS and role not in self._in_furniture for role in elements)
+        if any(role in self._furniture and (has_main or tag_of(role.value) in NEVER_ARTICLES) for role in path):
             return set()
         wanted, on_path = {next((role for role in path if tag_of(role.value) == "article"), path[0])}, set(path)
         for element in elements:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from html import unescape
+from string import digits
 
 # A page is a list of tokens: (OPEN, label, is furniture), (TEXT, text, characters in links) and (CLOSE, "", 0).
 OPEN, TEXT, CLOSE = range(3)
@@ -18,6 +19,7 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 UNSEEN = frozenset("audio button canvas datalist noscript object select svg template video".split())
 IMPLIED = frozenset({"html", "head", "body"})
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+MAIN_TAGS = frozenset({"article", "main"})
 # A start tag ends an open element of the first kinds, unless one of the second kinds lies between.
 _ENDED_BY = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -36,6 +38,12 @@ FURNITURE_WORDS = frozenset(
     "newsletter notice pager pagination popup promo related replies reply share sharing side sidebar signup social "
     "sponsor sponsored subscribe toolbar topbar widget".split()
 )
+# Headings that announce it, when they come first in their container.
+FURNITURE_HEADING = re.compile(
+    r"[\d\W]*+((reader |user )?comments?|replies|responses|leave a (comment|reply)|kommentare|commentaires|comentarios"
+    r"|(related|more|popular) (articles|posts|stories)|advertisement)[\d\W]*+",
+    re.IGNORECASE,
+)
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _MARKUP = re.compile(
@@ -46,7 +54,7 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
-_NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_NAME_WORDS = re.compile(r"[A-Z]?[a-z][a-z0-9]*|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to read integers of thousands of digits; eight are already no character.
 _LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
@@ -70,7 +78,7 @@ def read_page(html: str) -> list[Token]:
 
 
 def tag_of(label: str) -> str:
-    """A label is an element's tag, followed by its first class or else its id, without digits."""
+    """A label is an element's tag, followed by its first class or else its id, without numbers."""
     return label.partition(" ")[0]
 
 
@@ -98,14 +106,14 @@ class _Reader:
         if self._hiding and not (is_block and self._hiding_tag == "p"):
             self._hiding += tag == self._hiding_tag
             return
-        name, furniture, hidden = _read_attributes(source) if source else ("", False, False)
+        name, furniture, hidden = _read_attributes(tag, source) if source else ("", False, False)
         self._hiding = 0
         if is_block:
             self._close_implied(tag)
         if hidden or tag in UNSEEN or (furniture and not is_block and self._depth_of({"pre"}) < 0):
             self._hiding_tag, self._hiding = tag, 1
         elif is_block:
-            page_header = "header" in (tag, name) and self._depth_of({"article", "main"}) < 0
+            page_header = "header" in (tag, name) and self._depth_of(MAIN_TAGS) < 0
             self.tokens.append((OPEN, f"{tag} {name}".strip(), int(furniture or page_header or tag in FURNITURE_TAGS)))
             self._depths.setdefault(tag, []).append(len(self._open))
             self._open.append(tag)
@@ -142,15 +150,21 @@ class _Reader:
 
     def _end_block(self) -> None:
         if self._parts and (text := " ".join("".join(self._parts).split())):
+            match self.tokens[-2:]:
+                case [(outer, label, _), (inner, heading, _)] if outer == inner == OPEN:
+                    if tag_of(heading) in HEADINGS - {"h1"} and FURNITURE_HEADING.fullmatch(text):
+                        self.tokens[-2] = OPEN, label, 1
             self.tokens.append((TEXT, text, min(self._link_chars, len(text))))
         self._parts, self._link_chars = [], 0
 
 
-def _read_attributes(source: str) -> tuple[str, bool, bool]:
+def _read_attributes(tag: str, source: str) -> tuple[str, bool, bool]:
     """An element's name, whether its attributes call it furniture, and whether they hide it."""
     values = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(source)}
     names = [name for key in ("class", "id", "role") if key in values for name in values[key].split()]
     words = [[word.lower() for word in _NAME_WORDS.findall(name)] for name in names]
-    furniture = any(not FURNITURE_WORDS.isdisjoint(name) for name in words)
+    # The further classes of an article are its topics, which may be called anything.
+    telling = words[:1] if tag in MAIN_TAGS else words
+    furniture = any(word.rstrip(digits) in FURNITURE_WORDS for name in telling for word in name)
     hidden = "hidden" in values or bool("style" in values and _HIDING_STYLE.search(values["style"]))
     return "-".join(words[0]) if words else "", furniture, hidden

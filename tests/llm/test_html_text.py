@@ -37,6 +37,7 @@ LAYOUTS = {
         "<div class=t>{links}</div></div><div class=z>{comments}</div></div><div class=u>{blurb}</div>"
     ),
     "bare": "<div>{links}</div><div>{notice}</div><div>{title}{body}</div><div>{comments}</div><div>{blurb}</div>",
+    "headed": "<div class=c1>{links}</div><div class=c2>{title}{body}<div><h3>Comments (3)</h3><p>{blurb}</div></div>",
     "table": "<table><tr><td>{links}<p>{notice}<td>{title}{body}<td>{blurb}</table>",
 }
 
@@ -108,6 +109,23 @@ def test_markup_is_read_as_a_browser_shows_it():
     assert extracted([source]) == ["Fish & chips\nonetwo three\n1 < 2 é<b>\nfour link and more\na\nb\ntail"]
 
 
+@pytest.mark.parametrize(
+    ("source", "text"),
+    [
+        ("<div class=ad>Buy now</div><article></article>", ""),
+        ("<nav>Home</nav><footer>Imprint</footer>", ""),
+        ("<form><p>All in a form</form>", "All in a form"),
+        ("<div>Hello</div><article class='post tag-social'><p>On social media</article>", "On social media"),
+        (
+            "<h1>Title</h1><div><section><h2>a</h2><p>b</section><section><h2>c</h2><p>defghijklmnop</section>",
+            "Title\na\nb\nc\ndefghijklmnop",
+        ),
+    ],
+)
+def test_a_lone_page_is_judged_by_its_markup(source, text):
+    assert extracted([source]) == [text]
+
+
 def test_long_and_deep_pages():
     long = prose(1, 200_000)
     for source, text in [(long, long), ("<div>" * 20_000 + "deep", "deep"), ("x" + "<a b='" * 50_000, "x")]:
