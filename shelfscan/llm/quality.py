@@ -40,7 +40,7 @@ class QualityRules:
     dup_ngram_chars_shares: Mapping[int, float] = field(default_factory=NGRAM_SHARES.copy)
 
 
-def judge_quality(documents: DataFrame, rules: QualityRules = QualityRules(), text: str = "text") -> DataFrame:
+def assess_quality(documents: DataFrame, rules: QualityRules = QualityRules(), text: str = "text") -> DataFrame:
     """Add each text's repetition measures and the verdict on them.
 
     The added columns replace any of the same name. They are ``COUNTS``, ``dup_<n>gram_chars`` for each n of

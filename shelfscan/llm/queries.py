@@ -14,7 +14,7 @@ from shelfscan.llm.neighbours import nearest_neighbours
 from shelfscan.llm.packing import pack, tokenize
 from shelfscan.llm.pii import find_pii, starter_detector
 from shelfscan.llm.pii_candidates import KINDS
-from shelfscan.llm.quality import judge_quality
+from shelfscan.llm.quality import assess_quality
 from shelfscan.llm.repeats import remove_repeats
 from shelfscan.llm.sharding import assign_shards
 from shelfscan.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
@@ -104,7 +104,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str, shingle_words: int
 
 def repetition_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's repetition measures, and whether it is good enough to keep."""
-    return judge_quality(Workspace(spark, data_dir).read_spread("documents").select("doc_id", "text")).drop("text")
+    return assess_quality(Workspace(spark, data_dir).read_spread("documents").select("doc_id", "text")).drop("text")
 
 
 def source_mix(

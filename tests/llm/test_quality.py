@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 
-from shelfscan.llm.quality import NGRAM_SHARES, QualityRules, judge_quality
+from shelfscan.llm.quality import NGRAM_SHARES, QualityRules, assess_quality
 from shelfscan.llm.queries import repetition_quality
 from tests.llm import corpus
 from tests.llm.corpus import ODD_TEXTS, WORD, documents, prose, rows_of
@@ -59,18 +59,18 @@ def test_each_rule_rejects_its_own_kind_of_text(spark):
         "dup_line_chars": "\n".join([prose(5, 60), "a", "b", "x" * 300, "x" * 300]),
         "dup_5grams": " ".join([prose(6, 40), prose(7, 120), prose(6, 40)]),
     }
-    found = rows_of(judge_quality(documents(spark, list(cases.values()))))
+    found = rows_of(assess_quality(documents(spark, list(cases.values()))))
     assert [(row["failed_rule"], row["kept"]) for row in found] == [(rule, rule is None) for rule in cases]
-    assert judge_quality(documents(spark, [cases["min_words"]]), QualityRules(min_words=10)).first().kept
+    assert assess_quality(documents(spark, [cases["min_words"]]), QualityRules(min_words=10)).first().kept
 
 
 def test_odd_tables(spark):
     rows = corpus.with_clashing_columns(documents(spark, [prose(1, 60)] * 3, doc_id=[None, 1, 1]))
-    found = rows_of(judge_quality(rows))
+    found = rows_of(assess_quality(rows))
     assert [(row["kept"], row["n_words"], row["row"]) for row in found] == [(True, 60, "extra")] * 3
-    assert judge_quality(documents(spark, [])).count() == 0
+    assert assess_quality(documents(spark, [])).count() == 0
 
 
 def test_texts_are_measured_once_and_not_shuffled(spark):
-    plan = planned(judge_quality(documents(spark, ["a"])))
+    plan = planned(assess_quality(documents(spark, ["a"])))
     assert plan.count("on_batch(") == 1 and "Exchange" not in plan
