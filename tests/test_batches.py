@@ -28,7 +28,7 @@ def test_unusual_requests_neither_fail_nor_disturb_each_other(spark):
                     "minimum_should_match": 2,
                 }
             },
-            1,
+            2,
         ),
         # Half a surrogate pair, made up for the test.
         ({"term": {"code": "\ud83d"}}, 0),
@@ -39,7 +39,7 @@ def test_unusual_requests_neither_fail_nor_disturb_each_other(spark):
     stored = [
         {"doc_id": "1", "status": "live", "extra": '{"color": ["dark red"], "box": [{"width": 1}, {"width": 3}]}'},
         {"doc_id": "2", "status": "sold", "extra": '{"color": 5, "box": {"width": 2.5}}'},
-        {"doc_id": "3"},
+        {"doc_id": "3", "status": "draft"},
     ]
     requests = (
         {"request_id": at, "index_names": [], "index_types": [], "raw_query": json.dumps({"query": form})}
