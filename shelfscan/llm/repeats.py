@@ -5,23 +5,26 @@ have equal anchors. A segment is a run of windows with one anchor, so all occurr
 segments of its anchor, and one suffix array over those finds them.
 
 Only hashes and positions are shuffled until an anchor is known to occur twice. Equal segments are merged before
-their bytes are fetched, so a million copies cost as much as two. An anchor that still has too many different
-segments is cut again by longer substrings. When these are as long as the window, one segment per anchor remains.
+their bytes are fetched, so a million copies cost as much as two. If an anchor still has too many different
+segments, these are searched as texts of their own, by longer substrings. When those are as long as the window,
+one segment per anchor remains.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscan.llm.arrays import GOLDEN, bounds_of, merge_spans, mix, portions, ranges, run_starts
 from shelfscan.llm.groups import Columns, map_batches, map_groups
+from shelfscan.llm.masks import maybe_among
 from shelfscan.llm.suffix_array import EnhancedSuffixArray
 from shelfscan.llm.texts import BLOCK_BYTES, Texts, struct_of
 from shelfscan.operators.skew import lookup_join
@@ -32,8 +35,8 @@ HASHED_AT_ONCE = 2**16
 INDEXED_AT_ONCE = 2**17
 OCCURRENCES_AT_ONCE = 2**18
 
-_KEY = "key struct<doc_id long, text_hash long>"
-_SEGMENT = "anchor long, segment binary, start long, length int"
+# A segment is known by its anchor and a 64-bit hash of its bytes.
+SEGMENT = ("anchor", "content")
 
 
 def remove_repeats(documents: DataFrame, min_bytes: int, segments_per_anchor: int = SEGMENTS_PER_ANCHOR) -> DataFrame:
@@ -48,7 +51,7 @@ def remove_repeats(documents: DataFrame, min_bytes: int, segments_per_anchor: in
     no rows. ``segments_per_anchor`` bounds a task's memory and does not change the result.
     """
     texts = _keyed(documents)
-    found = _search(texts, min_bytes, segments_per_anchor, _covered_spans)
+    found = _Search(min_bytes, segments_per_anchor, _covered_spans).run(texts)
     spans = found.groupBy("key").agg(F.collect_list(F.struct("start", "length")).alias("spans"))
     schema = "doc_id long, n_bytes long, spans array<struct<start long, end long>>, kept binary"
     return map_batches(_by_key(texts).join(spans, "key", "left"), _cut_out, schema)
@@ -60,8 +63,8 @@ def repeat_groups(documents: DataFrame, min_bytes: int, segments_per_anchor: int
     ``repeat_id`` is a hash of the repeated bytes. Repeats are maximal within their segments, so a passage whose
     anchor changes comes as a chain of overlapping groups.
     """
-    found = _search(_keyed(documents), min_bytes, segments_per_anchor, _all_occurrences, ", repeat_id binary")
-    return found.select(F.lower(F.hex("repeat_id")).alias("repeat_id"), "length", "key.doc_id", "start").distinct()
+    found = _Search(min_bytes, segments_per_anchor, _all_occurrences, ", repeat_id string").run(_keyed(documents))
+    return found.select("repeat_id", "length", "key.doc_id", "start").distinct()
 
 
 def _keyed(documents: DataFrame) -> DataFrame:
@@ -74,53 +77,66 @@ def _by_key(texts: DataFrame) -> DataFrame:
     return texts.repartition("key")
 
 
-def _search(
-    texts: DataFrame, window: int, segments_per_anchor: int, report: Callable[..., Iterator[Columns]], more: str = ""
-) -> DataFrame:
-    """What ``report`` finds in the suffix arrays of all shared anchors, as ``key``, ``start``, ``length``."""
-    places, segments = _shared_segments(texts, window, segments_per_anchor)
-    scan = partial(_scan, window=window, report=report)
-    schema = f"segment binary, offset long, length long{more}"
-    found = map_groups(_with_bytes(segments, texts), ["anchor"], [], scan, schema)
-    located = places.select("segment", "key", "start").join(found, "segment")
-    return located.withColumn("start", F.col("start") + F.col("offset"))
-
-
-def _shared_segments(texts: DataFrame, window: int, limit: int) -> tuple[DataFrame, DataFrame]:
-    """All places of the segments whose anchor occurs twice or more, and one place of each with its ``copies``."""
-    slack = 2 * window // 3
-    cut = partial(_cut_segments, window=window, slack=slack)
-    places = materialize(map_batches(texts, cut, f"{_KEY}, {_SEGMENT}"))
-    while True:
-        shared = places.groupBy("anchor").count().where("count > 1").select("anchor")
-        places = materialize(lookup_join(places, shared, ["anchor"]))
-        one_place = F.min(F.struct("key", "start", "length")).alias("place")
-        segments = places.groupBy("anchor", "segment").agg(F.count("*").alias("copies"), one_place)
-        segments = materialize(segments.select("anchor", "segment", "copies", "place.*"))
-        crowded = segments.groupBy("anchor").count().where(F.col("count") > limit).select("anchor")
-        if slack == 0 or not crowded.count():
-            return places, segments
-        slack //= 8
-        places = _cut_finer(places, _with_bytes(lookup_join(segments, crowded, ["anchor"]), texts), window, slack)
+@dataclass(frozen=True)
+class _Search:
+    """What ``report`` finds in the suffix arrays: a segment's number, ``start``, ``length`` and ``more_columns``."""
+
+    window: int
+    segments_per_anchor: int
+    report: Callable[[Texts, EnhancedSuffixArray, np.ndarray], Iterator[Columns]]
+    more_columns: str = ""
 
+    def run(self, texts: DataFrame) -> DataFrame:
+        """The findings in rows of ``key`` and ``bytes``, by ``key`` and ``start``."""
+        return self._in_texts(texts, F.lit(1).cast("long"), 2 * self.window // 3)
 
-def _cut_finer(places: DataFrame, crowded: DataFrame, window: int, slack: int) -> DataFrame:
-    """The places, with each of a crowded segment replaced by those of its parts."""
-    cut = partial(_cut_segments, window=window, slack=slack)
-    parts = map_batches(crowded.select("segment", "bytes"), cut, f"whole binary, {_SEGMENT}")
-    parts = parts.select(F.col("whole").alias("segment"), F.struct(*parts.columns[1:]).alias("part"))
-    replaced = {name: F.coalesce(f"part.{name}", name) for name in ("anchor", "segment", "length")}
-    moved = {"start": F.col("start") + F.zeroifnull("part.start")}
-    return places.join(parts, "segment", "left").withColumns(replaced | moved).drop("part")
+    def _in_texts(self, texts: DataFrame, copies: Column, slack: int) -> DataFrame:
+        places = self._shared_places(texts.withColumn("copies", copies), slack)
+        one_place = F.min(F.struct("key", "start", "length")).alias("place")
+        segments = places.groupBy(*SEGMENT).agg(F.sum("copies").alias("copies"), one_place)
+        segments = materialize(segments.select(*SEGMENT, "copies", "place.*"))
+        crowded = segments.groupBy("anchor").count().where(F.col("count") > self.segments_per_anchor).select("anchor")
+        if slack and crowded.count():
+            crowds = materialize(lookup_join(segments, crowded, ["anchor"]))
+            crowds = _with_bytes(crowds, maybe_among(texts, crowds, "key"))
+            crowds = materialize(crowds.select(F.struct(*SEGMENT).alias("key"), "copies", "bytes"))
+            in_crowds = self._in_texts(crowds, F.col("copies"), slack // 8).select("key.*", "*").drop("key")
+            found = self._in_segments(lookup_join(segments, crowded, ["anchor"], "left_anti"), texts)
+            found = found.unionByName(in_crowds)
+        else:
+            found = self._in_segments(segments, texts)
+        located = places.select(*SEGMENT, "key", F.col("start").alias("origin")).join(found, list(SEGMENT))
+        return located.withColumn("start", F.col("origin") + F.col("start")).drop(*SEGMENT, "origin")
+
+    def _shared_places(self, texts: DataFrame, slack: int) -> DataFrame:
+        """Where the segments lie whose anchor occurs again. Most do not, so cutting twice beats storing them all."""
+        key_type = texts.schema["key"].dataType.simpleString()
+        schema = f"key {key_type}, copies long, anchor long, content long, start long, length int"
+        places = map_batches(texts, partial(_cut_segments, window=self.window, slack=slack), schema)
+        shared = places.groupBy("anchor").agg(F.sum("copies").alias("copies")).where("copies > 1").select("anchor")
+        return materialize(lookup_join(places, shared, ["anchor"]))
+
+    def _in_segments(self, segments: DataFrame, texts: DataFrame) -> DataFrame:
+        schema = f"anchor long, content long, start long, length long{self.more_columns}"
+        return map_groups(_with_bytes(segments, texts), ["anchor"], [], self._scan, schema)
+
+    def _scan(self, batch: pa.RecordBatch, bounds: np.ndarray) -> Iterator[Columns]:
+        """Several anchors share a suffix array; their segments have no window in common."""
+        for first, last in portions(Texts.of(batch["bytes"]).bounds[bounds], INDEXED_AT_ONCE):
+            segments = batch[bounds[first] : bounds[last]]
+            texts = Texts.of(segments["bytes"])
+            index = EnhancedSuffixArray(texts, self.window)
+            for owners, *columns in self.report(texts, index, index.maximal_repeats(segments["copies"].to_numpy())):
+                yield *segments.select(SEGMENT).take(owners).columns, *columns
 
 
 def _with_bytes(segments: DataFrame, texts: DataFrame) -> DataFrame:
-    content = F.substring("bytes", (F.col("start") + 1).cast("int"), "length").alias("bytes")
-    return segments.join(_by_key(texts), "key").select("anchor", "segment", "copies", content)
+    own_bytes = F.substring("bytes", (F.col("start") + 1).cast("int"), "length").alias("bytes")
+    return segments.join(_by_key(texts.select("key", "bytes")), "key").select(*SEGMENT, "copies", own_bytes)
 
 
 def _cut_segments(batch: pa.RecordBatch, window: int, slack: int) -> Iterator[Columns]:
-    """The segments of each row, with the row's first column. Anchors are ``slack`` bytes shorter than the window.
+    """The segments of each row. Anchors are hashes of substrings that are ``slack`` bytes shorter than the window.
 
     A segment starts where the anchor changes, and where its substring first comes again. So a run of windows that
     overlaps a copy of itself makes two segments, and its anchor counts as shared.
@@ -144,10 +160,11 @@ def _cut_segments(batch: pa.RecordBatch, window: int, slack: int) -> Iterator[Co
         runs = np.repeat(np.arange(len(parts)), parts)
         starts = cuts[runs] + ranges(0, parts) * (slack + 1)
         lengths = np.minimum(cuts[runs + 1] - starts, slack + 1) + window - 1
+        contents = map(xxhash.xxh3_64_intdigest, _slices(block.data, starts, lengths))
         yield (
-            batch[0].take(first + owners[runs]),
+            *batch.select(["key", "copies"]).take(first + owners[runs]).columns,
             anchors[runs].view(np.int64),
-            _fingerprints(block.data, starts, lengths),
+            np.fromiter(contents, np.uint64).view(np.int64),
             starts - block.bounds[owners[runs]],
             lengths,
         )
@@ -178,21 +195,9 @@ def _anchor_function(window: int, slack: int) -> Callable[[np.ndarray], tuple[np
     return anchors_of
 
 
-def _fingerprints(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
-    view, spans = memoryview(data), zip(starts.tolist(), (starts + lengths).tolist())
-    return pa.array([xxhash.xxh3_128_digest(view[start:end]) for start, end in spans], pa.binary())
-
-
-def _scan(
-    batch: pa.RecordBatch, bounds: np.ndarray, window: int, report: Callable[..., Iterator[Columns]]
-) -> Iterator[Columns]:
-    """Several anchors share a suffix array; their segments have no window in common."""
-    for first, last in portions(Texts.of(batch["bytes"]).bounds[bounds], INDEXED_AT_ONCE):
-        segments = batch[bounds[first] : bounds[last]]
-        texts = Texts.of(segments["bytes"])
-        index = EnhancedSuffixArray(texts, window)
-        for owners, *columns in report(texts, index, index.maximal_repeats(segments["copies"].to_numpy())):
-            yield segments["segment"].take(owners), *columns
+def _slices(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> Iterator[memoryview]:
+    view = memoryview(data)
+    return (view[start:end] for start, end in zip(starts.tolist(), (starts + lengths).tolist()))
 
 
 def _members(repeats: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -204,7 +209,8 @@ def _members(repeats: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 def _all_occurrences(texts: Texts, index: EnhancedSuffixArray, repeats: np.ndarray) -> Iterator[Columns]:
     lengths, firsts = repeats[:, 0], repeats[:, 1]
-    ids = _fingerprints(texts.data, texts.bounds[index.owners[firsts]] + index.offsets[firsts], lengths)
+    starts = texts.bounds[index.owners[firsts]] + index.offsets[firsts]
+    ids = pa.array(map(xxhash.xxh3_128_hexdigest, _slices(texts.data, starts, lengths)), pa.string())
     for numbers, suffixes in _members(repeats):
         yield index.owners[suffixes], index.offsets[suffixes], lengths[numbers], ids.take(numbers)
 
