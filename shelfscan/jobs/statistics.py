@@ -32,7 +32,7 @@ def build_term_statistics(spark: SparkSession, data_dir: str, output_dir: str |
     """Publish the ``token_statistics`` and ``field_statistics`` that ranking needs, per collection."""
     space = Workspace(spark, data_dir, output_dir, run="statistics")
     # With each collection's documents side by side, tasks add up most counts before they are shuffled.
-    clustered = space.read("stored_docs").repartitionByRange(*ADDRESS)
+    clustered = space.read("stored_docs").hint("rebalance", "index_name")
     counts = materialize(statistics.term_counts(statistics.postings(clustered, TEXT_FIELDS)))
     space.publish("field_statistics", statistics.field_statistics(counts))
     return space.publish("token_statistics", statistics.token_statistics(counts))
