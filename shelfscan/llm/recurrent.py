@@ -7,6 +7,7 @@ gate), ``d`` (direction), ``b`` (window) and ``h`` (hidden unit).
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 import numpy as np
 
@@ -18,11 +19,16 @@ def sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 * np.tanh(0.5 * values) + 0.5
 
 
+@dataclass(frozen=True)
 class AttentiveGru:
     """Reads windows, given as an array ``[t, b]`` of row numbers of ``inputs``. The last row is padding."""
 
-    def __init__(self, features: int, hidden: int, random: np.random.Generator):
-        self.weights: Arrays = {
+    weights: Arrays
+
+    @classmethod
+    def untrained(cls, features: int, hidden: int, random: np.random.Generator) -> AttentiveGru:
+        """A network with small random weights."""
+        weights = {
             "input": random.normal(0, features**-0.5, (3, 2, features, hidden)).astype(np.float32),
             "gate_bias": np.zeros((3, 2, 1, hidden), np.float32),
             "recurrent": random.normal(0, 0.5 * hidden**-0.5, (3, 2, hidden, hidden)).astype(np.float32),
@@ -30,6 +36,7 @@ class AttentiveGru:
             "readout": random.normal(0, 0.1, (2, hidden, 2)).astype(np.float32),
             "bias": np.zeros(1, np.float32),
         }
+        return cls(weights)
 
     def project(self, inputs: np.ndarray) -> np.ndarray:
         """What each input row adds to the gates, computed once however often its word occurs."""

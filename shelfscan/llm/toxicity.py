@@ -2,12 +2,15 @@
 
 A text is as toxic as its worst window, so one passage in a long text is not diluted. Labels are per text, so
 training alternates between finding each text's worst window and learning from those. The model is fitted on a
-bounded sample and has a fixed size of about 5 MB. Scoring is one pass without a shuffle.
+bounded sample, on an executor, and has a fixed size of about 5 MB. Scoring is one pass without a shuffle.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+import io
+import json
+from collections.abc import Iterator
+from dataclasses import asdict, dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +19,7 @@ from pyspark.sql import functions as F
 
 from shelfscan.llm.arrays import GOLDEN, bounds_of, mix, owners_of, ranges
 from shelfscan.llm.recurrent import Adam, AttentiveGru, sigmoid
-from shelfscan.llm.texts import Words, blocks, map_blocks
+from shelfscan.llm.texts import Words, blocks, hash_each, map_blocks
 from shelfscan.llm.word_inputs import (
     BUCKETS,
     BUCKETS_PER_EMBEDDING,
@@ -91,6 +94,20 @@ class ToxicityModel:
     training: Training
     prior: float
 
+    def to_bytes(self) -> bytes:
+        """The model as the content of an ``.npz`` file."""
+        file, settings = io.BytesIO(), json.dumps([asdict(self.training), self.prior])
+        np.savez(file, settings=settings, evidence=self.evidence, embeddings=self.embeddings, **self.network.weights)
+        return file.getvalue()
+
+    @classmethod
+    def from_bytes(cls, content: bytes) -> ToxicityModel:
+        """The model that ``to_bytes`` wrote."""
+        arrays = dict(np.load(io.BytesIO(content)))
+        training, prior = json.loads(arrays.pop("settings").item())
+        evidence, embeddings = arrays.pop("evidence"), arrays.pop("embeddings")
+        return cls(AttentiveGru(arrays), evidence, embeddings, Training(**training), prior)
+
     def score(self, block: pa.Array) -> pa.Array:
         """The score of each text, from 0 to 1."""
         windows = Windows.of(split_words(block), self.training.window, self.training.stride)
@@ -138,11 +155,19 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, training: Training =
     known = known.join(documents.select("doc_id"), "doc_id", "left_semi")
     known = materialize(known.withColumn("lot", F.xxhash64("doc_id", F.lit(training.seed))))
     toxic, total = known.agg(F.zeroifnull(F.sum("toxic")), F.count("*")).first()
-    return fit(*_sample(documents, known, training), (toxic + 0.1) / (total + 1), training)
+    toxic_share = (toxic + 0.1) / (total + 1)
+
+    def fit_sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = [row for batch in batches for row in batch.to_pylist()]
+        by_label = (sorted({row["text"] for row in rows if row["toxic"] == label}) for label in (0, 1))
+        yield pa.record_batch({"model": [fit(*by_label, toxic_share, training).to_bytes()]})
 
+    fitted = _sample(documents, known, training).coalesce(1).mapInArrow(fit_sample, "model binary").collect()
+    return ToxicityModel.from_bytes(fitted[0].model) if fitted else fit([], [], toxic_share, training)
 
-def _sample(documents: DataFrame, known: DataFrame, training: Training) -> list[list[str]]:
-    """The clean and the toxic texts to learn from."""
+
+def _sample(documents: DataFrame, known: DataFrame, training: Training) -> DataFrame:
+    """The ``text`` and ``toxic`` to learn from."""
     drawn = [known.where(F.col("toxic") == label).orderBy("lot").limit(training.sample_texts) for label in (0, 1)]
     texts = documents.select("doc_id", "text").join(F.broadcast(drawn[0].union(drawn[1])), "doc_id")
     texts = texts.where(F.octet_length("text").between(1, training.sample_bytes))
@@ -153,14 +178,13 @@ def _sample(documents: DataFrame, known: DataFrame, training: Training) -> list[
             room[label] -= size
             fitting.append(lot)
     lots = documents.sparkSession.createDataFrame(pa.table({"lot": pa.array(fitting, pa.int64())}))
-    rows = sorted(texts.join(F.broadcast(lots), "lot").collect())
-    return [list(dict.fromkeys(row.text for row in rows if row.toxic == label)) for label in (0, 1)]
+    return texts.join(F.broadcast(lots), "lot").select("toxic", F.make_valid_utf8("text").alias("text"))
 
 
 def fit(clean: list[str], toxic: list[str], toxic_share: float, training: Training = Training()) -> ToxicityModel:
     """Fit a model to texts in memory. Batches hold both labels equally, and ``toxic_share`` corrects for that."""
     random = np.random.default_rng(training.seed)
-    network = AttentiveGru(FEATURES, training.hidden, random)
+    network = AttentiveGru.untrained(FEATURES, training.hidden, random)
     embeddings = np.zeros((BUCKETS // BUCKETS_PER_EMBEDDING, EMBEDDING_SIZE), np.float32)
     folds = _folds(clean, toxic, training)
     holding = sum((fold.holding for fold in folds), np.zeros((2, BUCKETS), np.int32))
@@ -220,12 +244,14 @@ class _Fold:
 
 
 def _folds(clean: list[str], toxic: list[str], training: Training) -> list[_Fold]:
-    """Texts are dealt by the least hash of their word triples, which keeps near copies in one fold."""
     texts, labels = pa.array(clean + toxic, pa.string()), np.repeat([0, 1], [len(clean), len(toxic)])
-    words = split_words(texts)
-    numbers = np.full(len(texts), -1)
-    for place, codes in enumerate(np.split(mix(words.ids), words.bounds[1:-1])):
-        if len(codes):
-            numbers[place] = mix((codes * GOLDEN + np.roll(codes, 1)) * GOLDEN + np.roll(codes, 2)).min() % FOLDS
+    numbers = np.array([number for block in blocks(texts) for number in _fold_numbers(split_words(block))])
     dealt = (np.flatnonzero(numbers == number) for number in range(FOLDS))
     return [_Fold(texts.take(members), labels[members], training) for members in dealt if len(members)]
+
+
+def _fold_numbers(words: Words) -> Iterator[int]:
+    """Texts are dealt by the least hash of their word triples, which keeps near copies together; -1 without words."""
+    for codes in np.split(hash_each(words.vocabulary)[words.ids], words.bounds[1:-1]):
+        triples = mix((codes * GOLDEN + np.roll(codes, 1)) * GOLDEN + np.roll(codes, 2))
+        yield int(triples.min()) % FOLDS if len(codes) else -1

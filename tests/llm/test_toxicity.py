@@ -35,8 +35,8 @@ def model():
 
 def test_gradients_equal_finite_differences():
     draw = np.random.default_rng(0)
-    network, inputs = AttentiveGru(3, 4, draw), draw.normal(size=(6, 3))
-    network.weights = {name: draw.normal(0, 0.5, values.shape) for name, values in network.weights.items()}
+    weights, inputs = AttentiveGru.untrained(3, 4, draw).weights, draw.normal(size=(6, 3))
+    network = AttentiveGru({name: draw.normal(0, 0.5, values.shape) for name, values in weights.items()})
     windows, labels = np.array([[0, 1], [2, 1], [3, 5], [4, 5]]), np.array([1, 0])
 
     def loss() -> float:
@@ -98,9 +98,12 @@ def test_without_both_labels_every_text_gets_the_prior(spark):
 
 
 def test_the_sample_is_bounded_and_leaves_out_held_out_rows(spark, monkeypatch):
-    monkeypatch.setattr(toxicity, "fit", lambda clean, toxic, *_: [list(map(int, clean)), list(map(int, toxic))])
+    samples, sample = [], toxicity._sample
+    monkeypatch.setattr(toxicity, "_sample", lambda *given: samples.append(sample(*given)) or samples[-1].limit(1))
     rows = documents(spark, [f"{number:010d}" for number in range(100)])
     labels = spark.range(100).selectExpr("id AS doc_id", "int(id % 2) AS toxic")
-    seen = sorted(number for sample in toxicity_model(rows, labels) for number in sample)
+    toxicity_model(rows, labels)
+    train_toxicity(rows, labels, Training(sample_texts=7, sample_bytes=55))
+    seen = sorted(int(row.text) for row in samples[0].collect())
     assert seen == [number for number in range(100) if zlib.crc32(str(number).encode()) % 4 != 2]
-    assert list(map(len, train_toxicity(rows, labels, Training(sample_texts=7, sample_bytes=55)))) == [5, 5]
+    assert sorted(row.toxic for row in samples[1].collect()) == [0] * 5 + [1] * 5
