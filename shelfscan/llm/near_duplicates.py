@@ -25,6 +25,7 @@ from shelfscan.functions.columns import switch
 from shelfscan.llm.arrays import owners_of, portions, run_starts
 from shelfscan.llm.components import connected_components
 from shelfscan.llm.groups import Columns, map_batches, map_groups
+from shelfscan.llm.masks import maybe_among
 from shelfscan.llm.sketches import ShingleSets, band_keys, sole_owners
 from shelfscan.llm.texts import BLOCK_BYTES, Texts, map_blocks, struct_of
 from shelfscan.operators.skew import lookup_join
@@ -115,7 +116,7 @@ def _roots(documents: DataFrame, described: DataFrame, similarity: Similarity) -
     copies = lookup_join(described.select("doc_id", "fingerprint"), firsts, ["fingerprint"])
     copies = materialize(copies.where("doc_id > root"))
     members = _neighbourhoods(described.join(copies, ["doc_id", "fingerprint"], "left_anti"), similarity)
-    texts = documents.select(F.col("doc_id").cast("long"), "text")
+    texts = maybe_among(documents.select(F.col("doc_id").cast("long"), "text"), members, "doc_id")
     texts = materialize(texts.join(members, "doc_id", "left_semi").distinct())
 
     def links_in(tiles: DataFrame) -> DataFrame:
