@@ -113,8 +113,9 @@ class _Search:
         key_type = texts.schema["key"].dataType.simpleString()
         schema = f"key {key_type}, copies long, anchor long, content long, start long, length int"
         places = map_batches(texts, partial(_cut_segments, window=self.window, slack=slack), schema)
-        shared = places.groupBy("anchor").agg(F.sum("copies").alias("copies")).where("copies > 1").select("anchor")
-        return materialize(lookup_join(places, shared, ["anchor"]))
+        counted = places.groupBy("anchor").agg(F.sum("copies").alias("copies"))
+        shared = materialize(counted.where("copies > 1").select("anchor"))
+        return materialize(lookup_join(maybe_among(places, shared, "anchor"), shared, ["anchor"]))
 
     def _in_segments(self, segments: DataFrame, texts: DataFrame) -> DataFrame:
         schema = f"anchor long, content long, start long, length long{self.more_columns}"
