@@ -225,8 +225,9 @@ class _Fold:
         spellings = Spellings.of(words.vocabulary)
         for label, own in zip(labels, np.split(words.ids, words.bounds[1:-1])):
             # An indexed increment counts each bucket once, however often it is named.
-            grams = spellings.grams[:, ranges(spellings.bounds[own], spellings.bounds[own + 1] - spellings.bounds[own])]
-            self.holding[label, np.append(grams, spellings.words[own])] += 1
+            places = ranges(spellings.bounds[own], spellings.bounds[own + 1] - spellings.bounds[own])
+            held = [*spellings.grams[:, places], *spellings.checks[:, places], spellings.words[own]]
+            self.holding[label, np.concatenate(held)] += 1
 
     def draw(self, count: int, random: np.random.Generator) -> np.ndarray:
         """Random texts, with both labels equally likely."""

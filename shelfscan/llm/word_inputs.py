@@ -46,11 +46,13 @@ class Spellings:
     """The buckets of some words and of their characters: word ``i`` has ``grams[:, bounds[i]:bounds[i + 1]]``.
 
     For each byte of a word, the first row has the stem that ends with it, and the others the n-grams that start
-    just before it.
+    just before it. Each is also counted in a second bucket, in ``checks``, and has the lesser evidence of the two, so
+    that a harmless one is not incriminated by sharing a bucket.
     """
 
     words: np.ndarray
     grams: np.ndarray
+    checks: np.ndarray
     bounds: np.ndarray
 
     @classmethod
@@ -69,7 +71,7 @@ class Spellings:
         grams = np.stack([stems, *(next_bytes & _LOW_BYTES[np.minimum(left, size)] for size in GRAM_BYTES)]) * GOLDEN
         shift = np.uint64(64 - HASH_BITS)
         words = (hash_each(vocabulary) >> shift).view(np.int64) + BUCKETS // 2
-        return cls(words, (grams >> shift).view(np.int64), texts.bounds)
+        return cls(words, (grams >> shift).view(np.int64), (grams * GOLDEN >> shift).view(np.int64), texts.bounds)
 
     def with_words_hidden(self, share: float, random: np.random.Generator) -> Spellings:
         """Make some words look new, so that training also learns to judge by their characters alone."""
@@ -79,13 +81,14 @@ class Spellings:
     def inputs(self, evidence: np.ndarray, embeddings: np.ndarray) -> np.ndarray:
         """One row of ``FEATURES`` per word, and a last row of zeros for padding."""
         starts, lengths = self.bounds[:-1], np.diff(self.bounds)
-        gram_evidence = evidence.take(self.grams[1:]).max(axis=0)
+        checked = np.minimum(evidence.take(self.grams), evidence.take(self.checks))
+        gram_evidence = checked[1:].max(axis=0)
         gram_vectors = embeddings.take(self.grams // BUCKETS_PER_EMBEDDING, axis=0).sum(axis=0)
         inputs = np.zeros((len(self.words) + 1, FEATURES), np.float32)
         inputs[:-1] = np.column_stack(
             [
                 evidence[self.words],
-                np.maximum.reduceat(evidence.take(self.grams[0]), starts),
+                np.maximum.reduceat(checked[0], starts),
                 np.maximum.reduceat(gram_evidence, starts),
                 np.add.reduceat(gram_evidence, starts) / lengths,
                 embeddings[self.words // BUCKETS_PER_EMBEDDING],
