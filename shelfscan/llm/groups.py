@@ -11,13 +11,14 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from shelfscan.llm.arrays import run_starts
+from shelfscan.llm.memory import release_memory
 
 Columns = Sequence[object]
 
 
 def map_batches(rows: DataFrame, compute: Callable[[pa.RecordBatch], Iterable[Columns]], schema: str) -> DataFrame:
     """Replace each batch of rows by those that ``compute`` yields, as columns in the order of ``schema``."""
-    return _map(rows, lambda batches: (columns for batch in batches for columns in compute(batch)), schema)
+    return map_partitions(rows, lambda batches: (columns for batch in batches for columns in compute(batch)), schema)
 
 
 def map_groups(
@@ -37,15 +38,19 @@ def map_groups(
         for batch, bounds in _whole_groups(batches, keys):
             yield from compute(batch, bounds)
 
-    return _map(rows.repartition(*keys).sortWithinPartitions(*keys, *order), on_partition, schema)
+    return map_partitions(rows.repartition(*keys).sortWithinPartitions(*keys, *order), on_partition, schema)
 
 
-def _map(rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str) -> DataFrame:
+def map_partitions(
+    rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
+) -> DataFrame:
+    """Like ``map_batches``, but ``compute`` gets all batches of a task."""
     arrow_schema = to_arrow_schema(T.StructType.fromDDL(schema))
 
     def on_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in compute(batch for batch in batches if batch.num_rows):
             yield pa.RecordBatch.from_arrays(list(columns), schema=arrow_schema)
+        release_memory()
 
     return rows.mapInArrow(on_partition, schema)
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from shelfscan.llm.arrays import bounds_of, portions, ranges
 from shelfscan.llm.cutting_stock import Plan, cut_histogram, plan_with_cuts
-from shelfscan.llm.groups import Columns, map_batches
+from shelfscan.llm.groups import Columns, map_partitions
 from shelfscan.llm.texts import BLOCK_BYTES, Texts
 from shelfscan.llm.tokens import Encoder
 from shelfscan.operators.sequences import number_rows
@@ -37,10 +37,15 @@ def tokenize(documents: DataFrame, tokenizer_file: str, capacity: int, end_id: i
     empty text is ``end_id`` alone. Every row is a document, whether its id is null or repeated. Other columns
     are ignored.
     """
-    encoder = Encoder(Path(tokenizer_file).read_text("utf-8"))
+    definition = Path(tokenizer_file).read_text("utf-8")
 
-    def cut_into_pieces(batch: pa.RecordBatch) -> Iterator[Columns]:
-        for first, last in portions(Texts.of(batch["text"]).bounds, 2 * BLOCK_BYTES):
+    def on_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        encoder = Encoder(definition)
+        for batch in batches:
+            yield from cut_into_pieces(encoder, batch)
+
+    def cut_into_pieces(encoder: Encoder, batch: pa.RecordBatch) -> Iterator[Columns]:
+        for first, last in portions(Texts.of(batch["text"]).bounds, BLOCK_BYTES):
             ids, bounds = encoder.encode(batch["text"][first:last])
             ids, tokens = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
             if int(ids.max()) >= 256**id_bytes:
@@ -52,7 +57,7 @@ def tokenize(documents: DataFrame, tokenizer_file: str, capacity: int, end_id: i
             yield batch["doc_id"].take(first + owners), starts, lengths, tokens[owners], stored.to_arrow()
 
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return map_batches(texts, cut_into_pieces, "doc_id long, start long, length long, doc_tokens long, ids binary")
+    return map_partitions(texts, on_partition, "doc_id long, start long, length long, doc_tokens long, ids binary")
 
 
 def pack(

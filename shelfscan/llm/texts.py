@@ -12,6 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shelfscan.llm.arrays import portions
+from shelfscan.llm.memory import release_memory
 
 BLOCK_BYTES = 2**21
 
@@ -76,7 +77,9 @@ def map_blocks(compute: Callable[[pa.Array], pa.Array], return_type: str, text:
     """A column with one value per text, computed a block at a time."""
 
     def on_batch(column: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(block) for block in blocks(column)])
+        results = pa.concat_arrays([compute(block) for block in blocks(column)])
+        release_memory()
+        return results
 
     return F.arrow_udf(on_batch, return_type)(F.coalesce(text, F.lit("")))
 

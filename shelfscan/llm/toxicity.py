@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscan.llm.arrays import GOLDEN, bounds_of, mix, owners_of, ranges
+from shelfscan.llm.groups import Columns, map_partitions
 from shelfscan.llm.recurrent import Adam, AttentiveGru, sigmoid
 from shelfscan.llm.texts import Words, blocks, hash_each, map_blocks
 from shelfscan.llm.word_inputs import (
@@ -157,12 +158,12 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, training: Training =
     toxic, total = known.agg(F.zeroifnull(F.sum("toxic")), F.count("*")).first()
     toxic_share = (toxic + 0.1) / (total + 1)
 
-    def fit_sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def fit_sample(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         rows = [row for batch in batches for row in batch.to_pylist()]
         by_label = (sorted({row["text"] for row in rows if row["toxic"] == label}) for label in (0, 1))
-        yield pa.record_batch({"model": [fit(*by_label, toxic_share, training).to_bytes()]})
+        yield [pa.array([fit(*by_label, toxic_share, training).to_bytes()])]
 
-    fitted = _sample(documents, known, training).coalesce(1).mapInArrow(fit_sample, "model binary").collect()
+    fitted = map_partitions(_sample(documents, known, training).coalesce(1), fit_sample, "model binary").collect()
     return ToxicityModel.from_bytes(fitted[0].model) if fitted else fit([], [], toxic_share, training)
 
 
