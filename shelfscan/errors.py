@@ -7,3 +7,7 @@ class RequestError(ValueError):
 
 class MappingError(ValueError):
     """A declared schema that is malformed or contradicts an existing one."""
+
+
+class UnsuitableValue(RequestError):
+    """A searched value that the type of its field cannot hold."""

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -61,6 +62,32 @@ def extend_schema(existing: T.StructType, offered: T.StructType) -> T.StructType
     return T.StructType(list(merged.values()))
 
 
+def union_widened(tables: Sequence[DataFrame]) -> DataFrame:
+    """All rows with all fields. Where types differ, numbers take a wider type and everything else becomes text."""
+    schema = reduce(_wider, (table.schema for table in tables))
+    return reduce(lambda left, right: left.union(right), (table.select(*conform(table, schema)) for table in tables))
+
+
+def _wider(left: T.DataType, right: T.DataType) -> T.DataType:
+    match left, right:
+        case T.StructType(), T.StructType():
+            merged = {field.name: field for field in left}
+            for field in right:
+                known = merged.get(field.name, field)
+                metadata = KEYWORD if is_keyword(known) and is_keyword(field) else None
+                merged[field.name] = T.StructField(field.name, _wider(known.dataType, field.dataType), True, metadata)
+            return T.StructType(list(merged.values()))
+        case T.ArrayType(), T.ArrayType():
+            return T.ArrayType(_wider(left.elementType, right.elementType))
+        case _ if left == right:
+            return left
+        case T.IntegralType(), T.IntegralType():
+            return T.LongType()
+        case T.NumericType(), T.NumericType():
+            return T.DoubleType()
+    return T.StringType()
+
+
 def conform(rows: DataFrame, schema: T.StructType | str, sources: dict[str, Column] | None = None) -> list[Column]:
     """The columns that give ``rows`` the schema.
 

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from shelfscan.functions.highlight import marked_text
 from shelfscan.functions.json_tree import chosen_fields
 from shelfscan.functions.paging import SHALLOW_DEPTH, in_hit_order, page_count
 from shelfscan.functions.relevance import comparable, reaches
-from shelfscan.operators.mappings import conform
+from shelfscan.operators.mappings import conform, union_widened
 from shelfscan.operators.sequences import number_rows
 from shelfscan.plans import predicates
 from shelfscan.plans.request import SCORE_FIELD, Page, SearchRequest
@@ -25,6 +26,9 @@ from shelfscan.schema import DOCUMENTS, EXTRA, Kind, Mapping, content_of
 from shelfscan.sources.collections import in_scope, restrict
 from shelfscan.sources.scratch import materialize
 
+# Gives all hits of a request, with their scores if it is called with True.
+Finder = Callable[[bool], DataFrame]
+
 
 @dataclass(frozen=True)
 class SearchResult:
@@ -76,7 +80,25 @@ def find_each(documents: DataFrame, requests: Sequence[SearchRequest], mapping:
 
 def search(documents: DataFrame, request: SearchRequest, mapping: Mapping = DOCUMENTS) -> SearchResult:
     """The requested page of hits, or the first 10, and the number of all hits."""
-    hits, order = _hits_and_order(documents, request, mapping)
+    return _paged(partial(find, documents, request, mapping), request, mapping)
+
+
+def search_tables(tables: Sequence[DataFrame], request: SearchRequest) -> SearchResult:
+    """``search`` over tables with different schemas, each matched under its own and scored by its own statistics.
+
+    In the hits a field that they type differently is widened. It can be sorted by only if it is a number in all.
+    """
+    mappings = [Mapping.from_schema(table.schema) for table in tables]
+
+    def found(scored: bool) -> DataFrame:
+        hits = [find(table, request, own.among(mappings), scored) for table, own in zip(tables, mappings)]
+        return union_widened(hits)
+
+    return _paged(found, request, Mapping.from_schema(union_widened(tables).schema))
+
+
+def _paged(found: Finder, request: SearchRequest, mapping: Mapping) -> SearchResult:
+    hits, order = _hits_and_order(found, request, mapping)
     resolved = request.resolve(mapping)
     skip, size = resolved.skip, resolved.size
     if skip + size <= SHALLOW_DEPTH:
@@ -85,14 +107,15 @@ def search(documents: DataFrame, request: SearchRequest, mapping: Mapping = DOCU
         page = hits.orderBy(*order).offset(skip).limit(size).withColumn("hit_no", hit_no)
     else:
         page = number_rows(hits, order, "hit_no").where(F.col("hit_no").between(skip + 1, skip + size))
-    total = find(documents, request, mapping).agg(F.count("*").alias("total_num"))
+    total = found(False).agg(F.count("*").alias("total_num"))
     return SearchResult(page, total, request.page, resolved.shown)
 
 
 def search_all_pages(documents: DataFrame, request: SearchRequest, mapping: Mapping = DOCUMENTS) -> DataFrame:
     """Every hit with its ``hit_no``, ``page_num`` and ``total_page``, numbered by a distributed sort."""
-    numbered = number_rows(*_hits_and_order(documents, request, mapping), "hit_no")
-    total = find(documents, request, mapping).agg(F.count("*")).scalar()
+    found = partial(find, documents, request, mapping)
+    numbered = number_rows(*_hits_and_order(found, request, mapping), "hit_no")
+    total = found(False).agg(F.count("*")).scalar()
     size = F.lit((request.page or Page()).size)
     return numbered.withColumns({"page_num": page_count(F.col("hit_no"), size), "total_page": page_count(total, size)})
 
@@ -159,7 +182,7 @@ def marked_pieces(request: SearchRequest, mapping: Mapping = DOCUMENTS) -> Colum
     return predicates.marked_pieces(request.resolve(mapping).query, field)
 
 
-def _hits_and_order(documents: DataFrame, request: SearchRequest, mapping: Mapping) -> tuple[DataFrame, list[Column]]:
+def _hits_and_order(found: Finder, request: SearchRequest, mapping: Mapping) -> tuple[DataFrame, list[Column]]:
     """Missing values come last in both directions. Scoring costs a scan, so it is done only to sort by."""
     sort = request.resolve(mapping).sort
     order = []
@@ -168,5 +191,4 @@ def _hits_and_order(documents: DataFrame, request: SearchRequest, mapping: Mappi
             raise RequestError(f"cannot sort by {name}")
         value = comparable("score") if name == SCORE_FIELD else fields.sort_value(mapping.fields[name], descending)
         order.append(value.desc_nulls_last() if descending else value.asc_nulls_last())
-    hits = find(documents, request, mapping, scored=SCORE_FIELD in dict(sort))
-    return hits, [*order, *map(F.col, mapping.key)]
+    return found(SCORE_FIELD in dict(sort)), [*order, *map(F.col, mapping.key)]

@@ -12,7 +12,7 @@ from pyspark.errors import IllegalArgumentException
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscan.errors import RequestError
+from shelfscan.errors import RequestError, UnsuitableValue
 from shelfscan.functions import fields
 from shelfscan.functions.columns import all_of, any_of, count_true, let
 from shelfscan.functions.highlight import in_phrase, pieces
@@ -41,7 +41,12 @@ Test = Callable[[Column], Column]
 def condition(query: Query, mapping: Mapping) -> Column:
     """True for the rows that the query finds, false or null for the others."""
     if isinstance(query, Leaf):
-        return _leaf_condition(query, mapping)
+        try:
+            return _leaf_condition(query, mapping)
+        except UnsuitableValue:
+            if not mapping.field(query.field).lenient:
+                raise
+            return F.lit(False)
     parts = [condition(member, mapping) for member in query.required]
     parts += [~F.coalesce(condition(member, mapping), F.lit(False)) for member in query.must_not]
     alternatives = [condition(member, mapping) for member in query.should]
@@ -218,5 +223,5 @@ def _spelled(text: str, field: Field, kind: Kind) -> str:
     return text
 
 
-def _unreadable(text: str, field: Field) -> RequestError:
-    return RequestError(f"{text!r} does not suit {field.name}, which is of type {field.kind}")
+def _unreadable(text: str, field: Field) -> UnsuitableValue:
+    return UnsuitableValue(f"{text!r} does not suit {field.name}, which is of type {field.kind}")

@@ -104,7 +104,8 @@ class Field:
     """A searchable field.
 
     ``path`` leads through struct columns or, for an undeclared field, through the JSON in ``extra``.
-    A text field that is ``analyzed`` is stored as its list of tokens.
+    A text field that is ``analyzed`` is stored as its list of tokens. In a ``lenient`` field a searched value
+    of another type matches nothing, where otherwise the request would be refused.
     """
 
     name: str
@@ -114,6 +115,7 @@ class Field:
     single_precision: bool = False
     undeclared: bool = False
     analyzed: bool = False
+    lenient: bool = False
 
 
 @dataclass(frozen=True)
@@ -154,6 +156,14 @@ class Mapping:
         }
         return replace(self, fields=self.fields | added)
 
+    def among(self, others: Collection[Mapping]) -> Mapping:
+        """The mapping for a search that also covers the others: a field is lenient unless all declare it alike."""
+        fields = {
+            name: replace(field, lenient=any(other.fields.get(name) != field for other in others))
+            for name, field in self.fields.items()
+        }
+        return replace(self, fields=fields)
+
     def field(self, name: str | None) -> Field | None:
         """The mapped field of that name or, if there is ``extra``, the one that an ``undeclared_name`` describes."""
         if name and EXTRA in self.fields and (prefix := re.match(UNDECLARED_PREFIX, name)):

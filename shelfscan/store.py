@@ -4,55 +4,67 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfscan.operators import documents, write_log
-from shelfscan.operators.mappings import conform, declared_schema, extend_schema
+from shelfscan.operators.mappings import conform, declared_schema, extend_schema, union_widened
 from shelfscan.operators.purging import delete_matching
 from shelfscan.operators.reads import get_by_ids
-from shelfscan.operators.search import SearchResult, search
+from shelfscan.operators.search import SearchResult, search_tables
 from shelfscan.plans.request import SearchRequest
 from shelfscan.schema import Mapping, content_of, stored_schema
 from shelfscan.session import configure
+from shelfscan.sources import files
 from shelfscan.sources.collections import restrict
+from shelfscan.sources.scratch import materialize
 from shelfscan.sources.versions import VersionedTable
 
+# Stands for the table of all collections that have none of their own.
+SHARED = None
+
 
 class DocumentStore:
-    """Collections that share one schema, which grows with the mappings and documents they are given.
+    """Collections whose schemas grow with the mappings and documents they are given.
+
+    A collection gets its own table and schema when ``save`` or ``put_mapping`` first names it, so two collections
+    may type one field differently. Those that only ``apply`` has written to, however many, share one table.
 
-    Every change writes the whole store as a new version, so changes are meant to come as DataFrames
-    of many rows and from one writer at a time. Readers keep seeing the old version until then.
+    A change writes a new version of each table that it touches, so changes are meant to come as DataFrames of many
+    rows and from one writer at a time. Readers see a table's old version until its new one is complete.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self._spark = configure(spark)
-        self._table = VersionedTable(spark, root)
+        self._root = root
 
-    def documents(self) -> DataFrame:
-        """All documents of the newest version."""
-        if self._table.latest():
-            return self._table.read()
-        return self._spark.createDataFrame([], stored_schema(T.StructType()))
+    def documents(self, index_names: Sequence[str] = ()) -> DataFrame:
+        """The documents of the named collections, or of all. A field that they type differently is widened."""
+        return restrict(union_widened(list(self._tables_of(index_names).values())), index_names)
 
     def exists(self, index_name: str) -> bool:
         """Whether the collection holds any document."""
-        return not restrict(self.documents(), [index_name]).isEmpty()
+        return not self.documents([index_name]).isEmpty()
 
     def get(self, index_name: str, index_type: str, doc_ids: Sequence[object]) -> DataFrame:
         """The documents with these ids, numbered in the order asked for; missing ones are left out."""
-        return get_by_ids(self.documents(), index_name, index_type, doc_ids)
+        return get_by_ids(self.documents([index_name]), index_name, index_type, doc_ids)
 
     def search(self, request: SearchRequest) -> SearchResult:
-        """Run a request."""
-        stored = self.documents()
-        return search(stored, request, Mapping.from_schema(stored.schema))
+        """Run a request. Each collection is matched under its own schema."""
+        tables = self._tables_of(request.index_names)
+        if len(tables) > 1 and SHARED in tables and tables[SHARED].isEmpty():
+            del tables[SHARED]
+        return search_tables(list(tables.values()), request)
 
-    def put_mapping(self, mappings: str) -> None:
-        """Declare more fields, given as JSON. Known fields keep their type."""
-        self._table.add_next(self._extended_by(declared_schema(mappings)), "mapping")
+    def put_mapping(self, mappings: str, index_name: str | None = None) -> None:
+        """Declare more fields, given as JSON, for one collection or else for all, also those still to come.
+
+        Known fields keep their type: if any collection objects, none is changed.
+        """
+        tables = self._tables_of() if index_name is None else {index_name: self.documents([index_name])}
+        self._write({name: _extended(stored, declared_schema(mappings)) for name, stored in tables.items()}, "mapping")
 
     def save(
         self, index_name: str, index_type: str, rows: DataFrame, id_column: str = "id", order_column: str | None = None
@@ -61,34 +73,80 @@ class DocumentStore:
 
         Of several rows with one id the one with the greatest ``order_column`` wins, without it any one.
         """
-        stored = self._extended_by(content_of(rows.schema))
+        stored = _extended(self.documents([index_name]), content_of(rows.schema))
         winners = documents.addressed(rows, index_name, index_type, id_column, order_column)
-        self._table.add_next(documents.upsert(stored, winners.select(*conform(winners, stored.schema))), "save")
+        self._write({index_name: documents.upsert(stored, winners.select(*conform(winners, stored.schema)))}, "save")
 
     def apply(self, writes: DataFrame) -> DataFrame:
         """Apply rows like those of the ``doc_writes`` log, and return those that failed."""
-        stored, checked = self.documents(), write_log.with_fault(
-            writes.dropDuplicates(["write_id"]), generates_ids=True
-        )
-        addressed = checked.withColumn("doc_id", write_log.given_or_generated_id())
-        self._table.add_next(
-            write_log.replay(stored, addressed, content_of(stored.schema)).drop("last_write_id"), "writes"
-        )
-        return write_log.failed_writes(stored, checked)
+        checked = materialize(write_log.with_fault(writes.dropDuplicates(["write_id"]), generates_ids=True))
+        failed = write_log.failed_writes(self.documents(), checked)
+        replayed = {
+            name: write_log.replay(stored, own, content_of(stored.schema)).drop("last_write_id")
+            for name, stored, own in self._dealt(checked.withColumn("doc_id", write_log.given_or_generated_id()))
+        }
+        self._write(replayed, "writes")
+        return failed
 
     def delete(self, addresses: DataFrame) -> None:
         """Delete by address; unknown ones are no error."""
-        self._table.add_next(documents.delete(self.documents(), addresses), "delete")
+        self._write({name: documents.delete(stored, own) for name, stored, own in self._dealt(addresses)}, "delete")
 
     def delete_by_query(self, request: SearchRequest) -> None:
-        """Delete all hits of a request."""
-        stored = self.documents()
-        self._table.add_next(delete_matching(stored, request, Mapping.from_schema(stored.schema)), "purge")
+        """Delete all hits of a request. If a value does not suit its field in any collection, nothing is deleted."""
+        remaining = {
+            name: delete_matching(stored, request, Mapping.from_schema(stored.schema))
+            for name, stored in self._tables_of(request.index_names).items()
+        }
+        self._write(remaining, "purge")
 
     def drop(self, index_name: str) -> None:
-        """Delete a whole collection."""
-        self._table.add_next(self.documents().where(F.col("index_name") != index_name), "drop")
-
-    def _extended_by(self, offered: T.StructType) -> DataFrame:
-        stored = self.documents()
-        return stored.select(*conform(stored, stored_schema(extend_schema(content_of(stored.schema), offered))))
+        """Delete a whole collection, and forget the fields that were its own."""
+        owners = self._owners()
+        shared = self._read(SHARED, owners)
+        if index_name in owners:
+            self._write({index_name: shared.limit(0)}, "drop")
+        else:
+            self._write({SHARED: shared.where(F.col("index_name") != index_name)}, "drop")
+
+    def _table(self, name: str | None) -> VersionedTable:
+        folder = self._root if name is SHARED else f"{self._root}/collections/x{name.encode().hex()}"
+        return VersionedTable(self._spark, folder)
+
+    def _owners(self) -> list[str]:
+        """The collections that have a table of their own."""
+        folders = files.names_in(self._spark, f"{self._root}/collections")
+        names = (bytes.fromhex(folder[1:]).decode() for folder in folders if folder.startswith("x"))
+        return [name for name in names if self._table(name).latest()]
+
+    def _read(self, name: str | None, owners: Sequence[str]) -> DataFrame:
+        """The shared table may still hold the rows that a collection took along to its own; they are left out."""
+        if not self._table(name).latest():
+            return self._spark.createDataFrame([], stored_schema(T.StructType())).limit(0)
+        stored = self._table(name).read()
+        return stored.where(F.isnull(_owner(owners))) if name is SHARED else stored
+
+    def _tables_of(self, index_names: Sequence[str] = ()) -> dict[str | None, DataFrame]:
+        """The rows of each table that holds one of these collections, or of every table."""
+        owners = self._owners()
+        names = [name if name in owners else SHARED for name in index_names] or [SHARED, *owners]
+        return {name: self._read(name, owners) for name in dict.fromkeys(names)}
+
+    def _dealt(self, changes: DataFrame) -> list[tuple[str | None, DataFrame, DataFrame]]:
+        """For each table that the changes touch: its name, its rows and its share of the changes."""
+        owners = self._owners()
+        touched = [name for (name,) in changes.select(_owner(owners)).distinct().collect()]
+        return [(name, self._read(name, owners), changes.where(_owner(owners).eqNullSafe(name))) for name in touched]
+
+    def _write(self, tables: dict[str | None, DataFrame], label: str) -> None:
+        for name, rows in tables.items():
+            self._table(name).add_next(rows, label)
+
+
+def _owner(owners: Sequence[str]) -> Column:
+    """The name of a row's table; null for the shared one."""
+    return F.when(F.col("index_name").isin(list(owners)), F.col("index_name"))
+
+
+def _extended(stored: DataFrame, offered: T.StructType) -> DataFrame:
+    return stored.select(*conform(stored, stored_schema(extend_schema(content_of(stored.schema), offered))))

@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 
 from shelfscan import Clause, DocumentStore, MappingError, SearchRequest
+from shelfscan.errors import RequestError
+from shelfscan.plans.request import Order
 from tests.support import frame
 
 
@@ -53,3 +55,52 @@ def test_writes_and_deletes_change_the_store(spark, store):
     assert store.exists("shop")
     store.drop("shop")
     assert not store.exists("shop")
+
+
+@pytest.fixture
+def wardrobe(spark, tmp_path):
+    """``size`` is a number in one collection and a keyword in the other."""
+    opened = DocumentStore(spark, str(tmp_path))
+    opened.save("shoes", "item", spark.sql("VALUES (1, 9, 30), (2, 42, 10) AS t(id, size, price)"))
+    opened.put_mapping('{"properties": {"size": {"type": "keyword"}}}', "tops/é")
+    opened.save("tops/é", "item", spark.sql("VALUES (3, 'x large', 20.5D), (4, '42', 5D) AS t(id, size, price)"))
+    return opened
+
+
+def test_each_collection_is_searched_under_its_own_types(wardrobe):
+    assert [wardrobe.get(name, "item", [2, 4]).first()["size"] for name in ("shoes", "tops/é")] == [42, "42"]
+    assert (found(wardrobe, "size", 42), found(wardrobe, "size", "x large")) == (["2", "4"], ["3"])
+    between = wardrobe.search(SearchRequest(must=[Clause("size", "5#50", "range")])).with_totals()
+    assert between.select("doc_id", "total_num").collect() == [("1", 2), ("2", 2)]
+    assert wardrobe.search(SearchRequest(must_not=[Clause("size", "x large")])).total.first().total_num == 3
+    with pytest.raises(RequestError):
+        found(wardrobe, "id", "x large")
+
+    everything = [Clause(query_type="match_all")]
+    by_price = wardrobe.search(SearchRequest(must=everything, order=[Order("price")])).hits
+    assert [hit.price for hit in by_price.collect()] == [5, 10, 20.5, 30]
+    with pytest.raises(RequestError):
+        wardrobe.search(SearchRequest(must=everything, order=[Order("size")]))
+
+
+def test_a_collection_keeps_its_types_until_it_is_dropped(spark, wardrobe):
+    worded = spark.sql("SELECT 5 AS id, 'wide' AS size")
+    with pytest.raises(MappingError):
+        wardrobe.save("shoes", "item", worded)
+    wardrobe.drop("shoes")
+    wardrobe.save("shoes", "item", worded)
+    assert sorted(row["size"] for row in wardrobe.documents().collect()) == ["42", "wide", "x large"]
+
+
+def test_a_change_rewrites_only_what_it_touches_and_no_document_is_doubled(spark, wardrobe, tmp_path):
+    writes = [("shoes", "1", "update", '{"doc": {"size": 11}}'), ("hats", "7", "save", '{"size": "tall"}')]
+    names = "write_id", "index_name", "doc_id", "op", "payload"
+    log = (dict(zip(names, (at, *write)), index_type="item") for at, write in enumerate(writes))
+    assert wardrobe.apply(frame(spark, "doc_writes", log)).isEmpty()
+    assert len(list(tmp_path.rglob("*-writes-*"))) == 2
+    assert (found(wardrobe, "size", 11), found(wardrobe, "size", "tall")) == (["1"], ["7"])
+
+    wardrobe.save("hats", "item", spark.sql("SELECT 8 AS id"))
+    wardrobe.delete_by_query(SearchRequest(must=[Clause("size", 42)], index_names=["shoes"]))
+    reopened = DocumentStore(spark, str(tmp_path))
+    assert sorted(row.doc_id for row in reopened.documents().collect()) == ["1", "3", "4", "7", "8"]
