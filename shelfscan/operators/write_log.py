@@ -20,7 +20,7 @@ from shelfscan.functions.json_read import OBJECT, json_object, other_entries, re
 from shelfscan.functions.json_tree import apply_edits, update_edits
 from shelfscan.operators.documents import delete
 from shelfscan.operators.sequences import with_previous_max
-from shelfscan.operators.skew import latest
+from shelfscan.operators.skew import latest, lookup_join
 from shelfscan.schema import ADDRESS, CONTENT, EXTRA
 
 CHANGES = """index_name string, index_type string, doc_id string,
@@ -71,9 +71,28 @@ def outcomes(store: DataFrame, checked: DataFrame) -> DataFrame:
 
 
 def failed_writes(store: DataFrame, checked: DataFrame) -> DataFrame:
-    """The writes that change nothing, each with its ``fault``."""
-    failed = outcomes(store, checked).where(~F.col("succeeded"))
-    return failed.select("write_id", *ADDRESS, "op", F.coalesce("fault", "outcome").alias("fault"))
+    """The writes that change nothing, each with its ``fault``: the invalid ones, and updates of a missing document.
+
+    Before an address's first save or delete the store tells whether it exists, and from a save to the first delete
+    it does. Those writes are settled by one aggregate, and only the doubtful rest is put in order.
+    """
+    calls = checked.select("write_id", *ADDRESS, "op", "fault")
+    sound = calls.where("fault IS NULL AND doc_id IS NOT NULL").withColumn("address", F.struct(*ADDRESS))
+    spans = sound.groupBy("address").agg(
+        F.expr("min(write_id) FILTER (WHERE op != 'update') AS first_decisive"),
+        F.expr("min(write_id) FILTER (WHERE op = 'delete') AS first_delete"),
+        F.expr("max(write_id) FILTER (WHERE op = 'update') AS last_update"),
+    )
+    stored = store.select(F.struct(*ADDRESS).alias("address"), F.lit(True).alias("stored"))
+    spans = spans.where("last_update IS NOT NULL").join(stored, "address", "left")
+    too_early = F.expr("stored IS NULL AND coalesce(write_id < first_decisive, true)")
+    doubtful = lookup_join(sound, spans, ["address"]).where(
+        too_early | F.col("write_id").between(F.col("first_delete"), F.col("last_update"))
+    )
+    decisive = F.when(F.col("op") != "update", F.struct("write_id", "op"))
+    traced = with_previous_max(doubtful.select(*calls.columns), ADDRESS, ["write_id"], previous=decisive)
+    missing = traced.where("op = 'update' AND NOT previous.op <=> 'save'").withColumn("fault", F.lit("missing"))
+    return calls.where("fault IS NOT NULL").unionByName(missing.drop("previous"))
 
 
 def as_changes(checked: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from itertools import accumulate
+from itertools import accumulate, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -120,6 +120,28 @@ def test_a_replay_shuffles_the_store_once(spark, awkward):
     assert scans_of("stored_docs", write_log.replay(store, write_log.with_fault(writes))) == 1
 
 
+def test_failed_writes_are_exact_though_only_doubtful_ones_are_sorted(spark, monkeypatch):
+    """Every history of four writes, to an address that is stored and to one that is not."""
+    stored, log, missing = [], [], []
+    for number, (exists, *ops) in enumerate(product((False, True), *[("save", "update", "delete")] * 4)):
+        stored += [{"doc_id": str(number)}] * exists
+        for op in ops:
+            missing += [len(log)] * (op == "update" and not exists)
+            log.append({"write_id": len(log), "doc_id": str(number), "op": op, "payload": '{"doc": {}}'})
+            exists = exists if op == "update" else op == "save"
+    ordered = []
+
+    def counting(rows, *arguments, **values):
+        ordered.append(rows.count())
+        return with_previous_max(rows, *arguments, **values)
+
+    monkeypatch.setattr(write_log, "with_previous_max", counting)
+    checked = write_log.with_fault(frame(spark, "doc_writes", log))
+    failed = write_log.failed_writes(frame(spark, "stored_docs", stored), checked)
+    assert sorted(failed.select("write_id", "fault").collect()) == [(write_id, "missing") for write_id in missing]
+    assert ordered[0] < len(log) / 2
+
+
 def test_a_page_beyond_what_one_task_should_merge_is_exact(spark):
     searches = spark.sql(
         """SELECT explode(array(0, 10998, 11000, 9000000000)) AS skip, 5 AS size,
