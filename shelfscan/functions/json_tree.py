@@ -10,6 +10,7 @@ from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from shelfscan.functions.nesting import Call, each, parse_object, unwind
 from shelfscan.functions.python_helpers import apply_helper
@@ -38,7 +39,12 @@ def chosen_fields(shown: Column | str, document: Column) -> Column:
     A value stays if some include covers its path, or there is none, and no exclude does. The result has the
     remaining ``paths``, their ``value_count`` and the ``source`` that holds them.
     """
-    return apply_helper(_chosen_fields, "paths array<string>, value_count int, source string", shown, document)
+
+    def chosen(patterns: str, text: str) -> tuple:
+        return _chosen_fields(json.loads(patterns), text)
+
+    as_text = F.to_json(shown, {"ignoreNullFields": "false"})
+    return apply_helper(chosen, "paths array<string>, value_count int, source string", as_text, document)
 
 
 def path_matcher(patterns: Iterable[str]) -> Callable[[str], bool]:

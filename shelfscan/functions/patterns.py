@@ -18,7 +18,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shelfscan.errors import RequestError
-from shelfscan.functions.columns import first_case
+from shelfscan.functions.columns import first_case, or_empty
 from shelfscan.functions.python_helpers import apply_helper
 from shelfscan.functions.text import WORD_CHARACTERS
 
@@ -84,11 +84,13 @@ def matches_linearly(regexp: Column, term: Column) -> Column:
 def linear_matches(regexps: Column, terms: Column) -> Column:
     """Those of a list of terms that any of a list of such expressions accepts; null if there is no expression."""
 
-    def accepted(given: list[str], candidates: list[str]) -> list[str]:
+    def accepted(_: bool, given: list[str], candidates: list[str]) -> list[str]:
         found = pc.match_substring_regex(pa.array(candidates, pa.string()), "|".join(f"(?:{one})" for one in given))
         return [term for term, passes in zip(candidates, found.to_pylist()) if passes]
 
-    return apply_helper(accepted, "array<string>", *(F.when(F.size(regexps) > 0, one) for one in (regexps, terms)))
+    is_asked = F.size(regexps) > 0
+    lists = (or_empty(F.when(is_asked, one)) for one in (regexps, terms))
+    return apply_helper(accepted, "array<string>", F.when(is_asked, True), *lists)
 
 
 def _has_automaton(regexp: str) -> bool:

@@ -22,11 +22,16 @@ def apply_helper(
     """``helper`` applied to each row's arguments; null where the first argument is null.
 
     If rows are ``often_equal``, it is called once for all equal rows of a batch.
+
+    No argument should hold a list that is null in most rows. After each row that Spark hands to Arrow, it goes
+    through all null lists since the last filled one again, which is quadratic in the size of a batch.
     """
     spark_type = T.DataType.fromDDL(return_type)
     arrow_type = to_arrow_type(spark_type)
 
     def on_batch(*columns: pa.Array) -> pa.Array:
+        if columns[0].null_count == len(columns[0]):
+            return pa.array([None] * len(columns[0]), arrow_type)
         rows = list(zip(*(column.to_pylist() for column in columns)))
         keys = list(map(repr, rows)) if often_equal else range(len(rows))
         found = {key: None if row[0] is None else helper(*row) for key, row in dict(zip(keys, rows)).items()}

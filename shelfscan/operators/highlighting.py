@@ -47,9 +47,11 @@ def _with_pieces(hits: DataFrame, fields: Sequence[str], mapping: Mapping) -> Da
     def cut_by(wanted: Column) -> Column:
         return pieces(F.col("_text"), lambda *token: F.exists(wanted, lambda condition: _meets(condition, *token)))
 
-    automata = F.filter(on_field, lambda condition: condition.test == "automaton").value
-    prepared = hits.withColumn("_text", text).withColumn("_accepted", linear_matches(automata, tokens("_text")))
-    return prepared.withColumn("_pieces", once(let(on_field, cut_by))).drop("_text", "_accepted")
+    asked = hits.withColumn("_text", text).withColumn("_wanted", F.when(F.isnotnull("_text"), on_field))
+    automata = F.filter("_wanted", lambda condition: condition.test == "automaton").value
+    prepared = asked.withColumn("_accepted", linear_matches(automata, tokens("_text")))
+    cut = F.when(F.isnotnull("_text"), let(F.col("_wanted"), cut_by))
+    return prepared.withColumn("_pieces", once(cut)).drop("_text", "_wanted", "_accepted")
 
 
 def _meets(condition: Column, words: Column, word: Column, at: Column) -> Column:

@@ -1,7 +1,10 @@
 """One order for the hits of a batch in which every query has its own sort fields.
 
 A document gets a key for each field and direction that some query uses. A hit picks the keys that its
-own query lists. All keys have the same type and sort the same way, with missing values last.
+own query lists. All keys have the same parts and sort the same way, with missing values last.
+
+Picking is one list access per part. Building a struct per hit would make the generated method so long that the
+JVM no longer compiles it.
 """
 
 from __future__ import annotations
@@ -11,10 +14,10 @@ from pyspark.sql import functions as F
 
 from shelfscan.functions.fields import sort_value
 from shelfscan.functions.relevance import comparable
-from shelfscan.functions.values import ordinal
+from shelfscan.functions.values import as_term
 from shelfscan.operators.index import ShardedIndex
 from shelfscan.plans.request import SCORE_FIELD
-from shelfscan.schema import ADDRESS, Field
+from shelfscan.schema import ADDRESS, WHOLE_KINDS, Field, Kind
 
 KEY_ORDER = {
     "whole": F.asc_nulls_last,
@@ -22,10 +25,7 @@ KEY_ORDER = {
     "rising": F.asc_nulls_last,
     "falling": F.desc_nulls_last,
 }
-KEY = "struct<whole: bigint, fraction: double, rising: string, falling: string>"
-
-# The score belongs to the hit and not to the document, so these two picks come before the stored keys.
-SCORE_ENTRIES = [(SCORE_FIELD, False), (SCORE_FIELD, True)]
+KEY_TYPES = {"whole": "bigint", "fraction": "double", "rising": "string", "falling": "string"}
 
 
 def requested_order(index: ShardedIndex, hits: DataFrame) -> tuple[DataFrame, list[Column]]:
@@ -34,29 +34,38 @@ def requested_order(index: ShardedIndex, hits: DataFrame) -> tuple[DataFrame, li
     places, used = entries.selectExpr("coalesce(max(place) + 1, 0)", "sort_array(collect_set(entry))").collect()[0]
     stored = [(name, descending) for name, descending in used if name != SCORE_FIELD]
 
-    labels = F.lit([f"{int(descending)}{name}" for name, descending in (*SCORE_ENTRIES, *stored)])
-    picks = F.transform("sort", lambda one: F.array_position(labels, F.concat(one.descending.cast("int"), one.field)))
-    described = index.with_query(hits, picks.cast("array<int>").alias("picks"))
-    keys = F.array(*[_stored_key(index.mapping.fields[name], descending) for name, descending in stored])
-    keys = keys.cast(f"array<{KEY}>").alias("stored_keys")
-    described = index.with_document(described, keys) if stored else described.select("*", keys)
+    described = index.with_query(hits, *(column for place in range(places) for column in _picks(place, stored)))
+    keys = [_stored_key(index.mapping.fields[name], descending) for name, descending in stored]
+    lists = [
+        F.array(*(F.lit(key.get(part)) for key in keys)).cast(f"array<{kind}>").alias(f"stored_{part}")
+        for part, kind in KEY_TYPES.items()
+    ]
+    described = index.with_document(described, *lists) if stored else described.select("*", *lists)
+
+    parts = {f"key_{place}_{part}": (place, part) for place in range(places) for part in KEY_ORDER}
+    flat = described.select(*hits.columns, *(_picked_part(*at).alias(name) for name, at in parts.items()))
+    return flat, [*(KEY_ORDER[part](name) for name, (_, part) in parts.items()), *map(F.col, ADDRESS)]
+
 
-    picked = described.withColumns({f"key_{place}": _picked_key(place) for place in range(places)})
-    parts = [(f"key_{place}", part) for place in range(places) for part in KEY_ORDER]
-    flat = picked.selectExpr(*hits.columns, *[f"{key}.{part} AS {key}_{part}" for key, part in parts])
-    return flat, [*(KEY_ORDER[part](f"{key}_{part}") for key, part in parts), *map(F.col, ADDRESS)]
+def _stored_key(field: Field, descending: bool) -> dict[str, Column]:
+    """A value with its direction built in: numbers are negated, and text goes into one of two parts."""
+    value = sort_value(field, descending)
+    if field.kind in WHOLE_KINDS:
+        return {"whole": F.bitwise_not(value.cast("bigint")) if descending else value.cast("bigint")}
+    if field.kind is Kind.DOUBLE:
+        return {"fraction": -value.cast("double") if descending else value.cast("double")}
+    return {"falling" if descending else "rising": as_term(value, field.kind)}
 
 
-def _stored_key(field: Field, descending: bool) -> Column:
-    """A value with its direction built in: numbers are negated, and text goes into one of two members."""
-    place = ordinal(sort_value(field, descending), field.kind)
-    if descending:
-        return F.struct(F.bitwise_not(place.whole), -place.fraction, F.lit(None), place.text).cast(KEY)
-    return F.struct(place.whole, place.fraction, place.text, F.lit(None)).cast(KEY)
+def _picks(place: int, stored: list[tuple[str, bool]]) -> list[Column]:
+    """What a query sorts by at one place: the position of a stored key, or the sign of the score."""
+    entry = F.get("sort", place)
+    labels = F.lit([f"{int(descending)}{name}" for name, descending in stored]).cast("array<string>")
+    pick = F.array_position(labels, F.concat(entry.descending.cast("int"), entry.field)).cast("int") - 1
+    sign = F.when(entry.field == SCORE_FIELD, 1.0 - 2 * entry.descending.cast("int"))
+    return [pick.alias(f"pick_{place}"), sign.alias(f"sign_{place}")]
 
 
-def _picked_key(place: int) -> Column:
-    pick = F.get("picks", place) - 1
-    signed_score = comparable("score") * F.when(pick == SCORE_ENTRIES.index((SCORE_FIELD, True)), -1).otherwise(1)
-    score_key = F.struct(F.lit(0), signed_score, F.lit(None), F.lit(None)).cast(KEY)
-    return F.when(pick < len(SCORE_ENTRIES), score_key).otherwise(F.get("stored_keys", pick - len(SCORE_ENTRIES)))
+def _picked_part(place: int, part: str) -> Column:
+    stored = F.get(f"stored_{part}", F.col(f"pick_{place}"))
+    return F.coalesce(stored, F.col(f"sign_{place}") * comparable("score")) if part == "fraction" else stored
