@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfscan.operators import approximate, documents, statistics
+from shelfscan.operators.skew import broadcast_if_small
 from shelfscan.schema import ADDRESS, CONTENT, TEXT_FIELDS
 from shelfscan.sources.scratch import materialize
 from shelfscan.sources.workspace import Workspace
@@ -31,11 +32,9 @@ def analyze_documents(spark: SparkSession, data_dir: str, output_dir: str | None
 def build_term_statistics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the ``token_statistics`` and ``field_statistics`` that ranking needs, per collection."""
     space = Workspace(spark, data_dir, output_dir, run="statistics")
-    # With each collection's documents side by side, tasks add up most counts before they are shuffled.
-    clustered = space.read("stored_docs").hint("rebalance", "index_name")
-    counts = materialize(statistics.term_counts(statistics.postings(clustered, TEXT_FIELDS)))
-    space.publish("field_statistics", statistics.field_statistics(counts))
-    return space.publish("token_statistics", statistics.token_statistics(counts))
+    counts = statistics.stored_term_counts(space.read("stored_docs"), TEXT_FIELDS)
+    of_fields = space.publish("field_statistics", statistics.field_statistics(counts))
+    return space.publish("token_statistics", statistics.token_statistics(counts, broadcast_if_small(of_fields)))
 
 
 def refresh_term_statistics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfscan.sources.scratch import materialize
@@ -12,6 +13,17 @@ from shelfscan.sources.scratch import materialize
 BROADCAST_SETTING = "spark.shelfscan.broadcastBytes"
 BROADCAST_BYTES = 32 * 2**20
 
+DOCUMENTS_PER_TASK = 25_000
+
+
+def task_count(spark: SparkSession, documents: int) -> int:
+    """How many tasks, in whole waves over the cores, get at most ``DOCUMENTS_PER_TASK`` documents each.
+
+    Adaptive execution sizes a task by the compressed bytes that it reads, not by what it unfolds them into.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    return cores * max(math.ceil(documents / DOCUMENTS_PER_TASK / cores), 1)
+
 
 def latest(rows: DataFrame, keys: Sequence[str], order: str, *aggregates: Column) -> DataFrame:
     """The row with the greatest ``order`` per key.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfscan.functions.relevance import idf
 from shelfscan.functions.text import term_frequencies, tokens
-from shelfscan.operators.skew import prefilter
+from shelfscan.operators.skew import prefilter, task_count
 from shelfscan.schema import ADDRESS, DOCUMENTS, Field, Kind, Mapping
 from shelfscan.sources.scratch import materialize
 
@@ -19,6 +19,8 @@ TERM = (*FIELD, "token")
 # No real token is empty.
 WHOLE_FIELD = ""
 
+PIECES_PER_TASK = 4
+
 
 def analyze(documents: DataFrame, fields: Sequence[str]) -> DataFrame:
     """For each field its ordered ``<field>_tokens`` and the count of each distinct one, ``<field>_counts``."""
@@ -49,10 +51,32 @@ def _filled_fields(documents: DataFrame, fields: Sequence[str]) -> DataFrame:
     return listed.withColumn("length", F.size("words")).where("length > 0")
 
 
-def term_counts(found: DataFrame, sign: str | None = None) -> DataFrame:
-    """``df`` and ``total_tf`` of each term of ``postings``. Rows whose ``sign`` is -1 are taken back."""
+def term_counts(found: DataFrame, sign: str | None = None, within: Sequence[str] = ()) -> DataFrame:
+    """``df`` and ``total_tf`` of each term of ``postings``. Rows whose ``sign`` is -1 are taken back.
+
+    Rows that differ in the columns ``within`` are counted apart.
+    """
     weight = F.col(sign) if sign else F.lit(1)
-    return found.groupBy(*TERM).agg(F.sum(weight).alias("df"), F.sum(weight * F.col("tf")).alias("total_tf"))
+    return found.groupBy(*TERM, *within).agg(F.sum(weight).alias("df"), F.sum(weight * F.col("tf")).alias("total_tf"))
+
+
+def stored_term_counts(documents: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """The ``term_counts`` of a whole store, counted once and in tasks whose size does not grow with it.
+
+    A small collection is counted by one task, so its terms are never shuffled. A large one is cut into pieces,
+    whose counts are merged. There are fewer large collections than pieces, few enough to broadcast.
+    """
+    stored = documents.count()
+    tasks = task_count(documents.sparkSession, stored)
+    pieces = F.ceil(F.count("*") * tasks * PIECES_PER_TASK / max(stored, 1)).alias("pieces")
+    large = documents.groupBy("index_name").agg(pieces).where("pieces > 1")
+    cut = documents.join(F.broadcast(large), "index_name", "left").select(
+        "index_name", *fields, F.pmod(F.xxhash64(*ADDRESS), "pieces").alias("piece")
+    )
+    found = postings(cut.repartition(tasks, "index_name", "piece"), fields)
+    counts = materialize(term_counts(found, within=["piece"]))
+    merged = merge_counts(counts.where(F.isnotnull("piece")).repartition(tasks, *TERM))
+    return counts.where(F.isnull("piece")).drop("piece").unionByName(merged)
 
 
 def count_changes(removed: DataFrame, added: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -76,9 +100,10 @@ def field_statistics(counts: DataFrame) -> DataFrame:
     )
 
 
-def token_statistics(counts: DataFrame) -> DataFrame:
-    """Stored ``term_counts`` with the statistics of their field and ``idf``."""
-    joined = counts.where(F.col("token") != WHOLE_FIELD).join(field_statistics(counts), list(FIELD))
+def token_statistics(counts: DataFrame, of_fields: DataFrame | None = None) -> DataFrame:
+    """Stored ``term_counts`` with ``idf`` and their ``field_statistics``, which may be given as ``of_fields``."""
+    of_fields = field_statistics(counts) if of_fields is None else of_fields
+    joined = counts.where(F.col("token") != WHOLE_FIELD).join(of_fields, list(FIELD))
     return joined.withColumn("idf", idf(F.col("doc_count"), F.col("df")))
 
 

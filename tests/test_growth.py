@@ -2,8 +2,14 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
+from pyspark.sql import functions as F
+
 from shelfscan.functions import json_tree, patterns
 from shelfscan.functions.python_helpers import apply_helper
+from shelfscan.jobs.statistics import build_term_statistics
+from shelfscan.operators import statistics
 
 
 def test_helpers_that_few_hits_need_are_sent_no_null_lists(spark, monkeypatch):
@@ -24,3 +30,17 @@ def test_helpers_that_few_hits_need_are_sent_no_null_lists(spark, monkeypatch):
     assert [(terms, chosen and chosen.paths) for terms, chosen in found.collect()] == [(["ab"], ["x"]), (None, None)]
     idle = rows.where("shown IS NULL").select(*sent)
     assert all(value is not None for value, (_, kind) in zip(idle.first(), idle.dtypes) if "array" in kind)
+
+
+def test_the_terms_of_a_large_collection_are_counted_by_several_tasks(spark, given, monkeypatch):
+    postings, per_task = statistics.postings, Counter()
+
+    def counting(documents, fields):
+        per_task.update(task for (task,) in documents.select(F.spark_partition_id()).collect())
+        return postings(documents, fields)
+
+    monkeypatch.setattr(statistics, "postings", counting)
+    stored = [{"doc_id": str(at), "title": f"lamp lamp w{at % 2}"} for at in range(400)]
+    found = build_term_statistics(spark, given(stored_docs=stored)).select("token", "df", "total_tf", "doc_count")
+    assert sorted(found.collect()) == [("lamp", 400, 800, 400), ("w0", 200, 200, 400), ("w1", 200, 200, 400)]
+    assert max(per_task.values()) < len(stored)
