@@ -14,10 +14,10 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfscan.functions.columns import or_empty
+from shelfscan.functions.columns import first_case, or_empty
 from shelfscan.functions.json_tree import values_by_path
 from shelfscan.functions.key_mask import mask_of, may_hold
-from shelfscan.functions.patterns import matches_linearly, term_anchors
+from shelfscan.functions.patterns import anchor_shape, matches_linearly, term_anchors
 from shelfscan.functions.relevance import saturation
 from shelfscan.operators.batch import SearchBatch
 from shelfscan.operators.sharding import EVERYWHERE, Layout
@@ -203,15 +203,24 @@ class ShardedIndex:
         patterns = self._conditions.where(F.col("test").isin(*PATTERN_TESTS))
         searched = self._searched_sources.where("has_patterns")
         vocabulary = searched.selectExpr("shard", "scope", "source", "explode(keys) AS key").distinct()
-        anchored = vocabulary.withColumn("anchor", F.explode(term_anchors(F.col("key"), self._needs.anchor_shapes)))
         condition, term = F.col("condition"), F.col("key")
         wanted = patterns.withColumn("anchor", F.explode(anchors_of(condition)))
+        anchored = self._with_anchors(vocabulary, wanted)
         passes = accepts(condition, term, self._needs.tests)
         if "automaton" in self._needs.tests:
             passes |= matches_linearly(F.when(condition.test == "automaton", condition.value), term)
         accepted = self.layout.join(anchored, wanted, ["scope", "source", "anchor"]).where(passes)
         return accepted.selectExpr("shard", *CONDITION, "key", *_place_in_phrase("size(keys) - 1")).distinct()
 
+    def _with_anchors(self, vocabulary: DataFrame, wanted: DataFrame) -> DataFrame:
+        """Each term once per ``anchor``, of only those shapes that are ``wanted`` in its own scope and source."""
+        shapes = self._needs.anchor_shapes
+        number = F.array_position(F.lit(shapes), anchor_shape(F.col("anchor")))
+        asked = wanted.select("shard", "scope", "source", number.alias("shape")).distinct()
+        cases = [(F.col("shape") == at, term_anchors(F.col("key"), [shape])) for at, shape in enumerate(shapes, 1)]
+        shaped = self.layout.join(vocabulary, asked, ["scope", "source"])
+        return shaped.withColumn("anchor", F.explode(first_case(cases)))
+
     @cached_property
     def _phrase_words(self) -> DataFrame:
         """Each word of each phrase as a condition of its own, since a phrase's idf is the sum of theirs."""

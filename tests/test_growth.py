@@ -9,7 +9,18 @@ from pyspark.sql import functions as F
 from shelfscan.functions import json_tree, patterns
 from shelfscan.functions.python_helpers import apply_helper
 from shelfscan.jobs.statistics import build_term_statistics
-from shelfscan.operators import statistics
+from shelfscan.operators import index, matching, serving, statistics
+from shelfscan.operators.batch import SearchBatch
+from tests.support import frame
+
+
+def raw_batch(spark, queries: dict[str, str]) -> SearchBatch:
+    """One raw query for each named collection."""
+    log = [
+        {"request_id": number, "index_names": [name], "index_types": [], "raw_query": f'{{"query": {query}}}'}
+        for number, (name, query) in enumerate(queries.items())
+    ]
+    return SearchBatch(serving.prepare(frame(spark, "search_requests", log)))
 
 
 def test_helpers_that_few_hits_need_are_sent_no_null_lists(spark, monkeypatch):
@@ -44,3 +55,15 @@ def test_the_terms_of_a_large_collection_are_counted_by_several_tasks(spark, giv
     found = build_term_statistics(spark, given(stored_docs=stored)).select("token", "df", "total_tf", "doc_count")
     assert sorted(found.collect()) == [("lamp", 400, 800, 400), ("w0", 200, 200, 400), ("w1", 200, 200, 400)]
     assert max(per_task.values()) < len(stored)
+
+
+def test_terms_get_only_the_anchors_that_their_own_collection_is_searched_by(spark, monkeypatch):
+    def guarded(term, shapes):
+        is_wasted = (term == "kettle") & F.lit(any(shape.startswith(patterns.INSIDE) for shape in shapes))
+        return F.when(is_wasted, F.raise_error("needless anchors")).otherwise(patterns.term_anchors(term, shapes))
+
+    monkeypatch.setattr(index, "term_anchors", guarded)
+    stored = [{"index_name": name, "doc_id": "1", "title": title} for name, title in (("a", "kettle"), ("b", "lamps"))]
+    batch = raw_batch(spark, {"a": '{"prefix": {"title": "ket"}}', "b": '{"wildcard": {"title": "*amp*"}}'})
+    hits = matching.nested_hits(index.ShardedIndex(frame(spark, "stored_docs", stored), batch))
+    assert sorted(hit.index_name for hit in hits.collect()) == ["a", "b"]
