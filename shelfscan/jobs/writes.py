@@ -207,7 +207,8 @@ def replay_all_changes(spark: SparkSession, data_dir: str, output_dir: str | Non
 
     schemas = catalog.declare_fields(catalog.trace(commands))
     space.publish("schemas", schemas.fields)
-    writes = materialize(history.under_mappings(writes, commands, schemas.history))
+    moments = history.write_moments(space.read("bulk_docs"), space.read("doc_writes"))
+    writes = materialize(history.under_mappings(writes, commands, schemas.history, moments))
     refused = (
         writes.select("log", F.col("write_id").alias("call_id"), "fault")
         .union(purges.refused.select(F.lit("purge_requests"), "purge_id", "fault"))

@@ -4,6 +4,8 @@ Only a document's last life counts: the one that starts with its last save, or w
 life ends early if a purge matches the document as it was at the moment of the purge. So the versions
 that the life goes through are built, all purges are matched against all versions as one batch, and
 a match counts if the purge falls within the time of that version.
+
+Stored documents are matched as they are. Only the versions that writes made are kept in between.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from shelfscan.operators.documents import delete, identify
 from shelfscan.operators.index import ShardedIndex
 from shelfscan.operators.matching import nested_hits
 from shelfscan.operators.sequences import number_rows, with_previous_max, with_previous_min
-from shelfscan.operators.skew import lookup_join
+from shelfscan.operators.skew import lookup_join, prefilter
 from shelfscan.operators.write_log import (
     as_changes,
     changed_documents,
@@ -40,11 +42,23 @@ def all_writes(lines: DataFrame, singles: DataFrame) -> DataFrame:
     return saves.union(addressed.selectExpr("'doc_writes'", "write_id", "op", *write))
 
 
-def under_mappings(writes: DataFrame, commands: DataFrame, declared: DataFrame) -> DataFrame:
-    """Give a fault to each of ``all_writes`` with a value that does not fit its collection's mapping of that moment."""
+def write_moments(lines: DataFrame, singles: DataFrame) -> DataFrame:
+    """The ``index_name`` and ``write_id`` of ``all_writes``, without reading a payload."""
+    return singles.select("index_name", "write_id").union(lines.select("index_name", "line_id"))
+
+
+def under_mappings(
+    writes: DataFrame, commands: DataFrame, declared: DataFrame, moments: DataFrame | None = None
+) -> DataFrame:
+    """Give a fault to each of ``all_writes`` with a value that does not fit its collection's mapping of that moment.
+
+    Only the moments of the writes are put in order. Giving ``write_moments`` saves a second pass over the payloads.
+    """
     given = F.when(F.col("op") == "save", F.col("payload"))
     given = given.when(F.col("op") == "update", F.to_json(json_object("payload")["doc"]))
-    dated = governed.with_life(writes.withColumn("given", F.when(F.isnull("fault"), given)), commands, "write_id")
+    moments = (writes if moments is None else moments).select("index_name", "write_id").distinct()
+    dated = writes.join(governed.with_life(moments, commands, "write_id"), moments.columns, "left")
+    dated = dated.withColumn("given", F.when(F.isnull("fault"), given))
     checked = governed.converted(dated, declared, "write_id", F.col("given"))
     return checked.withColumn(
         "fault", F.coalesce("fault", F.concat(F.lit("bad_field: "), "bad_field"))
@@ -60,46 +74,62 @@ def all_purges(purges: DataFrame, commands: DataFrame) -> DataFrame:
 
 def rebuild(store: DataFrame, checked: DataFrame, purges: SearchBatch, mapping: Mapping = DOCUMENTS) -> DataFrame:
     """The store after the writes of ``write_log.with_fault`` and the purges, whose ids share one order."""
-    versions = materialize(_versions(store, materialize(as_changes(checked))))
-    final = versions.where(F.col("until").isNull()).drop("until")
-    return delete(final, _purged(versions, purges, mapping))
-
-
-def _versions(store: DataFrame, changes: DataFrame) -> DataFrame:
-    """Each state of each last life, valid after ``last_write_id`` and before ``until``; null is no limit."""
+    changes = materialize(as_changes(checked))
+    steps = materialize(_steps(changes))
+    lives = materialize(_lives(steps))
+    written = materialize(_written_versions(store, changes, steps.drop("restart"), lives))
+    purged = _purged(store.unionByName(written, allowMissingColumns=True), lives, purges, mapping)
+    untouched = delete(store, purged.union(lives.select(*ADDRESS)))
+    final = written.where(F.col("until").isNull()).drop("until")
+    return untouched.unionByName(delete(final, purged), allowMissingColumns=True)
+
+
+def _steps(changes: DataFrame) -> DataFrame:
+    """The writes of each last life, numbered in ``version``, with the save or delete that is its ``restart``."""
     restarts = changes.where(sets_whole_document()).groupBy(*ADDRESS).agg(F.max("write_id").alias("restart"))
     in_last_life = F.col("restart").isNull() | (F.col("write_id") >= F.col("restart"))
-    current = lookup_join(changes, restarts, ADDRESS, "left").where(in_last_life).drop("restart")
+    writes = lookup_join(changes.select(*ADDRESS, "write_id"), restarts, ADDRESS, "left").where(in_last_life)
+    return number_rows(writes.distinct(), [F.col("write_id")], "version", ADDRESS)
+
+
+def _lives(steps: DataFrame) -> DataFrame:
+    """One row per written address. Without a ``restart`` its stored document lasts up to the ``first_write``."""
+    figures = "max(restart) AS restart", "min(write_id) AS first_write", "max(version) AS versions"
+    return steps.groupBy(*ADDRESS).agg(*map(F.expr, figures))
+
 
-    writes = current.select(*ADDRESS, "write_id").distinct()
-    steps = materialize(number_rows(writes, [F.col("write_id")], "version", ADDRESS))
-    written = changed_documents(store, _changes_per_version(current, steps), versions=["version"]).where("exists")
-    original = delete(store, restarts).withColumn("version", F.lit(0))
+def _written_versions(store: DataFrame, changes: DataFrame, steps: DataFrame, lives: DataFrame) -> DataFrame:
+    """The state after each of the ``steps``, valid after ``last_write_id`` and before ``until``; null is no limit."""
+    key = F.hash(*ADDRESS).alias("_key")
+    edited = prefilter(store.select("*", key), lives.where(F.isnull("restart")).select(key)).drop("_key")
+    states = changed_documents(edited, _changes_per_version(changes, steps, lives), versions=["version"])
     ends = steps.select(*ADDRESS, (F.col("version") - 1).alias("version"), F.col("write_id").alias("until"))
-    states = original.unionByName(written.drop("exists"), allowMissingColumns=True)
-    return states.join(ends, [*ADDRESS, "version"], "left").drop("version")
+    return states.where("exists").join(ends, [*ADDRESS, "version"], "left").drop("version", "exists")
 
 
-def _changes_per_version(changes: DataFrame, steps: DataFrame) -> DataFrame:
-    """Repeat each change for the versions in which it is the last one of its path.
+def _changes_per_version(changes: DataFrame, steps: DataFrame, lives: DataFrame) -> DataFrame:
+    """Repeat each change of a last life for the versions in which it is the last one of its path.
 
     That makes one row per version and path. A change that lasts for many versions is first cut into
-    blocks, which are spread over the cluster.
+    blocks, which are spread over the cluster. A save lasts for its whole life, so only edits are put in order.
     """
     version = F.col("version")
-    counts = steps.groupBy(*ADDRESS).agg(F.max(version).alias("versions"))
-    numbered = lookup_join(changes.join(steps, [*ADDRESS, "write_id"]), counts, ADDRESS)
-    spans = with_previous_min(numbered, [*ADDRESS, "path", "merges"], [version.desc()], replaced_in=version)
+    current = lookup_join(changes, lives, ADDRESS).where("write_id >= first_write").drop("restart", "first_write")
+    edits = current.where(~sets_whole_document()).join(steps, [*ADDRESS, "write_id"])
+    spans = with_previous_min(edits, [*ADDRESS, "path", "merges"], [version.desc()], replaced_in=version)
+    starts = current.where(sets_whole_document()).withColumn("version", F.lit(1))
+    spans = spans.unionByName(starts, allowMissingColumns=True)
     last = F.greatest(version, F.coalesce(F.col("replaced_in") - 1, "versions"))
     blocks = spans.withColumn("first", F.explode(F.sequence(version, last, F.lit(VERSIONS_PER_BLOCK))))
     covered = F.sequence("first", F.least(last, F.col("first") + VERSIONS_PER_BLOCK - 1))
     return blocks.hint("rebalance").withColumn("version", F.explode(covered))
 
 
-def _purged(versions: DataFrame, purges: SearchBatch, mapping: Mapping) -> DataFrame:
+def _purged(versions: DataFrame, lives: DataFrame, purges: SearchBatch, mapping: Mapping) -> DataFrame:
     """The addresses of which some version is hit by a purge during its time.
 
     A hit is only traced through the calls of its query if its time lies between the first and the last of them.
+    A stored document has been there from the start, so the earliest purge that hits it decides.
     """
     index = ShardedIndex(versions, purges, mapping, carried=["last_write_id", "until"])
     hits = index.with_query(nested_hits(index), "first_purge", "last_purge").where(
@@ -107,11 +137,14 @@ def _purged(versions: DataFrame, purges: SearchBatch, mapping: Mapping) -> DataF
     )
     is_certain = F.expr("coalesce(first_purge >= last_write_id, true) OR coalesce(last_purge < until, true)")
     probe = F.when(~is_certain, F.struct("query_key", F.col("until").alias("moment"), "last_write_id"))
-    found = materialize(hits.select("shard", *ADDRESS, probe.alias("probe")).distinct())
+    kinds = hits.groupBy("shard", *ADDRESS, probe.alias("probe"), F.isnull("last_write_id").alias("is_stored"))
+    found = materialize(kinds.agg(F.min("first_purge").alias("first_purge")))
     probes = found.where(F.isnotnull("probe")).select("probe.*", *ADDRESS)
     calls = purges.accepted.select("query_key", F.col("purge_id").alias("moment"), "purge_id")
     in_time = [F.asc_nulls_last("moment"), F.asc_nulls_first("purge_id"), *ADDRESS]
     timeline = probes.unionByName(calls, allowMissingColumns=True)
     traced = with_previous_max(timeline, ["query_key"], in_time, last_purge=F.col("purge_id"))
     in_its_time = traced.where("purge_id IS NULL AND last_purge >= last_write_id")
-    return found.where(F.isnull("probe")).select(*ADDRESS).union(in_its_time.select(*ADDRESS))
+    dated = found.where(F.isnull("probe")).join(lives, list(ADDRESS), "left")
+    certain = dated.where("NOT is_stored OR first_write IS NULL OR (restart IS NULL AND first_purge < first_write)")
+    return materialize(certain.select(*ADDRESS).union(in_its_time.select(*ADDRESS)))

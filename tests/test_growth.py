@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from shelfscan.functions import json_tree, patterns
 from shelfscan.functions.python_helpers import apply_helper
 from shelfscan.jobs.statistics import build_term_statistics
-from shelfscan.operators import index, matching, serving, statistics
+from shelfscan.operators import history, index, matching, purging, serving, statistics, write_log
 from shelfscan.operators.batch import SearchBatch
+from shelfscan.sources.scratch import materialize
 from tests.support import frame
 
 
@@ -67,3 +68,24 @@ def test_terms_get_only_the_anchors_that_their_own_collection_is_searched_by(spa
     batch = raw_batch(spark, {"a": '{"prefix": {"title": "ket"}}', "b": '{"wildcard": {"title": "*amp*"}}'})
     hits = matching.nested_hits(index.ShardedIndex(frame(spark, "stored_docs", stored), batch))
     assert sorted(hit.index_name for hit in hits.collect()) == ["a", "b"]
+
+
+def test_a_rebuild_keeps_no_copy_of_untouched_documents(spark, monkeypatch):
+    kept = []
+
+    def counting(rows):
+        rows = materialize(rows)
+        kept.append(rows.count() if "body" in rows.columns else 0)
+        return rows
+
+    monkeypatch.setattr(history, "materialize", counting)
+    store = frame(spark, "stored_docs", ({"doc_id": str(at), "status": "old" if at < 4 else "new"} for at in range(20)))
+    log = [
+        {"write_id": 1, "doc_id": "0", "op": "update", "payload": '{"doc": {"status": "new"}}'},
+        {"write_id": 3, "doc_id": "1", "op": "update", "payload": '{"doc": {"status": "new"}}'},
+        {"write_id": 4, "doc_id": "2", "op": "save", "payload": '{"status": "old"}'},
+    ]
+    purges = frame(spark, "purge_requests", [{"purge_id": 2, "raw_query": '{"query": {"term": {"status": "old"}}}'}])
+    rebuilt = history.rebuild(store, write_log.with_fault(frame(spark, "doc_writes", log)), purging.purge_batch(purges))
+    assert sorted(int(row.doc_id) for row in rebuilt.collect()) == [0, 2, *range(4, 20)]
+    assert sum(kept) == len(log)
