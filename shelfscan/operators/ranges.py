@@ -1,8 +1,9 @@
 """Totals and first hits of many range searches, without a row per range and document.
 
-The distinct values of a field are numbered in order, so a range is a span of numbers. Its total is a difference
-of two running counts. Its first hits come from a tree over the numbers, in which every node knows its own first
-documents: a span is covered by a few nodes of each level. Work grows with ranges plus documents, times the depth.
+The ends of the ranges cut the values of a field into numbered cells, so a range is a span of numbers. Its total is a
+difference of two running counts. Its first hits come from a tree over the cells, in which every node knows its own
+first documents: a span is covered by a few nodes of each level. Only the first documents of each cell enter the
+tree, so it grows with the ranges and not with the documents.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfscan.functions.paging import in_hit_order
 from shelfscan.operators.sequences import with_previous_sum
-from shelfscan.operators.skew import lookup_join, top_rows
+from shelfscan.operators.skew import lookup_join, task_count, top_rows
 from shelfscan.plans.conditions import BANDS, source_entries
 from shelfscan.schema import DOCUMENTS, Mapping
 from shelfscan.sources.scratch import materialize
@@ -36,28 +37,19 @@ def answer_ranges(
     ranges = materialize(ranges)
     distinct = ranges.select(*RANGE).where("low < high").distinct()
     held = _held_values(documents, fields, mapping)
-    points = held.select(*FIELD, *DOCUMENT, F.explode("values").alias("value"))
-    ends = distinct.select(*FIELD, F.explode(F.array("low", "high")).alias("value"))
-    marks = points.unionByName(ends, allowMissingColumns=True).groupBy(*FIELD, "value").agg(
-        F.count("doc_id").alias("held")
-    )
-    marks = materialize(
-        with_previous_sum(marks, FIELD, ["value"], before=F.col("held"), number=F.least("held", F.lit(1)))
-    )
+    marks = _marks(held, distinct, task_count(documents.sparkSession, documents.count() + ranges.count()))
+    marks = materialize(_first_documents(marks, ["number", "is_end"], count))
 
     spans = distinct
     for end in ("low", "high"):
         place = F.struct("before", "number").alias(f"at_{end}")
-        spans = spans.join(marks.select(*FIELD, F.col("value").alias(end), place), [*FIELD, end])
-    spans = materialize(spans.where("at_low.number < at_high.number"))
+        spans = spans.join(marks.where("is_end").select(*FIELD, F.col("value").alias(end), place), [*FIELD, end])
+    spans = materialize(spans.where("at_low.before < at_high.before"))
     widest = spans.agg(F.max(F.expr("at_high.number - at_low.number"))).first()[0] or 1
     levels = F.explode(F.sequence(F.lit(0), F.lit(widest.bit_length() - 1), F.lit(NODE_BITS))).alias("level")
 
-    numbered = points.join(marks, [*FIELD, "value"]).select(*FIELD, *DOCUMENT, "number", levels)
-    # A document may hold several values of one node, and takes only one of its places.
-    place = F.dense_rank().over(Window.partitionBy(*FIELD, "level", "node").orderBy(*DOCUMENT))
-    nodes = numbered.withColumn("node", F.expr("number >> level"))
-    firsts = nodes.withColumn("place", place).where(F.col("place") <= count)
+    numbered = marks.where("NOT is_end").select(*FIELD, *DOCUMENT, "number", levels)
+    firsts = _first_documents(numbered.withColumn("node", F.expr("number >> level")), ["level", "node"], count)
     covered = spans.select("*", levels).withColumn("node", F.explode(_covering_nodes()))
     candidates = covered.join(firsts, [*FIELD, "level", "node"]).select(*RANGE, *DOCUMENT).distinct()
     lists = top_rows(candidates, RANGE, DOCUMENT, count).select(
@@ -83,6 +75,26 @@ def _held_values(documents: DataFrame, fields: Sequence[str], mapping: Mapping)
     return listed.select("index_name", *DOCUMENT, F.inline_outer("entries"))
 
 
+def _marks(held: DataFrame, ranges: DataFrame, tasks: int) -> DataFrame:
+    """Held values and range ends, with the ``number`` of their cell and how many held values come ``before`` them.
+
+    Each end opens a cell. Values below the first end lie in no range and are left out.
+    """
+    points = held.select(*FIELD, *DOCUMENT, F.explode("values").alias("value"), F.lit(False).alias("is_end"))
+    ends = ranges.select(*FIELD, F.explode(F.array("low", "high")).alias("value"), F.lit(True).alias("is_end"))
+    marks, opens = points.unionByName(ends.distinct(), allowMissingColumns=True), F.col("is_end").cast("int")
+    # With the document in the order, a value that many documents hold is spread over several tasks.
+    order = ["value", F.desc("is_end"), *DOCUMENT]
+    counted = with_previous_sum(marks, FIELD, order, tasks, before=1 - opens, number=opens)
+    return counted.withColumn("number", F.col("number") + opens).where("number > 0")
+
+
+def _first_documents(rows: DataFrame, group: Sequence[str], count: int) -> DataFrame:
+    """A document may hold several values of one group, and takes only one of its ``count`` places."""
+    place = F.dense_rank().over(Window.partitionBy(*FIELD, *group).orderBy(*DOCUMENT))
+    return rows.withColumn("place", place).where(F.col("place") <= max(count, 1)).drop("place")
+
+
 def _covering_nodes() -> Column:
     """The nodes of a level that lie within a span while their parent does not. They are all near its ends."""
     first, last, children = "at_low.number", "at_high.number", 2**NODE_BITS

@@ -46,10 +46,17 @@ def with_previous_min(
 
 
 def with_previous_sum(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **values: Column
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], tasks: int | None = None, **values: Column
 ) -> DataFrame:
-    """Add the sum of each value over the earlier rows of the group; 0 if there is none."""
-    return _with_previous(rows, keys, order, values, F.sum, lambda near, far: F.zeroifnull(near) + F.zeroifnull(far))
+    """Add the sum of each value over the earlier rows of the group; 0 if there is none.
+
+    ``tasks`` fixes the number of parts, which is otherwise left to Spark.
+    """
+
+    def added(near: Column, far: Column) -> Column:
+        return F.zeroifnull(near) + F.zeroifnull(far)
+
+    return _with_previous(rows, keys, order, values, F.sum, added, tasks)
 
 
 def _with_previous(
@@ -59,10 +66,14 @@ def _with_previous(
     values: dict[str, Column],
     aggregate: Callable[[Column], Column],
     combine: Callable[[Column, Column], Column],
+    tasks: int | None = None,
 ) -> DataFrame:
     # Range boundaries come from a sample, so the parts are stored before they are read twice.
-    parts = materialize(rows.repartitionByRange(*keys, *order).withColumn("_part", F.spark_partition_id()))
+    ranged = rows.repartitionByRange(tasks, *keys, *order) if tasks else rows.repartitionByRange(*keys, *order)
+    parts = materialize(ranged.withColumn("_part", F.spark_partition_id()))
     earlier = _from_earlier_parts(parts, keys, {f"_{name}": value for name, value in values.items()}, aggregate)
+    if tasks:
+        parts = parts.repartitionById(tasks, "_part")
     before = Window.partitionBy(*keys, "_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     added = [combine(aggregate(value).over(before), F.col(f"_{name}")).alias(name) for name, value in values.items()]
     return parts.join(earlier, [*keys, "_part"], "left").select(*rows.columns, *added)

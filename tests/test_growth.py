@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from shelfscan.functions import json_tree, patterns
 from shelfscan.functions.python_helpers import apply_helper
+from shelfscan.jobs import field_queries
 from shelfscan.jobs.statistics import build_term_statistics
-from shelfscan.operators import history, index, matching, purging, serving, statistics, write_log
+from shelfscan.operators import history, index, matching, purging, ranges, serving, statistics, write_log
 from shelfscan.operators.batch import SearchBatch
 from shelfscan.sources.scratch import materialize
 from tests.support import frame
@@ -89,3 +90,20 @@ def test_a_rebuild_keeps_no_copy_of_untouched_documents(spark, monkeypatch):
     rebuilt = history.rebuild(store, write_log.with_fault(frame(spark, "doc_writes", log)), purging.purge_batch(purges))
     assert sorted(int(row.doc_id) for row in rebuilt.collect()) == [0, 2, *range(4, 20)]
     assert sum(kept) == len(log)
+
+
+def test_a_range_spans_as_few_cells_as_there_are_ends(spark, given, monkeypatch):
+    widths = []
+
+    def measuring(rows):
+        rows = materialize(rows)
+        if "at_low" in rows.columns:
+            widths.extend(row.at_high.number - row.at_low.number for row in rows.collect())
+        return rows
+
+    monkeypatch.setattr(ranges, "materialize", measuring)
+    stored = [{"doc_id": f"{at:03d}", "price": float(at)} for at in range(500)]
+    asked = [{"query_id": 1, "query_type": "range", "field_name": "price", "field_value": "9#400"}]
+    answers = field_queries.batch_range_search(spark, given(stored_docs=stored, field_queries=asked)).collect()
+    assert answers == [(1, 390, [f"product/{at:03d}" for at in range(10, 20)])]
+    assert widths == [1]
