@@ -118,7 +118,7 @@ class ShardedIndex:
 
         That takes one more pass over the documents and a shuffle of the shards' vocabularies.
         """
-        held = self._sources.selectExpr("shard", "scope", "source", "explode(keys) AS key").distinct()
+        held = self._sources().selectExpr("shard", "scope", "source", "explode(keys) AS key").distinct()
         if shapes := self._needs.anchor_shapes:
             key = F.col("key")
             held = held.withColumn("key", F.explode(F.array_append(term_anchors(key, shapes), key))).distinct()
@@ -159,26 +159,43 @@ class ShardedIndex:
         distinct = self._uses.groupBy("shard", *CONDITION).agg(F.expr("first(condition) AS condition"))
         return distinct.select("*", "condition.test", "condition.keys")
 
-    @cached_property
-    def _sources(self) -> DataFrame:
-        """One row per document and source, with its ``keys`` and ``values``."""
-        scopes = [(name, F.col("scope")) for name in self._needs.sources_by_name]
-        scopes += [(name, F.when(F.col("replica") == 0, EVERYWHERE)) for name in self._needs.sources_everywhere]
-        entries = [self._entries(family, scope) for family, scope in scopes or [(ANY_DOCUMENT, F.col("scope"))]]
-        listed = self._documents.select("shard", F.concat(*entries).alias("entries"))
-        return listed.selectExpr("shard", "inline_outer(entries)").where("scope IS NOT NULL AND size(keys) > 0")
-
-    def _entries(self, family: str, scope: Column) -> Column:
+    def _sources(self, uses: DataFrame | None = None) -> DataFrame:
+        """One row per document, scope and source, with its ``keys`` and ``values``.
+
+        Given ``uses``, a document is opened into only those families on which one of them stands in its shard.
+        """
+        entries = []
+        for number, family in enumerate(self._families):
+            is_asked = F.array_contains("_by_name", number) | F.array_contains("_everywhere", number)
+            entries.append(or_empty(F.when(is_asked, self._entries(family))))
+        kept = "shard", "scope", "_by_name", "_everywhere"
+        listed = self._with_asked_families(uses).select(*kept, F.concat(*entries).alias("entries"))
+        scopes = F.array(
+            F.when(F.array_contains("_by_name", self._family_number()), F.col("scope")),
+            F.when(F.array_contains("_everywhere", self._family_number()), EVERYWHERE),
+        )
+        filled = listed.selectExpr(*kept, "inline_outer(entries)").where("size(keys) > 0")
+        scoped = filled.select("shard", "document", "source", "keys", "values", F.explode(scopes).alias("scope"))
+        return scoped.where("scope IS NOT NULL")
+
+    def _with_asked_families(self, uses: DataFrame | None) -> DataFrame:
+        """The documents with the numbers of the families that are searched ``_by_name`` and ``_everywhere``."""
+        if uses is None:
+            asked = {"_by_name": self._needs.sources_by_name, "_everywhere": self._needs.sources_everywhere}
+            numbers = {name: [*map(self._families.index, families)] for name, families in asked.items()}
+            documents = self._documents.withColumns({name: F.lit(numbers[name]).cast("array<int>") for name in asked})
+        else:
+            asked = uses.groupBy("shard", "scope").agg(F.collect_set(self._family_number()).alias("_by_name"))
+            everywhere = asked.where(F.col("scope") == EVERYWHERE).selectExpr("shard", "_by_name AS _everywhere")
+            documents = self.layout.join(self._documents, asked, ["scope"], "left")
+            documents = self.layout.join(documents, everywhere, [], "left")
+        return documents.withColumn("_everywhere", F.when(F.col("replica") == 0, F.col("_everywhere")))
+
+    def _entries(self, family: str) -> Column:
         def entry(number: Column, at_path: Column | None = None) -> Column:
             keys, values = source_entries(family, self.mapping, at_path)
             # With the address inside the entry, all passes read the same columns and share one shuffle.
-            members = {
-                "document": F.struct(*self._identity),
-                "scope": scope,
-                "source": number,
-                "keys": keys,
-                "values": values,
-            }
+            members = {"document": F.struct(*self._identity), "source": number, "keys": keys, "values": values}
             return F.struct(*[member.alias(label) for label, member in members.items()])
 
         position = F.lit(self._families.index(family)).cast("bigint")
@@ -194,14 +211,16 @@ class ShardedIndex:
             F.bool_or(F.col("test").isin(*PATTERN_TESTS)).alias("has_patterns"), mask_of("key").alias("mask")
         )
         # A shard that no query visits still counts for the statistics of its collection.
-        how = "left" if self.scored and self.layout.crowded else "inner"
-        return self.layout.join(self._sources, summaries, ["scope", "source"], how)
+        if self.scored and self.layout.crowded:
+            return self.layout.join(self._sources(), summaries, ["scope", "source"], "left")
+        return self.layout.join(self._sources(self._uses), summaries, ["scope", "source"])
 
     @cached_property
     def _expansions(self) -> DataFrame:
         """The terms of the shard's vocabulary that each pattern accepts."""
         patterns = self._conditions.where(F.col("test").isin(*PATTERN_TESTS))
-        searched = self._searched_sources.where("has_patterns")
+        uses = self._uses.where(F.col("condition.test").isin(*PATTERN_TESTS))
+        searched = self.layout.join(self._sources(uses), uses, ["scope", "source"], "left_semi")
         vocabulary = searched.selectExpr("shard", "scope", "source", "explode(keys) AS key").distinct()
         condition, term = F.col("condition"), F.col("key")
         wanted = patterns.withColumn("anchor", F.explode(anchors_of(condition)))
@@ -251,12 +270,13 @@ class ShardedIndex:
     def _found(self) -> DataFrame:
         """The occurrences of the keys that are looked for; the mask drops most others before the join.
 
-        For scoring, each filled field also has a row without key, which stands for the whole field.
+        For scoring, each filled string field also has a row without key, which stands for the whole field.
         """
         keys = "array_append(keys, string(NULL))" if self.scored else "keys"
         sized = self._searched_sources.selectExpr("*", "size(keys) AS length")
         occurrences = sized.selectExpr("*", f"posexplode({keys}) AS (position, key)")
-        candidates = occurrences.where(F.expr("has_patterns OR key IS NULL") | may_hold("mask", "key")).selectExpr(
+        is_wanted = F.when(F.isnull("key"), self._is_terms_of(*STRING_KINDS))
+        candidates = occurrences.where(is_wanted.otherwise(F.col("has_patterns") | may_hold("mask", "key"))).selectExpr(
             "shard", *KEY, "document", "position", "length", "get(`values`, position) AS value"
         )
         found = self.layout.join(candidates, self._lookups(), KEY, "left" if self.scored else "inner")
@@ -302,7 +322,10 @@ class ShardedIndex:
     def _is_terms_of(self, *kinds: Kind) -> Column:
         names = [*self.mapping.names(*kinds), *(undeclared_name("", kind) for kind in kinds)]
         numbers = [self._families.index(TERMS + name) for name in names if TERMS + name in self._families]
-        return F.col("source").bitwiseAND(2 ** len(self._families).bit_length() - 1).isin(numbers)
+        return self._family_number().isin(numbers)
+
+    def _family_number(self) -> Column:
+        return F.col("source").bitwiseAND(2 ** len(self._families).bit_length() - 1).cast("int")
 
 
 def _place_in_phrase(offset: str) -> list[str]:

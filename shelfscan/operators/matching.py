@@ -28,6 +28,20 @@ SCORE_OF_ROOT = """
             ELSE 1 END
         END), known -> slice(known, -1, 1))"""
 
+# A flat query is a single group in which every clause that a hit meets adds to its score.
+IS_FLAT = """size(groups) = 1 AND size(clauses) <= 64 AND groups[0].scoring = 'sum'
+    AND size(array_except(groups[0].required, groups[0].scoring_members)) = 0"""
+
+# That group, with each list of members as the bits of a number.
+FLAT_ROOT = "struct(groups[0].boost AS boost, groups[0].optional_needed AS optional_needed, {})".format(
+    ", ".join(
+        f"aggregate(groups[0].{members}, 0L, (known, member) -> known | shiftleft(1L, member)) AS {members}"
+        for members in ("required", "excluded", "optional")
+    )
+)
+FLAT_HOLDS = """(bits & root.required) = root.required AND (bits & root.excluded) = 0
+    AND bit_count(bits & root.optional) >= root.optional_needed"""
+
 
 def any_hits(index: ShardedIndex) -> DataFrame:
     """A hit meets any condition of the query, and their scores add up."""
@@ -58,20 +72,40 @@ def boolean_hits(index: ShardedIndex) -> DataFrame:
 
 def nested_hits(index: ShardedIndex) -> DataFrame:
     """A hit satisfies a tree of ``groups`` of any depth, as ``plans.trees`` lays them out."""
-    candidates = index.with_query(_clause_scores(index), "groups", F.expr("size(clauses) AS clause_count"))
-    scored = candidates.selectExpr(
-        *index.hit_keys, "element_at(groups, -1).min_score AS min_score", f"explode({SCORE_OF_ROOT}) AS score"
-    )
+    candidates = _with_flat_score(index, _clause_scores(index))
+    score = f"explode(if(groups IS NULL, array(flat_score), {SCORE_OF_ROOT})) AS score"
+    scored = candidates.selectExpr(*index.hit_keys, "min_score", score)
     return scored.where(F.isnotnull("score") & reaches("score", F.col("min_score"))).drop("min_score")
 
 
+def _with_flat_score(index: ShardedIndex, candidates: DataFrame) -> DataFrame:
+    """``_clause_scores`` with their query's ``min_score``, and either its ``groups`` or a finished ``flat_score``.
+
+    Most queries are one group that adds up its clauses. A few bit operations settle those without walking a tree.
+    """
+    of_query = (
+        "size(clauses) AS clause_count",
+        "element_at(groups, -1).min_score AS min_score",
+        f"if({IS_FLAT}, NULL, groups) AS groups",
+        f"if({IS_FLAT}, {FLAT_ROOT}, NULL) AS root",
+    )
+    described = index.with_query(candidates, *map(F.expr, of_query))
+    return described.withColumn("flat_score", F.expr(f"if({FLAT_HOLDS}, root.boost * summed, NULL)"))
+
+
 def _clause_scores(index: ShardedIndex) -> DataFrame:
-    """Each document that meets some clause, with ``scores`` by clause number; null where one is not met."""
+    """Each document that meets some clause, with ``scores`` by clause number; null where one is not met.
+
+    They also come ``summed`` and, for a query of up to 64 clauses, as the ``bits`` of those that are met.
+    """
+    overall = F.expr("sum(score) AS summed"), F.expr("bit_or(shiftleft(1L, clause)) AS bits")
     matches, clauses = index.matches(), max(index.batch.needs.clauses, 1)
     if clauses <= MAX_CLAUSE_COLUMNS:
         sums = ", ".join(f"sum(score) FILTER (WHERE clause = {number})" for number in range(clauses))
-        return matches.groupBy(*index.hit_keys).agg(F.expr(f"array({sums}) AS scores"))
+        return matches.groupBy(*index.hit_keys).agg(F.expr(f"array({sums}) AS scores"), *overall)
     per_clause = matches.groupBy(*index.hit_keys, "clause").agg(F.expr("sum(score) AS score"))
-    met = per_clause.groupBy(*index.hit_keys).agg(F.expr("map_from_entries(collect_list((clause, score))) AS met"))
+    by_clause = F.expr("map_from_entries(collect_list((clause, score))) AS met")
+    met = per_clause.groupBy(*index.hit_keys).agg(by_clause, *overall)
     counted = index.with_query(met, F.expr("size(clauses) AS clause_count"))
-    return counted.selectExpr(*index.hit_keys, "transform(sequence(0, clause_count), at -> met[at]) AS scores")
+    scores = "transform(sequence(0, clause_count), at -> met[at]) AS scores"
+    return counted.selectExpr(*index.hit_keys, scores, "summed", "bits")

@@ -12,6 +12,7 @@ from shelfscan.jobs import field_queries
 from shelfscan.jobs.statistics import build_term_statistics
 from shelfscan.operators import history, index, matching, purging, ranges, serving, statistics, write_log
 from shelfscan.operators.batch import SearchBatch
+from shelfscan.plans.conditions import source_entries
 from shelfscan.sources.scratch import materialize
 from tests.support import frame
 
@@ -107,3 +108,16 @@ def test_a_range_spans_as_few_cells_as_there_are_ends(spark, given, monkeypatch)
     answers = field_queries.batch_range_search(spark, given(stored_docs=stored, field_queries=asked)).collect()
     assert answers == [(1, 390, [f"product/{at:03d}" for at in range(10, 20)])]
     assert widths == [1]
+
+
+def test_a_field_is_opened_only_in_the_collections_that_search_it(spark, monkeypatch):
+    def guarded(family, *arguments):
+        keys, values = source_entries(family, *arguments)
+        is_wasted = (F.col("index_name") == "a") & F.lit(family == "terms:body")
+        return F.when(is_wasted, F.raise_error("needless tokens")).otherwise(keys), values
+
+    monkeypatch.setattr(index, "source_entries", guarded)
+    stored = [{"index_name": name, "doc_id": "1", "title": "lamp", "body": "red"} for name in "ab"]
+    batch = raw_batch(spark, {"a": '{"match": {"title": "lamp"}}', "b": '{"match": {"body": "red"}}'})
+    hits = matching.nested_hits(index.ShardedIndex(frame(spark, "stored_docs", stored), batch))
+    assert sorted(hit.index_name for hit in hits.collect()) == ["a", "b"]
