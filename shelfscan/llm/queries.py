@@ -63,15 +63,21 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def repeated_passages(spark: SparkSession, data_dir: str, min_bytes: int = 400) -> DataFrame:
-    """How much of each document is in passages that occur again, and a digest of what remains."""
-    cleaned = remove_repeats(Workspace(spark, data_dir).read_spread("documents"), min_bytes)
+def repeated_passages(spark: SparkSession, data_dir: str, min_bytes: int = 400, min_words: int = 51) -> DataFrame:
+    """How much of each document is in passages that occur again, and a digest of what remains.
+
+    Passages of ``min_bytes`` are removed. ``n_repeated_words`` counts the words in those of ``min_words``, whether
+    they are removed or too short for that.
+    """
+    cleaned = remove_repeats(Workspace(spark, data_dir).read_spread("documents"), min_bytes, report_words=min_words)
+    words = F.aggregate("word_spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
     return cleaned.select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        words.alias("n_repeated_words"),
     )
 
 

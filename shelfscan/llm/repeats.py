@@ -8,6 +8,8 @@ Only hashes and positions are shuffled until an anchor is known to occur twice.
 their bytes are fetched, so a million copies cost as much as two. If an anchor still has too many different
 segments, these are searched as texts of their own, by longer substrings. When those are as long as the window,
 one segment per anchor remains.
+
+The same search finds passages of so many words, with words for symbols in place of bytes.
 """
 
 from __future__ import annotations
@@ -22,11 +24,11 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfscan.llm.arrays import GOLDEN, bounds_of, merge_spans, mix, portions, ranges, run_starts
+from shelfscan.llm.arrays import GOLDEN, bounds_of, merge_spans, mix, owners_of, portions, ranges, run_starts
 from shelfscan.llm.groups import Columns, map_batches, map_groups
 from shelfscan.llm.masks import maybe_among
 from shelfscan.llm.suffix_array import EnhancedSuffixArray
-from shelfscan.llm.texts import BLOCK_BYTES, Texts, struct_of
+from shelfscan.llm.texts import BLOCK_BYTES, Texts, hash_slices, struct_of
 from shelfscan.operators.skew import lookup_join
 from shelfscan.sources.scratch import materialize
 
@@ -35,26 +37,43 @@ HASHED_AT_ONCE = 2**16
 INDEXED_AT_ONCE = 2**17
 OCCURRENCES_AT_ONCE = 2**18
 
-# A segment is known by its anchor and a 64-bit hash of its bytes.
+# A segment is known by its anchor and a 64-bit hash of its symbols.
 SEGMENT = ("anchor", "content")
+SPANS = "array<struct<start long, end long>>"
 
 
-def remove_repeats(documents: DataFrame, min_bytes: int, segments_per_anchor: int = SEGMENTS_PER_ANCHOR) -> DataFrame:
+def remove_repeats(
+    documents: DataFrame,
+    min_bytes: int,
+    segments_per_anchor: int = SEGMENTS_PER_ANCHOR,
+    report_words: int | None = None,
+) -> DataFrame:
     """Remove every UTF-8 byte of ``text`` within a string of ``min_bytes`` that also starts anywhere else.
 
     The other place may be in the same document and may overlap; all occurrences go, and strings are judged on the
     input. Each row gives ``doc_id``, ``n_bytes``, ``spans`` (the maximal removed runs as ``start``, ``end``) and
     ``kept``, which is binary since a run may end within a character.
 
+    A passage of many short words can repeat and still be too short to go. With ``report_words`` each row also gives
+    ``word_spans``: the maximal runs of words within a sequence of so many words that also starts anywhere else,
+    whatever white space lies between them. They count words from 0, and have no bearing on what is removed.
+
     A null text is empty, and a text shorter than ``min_bytes`` stays whole. Every row is a document, whether its
     id is null or repeated, so repeated rows are repeats of each other. Other columns are ignored, and no rows give
     no rows. ``segments_per_anchor`` bounds a task's memory and does not change the result.
     """
     texts = _keyed(documents)
-    found = _Search(min_bytes, segments_per_anchor, _covered_spans).run(texts)
-    spans = found.groupBy("key").agg(F.collect_list(F.struct("start", "length")).alias("spans"))
-    schema = "doc_id long, n_bytes long, spans array<struct<start long, end long>>, kept binary"
-    return map_batches(_by_key(texts).join(spans, "key", "left"), _cut_out, schema)
+
+    def covered(unit: _Unit, window: int, name: str) -> DataFrame:
+        found = _Search(unit, window, segments_per_anchor, _covered_spans).run(texts)
+        return found.groupBy("key").agg(F.collect_list(F.struct("start", "length")).alias(name))
+
+    rows = _by_key(texts).join(covered(_Bytes, min_bytes, "spans"), "key", "left")
+    schema = f"doc_id long, n_bytes long, spans {SPANS}, kept binary"
+    if report_words is not None:
+        rows = rows.join(covered(_Words, report_words, "word_spans"), "key", "left")
+        schema += f", word_spans {SPANS}"
+    return map_batches(rows, _cut_out, schema)
 
 
 def repeat_groups(documents: DataFrame, min_bytes: int, segments_per_anchor: int = SEGMENTS_PER_ANCHOR) -> DataFrame:
@@ -63,24 +82,63 @@ def repeat_groups(documents: DataFrame, min_bytes: int, segments_per_anchor: int
     ``repeat_id`` is a hash of the repeated bytes. Repeats are maximal within their segments, so a passage whose
     anchor changes comes as a chain of overlapping groups.
     """
-    found = _Search(min_bytes, segments_per_anchor, _all_occurrences, ", repeat_id string").run(_keyed(documents))
-    return found.select("repeat_id", "length", "key.doc_id", "start").distinct()
+    search = _Search(_Bytes, min_bytes, segments_per_anchor, _all_occurrences, ", repeat_id string")
+    return search.run(_keyed(documents)).select("repeat_id", "length", "key.doc_id", "start").distinct()
 
 
 def _keyed(documents: DataFrame) -> DataFrame:
     key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
+    # Keys come back from Python with nullable fields. A join that had to cast them would shuffle the texts again.
+    key = key.cast("struct<doc_id long, text_hash long>")
     return documents.select(key.alias("key"), F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("bytes"))
 
 
 def _by_key(texts: DataFrame) -> DataFrame:
-    """Texts are joined twice, to fetch segments and to cut them out. Equal exchanges in one plan run only once."""
+    """Texts are joined to fetch segments and to cut them out. Equal exchanges in one plan run only once."""
     return texts.repartition("key")
 
 
+class _Bytes:
+    """Texts whose symbols are their bytes."""
+
+    def __init__(self, texts: Texts):
+        self.symbols = texts
+
+    def numbered(self) -> Texts:
+        return self.symbols
+
+    def in_bytes(self, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return starts, lengths
+
+
+class _Words:
+    """Texts whose symbols are 64-bit hashes of their words."""
+
+    def __init__(self, texts: Texts):
+        self._starts, self._ends = texts.word_edges()
+        hashes = hash_slices(texts.data, self._starts, self._ends - self._starts)
+        self.symbols = Texts(hashes, np.searchsorted(self._starts, texts.bounds))
+
+    def numbered(self) -> Texts:
+        """The symbols as the small integers that a suffix array needs."""
+        return Texts(pa.array(self.symbols.data).dictionary_encode().indices.to_numpy(), self.symbols.bounds)
+
+    def in_bytes(self, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The start and length in bytes of runs of symbols."""
+        return self._starts[starts], self._ends[starts + lengths - 1] - self._starts[starts]
+
+
+_Unit = type[_Bytes] | type[_Words]
+
+
 @dataclass(frozen=True)
 class _Search:
-    """What ``report`` finds in the suffix arrays: a segment's number, ``start``, ``length`` and ``more_columns``."""
+    """What ``report`` finds in the suffix arrays: a segment's number, ``start``, ``length`` and ``more_columns``.
 
+    The window and what is found are measured in the symbols of ``unit``.
+    """
+
+    unit: _Unit
     window: int
     segments_per_anchor: int
     report: Callable[[Texts, EnhancedSuffixArray, np.ndarray], Iterator[Columns]]
@@ -105,14 +163,17 @@ class _Search:
             found = found.unionByName(in_crowds)
         else:
             found = self._in_segments(segments, texts)
-        located = places.select(*SEGMENT, "key", F.col("start").alias("origin")).join(found, list(SEGMENT))
+        located = places.select(*SEGMENT, "key", "origin").join(found, list(SEGMENT))
         return located.withColumn("start", F.col("origin") + F.col("start")).drop(*SEGMENT, "origin")
 
     def _shared_places(self, texts: DataFrame, slack: int) -> DataFrame:
-        """Where the segments lie whose anchor occurs again. Most do not, so cutting twice beats storing them all."""
+        """Where the segments lie whose anchor occurs again. Most do not, so cutting twice beats storing them all.
+
+        A segment begins at symbol ``origin``; its ``start`` and ``length`` are in bytes.
+        """
         key_type = texts.schema["key"].dataType.simpleString()
-        schema = f"key {key_type}, copies long, anchor long, content long, start long, length int"
-        places = map_batches(texts, partial(_cut_segments, window=self.window, slack=slack), schema)
+        schema = f"key {key_type}, copies long, anchor long, content long, origin long, start long, length int"
+        places = map_batches(texts, partial(_cut_segments, unit=self.unit, window=self.window, slack=slack), schema)
         counted = places.groupBy("anchor").agg(F.sum("copies").alias("copies"))
         shared = materialize(counted.where("copies > 1").select("anchor"))
         return materialize(lookup_join(maybe_among(places, shared, "anchor"), shared, ["anchor"]))
@@ -125,7 +186,7 @@ class _Search:
         """Several anchors share a suffix array; their segments have no window in common."""
         for first, last in portions(Texts.of(batch["bytes"]).bounds[bounds], INDEXED_AT_ONCE):
             segments = batch[bounds[first] : bounds[last]]
-            texts = Texts.of(segments["bytes"])
+            texts = self.unit(Texts.of(segments["bytes"])).numbered()
             index = EnhancedSuffixArray(texts, self.window)
             for owners, *columns in self.report(texts, index, index.maximal_repeats(segments["copies"].to_numpy())):
                 yield *segments.select(SEGMENT).take(owners).columns, *columns
@@ -136,15 +197,17 @@ def _with_bytes(segments: DataFrame, texts: DataFrame) -> DataFrame:
     return segments.join(_by_key(texts.select("key", "bytes")), "key").select(*SEGMENT, "copies", own_bytes)
 
 
-def _cut_segments(batch: pa.RecordBatch, window: int, slack: int) -> Iterator[Columns]:
-    """The segments of each row. Anchors are hashes of substrings that are ``slack`` bytes shorter than the window.
+def _cut_segments(batch: pa.RecordBatch, unit: _Unit, window: int, slack: int) -> Iterator[Columns]:
+    """The segments of each row. Anchors are hashes of substrings that are ``slack`` symbols shorter than the window.
 
     A segment starts where the anchor changes, and where its substring first comes again. So a run of windows that
     overlaps a copy of itself makes two segments, and its anchor counts as shared.
     """
     texts, anchors_of = Texts.of(batch["bytes"]), _anchor_function(window, slack)
     for first, last in portions(texts.bounds, BLOCK_BYTES):
-        block = Texts.of(batch["bytes"][first:last])
+        spelled = Texts.of(batch["bytes"][first:last])
+        reading = unit(spelled)
+        block = reading.symbols
         if len(block.data) < window:
             continue
         events, anchors = anchors_of(block.data)
@@ -162,17 +225,19 @@ def _cut_segments(batch: pa.RecordBatch, window: int, slack: int) -> Iterator[Co
         starts = cuts[runs] + ranges(0, parts) * (slack + 1)
         lengths = np.minimum(cuts[runs + 1] - starts, slack + 1) + window - 1
         contents = map(xxhash.xxh3_64_intdigest, _slices(block.data, starts, lengths))
+        byte_starts, byte_lengths = reading.in_bytes(starts, lengths)
         yield (
             *batch.select(["key", "copies"]).take(first + owners[runs]).columns,
             anchors[runs].view(np.int64),
             np.fromiter(contents, np.uint64).view(np.int64),
             starts - block.bounds[owners[runs]],
-            lengths,
+            byte_starts - spelled.bounds[owners[runs]],
+            byte_lengths,
         )
 
 
 def _anchor_function(window: int, slack: int) -> Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]:
-    """A function from bytes to the windows at which the anchor changes or comes again, and the anchors there."""
+    """A function from symbols to the windows at which the anchor changes or comes again, and the anchors there."""
     size, width, byte_codes = HASHED_AT_ONCE + window, window - slack, mix(np.arange(256))
     powers = np.cumprod(np.full(size, GOLDEN))
     inverse_powers = np.cumprod(np.full(size, pow(int(GOLDEN), -1, 2**64), np.uint64))
@@ -182,7 +247,8 @@ def _anchor_function(window: int, slack: int) -> Callable[[np.ndarray], tuple[np
         for first in range(0, len(data) - window + 1, HASHED_AT_ONCE):
             part = data[first : first + size - 1]
             prefixes = np.zeros(len(part) + 1, np.uint64)
-            np.cumsum(byte_codes.take(part) * powers[: len(part)], out=prefixes[1:])
+            codes = byte_codes.take(part) if part.dtype == np.uint8 else part
+            np.cumsum(codes * powers[: len(part)], out=prefixes[1:])
             hashes = (prefixes[width:] - prefixes[:-width]) * inverse_powers[: len(prefixes) - width]
             least, covered = hashes, 1
             while step := min(covered, slack + 1 - covered):
@@ -235,18 +301,27 @@ def _merge_by_text(
     return owners, starts - origins[owners], ends - origins[owners]
 
 
+def _merge_lists(texts: Texts, found: pa.Array) -> pa.ListArray:
+    """Each text's ``start`` and ``length`` pairs, of bytes or of words, as maximal runs with ``start`` and ``end``."""
+    owners = np.repeat(np.arange(len(found)), found.value_lengths().fill_null(0))
+    owners, starts, ends = _merge_by_text(texts, owners, *(field.to_numpy() for field in found.flatten().flatten()))
+    bounds = np.searchsorted(owners, np.arange(len(found) + 1))
+    return pa.ListArray.from_arrays(bounds, struct_of(start=starts, end=ends))
+
+
 def _cut_out(batch: pa.RecordBatch) -> Iterator[Columns]:
     for first, last in portions(Texts.of(batch["bytes"]).bounds, BLOCK_BYTES):
         rows = batch[first:last]
-        texts, spans = Texts.of(rows["bytes"]), rows["spans"].flatten()
-        owners = np.repeat(np.arange(len(rows)), rows["spans"].value_lengths().fill_null(0))
-        owners, starts, ends = _merge_by_text(texts, owners, *(field.to_numpy() for field in spans.flatten()))
-        span_bounds = np.searchsorted(owners, np.arange(len(rows) + 1))
-        edges = np.column_stack([starts, ends]) + texts.bounds[owners, None]
+        texts = Texts.of(rows["bytes"])
+        spans, *reported = (_merge_lists(texts, found) for found in rows.drop_columns(["key", "bytes"]).columns)
+        starts, ends = (field.to_numpy() for field in spans.flatten().flatten())
+        span_bounds = spans.offsets.to_numpy()
+        edges = np.column_stack([starts, ends]) + texts.bounds[owners_of(span_bounds), None]
         remaining = np.concatenate(np.split(texts.data, edges.ravel())[::2])
         yield (
             rows["key"].field("doc_id"),
             np.diff(texts.bounds),
-            pa.ListArray.from_arrays(span_bounds, struct_of(start=starts, end=ends)),
+            spans,
             Texts(remaining, texts.bounds - bounds_of(ends - starts)[span_bounds]).to_arrow(),
+            *reported,
         )

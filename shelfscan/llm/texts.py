@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfscan.llm.arrays import portions
+from shelfscan.llm.arrays import GOLDEN, bounds_of, mix, portions, ranges
 from shelfscan.llm.memory import release_memory
 
 BLOCK_BYTES = 2**21
@@ -52,6 +52,14 @@ class Texts:
         coded = spelled.to_arrow().dictionary_encode()
         return Words(coded.indices.to_numpy(), coded.dictionary, starts, np.searchsorted(starts, self.bounds))
 
+    def word_edges(self) -> tuple[np.ndarray, np.ndarray]:
+        """Where in ``data`` the runs of ``WORD_BYTES`` start and end, without the cost of a vocabulary."""
+        inside = (self.data != ord(" ")) & ((self.data < ord("\t")) | (self.data > ord("\r")))
+        joined = np.zeros(len(inside) + 1, bool)
+        joined[1:-1] = inside[:-1] & inside[1:]
+        joined[self.bounds] = False
+        return np.flatnonzero(inside & ~joined[:-1]), np.flatnonzero(inside & ~joined[1:]) + 1
+
 
 @dataclass(frozen=True)
 class Words:
@@ -68,6 +76,22 @@ def hash_each(values: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, values.to_numpy(zero_copy_only=False)), np.uint64, len(values))
 
 
+def hash_slices(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each non-empty slice of bytes, the same in every process. Fast where most slices are short."""
+    eights = np.ndarray(len(data), "<u8", np.append(data, np.zeros(8, np.uint8)), strides=1)
+
+    def up_to_eight(places: np.ndarray, left: np.ndarray) -> np.ndarray:
+        left = left.view(np.uint64)
+        return mix((eights[places] << (64 - 8 * np.minimum(left, 8))) + left * GOLDEN)
+
+    hashes, long = up_to_eight(starts, lengths), np.flatnonzero(lengths > 8)
+    parts = (lengths[long] - 1) // 8
+    owners, skipped = np.repeat(long, parts), 8 * ranges(1, parts)
+    rests = up_to_eight(starts[owners] + skipped, lengths[owners] - skipped)
+    hashes[long] += np.add.reduceat(rests, bounds_of(parts)[:-1])
+    return hashes
+
+
 def blocks(column: pa.Array, size: int = BLOCK_BYTES) -> Iterator[pa.Array]:
     """Consecutive slices of about ``size`` bytes, which bound a task's working memory. No text is cut."""
     return (column[first:last] for first, last in portions(Texts.of(column).bounds, size))

@@ -18,7 +18,7 @@ from shelfscan.llm.repeats import remove_repeats, repeat_groups
 from shelfscan.llm.suffix_array import EnhancedSuffixArray
 from shelfscan.llm.texts import Texts
 from tests.llm import corpus
-from tests.llm.corpus import ODD_TEXTS, documents, prose, rows_of
+from tests.llm.corpus import ODD_TEXTS, WORD, documents, prose, rows_of
 
 
 def removed_by_hand(texts: list[str | None], window: int) -> list[tuple[list, bytes]]:
@@ -35,6 +35,19 @@ def removed_by_hand(texts: list[str | None], window: int) -> list[tuple[list, by
     return results
 
 
+def word_spans_by_hand(texts: list[str | None], window: int) -> list[list]:
+    contents = [tuple(WORD.findall(text or "")) for text in texts]
+    seen = Counter(words[at : at + window] for words in contents for at in range(len(words) - window + 1))
+    results = []
+    for words in contents:
+        marks = bytearray(len(words))
+        for at in range(len(words) - window + 1):
+            if seen[words[at : at + window]] > 1:
+                marks[at : at + window] = b"x" * window
+        results.append([found.span() for found in re.finditer(b"x+", marks)])
+    return results
+
+
 @settings(max_examples=200, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.tuples(st.text("ab", min_size=3, max_size=25), st.integers(1, 2)), min_size=1, max_size=4))
 def test_the_scan_finds_exactly_the_maximal_repeats(entries):
@@ -67,6 +80,7 @@ def test_removed_bytes_equal_a_listing_of_all_windows(spark, tmp_path):
     # These two together spell a repeat, which must not be found across their border.
     texts += [prose(4, 70), prose(4, 70)[:200], prose(4, 70)[200:]]
     found = rows_of(repeated_passages(spark, corpus.write_table(tmp_path, "documents", corpus.records(texts))))
+    word_spans = word_spans_by_hand(texts, 51)
     expected = [
         (
             number,
@@ -74,12 +88,34 @@ def test_removed_bytes_equal_a_listing_of_all_windows(spark, tmp_path):
             size - len(kept),
             len(spans),
             hashlib.sha256(kept).hexdigest(),
+            sum(end - start for start, end in word_spans[number]),
         )
         for number, (spans, kept) in enumerate(removed_by_hand(texts, 400))
     ]
     assert sorted(tuple(row.values()) for row in found) == expected
 
 
+def test_a_passage_of_many_short_words_is_counted_and_stays(spark, tmp_path):
+    long, short = (" ".join(f"{letter}{number}" for number in range(size)) for letter, size in (("a", 51), ("b", 50)))
+    texts = [f"{prose(7, 90)} {long}", f"{long} {prose(8, 90)}", f"{prose(9, 90)} {short}", short]
+    found = repeated_passages(spark, corpus.write_table(tmp_path, "documents", corpus.records(texts)))
+    counts = [(row["n_repeated_words"], row["n_removed"]) for row in rows_of(found.orderBy("doc_id"))]
+    assert counts == [(51, 0), (51, 0), (0, 0), (0, 0)]
+
+
+def test_word_spans_equal_a_listing_of_all_windows_whatever_the_white_space(spark):
+    draw, shared = random.Random(4), prose(10, 40).split()
+    passages = [shared[draw.randrange(9) : draw.randrange(18, 40)] for _ in range(60)]
+    passages += [draw.choices("ab", [9, 1], k=80) for _ in range(10)] + [["c"] * 13, ["d"] * 14, ["e", "f"] * 500]
+    texts = ODD_TEXTS + [
+        f"{prose(seed, 5)} " + "".join(word + draw.choice([" ", "\n", " \t"]) for word in words)
+        for seed, words in enumerate(passages, 11)
+    ]
+    found = rows_of(remove_repeats(documents(spark, texts), 4000, segments_per_anchor=3, report_words=13))
+    spans = {row["doc_id"]: [tuple(span.values()) for span in row["word_spans"]] for row in found}
+    assert spans == dict(enumerate(word_spans_by_hand(texts, 13)))
+
+
 @pytest.mark.parametrize("window", [1, 40])
 def test_crowded_anchors_are_cut_finer_without_loss(spark, window):
     draw, shared = random.Random(3), prose(5, 30)
